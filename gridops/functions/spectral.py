@@ -1,0 +1,125 @@
+"""Series functions that are matrix products or Fourier transforms, which Spark has no functions for.
+
+They are Arrow UDFs over arrays of doubles without nulls, and treat a whole batch of series at once.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+
+# The functions travel with the tasks, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The least autocorrelation, or share of the variance, that makes a cycle.
+MIN_CYCLE_SCORE = 0.4
+# The accepted chance of finding a sine in pure noise.
+FALSE_CYCLE_RISK = 0.001
+
+_FLAT_ENERGY = 1e-12
+_FLAT_RANGE = 1e-9
+_SERIES_PER_BLOCK = 512
+
+
+def _padded(series: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The series as rows of a matrix, padded with zeros, and a column of their lengths."""
+    lengths = series.value_lengths().fill_null(0).to_numpy()[:, None].astype(np.int64)
+    occupied = np.arange(lengths.max(initial=4)) < lengths
+    matrix = np.zeros(occupied.shape)
+    matrix[occupied] = series.flatten().to_numpy()
+    return matrix, lengths
+
+
+def _blocks(series: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [_padded(series.slice(first, _SERIES_PER_BLOCK)) for first in range(0, len(series) or 1, _SERIES_PER_BLOCK)]
+
+
+def _best_cycle(scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From scores for the periods 2, 3, ..., the best one that fits twice into its series; else 0."""
+    periods = 2 + np.arange(scores.shape[1])
+    scores = np.where((2 * periods <= lengths) & (scores >= MIN_CYCLE_SCORE), scores, 0)
+    return np.where(scores.any(axis=1), periods[scores.argmax(axis=1)], 0), scores.max(axis=1)
+
+
+def _share_of_energy(part: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    energy = np.square(matrix).sum(axis=1, keepdims=True)
+    return part / np.where(energy < _FLAT_ENERGY, np.inf, energy)
+
+
+def _autocorrelation_peaks(matrix: np.ndarray) -> np.ndarray:
+    """Per lag from 2, the autocorrelation if it exceeds that at both neighbouring lags; else 0."""
+    width = matrix.shape[1]
+    spectrum = np.fft.rfft(matrix, 1 << (2 * width).bit_length())
+    products = np.fft.irfft(spectrum * spectrum.conj())[:, 1 : width // 2 + 2]
+    # Rounding off the transform's noise lets equal values compare as equal.
+    scores = _share_of_energy(products, matrix).round(13)
+    return np.where(scores[:, 1:-1] > np.maximum(scores[:, :-2], scores[:, 2:]), scores[:, 1:-1], 0)
+
+
+def _sine_fits(matrix: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per period from 2, the share of a detrended series that a sine explains, if beyond chance; else 0.
+
+    This is a least-squares periodogram. The waves are detrended too, using running sums at each length.
+    """
+    time = np.arange(matrix.shape[1])[:, None]
+    phase = 2 * np.pi * time / np.arange(2, len(time) // 2 + 1)
+    cosine, sine, n = np.cos(phase), np.sin(phase), np.maximum(lengths, 4)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return values.cumsum(axis=0)[n[:, 0] - 1]
+
+    def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        tilt_a, tilt_b = (total(wave * time) - total(wave) * (n - 1) / 2 for wave in (a, b))
+        return total(a * b) - total(a) * total(b) / n - 12 * tilt_a * tilt_b / (n**3 - n)
+
+    cc, cs, ss = product(cosine, cosine), product(cosine, sine), product(sine, sine)
+    on_cosine = matrix @ cosine
+    explained = on_cosine**2 / cc + (matrix @ sine - on_cosine * cs / cc) ** 2 / np.maximum(ss - cs**2 / cc, 1e-9)
+    share = _share_of_energy(explained, matrix)
+    by_chance = np.maximum(1 - share, 0) ** (np.maximum(n - 4, 1) / 2) * n / 2
+    return np.where(by_chance < FALSE_CYCLE_RISK, share, 0)
+
+
+@F.arrow_udf(StructType([StructField("period", IntegerType()), StructField("score", DoubleType())]))
+def autocorrelation_cycle(residuals: pa.Array) -> pa.Array:
+    """The lag of a detrended series' highest autocorrelation peak and its height, or 0 and null."""
+    found = [_best_cycle(_autocorrelation_peaks(matrix), lengths) for matrix, lengths in _blocks(residuals)]
+    periods, scores = map(np.concatenate, zip(*found))
+    return pa.StructArray.from_arrays([pa.array(periods, pa.int32()), pa.array(scores, mask=periods == 0)], ["period", "score"])
+
+
+@F.arrow_udf(IntegerType())
+def dominant_period(residuals: pa.Array) -> pa.Array:
+    """The cycle of a detrended series, in bins, or 0 for none.
+
+    A fitted sine gives the exact period of a smooth cycle, even one seen only twice, where the
+    autocorrelation peaks early. The autocorrelation catches pulses and other shapes that no sine fits.
+    """
+    found = []
+    for matrix, lengths in _blocks(residuals):
+        smooth, _ = _best_cycle(_sine_fits(matrix, lengths), lengths)
+        any_shape, _ = _best_cycle(_autocorrelation_peaks(matrix), lengths)
+        found.append(np.where(smooth > 0, smooth, any_shape))
+    return pa.array(np.concatenate(found), pa.int32())
+
+
+@F.arrow_udf(ArrayType(ArrayType(DoubleType())))
+def correlation_triangle(groups: pa.Array) -> pa.Array:
+    """For equally long series, each one's Pearson correlation with itself and those after it.
+
+    A coefficient is null where either series is constant.
+    """
+    matrix, lengths = _padded(groups.flatten())
+    matrix = matrix[:, : lengths.max(initial=1)]
+    centred = matrix - matrix.mean(axis=1, keepdims=True)
+    unit = centred / np.where(np.ptp(matrix, axis=1) > _FLAT_RANGE, np.linalg.norm(centred, axis=1), np.nan)[:, None]
+    sizes = groups.value_lengths().to_numpy()
+    starts = np.concatenate([[0], sizes.cumsum()])
+    upper = {size: np.triu_indices(size) for size in set(sizes)}
+    triangles = [(unit[a:b] @ unit[a:b].T)[upper[b - a]] for a, b in zip(starts, starts[1:])]
+    coefficients = pa.array(np.concatenate([[], *triangles]).clip(-1, 1), from_pandas=True)
+    row_ends = (np.repeat(starts[1:], sizes) - np.arange(starts[-1])).cumsum()
+    return pa.ListArray.from_arrays(starts, pa.ListArray.from_arrays(np.concatenate([[0], row_ends]), coefficients))
