@@ -90,11 +90,11 @@ def outage_episodes_stream(
             F.min("event_time").alias("episode_start"),
             F.max("event_time").alias("episode_end"),
             F.count("*").alias("signal_count"),
-            F.count_if("is_gasp").alias("gasp_count"),
+            F.sum(F.col("is_gasp").cast("int")).alias("gasp_count"),
         )
         .drop("session_window")
     )
     closed = job.append_to("outage_episodes", episodes)
-    # The state of these four aggregates is their value so far.
-    still_open = spark.read.format("statestore").load(job.checkpoint_folder).select("value.*").drop("session_window")
-    return closed.union(still_open)
+    # The state holds each aggregate's value so far under its function's name, so no function may occur twice.
+    state = spark.read.format("statestore").load(job.checkpoint_folder).select("value.*")
+    return closed.union(state.select("meter_id", "min", "max", "count", "sum"))
