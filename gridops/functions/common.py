@@ -48,6 +48,15 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: Column) -> Column:
+    """The mean of an array of numbers, null for an empty one."""
+    return F.try_divide(array_sum(values), F.size(values))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row and hand it to `body`.
 
@@ -59,3 +68,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """Select a costly `value` so that later filters read its result instead of repeating the work."""
     return F.explode(F.array(value))
+
+
+def fields_of(value: Column) -> Column:
+    """Select all fields of a costly struct as columns, computing it once."""
+    return F.inline(F.array(value))
+
+
+def sort_prefix(*keys: str) -> Column:
+    """A hash to put before keys that Spark groups by sorting.
+
+    Spark sorts on the first eight bytes of the first key, which ids such as MT000000123 all share.
+    """
+    return F.xxhash64(*keys)

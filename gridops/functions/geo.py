@@ -33,9 +33,14 @@ def path_length_m(points: Column) -> Column:
     return F.aggregate(segments(points), F.lit(0.0), lambda total, s: total + distance_m(s.x1, s.y1, s.x2, s.y2))
 
 
+def coordinates(points: Column, axis: int) -> Column:
+    """The points' coordinates on axis 0 (x) or 1 (y)."""
+    return F.transform(points, lambda point: point[axis])
+
+
 def extent(points: Column, axis: int) -> tuple[Column, Column]:
-    """The least and greatest coordinate of `points` on axis 0 (x) or 1 (y)."""
-    values = F.transform(points, lambda point: point[axis])
+    """The least and greatest coordinate on an axis."""
+    values = coordinates(points, axis)
     return F.array_min(values), F.array_max(values)
 
 

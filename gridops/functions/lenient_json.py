@@ -1,28 +1,18 @@
 """`from_json` for untrusted senders: a wrongly typed field is null and spoils no other.
 
 On its own, `from_json` turns any value into text for a string field, loses its place after a bad
-array element and ignores whatever follows the document. So strings and containers are first read in
-a form that takes any value, and narrowed to their declared type afterwards.
+element of an array or map, and ignores whatever follows the document. So here containers are taken as
+JSON text and parsed separately, and a string that could be another value's text is checked.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from gridops.functions.common import let
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_VARIANT_KINDS = {StringType(): "^STRING", IntegerType(): "^BIGINT", DoubleType(): "^(BIGINT|DECIMAL|DOUBLE)"}
+_COULD_BE_NO_STRING = r"^([\[{]|(true|false|-?\d+(\.\d+)?([eE][+-]?\d+)?)$)"
 
 
 class RawJson(StringType):
@@ -47,51 +37,61 @@ def parse_array(text: Column, element: StructType) -> Column:
 
 def decode_json_string(text: Column) -> Column:
     """The content of `text` if it is one JSON string, else `text` itself."""
-    content = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(StringType()))
+    content = _from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(StringType()))
     return F.when(is_complete_json(text, '"'), F.get(content, 0)).otherwise(text)
 
 
-def narrow_variant(value: Column, target: DataType) -> Column:
-    """A variant as `target` where the JSON had that type, null elsewhere."""
-    match target:
-        case ArrayType(elementType=element):
-            return F.transform(value.try_cast("array<variant>"), lambda item: narrow_variant(item, element))
-        case MapType(valueType=element):
-            entries = value.try_cast("map<string,variant>")
-            return F.transform_values(entries, lambda _, item: narrow_variant(item, element))
-    return F.when(F.schema_of_variant(value).rlike(_VARIANT_KINDS[target]), value.try_cast(target.simpleString()))
+def variant_text(value: Column) -> Column:
+    """The content of a variant that holds a string, else null."""
+    return F.when(_holds_string(value), value.cast("string"))
 
 
-def _read(text: Column, target: DataType) -> Column:
-    return let(F.from_json(text, _tolerant(target), _STRICT_SYNTAX), lambda raw: _narrow(raw, target))
+def _holds_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
 
+def _from_json(text: Column, schema: DataType) -> Column:
+    return F.from_json(text, schema, _STRICT_SYNTAX)
 
-def _tolerant(target: DataType) -> DataType:
+
+def _read(text: Column, target: DataType) -> Column:
     match target:
         case StructType():
-            return StructType([StructField(field.name, _tolerant(field.dataType)) for field in target])
-        case ArrayType(elementType=StructType()):
-            return ArrayType(StringType())
-        case ArrayType(elementType=ArrayType()) | RawJson():
-            return StringType()
-        case StringType() | ArrayType() | MapType():
-            return VariantType()
-    return target
+            return let(_from_json(text, _containers_as_text(target)), lambda raw: _narrow(raw, target, text, ()))
+        case ArrayType(elementType=StructType() | ArrayType() as element):
+            one_by_one = F.transform(_from_json(text, ArrayType(StringType())), lambda item: _read(item, element))
+            return one_by_one if isinstance(element, StructType) else F.coalesce(_from_json(text, target), one_by_one)
+        case MapType(valueType=number):
+            entries = _from_json(text, MapType(StringType(), VariantType()))
+            one_by_one = F.transform_values(entries, lambda _, value: F.to_json(value).try_cast(number.simpleString()))
+            return F.coalesce(_from_json(text, target), one_by_one)
+    return _from_json(text, target)
 
 
-def _narrow(raw: Column, target: DataType) -> Column:
+def _containers_as_text(target: DataType) -> DataType:
+    if isinstance(target, StructType):
+        return StructType([StructField(field.name, _containers_as_text(field.dataType)) for field in target])
+    return StringType() if isinstance(target, ArrayType | MapType | RawJson) else target
+
+
+def _narrow(raw: Column, target: DataType, document: Column, path: tuple[str, ...]) -> Column:
+    """The value found at `path` of `document`, as its declared type."""
     match target:
-        case RawJson():
-            return raw
         case StructType():
-            fields = [_narrow(raw[field.name], field.dataType).alias(field.name) for field in target]
+            fields = [_narrow(raw[f.name], f.dataType, document, (*path, f.name)).alias(f.name) for f in target]
             return F.when(raw.isNotNull(), F.struct(*fields))
-        case ArrayType(elementType=StructType() as element):
-            return F.transform(raw, lambda item: _read(item, element))
-        case ArrayType(elementType=ArrayType() as element):
-            items = F.from_json(raw, ArrayType(StringType()))
-            one_by_one = F.transform(items, lambda item: F.from_json(item, element, _STRICT_SYNTAX))
-            return F.coalesce(F.from_json(raw, target, _STRICT_SYNTAX), one_by_one)
-        case StringType() | ArrayType() | MapType():
-            return narrow_variant(raw, target)
+        case ArrayType() | MapType():
+            return _read(raw, target)
+        case StringType() if not isinstance(target, RawJson):
+            return F.when(~raw.rlike(_COULD_BE_NO_STRING), raw).when(raw.isNotNull() & _is_string(document, path), raw)
     return raw
+
+
+def _is_string(document: Column, path: tuple[str, ...]) -> Column:
+    schema: DataType = VariantType()
+    for name in reversed(path):
+        schema = StructType([StructField(name, schema)])
+    value = _from_json(document, schema)
+    for name in path:
+        value = value[name]
+    return _holds_string(value)

@@ -1,141 +1,142 @@
-"""Functions of a regular series held as an array of doubles, one value per bin.
+"""Functions of regular series, each held in one row.
 
-`points` are the known part of a series: a non-empty array of (`bin`, `value`) structs in bin order.
-Pass plain columns, as the arguments are read many times.
+`points` is a struct of parallel arrays `bins` and `values`, in any order and with nulls, and the axis
+`first_bin` and `last_bin`. A null axis runs from the first to the last value. Filling turns points
+into a `series`: a struct of `first_bin` and `values`, one per bin.
+
+These are Arrow UDFs that treat many series at once; Spark's array lambdas are interpreted and many
+times slower. Nested calls, such as ``statistics(fill_linear(points))``, run in one trip to Python.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridops.functions.common import let, record
+from gridops.functions.cycles import autocorrelation_peak, dominant_period
+from gridops.functions.matrices import (
+    TOLERANCE,
+    detrended,
+    on_axis,
+    percentiles,
+    phase_means,
+    to_lists,
+    to_matrix,
+    within,
+    without_spikes,
+)
 
-# Differences below this are rounding noise.
-TOLERANCE = 1e-9
 # How far beyond the 10th and 90th percentile a residual may lie, in units of their distance.
 FENCE_FACTOR = 1.5
 
+_SERIES = {"first_bin": "bigint", "values": "array<double>"}
+_PARTS = {"series_value": "double", "trend": "double", "baseline": "double", "anomaly_flag": "int"}
+_SERIES_PER_BLOCK = 512
 
-def _between_points(points: Column, missing: Callable[[Column, Column], Column]) -> Column:
-    """Each point's value, followed by the `missing` values up to the next point."""
-
-    def stretch(point: Column, following: Column) -> Column:
-        known = F.array(point["value"])
-        return F.when(following["bin"] - point["bin"] > 1, F.concat(known, missing(point, following))).otherwise(known)
-
-    no_gaps = F.element_at(points, -1)["bin"] - points[0]["bin"] == F.size(points) - 1
-    stretches = F.zip_with(points, F.slice(points, 2, F.size(points)), stretch)
-    return F.when(no_gaps, points["value"]).otherwise(F.flatten(stretches))
 
+def _apply(function: Callable[[pa.StructArray], dict], argument: Column, fields: dict[str, str]) -> Column:
+    """Run `function` on blocks of rows, which bounds the matrices, and return its `fields` as a struct."""
 
-def _repeat(value: Column, times: Column) -> Column:
-    return F.array_repeat(value, times.cast("int"))
+    def in_blocks(rows: pa.Array) -> pa.Array:
+        results = (function(rows[start : start + _SERIES_PER_BLOCK]) for start in range(0, len(rows), _SERIES_PER_BLOCK))
+        return pa.concat_arrays([pa.StructArray.from_arrays([r[name] for name in fields], list(fields)) for r in results])
 
+    in_blocks.__name__ = function.__name__
+    return F.arrow_udf(in_blocks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))(argument)
 
-def fill_linear(points: Column, first_bin: Column, last_bin: Column) -> Column:
-    """The series over an axis: gaps on the line between their neighbours, edges at the nearest value."""
 
-    def on_line(left: Column, right: Column) -> Column:
-        gap = right["bin"] - left["bin"]
-        rise = right["value"] - left["value"]
-        return F.transform(F.sequence(F.lit(1), gap - 1), lambda step: left["value"] + rise * step / gap)
+def fill_constant(points: Column, constant: float) -> Column:
+    """The series with `constant` in every empty bin."""
 
-    head, tail = points[0], F.element_at(points, -1)
-    return F.concat(
-        _repeat(head["value"], head["bin"] - first_bin),
-        _between_points(points, on_line),
-        _repeat(tail["value"], last_bin - tail["bin"]),
-    )
+    def fill(rows: pa.StructArray) -> dict:
+        matrix, lengths, first = on_axis(rows)
+        return {"first_bin": first, "values": to_lists(np.where(np.isnan(matrix), constant, matrix), lengths)}
 
+    return _apply(fill, points, _SERIES)
 
-def fill_constant(points: Column, first_bin: Column, last_bin: Column, constant: float | None) -> Column:
-    """The series over an axis, with `constant` in every empty bin."""
-    filler = F.lit(constant).cast("double")
-    return F.concat(
-        _repeat(filler, points[0]["bin"] - first_bin),
-        _between_points(points, lambda left, right: _repeat(filler, right["bin"] - left["bin"] - 1)),
-        _repeat(filler, last_bin - F.element_at(points, -1)["bin"]),
-    )
 
+def fill_linear(points: Column) -> Column:
+    """The series with gaps on the line between their neighbours, and edges at the nearest value.
 
-def total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    The array `is_filled` tells those bins from the known ones. A series without any value stays null.
+    """
 
+    def interpolate(rows: pa.StructArray) -> dict:
+        matrix, lengths, first = on_axis(rows)
+        empty, cell = np.isnan(matrix), np.arange(matrix.size).reshape(matrix.shape)
+        start, end = np.where(empty, matrix.size, cell).min(axis=1), np.where(empty, -1, cell).max(axis=1)
+        row, column = np.nonzero(empty & within(lengths) & (end >= 0)[:, None])
+        if len(row):
+            matrix[row, column] = np.interp(cell[row, column].clip(start[row], end[row]), cell[~empty], matrix[~empty])
+        return {"first_bin": first, "values": to_lists(matrix, lengths), "is_filled": to_lists(empty, lengths)}
 
-def mean(values: Column) -> Column:
-    return total(values) / F.size(values)
+    return _apply(interpolate, points, _SERIES | {"is_filled": "array<boolean>"})
 
 
-def minus(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a - b)
-
-
-def statistics(values: Column) -> Column:
+def statistics(series: Column) -> Column:
     """A struct of the length, the extremes and where they first occur, the mean and the sample spread."""
 
-    def first_position(target: Column) -> Column:
-        near = let(target, lambda wanted: F.transform(values, lambda value: F.abs(value - wanted) <= TOLERANCE))
-        return (F.array_position(near, True) - 1).cast("int")
-
-    def squares_around(centre: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - centre) * (value - centre))
-
-    def summary(centre: Column, variance: Column) -> Column:
-        return record(
-            bin_count=F.size(values),
-            min_value=F.array_min(values),
-            min_idx=first_position(F.array_min(values)),
-            max_value=F.array_max(values),
-            max_idx=first_position(F.array_max(values)),
-            avg_value=centre,
-            stdev_value=F.sqrt(variance),
-            variance_value=variance,
-        )
-
-    def around(centre: Column) -> Column:
-        return let(F.try_divide(squares_around(centre), F.size(values) - 1), lambda spread: summary(centre, spread))
-
-    return let(mean(values), around)
-
-
-def detrended(values: Column) -> Column:
-    """The series minus its least-squares line over time."""
-    length = F.size(values).cast("double")
-    middle = (length - 1) / 2
-    moment = total(F.transform(values, lambda value, i: (i - middle) * (value - values[0])))
-    slope = F.coalesce(F.try_divide(12 * moment, length * (length * length - 1)), F.lit(0.0))
-    line = record(level=mean(values), slope=slope, middle=middle)
-    return let(line, lambda fit: F.transform(values, lambda value, i: value - fit.level - fit.slope * (i - fit.middle)))
-
-
-def deseasonalised(values: Column, period: Column) -> Column:
-    """The series minus its mean at the same phase of a cycle of `period` bins. Period 0 changes nothing."""
-    last = F.size(values) - 1
-
-    def phase_mean(phase: Column) -> Column:
-        return let(F.transform(F.sequence(phase, last, period), lambda i: values[i]), mean)
-
-    means = F.transform(F.sequence(F.lit(0), F.least(period - 1, last)), phase_mean)
-    adjusted = let(means, lambda cycle: F.transform(values, lambda value, i: value - cycle[i % period]))
-    return F.when(period > 0, adjusted).otherwise(values)
-
-
-def _percentile(ordered: Column, fraction: float) -> Column:
-    position = (F.size(ordered) - 1) * fraction
-    below, above = ordered[F.floor(position)], ordered[F.ceil(position)]
-    return below + (above - below) * (position - F.floor(position))
-
-
-def outlier_flags(residuals: Column, factor: float = FENCE_FACTOR) -> Column:
-    """Per residual 1 above the upper fence, -1 below the lower one, else 0 (Tukey's rule on deciles)."""
-
-    def fences(ordered: Column) -> Column:
-        low, high = _percentile(ordered, 0.1), _percentile(ordered, 0.9)
-        margin = factor * (high - low) + TOLERANCE
-        return record(lower=low - margin, upper=high + margin)
-
-    def flag(residual: Column, fence: Column) -> Column:
-        return F.when(residual > fence["upper"], 1).when(residual < fence["lower"], -1).otherwise(0)
-
-    return let(let(F.sort_array(residuals), fences), lambda fence: F.transform(residuals, lambda r: flag(r, fence)))
+    def describe(rows: pa.StructArray) -> dict:
+        matrix, lengths = to_matrix(rows.field("values"))
+        inside, count = within(lengths), lengths[:, 0]
+        mean = matrix.sum(axis=1) / count
+        variance = np.square(matrix - mean[:, None]).sum(axis=1, where=inside) / np.maximum(count - 1, 1)
+        result = {
+            "bin_count": count.astype(np.int32),
+            "min_value": matrix.min(axis=1, where=inside, initial=np.inf),
+            "max_value": matrix.max(axis=1, where=inside, initial=-np.inf),
+            "avg_value": mean,
+            "stdev_value": pa.array(np.sqrt(variance), mask=count < 2),
+            "variance_value": pa.array(variance, mask=count < 2),
+        }
+        for end in ("min", "max"):
+            reached = np.abs(matrix - result[f"{end}_value"][:, None]) <= TOLERANCE
+            result[f"{end}_idx"] = reached.argmax(axis=1).astype(np.int32)
+        return result
+
+    names = ["bin_count", "min_value", "min_idx", "max_value", "max_idx", "avg_value", "stdev_value", "variance_value"]
+    return _apply(describe, series, {name: "double" if name.endswith("value") else "int" for name in names})
+
+
+def autocorrelation_cycle(series: Column) -> Column:
+    """A struct of `bin_count`, and the lag (`period`) and height (`score`) of the highest autocorrelation peak.
+
+    The trend line is taken out first. Without a peak, the period is 0 and the score null.
+    """
+
+    def find_peak(rows: pa.StructArray) -> dict:
+        matrix, lengths = to_matrix(rows.field("values"))
+        period, score = autocorrelation_peak(detrended(matrix, lengths), lengths)
+        counts = {"bin_count": lengths[:, 0].astype(np.int32), "period": period.astype(np.int32)}
+        return counts | {"score": pa.array(score, mask=period == 0)}
+
+    return _apply(find_peak, series, {"bin_count": "int", "period": "int", "score": "double"})
+
+
+def decompose(series: Column, period: int | None, parts: Sequence[str] = tuple(_PARTS)) -> Column:
+    """A struct of `first_bin`, `period` and the chosen `parts` of the series, as arrays.
+
+    `trend` is the least-squares line. `baseline` adds the mean remainder at the same phase of a cycle of
+    `period` bins: 0 for no cycle, None to detect it. `anomaly_flag` is 1 or -1 where `series_value` is
+    far above or below the baseline, by Tukey's fences on the residuals' outer deciles, and else 0.
+    """
+
+    def split(rows: pa.StructArray) -> dict:
+        matrix, lengths = to_matrix(rows.field("values"))
+        rest = detrended(np.nan_to_num(matrix), lengths)
+        periods = dominant_period(without_spikes(rest, lengths), lengths) if period is None else np.full(len(rows), period)
+        residual = rest - phase_means(rest, lengths, periods) if periods.any() else rest
+        low, high = percentiles(residual, lengths, 0.1, 0.9)
+        margin = FENCE_FACTOR * (high - low) + TOLERANCE
+        arrays = {
+            "series_value": matrix,
+            "trend": matrix - rest,
+            "baseline": matrix - residual,
+            "anomaly_flag": (residual > high + margin).astype(np.int32) - (residual < low - margin),
+        }
+        header = {"first_bin": rows.field("first_bin"), "period": periods.astype(np.int32)}
+        return header | {name: to_lists(arrays[name], lengths) for name in parts}
+
+    return _apply(split, series, {"first_bin": "bigint", "period": "int"} | {name: f"array<{_PARTS[name]}>" for name in parts})

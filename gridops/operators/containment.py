@@ -2,12 +2,11 @@
 
 Both sides are keyed by the squares of a grid, so the join is an equi-join and only neighbours meet.
 In each square a polygon carries just the edges of that row of squares, which is all that the exact
-test needs. The operators are stateless until the join, so either side may be a stream.
+test needs. Crowded squares are split over several tasks.
 
 Zones have a closed `ring` of ``[lon, lat]`` points; their other columns pass through.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.geo import crosses, extent, is_inside, segments
 from gridops.functions.timestamps import bin_index
+from gridops.operators.skew import STREAM_SALTS, spread_join
 
 SQUARE_DEGREES = 0.0625
 
@@ -55,22 +55,25 @@ def _holds_point() -> Column:
     return in_box & is_inside(lon, lat, F.col("edges"))
 
 
-def points_in_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
+def points_in_zones(points: DataFrame, point_id: str, zones: DataFrame) -> DataFrame:
     """One row per point (`lon`, `lat`) and zone that holds it."""
-    return _with_square(points).join(_zone_pieces(zones), _SQUARE).where(_holds_point()).drop(*_ZONE_PIECE)
+    near = spread_join(_with_square(points), _zone_pieces(zones), _SQUARE, point_id, "inner")
+    return near.where(_holds_point()).drop(*_ZONE_PIECE)
 
 
-def events_in_zones(events: DataFrame, zones: DataFrame, slot: timedelta, also_on: Sequence[str] = ()) -> DataFrame:
+def events_in_zones(
+    events: DataFrame, event_id: str, zones: DataFrame, slot: timedelta, salts: int = STREAM_SALTS
+) -> DataFrame:
     """One row per event (`lon`, `lat`, `event_time`) and zone that held it at that time.
 
     A zone applies from `valid_from` to `valid_to`, both included. Time is part of the join key in
-    units of `slot`, best about as long as a zone applies. `also_on` names further equal columns.
+    units of `slot`, best about as long as a zone applies. Both sides may be streams, joined with `salts`.
     """
     slots = F.sequence(bin_index("valid_from", slot), bin_index("valid_to", slot))
+    placed = _with_square(events).withColumn("time_slot", bin_index("event_time", slot))
+    pieces = _zone_pieces(zones).withColumn("time_slot", F.explode(slots))
     return (
-        _with_square(events)
-        .withColumn("time_slot", bin_index("event_time", slot))
-        .join(_zone_pieces(zones).withColumn("time_slot", F.explode(slots)), [*_SQUARE, "time_slot", *also_on])
+        spread_join(placed, pieces, [*_SQUARE, "time_slot"], event_id, "inner", salts)
         .where(F.col("event_time").between(F.col("valid_from"), F.col("valid_to")) & _holds_point())
         .drop(*_ZONE_PIECE, "time_slot")
     )
@@ -91,12 +94,14 @@ def lines_meeting_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
     enters = longitude_at(row * SQUARE_DEGREES, F.when(rising, segment.x1).otherwise(segment.x2))
     leaves = longitude_at((row + 1) * SQUARE_DEGREES, F.when(rising, segment.x2).otherwise(segment.x1))
     starts_inside = (_square(segment.y1) == row) & is_inside(segment.x1, segment.y1, F.col("edges"))
-    return (
+    placed = (
         lines.withColumn("segment", F.explode(segments(F.col("points"))))
         .drop("points")
         .withColumn("square_y", F.explode(F.sequence(_square(segment.y1), _square(segment.y2))))
         .withColumn("square_x", F.explode(F.sequence(_square(enters), _square(leaves))))
-        .join(_zone_pieces(zones), _SQUARE)
+    )
+    return (
+        spread_join(placed, _zone_pieces(zones), _SQUARE, segment, "inner")
         .where(starts_inside | F.exists("edges", lambda edge: crosses(segment, edge)))
         .drop(*_ZONE_PIECE, "segment")
         .distinct()

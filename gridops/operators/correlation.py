@@ -1,27 +1,49 @@
-"""Pearson correlation between the series of a group."""
+"""Pearson correlation between the series of a group. The `points` of all series must share one axis."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.series import TOLERANCE
-from gridops.functions.spectral import correlation_triangle
+from gridops.functions.matrices import TOLERANCE, on_axis
 
 SERIES_PER_BLOCK = 256
 
+_CELLS_AT_ONCE = 2**18
+
 
 def correlate_few(series: DataFrame, group: str, member: str) -> DataFrame:
-    """Correlate each series (`values`) with itself and the later members of its group.
+    """Correlate each series with itself and the later members of its group, taking empty bins as 0.
 
     A group is handled as one row, so this is for groups of a fixed small size, such as a meter's metrics.
-    The result has `group`, `member`, `other` and `coefficient`.
+    The result has `group`, `member`, `other` and `coefficient`, which is null for a constant series.
     """
+
+    @F.arrow_udf("array<array<double>>")
+    def upper_triangles(groups: pa.Array) -> pa.Array:
+        sizes = groups.value_lengths().to_numpy()
+        upper = {size: np.triu_indices(size) for size in set(sizes)}
+        triangles = []
+        for start in range(0, len(groups), SERIES_PER_BLOCK):
+            block = slice(start, start + SERIES_PER_BLOCK)
+            matrix, lengths, _ = on_axis(groups[block].flatten())
+            matrix = np.nan_to_num(matrix[:, : lengths.max()])
+            centred = matrix - matrix.mean(axis=1, keepdims=True)
+            scale = np.where(np.ptp(matrix, axis=1) > TOLERANCE, np.linalg.norm(centred, axis=1), np.nan)
+            for unit in np.split(centred / scale[:, None], sizes[block].cumsum()[:-1]):
+                triangles.append((unit @ unit.T)[upper[len(unit)]])
+        coefficients = pa.array(np.concatenate(triangles).clip(-1, 1), from_pandas=True)
+        row_lengths = np.repeat(sizes.cumsum(), sizes) - np.arange(sizes.sum())
+        rows = pa.ListArray.from_arrays(np.append(0, row_lengths.cumsum()), coefficients)
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), rows)
+
     return (
         series.groupBy(group)
-        .agg(F.sort_array(F.collect_list(F.struct(member, "values"))).alias("members"))
-        .select(group, F.col("members")[member].alias("names"), correlation_triangle("members.values").alias("triangle"))
-        .select(group, "names", F.posexplode("triangle").alias("row", "coefficients"))
+        .agg(F.sort_array(F.collect_list(F.struct(member, "points"))).alias("members"))
+        .select(group, F.col("members")[member].alias("names"), upper_triangles("members.points").alias("triangle"))
+        .select(group, "names", F.posexplode_outer("triangle").alias("row", "coefficients"))
         .select(group, "names", "row", F.posexplode("coefficients").alias("offset", "coefficient"))
         .select(
             group,
@@ -33,50 +55,52 @@ def correlate_few(series: DataFrame, group: str, member: str) -> DataFrame:
 
 
 def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: str) -> DataFrame:
-    """Correlate the series (`values`, with nulls) of each group over the bins in which both have a value.
+    """Correlate the series of each group over the bins in which both have a value.
 
     The result has `group`, `member_a`, `member_b`, `shared_bins` and `coefficient`, for pairs that share
     a bin. Pairs are never joined or shuffled. A group is hashed into blocks, using the upper bound on its
-    size in the column `group_size`, and a task correlates two blocks at a time; so the work of a large
-    group is spread over the cluster.
+    size in the column `group_size`, and a tile of two blocks is correlated at a time; so the work of a
+    large group is spread over the cluster.
     """
+    fields = {group: "string", "member_a": "string", "member_b": "string", "shared_bins": "int", "coefficient": "double"}
+
+    def pairs_of(block: np.ndarray) -> np.ndarray:
+        """Within a tile of one block all pairs, else those across its two blocks."""
+        ends = np.array(np.triu_indices(len(block), 1))
+        return ends if block.min() == block.max() else ends[:, block[ends[0]] != block[ends[1]]]
+
+    def correlate(both: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        shared = ~np.isnan(both).any(axis=0)
+        count = shared.sum(axis=1, dtype=np.int32)
+        # Measured from a shared value, the other bins can be zeros without widening the range.
+        both = np.where(shared, both - np.take_along_axis(both, shared.argmax(axis=1)[None, :, None], axis=2), 0)
+        constant = (np.ptp(both, axis=2) <= TOLERANCE).any(axis=0)
+        x, y = shared * (both - both.sum(axis=2, keepdims=True) / np.maximum(count, 1)[:, None])
+        scale = np.where(constant, np.nan, np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)))
+        return count, pa.array((np.vecdot(x, y) / scale).clip(-1, 1), from_pandas=True)
 
-    def correlate_tile(tile):
-        names = np.array(tile.field("member"))
-        values = tile.field("values").flatten().to_numpy(zero_copy_only=False).reshape(len(names), -1)
-        block = np.array(tile.field("block"))
-        a, b = np.triu_indices(len(names), 1)
-        if block.min() != block.max():
-            across = block[a] != block[b]
-            a, b = a[across], b[across]
-        at_once = max(1, 2**18 // values.shape[1])
-        for first in range(0, len(a), at_once):
-            ends = np.stack([a[first : first + at_once], b[first : first + at_once]])
-            shared = ~np.isnan(values[ends]).any(axis=0)
-            count = shared.sum(axis=1)
-            # Measured from a shared value, the other bins can be zeros without widening the range.
-            both = np.where(shared, values[ends] - values[ends, shared.argmax(axis=1)][..., None], 0)
-            constant = (np.ptp(both, axis=2) <= TOLERANCE).any(axis=0)
-            x, y = shared * (both - both.sum(axis=2, keepdims=True) / np.maximum(count, 1)[:, None])
-            scale = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-            yield *names[ends], count, (np.vecdot(x, y) / np.where(constant, np.nan, scale)).clip(-1, 1)
-
-    def correlate_tiles(batches):
+    def correlate_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, tile in zip(batch[group], batch["tile"]):
-                for first, second, count, coefficient in correlate_tile(tile.values):
-                    columns = [pa.repeat(name, len(count)), first, second, count.astype(np.int32)]
-                    yield pa.record_batch([*columns, pa.array(coefficient, from_pandas=True)], names=list(result))
+            tiles = batch["tile"]
+            members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
+            starts, owner = sizes.cumsum() - sizes, np.repeat(np.arange(len(tiles)), sizes)
+            blocks = members.field("block").to_numpy()
+            for chunk in np.unique(starts // SERIES_PER_BLOCK):
+                chosen = starts // SERIES_PER_BLOCK == chunk
+                pairs = np.hstack([at + pairs_of(blocks[at : at + n]) for at, n in zip(starts[chosen], sizes[chosen])])
+                matrix, _, _ = on_axis(members.field("points")[pairs.min() : pairs.max() + 1])
+                for ends in np.array_split(pairs, pairs.shape[1] * matrix.shape[1] // _CELLS_AT_ONCE + 1, axis=1):
+                    names = [batch[group].take(owner[ends[0]]), *map(members.field(member).take, ends)]
+                    yield pa.record_batch([*names, *correlate(matrix[ends - pairs.min()])], names=list(fields))
 
-    result = {group: "string", "member_a": "string", "member_b": "string", "shared_bins": "int", "coefficient": "double"}
     blocks = F.ceil(F.col(group_size) / SERIES_PER_BLOCK)
     return (
         series.withColumn("block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy(group, F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.sort_array(F.collect_list(F.struct(F.col(member).alias("member"), "block", "values"))).alias("tile"))
+        .agg(F.sort_array(F.collect_list(F.struct(member, "block", "points"))).alias("tile"))
         .select(group, "tile")
         .where(F.size("tile") > 1)
-        .mapInArrow(correlate_tiles, ", ".join(f"{name} {kind}" for name, kind in result.items()))
+        .mapInArrow(correlate_tiles, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
         .where(F.col("shared_bins") > 0)
     )

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridops.functions.common import sort_prefix
 from gridops.functions.timestamps import bin_index, shifted
 from gridops.operators.skew import with_time_slice
 from gridops.timeframe import MINUTE
@@ -55,16 +56,19 @@ def threshold_episodes(samples: DataFrame, key: str, threshold: float) -> DataFr
 
 
 def _runs_within_slices(samples: DataFrame, key: str, threshold: float) -> DataFrame:
-    """Run-length encode each slice by whether its samples are above the threshold."""
-    by_time = Window.partitionBy(key, "time_slice").orderBy("event_time")
-    crossed = (F.col("value") > threshold) != (F.col("previous_value") > threshold)
+    """Each slice's runs above the threshold, and its first and last sample where those are not above."""
+    slice_key = ["slice_hash", key, "time_slice"]
+    by_time = Window.partitionBy(slice_key).orderBy("event_time")
+    above, was_above = F.col("value") > threshold, F.col("previous_value") > threshold
     return (
         with_time_slice(samples, key)
         .groupBy(key, "time_slice", "event_time")
         .agg(F.max_by("value", "sequence").alias("value"))
+        .withColumn("slice_hash", sort_prefix(key, "time_slice"))
         .withColumns({"previous_value": F.lag("value").over(by_time), "next_time": F.lead("event_time").over(by_time)})
-        .withColumn("run", F.count_if(crossed).over(by_time))
-        .groupBy(key, "time_slice", "run")
+        .where(above | F.isnull("previous_value") | F.isnull("next_time"))
+        .withColumn("run", F.count_if(~(above & was_above)).over(by_time))
+        .groupBy(*slice_key, "run")
         .agg(
             F.min("event_time").alias("episode_start"),
             F.max("event_time").alias("episode_end"),

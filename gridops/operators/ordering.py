@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridops.functions.common import Selection, as_list
+from gridops.functions.common import Selection, as_list, sort_prefix
 from gridops.operators.skew import lookup, with_time_slice
 from gridops.session import checkpoint
 
@@ -13,12 +13,11 @@ from gridops.session import checkpoint
 def latest_per_key(rows: DataFrame, key: Selection, order: Sequence[Column | str]) -> DataFrame:
     """For each `key`, the whole row that is greatest by `order`.
 
-    This is an aggregate, so each task sends on one row per key however many it read.
+    Spark applies the limit of one before the shuffle too, so each task sends on a single row per key.
     """
     keys = as_list(key)
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(rows.columns)
+    newest_first = Window.partitionBy(sort_prefix(*keys), *keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
 
 
 def with_rank(rows: DataFrame, name: str, group: str, order: Sequence[Column | str]) -> DataFrame:
@@ -51,7 +50,9 @@ def with_next_time(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
     def earliest_after(backwards: WindowSpec) -> Column:
         return F.min("answer").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
 
-    in_slice = Window.partitionBy(key, "time_slice").orderBy(F.desc("event_time"), F.asc_nulls_first("answer"))
+    in_slice = Window.partitionBy(sort_prefix(key, "time_slice"), key, "time_slice").orderBy(
+        F.desc("event_time"), F.asc_nulls_first("answer")
+    )
     across_slices = Window.partitionBy(key).orderBy(F.desc("time_slice"))
     slices = (
         marks.groupBy(key, "time_slice")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridops.functions.common import let, record
 from gridops.functions.geo import EARTH_RADIUS_M, distance_m, squared_gap
 from gridops.operators.components import connected_components
-from gridops.session import checkpoint
+from gridops.session import checkpoint, shuffle_partitions
 
 SITES_PER_CUBE = 64
 TOP_CUBES = 64
@@ -144,7 +144,7 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
     top_boxes = _boxes(sites, top).agg(F.collect_list("box")).scalar()
     searches = (
         _with_xyz(points.select(point_id, "lon", "lat"))
-        .repartition(point_id)
+        .repartition(shuffle_partitions(points.sparkSession), point_id)
         .withColumn("boxes", top_boxes)
         .withColumn("cube", _cubes_within(F.col("boxes"), _to_some_site(F.col("boxes"))))
         .drop("boxes")

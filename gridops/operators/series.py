@@ -6,13 +6,12 @@ are a key's bins gathered into one row, whose size the time range and step bound
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridops.functions.common import once, record
-from gridops.functions.series import deseasonalised, detrended, fill_linear, outlier_flags
+from gridops.functions.common import record, sort_prefix
 from gridops.functions.timestamps import bin_index, bin_time
 from gridops.timeframe import MICROSECOND, TimeRange
 
@@ -21,23 +20,34 @@ MAX_AXIS_BINS = 20_000
 
 @dataclass(frozen=True)
 class Axis:
-    """The clock-aligned bins of `step` that a time range touches."""
+    """The clock-aligned bins of `step` that a time range touches.
+
+    On a `common` axis every series has all of them; otherwise it runs from its own first value to its last.
+    """
 
     time_range: TimeRange
     step: timedelta
+    common: bool = False
+
+    @classmethod
+    def up_to(cls, now: datetime, span: timedelta, step: timedelta) -> "Axis":
+        return cls(TimeRange.last(span, now), step)
+
+    @classmethod
+    def common_before(cls, now: datetime, span: timedelta, step: timedelta) -> "Axis":
+        return cls(TimeRange.last(span, now, include_end=False), step, common=True)
 
     def __post_init__(self) -> None:
         if self.step <= timedelta(0) or self.time_range.length > self.step * MAX_AXIS_BINS:
             raise ValueError(f"the step must be positive and give at most {MAX_AXIS_BINS} bins")
 
     @property
-    def first_bin(self) -> Column:
-        return bin_index(self.time_range.start, self.step)
-
-    @property
-    def last_bin(self) -> Column:
-        end = self.time_range.end
-        return bin_index(end if self.time_range.include_end else end - MICROSECOND, self.step)
+    def ends(self) -> tuple[Column, Column]:
+        """The first and last bin that every series has; nulls where each has its own."""
+        if not self.common:
+            return F.lit(None).cast("long"), F.lit(None).cast("long")
+        start, end = self.time_range.start, self.time_range.end
+        return bin_index(start, self.step), bin_index(end if self.time_range.include_end else end - MICROSECOND, self.step)
 
 
 def binned(events: DataFrame, keys: Sequence[str], axis: Axis, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -50,61 +60,39 @@ def binned(events: DataFrame, keys: Sequence[str], axis: Axis, aggregates: Mappi
 
 
 def gathered(bins: DataFrame, key: str) -> DataFrame:
-    """One row per key, with all its rows in bin order as the array `bins`."""
-    measures = [name for name in bins.columns if name not in (key, "bin")]
-    return bins.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(F.struct("bin", *measures))).alias("bins"))
-
+    """One row per key, with all its rows as the array `bins`."""
+    measures = [name for name in bins.columns if name != key]
+    return bins.repartition(key).groupBy(sort_prefix(key), key).agg(F.collect_list(F.struct(measures)).alias("bins"))
 
-def known_points(values: Column) -> Column:
-    """The (`bin`, `value`) points of one measure of `bins`, without its nulls."""
-    points = F.arrays_zip(F.col("bins.bin"), values).cast("array<struct<bin:bigint,value:double>>")
-    return F.filter(points, lambda point: point["value"].isNotNull())
 
+def as_points(values: Column, first_bin: Column, last_bin: Column) -> Column:
+    """One measure of `gathered` bins in the form that the series functions take."""
+    return record(bins=F.col("bins.bin"), values=values, first_bin=first_bin, last_bin=last_bin)
 
-def own_axis(points: Column) -> tuple[Column, Column]:
-    """The first and last bin of an array of points or bins."""
-    return points[0]["bin"], F.element_at(points, -1)["bin"]
 
-
-def points_by_metric(bins: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
-    """One row per key and `metric` that has a value, with its known `points`."""
-    columns = F.array(*(record(metric=F.lit(name), values=F.col("bins")[name]) for name in metrics))
+def points_by_metric(bins: DataFrame, key: str, metrics: Sequence[str], axis: Axis) -> DataFrame:
+    """One row per key and `metric` that has a value, with its `points`."""
+    columns = F.arrays_zip(F.lit(list(metrics)), F.array(*(f"bins.{name}" for name in metrics)))
     return (
         gathered(bins, key)
-        .select(key, "bins", F.inline(columns))
-        .select(key, "metric", once(known_points(F.col("values"))).alias("points"))
-        .where(F.size("points") > 0)
+        .select(key, "bins", F.inline(columns).alias("metric", "values"))
+        .where(F.array_max("values").isNotNull())
+        .select(key, "metric", as_points(F.col("values"), *axis.ends).alias("points"))
     )
 
 
-def interpolated(series: DataFrame) -> DataFrame:
-    """Replace `points` by the gapless array `series_value` from `first_bin` on, and its `detrended` form."""
-    first, last = own_axis(F.col("points"))
-    return (
-        series.withColumn("first_bin", first)
-        .withColumn("series_value", once(fill_linear(F.col("points"), first, last)))
-        .withColumn("detrended", once(detrended(F.col("series_value"))))
-        .drop("points")
-    )
-
-
-def with_anomalies(series: DataFrame, period: Column) -> DataFrame:
-    """Add to `interpolated` series their `period`, the `residual` that it leaves, and each bin's `anomaly_flag`."""
-    return (
-        series.withColumn("period", period)
-        .withColumn("residual", once(deseasonalised(F.col("detrended"), F.col("period"))))
-        .withColumn("anomaly_flag", once(outlier_flags(F.col("residual"))))
-    )
-
-
-def expanded(series: DataFrame, arrays: Sequence[str], step: timedelta) -> DataFrame:
+def expanded(rows: DataFrame, arrays: Sequence[str], step: timedelta) -> DataFrame:
     """One row per bin: each of the equally long `arrays` gives way to its element.
 
     The series begin at the column `first_bin`, which gives way to `bin_start`.
     """
-    others = [name for name in series.columns if name not in (*arrays, "first_bin")]
-    rows = series.select(*others, "first_bin", F.posexplode(F.arrays_zip(*arrays)).alias("offset", "element"))
-    return rows.select(*others, bin_time(F.col("first_bin") + F.col("offset"), step).alias("bin_start"), "element.*")
+    others = [name for name in rows.columns if name not in (*arrays, "first_bin")]
+    offset = F.col("offset")
+    return rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(arrays[0]) - 1))).select(
+        *others,
+        bin_time(F.col("first_bin") + offset, step).alias("bin_start"),
+        *(F.col(name)[offset].alias(name) for name in arrays),
+    )
 
 
 def with_empty_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,16 +5,17 @@ Most jobs need none of this: they aggregate by the key first, which shrinks a ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import bin_start, micros
+from gridops.session import shuffle_partitions
 from gridops.timeframe import HOUR, MICROSECOND
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_HOT_GROUPS = 50_000
 ROWS_PER_PIECE = 20_000
-STREAM_SALTS = 16
+STREAM_SALTS = 8
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,10 +24,37 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The list is short enough to broadcast. A group that misses it is handled whole, and holds less
     than one in `MAX_HOT_GROUPS` of the rows.
     """
-    most_pieces = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_PIECE)
-    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(most_pieces))
-    return F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_GROUPS).select(*keys, pieces.alias("pieces")))
+    size = F.col("count")
+    largest = rows.groupBy(*keys).count().where(size > ROWS_PER_PIECE).orderBy(size.desc(), *keys).limit(MAX_HOT_GROUPS)
+    pieces = F.least(F.ceil(size / ROWS_PER_PIECE), F.lit(8 * shuffle_partitions(rows.sparkSession)))
+    return F.broadcast(largest.select(*keys, pieces.alias("pieces")))
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str, salts: int = STREAM_SALTS
+) -> DataFrame:
+    """An inner or left shuffle join that splits the hot keys of `left` over many tasks.
+
+    Their rows are salted by the hash of `spread_by`, which is the same on every attempt, and their
+    partners in `right` are repeated per salt. A stream cannot be counted in advance, so there every key
+    gets `salts` salts.
+    """
+    if left.isStreaming:
+        pieces = F.lit(salts)
+    else:
+        hot = hot_groups(left, keys)
+        left, right = left.join(hot, list(keys), "left"), right.join(hot, list(keys), "left")
+        pieces = F.coalesce("pieces", F.lit(1))
+    left = left.withColumn("salt", F.pmod(F.xxhash64(spread_by), pieces)).drop("pieces")
+    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("pieces")
+    salted_keys = [*keys, "salt"]
+    if not left.isStreaming:
+        # Few bytes can mean many pairs, so the partitions are fixed rather than merged by their size.
+        left, right = (side.repartition(shuffle_partitions(left.sparkSession), *salted_keys) for side in (left, right))
+    if not right.isStreaming:
+        # Spark would otherwise judge a side fit for broadcast by its size before it was repeated.
+        right = right.hint("merge")
+    return left.join(right, salted_keys, how).drop("salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -36,33 +64,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Add to every fact the `dimension` row of its `key`, as a left or inner join.
-
-    A dimension measured to be small is broadcast. Otherwise the facts of hot keys are spread by the
-    hash of `spread_by` and their dimension rows repeated. A stream cannot be counted in advance, so
-    there every key is spread.
-    """
+    """Add to every fact the `dimension` row of its `key`: by broadcast if measured to be small, else spread."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    if facts.isStreaming:
-        pieces = F.lit(STREAM_SALTS)
-    else:
-        hot = hot_groups(facts, [key])
-        facts, dimension = facts.join(hot, key, "left"), dimension.join(hot, key, "left")
-        pieces = F.coalesce("pieces", F.lit(1))
-    spread = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), pieces)).drop("pieces")
-    repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("pieces")
-    return spread.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
-
-
-def with_salt(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
-    """Give each row one of `salts` values, the same one on every attempt."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-
-
-def with_every_salt(rows: DataFrame, salts: int) -> DataFrame:
-    """Repeat each row once per salt, to meet rows spread by `with_salt`."""
-    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread_join(facts, dimension, [key], spread_by, how)
 
 
 def with_time_slice(rows: DataFrame, key: str) -> DataFrame:

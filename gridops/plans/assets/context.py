@@ -1,9 +1,9 @@
 """The meter context: one wide row with all that is known about a meter and the assets above it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.common import Selection, is_selected, let
+from gridops.functions.common import Selection, is_selected
 from gridops.functions.hexgrid import CELL_SPACING, cell_id, cell_of
 from gridops.plans.assets.hierarchy import PARENTS
 from gridops.session import output_folder
@@ -28,19 +28,24 @@ def flatten_hierarchy(tables: Tables) -> DataFrame:
     return context
 
 
-def meter_context_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored context table, which also holds each meter's map cells, and return it.
-
-    Reports read this table instead of joining four. If a refresh fails, the previous table stays current.
-    """
+def meter_context(tables: Tables) -> DataFrame:
+    """The flattened hierarchy with each meter's map cell at every level."""
     lon, lat = F.col("mtr_longitude"), F.col("mtr_latitude")
+    levels = {f"mtr_cell_{level}": level for level in CELL_SPACING}
+    return (
+        flatten_hierarchy(tables)
+        .withColumns({name: cell_of(lon, lat, level) for name, level in levels.items()})
+        .withColumns({name: cell_id(F.col(name), level) for name, level in levels.items()})
+    )
 
-    def cell_text(level: int) -> Column:
-        return let(cell_of(lon, lat, level), lambda cell: cell_id(cell, level))
 
-    cells = {f"mtr_cell_{level}": cell_text(level) for level in CELL_SPACING}
+def meter_context_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Replace the table `meter_context`, one wide row per meter with its map cells, and return it.
+
+    Reporting tools read this table instead of joining four. If a refresh fails, the previous table stays current.
+    """
     table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'context')}/meter_context")
-    table.replace(flatten_hierarchy(Tables(spark, data_dir)).withColumns(cells))
+    table.replace(meter_context(Tables(spark, data_dir)))
     return table.read()
 
 

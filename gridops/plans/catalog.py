@@ -4,6 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridops.plans.assets.context import meter_context
+from gridops.plans.fleet.tracking import vehicle_positions, vehicle_tracks
+from gridops.plans.maps.layers import service_area_cells
+from gridops.plans.meters.dashboard import meter_latest_reading, meter_summary
+from gridops.plans.series.reports import OPTION_LISTS, option_table
+from gridops.plans.series.tags import tag_metadata, tag_telemetry
+from gridops.plans.weather.zones import latest_storm_zones
 from gridops.sources.tables import Tables
 from gridops.timeframe import DEFAULT_NOW, as_utc
 
@@ -43,6 +50,28 @@ def register_named_queries(spark: SparkSession, data_dir: str, now: datetime = D
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}")
 
 
+def register_views(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> list[str]:
+    """Define the results that reports and maps share as temporary views, and return their names.
+
+    The views hold plans, not rows. They list the input files once; register again to take in new files.
+    """
+    views = {
+        "meter_context": meter_context(Tables(spark, data_dir)),
+        "meter_summary": meter_summary(spark, data_dir, now=now),
+        "meter_latest_reading": meter_latest_reading(spark, data_dir),
+        "tag_telemetry": tag_telemetry(spark, data_dir),
+        "tag_metadata": tag_metadata(spark, data_dir),
+        "service_area_cells": service_area_cells(spark, data_dir, now=now),
+        "vehicle_positions": vehicle_positions(spark, data_dir),
+        "vehicle_tracks": vehicle_tracks(spark, data_dir, now=now),
+        "latest_storm_zones": latest_storm_zones(spark, data_dir),
+        **{f"option_{name}": option_table(spark, name) for name in OPTION_LISTS},
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
+
+
 def named_query_catalog(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Register the named queries and return the rows of the calls that the dashboards make, by call."""
     register_named_queries(spark, data_dir, now)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.common import let, once, record
-from gridops.functions.geo import extent, segments, squared_distance_to_segment, squared_gap
-from gridops.functions.series import mean
+from gridops.functions.common import array_mean, let, once, record
+from gridops.functions.geo import coordinates, extent, segments, squared_distance_to_segment, squared_gap
 from gridops.operators.skew import lookup
 from gridops.plans.fleet.events import positioned
 from gridops.session import cached, checkpoint, output_folder
@@ -35,7 +34,7 @@ def route_files_load(
 
     The files come from the folder `files_dir` if given, else from the route file table.
     """
-    files = read_text_files(spark, files_dir) if files_dir else Tables(spark, data_dir)["route_files"]
+    files = read_text_files(spark, files_dir) if files_dir else Tables(spark, data_dir).spread("route_files")
     folder = output_folder(spark, output_dir, "routes")
     points = SnapshotTable(spark, f"{folder}/route_points")
     with cached(parse_route_files(files)) as parsed:
@@ -69,9 +68,9 @@ def route_densify(
     """
     if max_degrees <= 0:
         raise ValueError("the greatest segment length must be positive")
-    centre = F.array(mean(F.transform("points", lambda p: p[0])), mean(F.transform("points", lambda p: p[1])))
+    centre = F.array(*(array_mean(coordinates(F.col("points"), axis)) for axis in (0, 1)))
     dense = (
-        current_routes(parse_route_files(Tables(spark, data_dir)["route_files"]))
+        current_routes(parse_route_files(Tables(spark, data_dir).spread("route_files")))
         .select(
             "route_id",
             F.coalesce("centroid_coordinates", centre).alias("centroid_coordinates"),
@@ -96,30 +95,28 @@ def _legs(points: Column) -> Column:
     return F.transform(firsts, lambda first: let(F.slice(padded, first, _SEGMENTS_PER_LEG + 1), leg))
 
 
-def _distance_to_legs(x: Column, y: Column, legs: Column) -> Column:
-    """The exact distance to the line. The leg with the nearest box is measured first, and rules out most others."""
+def _deviations(events: DataFrame) -> DataFrame:
+    """Each event's exact distance to the line whose `legs` it carries.
 
-    def to_leg(leg: Column) -> Column:
-        return F.array_min(F.transform(leg.segments, lambda segment: squared_distance_to_segment(x, y, segment)))
-
-    def search(gaps: Column) -> Column:
-        def refine(nearest: Column) -> Column:
-            def improve(best: Column, i: Column) -> Column:
-                return F.when((gaps[i] < best) & (i != nearest), F.least(best, to_leg(legs[i]))).otherwise(best)
-
-            return F.aggregate(F.sequence(F.lit(0), F.size(legs) - 1), to_leg(legs[nearest]), improve)
-
-        return let(F.array_position(gaps, F.array_min(gaps)) - 1, refine)
-
-    to_boxes = F.transform(legs, lambda leg: squared_gap(x, leg.x_low, leg.x_high) + squared_gap(y, leg.y_low, leg.y_high))
-    return F.sqrt(let(to_boxes, search))
+    The nearest start of a leg bounds that distance, so only the legs whose box is as near are measured.
+    """
+    x, y, leg = F.col("lat"), F.col("lon"), F.col("leg")
+    to_starts = F.transform("legs", lambda each: F.pow(x - each.segments[0].x1, 2) + F.pow(y - each.segments[0].y1, 2))
+    return (
+        events.withColumn("bound", once(F.array_min(to_starts)))
+        .withColumn("leg", F.explode("legs"))
+        .where(squared_gap(x, leg.x_low, leg.x_high) + squared_gap(y, leg.y_low, leg.y_high) <= F.col("bound"))
+        .withColumn("segment", F.explode(leg.segments))
+        .groupBy("telemetry_id", "vehicle_id", "route_id", x, y)
+        .agg(F.sqrt(F.min(squared_distance_to_segment(x, y, F.col("segment")))).alias("deviation"))
+    )
 
 
 def route_deviation(spark: SparkSession, data_dir: str, *, off_route_degrees: float = OFF_ROUTE_DEGREES) -> DataFrame:
     """How far, in degrees, each truck strays from its planned route, and how often it is off it."""
     tables = Tables(spark, data_dir)
     routes = checkpoint(
-        current_routes(parse_route_files(tables["route_files"]))
+        current_routes(parse_route_files(tables.spread("route_files")))
         .withColumn("vehicle_id", F.concat(F.lit(TRUCK_PREFIX), "route_id"))
         .join(tables["vehicle_telemetry"].select("vehicle_id").distinct(), "vehicle_id")
         .select("vehicle_id", "route_id", _legs(F.col("points")).alias("legs"))
@@ -127,8 +124,7 @@ def route_deviation(spark: SparkSession, data_dir: str, *, off_route_degrees: fl
     events = positioned(tables["vehicle_telemetry"].select("telemetry_id", "vehicle_id", "lat", "lon")).distinct()
     deviation = F.col("deviation")
     return (
-        lookup(events, routes, "vehicle_id", spread_by="telemetry_id", how="inner")
-        .withColumn("deviation", once(_distance_to_legs(F.col("lat"), F.col("lon"), F.col("legs"))))
+        _deviations(lookup(events, routes, "vehicle_id", spread_by="telemetry_id", how="inner"))
         .groupBy("vehicle_id", "route_id")
         .agg(
             F.count("*").alias("event_count"),

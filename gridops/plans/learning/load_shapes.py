@@ -8,8 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions import series
-from gridops.functions.common import let
+from gridops.functions.common import array_mean, array_sum, let
 from gridops.functions.timestamps import utc_clock
 from gridops.session import checkpoint, concurrently, output_folder
 from gridops.sources.sinks import SnapshotTable
@@ -28,7 +27,7 @@ def load_shapes(readings: DataFrame, time_range: TimeRange) -> DataFrame:
     Meters that miss an hour, or use no power at all, have no shape.
     """
     power, averages = F.col("active_power_kw"), F.col("averages")
-    magnitude = series.mean(F.transform(averages, lambda average: F.abs(average)))
+    magnitude = array_mean(F.transform(averages, lambda average: F.abs(average)))
     return (
         readings.where(time_range.covers() & power.isNotNull())
         .groupBy("meter_id", F.hour(utc_clock(F.col("event_time"))).alias("hour"))
@@ -84,5 +83,5 @@ def load_shape_clusters(
 
     squares = F.zip_with("load_shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
     return assigned.join(patterns.read(), "cluster_id").select(
-        "meter_id", "load_shape", "cluster_id", F.sqrt(series.total(squares)).alias("distance")
+        "meter_id", "load_shape", "cluster_id", F.sqrt(array_sum(squares)).alias("distance")
     )

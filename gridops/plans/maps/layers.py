@@ -61,7 +61,7 @@ def transmission_lines_load(
 
     The files come from the folder `files_dir` if given, else from the line file table.
     """
-    files = read_text_files(spark, files_dir) if files_dir else Tables(spark, data_dir)["line_files"]
+    files = read_text_files(spark, files_dir) if files_dir else Tables(spark, data_dir).spread("line_files")
     folder = output_folder(spark, output_dir, "lines")
     lines = SnapshotTable(spark, f"{folder}/transmission_lines")
     with cached(parse_line_files(files)) as parsed:

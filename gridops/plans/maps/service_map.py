@@ -59,7 +59,7 @@ def _refresh(tables: Tables, layers: dict[str, SnapshotTable], names: Sequence[s
             case "weather":
                 features = _features(latest_storm_zones(spark, data_dir), geometry, F.array("ring"), "ring")
             case "lines":
-                lines = measured_lines(parse_line_files(tables["line_files"]))
+                lines = measured_lines(parse_line_files(tables.spread("line_files")))
                 features = _features(lines, geometry, F.col("points"), "points")
         layers[name].replace(features, file_format="text")
 

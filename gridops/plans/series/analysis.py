@@ -5,15 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions import series
-from gridops.functions.common import Selection, once
-from gridops.functions.spectral import autocorrelation_cycle
+from gridops.functions.common import Selection, fields_of
+from gridops.functions.series import autocorrelation_cycle, decompose, fill_constant, fill_linear, statistics
 from gridops.functions.timestamps import bin_time
-from gridops.operators.series import Axis, binned, expanded, interpolated, own_axis, with_anomalies, with_empty_bins
+from gridops.operators.series import Axis, binned, expanded, with_empty_bins
 from gridops.plans.series.tags import TagChoice
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DAY, DEFAULT_NOW, HOUR, MINUTE, TimeRange
+from gridops.timeframe import DAY, DEFAULT_NOW, HOUR, MINUTE
 
 DEFAULT_SPAN = 2 * HOUR
 
@@ -39,7 +38,7 @@ def tag_series_aggregations(
         "sum_value": F.sum(value),
     }
     values = choice.values(choice.readings(Tables(spark, data_dir)))
-    bins = binned(values, ["tag"], Axis(TimeRange.last(span, now), step), aggregates)
+    bins = binned(values, ["tag"], Axis.up_to(now, span, step), aggregates)
     return with_empty_bins(bins, ["tag"]).select(
         "tag",
         bin_time(F.col("bin"), step).alias("bin_start"),
@@ -59,15 +58,9 @@ def tag_series_filled(
     step: timedelta = MINUTE,
 ) -> DataFrame:
     """All tags on one common axis that ends before `now`: gaps interpolated, edges at the nearest value."""
-    axis = Axis(TimeRange.last(span, now, include_end=False), step)
-    bounds = (F.col("points"), axis.first_bin, axis.last_bin)
-    filled = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis).select(
-        "tag",
-        axis.first_bin.alias("first_bin"),
-        series.fill_linear(*bounds).alias("series_value"),
-        series.fill_constant(*bounds, None).alias("known"),
-    )
-    return expanded(filled, ["series_value", "known"], step).withColumn("is_filled", F.isnull("known")).drop("known")
+    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), Axis.common_before(now, span, step))
+    filled = points.select("tag", fields_of(fill_linear(F.col("points")))).withColumnRenamed("values", "series_value")
+    return expanded(filled, ["series_value", "is_filled"], step)
 
 
 def tag_series_stats(
@@ -82,14 +75,8 @@ def tag_series_stats(
     aggregation: str = "avg",
 ) -> DataFrame:
     """Descriptive statistics of each tag's series. Empty bins between its first and last count as 0."""
-    points = F.col("points")
-    return (
-        TagChoice(tags, metrics)
-        .points(Tables(spark, data_dir), Axis(TimeRange.last(span, now), step), aggregation)
-        .withColumn("values", once(series.fill_constant(points, *own_axis(points), 0.0)))
-        .withColumn("statistics", once(series.statistics(F.col("values"))))
-        .select("tag", "statistics.*")
-    )
+    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), Axis.up_to(now, span, step), aggregation)
+    return points.select("tag", fields_of(statistics(fill_constant(F.col("points"), 0.0))))
 
 
 def tag_anomaly_scan(
@@ -103,18 +90,15 @@ def tag_anomaly_scan(
     step: timedelta = MINUTE,
 ) -> DataFrame:
     """The points of all tags that lie far above (1) or below (-1) their series' trend line."""
-    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), Axis(TimeRange.last(span, now), step))
-    flags = F.col("anomaly_flag")
-    unusual = (
-        with_anomalies(interpolated(points), period=F.lit(0))
-        .where(F.arrays_overlap(flags, F.lit([-1, 1])))
-        .select("tag", "first_bin", "series_value", flags.alias("direction"))
-    )
-    return expanded(unusual, ["series_value", "direction"], step).where(F.col("direction") != 0)
+    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), Axis.up_to(now, span, step))
+    parts = ["series_value", "anomaly_flag"]
+    series = points.select("tag", fields_of(decompose(fill_linear(F.col("points")), period=0, parts=parts)))
+    rows = expanded(series.where(F.arrays_overlap("anomaly_flag", F.lit([-1, 1]))).drop("period"), parts, step)
+    return rows.where(F.col("anomaly_flag") != 0).withColumnRenamed("anomaly_flag", "direction")
 
 
-def _load_series(tables: Tables, now: datetime, span: timedelta) -> DataFrame:
-    return interpolated(TagChoice(None, "active_power_kw").points(tables, Axis(TimeRange.last(span, now), MINUTE)))
+def _load_points(tables: Tables, now: datetime, span: timedelta) -> DataFrame:
+    return TagChoice(None, "active_power_kw").points(tables, Axis.up_to(now, span, MINUTE))
 
 
 def seasonal_load_decomposition(
@@ -126,30 +110,15 @@ def seasonal_load_decomposition(
     span: timedelta = DEFAULT_SPAN,
 ) -> DataFrame:
     """Split each meter's power into a trend and a cycle of known length, and flag what neither explains."""
-    parts = ["series_value", "detrended", "residual", "anomaly_flag"]
-    loads = with_anomalies(_load_series(Tables(spark, data_dir), now, span), period=F.lit(cycle_minutes))
-    value = F.col("series_value")
-    return expanded(loads.select("meter_id", "first_bin", *parts), parts, MINUTE).select(
-        "meter_id",
-        "bin_start",
-        value,
-        (value - F.col("detrended")).alias("trend"),
-        (value - F.col("residual")).alias("baseline"),
-        "anomaly_flag",
-    )
+    loads = _load_points(Tables(spark, data_dir), now, span)
+    series = loads.select("meter_id", fields_of(decompose(fill_linear(F.col("points")), cycle_minutes)))
+    return expanded(series.drop("period"), ["series_value", "trend", "baseline", "anomaly_flag"], MINUTE)
 
 
 def load_period_detection(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, span: timedelta = DEFAULT_SPAN
 ) -> DataFrame:
     """The repeating cycle, if any, in each meter's power: its highest autocorrelation peak after detrending."""
-    return (
-        _load_series(Tables(spark, data_dir), now, span)
-        .withColumn("cycle", autocorrelation_cycle("detrended"))
-        .select(
-            "meter_id",
-            F.size("detrended").alias("bin_count"),
-            F.col("cycle.period").alias("period_minutes"),
-            "cycle.score",
-        )
-    )
+    loads = _load_points(Tables(spark, data_dir), now, span)
+    cycles = loads.select("meter_id", fields_of(autocorrelation_cycle(fill_linear(F.col("points")))))
+    return cycles.withColumnRenamed("period", "period_minutes")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, chosen
-from gridops.functions.series import fill_constant
 from gridops.operators.correlation import correlate_few, correlate_overlaps
 from gridops.operators.series import Axis, binned, points_by_metric
 from gridops.operators.skew import lookup
@@ -18,15 +17,7 @@ from gridops.plans.series.analysis import DEFAULT_SPAN
 from gridops.plans.series.tags import TagChoice
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, MINUTE, TimeRange
-
-
-def _common_axis(now: datetime, span: timedelta, step: timedelta) -> Axis:
-    return Axis(TimeRange.last(span, now, include_end=False), step)
-
-
-def _with_values(points: DataFrame, axis: Axis, empty: float | None) -> DataFrame:
-    return points.withColumn("values", fill_constant(F.col("points"), axis.first_bin, axis.last_bin, empty))
+from gridops.timeframe import DEFAULT_NOW, MINUTE
 
 
 def tag_correlation(
@@ -44,8 +35,8 @@ def tag_correlation(
 
     Each pair comes once, and each tag with itself. Empty bins count as 0. A constant series gives null.
     """
-    axis = _common_axis(now, span, step)
-    series = _with_values(TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation), axis, 0.0)
+    axis = Axis.common_before(now, span, step)
+    series = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation)
     together = F.col("meter_id") if tags is None else F.lit("named tags")
     pairs = correlate_few(series.withColumn("together", together), "together", "tag")
     return pairs.drop("together").toDF("tag", "tag1", "correlation_coefficient")
@@ -61,12 +52,13 @@ def metric_correlation_matrix(
     step: timedelta = MINUTE,
 ) -> DataFrame:
     """Per feeder, the upper triangle of the correlations between its metrics' averages. Empty bins count as 0."""
-    names, axis, tables = sorted(chosen(metrics, METRICS, "metric")), _common_axis(now, span, step), Tables(spark, data_dir)
+    names = sorted(chosen(metrics, METRICS, "metric"))
+    axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
     feeders = meters_with(tables, "feeder_id").where(F.col("feeder_id").isNotNull())
     readings = tables["meter_readings"].where(axis.time_range.covers())
     averages = {name: F.coalesce(F.avg(name), F.lit(0.0)) for name in names}
     bins = binned(lookup(readings, feeders, "meter_id", "event_time", "inner"), ["feeder_id"], axis, averages)
-    series = _with_values(points_by_metric(bins, "feeder_id", names), axis, 0.0)
+    series = points_by_metric(bins, "feeder_id", names, axis)
     cells = [F.max(F.when(F.col("other") == name, F.col("coefficient"))).alias(name) for name in names]
     return correlate_few(series, "feeder_id", "metric").groupBy("feeder_id", "metric").agg(*cells)
 
@@ -84,10 +76,10 @@ def neighbour_voltage_correlation(
     Such meters should move together; one that does not may be recorded under the wrong transformer.
     The result has a row per pair, so it grows with the square of a transformer's meters.
     """
-    axis, tables = _common_axis(now, span, step), Tables(spark, data_dir)
+    axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
     meters = meters_with(tables, "transformer_id")
     shared = meters.groupBy("transformer_id").agg(F.count("*").alias("meters")).where(F.col("meters") > 1)
     neighbours = lookup(meters, shared, "transformer_id", spread_by="meter_id", how="inner")
-    series = _with_values(TagChoice(None, "voltage_volts").points(tables, axis).join(neighbours, "meter_id"), axis, None)
+    series = TagChoice(None, "voltage_volts").points(tables, axis).join(neighbours, "meter_id")
     pairs = correlate_overlaps(series, "transformer_id", "meter_id", group_size="meters")
     return pairs.toDF("transformer_id", "meter_a", "meter_b", "shared_minutes", "correlation_coefficient")

@@ -1,27 +1,17 @@
 """The interactive time-series reports, driven by the option labels of their slicers."""
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions import series
-from gridops.functions.common import Selection, aggregate, as_list, chosen, is_selected, let, once, record
-from gridops.functions.spectral import dominant_period
+from gridops.functions.common import Selection, aggregate, array_mean, as_list, chosen, fields_of, is_selected, record
+from gridops.functions.series import decompose, fill_linear
 from gridops.functions.timestamps import bin_start
-from gridops.operators.series import (
-    Axis,
-    binned,
-    expanded,
-    gathered,
-    interpolated,
-    known_points,
-    own_axis,
-    with_anomalies,
-)
+from gridops.operators.series import Axis, as_points, binned, expanded, gathered
 from gridops.plans.fleet.events import with_numbers
 from gridops.plans.series.tags import TagChoice
 from gridops.sources.tables import Tables
@@ -57,7 +47,11 @@ VEHICLE_METRICS = (
 # What a chart can be split or coloured by, and the report column that holds it.
 CHART_DIMENSIONS = {"none": None, "tag": "tag", "meter": "meter_id", "metric": "metric"}
 
-_OPTION_LISTS = {"look_backs": LOOK_BACKS, "periods": [CUSTOM_PERIOD, *PERIODS], "steps": [AUTO_STEP, *STEPS]}
+OPTION_LISTS = {"look_backs": LOOK_BACKS, "periods": [CUSTOM_PERIOD, *PERIODS], "steps": [AUTO_STEP, *STEPS]}
+
+
+def _marked(points: Column) -> Column:
+    return decompose(fill_linear(points), period=None, parts=["series_value", "anomaly_flag"])
 
 
 def meter_series_report(
@@ -76,7 +70,7 @@ def meter_series_report(
     """
     axis = Axis(window.time_range, window.step)
     points = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation)
-    marked = with_anomalies(interpolated(points), dominant_period("detrended")).drop("detrended", "residual")
+    marked = points.select("tag", "meter_id", "metric", fields_of(_marked(F.col("points"))))
     anomalous = F.col("anomaly_flag") != 0
     return expanded(marked, ["series_value", "anomaly_flag"], axis.step).select(
         "tag",
@@ -122,8 +116,7 @@ def _vehicle_metric(name: str) -> Column:
     if name == NO_METRIC:
         return F.lit(None).cast("double")
     if name == "tire_pressure":
-        pressures = F.array_compact(F.map_values(name))
-        return F.when(F.size(pressures) > 0, series.mean(pressures))
+        return array_mean(F.array_compact(F.map_values(name)))
     return F.col(name)
 
 
@@ -146,33 +139,30 @@ def vehicle_series_report(
     measures = {"1": _vehicle_metric(metric1), "2": _vehicle_metric(NO_METRIC if metric2 == metric1 else metric2)}
     events = with_numbers(Tables(spark, data_dir)["vehicle_telemetry"].where(is_selected("vehicle_id", vehicles)))
     aggregates = {f"metric{n}": aggregate(aggregation, measure) for n, measure in measures.items()}
-    first, last = own_axis(F.col("bins"))
-    trucks = gathered(binned(events, ["vehicle_id"], axis, aggregates), "vehicle_id").withColumn("first_bin", first)
-
-    def filled(points: Column) -> Column:
-        return F.when(F.size(points) > 0, series.fill_linear(points, first, last))
-
-    for n in measures:
-        trucks = trucks.withColumn(f"metric{n}", once(let(known_points(F.col(f"bins.metric{n}")), filled)))
-        trucks = trucks.withColumn(f"detrended{n}", once(series.detrended(F.col(f"metric{n}"))))
-    trucks = trucks.withColumns({f"period{n}": dominant_period(f"detrended{n}") for n in measures})
-    for n in measures:
-        residual = series.deseasonalised(F.col(f"detrended{n}"), F.col(f"period{n}"))
-        trucks = trucks.withColumn(f"flag{n}", F.coalesce(let(residual, series.outlier_flags), F.array()))
-        nulls = F.array_repeat(F.lit(None), (last - first + 1).cast("int"))
-        trucks = trucks.withColumn(f"metric{n}", F.coalesce(f"metric{n}", nulls)).drop(f"detrended{n}")
-
+    ends = F.array_min("bins.bin"), F.array_max("bins.bin")
+    both = record(**{name: _marked(as_points(F.col("bins")[name], *ends)) for name in aggregates})
+    trucks = (
+        gathered(binned(events, ["vehicle_id"], axis, aggregates), "vehicle_id")
+        .select("vehicle_id", fields_of(both))
+        .select(
+            "vehicle_id",
+            "metric1.first_bin",
+            *(F.col(f"metric{n}.series_value").alias(f"metric{n}") for n in measures),
+            *(F.col(f"metric{n}.period").alias(f"period{n}") for n in measures),
+            *(F.col(f"metric{n}.anomaly_flag").alias(f"flag{n}") for n in measures),
+        )
+    )
     anomalies = [F.when(F.col(f"flag{n}") != 0, F.col(f"metric{n}")).alias(f"anomalies{n}") for n in measures]
-    rows = expanded(trucks.drop("bins"), ["metric1", "metric2", "flag1", "flag2"], axis.step)
+    rows = expanded(trucks, ["metric1", "metric2", "flag1", "flag2"], axis.step)
     return rows.select("vehicle_id", "bin_start", "metric1", "metric2", "period1", "period2", *anomalies)
 
 
 def option_table(spark: SparkSession, name: str) -> DataFrame:
     """A slicer's choices (`look_backs`, `periods` or `steps`) as `label` and `seconds`, shortest first."""
-    chosen(name, _OPTION_LISTS, "option list")
+    chosen(name, OPTION_LISTS, "option list")
     rows = [
         (label, 0 if label in (AUTO_STEP, CUSTOM_PERIOD) else parse_span(label) // SECOND)
-        for label in _OPTION_LISTS[name]
+        for label in OPTION_LISTS[name]
     ]
     return spark.createDataFrame(rows, "label string, seconds bigint").orderBy("seconds")
 

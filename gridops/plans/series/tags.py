@@ -53,7 +53,7 @@ class TagChoice:
         """One row per chosen tag that has a value on the axis, with its `points`: one aggregate per occupied bin."""
         aggregates = {name: aggregate(aggregation, F.col(name)) for name in self.metrics}
         bins = binned(self.readings(tables), ["meter_id"], axis, aggregates)
-        return self.tagged(points_by_metric(bins, "meter_id", self.metrics))
+        return self.tagged(points_by_metric(bins, "meter_id", self.metrics, axis))
 
 
 def tag_telemetry(

@@ -27,7 +27,7 @@ def transformer_storm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many radar frames, when and how hard it rained on each transformer, per level of rain."""
     tables = Tables(spark, data_dir)
     return (
-        transformers_in_zones(tables, rain_zones(timed_frames(tables["weather_frames"])))
+        transformers_in_zones(tables, rain_zones(timed_frames(tables.spread("weather_frames"))))
         .groupBy("transformer_id", "intensity_level")
         .agg(F.count_distinct("frame_id").alias("frame_count"), *_exposure("frame_time"))
     )
@@ -54,15 +54,14 @@ def _until_replaced(frames: DataFrame, lifetime: timedelta) -> DataFrame:
 def vehicle_storm_exposure(spark: SparkSession, data_dir: str, *, lifetime: timedelta = FRAME_LIFETIME) -> DataFrame:
     """When each truck drove through rain and how heavy it was, by the newest frames at each event."""
     tables = Tables(spark, data_dir)
-    frames = timed_frames(tables["weather_frames"])
     zones = (
-        rain_zones(frames)
-        .join(_until_replaced(frames, lifetime), "frame_time")
+        rain_zones(timed_frames(tables.spread("weather_frames")))
+        .join(_until_replaced(timed_frames(tables["weather_frames"]), lifetime), "frame_time")
         .select(F.col("frame_time").alias("valid_from"), "valid_to", "intensity_level", "rain_rate", "ring")
     )
     events = positioned(tables["vehicle_telemetry"].select("telemetry_id", "vehicle_id", "event_time", "lat", "lon"))
     return (
-        events_in_zones(events, zones, slot=30 * SECOND)
+        events_in_zones(events, "telemetry_id", zones, slot=30 * SECOND)
         .groupBy("vehicle_id", "intensity_level")
         .agg(F.count_distinct("telemetry_id").alias("event_count"), *_exposure("event_time"))
     )
@@ -86,8 +85,9 @@ def outage_weather_correlation(spark: SparkSession, data_dir: str, *, lifetime:
     tables = Tables(spark, data_dir)
     alerts = tables["meter_alerts"]
     hardest = F.max(F.struct("rain_rate", "frame_time", "frame_id", "zone_index", "intensity_level"))
+    zones = lasting_zones(tables.spread("weather_frames"), lifetime)
     weather = (
-        events_in_zones(located_gasps(alerts, tables), lasting_zones(tables["weather_frames"], lifetime), lifetime)
+        events_in_zones(located_gasps(alerts, tables), "alert_id", zones, slot=lifetime)
         .groupBy("alert_id")
         .agg(F.count_distinct("frame_id").alias("frame_count"), hardest.alias("hardest"))
         .select("alert_id", "frame_count", "hardest.rain_rate", "hardest.intensity_level", "hardest.frame_time")

@@ -26,7 +26,7 @@ def transformers_in_zones(tables: Tables, zones: DataFrame) -> DataFrame:
     transformers = tables["transformers"].select(
         "transformer_id", "feeder_id", F.col("longitude").alias("lon"), F.col("latitude").alias("lat")
     )
-    return points_in_zones(transformers, zones)
+    return points_in_zones(transformers, "transformer_id", zones)
 
 
 def affected_transformers(tables: Tables, zones: DataFrame, *by: str) -> DataFrame:
@@ -47,10 +47,20 @@ def affected_assets(tables: Tables, zones: DataFrame, *by: str) -> DataFrame:
 
 
 def storm_affected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transformers and feeders under the latest storm, ranked within their type by rain rate."""
+    """All transformers and feeders under the latest storm, ranked within their type by rain rate.
+
+    The top of this ranking is also offered to SQL as ``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``.
+    """
     tables = Tables(spark, data_dir)
     ranked = with_rank(affected_assets(tables, latest_zones(tables)), "asset_rank", "asset_type", worst_first())
-    return ranked.withColumn("asset_rank", F.col("asset_rank").cast("int"))
+    ranked = ranked.withColumn("asset_rank", F.col("asset_rank").cast("int"))
+    ranked.createOrReplaceTempView("storm_ranking")
+    for kind, count in WORST_HIT.items():
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION worst_hit_{kind}s(n INT DEFAULT {count}) RETURNS TABLE RETURN
+            SELECT asset_id AS {kind}_id, rain_rate FROM storm_ranking WHERE asset_type = '{kind}' AND asset_rank <= n
+        """)
+    return ranked
 
 
 def _worst_hit(tables: Tables, asset_type: str, count: int) -> DataFrame:
@@ -87,7 +97,7 @@ def lines_in_storm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transmission lines that the latest storm touches, even where it holds none of their points."""
     tables = Tables(spark, data_dir)
     line = ["file_name", "feature_index", "object_id"]
-    parts = line_parts(parse_line_files(tables["line_files"])).select(*line, "points")
+    parts = checkpoint(line_parts(parse_line_files(tables.spread("line_files"))).select(*line, "points"))
     return (
         lines_meeting_zones(parts, latest_zones(tables).select("frame_id", "zone_index", "rain_rate", "ring"))
         .groupBy(*line)

@@ -68,7 +68,7 @@ def latest_storm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_zone_cell_cover(spark: SparkSession, data_dir: str, *, level: int = FINE_LEVEL) -> DataFrame:
     """Every rain zone's bounding box and the map cells whose centre it covers, to lay storms over cell maps."""
-    frames = Tables(spark, data_dir)["weather_frames"].select("frame_id", "features")
+    frames = Tables(spark, data_dir).spread("weather_frames").select("frame_id", "features")
     ring = F.col("ring")
     (west, east), (south, north) = extent(ring, 0), extent(ring, 1)
     return (

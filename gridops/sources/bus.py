@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from gridops.functions.common import once
-from gridops.functions.lenient_json import narrow_variant, parse_object
+from gridops.functions.lenient_json import parse_object, variant_text
 from gridops.functions.timestamps import parse_iso_time
 from gridops.sources.schemas import (
     ALERT_PAYLOAD,
@@ -58,7 +58,7 @@ def parse_meter_messages(bus: DataFrame, payload: Mapping[str, DataType] | None
     telemetry = struct(meter_id=STRING, timestamp=STRING, message_type=STRING, **payload)
     return (
         _parsed(bus, "meter", struct(messageId=STRING, source=STRING, telemetry=telemetry))
-        .withColumn("event_time", parse_iso_time(F.col("message.telemetry.timestamp")))
+        .withColumn("event_time", once(parse_iso_time(F.col("message.telemetry.timestamp"))))
         .select(
             *bus.columns,
             _reject_reason(
@@ -97,14 +97,14 @@ def parse_vehicle_messages(bus: DataFrame) -> DataFrame:
     driver = F.col("message.DriverID")
     return (
         _parsed(bus, "vehicle", schema)
-        .withColumn("event_time", parse_iso_time(F.col("message.timestamp")))
+        .withColumn("event_time", once(parse_iso_time(F.col("message.timestamp"))))
         .select(
             *bus.columns,
             _reject_reason(no_vehicle=_is_blank("message.VehicleID"), bad_time=F.isnull("event_time")),
             F.col("message.EventID").alias("event_id"),
             F.col("message.VehicleID").alias("vehicle_id"),
             F.col("message.JourneyID").alias("journey_id"),
-            narrow_variant(F.coalesce(F.try_variant_get(driver, "$[0]", "variant"), driver), STRING).alias("driver_id"),
+            variant_text(F.coalesce(F.try_variant_get(driver, "$[0]", "variant"), driver)).alias("driver_id"),
             F.col("message.EventCategoryID").alias("event_category"),
             "event_time",
             *(f"message.{name}" for name in measures),

@@ -15,6 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridops.sources.filesystem import FileSystem
 from gridops.timeframe import HOUR
 
 
@@ -25,15 +26,14 @@ class _NumberedFolders:
         self, spark: SparkSession, path: str, schema: StructType | None = None, retention: timedelta = HOUR
     ) -> None:
         self.spark, self.path, self.schema, self.retention = spark, path.rstrip("/"), schema, retention
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, path)
         self._replaceable: deque[tuple[float, str]] = deque()
 
     def folder(self, number: int) -> str:
         return f"{self.path}/{self.label}={number}"
 
     def has(self, number: int) -> bool:
-        return self._exists(self.folder(number))
+        return self._files.exists(self.folder(number))
 
     def latest(self) -> int | None:
         """The greatest number written, or None for a table that does not exist yet."""
@@ -45,12 +45,8 @@ class _NumberedFolders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return number
 
-    def _exists(self, path: str) -> bool:
-        return self._files.exists(self._hadoop_path(path))
-
     def _glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        return self._files.glob(f"{self.path}/{pattern}")
 
     def _publish(self, number: int, write: Callable[[str], None]) -> bool:
         """Write folder `number` unless it exists, and say whether it was written."""
@@ -59,11 +55,9 @@ class _NumberedFolders:
         staging = f"{self.path}/.staging-{uuid.uuid4().hex}"
         try:
             write(staging)
-            target = self._hadoop_path(self.folder(number))
-            if self.has(number) or not self._files.rename(self._hadoop_path(staging), target):
-                raise OSError(f"could not publish {self.folder(number)}; is another job writing to this table?")
+            self._files.rename(staging, self.folder(number))
         except Exception:
-            self._files.delete(self._hadoop_path(staging), True)
+            self._files.delete(staging)
             raise
         return True
 
@@ -72,7 +66,7 @@ class _NumberedFolders:
         self._replaceable.append((time.monotonic(), folder))
         expired = time.monotonic() - self.retention.total_seconds()
         while len(self._replaceable) > 2 and self._replaceable[1][0] <= expired:
-            self._files.delete(self._hadoop_path(self._replaceable.popleft()[1]), True)
+            self._files.delete(self._replaceable.popleft()[1])
 
     def _read(self, *folders: str) -> DataFrame:
         if self.schema is None:
@@ -90,10 +84,10 @@ class AppendTable(_NumberedFolders):
         self._publish(batch_id, rows.write.parquet)
 
     def read(self) -> DataFrame:
-        return self._read(*([self.path] if self._exists(self.path) else [])).drop(self.label)
+        return self._read(*([self.path] if self._files.exists(self.path) else [])).drop(self.label)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read(self.folder(batch_id))
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        return self._read(*map(self.folder, batch_ids))
 
 
 class SnapshotTable(_NumberedFolders):
@@ -116,7 +110,7 @@ class SnapshotTable(_NumberedFolders):
 
     def current_folder(self) -> str:
         """The fully qualified folder of the current version."""
-        return self._files.makeQualified(self._hadoop_path(self.folder(self._required_latest()))).toString()
+        return self._files.qualified(self.folder(self._required_latest()))
 
     def read(self) -> DataFrame:
         """The current version; without one, no rows."""

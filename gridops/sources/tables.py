@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridops.sources.filesystem import FileSystem
 from gridops.sources.schemas import SCHEMAS
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -24,6 +27,18 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """The table, or `rows` read from it, ready for costly work on every row, such as parsing.
+
+        A table with less than one file split per core is first shared out by its id. A larger one keeps
+        all cores busy as it is, and is not shuffled.
+        """
+        rows = self[name] if rows is None else rows
+        cores = self.spark.sparkContext.defaultParallelism
+        if FileSystem(self.spark, self.data_dir).size(self.path(name)) >= cores * _SPLIT_BYTES:
+            return rows
+        return rows.repartition(cores, SCHEMAS[name].names[0])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they appear, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -58,7 +58,7 @@ def meter_dashboard_refresh(
     """
     job = StreamJob(spark, data_dir, "meter-dashboard", StreamOptions(output_dir))
     tiles = SnapshotTable(spark, job.path("tiles"))
-    arriving = bus_readings(job.source("bus_messages"))
+    arriving = bus_readings(job.bus())
     for elapsed in ticks(refresh_interval, repeat_for):
         from_bus = job.append_to("bus_readings", arriving)
         readings = job.tables["meter_readings"].unionByName(from_bus, allowMissingColumns=True)

@@ -1,6 +1,6 @@
-"""Recognising what a stream has seen before, however long ago."""
+"""Letting each message through once, however often and however late the bus delivers it again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridops.functions.common import once
@@ -13,52 +13,50 @@ from gridops.streaming.job import StreamJob, StreamOptions
 MESSAGE_ID_FIELDS = {"meter": "messageId", "vehicle": "EventID"}
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first occurs. Needs update mode.
+def _new_ids(messages: DataFrame) -> DataFrame:
+    """Each `message_id` with the `bus_offset` of its first delivery, in the batch in which it first occurs.
 
-    Streaming `dropDuplicates` shuffles every copy of a row to one task. This is an aggregate instead,
-    so copies are combined where they are read: a row is new if all batches that held it are one batch.
+    Streaming `dropDuplicates` would keep an arbitrary copy, and shuffle all copies to one task. This is an
+    aggregate instead, so copies are combined where they are read: an id is new if all batches that held it
+    are the same batch.
     """
+    ids = [
+        F.when(F.col("topic") == topic, parse_object(F.col("body"), struct(**{field: STRING}))[field])
+        for topic, field in MESSAGE_ID_FIELDS.items()
+    ]
     return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        messages.withColumn("message_id", once(F.coalesce(*ids)))
+        .where(F.col("message_id") != "")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("message_id", "topic")
+        .agg(
+            F.min(F.struct("enqueued_time", "bus_offset")).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
         .where("is_new")
+        .select("message_id", "first.bus_offset")
     )
 
 
-def discard(batch: DataFrame) -> None:
-    """Run a replayed batch whose output exists already, because Spark saves state only for batches that ran."""
-    batch.write.format("noop").mode("append").save()
-
-
 def message_dedup_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Append the first delivery of each meter and truck message, with its body, to `first_deliveries`.
 
-    Spark's state holds only the ids, for good, so a repeat is suppressed however late it comes. Messages
-    without an id are dropped. Returns the table without the bodies.
+    Spark's state holds the ids for good, but not the bodies. Messages without an id are dropped.
+    Returns the table without the bodies.
     """
     job = StreamJob(spark, data_dir, "message-dedup", stream)
-    key, delivery = ["topic", "message_id"], ["bus_offset", "enqueued_time", "partition_key", "body"]
-    ids = [
-        F.when(F.col("topic") == topic, parse_object(F.col("body"), struct(**{field: STRING}))[field])
-        for topic, field in MESSAGE_ID_FIELDS.items()
-    ]
-    deliveries = (
-        job.source("bus_messages")
-        .where(F.col("topic").isin(*MESSAGE_ID_FIELDS))
-        .select("topic", once(F.coalesce(*ids)).alias("message_id"), *delivery)
-        .where(F.col("message_id") != "")
-    )
-    table = AppendTable(spark, job.path("first_deliveries"), deliveries.schema)
+    messages = job.bus().where(F.col("topic").isin(*MESSAGE_ID_FIELDS))
+    columns = ["topic", "message_id", "bus_offset", "enqueued_time", "partition_key", "body"]
+    messages_and_ids = messages.unionByName(_new_ids(messages), allowMissingColumns=True).select(columns)
+    table = AppendTable(spark, job.path("first_deliveries"), messages_and_ids.schema)
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
+    def append_firsts(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
-            return discard(batch)
-        order = F.when(F.isnull("is_new"), F.struct("enqueued_time", "bus_offset"))
-        firsts = batch.groupBy(key).agg(F.min_by(F.struct(delivery), order).alias("first"), F.max("is_new").alias("is_new"))
-        table.append(batch_id, firsts.where("is_new").select(*key, "first.*"))
+            # A replayed batch must still run, because Spark saves state only for batches that did.
+            batch.write.format("noop").mode("append").save()
+            return
+        named = batch.withColumn("message_id", F.max("message_id").over(Window.partitionBy("bus_offset")))
+        table.append(batch_id, named.dropna(subset=["message_id", "topic"]))
 
-    marked = deliveries.unionByName(first_sightings(deliveries.select(key)), allowMissingColumns=True)
-    job.each_batch(marked, append_new, mode="update")
+    job.each_batch(messages_and_ids, append_firsts, mode="update")
     return table.read().drop("body")

@@ -12,6 +12,11 @@ from gridops.streaming.job import StreamJob, StreamOptions
 TIRES = ("1", "2", "3", "4", "5", "6")
 
 
+def _bodies_of_rejected(messages: DataFrame) -> DataFrame:
+    """Let go of the raw text of good messages before a batch is cached."""
+    return messages.withColumn("body", F.when(F.isnotnull("reject_reason"), F.col("body")))
+
+
 def _accepted(messages: DataFrame) -> DataFrame:
     accepted = messages.where(F.isnull("reject_reason")).drop("reject_reason", "topic", "partition_key", "body")
     return accepted.withColumn("processed_time", F.current_timestamp())
@@ -49,7 +54,7 @@ def meter_stream_ingest(spark: SparkSession, data_dir: str, *, stream: StreamOpt
     went, with its main fields.
     """
     job = StreamJob(spark, data_dir, "meter-ingest", stream)
-    tables = job.fan_out(parse_meter_messages(job.source("bus_messages")), _meter_tables)
+    tables = job.fan_out(_bodies_of_rejected(parse_meter_messages(job.bus())), _meter_tables)
     destinations = {name: tables[name] for name in PAYLOADS} | {"quarantine": tables["meter_quarantine"]}
     return _stacked(*(rows.withColumn("destination", F.lit(name)) for name, rows in destinations.items())).select(
         "bus_offset",
@@ -76,7 +81,7 @@ def vehicle_stream_ingest(spark: SparkSession, data_dir: str, *, stream: StreamO
     """
     job = StreamJob(spark, data_dir, "vehicle-ingest", stream)
     tables = job.fan_out(
-        parse_vehicle_messages(job.source("bus_messages")),
+        _bodies_of_rejected(parse_vehicle_messages(job.bus())),
         lambda messages: {"vehicle_events": _accepted(messages), "vehicle_quarantine": _rejected(messages)},
     )
     events = tables["vehicle_events"].withColumn("tire_psi", F.array(*(F.col("tire_pressure")[tire] for tire in TIRES)))
@@ -105,7 +110,7 @@ def weather_stream_ingest(spark: SparkSession, data_dir: str, *, stream: StreamO
     """
     job = StreamJob(spark, data_dir, "weather-ingest", stream)
     tables = job.fan_out(
-        parse_weather_messages(job.source("bus_messages")),
+        _bodies_of_rejected(parse_weather_messages(job.bus())),
         lambda messages: {"radar_frames": _accepted(messages), "weather_quarantine": _rejected(messages)},
     )
     zones = tables["radar_frames"].select("*", F.posexplode("features").alias("zone_index", "zone"))

@@ -1,6 +1,7 @@
 """What all streaming jobs share: their options, their folders and the way they are run."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -63,6 +64,10 @@ class StreamJob:
     def source(self, table: str) -> DataFrame:
         return self.tables.stream(table, self.options.files_per_batch)
 
+    def bus(self) -> DataFrame:
+        """The stream of bus messages, spread out for parsing."""
+        return self.tables.spread("bus_messages", self.source("bus_messages"))
+
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand every batch and its id to `handle`. After a failure the last batch comes again."""
         with default_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
@@ -74,12 +79,17 @@ class StreamJob:
         _await(self._start(stream.writeStream.format("parquet").option("path", self.path(table))))
         return self.spark.read.schema(stream.schema).parquet(self.path(table))
 
-    def fan_out(self, stream: DataFrame, split: Callable[[DataFrame], Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
-        """Append the parts into which `split` cuts each batch to their tables, exactly once; return the tables."""
+    def fan_out(
+        self, stream: DataFrame, split: Callable[[DataFrame], Mapping[str, DataFrame]], cache: bool = True
+    ) -> dict[str, DataFrame]:
+        """Append the parts into which `split` cuts each batch to their tables, exactly once; return the tables.
+
+        Turn `cache` off where a batch is cheaper to read again than to keep.
+        """
         sinks = {name: AppendTable(self.spark, self.path(name), part.schema) for name, part in split(stream).items()}
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            with cached(batch) if cache else nullcontext():
                 parts = split(batch)
                 concurrently(batch.sparkSession, lambda name: sinks[name].append(batch_id, parts[name]), sinks)
 

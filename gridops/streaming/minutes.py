@@ -11,13 +11,13 @@ from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.session import cached
 from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP, OUTAGE_GASP
-from gridops.sources.sinks import SettlingTable, SnapshotTable
-from gridops.streaming.dedup import discard, first_sightings
+from gridops.sources.sinks import AppendTable, SettlingTable, SnapshotTable
 from gridops.streaming.job import WATERMARK_DELAY, StreamJob, StreamOptions, frontier, watermarked
 
 log = logging.getLogger(__name__)
 
 _ALERT_COUNTERS = {"failure_count": LAST_GASP, "warning_count": BATTERY_WARNING, "gasp_count": OUTAGE_GASP}
+_TALLY_KEY = ["minute_start", "is_reading", "message_type", "member"]
 
 
 def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
@@ -63,42 +63,56 @@ def run_totals(counters: DataFrame) -> DataFrame:
     return counters.agg(F.count("*").alias("minutes"), *(F.zeroifnull(F.sum(name)).alias(name) for name in summed))
 
 
+def _tally(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Messages per minute, type and `member`: the meter of a reading, or the outage of a gasp."""
+    return messages.groupBy(_TALLY_KEY).count().withColumn("first_batch", F.lit(batch_id).cast("long"))
+
+
+def _counters(tallies: DataFrame) -> DataFrame:
+    is_reading = F.col("is_reading")
+
+    def messages(applies: Column) -> Column:
+        return F.sum(F.when(applies, F.col("messages")).otherwise(0))
+
+    return (
+        tallies.groupBy(_TALLY_KEY)
+        .agg(F.sum("count").alias("messages"), F.min("first_batch").alias("first_batch"))
+        .groupBy("minute_start")
+        .agg(
+            messages(is_reading).alias("reading_count"),
+            F.count_if(is_reading).alias("active_meters"),
+            *(messages(F.col("message_type") == kind).alias(name) for name, kind in _ALERT_COUNTERS.items()),
+            F.count_if(~is_reading & F.isnotnull("member")).alias("outage_count"),
+            F.sum("messages").alias("message_count"),
+            F.min("first_batch").alias("first_batch"),
+        )
+    )
+
+
 def cycle_counters_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Count readings, reporting meters, failures, warnings and outages per minute of arrival, in `cycle_counters`.
 
-    Messages may come in any order. Spark's state remembers which meters and outages each minute has seen,
-    so the distinct counts are exact and every batch only adds to the counters. The run's totals are logged
-    at the end.
+    Messages may come in any order. To keep the distinct counts exact, each batch appends a tally of its
+    meters and outages to `cycle_tallies`, and recounts the minutes that it touches from the batches since
+    those began. The run's totals are logged at the end.
     """
     job = StreamJob(spark, data_dir, "cycle-counters", stream)
     minute, kind = minute_start("enqueued_time"), F.col("message_type")
-    readings = job.source("meter_readings").select(minute, F.lit(True).alias("is_reading"), F.col("meter_id").alias("member"))
     outage = F.when(kind == OUTAGE_GASP, F.col("outage_id"))
-    alerts = job.source("meter_alerts").select(minute, F.lit(False).alias("is_reading"), outage.alias("member"), kind)
-    messages = readings.unionByName(alerts, allowMissingColumns=True)
-    newcomers = first_sightings(messages.drop("message_type").where(F.isnotnull("member")))
-    marked = messages.unionByName(newcomers, allowMissingColumns=True).drop("member")
-
-    is_message, is_reading = F.isnull("is_new"), F.col("is_reading")
-    counters = {
-        "reading_count": is_message & is_reading,
-        "active_meters": ~is_message & is_reading,
-        **{name: kind == message_type for name, message_type in _ALERT_COUNTERS.items()},
-        "outage_count": ~is_message & ~is_reading,
-        "message_count": is_message,
-    }
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("minute_start").agg(*(F.count_if(applies).alias(name) for name, applies in counters.items()))
-
-    table = SnapshotTable(spark, job.path("cycle_counters"), count(marked).schema)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return discard(batch)
-        summed = count(batch).union(table.read()).groupBy("minute_start").agg(*(F.sum(name).alias(name) for name in counters))
-        table.replace(summed, version=batch_id)
-
-    job.each_batch(marked, add, mode="update")
-    log.info("run totals: %s", run_totals(table.read()).first().asDict())
-    return table.read()
+    alerts = job.source("meter_alerts").select(minute, F.lit(False).alias("is_reading"), kind, outage.alias("member"))
+    messages = alerts.union(job.source("meter_readings").select(minute, F.lit(True), F.lit(None), "meter_id"))
+
+    tallies = AppendTable(spark, job.path("cycle_tallies"), _tally(messages, 0).schema)
+    counters = SnapshotTable(spark, job.path("cycle_counters"), _counters(_tally(messages, 0)).schema)
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        tallies.append(batch_id, _tally(batch, batch_id))
+        earlier, touched = counters.read(), tallies.read_batches(batch_id).select("minute_start").distinct()
+        oldest = earlier.join(touched, "minute_start").agg(F.least(F.min("first_batch"), F.lit(batch_id))).first()[0]
+        affected = tallies.read_batches(*range(oldest, batch_id + 1))
+        recounted = _counters(affected).join(touched, "minute_start", "left_semi")
+        counters.replace(earlier.join(touched, "minute_start", "left_anti").union(recounted), version=batch_id)
+
+    job.each_batch(messages, recount)
+    log.info("run totals: %s", run_totals(counters.read()).first().asDict())
+    return counters.read().drop("first_batch")

@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 from gridops.functions.common import Selection, is_selected
 from gridops.functions.timestamps import seconds_between
 from gridops.operators.containment import events_in_zones
-from gridops.operators.skew import with_every_salt, with_salt
+from gridops.operators.skew import STREAM_SALTS, spread_join
 from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.plans.weather.exposure import FRAME_LIFETIME, lasting_zones, located_gasps
+from gridops.sources.filesystem import FileSystem
 from gridops.streaming.job import StreamJob, StreamOptions, interval_text, watermarked
 from gridops.timeframe import MINUTE, SECOND
 
-DEFAULT_SALTS = 8
-
 
 def outage_gasp_stream_join(
     spark: SparkSession,
     data_dir: str,
     *,
     max_delay: timedelta = 30 * SECOND,
-    salts: int = DEFAULT_SALTS,
+    salts: int = STREAM_SALTS,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to `matched_gasps` each gasp that was sent within `max_delay` of the start of its outage.
@@ -35,11 +34,10 @@ def outage_gasp_stream_join(
     `salts` must stay the same for the life of a checkpoint.
     """
     job = StreamJob(spark, data_dir, "gasp-matches", stream)
-    gasps = with_salt(outage_gasps(job.source("meter_alerts")), "alert_id", salts)
-    outages = with_every_salt(job.source("outage_events").drop("priority"), salts)
+    gasps, outages = outage_gasps(job.source("meter_alerts")), job.source("outage_events")
     delay = seconds_between("start_time", "event_time")
     matches = (
-        gasps.join(outages, ["outage_id", "salt"])
+        spread_join(gasps, outages, ["outage_id"], "alert_id", "inner", salts)
         .where(delay.between(0, max_delay / SECOND))
         .select("alert_id", "outage_id", "meter_id", "outage_type", "start_time", delay.alias("delay_seconds"))
         .dropDuplicates(["alert_id"])
@@ -53,7 +51,7 @@ def outage_weather_stream(
     *,
     levels: Selection = ("heavy", "extra_heavy"),
     lifetime: timedelta = FRAME_LIFETIME,
-    salts: int = DEFAULT_SALTS,
+    salts: int = 4,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to `gasps_in_rain` each gasp with every heavy rain zone that lay over its meter just before.
@@ -61,11 +59,11 @@ def outage_weather_stream(
     `salts` must stay the same for the life of a checkpoint.
     """
     job = StreamJob(spark, data_dir, "gasps-in-rain", stream)
-    gasps = with_salt(located_gasps(job.source("meter_alerts"), job.tables), "alert_id", salts)
+    gasps = located_gasps(job.source("meter_alerts"), job.tables)
     zones = lasting_zones(job.source("weather_frames"), lifetime).where(is_selected("intensity_level", levels))
     pair = ["alert_id", "frame_id", "zone_index"]
     pairs = (
-        events_in_zones(gasps, with_every_salt(zones, salts), lifetime, also_on=["salt"])
+        events_in_zones(gasps, "alert_id", zones, lifetime, salts)
         .select(*pair, "meter_id", "intensity_level", seconds_between("frame_time", "event_time").alias("lag_seconds"))
         .dropDuplicates(pair)
     )
@@ -95,6 +93,8 @@ def outage_episodes_stream(
         .drop("session_window")
     )
     closed = job.append_to("outage_episodes", episodes)
+    if not FileSystem(spark, job.folder).exists(f"{job.checkpoint_folder}/state"):
+        return closed
     # The state holds each aggregate's value so far under its function's name, so no function may occur twice.
     state = spark.read.format("statestore").load(job.checkpoint_folder).select("value.*")
     return closed.union(state.select("meter_id", "min", "max", "count", "sum"))

@@ -36,7 +36,7 @@ def latest_reading_upsert(spark: SparkSession, data_dir: str, *, stream: StreamO
     if table.latest() is None:
         publish(stored, 0)
     job.each_batch(
-        candidates(bus_readings(job.source("bus_messages")), "bus", "bus_offset"),
+        candidates(bus_readings(job.bus()), "bus", "bus_offset"),
         lambda batch, batch_id: publish(batch.union(table.read()), batch_id + 1),
     )
     shown = ["active_power_kw", "voltage_volts", "energy_net_kwh", "battery_voltage", "power_outage"]
@@ -71,7 +71,7 @@ def late_reading_split(
             "untimely_readings": readings.where(label != "on_time").withColumn("arrival", label),
         }
 
-    tables = job.fan_out(job.source("meter_readings"), split)
+    tables = job.fan_out(job.source("meter_readings"), split, cache=False)
     return (
         tables["timely_readings"]
         .withColumn("arrival", F.lit("on_time"))

@@ -103,9 +103,10 @@ def storm_outage_stream(spark: SparkSession, data_dir: str, *, stream: StreamOpt
         with cached(_latest_of_each_minute(batch)) as arrived:
             earlier = sinks["storm_frames"].read().join(arrived.select("minute_start").distinct(), "minute_start", "left_semi")
             append("storm_outages", storm_outages(earlier.drop("revision").unionByName(arrived), job.tables))
-            append("storm_outage_meters", _outage_meters(sinks["storm_outages"].read_batch(batch_id), job.tables))
+            append("storm_outage_meters", _outage_meters(sinks["storm_outages"].read_batches(batch_id), job.tables))
             # The frames go last, as they are what makes a revision current.
             append("storm_frames", arrived)
 
-    job.each_batch(timed_frames(job.source("weather_frames")).select(minute_start("frame_time"), "*"), revise)
+    frames = timed_frames(job.tables.spread("weather_frames", job.source("weather_frames")))
+    job.each_batch(frames.select(minute_start("frame_time"), "*"), revise)
     return read_storm_table(spark, job.folder, "storm_outages")

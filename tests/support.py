@@ -2,6 +2,8 @@
 
 import itertools
 import math
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
 from gridops.sources.schemas import SCHEMAS
@@ -81,7 +83,9 @@ class DataFolder:
             folder = self.path / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             table = pa.Table.from_pylist([required | row for row in rows], schema)
-            pq.write_table(table, folder / f"part-{next(_ids):08}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(table, folder / ".writing")
+            (folder / ".writing").rename(folder / f"part-{next(_ids):08}.parquet")
         return self
 
     def query(self, sql: str) -> list[dict]:
@@ -97,6 +101,21 @@ class DataFolder:
         return self.query(spec_sql(job))
 
 
+def selected_cases(request, test: Callable) -> list[dict]:
+    """The parameters with which this pytest run is going to call `test`."""
+    return [item.callspec.params for item in request.session.items if item.function is test]
+
+
+def run_together(spark: SparkSession, run: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Call ``run(session, case)`` for all cases, several at a time, as jobs on tiny tables mostly wait."""
+
+    def in_own_session(case: Hashable):
+        return run(spark.newSession(), case)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(in_own_session, case) for case in cases}
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
