@@ -14,6 +14,7 @@ from gridops.plans.meters.dashboard import (
     cell_status_map,
     class_feeder_summary,
     class_minute_energy,
+    meter_last_heard,
     meter_latest_reading,
     meter_summary,
     meter_totals,
@@ -42,12 +43,8 @@ from gridops.plans.meters.power_quality import (
     feeder_power_quality,
     thd_episodes,
 )
-from gridops.plans.outages.impact import (
-    meters_with_outage,
-    most_impacted_transformer,
-    outage_gasp_correlation,
-    outage_restoration,
-)
+from gridops.plans.outages.duration import feeder_reliability, outage_restoration, outage_timeline
+from gridops.plans.outages.impact import meters_with_outage, most_impacted_transformer, outage_gasp_correlation
 from gridops.plans.outages.response import closest_vehicle_per_transformer, crew_dispatch, outage_areas
 from gridops.plans.series.analysis import (
     load_period_detection,
@@ -57,7 +54,12 @@ from gridops.plans.series.analysis import (
     tag_series_filled,
     tag_series_stats,
 )
-from gridops.plans.series.correlation import metric_correlation_matrix, neighbour_voltage_correlation, tag_correlation
+from gridops.plans.series.correlation import (
+    metric_correlation_matrix,
+    neighbour_voltage_correlation,
+    tag_correlation,
+    transformer_voltage_agreement,
+)
 from gridops.plans.series.reports import (
     meter_series_chart,
     meter_series_report,
@@ -114,6 +116,7 @@ __all__ = [
     "meter_totals",
     "class_minute_energy",
     "cell_status_map",
+    "meter_last_heard",
     "reading_details",
     "meter_latest_reading",
     "ingest_latency_percentiles",
@@ -134,10 +137,12 @@ __all__ = [
     "feeder_power_quality",
     "thd_episodes",
     "asset_peak_loading",
+    "outage_restoration",
+    "outage_timeline",
+    "feeder_reliability",
     "meters_with_outage",
     "most_impacted_transformer",
     "outage_gasp_correlation",
-    "outage_restoration",
     "outage_areas",
     "closest_vehicle_per_transformer",
     "crew_dispatch",
@@ -150,6 +155,7 @@ __all__ = [
     "tag_correlation",
     "metric_correlation_matrix",
     "neighbour_voltage_correlation",
+    "transformer_voltage_agreement",
     "meter_series_report",
     "meter_series_chart",
     "vehicle_series_report",

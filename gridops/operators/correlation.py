@@ -64,10 +64,10 @@ def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: s
     """
     fields = {group: "string", "member_a": "string", "member_b": "string", "shared_bins": "int", "coefficient": "double"}
 
-    def pairs_of(block: np.ndarray) -> np.ndarray:
-        """Within a tile of one block all pairs, else those across its two blocks."""
-        ends = np.array(np.triu_indices(len(block), 1))
-        return ends if block.min() == block.max() else ends[:, block[ends[0]] != block[ends[1]]]
+    def pairs_of(side: np.ndarray) -> np.ndarray:
+        """The pairs across a tile's two blocks (sides -1 and 1), or within its only one (side 0)."""
+        ends = np.array(np.triu_indices(len(side), 1))
+        return ends[:, side[ends].sum(axis=0) == 0]
 
     def correlate(both: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         shared = ~np.isnan(both).any(axis=0)
@@ -84,10 +84,10 @@ def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: s
             tiles = batch["tile"]
             members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
             starts, owner = sizes.cumsum() - sizes, np.repeat(np.arange(len(tiles)), sizes)
-            blocks = members.field("block").to_numpy()
+            sides = members.field("side").to_numpy()
             for chunk in np.unique(starts // SERIES_PER_BLOCK):
                 chosen = starts // SERIES_PER_BLOCK == chunk
-                pairs = np.hstack([at + pairs_of(blocks[at : at + n]) for at, n in zip(starts[chosen], sizes[chosen])])
+                pairs = np.hstack([at + pairs_of(sides[at : at + n]) for at, n in zip(starts[chosen], sizes[chosen])])
                 matrix, _, _ = on_axis(members.field("points")[pairs.min() : pairs.max() + 1])
                 for ends in np.array_split(pairs, pairs.shape[1] * matrix.shape[1] // _CELLS_AT_ONCE + 1, axis=1):
                     names = [batch[group].take(owner[ends[0]]), *map(members.field(member).take, ends)]
@@ -97,10 +97,11 @@ def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: s
     return (
         series.withColumn("block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("side", F.signum(F.col("block") - F.col("partner")))
         .groupBy(group, F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.sort_array(F.collect_list(F.struct(member, "block", "points"))).alias("tile"))
+        .agg(F.sort_array(F.collect_list(F.struct(member, "side", "points"))).alias("tile"))
         .select(group, "tile")
-        .where(F.size("tile") > 1)
+        .where((F.size("tile") > 1) & (F.array_min("tile.side") == -F.array_max("tile.side")))
         .mapInArrow(correlate_tiles, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
         .where(F.col("shared_bins") > 0)
     )

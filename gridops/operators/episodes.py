@@ -84,8 +84,8 @@ def _runs_within_slices(samples: DataFrame, key: str, threshold: float) -> DataF
 def sustained_alerts(samples: DataFrame, episodes: DataFrame, key: str, duration: timedelta) -> DataFrame:
     """One row per episode that lasted `duration`: the key, `episode_start`, `alert_time` and `value`.
 
-    The alert is the episode's first sample at least `duration` after its start. Samples meet episodes
-    by key and time slot, so each is compared only with the few episodes around it.
+    The alert is the episode's first sample at least `duration` after its start. Only the samples above
+    the threshold are needed. They meet episodes by key and time slot, so each is compared with just a few.
     """
     due = shifted("episode_start", duration)
     slots = F.sequence(bin_index(due, _SEARCH_SLOT), bin_index("episode_end", _SEARCH_SLOT))

@@ -45,9 +45,9 @@ def match_closest_first(points: DataFrame, sites: DataFrame, metres: float) -> D
 
 
 def greedy_matching(pairs: DataFrame) -> DataFrame:
-    """The closest-first matching among `pairs` (`point_id`, `site_id`, `distance_m`).
+    """The closest-first matching among the `pairs` that `pairs_within` lists.
 
-    The pairs are shared out by point, and each task decides those that nothing outside it can affect.
+    The pairs are cut into equal shares by place, and each task decides those that no other can affect.
     Matched ends are removed and the rest is shared out again. Every pass decides at least the pairs
     that are the best of both their ends.
     """
@@ -77,11 +77,16 @@ def _match_within_shares(pairs: DataFrame, shares: int) -> DataFrame:
                     taken.append(row)
             yield batch.iloc[taken]
 
-    so_far = Window.partitionBy("site_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    marked = (
-        pairs.withColumn("share", F.pmod(F.hash("point_id"), F.lit(shares)))
-        .withColumn("unrivalled", F.min("share").over(so_far) == F.max("share").over(so_far))
-        .repartitionById(shares, "share")
-        .sortWithinPartitions(*_ORDER)
-    )
+    shared = pairs.repartitionByRange(shares, "locality", "point_id").drop("locality")
+    if shares == 1:
+        marked = shared.withColumn("unrivalled", F.lit(True))
+    else:
+        # A pair is unrivalled if all closer pairs of its site are in its own share.
+        so_far = Window.partitionBy("site_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+        marked = (
+            checkpoint(shared.withColumn("share", F.spark_partition_id()))
+            .withColumn("unrivalled", F.min("share").over(so_far) == F.max("share").over(so_far))
+            .repartitionById(shares, "share")
+        )
+    marked = marked.sortWithinPartitions(*_ORDER)
     return marked.mapInPandas(decide, marked.schema).select("point_id", "site_id", "distance_m")

@@ -162,10 +162,14 @@ def _on_shared_grid(points: DataFrame, sites: DataFrame, metres: float) -> tuple
 
 
 def pairs_within(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
-    """Every `point_id` and `site_id` at most `metres` apart, with `distance_m`."""
+    """Every `point_id` and `site_id` at most `metres` apart, with `distance_m`.
+
+    Sorting by the further column `locality` keeps the pairs of nearby points together.
+    """
     points, sites = _on_shared_grid(points, sites, metres)
     pairs = _with_distance(points.join(_site_columns(sites), "cube"))
-    return pairs.where(F.col("distance_m") <= metres).select("point_id", "site_id", "distance_m")
+    locality = F.concat_ws("/", _cube(_SPLIT**2 * chord(metres)), "cube").alias("locality")
+    return pairs.where(F.col("distance_m") <= metres).select("point_id", "site_id", "distance_m", locality)
 
 
 def comparisons_within(points: DataFrame, sites: DataFrame, metres: float) -> int:

@@ -45,8 +45,8 @@ def _assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
     K-means picks its start by position in the partitions, so the rows are first laid out in a way that
     depends on the data alone. The same input then gives the same groups on any cluster.
     """
-    count = shapes.count()
-    if count == 0:
+    count, varied = shapes.agg(F.count("*"), F.min("load_shape") != F.max("load_shape")).first()
+    if not varied:
         return shapes.withColumn("cluster_id", F.lit(0))
     laid_out = checkpoint(
         shapes.repartition(math.ceil(count / _SHAPES_PER_PARTITION), "meter_id")
@@ -82,6 +82,6 @@ def load_shape_clusters(
     patterns.replace(assigned.groupBy("cluster_id").agg(mean_shape.alias("mean_shape"), F.count("*").alias("meter_count")))
 
     squares = F.zip_with("load_shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
-    return assigned.join(patterns.read(), "cluster_id").select(
+    return assigned.join(F.broadcast(patterns.read()), "cluster_id").select(
         "meter_id", "load_shape", "cluster_id", F.sqrt(array_sum(squares)).alias("distance")
     )

@@ -85,27 +85,38 @@ def class_minute_tile(readings: DataFrame, tables: Tables, now: datetime, span:
     )
 
 
-def last_heard(readings: DataFrame, now: datetime) -> DataFrame:
-    """Each meter's greatest `event_time` up to `now`, however old."""
-    return readings.where(up_to(now)).groupBy("meter_id").agg(F.max("event_time").alias("event_time"))
+def _last_heard(readings: DataFrame, tables: Tables, now: datetime, level: int) -> DataFrame:
+    """Each registered meter's `last_seen` up to `now`, however old, with `minutes_since_last` and its `cell`."""
+    return (
+        readings.where(up_to(now))
+        .groupBy("meter_id")
+        .agg(F.max("event_time").alias("last_seen"))
+        .join(meters_with(tables, "longitude", "latitude"), "meter_id")
+        .select(
+            "meter_id",
+            "last_seen",
+            minute_boundaries("last_seen", now).alias("minutes_since_last"),
+            cell_of(F.col("longitude"), F.col("latitude"), level).alias("cell"),
+        )
+    )
 
 
-def cell_status_tile(heard: DataFrame, tables: Tables, now: datetime, level: int = COARSE_LEVEL) -> DataFrame:
-    """The status map, from `last_heard`."""
+def _cell_columns(level: int) -> list[Column]:
     lon, lat = cell_centre(F.col("cell"), level)
+    return [cell_id(F.col("cell"), level).alias("cell_id"), lon.alias("cell_longitude"), lat.alias("cell_latitude")]
+
+
+def cell_status_tile(readings: DataFrame, tables: Tables, now: datetime, level: int = COARSE_LEVEL) -> DataFrame:
     quiet = F.col("unresponsive_meters")
     return (
-        heard.join(meters_with(tables, "longitude", "latitude"), "meter_id")
-        .select("event_time", cell_of(F.col("longitude"), F.col("latitude"), level).alias("cell"))
+        _last_heard(readings, tables, now, level)
         .groupBy("cell")
         .agg(
             F.count("*").alias("meter_count"),
-            F.count_if(minute_boundaries("event_time", now) > QUIET_MINUTES).alias("unresponsive_meters"),
+            F.count_if(F.col("minutes_since_last") > QUIET_MINUTES).alias("unresponsive_meters"),
         )
         .select(
-            cell_id(F.col("cell"), level).alias("cell_id"),
-            lon.alias("cell_longitude"),
-            lat.alias("cell_latitude"),
+            *_cell_columns(level),
             "meter_count",
             quiet,
             (quiet / F.col("meter_count")).alias("unresponsive_ratio"),
@@ -151,7 +162,16 @@ def cell_status_map(
 ) -> DataFrame:
     """Map cells, red if any of their meters has gone quiet. Meters that never reported are left out."""
     tables = Tables(spark, data_dir)
-    return cell_status_tile(last_heard(tables["meter_readings"], now), tables, now, level)
+    return cell_status_tile(tables["meter_readings"], tables, now, level)
+
+
+def meter_last_heard(
+    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, level: int = COARSE_LEVEL
+) -> DataFrame:
+    """When each meter was last heard, with its map cell: the meters behind a red cell of the status map."""
+    tables = Tables(spark, data_dir)
+    heard = _last_heard(tables["meter_readings"], tables, now, level)
+    return heard.select("meter_id", "last_seen", "minutes_since_last", *_cell_columns(level))
 
 
 def reading_details(

@@ -1,5 +1,6 @@
 """The exploration report: consumption by time, place, customer class and position in the grid."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
@@ -65,6 +66,7 @@ def exploration_facets(
     service_classes: Selection | None = ("Residential", "Commercial"),
     feeder_names: Selection | None = None,
     hidden_feeder_names: Selection = ("Circuit A",),
+    drill_path: Sequence[str] = (),
     now: datetime = DEFAULT_NOW,
     look_back: timedelta = DEFAULT_LOOK_BACK,
 ) -> DataFrame:
@@ -72,7 +74,8 @@ def exploration_facets(
 
     A facet is counted under the selections of the other facets only, so that it shows what choosing
     another of its values would give. The facet `all` is the whole selection and is always present.
-    Meters without a reading in the look-back drop out.
+    Meters without a reading in the look-back drop out. A `drill_path` narrows everything to one branch of
+    the grid: a substation id, then optionally a feeder, transformer and meter id.
     """
     tables = Tables(spark, data_dir)
     hidden = is_selected("feeder_name", hidden_feeder_names).eqNullSafe(True)
@@ -86,10 +89,13 @@ def exploration_facets(
         others = [selected for name, selected in selections.items() if name != facet]
         return F.when(reduce(and_, others), record(facet=F.lit(facet), facet_value=value))
 
+    meters = meters_with(tables, *selections, *DRILL_PATH[:-1])
+    for level, asset_id in zip(DRILL_PATH, drill_path):
+        meters = meters.where(F.col(level) == asset_id)
     memberships = [membership(name, F.col(name)) for name in selections] + [membership("all", F.lit(None))]
     return (
         _figures_by_meter(tables, now, look_back)
-        .join(meters_with(tables, *selections), "meter_id")
+        .join(meters, "meter_id")
         .select("*", F.inline(F.array_compact(F.array(*memberships))))
         .unionByName(spark.sql("SELECT 'all' AS facet"), allowMissingColumns=True)
         .groupBy("facet", "facet_value")

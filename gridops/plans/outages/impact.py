@@ -1,17 +1,15 @@
-"""Which meters and assets outages hit, and for how long."""
+"""Which meters and assets outages hit."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import record
-from gridops.functions.timestamps import seconds_between
-from gridops.operators.ordering import with_next_time
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, as_utc, up_to, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, within_last
 
 
 def recent_signals(tables: Tables, now: datetime, span: timedelta) -> DataFrame:
@@ -64,10 +62,10 @@ def outage_gasp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     meters = meters_with(tables, "transformer_id", "feeder_id")
 
-    def component(kind, asset_id):
+    def component(kind: str, asset_id: Column) -> Column:
         return record(component_type=F.lit(kind), component_id=asset_id)
 
-    def shared(kind):
+    def shared(kind: str) -> Column:
         name = f"{kind}_id"
         by_all = (F.min(name) == F.max(name)) & (F.count(name) == F.count("transformer_id"))
         return F.when(by_all, component(kind, F.min(name)))
@@ -101,26 +99,3 @@ def outage_gasp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", "component.*", F.col("count").alias("served_meters"))
         .drop("component", "count")
     )
-
-
-def outage_restoration(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """When power came back to each meter after each outage, and how long it was out.
-
-    Power is back with the first later reading that denies an outage. Until then the time runs to now.
-    """
-    tables = Tables(spark, data_dir)
-    losses = (
-        outage_gasps(tables["meter_alerts"])
-        .where(F.col("outage_id").isNotNull() & up_to(now))
-        .groupBy("outage_id", "meter_id")
-        .agg(F.min("event_time").alias("event_time"))
-    )
-    powered = tables["meter_readings"].where(~F.col("power_outage") & up_to(now))
-    restored = with_next_time(losses, powered, "meter_id")
-    return restored.select(
-        "outage_id",
-        "meter_id",
-        F.col("event_time").alias("lost_time"),
-        F.col("next_time").alias("restored_time"),
-        (seconds_between("event_time", F.coalesce("next_time", F.lit(as_utc(now)))) / 60).alias("minutes_out"),
-    )

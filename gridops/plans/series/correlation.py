@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, chosen
+from gridops.functions.matrices import TOLERANCE
 from gridops.operators.correlation import correlate_few, correlate_overlaps
 from gridops.operators.series import Axis, binned, points_by_metric
-from gridops.operators.skew import lookup
+from gridops.operators.skew import lookup, spread_join
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.plans.series.analysis import DEFAULT_SPAN
 from gridops.plans.series.tags import TagChoice
@@ -74,7 +75,8 @@ def neighbour_voltage_correlation(
     """Correlate the voltage of meters on the same transformer, over the bins in which both reported.
 
     Such meters should move together; one that does not may be recorded under the wrong transformer.
-    The result has a row per pair, so it grows with the square of a transformer's meters.
+    The result has a row per pair, so it grows with the square of a transformer's meters;
+    `transformer_voltage_agreement` does not.
     """
     axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
     meters = meters_with(tables, "transformer_id")
@@ -83,3 +85,35 @@ def neighbour_voltage_correlation(
     series = TagChoice(None, "voltage_volts").points(tables, axis).join(neighbours, "meter_id")
     pairs = correlate_overlaps(series, "transformer_id", "meter_id", group_size="meters")
     return pairs.toDF("transformer_id", "meter_a", "meter_b", "shared_minutes", "correlation_coefficient")
+
+
+def transformer_voltage_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = DEFAULT_NOW,
+    span: timedelta = DEFAULT_SPAN,
+    step: timedelta = MINUTE,
+) -> DataFrame:
+    """Correlate each meter's voltage with the average of the other meters on its transformer.
+
+    This finds the same misplaced meters as comparing all neighbours, in one row per meter, so it suits
+    transformers of any size. Voltages are taken relative to nominal, and only while power is on.
+    """
+    axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
+    powered = tables["meter_readings"].where(F.col("voltage_volts") > 0)
+    meters = meters_with(tables, "transformer_id", "voltage").where(F.col("voltage") > 0)
+    own = (
+        binned(powered, ["meter_id"], axis, {"volts": F.avg("voltage_volts")})
+        .join(meters, "meter_id")
+        .select("meter_id", "transformer_id", "bin", (F.col("volts") / F.col("voltage")).alias("own"))
+    )
+    together = own.groupBy("transformer_id", "bin").agg(F.sum("own").alias("total"), F.count("*").alias("meters"))
+    both_vary = F.least(F.max("own") - F.min("own"), F.max("others") - F.min("others")) > TOLERANCE
+    coefficient = F.try_divide(F.covar_pop("own", "others"), F.stddev_pop("own") * F.stddev_pop("others"))
+    return (
+        spread_join(own, together.where(F.col("meters") > 1), ["transformer_id", "bin"], "meter_id", "inner")
+        .withColumn("others", F.try_divide(F.col("total") - F.col("own"), F.col("meters") - 1))
+        .groupBy("meter_id", "transformer_id")
+        .agg(F.count("*").alias("shared_bins"), F.when(both_vary, coefficient).alias("correlation_coefficient"))
+    )

@@ -97,8 +97,9 @@ class SnapshotTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame, version: int | None = None, file_format: str = "parquet") -> int:
         """Publish `rows` as the next version, or as `version` unless that exists. Returns the number."""
+        version = self.replace_with(rows.write.format(file_format).save, version)
         self.schema = rows.schema
-        return self.replace_with(rows.write.format(file_format).save, version)
+        return version
 
     def replace_with(self, write: Callable[[str], None], version: int | None = None) -> int:
         """Publish as one version whatever `write` puts into the folder that it is given."""

@@ -56,7 +56,7 @@ def thd_sustained_alert_stream(
         new_frontier = _frontier(rows)
         with (
             cached(threshold_episodes(rows, "meter_id", threshold)) as episodes,
-            cached(sustained_alerts(rows, episodes, "meter_id", duration)) as fired,
+            cached(sustained_alerts(rows.where(F.col("value") > threshold), episodes, "meter_id", duration)) as fired,
         ):
             unreported = fired.where(F.col("alert_time") >= old_frontier).withColumnRenamed("value", metric)
             alerts.update(batch_id, unreported, final=F.col("alert_time") < new_frontier)

@@ -8,7 +8,6 @@ from gridops.plans.meters.dashboard import (
     cell_status_tile,
     class_feeder_tile,
     class_minute_tile,
-    last_heard,
     summarise_meters,
     totals_tile,
 )
@@ -27,7 +26,7 @@ def _replace_tiles(target: SnapshotTable, readings: DataFrame, tables: Tables, n
             "class_feeder": class_feeder_tile(summary, tables),
             "totals": totals_tile(summary),
             "class_minute": class_minute_tile(readings, tables, now, span),
-            "cell_status": cell_status_tile(last_heard(readings, now), tables, now),
+            "cell_status": cell_status_tile(readings, tables, now),
         }
 
         def write(folder: str) -> None:

@@ -34,13 +34,12 @@ def outage_gasp_stream_join(
     `salts` must stay the same for the life of a checkpoint.
     """
     job = StreamJob(spark, data_dir, "gasp-matches", stream)
-    gasps, outages = outage_gasps(job.source("meter_alerts")), job.source("outage_events")
+    gasps, outages = outage_gasps(job.source("meter_alerts")).dropDuplicates(["alert_id"]), job.source("outage_events")
     delay = seconds_between("start_time", "event_time")
     matches = (
         spread_join(gasps, outages, ["outage_id"], "alert_id", "inner", salts)
         .where(delay.between(0, max_delay / SECOND))
         .select("alert_id", "outage_id", "meter_id", "outage_type", "start_time", delay.alias("delay_seconds"))
-        .dropDuplicates(["alert_id"])
     )
     return job.append_to("matched_gasps", matches)
 
@@ -59,15 +58,14 @@ def outage_weather_stream(
     `salts` must stay the same for the life of a checkpoint.
     """
     job = StreamJob(spark, data_dir, "gasps-in-rain", stream)
-    gasps = located_gasps(job.source("meter_alerts"), job.tables)
-    zones = lasting_zones(job.source("weather_frames"), lifetime).where(is_selected("intensity_level", levels))
-    pair = ["alert_id", "frame_id", "zone_index"]
-    pairs = (
-        events_in_zones(gasps, "alert_id", zones, lifetime, salts)
-        .select(*pair, "meter_id", "intensity_level", seconds_between("frame_time", "event_time").alias("lag_seconds"))
-        .dropDuplicates(pair)
+    gasps = located_gasps(job.source("meter_alerts"), job.tables).dropDuplicates(["alert_id"])
+    frames = job.source("weather_frames").dropDuplicates(["frame_id"])
+    zones = lasting_zones(frames, lifetime).where(is_selected("intensity_level", levels))
+    pairs = events_in_zones(gasps, "alert_id", zones, lifetime, salts)
+    lag = seconds_between("frame_time", "event_time").alias("lag_seconds")
+    return job.append_to(
+        "gasps_in_rain", pairs.select("alert_id", "frame_id", "zone_index", "meter_id", "intensity_level", lag)
     )
-    return job.append_to("gasps_in_rain", pairs)
 
 
 def outage_episodes_stream(

@@ -108,7 +108,9 @@ def meter_message_publish(
     outbox = SnapshotTable(spark, f"{folder}/outbox")
     outbox.replace_with(sent.drop("batch_id").write.partitionBy("delivered").text)
 
-    lines = spark.read.schema("value string, delivered boolean").text(outbox.current_folder())
+    # An empty outbox has no partition column, so the flag is taken from the path.
+    delivered = F.col("_metadata.file_path").rlike("/delivered=true/[^/]*$").alias("delivered")
+    lines = spark.read.text(outbox.current_folder()).select(delivered)
     SnapshotTable(spark, f"{folder}/delivery_totals").replace(delivery_totals(lines))
 
     identity = F.split("messageId", "-", 2)

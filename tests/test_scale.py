@@ -91,7 +91,10 @@ def test_nested_series_functions_make_one_trip_to_python(spark, sample_data, cap
     "name", ["closest_vehicle_per_transformer", "vehicle_storm_exposure", "meter_type_shares", "named_query_catalog"]
 )
 def test_no_join_compares_all_pairs(spark, sample_data, capsys, name):
-    assert not re.search("NestedLoop|Cartesian", plan_of(getattr(jobs, name)(spark, str(sample_data)), capsys))
+    plan = plan_of(getattr(jobs, name)(spark, str(sample_data)), capsys)
+    assert "Cartesian" not in plan
+    # Spark hands an argument from one SQL table function to another as a join with a single constant row.
+    assert plan.count(") BroadcastNestedLoopJoin") == plan.count(") Scan OneRowRelation")
 
 
 def test_a_cluster_must_name_its_shared_folder():
