@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridops.functions.timestamps import shifted
 from gridops.session import cached, concurrently, default_settings, output_folder
+from gridops.sources.filesystem import FileSystem
 from gridops.sources.sinks import AppendTable
 from gridops.sources.tables import Tables
 from gridops.timeframe import MICROSECOND, MINUTE
@@ -30,6 +31,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted or local disk, Spark's default way to write checkpoints starts a process for every rename.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -101,7 +108,8 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.options.interval))
-        with default_settings(self.spark, _STATE_SETTINGS):
+        on_disk = FileSystem(self.spark, self.folder).qualified(self.folder).startswith("file:")
+        with default_settings(self.spark, _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if on_disk else {})):
             return writer.option("checkpointLocation", self.checkpoint_folder).start()
 
 
