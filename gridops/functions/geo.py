@@ -1,94 +1,96 @@
-"""Distances on the sphere and plane geometry on arrays of ``[x, y]`` points."""
+"""Distances on the sphere, and plane geometry on arrays of ``[x, y]`` points.
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from gridops.functions.common import record
+These functions take and return Spark SQL expressions as text. Formulas read best that way, nest inside
+array lambdas, and reach the JVM in one call instead of one per operator.
+"""
 
 EARTH_RADIUS_M = 6371008.8
 METRES_PER_MILE = 1609.344
 
 
-def distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+def distance_m(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     """Great-circle metres, by the haversine formula."""
-    north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-    east = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(north + east)), F.lit(math.pi / 2))
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    east = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    return f"({2 * EARTH_RADIUS_M}D * nanvl(asin(sqrt({north} + {east})), pi() / 2))"
 
 
-def segments(points: Column) -> Column:
+def segments(points: str) -> str:
     """The straight pieces between consecutive points, as structs of x1, y1, x2, y2."""
-    count = F.greatest(F.size(points) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(points, 1, count),
-        F.slice(points, 2, count),
-        lambda start, end: record(x1=start[0], y1=start[1], x2=end[0], y2=end[1]),
-    )
+    count = f"greatest(size({points}) - 1, 0)"
+    return f"""zip_with(slice({points}, 1, {count}), slice({points}, 2, {count}),
+                        (a, b) -> struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2))"""
 
 
-def path_length_m(points: Column) -> Column:
+def path_length_m(points: str) -> str:
     """The great-circle length of a line of ``[lon, lat]`` points."""
-    return F.aggregate(segments(points), F.lit(0.0), lambda total, s: total + distance_m(s.x1, s.y1, s.x2, s.y2))
+    return f"aggregate({segments(points)}, 0D, (total, s) -> total + {distance_m('s.x1', 's.y1', 's.x2', 's.y2')})"
+
+
+def densify(points: str, max_length: float) -> str:
+    """The same line with each segment cut into equal pieces no longer than `max_length`."""
+    # The allowance keeps a length of exactly n pieces from being rounded up to n + 1.
+    pieces = f"greatest(ceil(hypot(s.x2 - s.x1, s.y2 - s.y1) / {float(max_length)}D - 1e-9), 1)"
+    starts = "transform(sequence(0, n - 1), i -> array(s.x1 + (s.x2 - s.x1) * i / n, s.y1 + (s.y2 - s.y1) * i / n))"
+    cut = f"transform({segments(points)}, s -> transform(array({pieces}), n -> {starts})[0])"
+    return f"concat(flatten({cut}), slice({points}, -1, 1))"
 
 
-def coordinates(points: Column, axis: int) -> Column:
-    """The points' coordinates on axis 0 (x) or 1 (y)."""
-    return F.transform(points, lambda point: point[axis])
+def bounds(points: str) -> str:
+    """The bounding box, as a struct of x_low, x_high, y_low, y_high."""
+    xs, ys = (f"transform({points}, p -> p[{axis}])" for axis in (0, 1))
+    return f"""struct(array_min({xs}) AS x_low, array_max({xs}) AS x_high,
+                      array_min({ys}) AS y_low, array_max({ys}) AS y_high)"""
 
 
-def extent(points: Column, axis: int) -> tuple[Column, Column]:
-    """The least and greatest coordinate on an axis."""
-    values = coordinates(points, axis)
-    return F.array_min(values), F.array_max(values)
+def mean_point(points: str) -> str:
+    x, y = (f"aggregate({points}, 0D, (total, p) -> total + p[{axis}]) / size({points})" for axis in (0, 1))
+    return f"array({x}, {y})"
 
 
-def close_ring(ring: Column) -> Column:
+def close_ring(ring: str) -> str:
     """`ring` with its first point appended, unless it already ends there."""
-    return F.when(ring[0] == F.element_at(ring, -1), ring).otherwise(F.concat(ring, F.slice(ring, 1, 1)))
+    return f"if({ring}[0] = element_at({ring}, -1), {ring}, concat({ring}, slice({ring}, 1, 1)))"
 
 
-def straddles(edge: Column, y: Column) -> Column:
+def straddles(edge: str, y: str) -> str:
     """Whether `edge` passes the horizontal line at `y`. A shared corner counts for one edge only."""
-    return (edge.y1 > y) != (edge.y2 > y)
+    return f"(({edge}.y1 > {y}) != ({edge}.y2 > {y}))"
 
 
-def _side(edge: Column, x: Column, y: Column) -> Column:
-    """Positive left of the edge's direction, negative right of it."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (x - edge.x1) * (edge.y2 - edge.y1)
+def x_at(edge: str, y: str) -> str:
+    """Where the line through `edge` is at the height `y`; null for a horizontal edge."""
+    return f"({edge}.x1 + try_divide(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1), {edge}.y2 - {edge}.y1))"
 
 
-def is_inside(x: Column, y: Column, edges: Column) -> Column:
+def is_inside(x: str, y: str, edges: str) -> str:
     """The even-odd rule: a ray to the east meets an odd number of edges.
 
     `edges` need only hold those edges of the ring that reach the height `y`.
     """
-    met = F.filter(edges, lambda edge: straddles(edge, y) & ((_side(edge, x, y) > 0) == (edge.y2 > edge.y1)))
-    return F.size(met) % 2 == 1
+    return f"(size(filter({edges}, e -> {straddles('e', y)} AND {x} < {x_at('e', y)})) % 2 = 1)"
 
 
-def crosses(a: Column, b: Column) -> Column:
+def crosses(a: str, b: str) -> str:
     """Whether two segments cross: each has the other's ends on its two sides."""
 
-    def separates(edge: Column, other: Column) -> Column:
-        return (_side(edge, other.x1, other.y1) > 0) != (_side(edge, other.x2, other.y2) > 0)
+    def separates(s: str, other: str) -> str:
+        is_left = "(({s}.x2 - {s}.x1) * ({o}.y{end} - {s}.y1) > ({o}.x{end} - {s}.x1) * ({s}.y2 - {s}.y1))"
+        return " != ".join(is_left.format(s=s, o=other, end=end) for end in (1, 2))
 
-    return separates(a, b) & separates(b, a)
+    return f"({separates(a, b)} AND {separates(b, a)})"
 
 
-def squared_distance_to_segment(x: Column, y: Column, segment: Column) -> Column:
+def squared_distance_to_segment(x: str, y: str, segment: str) -> str:
     """The squared plane distance from a point to the nearest point of `segment`."""
-    dx, dy = segment.x2 - segment.x1, segment.y2 - segment.y1
-    px, py = x - segment.x1, y - segment.y1
-    qx, qy = x - segment.x2, y - segment.y2
-    return (
-        F.when(px * dx + py * dy <= 0, px * px + py * py)
-        .when(qx * dx + qy * dy >= 0, qx * qx + qy * qy)
-        .otherwise(F.pow(px * dy - py * dx, 2) / (dx * dx + dy * dy))
-    )
+    dx, dy = f"({segment}.x2 - {segment}.x1)", f"({segment}.y2 - {segment}.y1)"
+    px, py = f"({x} - {segment}.x1)", f"({y} - {segment}.y1)"
+    qx, qy = f"({x} - {segment}.x2)", f"({y} - {segment}.y2)"
+    return f"""CASE WHEN {px} * {dx} + {py} * {dy} <= 0 THEN {px} * {px} + {py} * {py}
+                    WHEN {qx} * {dx} + {qy} * {dy} >= 0 THEN {qx} * {qx} + {qy} * {qy}
+                    ELSE pow({px} * {dy} - {py} * {dx}, 2) / ({dx} * {dx} + {dy} * {dy}) END"""
 
 
-def squared_gap(value: Column, low: Column, high: Column) -> Column:
+def squared_gap(value: str, low: str, high: str) -> str:
     """The squared distance from `value` to the interval from `low` to `high`."""
-    return F.pow(F.greatest(low - value, value - high, F.lit(0.0)), 2)
+    return f"pow(greatest({low} - {value}, {value} - {high}, 0D), 2)"

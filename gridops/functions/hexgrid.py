@@ -1,4 +1,4 @@
-"""Hexagonal map cells in plain degrees.
+"""Hexagonal map cells in plain degrees. Columns are passed by name.
 
 A cell is a struct of two integers q and r. With the level's spacing s, its centre lies at longitude
 ``s * (q + r / 2)`` and latitude ``s * r * sqrt(3) / 2``.
@@ -9,75 +9,73 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridops.functions.common import let, record
-from gridops.functions.geo import extent, segments, straddles
+from gridops.functions.geo import segments, straddles, x_at
 
 # Degrees between the centres of neighbouring cells, by level.
 CELL_SPACING = {5: 0.14, 6: 0.053, 7: 0.02}
 COARSE_LEVEL, FINE_LEVEL = 5, 7
 
-_ROW_HEIGHT = math.sqrt(3) / 2
 
+def _spacing(level: int) -> tuple[str, str]:
+    """The distance between the centres in a row, and between the rows."""
+    if level not in CELL_SPACING:
+        raise ValueError(f"unknown cell level {level}; choose from {list(CELL_SPACING)}")
+    return f"{CELL_SPACING[level]}D", f"{CELL_SPACING[level] * math.sqrt(3) / 2}D"
 
-def cell_of(lon: Column, lat: Column, level: int) -> Column:
-    """The cell with the nearest centre, which lies in the row just below or just above the point."""
-    x, y = lon / CELL_SPACING[level], lat / CELL_SPACING[level]
-
-    def nearest_in_row(r: Column) -> tuple[Column, Column]:
-        q = F.floor(x - r / 2 + 0.5)
-        return record(q=q, r=r), F.pow(x - q - r / 2, 2) + F.pow(y - r * _ROW_HEIGHT, 2)
 
-    row_below = F.floor(y / _ROW_HEIGHT)
-    below, to_below = nearest_in_row(row_below)
-    above, to_above = nearest_in_row(row_below + 1)
-    return F.when(to_below <= to_above, below).otherwise(above)
+def cell_of(lon: str, lat: str, level: int) -> Column:
+    """The cell with the nearest centre, which lies in the row just below or just above the point."""
+    width, height = _spacing(level)
 
+    def nearest_in_row(r: str) -> tuple[str, str]:
+        q = f"floor({lon} / {width} - {r} / 2 + 0.5D)"
+        squared_distance = f"pow({lon} - {width} * ({q} + {r} / 2), 2) + pow({lat} - {height} * {r}, 2)"
+        return f"struct({q} AS q, {r} AS r)", squared_distance
 
-def cell_id(cell: Column, level: int) -> Column:
-    """A cell as text, such as ``7:-12:340``."""
-    return F.concat_ws(":", F.lit(level), cell["q"], cell["r"])
+    below, to_below = nearest_in_row(f"floor({lat} / {height})")
+    above, to_above = nearest_in_row(f"(floor({lat} / {height}) + 1)")
+    return F.expr(f"if({to_below} <= {to_above}, {below}, {above})")
 
 
-def cell_centre(cell: Column, level: int) -> tuple[Column, Column]:
-    """The longitude and latitude of a cell's centre."""
-    spacing = CELL_SPACING[level]
-    return spacing * (cell["q"] + cell["r"] / 2), spacing * cell["r"] * _ROW_HEIGHT
+def _id(cell: str, level: int) -> str:
+    return f"concat_ws(':', {level:d}, {cell}.q, {cell}.r)"
 
 
-def cell_outline(cell: Column, level: int) -> Column:
-    """A cell's closed, counter-clockwise ring of ``[lon, lat]`` corners."""
-    lon, lat = cell_centre(cell, level)
-    radius = CELL_SPACING[level] / math.sqrt(3)
-    angles = [math.radians(30 + 60 * (corner % 6)) for corner in range(7)]
-    return F.array(*(F.array(lon + radius * math.cos(angle), lat + radius * math.sin(angle)) for angle in angles))
+def cell_id(cell: str, level: int) -> Column:
+    """A cell as text, such as ``7:-12:340``."""
+    return F.expr(_id(cell, level))
 
 
-def cells_inside(ring: Column, level: int) -> Column:
-    """The cells whose centre lies inside a closed ring, ordered by q, then r.
+def _centre(cell: str, level: int) -> tuple[str, str]:
+    width, height = _spacing(level)
+    return f"{width} * ({cell}.q + {cell}.r / 2)", f"{height} * {cell}.r"
 
-    Each row of centres is cut with the ring once; the cells lie between alternate crossings. So the
-    work follows the size of the answer instead of testing every centre against every edge.
-    """
-    spacing = CELL_SPACING[level]
 
-    def integers(first: Column, last: Column) -> Column:
-        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+def cell_centre(cell: str, level: int) -> tuple[Column, Column]:
+    """The longitude and latitude of a cell's centre."""
+    lon, lat = _centre(cell, level)
+    return F.expr(lon), F.expr(lat)
 
-    def cells_in_row(edges: Column, r: Column) -> Column:
-        y = spacing * r * _ROW_HEIGHT
 
-        def first_q_east_of(edge: Column) -> Column:
-            x = edge.x1 + (edge.x2 - edge.x1) * (y - edge.y1) / (edge.y2 - edge.y1)
-            return F.ceil(x / spacing - r / 2)
+def cell_outline(cell: str, level: int) -> Column:
+    """A cell's closed, counter-clockwise ring of ``[lon, lat]`` corners."""
+    lon, lat = _centre(cell, level)
+    radius = f"{CELL_SPACING[level] / math.sqrt(3)}D"
+    corner = f"array({lon} + {radius} * cos(radians(angle)), {lat} + {radius} * sin(radians(angle)))"
+    return F.expr(f"transform(array(30, 90, 150, 210, 270, 330, 30), angle -> {corner})")
 
-        def between_pairs(cuts: Column) -> Column:
-            spans = F.transform(cuts, lambda q, i: F.when(i % 2 == 0, integers(q, cuts[i + 1] - 1)))
-            return F.transform(F.flatten(F.array_compact(spans)), lambda q: record(q=q, r=r))
 
-        crossing = F.filter(edges, lambda edge: straddles(edge, y))
-        return let(F.sort_array(F.transform(crossing, first_q_east_of)), between_pairs)
+def cell_ids_inside(ring: str, level: int) -> Column:
+    """The ids of the cells whose centre lies inside a closed ring, ordered by q, then r.
 
-    south, north = extent(ring, 1)
-    rows = integers(F.floor(south / (spacing * _ROW_HEIGHT)), F.ceil(north / (spacing * _ROW_HEIGHT)))
-    by_row = let(segments(ring), lambda edges: F.transform(rows, lambda r: cells_in_row(edges, r)))
-    return F.sort_array(F.flatten(by_row))
+    Each row of centres is cut with the ring once; the cells lie between alternate cuts. So the work
+    follows the size of the answer instead of testing every centre against every edge.
+    """
+    width, height = _spacing(level)
+    y = f"({height} * r)"
+    cuts = f"sort_array(transform(filter(edges, e -> {straddles('e', y)}), e -> ceil({x_at('e', y)} / {width} - r / 2)))"
+    between = "flatten(transform(cuts, (q, i) -> if(i % 2 = 0 AND q < cuts[i + 1], sequence(q, cuts[i + 1] - 1), array())))"
+    in_row = f"transform(transform(array({cuts}), cuts -> {between})[0], q -> struct(q, r))"
+    rows = f"sequence(floor(array_min(edges.y1) / {height}), ceil(array_max(edges.y1) / {height}))"
+    cells = f"transform(array({segments(ring)}), edges -> flatten(transform({rows}, r -> {in_row})))[0]"
+    return F.expr(f"transform(sort_array({cells}), cell -> {_id('cell', level)})")

@@ -7,65 +7,60 @@ JSON text and parsed separately, and a string that could be another value's text
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from gridops.functions.common import let
-
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_COULD_BE_NO_STRING = r"^([\[{]|(true|false|-?\d+(\.\d+)?([eE][+-]?\d+)?)$)"
+_STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_COULD_BE_NO_STRING = r"r'^([\[{]|(true|false|-?\d+(\.\d+)?([eE][+-]?\d+)?)$)'"
 
 
 class RawJson(StringType):
     """Declares a field whose shape varies; it is kept as JSON text."""
 
 
-def is_complete_json(text: Column, opening: str) -> Column:
-    """Whether `text` is exactly one JSON value that begins with `opening`. Never null."""
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
-    return text.rlike(rf"^\s*\{opening}(?!\s*')") & one_value
-
-
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The declared fields of a JSON object, or null unless `text` is one complete object."""
-    return F.when(is_complete_json(text, "{"), _read(text, schema))
+def parse_object(column: str, schema: StructType) -> Column:
+    """The declared fields of a JSON object, or null unless `column` holds one complete object."""
+    return F.expr(f"if({_is_one_value(column, '{')}, {_read(column, schema)}, NULL)")
 
 
-def parse_array(text: Column, element: StructType) -> Column:
-    """The objects of a JSON array, or null unless `text` is one complete array."""
-    return F.when(is_complete_json(text, "["), _read(text, ArrayType(element)))
+def parse_array(column: str, element: StructType) -> Column:
+    """The objects of a JSON array, or null unless `column` holds one complete array."""
+    return F.expr(f"if({_is_one_value(column, '[')}, {_read(column, ArrayType(element))}, NULL)")
 
 
-def decode_json_string(text: Column) -> Column:
-    """The content of `text` if it is one JSON string, else `text` itself."""
-    content = _from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(StringType()))
-    return F.when(is_complete_json(text, '"'), F.get(content, 0)).otherwise(text)
+def decode_json_string(column: str) -> Column:
+    """The content of `column` if it holds one JSON string, else its text as it is."""
+    is_string, content = _is_one_value(column, '"'), _from_json(f"'[' || {column} || ']'", "array<string>")
+    return F.expr(f"if({is_string}, get({content}, 0), {column})")
 
 
 def variant_text(value: Column) -> Column:
     """The content of a variant that holds a string, else null."""
-    return F.when(_holds_string(value), value.cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _holds_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _is_one_value(text: str, opening: str) -> str:
+    return rf"{text} RLIKE r'^\s*\{opening}(?!\s*\x27)' AND json_array_length('[' || {text} || ',0]') = 2"
 
 
-def _from_json(text: Column, schema: DataType) -> Column:
-    return F.from_json(text, schema, _STRICT_SYNTAX)
+def _from_json(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', {_STRICT_SYNTAX})"
 
 
-def _read(text: Column, target: DataType) -> Column:
+def _read(text: str, target: DataType) -> str:
+    """SQL that parses the JSON `text` as `target`."""
+    at_once = _from_json(text, target.simpleString())
     match target:
         case StructType():
-            return let(_from_json(text, _containers_as_text(target)), lambda raw: _narrow(raw, target, text, ()))
+            raw = _from_json(text, _containers_as_text(target).simpleString())
+            return f"transform(array({raw}), raw -> {_narrow(text, (), target)})[0]"
         case ArrayType(elementType=StructType() | ArrayType() as element):
-            one_by_one = F.transform(_from_json(text, ArrayType(StringType())), lambda item: _read(item, element))
-            return one_by_one if isinstance(element, StructType) else F.coalesce(_from_json(text, target), one_by_one)
+            one_by_one = f"transform({_from_json(text, 'array<string>')}, item -> {_read('item', element)})"
+            return one_by_one if isinstance(element, StructType) else f"coalesce({at_once}, {one_by_one})"
         case MapType(valueType=number):
-            entries = _from_json(text, MapType(StringType(), VariantType()))
-            one_by_one = F.transform_values(entries, lambda _, value: F.to_json(value).try_cast(number.simpleString()))
-            return F.coalesce(_from_json(text, target), one_by_one)
-    return _from_json(text, target)
+            entries = _from_json(text, "map<string,variant>")
+            one_by_one = f"transform_values({entries}, (k, v) -> try_cast(to_json(v) AS {number.simpleString()}))"
+            return f"coalesce({at_once}, {one_by_one})"
+    return at_once
 
 
 def _containers_as_text(target: DataType) -> DataType:
@@ -74,24 +69,17 @@ def _containers_as_text(target: DataType) -> DataType:
     return StringType() if isinstance(target, ArrayType | MapType | RawJson) else target
 
 
-def _narrow(raw: Column, target: DataType, document: Column, path: tuple[str, ...]) -> Column:
-    """The value found at `path` of `document`, as its declared type."""
+def _narrow(document: str, path: tuple[str, ...], target: DataType) -> str:
+    """SQL for the value at `path` of the parsed struct `raw`, as its declared type."""
+    value = ".".join(("raw", *path))
     match target:
         case StructType():
-            fields = [_narrow(raw[f.name], f.dataType, document, (*path, f.name)).alias(f.name) for f in target]
-            return F.when(raw.isNotNull(), F.struct(*fields))
+            fields = (f"{_narrow(document, (*path, field.name), field.dataType)} AS {field.name}" for field in target)
+            return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
         case ArrayType() | MapType():
-            return _read(raw, target)
+            return _read(value, target)
         case StringType() if not isinstance(target, RawJson):
-            return F.when(~raw.rlike(_COULD_BE_NO_STRING), raw).when(raw.isNotNull() & _is_string(document, path), raw)
-    return raw
-
-
-def _is_string(document: Column, path: tuple[str, ...]) -> Column:
-    schema: DataType = VariantType()
-    for name in reversed(path):
-        schema = StructType([StructField(name, schema)])
-    value = _from_json(document, schema)
-    for name in path:
-        value = value[name]
-    return _holds_string(value)
+            as_variant = "".join(f"struct<{name}:" for name in path) + "variant" + ">" * len(path)
+            sent = ".".join((_from_json(document, as_variant), *path))
+            return f"if({value} RLIKE {_COULD_BE_NO_STRING}, if(schema_of_variant({sent}) = 'STRING', {value}, NULL), {value})"
+    return value

@@ -1,4 +1,4 @@
-"""Joins of points and segments with polygons.
+"""Joins of points and lines with polygons.
 
 Both sides are keyed by the squares of a grid, so the join is an equi-join and only neighbours meet.
 In each square a polygon carries just the edges of that row of squares, which is all that the exact
@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.geo import crosses, extent, is_inside, segments
+from gridops.functions.geo import crosses, is_inside, segments, x_at
 from gridops.functions.timestamps import bin_index
 from gridops.operators.skew import STREAM_SALTS, spread_join
 
@@ -20,45 +20,38 @@ SQUARE_DEGREES = 0.0625
 
 _SQUARE = ["square_x", "square_y"]
 _ZONE_PIECE = [*_SQUARE, "edges", "west", "east", "south", "north"]
+_HOLDS_POINT = f"lon >= west AND lon <= east AND lat >= south AND lat <= north AND {is_inside('lon', 'lat', 'edges')}"
 
 
-def _square(degrees: Column) -> Column:
+def _square(degrees: str) -> str:
     """Coordinates beyond the globe share the outermost squares, so no shape covers unboundedly many."""
-    return F.floor(F.least(F.greatest(degrees, F.lit(-181.0)), F.lit(181.0)) / SQUARE_DEGREES).cast("int")
+    return f"int(floor(least(greatest({degrees}, -181D), 181D) / {SQUARE_DEGREES}D))"
 
 
-def _zone_pieces(zones: DataFrame) -> DataFrame:
-    south, north = extent(F.col("ring"), 1)
-    row = F.col("square_y")
+def _squares(from_degrees: str, to_degrees: str) -> Column:
+    return F.expr(f"explode(sequence({_square(from_degrees)}, {_square(to_degrees)}))")
 
-    def reaches_row(edge: Column) -> Column:
-        return row.between(_square(F.least(edge.y1, edge.y2)), _square(F.greatest(edge.y1, edge.y2)))
 
-    longitudes = F.concat(F.col("edges.x1"), F.col("edges.x2"))
+def _zone_pieces(zones: DataFrame) -> DataFrame:
+    reaches_row = f"{_square('least(e.y1, e.y2)')} <= square_y AND square_y <= {_square('greatest(e.y1, e.y2)')}"
     return (
-        zones.withColumns({"edges": segments(F.col("ring")), "south": south, "north": north})
-        .drop("ring")
-        .withColumn("square_y", F.explode(F.sequence(_square(F.col("south")), _square(F.col("north")))))
-        .withColumn("edges", F.filter("edges", reaches_row))
-        .withColumns({"west": F.array_min(longitudes), "east": F.array_max(longitudes)})
-        .withColumn("square_x", F.explode(F.sequence(_square(F.col("west")), _square(F.col("east")))))
+        zones.withColumn("edges", F.expr(segments("ring")))
+        .selectExpr("* EXCEPT (ring)", "array_min(edges.y1) AS south", "array_max(edges.y1) AS north")
+        .withColumn("square_y", _squares("south", "north"))
+        .withColumn("edges", F.expr(f"filter(edges, e -> {reaches_row})"))
+        .selectExpr("*", "array_min(edges.x1 || edges.x2) AS west", "array_max(edges.x1 || edges.x2) AS east")
+        .withColumn("square_x", _squares("west", "east"))
     )
 
 
 def _with_square(points: DataFrame) -> DataFrame:
-    return points.withColumns({"square_x": _square(F.col("lon")), "square_y": _square(F.col("lat"))})
-
-
-def _holds_point() -> Column:
-    lon, lat = F.col("lon"), F.col("lat")
-    in_box = lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north"))
-    return in_box & is_inside(lon, lat, F.col("edges"))
+    return points.selectExpr("*", f"{_square('lon')} AS square_x", f"{_square('lat')} AS square_y")
 
 
 def points_in_zones(points: DataFrame, point_id: str, zones: DataFrame) -> DataFrame:
     """One row per point (`lon`, `lat`) and zone that holds it."""
     near = spread_join(_with_square(points), _zone_pieces(zones), _SQUARE, point_id, "inner")
-    return near.where(_holds_point()).drop(*_ZONE_PIECE)
+    return near.where(_HOLDS_POINT).drop(*_ZONE_PIECE)
 
 
 def events_in_zones(
@@ -74,7 +67,7 @@ def events_in_zones(
     pieces = _zone_pieces(zones).withColumn("time_slot", F.explode(slots))
     return (
         spread_join(placed, pieces, [*_SQUARE, "time_slot"], event_id, "inner", salts)
-        .where(F.col("event_time").between(F.col("valid_from"), F.col("valid_to")) & _holds_point())
+        .where(f"valid_from <= event_time AND event_time <= valid_to AND {_HOLDS_POINT}")
         .drop(*_ZONE_PIECE, "time_slot")
     )
 
@@ -82,27 +75,21 @@ def events_in_zones(
 def lines_meeting_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per distinct line (`points`) and zone that any part of it enters.
 
-    A segment enters a zone if it starts inside or crosses its outline.
+    A segment enters a zone if it starts inside or crosses its outline. It is keyed by just the squares
+    that it passes through, so a long diagonal does not cover its whole bounding box.
     """
-    segment, row = F.col("segment"), F.col("square_y")
-
-    def longitude_at(latitude: Column, end: Column) -> Column:
-        share = F.try_divide(latitude - segment.y1, segment.y2 - segment.y1)
-        return F.when(share.between(0, 1), segment.x1 + share * (segment.x2 - segment.x1)).otherwise(end)
-
-    rising = segment.y1 <= segment.y2
-    enters = longitude_at(row * SQUARE_DEGREES, F.when(rising, segment.x1).otherwise(segment.x2))
-    leaves = longitude_at((row + 1) * SQUARE_DEGREES, F.when(rising, segment.x2).otherwise(segment.x1))
-    starts_inside = (_square(segment.y1) == row) & is_inside(segment.x1, segment.y1, F.col("edges"))
+    bottom, top = f"(square_y * {SQUARE_DEGREES}D)", f"((square_y + 1) * {SQUARE_DEGREES}D)"
+    enters_row = f"if(least(s.y1, s.y2) < {bottom}, {x_at('s', bottom)}, if(s.y1 <= s.y2, s.x1, s.x2))"
+    leaves_row = f"if(greatest(s.y1, s.y2) > {top}, {x_at('s', top)}, if(s.y1 <= s.y2, s.x2, s.x1))"
     placed = (
-        lines.withColumn("segment", F.explode(segments(F.col("points"))))
-        .drop("points")
-        .withColumn("square_y", F.explode(F.sequence(_square(segment.y1), _square(segment.y2))))
-        .withColumn("square_x", F.explode(F.sequence(_square(enters), _square(leaves))))
+        lines.selectExpr("* EXCEPT (points)", f"explode({segments('points')}) AS s")
+        .withColumn("square_y", _squares("s.y1", "s.y2"))
+        .withColumn("square_x", _squares(enters_row, leaves_row))
     )
+    starts_inside = f"{_square('s.y1')} = square_y AND {is_inside('s.x1', 's.y1', 'edges')}"
     return (
-        spread_join(placed, _zone_pieces(zones), _SQUARE, segment, "inner")
-        .where(starts_inside | F.exists("edges", lambda edge: crosses(segment, edge)))
-        .drop(*_ZONE_PIECE, "segment")
+        spread_join(placed, _zone_pieces(zones), _SQUARE, "s", "inner")
+        .where(f"{starts_inside} OR exists(edges, e -> {crosses('s', 'e')})")
+        .drop(*_ZONE_PIECE, "s")
         .distinct()
     )

@@ -8,13 +8,12 @@ the cubes that can still hold the nearest site.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridops.functions.common import let, record
+from gridops.functions.common import once
 from gridops.functions.geo import EARTH_RADIUS_M, distance_m, squared_gap
 from gridops.operators.components import connected_components
 from gridops.session import checkpoint, shuffle_partitions
@@ -28,6 +27,10 @@ _SPLIT = 4
 _LEVELS = 17
 _SLACK = 1e-12
 
+# No site in `box` is nearer to a row's point than the first distance; a site in `boxes` is at the second.
+_TO_BOX = "sqrt({})".format(" + ".join(squared_gap(axis, f"box.low.{axis}", f"box.high.{axis}") for axis in _AXES))
+_TO_SOME_SITE = "sqrt(array_min(transform(boxes.site, s -> pow(x - s.x, 2) + pow(y - s.y, 2) + pow(z - s.z, 2))))"
+
 
 def chord(metres: float) -> float:
     """The straight-line distance, on the unit sphere, between points `metres` apart on the earth."""
@@ -35,56 +38,49 @@ def chord(metres: float) -> float:
 
 
 def _with_xyz(rows: DataFrame) -> DataFrame:
-    lon, lat = F.radians("lon"), F.radians("lat")
-    return rows.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+    return rows.selectExpr(
+        "*",
+        "cos(radians(lat)) * cos(radians(lon)) AS x",
+        "cos(radians(lat)) * sin(radians(lon)) AS y",
+        "sin(radians(lat)) AS z",
+    )
 
 
-def _cube(side: Column | float) -> Column:
-    return F.concat_ws(":", *(F.floor(F.col(axis) / side) for axis in _AXES))
+def _cube(side: float | str) -> Column:
+    """The id of the cube that holds a row's point; `side` is a length or a column of lengths."""
+    side = side if isinstance(side, str) else f"{side}D"
+    return F.expr(f"concat_ws(':', floor(x / {side}), floor(y / {side}), floor(z / {side}))")
 
 
-def _in_cubes_near(rows: DataFrame, low: Column, high: Column, reach: float, side: float) -> DataFrame:
+def _in_cubes_near(rows: DataFrame, low: str, high: str, reach: float, side: float) -> DataFrame:
     """Repeat each row for every `cube` that comes within `reach` of the box from `low` to `high`."""
-    indexes = [f"cube_{axis}" for axis in _AXES]
-    for axis, index in zip(_AXES, indexes):
-        first, last = F.floor((low[axis] - reach - _SLACK) / side), F.floor((high[axis] + reach + _SLACK) / side)
-        rows = rows.withColumn(index, F.explode(F.sequence(first, last)))
-    return rows.withColumn("cube", F.concat_ws(":", *indexes)).drop(*indexes)
+    for axis in _AXES:
+        first = f"floor(({low}.{axis} - {reach + _SLACK}D) / {side}D)"
+        last = f"floor(({high}.{axis} + {reach + _SLACK}D) / {side}D)"
+        rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    return rows.selectExpr("* EXCEPT (cube_x, cube_y, cube_z)", "concat_ws(':', cube_x, cube_y, cube_z) AS cube")
 
 
 def _boxes(sites: DataFrame, side: float) -> DataFrame:
     """Per occupied cube, its `parent` one level up and a `box`: its sites' bounds and one of them."""
-    box = record(
-        cube=F.col("cube"),
-        low=record(**{axis: F.min(axis) for axis in _AXES}),
-        high=record(**{axis: F.max(axis) for axis in _AXES}),
-        site=F.min(F.struct(*_AXES)),
-    )
+    box = """struct(cube, struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low,
+                    struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high, min(struct(x, y, z)) AS site) AS box"""
     placed = sites.withColumns({"cube": _cube(side), "parent": _cube(side * _SPLIT)})
-    return placed.groupBy("parent", "cube").agg(box.alias("box")).drop("cube")
-
+    return placed.groupBy("parent", "cube").agg(F.expr(box)).drop("cube")
 
-def _to_box(box: Column) -> Column:
-    """No site in `box` is nearer to the row's point than this."""
-    return F.sqrt(reduce(add, (squared_gap(F.col(axis), box.low[axis], box.high[axis]) for axis in _AXES)))
 
-
-def _to_some_site(boxes: Column) -> Column:
-    """A site in `boxes` is this near to the row's point."""
-    squared = F.transform(boxes, lambda box: reduce(add, (F.pow(F.col(axis) - box.site[axis], 2) for axis in _AXES)))
-    return F.sqrt(F.array_min(squared))
-
-
-def _cubes_within(boxes: Column, bound: Column) -> Column:
-    return F.explode(let(bound + _SLACK, lambda limit: F.filter(boxes, lambda box: _to_box(box) <= limit))["cube"])
+def _cubes_in_bound(searches: DataFrame) -> DataFrame:
+    """One row per `cube` of a search's `boxes` that may hold a site no farther than its `bound`."""
+    close = f"filter(boxes, box -> {_TO_BOX} <= bound + {_SLACK}D)"
+    return searches.withColumn("cube", F.expr(f"explode({close}.cube)")).drop("boxes", "bound")
 
 
 def _cube_counts(sites: DataFrame, widest: float) -> dict[float, int]:
     """The number of occupied cubes by side, from `widest` down to the first side without a crowded one."""
     sides = [widest / _SPLIT**level for level in range(_LEVELS)]
     levels = (
-        sites.withColumn("side", F.explode(F.lit(sides)))
-        .groupBy("side", _cube(F.col("side")))
+        sites.withColumn("side", F.explode(F.lit(np.array(sides))))
+        .groupBy("side", _cube("side"))
         .count()
         .groupBy("side")
         .agg(F.count("*").alias("cubes"), F.max("count").alias("fullest"))
@@ -110,22 +106,19 @@ def _descend(searches: DataFrame, keys: Sequence[str], sites: DataFrame, counts:
     sides = list(counts)
     for side in sides[1:]:
         children = _boxes(sites, side).groupBy(F.col("parent").alias("cube")).agg(F.collect_list("box").alias("boxes"))
-        searches = (
-            searches.join(_broadcast_if_few(children, counts[side]), "cube")
-            .withColumn("bound", F.min(_to_some_site(F.col("boxes"))).over(Window.partitionBy(*keys)))
-            .withColumn("cube", _cubes_within(F.col("boxes"), F.col("bound")))
-            .drop("boxes", "bound")
-        )
+        searches = searches.join(_broadcast_if_few(children, counts[side]), "cube")
+        bound = F.min(F.expr(_TO_SOME_SITE)).over(Window.partitionBy(*keys))
+        searches = _cubes_in_bound(searches.withColumn("bound", bound))
     leaves = _site_columns(sites.withColumn("cube", _cube(sides[-1])))
     return _with_distance(searches.join(_broadcast_if_few(leaves, counts[sides[-1]] * SITES_PER_CUBE), "cube"))
 
 
 def _site_columns(sites: DataFrame) -> DataFrame:
-    return sites.select("cube", "site_id", F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat"))
+    return sites.selectExpr("cube", "site_id", "lon AS site_lon", "lat AS site_lat")
 
 
 def _with_distance(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("distance_m", distance_m(F.col("lon"), F.col("lat"), F.col("site_lon"), F.col("site_lat")))
+    return pairs.withColumn("distance_m", F.expr(distance_m("lon", "lat", "site_lon", "site_lat")))
 
 
 def _distinct_sites(rows: DataFrame, id_column: str) -> DataFrame:
@@ -142,12 +135,11 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
     counts = _cube_counts(sites, widest=2.0)
     top = min(side for side, cubes in counts.items() if cubes <= TOP_CUBES)
     top_boxes = _boxes(sites, top).agg(F.collect_list("box")).scalar()
-    searches = (
+    searches = _cubes_in_bound(
         _with_xyz(points.select(point_id, "lon", "lat"))
         .repartition(shuffle_partitions(points.sparkSession), point_id)
         .withColumn("boxes", top_boxes)
-        .withColumn("cube", _cubes_within(F.col("boxes"), _to_some_site(F.col("boxes"))))
-        .drop("boxes")
+        .withColumn("bound", once(F.expr(_TO_SOME_SITE)))
     )
     candidates = _descend(searches, [point_id], sites, {side: n for side, n in counts.items() if side <= top})
     nearest = candidates.groupBy(point_id).agg(F.min(F.struct("distance_m", "site_id")).alias("nearest"))
@@ -156,7 +148,7 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
 
 def _on_shared_grid(points: DataFrame, sites: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
     """Key both sides by `cube` so that every pair within `metres` shares exactly one."""
-    side, position = 2 * chord(metres) + 4 * _SLACK, F.struct(*_AXES)
+    side, position = 2 * chord(metres) + 4 * _SLACK, "struct(x, y, z)"
     near = _in_cubes_near(_with_xyz(sites), position, position, chord(metres), side)
     return _with_xyz(points).withColumn("cube", _cube(side)), near
 
@@ -190,15 +182,13 @@ def with_cluster(points: DataFrame, point_id: str, metres: float) -> DataFrame:
     reach = chord(metres)
     side = 0.999 * reach / math.sqrt(3)
     sites = _distinct_sites(points, point_id)
-    box = F.col("box")
-    neighbours = _in_cubes_near(_boxes(sites, side).select("box"), box.low, box.high, reach, side * _SPLIT)
+    neighbours = _in_cubes_near(_boxes(sites, side).select("box"), "box.low", "box.high", reach, side * _SPLIT)
     searches = (
         sites.withColumnRenamed("site_id", "origin")
         .withColumns({"home": _cube(side), "cube": _cube(side * _SPLIT)})
         .join(neighbours, "cube")
-        .where((F.col("home") < box["cube"]) & (_to_box(box) <= reach + _SLACK))
-        .withColumns({"cube": box["cube"], "neighbour": box["cube"]})
-        .drop("box")
+        .where(f"home < box.cube AND {_TO_BOX} <= {reach + _SLACK}D")
+        .selectExpr("* EXCEPT (cube, box)", "box.cube", "box.cube AS neighbour")
     )
     links = _descend(searches, ["origin", "neighbour"], sites, _cube_counts(sites, side))
     components = connected_components(

@@ -5,7 +5,7 @@ Most jobs need none of this: they aggregate by the key first, which shrinks a ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import bin_start, micros
@@ -31,7 +31,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str, salts: int = STREAM_SALTS
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, how: str, salts: int = STREAM_SALTS
 ) -> DataFrame:
     """An inner or left shuffle join that splits the hot keys of `left` over many tasks.
 

@@ -30,12 +30,11 @@ def flatten_hierarchy(tables: Tables) -> DataFrame:
 
 def meter_context(tables: Tables) -> DataFrame:
     """The flattened hierarchy with each meter's map cell at every level."""
-    lon, lat = F.col("mtr_longitude"), F.col("mtr_latitude")
     levels = {f"mtr_cell_{level}": level for level in CELL_SPACING}
     return (
         flatten_hierarchy(tables)
-        .withColumns({name: cell_of(lon, lat, level) for name, level in levels.items()})
-        .withColumns({name: cell_id(F.col(name), level) for name, level in levels.items()})
+        .withColumns({name: cell_of("mtr_longitude", "mtr_latitude", level) for name, level in levels.items()})
+        .withColumns({name: cell_id(name, level) for name, level in levels.items()})
     )
 
 

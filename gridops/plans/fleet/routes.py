@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.common import array_mean, let, once, record
-from gridops.functions.geo import coordinates, extent, segments, squared_distance_to_segment, squared_gap
+from gridops.functions.common import once
+from gridops.functions.geo import bounds, densify, mean_point, segments, squared_distance_to_segment, squared_gap
 from gridops.operators.skew import lookup
 from gridops.plans.fleet.events import positioned
 from gridops.session import cached, checkpoint, output_folder
@@ -17,7 +17,7 @@ OFF_ROUTE_DEGREES = 0.001
 # A truck's id is this prefix followed by the id of its route.
 TRUCK_PREFIX = "Truck"
 
-_SEGMENTS_PER_LEG = 16
+_LEG_SEGMENTS = 16
 
 
 def _point_rows(routes: DataFrame, *columns: Column | str) -> DataFrame:
@@ -43,22 +43,6 @@ def route_files_load(
     return points.read()
 
 
-def densify(points: Column, max_length: float) -> Column:
-    """The same line with each segment cut into equal pieces no longer than `max_length`."""
-
-    def cut(segment: Column) -> Column:
-        dx, dy = segment.x2 - segment.x1, segment.y2 - segment.y1
-
-        def piece_starts(pieces: Column) -> Column:
-            steps = F.sequence(F.lit(0), pieces - 1)
-            return F.transform(steps, lambda i: F.array(segment.x1 + dx * i / pieces, segment.y1 + dy * i / pieces))
-
-        # The allowance keeps a length of exactly n pieces from being rounded up to n + 1.
-        return let(F.greatest(F.ceil(F.sqrt(dx * dx + dy * dy) / max_length - 1e-9), F.lit(1)), piece_starts)
-
-    return F.concat(F.flatten(F.transform(segments(points), cut)), F.slice(points, -1, 1))
-
-
 def route_densify(
     spark: SparkSession, data_dir: str, *, max_degrees: float = MAX_SEGMENT_DEGREES, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,31 +52,23 @@ def route_densify(
     """
     if max_degrees <= 0:
         raise ValueError("the greatest segment length must be positive")
-    centre = F.array(*(array_mean(coordinates(F.col("points"), axis)) for axis in (0, 1)))
-    dense = (
-        current_routes(parse_route_files(Tables(spark, data_dir).spread("route_files")))
-        .select(
-            "route_id",
-            F.coalesce("centroid_coordinates", centre).alias("centroid_coordinates"),
-            once(densify(F.col("points"), max_degrees)).alias("dense"),
-        )
-        .select("route_id", "centroid_coordinates", F.col("dense").alias("points"), F.size("dense").alias("total_points"))
-    )
+    routes = current_routes(parse_route_files(Tables(spark, data_dir).spread("route_files")))
+    dense = routes.selectExpr(
+        "route_id",
+        f"coalesce(centroid_coordinates, {mean_point('points')}) AS centroid_coordinates",
+        f"{densify('points', max_degrees)} AS points",
+    ).withColumn("total_points", F.size("points"))
     table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'routes')}/dense_routes")
     table.replace(dense, file_format="json")
     return _point_rows(spark.read.schema(dense.schema).json(table.current_folder()), "total_points")
 
 
-def _legs(points: Column) -> Column:
-    """A line as runs of a few segments, each with its bounding box. A lone point is a segment of no length."""
-    padded = F.when(F.size(points) > 1, points).otherwise(F.concat(points, points))
-
-    def leg(part: Column) -> Column:
-        (x_low, x_high), (y_low, y_high) = extent(part, 0), extent(part, 1)
-        return record(x_low=x_low, x_high=x_high, y_low=y_low, y_high=y_high, segments=segments(part))
-
-    firsts = F.sequence(F.lit(1), F.size(padded) - 1, F.lit(_SEGMENTS_PER_LEG))
-    return F.transform(firsts, lambda first: let(F.slice(padded, first, _SEGMENTS_PER_LEG + 1), leg))
+def _with_legs(routes: DataFrame) -> DataFrame:
+    """Replace `points` by `legs`: runs of a few segments, each with its box. A lone point is a segment of no length."""
+    runs = f"transform(sequence(1, size(points) - 1, {_LEG_SEGMENTS}), i -> slice(points, i, {_LEG_SEGMENTS + 1}))"
+    legs = f"transform({runs}, run -> struct(run[0] AS start, {bounds('run')} AS box, {segments('run')} AS segments))"
+    padded = routes.withColumn("points", F.expr("if(size(points) > 1, points, points || points)"))
+    return padded.selectExpr("* EXCEPT (points)", f"{legs} AS legs")
 
 
 def _deviations(events: DataFrame) -> DataFrame:
@@ -100,27 +76,27 @@ def _deviations(events: DataFrame) -> DataFrame:
 
     The nearest start of a leg bounds that distance, so only the legs whose box is as near are measured.
     """
-    x, y, leg = F.col("lat"), F.col("lon"), F.col("leg")
-    to_starts = F.transform("legs", lambda each: F.pow(x - each.segments[0].x1, 2) + F.pow(y - each.segments[0].y1, 2))
+    to_nearest_start = "array_min(transform(legs, leg -> pow(lat - leg.start[0], 2) + pow(lon - leg.start[1], 2)))"
+    to_box = f"{squared_gap('lat', 'box.x_low', 'box.x_high')} + {squared_gap('lon', 'box.y_low', 'box.y_high')}"
     return (
-        events.withColumn("bound", once(F.array_min(to_starts)))
-        .withColumn("leg", F.explode("legs"))
-        .where(squared_gap(x, leg.x_low, leg.x_high) + squared_gap(y, leg.y_low, leg.y_high) <= F.col("bound"))
-        .withColumn("segment", F.explode(leg.segments))
-        .groupBy("telemetry_id", "vehicle_id", "route_id", x, y)
-        .agg(F.sqrt(F.min(squared_distance_to_segment(x, y, F.col("segment")))).alias("deviation"))
+        events.withColumn("bound", once(F.expr(to_nearest_start)))
+        .select("*", F.inline("legs"))
+        .where(f"{to_box} <= bound")
+        .withColumn("segment", F.explode("segments"))
+        .groupBy("telemetry_id", "vehicle_id", "route_id", "lat", "lon")
+        .agg(F.expr(f"sqrt(min({squared_distance_to_segment('lat', 'lon', 'segment')})) AS deviation"))
     )
 
 
 def route_deviation(spark: SparkSession, data_dir: str, *, off_route_degrees: float = OFF_ROUTE_DEGREES) -> DataFrame:
     """How far, in degrees, each truck strays from its planned route, and how often it is off it."""
     tables = Tables(spark, data_dir)
-    routes = checkpoint(
+    driven = (
         current_routes(parse_route_files(tables.spread("route_files")))
-        .withColumn("vehicle_id", F.concat(F.lit(TRUCK_PREFIX), "route_id"))
+        .select(F.concat(F.lit(TRUCK_PREFIX), "route_id").alias("vehicle_id"), "route_id", "points")
         .join(tables["vehicle_telemetry"].select("vehicle_id").distinct(), "vehicle_id")
-        .select("vehicle_id", "route_id", _legs(F.col("points")).alias("legs"))
     )
+    routes = checkpoint(_with_legs(driven))
     events = positioned(tables["vehicle_telemetry"].select("telemetry_id", "vehicle_id", "lat", "lon")).distinct()
     deviation = F.col("deviation")
     return (

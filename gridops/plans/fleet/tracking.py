@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, is_selected
-from gridops.functions.geo import distance_m, path_length_m
+from gridops.functions.geo import path_length_m
 from gridops.operators.skew import with_time_slice
 from gridops.plans.fleet.events import EVENT_ORDER, first_driver, latest_events, positioned, with_numbers
 from gridops.sources.tables import Tables
@@ -67,7 +67,7 @@ def vehicle_tracks(
 ) -> DataFrame:
     """Each journey's recent positions as an ordered line with its length, for the map and for playback.
 
-    A track is built and measured in time slices, side by side; one task only joins the finished pieces.
+    A track is sorted in time slices, side by side; one task only joins the finished pieces.
     It ends up in one row, so `span` should be short enough for that.
     """
     journey = ["vehicle_id", "journey_id"]
@@ -81,24 +81,16 @@ def vehicle_tracks(
             F.max("event_time").alias("end_time"),
             F.transform(F.sort_array(fixes), lambda fix: F.array(fix.lon, fix.lat)).alias("points"),
         )
-        .withColumn("length_m", path_length_m(F.col("points")))
     )
-
-    def joint_m(piece, index):
-        start, end = F.element_at(F.get("pieces", index - 1), -1), piece[0]
-        return F.coalesce(distance_m(start[0], start[1], end[0], end[1]), F.lit(0.0))
-
     return (
         pieces.groupBy(*journey)
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum(F.size("points")).cast("int").alias("point_count"),
-            F.sort_array(F.collect_list(F.struct("time_slice", "points")))["points"].alias("pieces"),
-            F.sum("length_m").alias("length_m"),
+            F.flatten(F.sort_array(F.collect_list(F.struct("time_slice", "points")))["points"]).alias("points"),
         )
-        .withColumn("length_m", F.aggregate(F.transform("pieces", joint_m), "length_m", lambda a, b: a + b))
-        .select(*journey, "start_time", "end_time", "point_count", F.flatten("pieces").alias("points"), "length_m")
+        .withColumn("length_m", F.expr(path_length_m("points")))
     )
 
 

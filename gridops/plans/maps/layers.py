@@ -37,21 +37,21 @@ def service_area_cells(
         .where(F.col("lost") >= F.coalesce("powered", "lost"))
         .select("meter_id", F.lit("outage").alias("cell_status"))
     )
-    cell = F.col("cell")
     return (
         meters_with(tables, "longitude", "latitude")
         .join(in_outage, "meter_id", "left")
         .fillna({"cell_status": "healthy"})
-        .withColumn("cell", cell_of(F.col("longitude"), F.col("latitude"), level))
-        .groupBy(cell, "cell_status")
+        .withColumn("cell", cell_of("longitude", "latitude", level))
+        .groupBy("cell", "cell_status")
         .agg(F.count("*").alias("meter_count"))
-        .select(cell_id(cell, level).alias("cell_id"), "cell_status", "meter_count", cell_outline(cell, level).alias("polygon"))
+        .withColumns({"cell_id": cell_id("cell", level), "polygon": cell_outline("cell", level)})
+        .select("cell_id", "cell_status", "meter_count", "polygon")
     )
 
 
 def measured_lines(parsed_files: DataFrame) -> DataFrame:
     """The line parts of parsed line files, each with its great-circle `length_m`."""
-    return line_parts(parsed_files).withColumn("length_m", path_length_m(F.col("points")))
+    return line_parts(parsed_files).withColumn("length_m", F.expr(path_length_m("points")))
 
 
 def transmission_lines_load(

@@ -96,14 +96,14 @@ def _last_heard(readings: DataFrame, tables: Tables, now: datetime, level: int)
             "meter_id",
             "last_seen",
             minute_boundaries("last_seen", now).alias("minutes_since_last"),
-            cell_of(F.col("longitude"), F.col("latitude"), level).alias("cell"),
+            cell_of("longitude", "latitude", level).alias("cell"),
         )
     )
 
 
 def _cell_columns(level: int) -> list[Column]:
-    lon, lat = cell_centre(F.col("cell"), level)
-    return [cell_id(F.col("cell"), level).alias("cell_id"), lon.alias("cell_longitude"), lat.alias("cell_latitude")]
+    lon, lat = cell_centre("cell", level)
+    return [cell_id("cell", level).alias("cell_id"), lon.alias("cell_longitude"), lat.alias("cell_latitude")]
 
 
 def cell_status_tile(readings: DataFrame, tables: Tables, now: datetime, level: int = COARSE_LEVEL) -> DataFrame:

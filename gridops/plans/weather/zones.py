@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import once
-from gridops.functions.geo import close_ring, extent
-from gridops.functions.hexgrid import FINE_LEVEL, cell_id, cells_inside
+from gridops.functions.geo import bounds, close_ring
+from gridops.functions.hexgrid import FINE_LEVEL, cell_ids_inside
 from gridops.functions.timestamps import parse_iso_time
 from gridops.sources.tables import Tables
 
@@ -25,18 +25,18 @@ def rain_zones(frames: DataFrame) -> DataFrame:
 
     It has `zone_index`, `intensity_level`, `rain_rate`, `color` and the closed `ring`.
     """
-    outline = F.get("feature.geom.coordinates", 0)
+    outline = "get(feature.geom.coordinates, 0)"
     others = [name for name in frames.columns if name != "features"]
     return (
         frames.select(*others, F.posexplode("features").alias("zone_index", "feature"))
-        .where(F.size(outline) >= 3)
-        .select(
+        .where(f"size({outline}) >= 3")
+        .selectExpr(
             *others,
             "zone_index",
             "feature.props.intensity_level",
-            F.col("feature.props.rainfall_rate_mm_per_hour").alias("rain_rate"),
+            "feature.props.rainfall_rate_mm_per_hour AS rain_rate",
             "feature.props.color",
-            close_ring(outline).alias("ring"),
+            f"{close_ring(outline)} AS ring",
         )
     )
 
@@ -69,21 +69,18 @@ def latest_storm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_zone_cell_cover(spark: SparkSession, data_dir: str, *, level: int = FINE_LEVEL) -> DataFrame:
     """Every rain zone's bounding box and the map cells whose centre it covers, to lay storms over cell maps."""
     frames = Tables(spark, data_dir).spread("weather_frames").select("frame_id", "features")
-    ring = F.col("ring")
-    (west, east), (south, north) = extent(ring, 0), extent(ring, 1)
     return (
-        rain_zones(frames)
-        .select("frame_id", "zone_index", "ring")
-        .dropDuplicates(["frame_id", "zone_index"])
-        .withColumn("cell_ids", once(F.transform(cells_inside(ring, level), lambda cell: cell_id(cell, level))))
-        .select(
+        rain_zones(frames.dropDuplicates(["frame_id"]))
+        .withColumn("box", F.expr(bounds("ring")))
+        .withColumn("cell_ids", once(cell_ids_inside("ring", level)))
+        .selectExpr(
             "frame_id",
             "zone_index",
-            west.alias("min_lon"),
-            east.alias("max_lon"),
-            south.alias("min_lat"),
-            north.alias("max_lat"),
-            F.size("cell_ids").alias("cell_count"),
+            "box.x_low AS min_lon",
+            "box.x_high AS max_lon",
+            "box.y_low AS min_lat",
+            "box.y_high AS max_lat",
+            "size(cell_ids) AS cell_count",
             "cell_ids",
         )
     )

@@ -14,7 +14,7 @@ from gridops.functions.common import once
 from gridops.functions.lenient_json import parse_object, variant_text
 from gridops.functions.timestamps import parse_iso_time
 from gridops.sources.schemas import (
-    ALERT_PAYLOAD,
+    ANY_PAYLOAD,
     DOUBLE,
     FRAME_CONTENT,
     INT,
@@ -39,7 +39,7 @@ _RADAR_NAMES = {
 
 
 def _parsed(bus: DataFrame, topic: str, schema: StructType) -> DataFrame:
-    return bus.where(F.col("topic") == topic).withColumn("message", once(parse_object(F.col("body"), schema)))
+    return bus.where(F.col("topic") == topic).withColumn("message", once(parse_object("body", schema)))
 
 
 def _reject_reason(**faults: Column) -> Column:
@@ -52,9 +52,8 @@ def _is_blank(name: str) -> Column:
     return F.coalesce(name, F.lit("")) == ""
 
 
-def parse_meter_messages(bus: DataFrame, payload: Mapping[str, DataType] | None = None) -> DataFrame:
+def parse_meter_messages(bus: DataFrame, payload: Mapping[str, DataType] = ANY_PAYLOAD) -> DataFrame:
     """Flatten meter envelopes of all four types. A `payload` narrows the fields that are parsed."""
-    payload = ALERT_PAYLOAD | READING_PAYLOAD if payload is None else payload
     telemetry = struct(meter_id=STRING, timestamp=STRING, message_type=STRING, **payload)
     return (
         _parsed(bus, "meter", struct(messageId=STRING, source=STRING, telemetry=telemetry))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gridops.functions.common import let, once
+from gridops.functions.common import once
 from gridops.functions.lenient_json import RawJson, decode_json_string, parse_array, parse_object
 from gridops.operators.ordering import latest_per_key
 from gridops.sources.schemas import DOUBLE, LONG, POINTS, STRING, struct
@@ -31,8 +31,8 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def parse_route_files(files: DataFrame) -> DataFrame:
     """Each file's routes as `content`. A file is an array of routes, or a JSON string that holds one."""
-    routes = let(decode_json_string(F.col("file_text")), lambda text: parse_array(text, _ROUTE))
-    return files.select("file_name", once(routes).alias("content"))
+    decoded = files.withColumn("file_text", decode_json_string("file_text"))
+    return decoded.select("file_name", once(parse_array("file_text", _ROUTE)).alias("content"))
 
 
 def current_routes(parsed: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def current_routes(parsed: DataFrame) -> DataFrame:
 
 def parse_line_files(files: DataFrame) -> DataFrame:
     """Each GeoJSON file's features as `content`."""
-    features = parse_object(F.col("file_text"), _LINE_COLLECTION)["features"]
+    features = parse_object("file_text", _LINE_COLLECTION)["features"]
     return files.select("file_name", once(features).alias("content"))
 
 

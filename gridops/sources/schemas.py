@@ -195,6 +195,7 @@ PAYLOADS: dict[str, dict[str, DataType]] = {
 }
 
 ALERT_PAYLOAD = PAYLOADS[LAST_GASP] | PAYLOADS[BATTERY_WARNING] | PAYLOADS[OUTAGE_GASP]
+ANY_PAYLOAD = ALERT_PAYLOAD | READING_PAYLOAD
 
 METER_ALERTS = struct(
     alert_id=LONG,

@@ -21,7 +21,7 @@ def _new_ids(messages: DataFrame) -> DataFrame:
     are the same batch.
     """
     ids = [
-        F.when(F.col("topic") == topic, parse_object(F.col("body"), struct(**{field: STRING}))[field])
+        F.when(F.col("topic") == topic, parse_object("body", struct(**{field: STRING}))[field])
         for topic, field in MESSAGE_ID_FIELDS.items()
     ]
     return (

@@ -5,12 +5,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridops.functions.common import fields_of
 from gridops.sources.bus import parse_meter_messages, parse_vehicle_messages, parse_weather_messages
-from gridops.sources.schemas import BUS_MESSAGES, PAYLOADS
+from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, PAYLOADS, struct
 from gridops.streaming.job import StreamJob, StreamOptions
 
 TIRES = ("1", "2", "3", "4", "5", "6")
 
+_MAIN_METER_FIELDS = (
+    "active_power_kw",
+    "energy_net_kwh",
+    "thd_current_percent",
+    "battery_voltage",
+    "power_outage",
+    "alert_code",
+    "error_codes",
+    "outage_id",
+)
+
 
 def _bodies_of_rejected(messages: DataFrame) -> DataFrame:
     """Let go of the raw text of good messages before a batch is cached."""
@@ -30,21 +42,31 @@ def _stacked(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def _meter_tables(messages: DataFrame) -> dict[str, DataFrame]:
-    accepted = _accepted(messages)
-    delivery = ["bus_offset", "message_id", "source_system", "enqueued_time", "processed_time"]
-
-    def of_type(message_type: str) -> DataFrame:
+def _typed_messages(accepted: DataFrame, message_type: str) -> DataFrame:
+    """The messages of one type with that type's fields. Fields of other types are kept as JSON in `stray_fields`."""
+    own = PAYLOADS[message_type]
+    stray = [name for name in ANY_PAYLOAD if name not in own]
+    return accepted.where(F.col("message_type") == message_type).selectExpr(
+        "bus_offset",
+        "message_id",
+        "source_system",
+        "meter_id",
+        "event_time",
+        "enqueued_time",
+        "processed_time",
         # A few fields are decimal in readings and whole numbers in alerts.
-        fields = [f"try_cast({name} AS {kind.simpleString()}) AS {name}" for name, kind in PAYLOADS[message_type].items()]
-        return accepted.where(F.col("message_type") == message_type).selectExpr(*delivery, "meter_id", "event_time", *fields)
+        *(f"try_cast({name} AS {kind.simpleString()}) AS {name}" for name, kind in own.items()),
+        f"if({' IS NULL AND '.join(stray)} IS NULL, NULL, to_json(struct({', '.join(stray)}))) AS stray_fields",
+    )
+
 
-    counts = messages.agg(
-        F.count("*").alias("total"),
-        F.count_if(F.isnull("reject_reason")).alias("accepted"),
-        F.count("reject_reason").alias("rejected"),
+def _meter_tables(messages: DataFrame) -> dict[str, DataFrame]:
+    counts = messages.selectExpr(
+        "count(*) AS total", "count_if(reject_reason IS NULL) AS accepted", "count(reject_reason) AS rejected"
     )
-    return {name: of_type(name) for name in PAYLOADS} | {"meter_quarantine": _rejected(messages), "meter_batches": counts}
+    accepted = _accepted(messages)
+    typed = {name: _typed_messages(accepted, name) for name in PAYLOADS}
+    return typed | {"meter_quarantine": _rejected(messages), "meter_batches": counts}
 
 
 def meter_stream_ingest(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
@@ -55,22 +77,15 @@ def meter_stream_ingest(spark: SparkSession, data_dir: str, *, stream: StreamOpt
     """
     job = StreamJob(spark, data_dir, "meter-ingest", stream)
     tables = job.fan_out(_bodies_of_rejected(parse_meter_messages(job.bus())), _meter_tables)
-    destinations = {name: tables[name] for name in PAYLOADS} | {"quarantine": tables["meter_quarantine"]}
-    return _stacked(*(rows.withColumn("destination", F.lit(name)) for name, rows in destinations.items())).select(
-        "bus_offset",
-        "destination",
-        "reject_reason",
-        "message_id",
-        "meter_id",
-        "event_time",
-        "active_power_kw",
-        "energy_net_kwh",
-        "thd_current_percent",
-        "battery_voltage",
-        "power_outage",
-        "alert_code",
-        "error_codes",
-        "outage_id",
+
+    def delivered(message_type: str) -> DataFrame:
+        stray = struct(**{name: ANY_PAYLOAD[name] for name in _MAIN_METER_FIELDS if name not in PAYLOADS[message_type]})
+        destination = F.lit(message_type).alias("destination")
+        return tables[message_type].select("*", destination, fields_of(F.from_json("stray_fields", stray)))
+
+    quarantined = tables["meter_quarantine"].withColumn("destination", F.lit("quarantine"))
+    return _stacked(*map(delivered, PAYLOADS), quarantined).select(
+        "bus_offset", "destination", "reject_reason", "message_id", "meter_id", "event_time", *_MAIN_METER_FIELDS
     )
 
 

@@ -217,7 +217,7 @@ def _bus(rng):
             "interval_reading": {name: _json_number(rng) for name in METRICS} | {"power_outage": rng.choice([True, False, "no"])},
             "last_gasp": {"alert_code": "FAIL", "error_codes": rng.choice([[], [4, 4], None, "none"])},
             "battery_warning": {"alert_code": "LOW", "battery_voltage": _json_number(rng)},
-            "outage_last_gasp": {"outage_id": _maybe(rng, "O1")},
+            "outage_last_gasp": {"outage_id": _maybe(rng, "O1"), "power_outage": _maybe(rng, True, 0.7)},
         }.get(kind, {})
         sender = {"meter_id": rng.choice([*_SENDERS, "newcomer", "", None]), "timestamp": _unreliable_time_text(rng, time)}
         telemetry = _maybe(rng, {"größe": "x" * 50, **fields, **sender, "message_type": kind}, 0.05)

@@ -68,7 +68,7 @@ def test_only_one_complete_object_is_parsed(apply):
     whole = [" {} ", '{"a": 1}\n']
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", "null", "", None]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
-    assert apply(lambda text: parse_object(text, struct(a=INT)).isNotNull(), expected) == expected
+    assert apply(lambda _: parse_object("value", struct(a=INT)).isNotNull(), expected) == expected
 
 
 def test_wrongly_typed_field_is_null_and_spoils_no_other(apply):
@@ -102,9 +102,9 @@ def test_wrongly_typed_field_is_null_and_spoils_no_other(apply):
     ]
     blank = dict.fromkeys(fields.names) | {"last": 1}
     expected = {json.dumps({"in": {name: sent, "last": 1}}): blank | {name: read} for name, sent, read in cases}
-    assert apply(lambda text: parse_object(text, struct(**{"in": fields}))["in"], expected) == expected
+    assert apply(lambda _: parse_object("value", struct(**{"in": fields}))["in"], expected) == expected
 
 
 def test_great_circle_distances(apply):
-    metres = apply(lambda lon: geo.distance_m(F.lit(179.5), F.lit(0.0), lon, F.lit(0.0)), [179.5, -179.5, -0.5])
+    metres = apply(lambda _: F.expr(geo.distance_m("179.5", "0", "value", "0")), [179.5, -179.5, -0.5])
     assert list(metres.values()) == pytest.approx([0, 111195.08, 20015114.44])
