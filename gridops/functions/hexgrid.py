@@ -73,8 +73,10 @@ def cell_ids_inside(ring: str, level: int) -> Column:
     """
     width, height = _spacing(level)
     y = f"({height} * r)"
-    cuts = f"sort_array(transform(filter(edges, e -> {straddles('e', y)}), e -> ceil({x_at('e', y)} / {width} - r / 2)))"
-    between = "flatten(transform(cuts, (q, i) -> if(i % 2 = 0 AND q < cuts[i + 1], sequence(q, cuts[i + 1] - 1), array())))"
+    first_q_past_edge = f"ceil({x_at('e', y)} / {width} - r / 2)"
+    cuts = f"sort_array(transform(filter(edges, e -> {straddles('e', y)}), e -> {first_q_past_edge}))"
+    span = "if(i % 2 = 0 AND q < cuts[i + 1], sequence(q, cuts[i + 1] - 1), array())"
+    between = f"flatten(transform(cuts, (q, i) -> {span}))"
     in_row = f"transform(transform(array({cuts}), cuts -> {between})[0], q -> struct(q, r))"
     rows = f"sequence(floor(array_min(edges.y1) / {height}), ceil(array_max(edges.y1) / {height}))"
     cells = f"transform(array({segments(ring)}), edges -> flatten(transform({rows}, r -> {in_row})))[0]"

@@ -81,5 +81,6 @@ def _narrow(document: str, path: tuple[str, ...], target: DataType) -> str:
         case StringType() if not isinstance(target, RawJson):
             as_variant = "".join(f"struct<{name}:" for name in path) + "variant" + ">" * len(path)
             sent = ".".join((_from_json(document, as_variant), *path))
-            return f"if({value} RLIKE {_COULD_BE_NO_STRING}, if(schema_of_variant({sent}) = 'STRING', {value}, NULL), {value})"
+            checked = f"if(schema_of_variant({sent}) = 'STRING', {value}, NULL)"
+            return f"if({value} RLIKE {_COULD_BE_NO_STRING}, {checked}, {value})"
     return value

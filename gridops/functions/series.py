@@ -40,8 +40,11 @@ def _apply(function: Callable[[pa.StructArray], dict], argument: Column, fields:
     """Run `function` on blocks of rows, which bounds the matrices, and return its `fields` as a struct."""
 
     def in_blocks(rows: pa.Array) -> pa.Array:
-        results = (function(rows[start : start + _SERIES_PER_BLOCK]) for start in range(0, len(rows), _SERIES_PER_BLOCK))
-        return pa.concat_arrays([pa.StructArray.from_arrays([r[name] for name in fields], list(fields)) for r in results])
+        blocks = []
+        for start in range(0, len(rows), _SERIES_PER_BLOCK):
+            result = function(rows.slice(start, _SERIES_PER_BLOCK))
+            blocks.append(pa.StructArray.from_arrays([result[name] for name in fields], list(fields)))
+        return pa.concat_arrays(blocks)
 
     in_blocks.__name__ = function.__name__
     return F.arrow_udf(in_blocks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))(argument)
@@ -126,7 +129,10 @@ def decompose(series: Column, period: int | None, parts: Sequence[str] = tuple(_
     def split(rows: pa.StructArray) -> dict:
         matrix, lengths = to_matrix(rows.field("values"))
         rest = detrended(np.nan_to_num(matrix), lengths)
-        periods = dominant_period(without_spikes(rest, lengths), lengths) if period is None else np.full(len(rows), period)
+        if period is None:
+            periods = dominant_period(without_spikes(rest, lengths), lengths)
+        else:
+            periods = np.full(len(rows), period)
         residual = rest - phase_means(rest, lengths, periods) if periods.any() else rest
         low, high = percentiles(residual, lengths, 0.1, 0.9)
         margin = FENCE_FACTOR * (high - low) + TOLERANCE
@@ -139,4 +145,5 @@ def decompose(series: Column, period: int | None, parts: Sequence[str] = tuple(_
         header = {"first_bin": rows.field("first_bin"), "period": periods.astype(np.int32)}
         return header | {name: to_lists(arrays[name], lengths) for name in parts}
 
-    return _apply(split, series, {"first_bin": "bigint", "period": "int"} | {name: f"array<{_PARTS[name]}>" for name in parts})
+    fields = {"first_bin": "bigint", "period": "int"} | {name: f"array<{_PARTS[name]}>" for name in parts}
+    return _apply(split, series, fields)

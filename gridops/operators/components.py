@@ -42,4 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least = checkpoint(local.groupBy("node").agg(F.min("root").alias("least")))
     between_roots = local.join(least, "node").where("root != least").select("root", "least").toDF("a", "b")
     merged = connected_components(between_roots).withColumnRenamed("node", "least")
-    return checkpoint(least.join(merged, "least", "left").select("node", F.coalesce("component", "least").alias("component")))
+    component = F.coalesce("component", "least").alias("component")
+    return checkpoint(least.join(merged, "least", "left").select("node", component))

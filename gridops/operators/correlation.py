@@ -1,17 +1,22 @@
 """Pearson correlation between the series of a group. The `points` of all series must share one axis."""
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.matrices import TOLERANCE, on_axis
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES_PER_BLOCK = 256
 
 _CELLS_AT_ONCE = 2**18
+_PAIR_FIELDS = {"group": "string", "a": "string", "b": "string", "shared_bins": "int", "coefficient": "double"}
 
 
 def correlate_few(series: DataFrame, group: str, member: str) -> DataFrame:
@@ -20,88 +25,88 @@ def correlate_few(series: DataFrame, group: str, member: str) -> DataFrame:
     A group is handled as one row, so this is for groups of a fixed small size, such as a meter's metrics.
     The result has `group`, `member`, `other` and `coefficient`, which is null for a constant series.
     """
-
-    @F.arrow_udf("array<array<double>>")
-    def upper_triangles(groups: pa.Array) -> pa.Array:
-        sizes = groups.value_lengths().to_numpy()
-        upper = {size: np.triu_indices(size) for size in set(sizes)}
-        triangles = []
-        for start in range(0, len(groups), SERIES_PER_BLOCK):
-            block = slice(start, start + SERIES_PER_BLOCK)
-            matrix, lengths, _ = on_axis(groups[block].flatten())
-            matrix = np.nan_to_num(matrix[:, : lengths.max()])
-            centred = matrix - matrix.mean(axis=1, keepdims=True)
-            scale = np.where(np.ptp(matrix, axis=1) > TOLERANCE, np.linalg.norm(centred, axis=1), np.nan)
-            for unit in np.split(centred / scale[:, None], sizes[block].cumsum()[:-1]):
-                triangles.append((unit @ unit.T)[upper[len(unit)]])
-        coefficients = pa.array(np.concatenate(triangles).clip(-1, 1), from_pandas=True)
-        row_lengths = np.repeat(sizes.cumsum(), sizes) - np.arange(sizes.sum())
-        rows = pa.ListArray.from_arrays(np.append(0, row_lengths.cumsum()), coefficients)
-        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), rows)
-
+    triangle = F.arrow_udf(_upper_triangles, "array<array<double>>")("members.points")
     return (
         series.groupBy(group)
         .agg(F.sort_array(F.collect_list(F.struct(member, "points"))).alias("members"))
-        .select(group, F.col("members")[member].alias("names"), upper_triangles("members.points").alias("triangle"))
-        .select(group, "names", F.posexplode_outer("triangle").alias("row", "coefficients"))
-        .select(group, "names", "row", F.posexplode("coefficients").alias("offset", "coefficient"))
-        .select(
-            group,
-            F.col("names")[F.col("row")].alias(member),
-            F.col("names")[F.col("row") + F.col("offset")].alias("other"),
-            "coefficient",
-        )
+        .select(group, F.col("members")[member].alias("names"), triangle.alias("triangle"))
+        .selectExpr(group, "names", "posexplode_outer(triangle) AS (row, coefficients)")
+        .selectExpr(group, "names", "row", "posexplode(coefficients) AS (offset, coefficient)")
+        .selectExpr(group, f"names[row] AS {member}", "names[row + offset] AS other", "coefficient")
     )
 
 
 def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: str) -> DataFrame:
     """Correlate the series of each group over the bins in which both have a value.
 
-    The result has `group`, `member_a`, `member_b`, `shared_bins` and `coefficient`, for pairs that share
+    The result has `group`, the members `a` and `b`, `shared_bins` and `coefficient`, for pairs that share
     a bin. Pairs are never joined or shuffled. A group is hashed into blocks, using the upper bound on its
     size in the column `group_size`, and a tile of two blocks is correlated at a time; so the work of a
     large group is spread over the cluster.
     """
-    fields = {group: "string", "member_a": "string", "member_b": "string", "shared_bins": "int", "coefficient": "double"}
-
-    def pairs_of(side: np.ndarray) -> np.ndarray:
-        """The pairs across a tile's two blocks (sides -1 and 1), or within its only one (side 0)."""
-        ends = np.array(np.triu_indices(len(side), 1))
-        return ends[:, side[ends].sum(axis=0) == 0]
-
-    def correlate(both: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        shared = ~np.isnan(both).any(axis=0)
-        count = shared.sum(axis=1, dtype=np.int32)
-        # Measured from a shared value, the other bins can be zeros without widening the range.
-        both = np.where(shared, both - np.take_along_axis(both, shared.argmax(axis=1)[None, :, None], axis=2), 0)
-        constant = (np.ptp(both, axis=2) <= TOLERANCE).any(axis=0)
-        x, y = shared * (both - both.sum(axis=2, keepdims=True) / np.maximum(count, 1)[:, None])
-        scale = np.where(constant, np.nan, np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)))
-        return count, pa.array((np.vecdot(x, y) / scale).clip(-1, 1), from_pandas=True)
-
-    def correlate_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = batch["tile"]
-            members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
-            starts, owner = sizes.cumsum() - sizes, np.repeat(np.arange(len(tiles)), sizes)
-            sides = members.field("side").to_numpy()
-            for chunk in np.unique(starts // SERIES_PER_BLOCK):
-                chosen = starts // SERIES_PER_BLOCK == chunk
-                pairs = np.hstack([at + pairs_of(sides[at : at + n]) for at, n in zip(starts[chosen], sizes[chosen])])
-                matrix, _, _ = on_axis(members.field("points")[pairs.min() : pairs.max() + 1])
-                for ends in np.array_split(pairs, pairs.shape[1] * matrix.shape[1] // _CELLS_AT_ONCE + 1, axis=1):
-                    names = [batch[group].take(owner[ends[0]]), *map(members.field(member).take, ends)]
-                    yield pa.record_batch([*names, *correlate(matrix[ends - pairs.min()])], names=list(fields))
-
     blocks = F.ceil(F.col(group_size) / SERIES_PER_BLOCK)
+    has_pairs = (F.size("tile") > 1) & (F.array_min("tile.side") == -F.array_max("tile.side"))
     return (
         series.withColumn("block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("side", F.signum(F.col("block") - F.col("partner")))
-        .groupBy(group, F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.sort_array(F.collect_list(F.struct(member, "side", "points"))).alias("tile"))
-        .select(group, "tile")
-        .where((F.size("tile") > 1) & (F.array_min("tile.side") == -F.array_max("tile.side")))
-        .mapInArrow(correlate_tiles, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+        .groupBy(F.col(group).alias("group"), F.least("block", "partner"), F.greatest("block", "partner"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.col(member).alias("name"), "side", "points"))).alias("tile"))
+        .select("group", "tile")
+        .where(has_pairs)
+        .mapInArrow(_correlate_tiles, ", ".join(f"{name} {kind}" for name, kind in _PAIR_FIELDS.items()))
         .where(F.col("shared_bins") > 0)
     )
+
+
+def _in_blocks(groups: pa.ListArray) -> Iterator[slice]:
+    """Cut a batch of groups into runs that hold about one block of series each."""
+    sizes = groups.value_lengths().to_numpy()
+    _, starts = np.unique((sizes.cumsum() - sizes) // SERIES_PER_BLOCK, return_index=True)
+    return map(slice, starts, [*starts[1:], len(groups)])
+
+
+def _upper_triangles(groups: pa.Array) -> pa.Array:
+    """Per group, the rows of its correlation matrix from the diagonal on."""
+    sizes = groups.value_lengths().to_numpy()
+    upper = {size: np.triu_indices(size) for size in set(sizes)}
+    triangles = []
+    for block in _in_blocks(groups):
+        matrix, lengths, _ = on_axis(groups[block].flatten())
+        matrix = np.nan_to_num(matrix[:, : lengths.max()])
+        centred = matrix - matrix.mean(axis=1, keepdims=True)
+        scale = np.where(np.ptp(matrix, axis=1) > TOLERANCE, np.linalg.norm(centred, axis=1), np.nan)
+        for unit in np.split(centred / scale[:, None], sizes[block].cumsum()[:-1]):
+            triangles.append((unit @ unit.T)[upper[len(unit)]])
+    coefficients = pa.array(np.concatenate(triangles).clip(-1, 1), from_pandas=True)
+    row_lengths = np.repeat(sizes.cumsum(), sizes) - np.arange(sizes.sum())
+    rows = pa.ListArray.from_arrays(np.append(0, row_lengths.cumsum()), coefficients)
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), rows)
+
+
+def _correlate_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in (batch[block] for batch in batches for block in _in_blocks(batch["tile"])):
+        members, sizes = tiles["tile"].flatten(), tiles["tile"].value_lengths().to_numpy()
+        groups = tiles["group"].take(np.repeat(np.arange(len(tiles)), sizes))
+        matrix, _, _ = on_axis(members.field("points"))
+        pairs = np.hstack([end - size + np.array(np.triu_indices(size, 1)) for size, end in zip(sizes, sizes.cumsum())])
+        # A tile pairs across its two blocks (sides -1 and 1), or within its only one (side 0).
+        pairs = pairs[:, members.field("side").to_numpy()[pairs].sum(axis=0) == 0]
+        for a, b in np.array_split(pairs, pairs.shape[1] * matrix.shape[1] // _CELLS_AT_ONCE + 1, axis=1):
+            labels = [groups.take(a), members.field("name").take(a), members.field("name").take(b)]
+            yield pa.record_batch([*labels, *_over_shared_bins(matrix[a], matrix[b])], names=list(_PAIR_FIELDS))
+
+
+def _over_shared_bins(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Row by row, the number of bins in which neither matrix is NaN, and the correlation over those."""
+    shared = ~np.isnan(x + y)
+    count, first = shared.sum(axis=1, dtype=np.int32), shared.argmax(axis=1, keepdims=True)
+
+    def unit(values: np.ndarray) -> np.ndarray:
+        # Measured from a shared value, the other bins can be zeros without widening the range.
+        values = np.where(shared, values - np.take_along_axis(values, first, axis=1), 0)
+        centred = shared * (values - (values.sum(axis=1) / np.maximum(count, 1))[:, None])
+        scale = np.where(np.ptp(values, axis=1) > TOLERANCE, np.sqrt(np.vecdot(centred, centred)), np.nan)
+        return centred / scale[:, None]
+
+    return count, pa.array(np.vecdot(unit(x), unit(y)).clip(-1, 1), from_pandas=True)

@@ -47,7 +47,8 @@ class Axis:
         if not self.common:
             return F.lit(None).cast("long"), F.lit(None).cast("long")
         start, end = self.time_range.start, self.time_range.end
-        return bin_index(start, self.step), bin_index(end if self.time_range.include_end else end - MICROSECOND, self.step)
+        last_moment = end if self.time_range.include_end else end - MICROSECOND
+        return bin_index(start, self.step), bin_index(last_moment, self.step)
 
 
 def binned(events: DataFrame, keys: Sequence[str], axis: Axis, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -52,7 +52,7 @@ def spread_join(
         # Few bytes can mean many pairs, so the partitions are fixed rather than merged by their size.
         left, right = (side.repartition(shuffle_partitions(left.sparkSession), *salted_keys) for side in (left, right))
     if not right.isStreaming:
-        # Spark would otherwise judge a side fit for broadcast by its size before it was repeated.
+        # Spark would otherwise broadcast a side by the size that it had before it was repeated.
         right = right.hint("merge")
     return left.join(right, salted_keys, how).drop("salt")
 

@@ -64,7 +64,8 @@ def load_reference_tables(
     store = {name: SnapshotTable(spark, f"{folder}/{name}", SCHEMAS[name]) for name in ASSET_TABLES}
 
     to_save = [name for name in names if overwrite or store[name].latest() is None]
-    inputs = dict(zip(to_save, concurrently(spark, lambda name: _checked_input(Tables(spark, data_dir), name), to_save)))
+    source = Tables(spark, data_dir)
+    inputs = dict(zip(to_save, concurrently(spark, lambda name: _checked_input(source, name), to_save)))
     concurrently(spark, lambda name: store[name].replace(inputs[name]), to_save)
 
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": folder})

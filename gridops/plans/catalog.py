@@ -32,7 +32,13 @@ _TABLE_FUNCTIONS = {
         FROM {meters} LEFT ANTI JOIN recent_meters(minutes) USING (meter_id)""",
 }
 
-_DASHBOARD_CALLS = ("recent_meters(5)", "recent_meters(60)", "silent_meters(60)", "latest_reading()", "recent_vehicles(10)")
+_DASHBOARD_CALLS = (
+    "recent_meters(5)",
+    "recent_meters(60)",
+    "silent_meters(60)",
+    "latest_reading()",
+    "recent_vehicles(10)",
+)
 
 
 def register_named_queries(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> None:

@@ -35,7 +35,8 @@ def load_shapes(readings: DataFrame, time_range: TimeRange) -> DataFrame:
         .groupBy("meter_id")
         .agg(F.sort_array(F.collect_list(F.struct("hour", "power")))["power"].alias("averages"))
         .where((F.size(averages) == HOURS_PER_DAY) & (magnitude > 0))
-        .select("meter_id", let(magnitude, lambda scale: F.transform(averages, lambda a: a / scale)).alias("load_shape"))
+        .withColumn("load_shape", let(magnitude, lambda scale: F.transform(averages, lambda average: average / scale)))
+        .drop("averages")
     )
 
 
@@ -79,7 +80,9 @@ def load_shape_clusters(
 
     mean_shape = F.array(*(F.avg(F.col("load_shape")[hour]) for hour in range(HOURS_PER_DAY)))
     patterns = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'load-shapes')}/load_patterns")
-    patterns.replace(assigned.groupBy("cluster_id").agg(mean_shape.alias("mean_shape"), F.count("*").alias("meter_count")))
+    patterns.replace(
+        assigned.groupBy("cluster_id").agg(mean_shape.alias("mean_shape"), F.count("*").alias("meter_count"))
+    )
 
     squares = F.zip_with("load_shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
     return assigned.join(F.broadcast(patterns.read()), "cluster_id").select(

@@ -120,7 +120,8 @@ def asset_peak_loading(
     )
 
     def asset(kind: str, rating: Column, load: str) -> Column:
-        return record(asset_type=F.lit(kind), asset_id=F.col(f"{kind}_id"), rating=rating.cast("double"), load=F.col(load))
+        identity = {"asset_type": F.lit(kind), "asset_id": F.col(f"{kind}_id")}
+        return record(**identity, rating=rating.cast("double"), load=F.col(load))
 
     carriers = F.array(
         asset("transformer", F.col("kva_rating"), "kva"),

@@ -80,7 +80,9 @@ def lasting_zones(frames: DataFrame, lifetime: timedelta) -> DataFrame:
     return rain_zones(timed_frames(frames)).drop("color").withColumns(validity)
 
 
-def outage_weather_correlation(spark: SparkSession, data_dir: str, *, lifetime: timedelta = FRAME_LIFETIME) -> DataFrame:
+def outage_weather_correlation(
+    spark: SparkSession, data_dir: str, *, lifetime: timedelta = FRAME_LIFETIME
+) -> DataFrame:
     """For each outage gasp, in how many frames just before it rained on the meter, and the hardest such rain."""
     tables = Tables(spark, data_dir)
     alerts = tables["meter_alerts"]

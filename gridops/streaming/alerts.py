@@ -105,7 +105,8 @@ def _merge_activity(spans: DataFrame) -> DataFrame:
         .groupBy("meter_id", "span")
         .agg(*extent)
         .drop("span")
-        .withColumns({"raised_time": _deadline(F.col("last_seen")), "resumed_time": F.lead("first_seen").over(in_order)})
+        .withColumn("raised_time", _deadline(F.col("last_seen")))
+        .withColumn("resumed_time", F.lead("first_seen").over(in_order))
     )
 
 
@@ -133,6 +134,7 @@ def unresponsive_meter_stream(
         table.update(batch_id, _merge_activity(spans), final=F.col("resumed_time") <= _frontier(spans))
 
     time = F.col("event_time")
-    job.each_batch(readings.select("meter_id", time.alias("first_seen"), time.alias("last_seen"), "enqueued_time"), advance)
+    instants = readings.select("meter_id", time.alias("first_seen"), time.alias("last_seen"), "enqueued_time")
+    job.each_batch(instants, advance)
     clock = F.current_timestamp() if now is None else F.lit(as_utc(now))
     return table.read().where(F.col("raised_time") <= clock).drop("first_seen", "enqueued_time")

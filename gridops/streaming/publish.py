@@ -59,7 +59,12 @@ def meter_envelopes(readings: DataFrame, alerts: DataFrame, batch_size: int = BA
         readings, "reading", READING_PAYLOAD, batch_size, source=F.col("source_system"), priority=normal
     )
     wrapped_alerts = _envelopes(
-        alerts, "alert", ALERT_PAYLOAD, batch_size, priority=F.coalesce("priority", normal), correlationId=F.col("outage_id")
+        alerts,
+        "alert",
+        ALERT_PAYLOAD,
+        batch_size,
+        priority=F.coalesce("priority", normal),
+        correlationId=F.col("outage_id"),
     )
     return wrapped_readings.union(wrapped_alerts)
 

@@ -43,7 +43,9 @@ def latest_reading_upsert(spark: SparkSession, data_dir: str, *, stream: StreamO
     return table.read().select("meter_id", "event_time", "origin", "origin_id", *shown)
 
 
-def reading_enrichment_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
+def reading_enrichment_stream(
+    spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()
+) -> DataFrame:
     """Append each reading's net energy to `enriched_readings`, with its meter's class and place in the grid.
 
     Readings of unregistered meters are kept. The asset tables are taken as they are when the job starts.
@@ -56,7 +58,11 @@ def reading_enrichment_stream(spark: SparkSession, data_dir: str, *, stream: Str
 
 
 def late_reading_split(
-    spark: SparkSession, data_dir: str, *, tolerance: timedelta = CLOCK_TOLERANCE, stream: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: timedelta = CLOCK_TOLERANCE,
+    stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append timely readings to `timely_readings`, and late or future-dated ones to `untimely_readings`.
 

@@ -101,7 +101,8 @@ def storm_outage_stream(spark: SparkSession, data_dir: str, *, stream: StreamOpt
             sinks[name].append(batch_id, rows.withColumn("revision", F.lit(batch_id).cast("long")))
 
         with cached(_latest_of_each_minute(batch)) as arrived:
-            earlier = sinks["storm_frames"].read().join(arrived.select("minute_start").distinct(), "minute_start", "left_semi")
+            touched = arrived.select("minute_start").distinct()
+            earlier = sinks["storm_frames"].read().join(touched, "minute_start", "left_semi")
             append("storm_outages", storm_outages(earlier.drop("revision").unionByName(arrived), job.tables))
             append("storm_outage_meters", _outage_meters(sinks["storm_outages"].read_batches(batch_id), job.tables))
             # The frames go last, as they are what makes a revision current.

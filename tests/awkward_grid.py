@@ -25,7 +25,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "meter_readings": _with_copies(rng, _readings(rng)),
         "meter_alerts": _with_copies(rng, _alerts(rng)),
         "outage_events": [
-            {"outage_id": f"O{number}", "outage_type": "feeder_outage", "start_time": at(-5 * number), "priority": "high"}
+            dict(outage_id=f"O{number}", outage_type="feeder_outage", start_time=at(-5 * number), priority="high")
             for number in range(1, 12)
         ],
         "vehicle_telemetry": _with_copies(rng, _truck_events(rng)),
@@ -61,7 +61,8 @@ def _assets(rng):
         return dict(zip(("longitude", "latitude"), _place(rng, spread)), **fields)
 
     transformers = [
-        located(0.08, transformer_id=f"T{n}", feeder_id=f"F{n % 8}", kva_rating=rng.choice([0, 2, 50])) for n in range(16)
+        located(0.08, transformer_id=f"T{n}", feeder_id=f"F{n % 8}", kva_rating=rng.choice([0, 2, 50]))
+        for n in range(16)
     ]
     transformers[5] |= {"longitude": 179.9, "latitude": 80.0}
     transformers[3] |= {name: transformers[2][name] for name in ("longitude", "latitude")}
@@ -83,7 +84,7 @@ def _assets(rng):
     return {
         "substations": [located(1, substation_id=f"S{n}", substation_name="Same", capacity_mva=n) for n in range(3)],
         "feeders": [
-            {"feeder_id": f"F{n}", "feeder_name": f"Circuit {'AB'[n % 2]}", "substation_id": f"S{n % 4}", "max_load_kw": n}
+            dict(feeder_id=f"F{n}", feeder_name=f"Circuit {'AB'[n % 2]}", substation_id=f"S{n % 4}", max_load_kw=n)
             for n in range(7)
         ],
         "transformers": transformers,
@@ -116,7 +117,10 @@ def _readings(rng):
         if meter_id == "M2":
             times += [at(seconds=-rng.randrange(7200)) for _ in range(700)]
         for time in times:
-            labels = {"source_system": rng.choice(["mesh", "wired", None]), "firmware_version": rng.choice(["1", "2", None])}
+            labels = {
+                "source_system": rng.choice(["mesh", "wired", None]),
+                "firmware_version": rng.choice(["1", "2", None]),
+            }
             payload = _payload(rng, (time - at()) / timedelta(minutes=1))
             rows.append(reading(meter_id, time, enqueued_time=_arrival(rng, time), **labels, **payload))
     return [*rows, reading("M1", at(-7))]
@@ -152,7 +156,8 @@ def _truck_events(rng):
     for vehicle_id in ["Truck201"] * 6 + ["Truck2", "Truck3", "Truck4", "Truck5", "truck2", "Truck20"]:
         for _ in range(30):
             time = _edge_time(rng) if rng.random() < 0.3 else at(seconds=-10 * rng.randrange(400))
-            numbers = {name: rng.randrange(90) for name in VEHICLE_TEXT_NUMBERS} | dict(zip(("lat", "lon"), _place(rng)))
+            numbers = {name: rng.randrange(90) for name in VEHICLE_TEXT_NUMBERS}
+            numbers["lat"], numbers["lon"] = _place(rng)
             tires = [(tire, _maybe(rng, rng.uniform(30, 36))) for tire in rng.sample("1234567", rng.randrange(7))]
             fields = {
                 "journey_id": rng.choice(["a", "a", "b", None]),
@@ -194,7 +199,8 @@ def _frames(rng):
 
     times = [at(seconds=-20 * rng.randrange(1, 200)) for _ in range(25)] + [at(-5), at(-10), at(-35), at(-65)]
     rows = [
-        frame(_unreliable_time_text(rng, time), _maybe(rng, zones(rng.randrange(5))), _arrival(rng, time)) for time in times
+        frame(_unreliable_time_text(rng, time), _maybe(rng, zones(rng.randrange(5))), _arrival(rng, time))
+        for time in times
     ]
     return rows + [frame(_time_text(rng, at()), zones(4)) for _ in range(2)]
 
@@ -214,12 +220,15 @@ def _bus(rng):
     def meter_body(time):
         kind = rng.choice(["interval_reading"] * 6 + ["last_gasp", "battery_warning", "outage_last_gasp", "ping", None])
         fields = {
-            "interval_reading": {name: _json_number(rng) for name in METRICS} | {"power_outage": rng.choice([True, False, "no"])},
+            "interval_reading": {
+                **{name: _json_number(rng) for name in METRICS},
+                "power_outage": rng.choice([True, False, "no"]),
+            },
             "last_gasp": {"alert_code": "FAIL", "error_codes": rng.choice([[], [4, 4], None, "none"])},
             "battery_warning": {"alert_code": "LOW", "battery_voltage": _json_number(rng)},
             "outage_last_gasp": {"outage_id": _maybe(rng, "O1"), "power_outage": _maybe(rng, True, 0.7)},
         }.get(kind, {})
-        sender = {"meter_id": rng.choice([*_SENDERS, "newcomer", "", None]), "timestamp": _unreliable_time_text(rng, time)}
+        sender = dict(meter_id=rng.choice([*_SENDERS, "new", "", None]), timestamp=_unreliable_time_text(rng, time))
         telemetry = _maybe(rng, {"größe": "x" * 50, **fields, **sender, "message_type": kind}, 0.05)
         return {"messageId": rng.choice([f"id{rng.randrange(150)}"] * 9 + ["", None]), "telemetry": telemetry}
 
@@ -242,7 +251,8 @@ def _bus(rng):
         return {"features": features, "properties": {"timestamp": _unreliable_time_text(rng, time), "frame_number": 3}}
 
     rows = []
-    for topic, body, count in (("meter", meter_body, 300), ("vehicle", vehicle_body, 60), ("weather", weather_body, 25)):
+    traffic = [("meter", meter_body, 300), ("vehicle", vehicle_body, 60), ("weather", weather_body, 25)]
+    for topic, body, count in traffic:
         for _ in range(count):
             time = at(rng.choice([-50, -50.01, 3, 7.99, 8, 10, 10.01, 170]))
             rows.append(bus_message(topic, _damaged(rng, body(time)), at(rng.randrange(10))))
@@ -252,7 +262,8 @@ def _bus(rng):
 def _route_files(rng):
     def route(route_id, length):
         points = [_place(rng, 0.02) for _ in range(length)]
-        return {"route_id": route_id, "points": points[:2] + points[1:2] + [[0.1], [None, 0.1]] + points[2:], "total_points": 9}
+        with_repeated_and_incomplete = points[:2] + points[1:2] + [[0.1], [None, 0.1]] + points[2:]
+        return {"route_id": route_id, "points": with_repeated_and_incomplete, "total_points": 9}
 
     first = json.dumps([route("201", 3), route("2", 4), route("3", 5), route(None, 2), route("5", 2)], indent=1)
     second = json.dumps([route("201", 2), route("3", 0), route("4", 1), route("201", 40), route("unused", 17)])
@@ -265,7 +276,7 @@ def _line_files(rng):
         return [_place(rng, 0.5) for _ in range(length)]
 
     def feature(kind, coordinates):
-        properties = {"OBJECTID": rng.randrange(9), "TYPE": _maybe(rng, "AC"), "VOLTAGE": rng.choice([69, 34.5, -1, None])}
+        properties = dict(OBJECTID=rng.randrange(9), TYPE=_maybe(rng, "AC"), VOLTAGE=rng.choice([69, 34.5, -1, None]))
         return {"geometry": kind and {"coordinates": coordinates, "type": kind}, "properties": _maybe(rng, properties)}
 
     features = [feature("Point", [0, 0]), feature(None, None), feature("MultiLineString", [line(1), line(3), line(2)])]

@@ -14,13 +14,14 @@ def arguments(command_line):
 
 
 def test_options_become_typed_arguments():
-    assert arguments("thd_sustained_alert_stream in --threshold 9 --duration 5min --interval 10sec --output-dir out") == {
+    alert = arguments("thd_sustained_alert_stream in --threshold 9 --duration 5min --interval 10sec --output-dir out")
+    assert alert == {
         "metric": "thd_current_percent",
         "threshold": 9.0,
         "duration": timedelta(minutes=5),
         "stream": StreamOptions("out", interval=timedelta(seconds=10)),
     }
-    report = arguments("meter_series_report in --tags A-power_factor B-power_factor --period 1day --now 2024-06-01T00:00")
+    report = arguments("meter_series_report in --tags A-power_factor B-power_factor --period 1day --now 2024-06-01")
     assert report["tags"] == ["A-power_factor", "B-power_factor"]
     assert report["window"] == SeriesWindow("1day", "1min", now=at(-60))
     assert arguments("load_reference_tables in --overwrite")["overwrite"] is True

@@ -48,6 +48,7 @@ def test_voltage_percentiles_are_within_a_hundredth_of_their_rank(paired):
 
 
 def test_meter_estimates_are_within_five_percent(paired):
-    for row, exact in paired(jobs.reporting_meters_estimate, "reporting_meters_exact", "look_back_minutes", "firmware_version"):
+    key = ("look_back_minutes", "firmware_version")
+    for row, exact in paired(jobs.reporting_meters_estimate, "reporting_meters_exact", *key):
         assert row["reading_count"] == exact["reading_count"]
         assert row["meter_estimate"] == pytest.approx(exact["meters"], rel=0.05)

@@ -21,7 +21,8 @@ def apply(spark):
 
     def run(function, values):
         rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias("value"))
-        return dict(zip(values, (row["result"] for row in rows_of(rows.select(function(F.col("value")).alias("result"))))))
+        results = rows_of(rows.select(function(F.col("value")).alias("result")))
+        return {value: row["result"] for value, row in zip(values, results)}
 
     return run
 
@@ -34,7 +35,8 @@ def test_iso_times_are_utc_unless_they_say_otherwise(apply):
         "2024-06-01T01:00:00.250000Z": at(seconds=0.25),
         "2024-05-31T19:00:00-06:00": at(),
         "2024-06-01T06:30:00+0530": at(),
-        **dict.fromkeys(["", "now", "2024", "01:00:00", "2024-02-30T00:00:00", "2024-06-01T25:00:00", "2024-6-1T1:0:0", None]),
+        **dict.fromkeys(["", "now", "2024", "01:00:00", None]),
+        **dict.fromkeys(["2024-02-30T00:00:00", "2024-06-01T25:00:00", "2024-6-1T1:0:0"]),
     }
     assert apply(timestamps.parse_iso_time, expected) == expected
 
@@ -66,7 +68,8 @@ def test_only_whole_text_that_fits_is_an_int(apply):
 
 def test_only_one_complete_object_is_parsed(apply):
     whole = [" {} ", '{"a": 1}\n']
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", "null", "", None]
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}"]
+    broken += ["null", "", None]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     assert apply(lambda _: parse_object("value", struct(a=INT)).isNotNull(), expected) == expected
 

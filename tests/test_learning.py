@@ -17,7 +17,8 @@ def test_held_out_risk_separates_failing_meters_and_the_model_can_be_reused(spar
     auc = (np.sign(risk[failed, None] - risk[~failed]).mean() + 1) / 2
     assert auc >= 0.75
     assert np.bincount(fold) == pytest.approx([len(fold) / 5] * 5, rel=0.25)
-    assert tuples_of(SnapshotTable(spark, f"{output_dir}/failure_model_quality").read()) == [(pytest.approx(auc, abs=0.01),)]
+    reported = SnapshotTable(spark, f"{output_dir}/failure_model_quality").read()
+    assert tuples_of(reported) == [(pytest.approx(auc, abs=0.01),)]
 
     later = tuples_of(jobs.score_failure_risk(spark, str(large_sample_data), model_dir=output_dir, now=CUTOFF))
     assert np.corrcoef([score for _, score in later], risk)[0, 1] > 0.95
@@ -39,7 +40,7 @@ def test_nothing_from_the_cutoff_on_reaches_the_features(spark, data):
     assert (a.features, a.failed, b.failed) == (b.features, False, True)
 
 
-@pytest.mark.parametrize(("meters", "all_fail", "risk"), [(0, False, 0.0), (1, True, 0.0), (9, False, 0.0), (9, True, 1.0)])
+@pytest.mark.parametrize(("meters", "all_fail", "risk"), [(0, False, 0), (1, True, 0), (9, False, 0), (9, True, 1)])
 def test_risk_without_both_outcomes_to_learn_from(spark, data, meters, all_fail, risk):
     ids = [f"M{number}" for number in range(meters)]
     data.add(

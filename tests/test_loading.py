@@ -56,7 +56,9 @@ def test_asset_load_refuses_other_columns(spark, tmp_path):
         ("transmission_lines_load", "line_files", "rejected_line_files", [f"lines_{n}.geojson" for n in (1, 3, 4)]),
     ],
 )
-def test_folder_of_files_loads_like_the_table(spark, awkward_data, tmp_path, output_dir, job, table, rejected_table, rejected):
+def test_folder_of_files_loads_like_the_table(
+    spark, awkward_data, tmp_path, output_dir, job, table, rejected_table, rejected
+):
     folder = tmp_path / "files"
     folder.mkdir()
     for file in awkward_data.query(f"SELECT * FROM {table} WHERE file_text <> ''"):

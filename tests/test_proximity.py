@@ -43,9 +43,11 @@ def test_nearest_site_is_exact_in_crowds_at_the_poles_and_across_the_date_line(s
     monkeypatch.setattr(proximity, "SITES_PER_CUBE", 8)
     monkeypatch.setattr(proximity, "TOP_CUBES", 8)
     rng = np.random.default_rng(0)
-    sites = np.vstack([crowd(rng, -106, 41, 0.05, 200), crowd(rng, 179.5, 0, 0.4, 20), crowd(rng, 20, 89, 0.9, 9), [[5, 5]] * 30])
+    town, date_line, pole = crowd(rng, -106, 41, 0.05, 200), crowd(rng, 179.5, 0, 0.4, 20), crowd(rng, 20, 89, 0.9, 9)
+    sites = np.vstack([town, date_line, pole, [[5, 5]] * 30])
     anywhere = rng.uniform([-180, -90], [180, 90], (100, 2))
-    points = np.vstack([crowd(rng, -106, 41, 0.2, 100), crowd(rng, -179.9, 0, 0.1, 9), [[-160, 89.9], [5, 5]], anywhere])
+    nearby = [crowd(rng, -106, 41, 0.2, 100), crowd(rng, -179.9, 0, 0.1, 9), [[-160, 89.9], [5, 5]]]
+    points = np.vstack([*nearby, anywhere])
 
     found = tuples_of(proximity.nearest_site(frame_of(spark, "p", points), "p", frame_of(spark, "s", sites), "s"))
     metres = distances(points, sites)
@@ -59,9 +61,11 @@ def test_clusters_are_exactly_the_chains_of_short_steps(spark, monkeypatch):
     over_the_date_line = [[(179.9 + 0.00449 * step + 180) % 360 - 180, 0] for step in range(60)]
     just_too_far_apart = [[10 + 0.0045 * step, 0] for step in range(5)]
     two_crowds = [crowd(rng, 0, lat, 0.0004, 60) for lat in (0, 0.0053)]
-    places = np.vstack([over_the_date_line, just_too_far_apart, *two_crowds, crowd(rng, -106, 41, 0.03, 150), [[7, 7]] * 9])
+    scattered = crowd(rng, -106, 41, 0.03, 150)
+    places = np.vstack([over_the_date_line, just_too_far_apart, *two_crowds, scattered, [[7, 7]] * 9])
 
-    labels = [label for _, label in tuples_of(proximity.with_cluster(frame_of(spark, "p", places), "p", 500), "p", "cluster")]
+    clustered = proximity.with_cluster(frame_of(spark, "p", places), "p", 500)
+    labels = [label for _, label in tuples_of(clustered, "p", "cluster")]
     assert [labels.index(label) for label in labels] == list(least_reachable(distances(places, places) <= 500))
 
 
@@ -78,7 +82,7 @@ def test_components_are_complete_when_no_task_may_hold_the_graph(spark, monkeypa
 
 
 @pytest.mark.parametrize(("pairs_per_task", "comparisons_per_row"), [(10**6, 256), (400, 256), (400, 4)])
-def test_matching_equals_taking_the_closest_free_pair_each_time(spark, monkeypatch, pairs_per_task, comparisons_per_row):
+def test_matching_takes_the_closest_free_pair_each_time(spark, monkeypatch, pairs_per_task, comparisons_per_row):
     monkeypatch.setattr(matching, "PAIRS_PER_TASK", pairs_per_task)
     monkeypatch.setattr(matching, "COMPARISONS_PER_ROW", comparisons_per_row)
     rng = np.random.default_rng(3)

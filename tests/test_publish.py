@@ -33,7 +33,8 @@ def test_the_bus_parser_reads_envelopes_back_unchanged(spark, awkward_data, orig
     columns = ["meter_id", "event_time", *payload]
     expected = f"SELECT DISTINCT '{origin}-' || {origin}_id AS message_id, {', '.join(columns)} FROM meter_{origin}s"
     assert_same_rows(
-        parsed.where(F.col("message_id").startswith(origin)).select("message_id", *columns), awkward_data.query(expected)
+        parsed.where(F.col("message_id").startswith(origin)).select("message_id", *columns),
+        awkward_data.query(expected),
     )
 
 

@@ -52,7 +52,8 @@ def outcomes(spark, request, tmp_path_factory):
                 wave = sum(row["enqueued_time"] > cut for cut in CUTS) if ordered else rng.randrange(len(waves))
                 waves[wave][table].append(row)
 
-        data = DataFolder.empty(root / name / "data").add(**{t: rows for t, rows in tables.items() if t not in streamed})
+        static = {table: rows for table, rows in tables.items() if table not in streamed}
+        data = DataFolder.empty(root / name / "data").add(**static)
         resume = {"stream": StreamOptions(str(output_dir))}
         if name == "meter_dashboard_refresh":
             resume = {"output_dir": str(output_dir)}

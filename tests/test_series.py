@@ -69,7 +69,8 @@ def test_truck_report_puts_two_filled_metrics_on_one_axis(spark, request, datase
         for n in "12":
             known = {time: row[f"metric{n}"] for time, row in bins.items() if row[f"metric{n}"] is not None}
             values = [row[f"metric{n}"] for row in series]
-            assert values == (pytest.approx(np.interp(axis, list(known), list(known.values()))) if known else [None] * len(axis))
+            expected = list(np.interp(axis, list(known), list(known.values()))) if known else [None] * len(axis)
+            assert values == pytest.approx(expected)
             assert [row[f"anomalies{n}"] for row in series] == anomalies(values, series[0][f"period{n}"])
 
 
@@ -107,7 +108,8 @@ def test_pulses_have_a_period_but_noise_and_lines_have_none(spark, data):
 )
 def test_report_takes_one_tag_a_custom_range_and_an_aggregation(spark, data, aggregation, expected):
     samples = [(-10, 1.0), (-9.5, 1.0), (-9, 4.0), (-8, None), (-6, 8.0), (-1, 99.0)]
-    data.add(meter_readings=[reading(m, at(minute), current_amps=amps) for minute, amps in samples for m in ("A-1", "B")])
+    for meter_id in ("A-1", "B"):
+        data.add(meter_readings=[reading(meter_id, at(minute), current_amps=amps) for minute, amps in samples])
     window = SeriesWindow("*custom*", "1sec", max_bins=3, start=at(-10), end=at(-4))
     report = jobs.meter_series_report(spark, str(data), tags="A-1-current_amps", window=window, aggregation=aggregation)
     assert tuples_of(report, "meter_id", "bin_start", "series_value") == [
@@ -116,9 +118,11 @@ def test_report_takes_one_tag_a_custom_range_and_an_aggregation(spark, data, agg
 
 
 def test_chart_shows_the_greatest_value_of_each_panel_line_and_time(spark, data):
-    data.add(meter_readings=[reading("A", at(), active_power_kw=1.0, voltage_volts=9.0), reading("B", at(), active_power_kw=2.0)])
+    data.add(meter_readings=[reading("A", at(), active_power_kw=1.0, voltage_volts=9.0)])
+    data.add(meter_readings=[reading("B", at(), active_power_kw=2.0)])
     chart = jobs.meter_series_chart(spark, str(data), split_by="none", colour_by="metric")
-    assert tuples_of(chart, "panel", "line", "series_value") == [("", "active_power_kw", 2.0), ("", "voltage_volts", 9.0)]
+    points = tuples_of(chart, "panel", "line", "series_value")
+    assert points == [("", "active_power_kw", 2.0), ("", "voltage_volts", 9.0)]
 
 
 @pytest.mark.parametrize("second", ["*none*", "tire_pressure"])

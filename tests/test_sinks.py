@@ -33,7 +33,7 @@ def test_failed_replacement_leaves_the_table_as_it_was(spark, numbers, output_di
     table = SnapshotTable(spark, output_dir)
     table.replace(numbers(0, 2))
     with pytest.raises(PySparkException):
-        table.replace(numbers(0, 5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("no")).alias("other")))
+        table.replace(numbers(0, 5).selectExpr("if(id < 4, id, raise_error('no')) AS other"))
     assert ids(table.read()) == [0, 1]
     assert [path.name for path in Path(output_dir).iterdir()] == ["version=1"]
 

@@ -19,7 +19,7 @@ def meter_message(message_type, **telemetry):
 
 
 def distortion(minute, percent, arrives=None):
-    return reading("M", at(minute), thd_current_percent=percent, enqueued_time=at(minute if arrives is None else arrives))
+    return reading("M", at(minute), thd_current_percent=percent, enqueued_time=at(arrives or minute))
 
 
 def test_meter_ingest_fills_typed_tables_and_reports_each_batch(spark, data, output_dir):
@@ -89,7 +89,8 @@ def test_late_frame_corrects_its_minute_in_both_storm_tables(spark, data, output
     data.add(weather_frames=[frame(at(0, 20), [zone(square(1, 0, 0.1))]), frame(at(1, 20), [])])
     outages = jobs.storm_outage_stream(spark, str(data), stream=StreamOptions(output_dir))
 
-    meters = read_storm_table(spark, output_dir, "storm_outage_meters").join(outages, ["minute_start", "outage_id"], "left")
+    meters = read_storm_table(spark, output_dir, "storm_outage_meters")
+    meters = meters.join(outages, ["minute_start", "outage_id"], "left")
     assert tuples_of(meters, "minute_start", "component_id", "meter_id") == [
         (at(0), "F", "M0"),
         (at(0), "F", "M1"),
@@ -102,7 +103,8 @@ def test_counters_take_a_backlog_in_batches_and_total_the_run(spark, data):
     data.add(meter_readings=[reading("A", at(0, 30)), reading("B", at(0, 30))])
     counters = jobs.cycle_counters_stream(spark, str(data), stream=StreamOptions(files_per_batch=2))
     assert tuples_of(counters, "minute_start", "reading_count", "active_meters") == [(at(0), 3, 2), (at(1), 1, 1)]
-    assert tuples_of(run_totals(counters), "minutes", "reading_count", "failure_count", "message_count") == [(2, 4, 1, 5)]
+    totals = tuples_of(run_totals(counters), "minutes", "reading_count", "failure_count", "message_count")
+    assert totals == [(2, 4, 1, 5)]
 
 
 def test_dashboard_tiles_equal_the_single_queries(spark, awkward_data, data, output_dir):
@@ -124,7 +126,9 @@ def test_dashboard_goes_on_refreshing_while_the_bus_is_silent(spark, data):
 def test_job_with_an_interval_runs_until_it_is_stopped(spark, data, output_dir):
     session, results = spark.newSession(), []
     options = StreamOptions(output_dir, interval=timedelta(milliseconds=200))
-    job = threading.Thread(target=lambda: results.append(jobs.reading_enrichment_stream(session, str(data), stream=options)))
+    job = threading.Thread(
+        target=lambda: results.append(jobs.reading_enrichment_stream(session, str(data), stream=options))
+    )
     job.start()
     while job.is_alive() and not session.streams.active:
         time.sleep(0.05)

@@ -29,7 +29,8 @@ def test_step_is_the_smallest_that_keeps_to_the_bin_limit(window, step, widened)
 
 
 def test_custom_period_takes_its_ends_as_utc():
-    window = SeriesWindow("a - *Custom*", start=datetime(2024, 5, 1), end=datetime.fromisoformat("2024-05-02T02:00+02:00"))
+    start, end = datetime(2024, 5, 1), datetime.fromisoformat("2024-05-02T02:00+02:00")
+    window = SeriesWindow("a - *Custom*", start=start, end=end)
     assert (window.time_range.label, window.step) == ("2024-05-01T00:00:00 - 2024-05-02T00:00:00", 2 * MINUTE)
 
 
