@@ -12,7 +12,7 @@ from gridops.functions.timestamps import bin_start, micros
 from gridops.session import shuffle_partitions
 from gridops.timeframe import HOUR, MICROSECOND
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_GROUPS = 50_000
 ROWS_PER_PIECE = 20_000
 STREAM_SALTS = 8

@@ -12,13 +12,13 @@ from gridops.sources.schemas import INT, VEHICLE_TEXT_NUMBERS
 EVENT_ORDER = ("event_time", "telemetry_id")
 
 
-def with_numbers(events: DataFrame) -> DataFrame:
-    """Turn the measures that are still text into numbers, or null where they hold none."""
+def with_numbers(events: DataFrame, *only: str) -> DataFrame:
+    """Turn the measures that are still text, or `only` the named ones, into numbers; null where they hold none."""
     return events.withColumns(
         {
             name: (lenient_int if VEHICLE_TEXT_NUMBERS[name] == INT else lenient_double)(F.col(name))
             for name, kind in events.dtypes
-            if name in VEHICLE_TEXT_NUMBERS and kind == "string"
+            if name in VEHICLE_TEXT_NUMBERS and kind == "string" and (not only or name in only)
         }
     )
 

@@ -10,7 +10,7 @@ from gridops.functions.geo import path_length_m
 from gridops.operators.skew import with_time_slice
 from gridops.plans.fleet.events import EVENT_ORDER, first_driver, latest_events, positioned, with_numbers
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, TimeRange, as_utc, since, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, TimeRange, as_utc, since
 
 # Trucks whose id holds this text belong to the first fleet, all others to the second.
 FLEET_MARK, FLEETS = "20", ("Fleet A", "Fleet B")
@@ -48,10 +48,10 @@ def vehicle_tracking_feed(
     if there is one.
     """
     end = end or now
-    shown = (TimeRange(start, end) if start else TimeRange.last(HOUR, end)).covers()
+    time_range = TimeRange(start, end) if start else TimeRange.last(HOUR, end)
+    events = Tables(spark, data_dir).during("vehicle_telemetry", time_range).where(is_selected("vehicle_id", vehicles))
     if look_back is not None:
-        shown &= since(look_back, now)
-    events = Tables(spark, data_dir)["vehicle_telemetry"].where(shown & is_selected("vehicle_id", vehicles))
+        events = events.where(since(look_back, now))
     return with_numbers(events.select(*_FEED_COLUMNS).orderBy(F.desc("enqueued_time"), F.desc("vehicle_id")))
 
 
@@ -71,7 +71,7 @@ def vehicle_tracks(
     It ends up in one row, so `span` should be short enough for that.
     """
     journey = ["vehicle_id", "journey_id"]
-    events = with_time_slice(Tables(spark, data_dir)["vehicle_telemetry"].where(within_last(span, now)), "vehicle_id")
+    events = with_time_slice(Tables(spark, data_dir).recent("vehicle_telemetry", span, now), "vehicle_id")
     fixes = F.collect_set(F.struct(*EVENT_ORDER, "lon", "lat"))
     pieces = (
         positioned(events)

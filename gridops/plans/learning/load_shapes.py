@@ -21,7 +21,7 @@ _SEEDS = (1, 2, 3)
 _SHAPES_PER_PARTITION = 20_000
 
 
-def load_shapes(readings: DataFrame, time_range: TimeRange) -> DataFrame:
+def load_shapes(readings: DataFrame) -> DataFrame:
     """Each meter's average power per hour of the day, scaled to a mean magnitude of 1.
 
     Meters that miss an hour, or use no power at all, have no shape.
@@ -29,7 +29,7 @@ def load_shapes(readings: DataFrame, time_range: TimeRange) -> DataFrame:
     power, averages = F.col("active_power_kw"), F.col("averages")
     magnitude = array_mean(F.transform(averages, lambda average: F.abs(average)))
     return (
-        readings.where(time_range.covers() & power.isNotNull())
+        readings.where(power.isNotNull())
         .groupBy("meter_id", F.hour(utc_clock(F.col("event_time"))).alias("hour"))
         .agg(F.avg(power).alias("power"))
         .groupBy("meter_id")
@@ -74,8 +74,8 @@ def load_shape_clusters(
 
     The patterns, as mean shape and size, are written to the table `load_patterns`.
     """
-    readings = Tables(spark, data_dir)["meter_readings"]
-    shapes = checkpoint(load_shapes(readings, TimeRange.last(span, end, include_end=False)))
+    readings = Tables(spark, data_dir).during("meter_readings", TimeRange.last(span, end, include_end=False))
+    shapes = checkpoint(load_shapes(readings))
     assigned = _assign_clusters(shapes, clusters)
 
     mean_shape = F.array(*(F.avg(F.col("load_shape")[hour]) for hour in range(HOURS_PER_DAY)))

@@ -16,7 +16,7 @@ from gridops.functions.timestamps import minute_boundaries, minute_start
 from gridops.operators.ordering import latest_per_key
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, TimeRange, up_to, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR, TimeRange, up_to
 
 # A meter is unresponsive once more than this many minute boundaries have passed since its last reading.
 QUIET_MINUTES = 2
@@ -33,11 +33,10 @@ _TRANSPORT_COLUMNS = (
 )
 
 
-def summarise_meters(readings: DataFrame, now: datetime, span: timedelta) -> DataFrame:
-    """The per-meter summary of the `span` up to `now` that several tiles share."""
+def summarise_meters(readings: DataFrame, now: datetime) -> DataFrame:
+    """The per-meter summary that several tiles share."""
     return (
-        readings.where(within_last(span, now))
-        .groupBy("meter_id")
+        readings.groupBy("meter_id")
         .agg(
             F.sum("energy_delivered_kwh").alias("energy_delivered_kwh"),
             F.sum("energy_net_kwh").alias("energy_net_kwh"),
@@ -74,10 +73,9 @@ def totals_tile(summary: DataFrame) -> DataFrame:
     return totals.unpivot([], totals.columns, "figure", "figure_value")
 
 
-def class_minute_tile(readings: DataFrame, tables: Tables, now: datetime, span: timedelta) -> DataFrame:
+def class_minute_tile(readings: DataFrame, tables: Tables) -> DataFrame:
     return (
-        readings.where(within_last(span, now))
-        .groupBy("meter_id", minute_start())
+        readings.groupBy("meter_id", minute_start())
         .agg(F.sum("energy_net_kwh").alias("energy_net_kwh"))
         .join(meters_with(tables, "service_class"), "meter_id")
         .groupBy("service_class", "minute_start")
@@ -129,7 +127,7 @@ def meter_summary(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, span: timedelta = HOUR
 ) -> DataFrame:
     """Energy and frequency range of each meter that reported lately, and whether it has gone quiet."""
-    return summarise_meters(Tables(spark, data_dir)["meter_readings"], now, span)
+    return summarise_meters(Tables(spark, data_dir).recent("meter_readings", span, now), now)
 
 
 def class_feeder_summary(
@@ -154,7 +152,7 @@ def class_minute_energy(
 ) -> DataFrame:
     """Net energy of registered meters per service class and minute."""
     tables = Tables(spark, data_dir)
-    return class_minute_tile(tables["meter_readings"], tables, now, span)
+    return class_minute_tile(tables.recent("meter_readings", span, now), tables)
 
 
 def cell_status_map(
@@ -187,7 +185,7 @@ def reading_details(
     Without a `start`, the range is the hour up to `end`.
     """
     time_range = TimeRange(start, end) if start else TimeRange.last(HOUR, end)
-    readings = Tables(spark, data_dir)["meter_readings"].where(time_range.covers() & is_selected("meter_id", meters))
+    readings = Tables(spark, data_dir).during("meter_readings", time_range).where(is_selected("meter_id", meters))
     return readings.drop(*_TRANSPORT_COLUMNS).withColumns(distortion_flags())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridops.functions.common import Selection, as_list, record
 from gridops.functions.timestamps import seconds_between
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, LOOK_BACKS, MINUTE, parse_span, since, within_last
+from gridops.timeframe import DEFAULT_NOW, LOOK_BACKS, MINUTE, parse_span, since
 
 DELIVERY_STAGES = {
     "transit": ("event_time", "enqueued_time"),
@@ -61,8 +61,8 @@ def reporting_meters_estimate(
     minutes = sorted({parse_span(label) // MINUTE for label in as_list(look_backs)})
     shortest = F.coalesce(*(F.when(since(length * MINUTE, now), length) for length in minutes))
     return (
-        Tables(spark, data_dir)["meter_readings"]
-        .where(within_last(minutes[-1] * MINUTE, now))
+        Tables(spark, data_dir)
+        .recent("meter_readings", minutes[-1] * MINUTE, now)
         .groupBy("firmware_version", shortest.alias("shortest"))
         .agg(F.count("*").alias("readings"), F.hll_sketch_agg(F.xxhash64("meter_id"), _SKETCH_BITS).alias("meters"))
         .withColumn("look_back_minutes", F.explode(F.filter(F.lit(minutes), lambda m: m >= F.col("shortest"))))

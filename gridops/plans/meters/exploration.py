@@ -14,7 +14,7 @@ from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, since, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE
 
 DEFAULT_LOOK_BACK = 12 * HOUR
 DRILL_PATH = ("substation_id", "feeder_id", "transformer_id", "meter_id")
@@ -22,8 +22,7 @@ DRILL_PATH = ("substation_id", "feeder_id", "transformer_id", "meter_id")
 
 def _figures_by_meter(tables: Tables, now: datetime, look_back: timedelta) -> DataFrame:
     return (
-        tables["meter_readings"]
-        .where(since(look_back, now))
+        tables.since("meter_readings", now - look_back)
         .groupBy("meter_id")
         .agg(
             F.count("*").alias("reading_count"),
@@ -48,7 +47,7 @@ def metric_trend_by_minute(
     """
     names = chosen(metrics, METRICS, "metric")
     tables = Tables(spark, data_dir)
-    readings = tables["meter_readings"].where(since(look_back, now))
+    readings = tables.since("meter_readings", now - look_back)
     figures = [record(metric=F.lit(name), avg_value=F.avg(name), value_count=F.count(name)) for name in names]
     return (
         lookup(readings, meters_with(tables, "service_class"), "meter_id", spread_by="event_time")
@@ -196,8 +195,7 @@ def avg_power_by_feeder_class(
     tables = Tables(spark, data_dir)
     power = F.col("active_power_kw")
     return (
-        tables["meter_readings"]
-        .where(within_last(span, now))
+        tables.recent("meter_readings", span, now)
         .groupBy("meter_id")
         .agg(F.count("*").alias("readings"), F.sum(power).alias("power_sum"), F.count(power).alias("power_count"))
         .join(meters_with(tables, "feeder_id", "service_class"), "meter_id")

@@ -9,7 +9,7 @@ from gridops.functions.timestamps import seconds_between
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP, READING_FLAGS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DAY, DEFAULT_NOW, MINUTE, within_last
+from gridops.timeframe import DAY, DEFAULT_NOW, MINUTE
 
 CRITICAL_BATTERY_VOLTS = 3.1
 # A battery that loses less than this is not taken to be draining.
@@ -23,8 +23,8 @@ def low_battery_meters(
     tables = Tables(spark, data_dir)
     warning = F.struct(F.col("event_time").alias("warning_time"), "battery_voltage", "estimated_remaining_hours")
     return (
-        tables["meter_alerts"]
-        .where((F.col("message_type") == BATTERY_WARNING) & within_last(span, now))
+        tables.recent("meter_alerts", span, now)
+        .where(F.col("message_type") == BATTERY_WARNING)
         .groupBy("meter_id")
         .agg(
             F.count_distinct("alert_id").alias("warning_count"),
@@ -120,8 +120,9 @@ def battery_depletion_forecast(
         slope < -DRAINING_VOLTS_PER_HOUR, (CRITICAL_BATTERY_VOLTS - volts) / slope
     )
     return (
-        Tables(spark, data_dir)["meter_readings"]
-        .where(within_last(span, now) & F.col("battery_voltage").isNotNull())
+        Tables(spark, data_dir)
+        .recent("meter_readings", span, now)
+        .where(F.col("battery_voltage").isNotNull())
         .select("reading_id", "meter_id", hours.alias("hours"), "battery_voltage")
         .distinct()
         .groupBy("meter_id")

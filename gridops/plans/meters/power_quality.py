@@ -13,7 +13,7 @@ from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR
 
 # Voltage percentiles are off by at most one part in this many of the readings.
 _VOLTAGE_ACCURACY = 500
@@ -130,8 +130,7 @@ def asset_peak_loading(
     )
     load, rating = F.col("load"), F.col("rating")
     return (
-        tables["meter_readings"]
-        .where(within_last(span, now))
+        tables.recent("meter_readings", span, now)
         .groupBy("meter_id", minute_start())
         .agg(F.avg("active_power_kw").alias("kw"), F.avg("apparent_power_kva").alias("kva"))
         .join(meters_with(tables, "transformer_id"), "meter_id")

@@ -9,11 +9,11 @@ from gridops.functions.common import record
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE
 
 
 def recent_signals(tables: Tables, now: datetime, span: timedelta) -> DataFrame:
-    return outage_signals(tables["meter_readings"], tables["meter_alerts"]).where(within_last(span, now))
+    return outage_signals(tables.recent("meter_readings", span, now), tables.recent("meter_alerts", span, now))
 
 
 def meters_with_outage(

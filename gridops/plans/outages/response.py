@@ -14,7 +14,7 @@ from gridops.plans.outages.impact import recent_signals
 from gridops.plans.outages.signals import outage_gasps
 from gridops.session import checkpoint
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, within_last
+from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE
 
 _POSITION = {"longitude": "lon", "latitude": "lat"}
 
@@ -64,7 +64,7 @@ def crew_dispatch(
     A transformer with no free truck in range is listed without one.
     """
     tables = Tables(spark, data_dir)
-    gasping = outage_gasps(tables["meter_alerts"]).where(within_last(span, now)).select("meter_id").distinct()
+    gasping = outage_gasps(tables.recent("meter_alerts", span, now)).select("meter_id").distinct()
     waiting = checkpoint(
         tables["meters"]
         .join(gasping, "meter_id")

@@ -37,8 +37,8 @@ def tag_series_aggregations(
         "max_value": F.max(value),
         "sum_value": F.sum(value),
     }
-    values = choice.values(choice.readings(Tables(spark, data_dir)))
-    bins = binned(values, ["tag"], Axis.up_to(now, span, step), aggregates)
+    axis = Axis.up_to(now, span, step)
+    bins = binned(choice.values(choice.readings(Tables(spark, data_dir), axis)), ["tag"], axis, aggregates)
     return with_empty_bins(bins, ["tag"]).select(
         "tag",
         bin_time(F.col("bin"), step).alias("bin_start"),

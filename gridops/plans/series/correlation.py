@@ -56,7 +56,7 @@ def metric_correlation_matrix(
     names = sorted(chosen(metrics, METRICS, "metric"))
     axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
     feeders = meters_with(tables, "feeder_id").where(F.col("feeder_id").isNotNull())
-    readings = tables["meter_readings"].where(axis.time_range.covers())
+    readings = tables.during("meter_readings", axis.time_range)
     averages = {name: F.coalesce(F.avg(name), F.lit(0.0)) for name in names}
     bins = binned(lookup(readings, feeders, "meter_id", "event_time", "inner"), ["feeder_id"], axis, averages)
     series = points_by_metric(bins, "feeder_id", names, axis)
@@ -101,7 +101,7 @@ def transformer_voltage_agreement(
     transformers of any size. Voltages are taken relative to nominal, and only while power is on.
     """
     axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
-    powered = tables["meter_readings"].where(F.col("voltage_volts") > 0)
+    powered = tables.during("meter_readings", axis.time_range).where(F.col("voltage_volts") > 0)
     meters = meters_with(tables, "transformer_id", "voltage").where(F.col("voltage") > 0)
     own = (
         binned(powered, ["meter_id"], axis, {"volts": F.avg("voltage_volts")})

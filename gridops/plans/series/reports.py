@@ -137,7 +137,8 @@ def vehicle_series_report(
     """
     axis = Axis(window.time_range, window.step)
     measures = {"1": _vehicle_metric(metric1), "2": _vehicle_metric(NO_METRIC if metric2 == metric1 else metric2)}
-    events = with_numbers(Tables(spark, data_dir)["vehicle_telemetry"].where(is_selected("vehicle_id", vehicles)))
+    events = Tables(spark, data_dir).during("vehicle_telemetry", axis.time_range)
+    events = with_numbers(events.where(is_selected("vehicle_id", vehicles)), metric1, metric2)
     aggregates = {f"metric{n}": aggregate(aggregation, measure) for n, measure in measures.items()}
     ends = F.array_min("bins.bin"), F.array_max("bins.bin")
     both = record(**{name: _marked(as_points(F.col("bins")[name], *ends)) for name in aggregates})

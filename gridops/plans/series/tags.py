@@ -35,9 +35,11 @@ class TagChoice:
         named = self.default_metrics if self.tags is None else [tag.rpartition("-")[2] for tag in as_list(self.tags)]
         return chosen(named, METRICS, "metric")
 
-    def readings(self, tables: Tables) -> DataFrame:
+    def readings(self, tables: Tables, axis: Axis | None = None) -> DataFrame:
+        """The readings of the chosen meters, over all history or on an axis."""
         meters = None if self.tags is None else [tag.rpartition("-")[0] for tag in as_list(self.tags)]
-        return tables["meter_readings"].where(is_selected("meter_id", meters))
+        rows = tables["meter_readings"] if axis is None else tables.during("meter_readings", axis.time_range)
+        return rows.where(is_selected("meter_id", meters))
 
     def tagged(self, rows: DataFrame) -> DataFrame:
         """Add `tag` to rows of `meter_id` and `metric`, and keep the chosen ones."""
@@ -52,7 +54,7 @@ class TagChoice:
     def points(self, tables: Tables, axis: Axis, aggregation: str = "avg") -> DataFrame:
         """One row per chosen tag that has a value on the axis, with its `points`: one aggregate per occupied bin."""
         aggregates = {name: aggregate(aggregation, F.col(name)) for name in self.metrics}
-        bins = binned(self.readings(tables), ["meter_id"], axis, aggregates)
+        bins = binned(self.readings(tables, axis), ["meter_id"], axis, aggregates)
         return self.tagged(points_by_metric(bins, "meter_id", self.metrics, axis))
 
 

@@ -7,7 +7,8 @@ class FileSystem:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -18,7 +19,12 @@ class FileSystem:
         return self._files.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
+        """The paths that match, joined in the JVM so that many cost no more calls than one."""
+        found = self._files.globStatus(self._path(pattern))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
     def qualified(self, path: str) -> str:
         """`path` with its scheme and from the root."""

@@ -1,12 +1,16 @@
 """The input tables of a data folder, as DataFrames or as streams."""
 
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.schemas import SCHEMAS
+from gridops.timeframe import TimeRange, as_utc
+
+DATE_PARTITION = "event_date"
 
 _SPLIT_BYTES = 128 * 2**20
 
@@ -16,6 +20,8 @@ class Tables:
     """A folder holding each table as ``<name>.parquet``, which is one file or a folder of files.
 
     ``tables["meters"]`` reads a table. Schemas are declared, so opening one runs no Spark job.
+    A table of events may be partitioned by `event_date`, the UTC day of `event_time`. Reading a range of
+    time then opens only that range's days.
     """
 
     spark: SparkSession
@@ -25,7 +31,19 @@ class Tables:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._read(name).drop(DATE_PARTITION)
+
+    def since(self, name: str, start: datetime) -> DataFrame:
+        """The rows whose `event_time` is at or after `start`."""
+        return self._days(name, start, None).where(F.col("event_time") >= as_utc(start))
+
+    def during(self, name: str, time_range: TimeRange) -> DataFrame:
+        """The rows whose `event_time` lies in `time_range`."""
+        return self._days(name, time_range.start, time_range.end).where(time_range.covers())
+
+    def recent(self, name: str, span: timedelta, now: datetime) -> DataFrame:
+        """The rows of the `span` up to `now`, both ends included."""
+        return self.during(name, TimeRange.last(span, now))
 
     def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """The table, or `rows` read from it, ready for costly work on every row, such as parsing.
@@ -41,12 +59,22 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they appear, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(self.path(f"{{{name}}}"))
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _days(self, name: str, first: datetime, last: datetime | None) -> DataFrame:
+        rows = self._read(name)
+        if DATE_PARTITION not in rows.columns:
+            return rows
+        last_day = date.max if last is None else as_utc(last).date()
+        return rows.where(F.col(DATE_PARTITION).between(as_utc(first).date(), last_day)).drop(DATE_PARTITION)
+
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of `folder`, shaped like the route and line file tables."""

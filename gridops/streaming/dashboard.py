@@ -16,16 +16,17 @@ from gridops.sources.bus import bus_readings
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
 from gridops.streaming.job import StreamJob, StreamOptions
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, SECOND, ticks
+from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, SECOND, TimeRange, ticks
 
 
 def _replace_tiles(target: SnapshotTable, readings: DataFrame, tables: Tables, now: datetime, span: timedelta) -> None:
     """Publish all tiles as one version. `readings` has listed its files already, so every tile sees the same."""
-    with cached(summarise_meters(readings, now, span)) as summary:
+    recent = readings.where(TimeRange.last(span, now).covers())
+    with cached(summarise_meters(recent, now)) as summary:
         tiles = {
             "class_feeder": class_feeder_tile(summary, tables),
             "totals": totals_tile(summary),
-            "class_minute": class_minute_tile(readings, tables, now, span),
+            "class_minute": class_minute_tile(recent, tables),
             "cell_status": cell_status_tile(readings, tables, now),
         }
 

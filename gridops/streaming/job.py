@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridops.functions.timestamps import shifted
-from gridops.session import cached, concurrently, default_settings, output_folder
+from gridops.session import cached, concurrently, default_settings, is_local, output_folder
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.sinks import AppendTable
 from gridops.sources.tables import Tables
@@ -108,8 +108,13 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.options.interval))
-        on_disk = FileSystem(self.spark, self.folder).qualified(self.folder).startswith("file:")
-        with default_settings(self.spark, _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if on_disk else {})):
+        settings = dict(_STATE_SETTINGS)
+        if FileSystem(self.spark, self.folder).qualified(self.folder).startswith("file:"):
+            settings |= _MOUNTED_DISK_SETTINGS
+        if is_local(self.spark):
+            # Every partition opens state stores of its own, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint_folder).start()
 
 

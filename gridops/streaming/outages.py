@@ -1,8 +1,9 @@
 """Outage messages matched with their records, with the weather, and with one another as they arrive.
 
-The two joins have no watermark: either side may come any time after the other, so their state grows
-with the gasps and outages seen. They are salted, because one outage or one place can hold most gasps
-and a stateful join cannot split a skewed partition later.
+In the two joins either side may come any time after the other, so by default their state keeps every
+row. A `max_lateness` bounds the state instead, and drops rows that come later than that. The joins are
+salted, because one outage or one place can hold most gasps and a stateful join cannot split a skewed
+partition later; `salts` must stay the same for the life of a checkpoint.
 """
 
 from datetime import timedelta
@@ -21,25 +22,33 @@ from gridops.streaming.job import StreamJob, StreamOptions, interval_text, water
 from gridops.timeframe import MINUTE, SECOND
 
 
+def _expiring(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
+    return stream if max_lateness is None else stream.withWatermark(time, interval_text(max_lateness))
+
+
+def _event_follows(start: str, by_at_most: timedelta) -> str:
+    """A time range in the form from which Spark works out when a waiting row can be forgotten."""
+    return f"event_time >= {start} AND event_time <= {start} + INTERVAL {interval_text(by_at_most)}"
+
+
 def outage_gasp_stream_join(
     spark: SparkSession,
     data_dir: str,
     *,
     max_delay: timedelta = 30 * SECOND,
+    max_lateness: timedelta | None = None,
     salts: int = STREAM_SALTS,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append to `matched_gasps` each gasp that was sent within `max_delay` of the start of its outage.
-
-    `salts` must stay the same for the life of a checkpoint.
-    """
+    """Append to `matched_gasps` each gasp that was sent within `max_delay` of the start of its outage."""
     job = StreamJob(spark, data_dir, "gasp-matches", stream)
-    gasps, outages = outage_gasps(job.source("meter_alerts")).dropDuplicates(["alert_id"]), job.source("outage_events")
-    delay = seconds_between("start_time", "event_time")
+    gasps = _expiring(outage_gasps(job.source("meter_alerts")), "event_time", max_lateness).distinct()
+    outages = _expiring(job.source("outage_events"), "start_time", max_lateness)
+    delay = seconds_between("start_time", "event_time").alias("delay_seconds")
     matches = (
         spread_join(gasps, outages, ["outage_id"], "alert_id", "inner", salts)
-        .where(delay.between(0, max_delay / SECOND))
-        .select("alert_id", "outage_id", "meter_id", "outage_type", "start_time", delay.alias("delay_seconds"))
+        .where(_event_follows("start_time", max_delay))
+        .select("alert_id", "outage_id", "meter_id", "outage_type", "start_time", delay)
     )
     return job.append_to("matched_gasps", matches)
 
@@ -50,18 +59,16 @@ def outage_weather_stream(
     *,
     levels: Selection = ("heavy", "extra_heavy"),
     lifetime: timedelta = FRAME_LIFETIME,
+    max_lateness: timedelta | None = None,
     salts: int = 4,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append to `gasps_in_rain` each gasp with every heavy rain zone that lay over its meter just before.
-
-    `salts` must stay the same for the life of a checkpoint.
-    """
+    """Append to `gasps_in_rain` each gasp with every heavy rain zone that lay over its meter just before."""
     job = StreamJob(spark, data_dir, "gasps-in-rain", stream)
-    gasps = located_gasps(job.source("meter_alerts"), job.tables).dropDuplicates(["alert_id"])
-    frames = job.source("weather_frames").dropDuplicates(["frame_id"])
-    zones = lasting_zones(frames, lifetime).where(is_selected("intensity_level", levels))
-    pairs = events_in_zones(gasps, "alert_id", zones, lifetime, salts)
+    gasps = _expiring(located_gasps(job.source("meter_alerts"), job.tables), "event_time", max_lateness).distinct()
+    heavy = lasting_zones(job.source("weather_frames"), lifetime).where(is_selected("intensity_level", levels))
+    zones = _expiring(heavy, "frame_time", max_lateness).dropDuplicates(["frame_id", "zone_index", "frame_time"])
+    pairs = events_in_zones(gasps, "alert_id", zones, lifetime, salts).where(_event_follows("frame_time", lifetime))
     lag = seconds_between("frame_time", "event_time").alias("lag_seconds")
     return job.append_to(
         "gasps_in_rain", pairs.select("alert_id", "frame_id", "zone_index", "meter_id", "intensity_level", lag)

@@ -95,6 +95,7 @@ def storm_outage_stream(spark: SparkSession, data_dir: str, *, stream: StreamOpt
     """
     job = StreamJob(spark, data_dir, "storm-outages", stream)
     sinks = {name: AppendTable(spark, job.path(name), schema) for name, schema in _SCHEMAS.items()}
+    frame_log = sinks["storm_frames"]
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         def append(name: str, rows: DataFrame) -> None:
@@ -102,7 +103,9 @@ def storm_outage_stream(spark: SparkSession, data_dir: str, *, stream: StreamOpt
 
         with cached(_latest_of_each_minute(batch)) as arrived:
             touched = arrived.select("minute_start").distinct()
-            earlier = sinks["storm_frames"].read().join(touched, "minute_start", "left_semi")
+            oldest = frame_log.read().join(touched, "minute_start").agg(F.min("revision")).first()[0]
+            involved = range(0) if oldest is None else range(oldest, batch_id)
+            earlier = frame_log.read_batches(*involved).join(touched, "minute_start", "left_semi")
             append("storm_outages", storm_outages(earlier.drop("revision").unionByName(arrived), job.tables))
             append("storm_outage_meters", _outage_meters(sinks["storm_outages"].read_batches(batch_id), job.tables))
             # The frames go last, as they are what makes a revision current.

@@ -89,11 +89,6 @@ class TimeRange:
         return (moment >= self.start) & (moment <= self.end if self.include_end else moment < self.end)
 
 
-def within_last(span: timedelta, now: datetime) -> Column:
-    """Whether a row's event time lies in the `span` up to `now`, both ends included."""
-    return TimeRange.last(span, now).covers()
-
-
 def since(span: timedelta, now: datetime) -> Column:
     """Whether a row's event time is at most `span` before `now`. Times in the future pass too."""
     return F.col("event_time") >= as_utc(now) - span

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridops import jobs
+from gridops.functions.timestamps import utc_clock
 from gridops.operators import correlation, skew
 from gridops.operators.ordering import with_rank
 from gridops.session import shared_folder
+from gridops.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of, run_together, selected_cases, tuples_of
 
 JOBS_THAT_SPLIT_HOT_KEYS = [
@@ -79,6 +81,16 @@ def test_tag_filter_reaches_the_scan(spark, sample_data, capsys):
     assert "ReadSchema: struct<meter_id:string,event_time:timestamp,current_amps:double>" in plan
 
 
+def test_table_partitioned_by_day_gives_the_same_results_from_fewer_files(spark, awkward_data, tmp_path, capsys):
+    readings = Tables(spark, str(awkward_data))["meter_readings"]
+    by_day = readings.withColumn("event_date", utc_clock(F.col("event_time")).cast("date"))
+    by_day.write.partitionBy("event_date").parquet(f"{tmp_path}/meter_readings.parquet")
+    for name in ("load_period_detection", "meter_latest_reading", "late_reading_split"):
+        assert_same_rows(getattr(jobs, name)(spark, str(tmp_path)), awkward_data.specified(name))
+    plan = plan_of(jobs.meter_summary(spark, str(tmp_path)), capsys)
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-06-01", plan)
+
+
 def test_latest_row_is_chosen_before_the_shuffle(spark, sample_data, capsys):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(jobs.meter_latest_reading(spark, str(sample_data)), capsys))
 

@@ -79,6 +79,24 @@ def test_straggler_joins_two_outage_episodes(spark, data, output_dir):
     assert episodes() == [("M", at(0), at(4), 3, 2)]
 
 
+def test_joins_with_a_lateness_bound_forget_old_rows(spark, data, output_dir):
+    def messages(outage_id, time):
+        return {
+            "outage_events": [{"outage_id": outage_id, "start_time": time}],
+            "meter_alerts": [alert("M", time, outage_id=outage_id)],
+            "weather_frames": [frame(time, [zone(square(0, 0, 0.01))])],
+        }
+
+    data.add(meters=[{"meter_id": "M"}], **messages("old", at(-300))).add(**messages("new", at()))
+    for job, name in ((jobs.outage_gasp_stream_join, "gasp-matches"), (jobs.outage_weather_stream, "gasps-in-rain")):
+        assert job(spark, str(data), max_lateness=timedelta(hours=1), stream=StreamOptions(output_dir)).count() == 2
+        for side in ("left", "right"):
+            state = spark.read.format("statestore").option("joinSide", side).load(f"{output_dir}/checkpoints/{name}")
+            waiting = state.select("value.*")
+            time_column = next(column for column, kind in waiting.dtypes if kind == "timestamp")
+            assert set(tuples_of(waiting, time_column)) == {(at(),)}
+
+
 def test_late_frame_corrects_its_minute_in_both_storm_tables(spark, data, output_dir):
     data.add(
         transformers=[{"transformer_id": f"T{n}", "feeder_id": "F", "longitude": float(n)} for n in (0, 1)],
