@@ -35,9 +35,9 @@ def spread_join(
 ) -> DataFrame:
     """An inner or left shuffle join that splits the hot keys of `left` over many tasks.
 
-    Their rows are salted by the hash of `spread_by`, which is the same on every attempt, and their
-    partners in `right` are repeated per salt. A stream cannot be counted in advance, so there every key
-    gets `salts` salts.
+    Their rows are salted, and their partners in `right` repeated per salt. The salt hashes `spread_by`
+    with the number of the row's partition, which parts exact copies too and is the same when a task is
+    run again. A stream cannot be counted in advance, so there every key gets `salts` salts.
     """
     if left.isStreaming:
         pieces = F.lit(salts)
@@ -45,7 +45,7 @@ def spread_join(
         hot = hot_groups(left, keys)
         left, right = left.join(hot, list(keys), "left"), right.join(hot, list(keys), "left")
         pieces = F.coalesce("pieces", F.lit(1))
-    left = left.withColumn("salt", F.pmod(F.xxhash64(spread_by), pieces)).drop("pieces")
+    left = left.withColumn("salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), pieces)).drop("pieces")
     right = right.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("pieces")
     salted_keys = [*keys, "salt"]
     if not left.isStreaming:

@@ -11,7 +11,7 @@ from gridops.operators.skew import lookup
 from gridops.plans.fleet.events import positioned
 from gridops.plans.outages.signals import outage_gasps
 from gridops.plans.weather.impact import transformers_in_zones
-from gridops.plans.weather.zones import rain_zones, timed_frames
+from gridops.plans.weather.zones import distinct_frames, rain_zones, timed_frames
 from gridops.sources.tables import Tables
 from gridops.timeframe import MICROSECOND, MINUTE, SECOND
 
@@ -27,7 +27,7 @@ def transformer_storm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many radar frames, when and how hard it rained on each transformer, per level of rain."""
     tables = Tables(spark, data_dir)
     return (
-        transformers_in_zones(tables, rain_zones(timed_frames(tables.spread("weather_frames"))))
+        transformers_in_zones(tables, rain_zones(timed_frames(distinct_frames(tables))))
         .groupBy("transformer_id", "intensity_level")
         .agg(F.count_distinct("frame_id").alias("frame_count"), *_exposure("frame_time"))
     )
@@ -55,22 +55,21 @@ def vehicle_storm_exposure(spark: SparkSession, data_dir: str, *, lifetime: time
     """When each truck drove through rain and how heavy it was, by the newest frames at each event."""
     tables = Tables(spark, data_dir)
     zones = (
-        rain_zones(timed_frames(tables.spread("weather_frames")))
+        rain_zones(timed_frames(distinct_frames(tables)))
         .join(_until_replaced(timed_frames(tables["weather_frames"]), lifetime), "frame_time")
         .select(F.col("frame_time").alias("valid_from"), "valid_to", "intensity_level", "rain_rate", "ring")
     )
     events = positioned(tables["vehicle_telemetry"].select("telemetry_id", "vehicle_id", "event_time", "lat", "lon"))
     return (
-        events_in_zones(events, "telemetry_id", zones, slot=30 * SECOND)
+        events_in_zones(events.distinct(), "telemetry_id", zones, slot=30 * SECOND)
         .groupBy("vehicle_id", "intensity_level")
         .agg(F.count_distinct("telemetry_id").alias("event_count"), *_exposure("event_time"))
     )
 
 
-def located_gasps(alerts: DataFrame, tables: Tables) -> DataFrame:
-    """The outage gasps of registered meters, with the meter's `lon` and `lat`. Takes a stream too."""
+def located_gasps(gasps: DataFrame, tables: Tables) -> DataFrame:
+    """The gasps of registered meters, with the meter's `lon` and `lat`. Takes a stream too."""
     places = tables["meters"].select("meter_id", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-    gasps = outage_gasps(alerts).select("alert_id", "meter_id", "event_time")
     return lookup(gasps, places, "meter_id", spread_by="alert_id", how="inner")
 
 
@@ -85,13 +84,13 @@ def outage_weather_correlation(
 ) -> DataFrame:
     """For each outage gasp, in how many frames just before it rained on the meter, and the hardest such rain."""
     tables = Tables(spark, data_dir)
-    alerts = tables["meter_alerts"]
+    gasps = outage_gasps(tables["meter_alerts"]).distinct()
     hardest = F.max(F.struct("rain_rate", "frame_time", "frame_id", "zone_index", "intensity_level"))
-    zones = lasting_zones(tables.spread("weather_frames"), lifetime)
+    zones = lasting_zones(distinct_frames(tables), lifetime)
     weather = (
-        events_in_zones(located_gasps(alerts, tables), "alert_id", zones, slot=lifetime)
+        events_in_zones(located_gasps(gasps, tables), "alert_id", zones, slot=lifetime)
         .groupBy("alert_id")
         .agg(F.count_distinct("frame_id").alias("frame_count"), hardest.alias("hardest"))
         .select("alert_id", "frame_count", "hardest.rain_rate", "hardest.intensity_level", "hardest.frame_time")
     )
-    return outage_gasps(alerts).distinct().join(weather, "alert_id", "left").fillna({"frame_count": 0})
+    return gasps.join(weather, "alert_id", "left").fillna({"frame_count": 0})

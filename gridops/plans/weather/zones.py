@@ -14,6 +14,11 @@ RAIN_COLOURS = {"light": "#32CD32", "moderate": "#FFD700", "heavy": "#FF8C00", "
 UNKNOWN_RAIN_COLOUR = "#808080"
 
 
+def distinct_frames(tables: Tables) -> DataFrame:
+    """Every stored frame once, ready for work on its polygons."""
+    return tables.spread("weather_frames", tables["weather_frames"].dropDuplicates(["frame_id"]))
+
+
 def timed_frames(frames: DataFrame) -> DataFrame:
     """`frame_id`, `frame_time` and `features` of the frames whose time can be read."""
     timed = frames.select("frame_id", parse_iso_time(F.col("props.frame_time")).alias("frame_time"), "features")
@@ -68,9 +73,8 @@ def latest_storm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_zone_cell_cover(spark: SparkSession, data_dir: str, *, level: int = FINE_LEVEL) -> DataFrame:
     """Every rain zone's bounding box and the map cells whose centre it covers, to lay storms over cell maps."""
-    frames = Tables(spark, data_dir).spread("weather_frames").select("frame_id", "features")
     return (
-        rain_zones(frames.dropDuplicates(["frame_id"]))
+        rain_zones(distinct_frames(Tables(spark, data_dir)).select("frame_id", "features"))
         .withColumn("box", F.expr(bounds("ring")))
         .withColumn("cell_ids", once(cell_ids_inside("ring", level)))
         .selectExpr(

@@ -65,7 +65,8 @@ def outage_weather_stream(
 ) -> DataFrame:
     """Append to `gasps_in_rain` each gasp with every heavy rain zone that lay over its meter just before."""
     job = StreamJob(spark, data_dir, "gasps-in-rain", stream)
-    gasps = _expiring(located_gasps(job.source("meter_alerts"), job.tables), "event_time", max_lateness).distinct()
+    located = located_gasps(outage_gasps(job.source("meter_alerts")), job.tables)
+    gasps = _expiring(located, "event_time", max_lateness).distinct()
     heavy = lasting_zones(job.source("weather_frames"), lifetime).where(is_selected("intensity_level", levels))
     zones = _expiring(heavy, "frame_time", max_lateness).dropDuplicates(["frame_id", "zone_index", "frame_time"])
     pairs = events_in_zones(gasps, "alert_id", zones, lifetime, salts).where(_event_follows("frame_time", lifetime))

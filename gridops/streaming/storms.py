@@ -35,7 +35,7 @@ _SCHEMAS = {
 
 def _latest_of_each_minute(frames: DataFrame) -> DataFrame:
     latest = frames.groupBy("minute_start").agg(F.max("frame_time").alias("frame_time"))
-    return frames.join(latest, ["minute_start", "frame_time"], "left_semi").select(frames.columns)
+    return frames.join(latest, ["minute_start", "frame_time"], "left_semi").dropDuplicates(["frame_id"])
 
 
 def _meters_below(tables: Tables) -> DataFrame:
@@ -111,6 +111,6 @@ def storm_outage_stream(spark: SparkSession, data_dir: str, *, stream: StreamOpt
             # The frames go last, as they are what makes a revision current.
             append("storm_frames", arrived)
 
-    frames = timed_frames(job.tables.spread("weather_frames", job.source("weather_frames")))
+    frames = timed_frames(job.source("weather_frames"))
     job.each_batch(frames.select(minute_start("frame_time"), "*"), revise)
     return read_storm_table(spark, job.folder, "storm_outages")
