@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.geo import crosses, is_inside, segments, x_at
 from gridops.functions.timestamps import bin_index
-from gridops.operators.skew import STREAM_SALTS, spread_join
+from gridops.operators.skew import salted_join, spread_join
 
 SQUARE_DEGREES = 0.0625
 
@@ -50,26 +50,25 @@ def _with_square(points: DataFrame) -> DataFrame:
 
 def points_in_zones(points: DataFrame, point_id: str, zones: DataFrame) -> DataFrame:
     """One row per point (`lon`, `lat`) and zone that holds it."""
-    near = spread_join(_with_square(points), _zone_pieces(zones), _SQUARE, point_id, "inner")
+    near = spread_join(_with_square(points), _zone_pieces(zones), _SQUARE, point_id)
     return near.where(_HOLDS_POINT).drop(*_ZONE_PIECE)
 
 
 def events_in_zones(
-    events: DataFrame, event_id: str, zones: DataFrame, slot: timedelta, salts: int = STREAM_SALTS
+    events: DataFrame, event_id: str, zones: DataFrame, slot: timedelta, salts: int | None = None
 ) -> DataFrame:
     """One row per event (`lon`, `lat`, `event_time`) and zone that held it at that time.
 
     A zone applies from `valid_from` to `valid_to`, both included. Time is part of the join key in
-    units of `slot`, best about as long as a zone applies. Both sides may be streams, joined with `salts`.
+    units of `slot`, best about as long as a zone applies. Two streams need a fixed number of `salts`.
     """
     slots = F.sequence(bin_index("valid_from", slot), bin_index("valid_to", slot))
     placed = _with_square(events).withColumn("time_slot", bin_index("event_time", slot))
     pieces = _zone_pieces(zones).withColumn("time_slot", F.explode(slots))
-    return (
-        spread_join(placed, pieces, [*_SQUARE, "time_slot"], event_id, "inner", salts)
-        .where(f"valid_from <= event_time AND event_time <= valid_to AND {_HOLDS_POINT}")
-        .drop(*_ZONE_PIECE, "time_slot")
-    )
+    keys = [*_SQUARE, "time_slot"]
+    near = salted_join(placed, pieces, keys, event_id, salts) if salts else spread_join(placed, pieces, keys, event_id)
+    held = near.where(f"valid_from <= event_time AND event_time <= valid_to AND {_HOLDS_POINT}")
+    return held.drop(*_ZONE_PIECE, "time_slot")
 
 
 def lines_meeting_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def lines_meeting_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
     )
     starts_inside = f"{_square('s.y1')} = square_y AND {is_inside('s.x1', 's.y1', 'edges')}"
     return (
-        spread_join(placed, _zone_pieces(zones), _SQUARE, "s", "inner")
+        spread_join(placed, _zone_pieces(zones), _SQUARE, "s")
         .where(f"{starts_inside} OR exists(edges, e -> {crosses('s', 'e')})")
         .drop(*_ZONE_PIECE, "s")
         .distinct()

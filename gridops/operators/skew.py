@@ -5,17 +5,16 @@ Most jobs need none of this: they aggregate by the key first, which shrinks a ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import bin_start, micros
-from gridops.session import shuffle_partitions
+from gridops.session import checkpoint, shuffle_partitions
 from gridops.timeframe import HOUR, MICROSECOND
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_GROUPS = 50_000
 ROWS_PER_PIECE = 20_000
-STREAM_SALTS = 8
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,26 +26,20 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     size = F.col("count")
     largest = rows.groupBy(*keys).count().where(size > ROWS_PER_PIECE).orderBy(size.desc(), *keys).limit(MAX_HOT_GROUPS)
     pieces = F.least(F.ceil(size / ROWS_PER_PIECE), F.lit(8 * shuffle_partitions(rows.sparkSession)))
-    return F.broadcast(largest.select(*keys, pieces.alias("pieces")))
+    return largest.select(*keys, pieces.alias("pieces"))
 
 
-def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, how: str, salts: int = STREAM_SALTS
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, salts: Column | int, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left shuffle join that splits the hot keys of `left` over many tasks.
+    """An inner or left shuffle join that splits each key's rows of `left` into `salts` parts.
 
-    Their rows are salted, and their partners in `right` repeated per salt. The salt hashes `spread_by`
-    with the number of the row's partition, which parts exact copies too and is the same when a task is
-    run again. A stream cannot be counted in advance, so there every key gets `salts` salts.
+    Their partners in `right` are repeated per part. The salt hashes `spread_by` with the number of the
+    row's partition, which parts exact copies too and is the same when a task is run again.
     """
-    if left.isStreaming:
-        pieces = F.lit(salts)
-    else:
-        hot = hot_groups(left, keys)
-        left, right = left.join(hot, list(keys), "left"), right.join(hot, list(keys), "left")
-        pieces = F.coalesce("pieces", F.lit(1))
-    left = left.withColumn("salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), pieces)).drop("pieces")
-    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("pieces")
+    salts = F.lit(salts).cast("long")
+    left = left.withColumn("salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
+    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted_keys = [*keys, "salt"]
     if not left.isStreaming:
         # Few bytes can mean many pairs, so the partitions are fixed rather than merged by their size.
@@ -57,17 +50,47 @@ def spread_join(
     return left.join(right, salted_keys, how).drop("salt")
 
 
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """A `salted_join` that salts only the hot keys of `left`, each by its size.
+
+    A stream cannot be counted; its hot keys are taken from `history`, the rows that it has so far.
+    """
+    hot = F.broadcast(checkpoint(hot_groups(history, keys)) if left.isStreaming else hot_groups(left, keys))
+    left, right = (side.join(hot, list(keys), "left") for side in (left, right))
+    return salted_join(left, right, keys, spread_by, F.coalesce("pieces", F.lit(1)), how).drop("pieces")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` as JSON text, which is of the order of their size in memory."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Add to every fact the `dimension` row of its `key`: by broadcast if measured to be small, else spread."""
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """Add to every fact the `dimension` row of its `key`.
+
+    The dimension is broadcast if it is measured to be small; otherwise this is a `spread_join`. For a
+    stream of facts it is computed once, not for every batch.
+    """
+    if facts.isStreaming:
+        dimension = checkpoint(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    return spread_join(facts, dimension, [key], spread_by, how)
+    return spread_join(facts, dimension, [key], spread_by, how, history)
 
 
 def with_time_slice(rows: DataFrame, key: str) -> DataFrame:
@@ -79,7 +102,7 @@ def with_time_slice(rows: DataFrame, key: str) -> DataFrame:
     width = F.ceil((HOUR // MICROSECOND) / F.coalesce("pieces", F.lit(1)))
     into_hour = micros("event_time") - micros("hour")
     return (
-        hourly.join(hot_groups(hourly, [key, "hour"]), [key, "hour"], "left")
+        hourly.join(F.broadcast(hot_groups(hourly, [key, "hour"])), [key, "hour"], "left")
         .withColumn("time_slice", micros("event_time") - into_hour % width)
         .drop("hour", "pieces")
     )

@@ -12,6 +12,7 @@ from gridops.sources.geo_files import current_routes, parse_route_files, rejecte
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables, read_text_files
 
+# The longest step of a dense route (about 20 m), and how far a truck may stray (about 100 m).
 MAX_SEGMENT_DEGREES = 0.0002
 OFF_ROUTE_DEGREES = 0.001
 # A truck's id is this prefix followed by the id of its route.

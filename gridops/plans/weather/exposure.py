@@ -70,7 +70,8 @@ def vehicle_storm_exposure(spark: SparkSession, data_dir: str, *, lifetime: time
 def located_gasps(gasps: DataFrame, tables: Tables) -> DataFrame:
     """The gasps of registered meters, with the meter's `lon` and `lat`. Takes a stream too."""
     places = tables["meters"].select("meter_id", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-    return lookup(gasps, places, "meter_id", spread_by="alert_id", how="inner")
+    history = outage_gasps(tables["meter_alerts"]) if gasps.isStreaming else None
+    return lookup(gasps, places, "meter_id", spread_by="alert_id", how="inner", history=history)
 
 
 def lasting_zones(frames: DataFrame, lifetime: timedelta) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The schemas of the stored tables."""
+"""The schemas of the stored tables, with the field names that meters, trucks and the asset register use."""
 
 from pyspark.sql.types import (
     ArrayType,

@@ -10,6 +10,7 @@ from gridops.sources.bus import parse_meter_messages, parse_vehicle_messages, pa
 from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, PAYLOADS, struct
 from gridops.streaming.job import StreamJob, StreamOptions
 
+# The keys under which a truck reports its tires.
 TIRES = ("1", "2", "3", "4", "5", "6")
 
 _MAIN_METER_FIELDS = (

@@ -28,9 +28,9 @@ def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
     """
     job = StreamJob(spark, data_dir, "minute-energy", stream)
     key = ["feeder_id", "minute_start"]
-    readings = watermarked(job.source("meter_readings"))
+    readings, history = watermarked(job.source("meter_readings")), job.tables["meter_readings"]
     minutes = (
-        lookup(readings, meters_with(job.tables, "feeder_id"), "meter_id", spread_by="event_time")
+        lookup(readings, meters_with(job.tables, "feeder_id"), "meter_id", spread_by="event_time", history=history)
         .groupBy("feeder_id", F.window("event_time", "1 minute"))
         .agg(
             F.count("*").alias("reading_count"),

@@ -3,7 +3,7 @@
 In the two joins either side may come any time after the other, so by default their state keeps every
 row. A `max_lateness` bounds the state instead, and drops rows that come later than that. The joins are
 salted, because one outage or one place can hold most gasps and a stateful join cannot split a skewed
-partition later; `salts` must stay the same for the life of a checkpoint.
+partition later. Raise `salts` with the size of the cluster, but keep it for the life of a checkpoint.
 """
 
 from datetime import timedelta
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridops.functions.common import Selection, is_selected
 from gridops.functions.timestamps import seconds_between
 from gridops.operators.containment import events_in_zones
-from gridops.operators.skew import STREAM_SALTS, spread_join
+from gridops.operators.skew import salted_join
 from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.plans.weather.exposure import FRAME_LIFETIME, lasting_zones, located_gasps
 from gridops.sources.filesystem import FileSystem
@@ -37,7 +37,7 @@ def outage_gasp_stream_join(
     *,
     max_delay: timedelta = 30 * SECOND,
     max_lateness: timedelta | None = None,
-    salts: int = STREAM_SALTS,
+    salts: int = 8,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to `matched_gasps` each gasp that was sent within `max_delay` of the start of its outage."""
@@ -46,7 +46,7 @@ def outage_gasp_stream_join(
     outages = _expiring(job.source("outage_events"), "start_time", max_lateness)
     delay = seconds_between("start_time", "event_time").alias("delay_seconds")
     matches = (
-        spread_join(gasps, outages, ["outage_id"], "alert_id", "inner", salts)
+        salted_join(gasps, outages, ["outage_id"], "alert_id", salts)
         .where(_event_follows("start_time", max_delay))
         .select("alert_id", "outage_id", "meter_id", "outage_type", "start_time", delay)
     )

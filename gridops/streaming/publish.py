@@ -14,6 +14,7 @@ from gridops.sources.schemas import ALERT_PAYLOAD, INTERVAL_READING, READING_PAY
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
 
+# The envelope format that consumers expect, and the most messages that the bus takes at once.
 ENVELOPE_VERSION = "1.1"
 BATCH_SIZE = 500
 

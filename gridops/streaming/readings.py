@@ -53,7 +53,8 @@ def reading_enrichment_stream(
     job = StreamJob(spark, data_dir, "reading-enrichment", stream)
     own = ["reading_id", "meter_id", "event_time", "energy_net_kwh"]
     added = ["service_class", "transformer_id", "feeder_id", "feeder_name", "substation_id", "substation_name"]
-    enriched = lookup(job.source("meter_readings"), meters_with(job.tables, *added), "meter_id", spread_by="reading_id")
+    readings, history = job.source("meter_readings"), job.tables["meter_readings"]
+    enriched = lookup(readings, meters_with(job.tables, *added), "meter_id", spread_by="reading_id", history=history)
     return job.append_to("enriched_readings", enriched.select(*own, *added))
 
 
