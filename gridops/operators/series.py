@@ -98,7 +98,7 @@ def expanded(rows: DataFrame, arrays: Sequence[str], step: timedelta) -> DataFra
 
 def with_empty_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a row of nulls for every empty `bin` between a key's first and last."""
-    following = F.lead("bin").over(Window.partitionBy(*keys).orderBy("bin"))
+    following = F.lead("bin").over(Window.partitionBy(sort_prefix(*keys), *keys).orderBy("bin"))
     measures = [name for name in bins.columns if name not in (*keys, "bin")]
     return (
         bins.withColumn("until", F.coalesce(following - 1, "bin"))

@@ -13,6 +13,7 @@ from gridops.timeframe import TimeRange, as_utc
 DATE_PARTITION = "event_date"
 
 _SPLIT_BYTES = 128 * 2**20
+_LEAST_TASK_BYTES = 32 * 2**10
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,10 @@ class Tables:
         """
         rows = self[name] if rows is None else rows
         cores = self.spark.sparkContext.defaultParallelism
-        if FileSystem(self.spark, self.data_dir).size(self.path(name)) >= cores * _SPLIT_BYTES:
+        size = FileSystem(self.spark, self.data_dir).size(self.path(name))
+        if size >= cores * _SPLIT_BYTES:
             return rows
-        return rows.repartition(cores, SCHEMAS[name].names[0])
+        return rows.repartition(min(cores, size // _LEAST_TASK_BYTES + 1), SCHEMAS[name].names[0])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they appear, oldest first."""
@@ -77,7 +79,7 @@ class Tables:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of `folder`, shaped like the route and line file tables."""
+    """One row per non-empty file of `folder`, shaped like the route and line file tables."""
     # Spark reports names percent-encoded, and url_decode would take a plus sign for a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return spark.read.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("file_text"))

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridops.functions.common import sort_prefix
 from gridops.functions.electrical import THD_ALERT_DURATION, THD_ALERT_THRESHOLD
 from gridops.functions.timestamps import bin_start, minute_start, shifted
 from gridops.operators.episodes import sustained_alerts, threshold_episodes
@@ -22,14 +23,11 @@ from gridops.plans.meters.power_quality import metric_samples
 from gridops.session import cached
 from gridops.sources.schemas import DOUBLE, STRING, TIMESTAMP, struct
 from gridops.sources.sinks import SettlingTable
-from gridops.streaming.job import CLOCK_TOLERANCE, StreamJob, StreamOptions, frontier, timely
+from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.lateness import CLOCK_TOLERANCE, frontiers, timely
 from gridops.timeframe import DEFAULT_NOW, MINUTE, as_utc, up_to
 
 
-def _frontier(rows: DataFrame) -> Column:
-    return frontier(rows, "enqueued_time", CLOCK_TOLERANCE)
-
-
 def thd_sustained_alert_stream(
     spark: SparkSession,
     data_dir: str,
@@ -51,9 +49,8 @@ def thd_sustained_alert_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier = carried.open_rows(batch_id - 1)
-        old_frontier = _frontier(earlier)
+        old_frontier, new_frontier = frontiers(earlier, batch, "event_time", "enqueued_time", CLOCK_TOLERANCE)
         rows = earlier.union(batch.where(F.col("event_time") >= old_frontier))
-        new_frontier = _frontier(rows)
         with (
             cached(threshold_episodes(rows, "meter_id", threshold)) as episodes,
             cached(sustained_alerts(rows.where(F.col("value") > threshold), episodes, "meter_id", duration)) as fired,
@@ -90,7 +87,7 @@ def _deadline(last_seen: Column) -> Column:
 
 def _merge_activity(spans: DataFrame) -> DataFrame:
     """Merge spans of steady reporting (`first_seen` to `last_seen`). Each merged span ends in a silence."""
-    in_order = Window.partitionBy("meter_id").orderBy("first_seen")
+    in_order = Window.partitionBy("meter_hash", "meter_id").orderBy("first_seen")
     heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     extent = [
         F.min("first_seen").alias("first_seen"),
@@ -100,13 +97,14 @@ def _merge_activity(spans: DataFrame) -> DataFrame:
     return (
         spans.groupBy("meter_id", minute_start("first_seen"))
         .agg(*extent)
+        .withColumn("meter_hash", sort_prefix("meter_id"))
         .withColumn("resumes", F.col("first_seen") > _deadline(heard_until))
         .withColumn("span", F.count_if("resumes").over(in_order))
-        .groupBy("meter_id", "span")
+        .groupBy("meter_hash", "meter_id", "span")
         .agg(*extent)
-        .drop("span")
         .withColumn("raised_time", _deadline(F.col("last_seen")))
         .withColumn("resumed_time", F.lead("first_seen").over(in_order))
+        .drop("meter_hash", "span")
     )
 
 
@@ -130,8 +128,9 @@ def unresponsive_meter_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier = table.open_rows(batch_id - 1).select(batch.columns)
-        spans = earlier.union(batch.where(F.col("first_seen") >= _frontier(earlier)))
-        table.update(batch_id, _merge_activity(spans), final=F.col("resumed_time") <= _frontier(spans))
+        old_frontier, new_frontier = frontiers(earlier, batch, "first_seen", "enqueued_time", CLOCK_TOLERANCE)
+        spans = earlier.union(batch.where(F.col("first_seen") >= old_frontier))
+        table.update(batch_id, _merge_activity(spans), final=F.col("resumed_time") <= new_frontier)
 
     time = F.col("event_time")
     instants = readings.select("meter_id", time.alias("first_seen"), time.alias("last_seen"), "enqueued_time")

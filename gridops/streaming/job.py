@@ -5,23 +5,14 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridops.functions.timestamps import shifted
 from gridops.session import cached, concurrently, default_settings, is_local, output_folder
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.sinks import AppendTable
 from gridops.sources.tables import Tables
-from gridops.timeframe import MICROSECOND, MINUTE
-
-# A message is timely if its own clock and the bus's differ by no more than this.
-CLOCK_TOLERANCE = 10 * MINUTE
-# One timely message may run ahead by the tolerance and the next lag by as much; this delay drops neither.
-WATERMARK_DELAY = 2 * CLOCK_TOLERANCE + MINUTE
-
-_BEGINNING_OF_TIME = -(2**60)
+from gridops.timeframe import interval_text
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
 _STATE_SETTINGS = {
@@ -72,8 +63,9 @@ class StreamJob:
         return self.tables.stream(table, self.options.files_per_batch)
 
     def bus(self) -> DataFrame:
-        """The stream of bus messages, spread out for parsing."""
-        return self.tables.spread("bus_messages", self.source("bus_messages"))
+        """The stream of bus messages. A backlog is spread out for parsing; live batches are too small for that."""
+        messages = self.source("bus_messages")
+        return messages if self.options.interval else self.tables.spread("bus_messages", messages)
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand every batch and its id to `handle`. After a failure the last batch comes again."""
@@ -123,35 +115,3 @@ def _await(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def arrival(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
-    """Whether a message reached the bus `on_time`, `late`, or `ahead` of its own event time.
-
-    This depends on the row alone, unlike a watermark, so batching cannot change it and one meter's
-    wrong clock cannot make other meters late.
-    """
-    return (
-        F.when(F.col("enqueued_time") > shifted("event_time", tolerance), "late")
-        .when(F.col("event_time") > shifted("enqueued_time", tolerance), "ahead")
-        .otherwise("on_time")
-    )
-
-
-def timely(messages: DataFrame) -> DataFrame:
-    return messages.where(arrival() == "on_time")
-
-
-def watermarked(messages: DataFrame) -> DataFrame:
-    """The timely messages of a stream that comes in order of arrival, with a watermark that loses none."""
-    return timely(messages).withWatermark("event_time", interval_text(WATERMARK_DELAY))
-
-
-def interval_text(span: timedelta) -> str:
-    return f"{span // MICROSECOND} microseconds"
-
-
-def frontier(rows: DataFrame, time: str, lag: timedelta) -> Column:
-    """The newest `time` among `rows` less `lag`, as a constant. Without rows, a time before all others."""
-    newest = rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(_BEGINNING_OF_TIME if newest is None else newest - lag // MICROSECOND))

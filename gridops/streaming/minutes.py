@@ -12,7 +12,8 @@ from gridops.plans.assets.hierarchy import meters_with
 from gridops.session import cached
 from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP, OUTAGE_GASP
 from gridops.sources.sinks import AppendTable, SettlingTable, SnapshotTable
-from gridops.streaming.job import WATERMARK_DELAY, StreamJob, StreamOptions, frontier, watermarked
+from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.lateness import WATERMARK_DELAY, frontiers, watermarked
 
 log = logging.getLogger(__name__)
 
@@ -44,14 +45,12 @@ def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
     )
     table = SettlingTable(spark, job.path("feeder_minutes"), minutes.schema)
 
-    def is_final(seen: DataFrame) -> Column:
-        return F.col("minute_start") < frontier(seen, "minute_start", WATERMARK_DELAY)
-
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        earlier = table.open_rows(batch_id - 1).withColumn("fresh", F.lit(False))
+        earlier, minute = table.open_rows(batch_id - 1).withColumn("fresh", F.lit(False)), F.col("minute_start")
         with cached(changed):
-            rows = earlier.union(changed.where(~is_final(earlier)).withColumn("fresh", F.lit(True)))
-            table.update(batch_id, latest_per_key(rows, key, ["fresh"]).drop("fresh"), final=is_final(rows))
+            old_frontier, new_frontier = frontiers(earlier, changed, "minute_start", "minute_start", WATERMARK_DELAY)
+            rows = earlier.union(changed.where(minute >= old_frontier).withColumn("fresh", F.lit(True)))
+            table.update(batch_id, latest_per_key(rows, key, ["fresh"]).drop("fresh"), final=minute < new_frontier)
 
     job.each_batch(minutes, upsert, mode="update")
     return table.read()

@@ -18,8 +18,9 @@ from gridops.operators.skew import salted_join
 from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.plans.weather.exposure import FRAME_LIFETIME, lasting_zones, located_gasps
 from gridops.sources.filesystem import FileSystem
-from gridops.streaming.job import StreamJob, StreamOptions, interval_text, watermarked
-from gridops.timeframe import MINUTE, SECOND
+from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.lateness import watermarked
+from gridops.timeframe import MINUTE, SECOND, interval_text
 
 
 def _expiring(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:

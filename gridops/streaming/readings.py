@@ -12,7 +12,8 @@ from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.bus import bus_readings
 from gridops.sources.schemas import READING_PAYLOAD
 from gridops.sources.sinks import SnapshotTable
-from gridops.streaming.job import CLOCK_TOLERANCE, StreamJob, StreamOptions, arrival
+from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.lateness import CLOCK_TOLERANCE, arrival
 
 
 def latest_reading_upsert(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:

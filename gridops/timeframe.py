@@ -50,6 +50,11 @@ def parse_span(label: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def interval_text(span: timedelta) -> str:
+    """A length of time as Spark's triggers, watermarks and windows take it."""
+    return f"{span // MICROSECOND} microseconds"
+
+
 def _listed_span(label: str, options: Sequence[str]) -> timedelta:
     span = parse_span(label)
     if span not in map(parse_span, options):

@@ -49,6 +49,21 @@ def test_asset_load_refuses_other_columns(spark, tmp_path):
         jobs.load_reference_tables(spark, str(tmp_path), tables="feeders")
 
 
+def test_failed_context_refresh_leaves_the_previous_table(spark, data, output_dir):
+    jobs.meter_context_refresh(spark, str(data.add(meters=[{"meter_id": "M"}])), output_dir=output_dir)
+    (data.path / "meters.parquet" / "broken.parquet").write_text("made up for the test; not Parquet")
+    with pytest.raises(Exception, match="broken.parquet"):
+        jobs.meter_context_refresh(spark, str(data), output_dir=output_dir)
+    assert tuples_of(SnapshotTable(spark, f"{output_dir}/meter_context").read(), "mtr_meter_id") == [("M",)]
+
+
+def test_tag_metadata_table_includes_unregistered_meters(spark, data, output_dir):
+    data.add(meter_readings=[reading("stranger", at(), power_factor=0.0)])
+    assert jobs.tagged_assets(spark, str(data), output_dir=output_dir).count() == 0
+    written = SnapshotTable(spark, f"{output_dir}/tag_metadata").read()
+    assert tuples_of(written) == [("stranger-power_factor", "stranger", "power_factor")]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "rejected_table", "rejected"),
     [

@@ -69,6 +69,15 @@ def test_silence_is_recorded_before_the_meter_resumes_and_completed_after(spark,
     assert silences(at()) == [("M", at(-17), at(-14), at(-1))]
 
 
+def test_reading_that_breaks_the_order_of_arrival_is_reported_and_changes_nothing(spark, data, output_dir, caplog):
+    def silences_after(*minutes):
+        data.add(meter_readings=[reading("M", at(minute)) for minute in minutes])
+        return tuples_of(jobs.unresponsive_meter_stream(spark, str(data), stream=StreamOptions(output_dir)))
+
+    assert silences_after(-90, -60, -1) == silences_after(-70)
+    assert "ignoring 1 rows" in caplog.text
+
+
 def test_straggler_joins_two_outage_episodes(spark, data, output_dir):
     def episodes():
         return tuples_of(jobs.outage_episodes_stream(spark, str(data), stream=StreamOptions(output_dir)))
