@@ -1,11 +1,10 @@
 """Finding the cycle of detrended series, given as a zero-padded matrix and a column of lengths."""
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gridops.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The least autocorrelation, or share of the variance, that makes a cycle.
 MIN_CYCLE_SCORE = 0.4

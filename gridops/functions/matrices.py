@@ -1,13 +1,11 @@
 """A batch of series as a padded numpy matrix, one series per row, with a column of their lengths."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# These helpers travel with the tasks, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gridops.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Differences below this are rounding noise.
 TOLERANCE = 1e-9

@@ -1,17 +1,16 @@
 """Pearson correlation between the series of a group. The `points` of all series must share one axis."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.matrices import TOLERANCE, on_axis
+from gridops.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 SERIES_PER_BLOCK = 256
 

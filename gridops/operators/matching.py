@@ -1,92 +1,124 @@
-"""One-to-one matching, closest pair first.
+"""One-to-one matching of points with sites, closest pair first.
 
-The result is that of a single pass over all pairs in order of distance, then point id, then site id,
-taking each pair whose two ends are still free. It is computed without such a pass.
+The result is that of going through all pairs by distance, then point id, then site id, and taking each
+whose two ends are still free. But pairs are never listed. Two free ends that are each other's nearest
+would be taken whatever happens elsewhere, so the map is cut into tiles that find such ends on their own.
 """
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridops.operators.proximity import comparisons_within, pairs_within
-from gridops.session import checkpoint
+from gridops.functions.geo import EARTH_RADIUS_M
+from gridops.operators.cubes import by_cube_of_each_side, chord, cube_of, in_cubes_near, with_xyz
+from gridops.session import checkpoint, ship_with_tasks, shuffle_partitions
 
-PAIRS_PER_TASK = 2_000_000
-COMPARISONS_PER_ROW = 256
+ship_with_tasks(__name__)
 
-_ORDER = ["distance_m", "point_id", "site_id"]
-_RADIUS_STEPS = 8
+# Tiles start so small that none holds more than this many combinations of a point and a site.
+MAX_TILE_WORK = 10_000_000
+# A tile is this many times as wide as the distance that it searches.
+TILE_WIDTH = 16
+
+_GROWTH = 4
+_SMALLER_STARTS = 8
+_OUTCOME = {"point_id": "string", "site_id": "string", "distance_m": "double"}
 
 
 def match_closest_first(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
     """Match points (`point_id`, `lon`, `lat`) with sites (`site_id`, `lon`, `lat`) at most `metres` away.
 
-    Where the two sides are too crowded to list all pairs in range, a shorter radius is settled first.
-    That is exact, as close pairs come first anyway, and it thins the crowd for the next radius.
-    Both inputs are read several times, so checkpoint them if they are costly.
-    """
-    point_count, site_count = points.count(), sites.count()
-    affordable = max(PAIRS_PER_TASK, COMPARISONS_PER_ROW * (point_count + site_count))
-    shorter = [metres / 4**step for step in range(1, _RADIUS_STEPS)] if point_count * site_count > affordable else []
-
-    radii, matches = [metres, *shorter], None
-    while radii:
-        in_budget = (radius for radius in radii[:-1] if comparisons_within(points, sites, radius) <= affordable)
-        radius = next(in_budget, radii[-1])
-        found = greedy_matching(pairs_within(points, sites, radius))
-        radii = radii[: radii.index(radius)]
-        if radii:
-            found = checkpoint(found)
-            points = checkpoint(points.join(found, "point_id", "left_anti"))
-            sites = checkpoint(sites.join(found, "site_id", "left_anti"))
-        matches = found if matches is None else matches.unionByName(found)
-    return matches
-
-
-def greedy_matching(pairs: DataFrame) -> DataFrame:
-    """The closest-first matching among the `pairs` that `pairs_within` lists.
-
-    The pairs are cut into equal shares by place, and each task decides those that no other can affect.
-    Matched ends are removed and the rest is shared out again. Every pass decides at least the pairs
-    that are the best of both their ends.
+    The tiles grow from pass to pass. Small ones thin out crowds in parallel; once they search the full
+    distance, only the ends held up at tile borders are left for the next pass.
     """
-    decided = pairs.select("point_id", "site_id", "distance_m").limit(0)
+    if metres <= 0:
+        raise ValueError("the matching distance must be positive")
+    ends = points.selectExpr("false AS is_site", "point_id AS id", "lon", "lat")
+    free = checkpoint(with_xyz(ends.union(sites.selectExpr("true", "site_id", "lon", "lat"))))
+    search_m, matches = _first_search_m(free, metres), []
     while True:
-        pairs = checkpoint(pairs)
-        shares = math.ceil(pairs.count() / PAIRS_PER_TASK)
-        found = _match_within_shares(pairs, max(shares, 1))
-        if shares <= 1:
-            return decided.unionByName(found)
-        decided = checkpoint(decided.unionByName(found))
-        pairs = pairs.join(decided, "point_id", "left_anti").join(decided, "site_id", "left_anti")
-
-
-def _match_within_shares(pairs: DataFrame, shares: int) -> DataFrame:
-    def decide(batches):
-        # An end is absent while it is surely free, True once matched, False once its fate is in doubt.
-        points, sites = {}, {}
-        for batch in batches:
-            taken = []
-            for row, (point, site, unrivalled) in enumerate(zip(batch.point_id, batch.site_id, batch.unrivalled)):
-                if points.get(point) or sites.get(site):
-                    continue
-                certain = unrivalled and point not in points and site not in sites
-                points[point] = sites[site] = certain
-                if certain:
-                    taken.append(row)
-            yield batch.iloc[taken]
-
-    shared = pairs.repartitionByRange(shares, "locality", "point_id").drop("locality")
-    if shares == 1:
-        marked = shared.withColumn("unrivalled", F.lit(True))
-    else:
-        # A pair is unrivalled if all closer pairs of its site are in its own share.
-        so_far = Window.partitionBy("site_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-        marked = (
-            checkpoint(shared.withColumn("share", F.spark_partition_id()))
-            .withColumn("unrivalled", F.min("share").over(so_far) == F.max("share").over(so_far))
-            .repartitionById(shares, "share")
-        )
-    marked = marked.sortWithinPartitions(*_ORDER)
-    return marked.mapInPandas(decide, marked.schema).select("point_id", "site_id", "distance_m")
+        outcome = checkpoint(_settle_tiles(free, min(search_m, metres), _tile_side(search_m)))
+        matches.append(outcome.where(F.isnotnull("distance_m")))
+        if search_m < metres:
+            free = free.join(_ends_of(matches[-1]), ["is_site", "id"], "left_anti")
+        else:
+            held_up = outcome.where(F.isnull("distance_m"))
+            if held_up.isEmpty():
+                return reduce(DataFrame.union, matches)
+            free = free.join(_ends_of(held_up), ["is_site", "id"], "left_semi")
+        free, search_m = checkpoint(free), search_m * _GROWTH
+
+
+def _tile_side(search_m: float) -> float:
+    return TILE_WIDTH * search_m / EARTH_RADIUS_M
+
+
+def _ends_of(outcome: DataFrame) -> DataFrame:
+    return outcome.selectExpr("stack(2, false, point_id, true, site_id) AS (is_site, id)").dropna()
+
+
+def _work() -> Column:
+    return (F.count_if("is_site") * F.count_if(~F.col("is_site"))).alias("work")
+
+
+def _first_search_m(free: DataFrame, metres: float) -> float:
+    """The longest search distance whose tiles are not crowded."""
+    searches = {_tile_side(metres / _GROWTH**step): metres / _GROWTH**step for step in range(_SMALLER_STARTS)}
+    tiles = by_cube_of_each_side(free, list(searches)).agg(_work())
+    crowded = {row.side for row in tiles.where(F.col("work") > MAX_TILE_WORK).select("side").distinct().collect()}
+    return max((search for side, search in searches.items() if side not in crowded), default=min(searches.values()))
+
+
+def _settle_tiles(free: DataFrame, metres: float, side: float) -> DataFrame:
+    """Run `_settle` on every tile that has both kinds of end, together with a rim of `metres` around it."""
+    position = "struct(x, y, z)"
+    placed = in_cubes_near(free, position, position, chord(metres), side)
+    contested = placed.groupBy("cube").agg(_work()).where(F.col("work") > 0)
+    return (
+        placed.join(contested, "cube", "left_semi")
+        .select("cube", "is_site", "id", "lon", "lat", (F.col("cube") != cube_of(side)).alias("on_rim"))
+        .repartition(shuffle_partitions(free.sparkSession), "cube")
+        .groupBy("cube")
+        .applyInPandas(lambda tile: _settle(tile, metres), ", ".join(map(" ".join, _OUTCOME.items())))
+    )
+
+
+def _settle(tile: pd.DataFrame, metres: float) -> pd.DataFrame:
+    """Match a tile's ends that are each other's nearest, by following chains of nearest neighbours.
+
+    An end on the rim may have a nearer partner that this tile cannot see, so a chain that reaches one is
+    held up. Returns the matches, and without a distance the ends that are held up.
+    """
+    tile = tile.sort_values(["is_site", "id"])
+    ids, lon, lat, is_site = (tile[name].to_numpy() for name in ("id", "lon", "lat", "is_site"))
+    cos_lat, first_site = np.cos(np.radians(lat)), len(tile) - is_site.sum()
+    done, blocked = np.zeros(len(tile), dtype=bool), tile["on_rim"].to_numpy().copy()
+
+    def nearest(end: int) -> tuple[int, float]:
+        others = slice(0, first_site) if is_site[end] else slice(first_site, None)
+        north, east = (np.sin(np.radians(degrees[others] - degrees[end]) / 2) ** 2 for degrees in (lat, lon))
+        haversines = np.where(done[others], np.inf, north + cos_lat[others] * cos_lat[end] * east)
+        other = others.start + haversines.argmin()
+        return other, np.inf if done[other] else 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(min(haversines.min(), 1)))
+
+    outcome = []
+    for start in range(len(tile)):
+        chain = [] if done[start] or blocked[start] else [start]
+        while chain:
+            other, distance = nearest(chain[-1])
+            if distance > metres:
+                done[chain.pop()] = True
+            elif blocked[other]:
+                blocked[chain] = True
+                outcome += [(None, ids[end], None) if is_site[end] else (ids[end], None, None) for end in chain]
+                chain = []
+            elif chain[-2:-1] == [other]:
+                point, site = sorted([chain.pop(), chain.pop()])
+                done[[point, site]] = True
+                outcome.append((ids[point], ids[site], distance))
+            else:
+                chain.append(other)
+    return pd.DataFrame(outcome, columns=list(_OUTCOME))

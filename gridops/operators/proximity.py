@@ -1,77 +1,44 @@
-"""Exact nearest-neighbour and distance joins on the sphere, without comparing all pairs.
+"""Exact nearest neighbours and distance clusters on the sphere, without comparing all pairs.
 
-Positions (`lon`, `lat`) become points of the unit sphere and are keyed by the cubes of a grid in
-space. Straight-line distance there orders pairs as great-circle distance does, and the poles and the
-date line need no special care. Crowded cubes are split level by level, and a search follows only
-the cubes that can still hold the nearest site.
+Sites are keyed by cube, and crowded cubes are split level by level. A search follows only the cubes
+that can still hold its nearest site.
 """
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridops.functions.common import once
-from gridops.functions.geo import EARTH_RADIUS_M, distance_m, squared_gap
+from gridops.functions.geo import distance_m, squared_gap
 from gridops.operators.components import connected_components
+from gridops.operators.cubes import AXES, SLACK, by_cube_of_each_side, chord, cube_of, in_cubes_near, with_xyz
 from gridops.session import checkpoint, shuffle_partitions
 
 SITES_PER_CUBE = 64
 TOP_CUBES = 64
 MAX_BROADCAST_ROWS = 500_000
 
-_AXES = ("x", "y", "z")
 _SPLIT = 4
 _LEVELS = 17
-_SLACK = 1e-12
 
 # No site in `box` is nearer to a row's point than the first distance; a site in `boxes` is at the second.
-_TO_BOX = "sqrt({})".format(" + ".join(squared_gap(axis, f"box.low.{axis}", f"box.high.{axis}") for axis in _AXES))
+_TO_BOX = "sqrt({})".format(" + ".join(squared_gap(axis, f"box.low.{axis}", f"box.high.{axis}") for axis in AXES))
 _TO_SOME_SITE = "sqrt(array_min(transform(boxes.site, s -> pow(x - s.x, 2) + pow(y - s.y, 2) + pow(z - s.z, 2))))"
 
 
-def chord(metres: float) -> float:
-    """The straight-line distance, on the unit sphere, between points `metres` apart on the earth."""
-    return 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
-
-
-def _with_xyz(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        "cos(radians(lat)) * cos(radians(lon)) AS x",
-        "cos(radians(lat)) * sin(radians(lon)) AS y",
-        "sin(radians(lat)) AS z",
-    )
-
-
-def _cube(side: float | str) -> Column:
-    """The id of the cube that holds a row's point; `side` is a length or a column of lengths."""
-    side = side if isinstance(side, str) else f"{side}D"
-    return F.expr(f"concat_ws(':', floor(x / {side}), floor(y / {side}), floor(z / {side}))")
-
-
-def _in_cubes_near(rows: DataFrame, low: str, high: str, reach: float, side: float) -> DataFrame:
-    """Repeat each row for every `cube` that comes within `reach` of the box from `low` to `high`."""
-    for axis in _AXES:
-        first = f"floor(({low}.{axis} - {reach + _SLACK}D) / {side}D)"
-        last = f"floor(({high}.{axis} + {reach + _SLACK}D) / {side}D)"
-        rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    return rows.selectExpr("* EXCEPT (cube_x, cube_y, cube_z)", "concat_ws(':', cube_x, cube_y, cube_z) AS cube")
-
-
 def _boxes(sites: DataFrame, side: float) -> DataFrame:
     """Per occupied cube, its `parent` one level up and a `box`: its sites' bounds and one of them."""
     box = """struct(cube, struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low,
                     struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high, min(struct(x, y, z)) AS site) AS box"""
-    placed = sites.withColumns({"cube": _cube(side), "parent": _cube(side * _SPLIT)})
+    placed = sites.withColumns({"cube": cube_of(side), "parent": cube_of(side * _SPLIT)})
     return placed.groupBy("parent", "cube").agg(F.expr(box)).drop("cube")
 
 
 def _cubes_in_bound(searches: DataFrame) -> DataFrame:
     """One row per `cube` of a search's `boxes` that may hold a site no farther than its `bound`."""
-    close = f"filter(boxes, box -> {_TO_BOX} <= bound + {_SLACK}D)"
+    close = f"filter(boxes, box -> {_TO_BOX} <= bound + {SLACK}D)"
     return searches.withColumn("cube", F.expr(f"explode({close}.cube)")).drop("boxes", "bound")
 
 
@@ -79,8 +46,7 @@ def _cube_counts(sites: DataFrame, widest: float) -> dict[float, int]:
     """The number of occupied cubes by side, from `widest` down to the first side without a crowded one."""
     sides = [widest / _SPLIT**level for level in range(_LEVELS)]
     levels = (
-        sites.withColumn("side", F.explode(F.lit(np.array(sides))))
-        .groupBy("side", _cube("side"))
+        by_cube_of_each_side(sites, sides)
         .count()
         .groupBy("side")
         .agg(F.count("*").alias("cubes"), F.max("count").alias("fullest"))
@@ -109,21 +75,15 @@ def _descend(searches: DataFrame, keys: Sequence[str], sites: DataFrame, counts:
         searches = searches.join(_broadcast_if_few(children, counts[side]), "cube")
         bound = F.min(F.expr(_TO_SOME_SITE)).over(Window.partitionBy(*keys))
         searches = _cubes_in_bound(searches.withColumn("bound", bound))
-    leaves = _site_columns(sites.withColumn("cube", _cube(sides[-1])))
-    return _with_distance(searches.join(_broadcast_if_few(leaves, counts[sides[-1]] * SITES_PER_CUBE), "cube"))
-
-
-def _site_columns(sites: DataFrame) -> DataFrame:
-    return sites.selectExpr("cube", "site_id", "lon AS site_lon", "lat AS site_lat")
-
-
-def _with_distance(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("distance_m", F.expr(distance_m("lon", "lat", "site_lon", "site_lat")))
+    leaves = sites.withColumn("cube", cube_of(sides[-1]))
+    leaves = leaves.selectExpr("cube", "site_id", "lon AS site_lon", "lat AS site_lat")
+    candidates = searches.join(_broadcast_if_few(leaves, counts[sides[-1]] * SITES_PER_CUBE), "cube")
+    return candidates.withColumn("distance_m", F.expr(distance_m("lon", "lat", "site_lon", "site_lat")))
 
 
 def _distinct_sites(rows: DataFrame, id_column: str) -> DataFrame:
     """One site per position, under the least id there."""
-    return checkpoint(_with_xyz(rows.groupBy("lon", "lat").agg(F.min(id_column).alias("site_id"))))
+    return checkpoint(with_xyz(rows.groupBy("lon", "lat").agg(F.min(id_column).alias("site_id"))))
 
 
 def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: str) -> DataFrame:
@@ -136,7 +96,7 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
     top = min(side for side, cubes in counts.items() if cubes <= TOP_CUBES)
     top_boxes = _boxes(sites, top).agg(F.collect_list("box")).scalar()
     searches = _cubes_in_bound(
-        _with_xyz(points.select(point_id, "lon", "lat"))
+        with_xyz(points.select(point_id, "lon", "lat"))
         .repartition(shuffle_partitions(points.sparkSession), point_id)
         .withColumn("boxes", top_boxes)
         .withColumn("bound", once(F.expr(_TO_SOME_SITE)))
@@ -146,30 +106,6 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
     return nearest.select(point_id, F.col("nearest.site_id").alias(site_id), "nearest.distance_m")
 
 
-def _on_shared_grid(points: DataFrame, sites: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
-    """Key both sides by `cube` so that every pair within `metres` shares exactly one."""
-    side, position = 2 * chord(metres) + 4 * _SLACK, "struct(x, y, z)"
-    near = _in_cubes_near(_with_xyz(sites), position, position, chord(metres), side)
-    return _with_xyz(points).withColumn("cube", _cube(side)), near
-
-
-def pairs_within(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
-    """Every `point_id` and `site_id` at most `metres` apart, with `distance_m`.
-
-    Sorting by the further column `locality` keeps the pairs of nearby points together.
-    """
-    points, sites = _on_shared_grid(points, sites, metres)
-    pairs = _with_distance(points.join(_site_columns(sites), "cube"))
-    locality = F.concat_ws("/", _cube(_SPLIT**2 * chord(metres)), "cube").alias("locality")
-    return pairs.where(F.col("distance_m") <= metres).select("point_id", "site_id", "distance_m", locality)
-
-
-def comparisons_within(points: DataFrame, sites: DataFrame, metres: float) -> int:
-    """How many pairs `pairs_within` would look at, found from counts alone."""
-    left, right = (rows.groupBy("cube").count() for rows in _on_shared_grid(points, sites, metres))
-    return left.join(right, "cube").agg(F.sum(left["count"] * right["count"])).first()[0] or 0
-
-
 def with_cluster(points: DataFrame, point_id: str, metres: float) -> DataFrame:
     """Add `cluster`, a label shared by exactly the points that steps of at most `metres` connect.
 
@@ -182,12 +118,12 @@ def with_cluster(points: DataFrame, point_id: str, metres: float) -> DataFrame:
     reach = chord(metres)
     side = 0.999 * reach / math.sqrt(3)
     sites = _distinct_sites(points, point_id)
-    neighbours = _in_cubes_near(_boxes(sites, side).select("box"), "box.low", "box.high", reach, side * _SPLIT)
+    neighbours = in_cubes_near(_boxes(sites, side).select("box"), "box.low", "box.high", reach, side * _SPLIT)
     searches = (
         sites.withColumnRenamed("site_id", "origin")
-        .withColumns({"home": _cube(side), "cube": _cube(side * _SPLIT)})
+        .withColumns({"home": cube_of(side), "cube": cube_of(side * _SPLIT)})
         .join(neighbours, "cube")
-        .where(f"home < box.cube AND {_TO_BOX} <= {reach + _SLACK}D")
+        .where(f"home < box.cube AND {_TO_BOX} <= {reach + SLACK}D")
         .selectExpr("* EXCEPT (cube, box)", "box.cube", "box.cube AS neighbour")
     )
     links = _descend(searches, ["origin", "neighbour"], sites, _cube_counts(sites, side))
@@ -195,8 +131,8 @@ def with_cluster(points: DataFrame, point_id: str, metres: float) -> DataFrame:
         links.where(F.col("distance_m") <= metres).select("home", "neighbour").toDF("a", "b")
     )
     return (
-        _with_xyz(points)
-        .withColumn("node", _cube(side))
+        with_xyz(points)
+        .withColumn("node", cube_of(side))
         .join(components, "node", "left")
         .select(*points.columns, F.coalesce("component", "node").alias("cluster"))
     )

@@ -66,8 +66,8 @@ def outage_gasp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         return record(component_type=F.lit(kind), component_id=asset_id)
 
     def shared(kind: str) -> Column:
-        name = f"{kind}_id"
-        by_all = (F.min(name) == F.max(name)) & (F.count(name) == F.count("transformer_id"))
+        name, registered = f"{kind}_id", F.isnotnull("transformer_id")
+        by_all = (F.min(name) == F.max(name)) & ~F.bool_or(registered & F.isnull(name))
         return F.when(by_all, component(kind, F.min(name)))
 
     traced = (

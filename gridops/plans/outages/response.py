@@ -74,11 +74,8 @@ def crew_dispatch(
         .withColumnsRenamed({"transformer_id": "point_id", **_POSITION})
     )
     trucks = latest_events(positioned(tables["vehicle_telemetry"]), "lat", "lon")
-    matches = match_closest_first(
-        waiting.drop("meters_out"),
-        checkpoint(trucks.select(F.col("vehicle_id").alias("site_id"), "lon", "lat")),
-        max_miles * METRES_PER_MILE,
-    )
+    sites = trucks.withColumnRenamed("vehicle_id", "site_id")
+    matches = match_closest_first(waiting, sites, max_miles * METRES_PER_MILE)
     return waiting.join(matches, "point_id", "left").select(
         F.col("point_id").alias("transformer_id"), "meters_out", F.col("site_id").alias("vehicle_id"), "distance_m"
     )

@@ -1,5 +1,6 @@
 """Sessions, and the shared scratch space that lets jobs outlive their executors."""
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -8,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

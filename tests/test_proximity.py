@@ -19,8 +19,10 @@ def frame_of(spark, id_column, places):
 
 
 def distances(a, b):
-    (lon1, lat1), (lon2, lat2) = np.radians(a).T[..., None], np.radians(b).T
-    half = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    """All distances. Degrees are subtracted first, so that places on either side of a third tie exactly."""
+    east, north = np.radians(b.T[:, None] - a.T[..., None])
+    cosines = np.outer(np.cos(np.radians(a[:, 1])), np.cos(np.radians(b[:, 1])))
+    half = np.sin(north / 2) ** 2 + cosines * np.sin(east / 2) ** 2
     return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(half.clip(max=1)))
 
 
@@ -81,13 +83,15 @@ def test_components_are_complete_when_no_task_may_hold_the_graph(spark, monkeypa
     assert tuples_of(found) == list(enumerate(least_reachable(linked | linked.T)))
 
 
-@pytest.mark.parametrize(("pairs_per_task", "comparisons_per_row"), [(10**6, 256), (400, 256), (400, 4)])
-def test_matching_takes_the_closest_free_pair_each_time(spark, monkeypatch, pairs_per_task, comparisons_per_row):
-    monkeypatch.setattr(matching, "PAIRS_PER_TASK", pairs_per_task)
-    monkeypatch.setattr(matching, "COMPARISONS_PER_ROW", comparisons_per_row)
+@pytest.mark.parametrize(("max_tile_work", "tile_width"), [(10**7, 16), (10**7, 1), (200, 2)])
+def test_matching_takes_the_closest_free_pair_each_time(spark, monkeypatch, max_tile_work, tile_width):
+    monkeypatch.setattr(matching, "MAX_TILE_WORK", max_tile_work)
+    monkeypatch.setattr(matching, "TILE_WIDTH", tile_width)
     rng = np.random.default_rng(3)
-    points = np.vstack([crowd(rng, 0, 50, 0.1, 50), [[0.01, 50]] * 4, [[9, 9]]])
-    sites = np.vstack([[[0.011, 50]] * 3, crowd(rng, 0.05, 50, 0.1, 40)])
+    either_side, depot = [[30.03125, 0], [29.96875, 0]], crowd(rng, 179.97, 0, 0.001, 25)
+    points = [crowd(rng, 0, 50, 0.5, 250), [[0.01, 50]] * 4, [[9, 9]], either_side, crowd(rng, -179.98, 0, 0.001, 30)]
+    sites = [[[0.011, 50]] * 3, crowd(rng, 0.05, 50, 0.5, 200), [[30, 0]], depot]
+    points, sites = np.vstack(points), np.vstack(sites)
 
     found = matching.match_closest_first(frame_of(spark, "point_id", points), frame_of(spark, "site_id", sites), 12_000)
     assert tuples_of(found, "point_id", "site_id") == closest_first(distances(points, sites), 12_000)
