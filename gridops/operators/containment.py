@@ -12,12 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridops.functions.common import once
 from gridops.functions.geo import crosses, is_inside, segments, x_at
 from gridops.functions.timestamps import bin_index
 from gridops.operators.skew import salted_join, spread_join
 
 SQUARE_DEGREES = 0.0625
 
+_ZONES_PER_SQUARE = 50
 _SQUARE = ["square_x", "square_y"]
 _ZONE_PIECE = [*_SQUARE, "edges", "west", "east", "south", "north"]
 _HOLDS_POINT = f"lon >= west AND lon <= east AND lat >= south AND lat <= north AND {is_inside('lon', 'lat', 'edges')}"
@@ -35,10 +37,10 @@ def _squares(from_degrees: str, to_degrees: str) -> Column:
 def _zone_pieces(zones: DataFrame) -> DataFrame:
     reaches_row = f"{_square('least(e.y1, e.y2)')} <= square_y AND square_y <= {_square('greatest(e.y1, e.y2)')}"
     return (
-        zones.withColumn("edges", F.expr(segments("ring")))
+        zones.withColumn("edges", once(F.expr(segments("ring"))))
         .selectExpr("* EXCEPT (ring)", "array_min(edges.y1) AS south", "array_max(edges.y1) AS north")
         .withColumn("square_y", _squares("south", "north"))
-        .withColumn("edges", F.expr(f"filter(edges, e -> {reaches_row})"))
+        .withColumn("edges", once(F.expr(f"filter(edges, e -> {reaches_row})")))
         .selectExpr("*", "array_min(edges.x1 || edges.x2) AS west", "array_max(edges.x1 || edges.x2) AS east")
         .withColumn("square_x", _squares("west", "east"))
     )
@@ -50,7 +52,7 @@ def _with_square(points: DataFrame) -> DataFrame:
 
 def points_in_zones(points: DataFrame, point_id: str, zones: DataFrame) -> DataFrame:
     """One row per point (`lon`, `lat`) and zone that holds it."""
-    near = spread_join(_with_square(points), _zone_pieces(zones), _SQUARE, point_id)
+    near = spread_join(_with_square(points), _zone_pieces(zones), _SQUARE, point_id, partners=_ZONES_PER_SQUARE)
     return near.where(_HOLDS_POINT).drop(*_ZONE_PIECE)
 
 
@@ -66,7 +68,10 @@ def events_in_zones(
     placed = _with_square(events).withColumn("time_slot", bin_index("event_time", slot))
     pieces = _zone_pieces(zones).withColumn("time_slot", F.explode(slots))
     keys = [*_SQUARE, "time_slot"]
-    near = salted_join(placed, pieces, keys, event_id, salts) if salts else spread_join(placed, pieces, keys, event_id)
+    if salts:
+        near = salted_join(placed, pieces, keys, event_id, salts)
+    else:
+        near = spread_join(placed, pieces, keys, event_id, partners=_ZONES_PER_SQUARE)
     held = near.where(f"valid_from <= event_time AND event_time <= valid_to AND {_HOLDS_POINT}")
     return held.drop(*_ZONE_PIECE, "time_slot")
 
@@ -87,7 +92,7 @@ def lines_meeting_zones(lines: DataFrame, zones: DataFrame) -> DataFrame:
     )
     starts_inside = f"{_square('s.y1')} = square_y AND {is_inside('s.x1', 's.y1', 'edges')}"
     return (
-        spread_join(placed, _zone_pieces(zones), _SQUARE, "s")
+        spread_join(placed, _zone_pieces(zones), _SQUARE, "s", partners=_ZONES_PER_SQUARE)
         .where(f"{starts_inside} OR exists(edges, e -> {crosses('s', 'e')})")
         .drop(*_ZONE_PIECE, "s")
         .distinct()

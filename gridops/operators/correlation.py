@@ -76,7 +76,9 @@ def _upper_triangles(groups: pa.Array) -> pa.Array:
         centred = matrix - matrix.mean(axis=1, keepdims=True)
         scale = np.where(np.ptp(matrix, axis=1) > TOLERANCE, np.linalg.norm(centred, axis=1), np.nan)
         for unit in np.split(centred / scale[:, None], sizes[block].cumsum()[:-1]):
-            triangles.append((unit @ unit.T)[upper[len(unit)]])
+            square = unit @ unit.T
+            np.fill_diagonal(square, square.diagonal().round())
+            triangles.append(square[upper[len(unit)]])
     coefficients = pa.array(np.concatenate(triangles).clip(-1, 1), from_pandas=True)
     row_lengths = np.repeat(sizes.cumsum(), sizes) - np.arange(sizes.sum())
     rows = pa.ListArray.from_arrays(np.append(0, row_lengths.cumsum()), coefficients)

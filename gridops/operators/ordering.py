@@ -20,21 +20,18 @@ def latest_per_key(rows: DataFrame, key: Selection, order: Sequence[Column | str
     return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
 
 
-def with_rank(rows: DataFrame, name: str, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows of each `group` from 1 by a total `order`, for groups too large for a window.
+def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 by a total `order`, overall or `within` groups that are too large for a window.
 
     A range sort numbers the rows inside every partition; only the partitions' sizes are then summed.
     """
-    numbered = checkpoint(
-        rows.orderBy(group, *order).withColumns(
-            {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-        )
-    )
-    parts = numbered.groupBy(group, "part").agg(F.count("*").alias("size"), F.min("position").alias("first"))
-    rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("part")) - F.col("size")
-    shifts = parts.select(group, "part", (rows_before - F.col("first") + 1).alias("shift"))
+    placed = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    numbered = checkpoint(rows.orderBy(*within, *order).withColumns({"group": F.struct(F.lit(0), *within), **placed}))
+    parts = numbered.groupBy("group", "part").agg(F.count("*").alias("size"), F.min("position").alias("first"))
+    rows_before = F.sum("size").over(Window.partitionBy("group").orderBy("part")) - F.col("size")
+    shifts = parts.select("group", "part", (rows_before - F.col("first") + 1).alias("shift"))
     rank = F.col("position") + F.col("shift")
-    return numbered.join(shifts, [group, "part"]).select(*rows.columns, rank.alias(name))
+    return numbered.join(shifts, ["group", "part"]).select(*rows.columns, rank.alias(name))
 
 
 def with_next_time(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:

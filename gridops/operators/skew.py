@@ -17,13 +17,13 @@ MAX_HOT_GROUPS = 50_000
 ROWS_PER_PIECE = 20_000
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The largest groups, each with the number of `pieces` to split it into.
+def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
+    """The largest groups, each with the number of `pieces` to split it into. A row counts `row_weight` times.
 
     The list is short enough to broadcast. A group that misses it is handled whole, and holds less
     than one in `MAX_HOT_GROUPS` of the rows.
     """
-    size = F.col("count")
+    size = F.col("count") * row_weight
     largest = rows.groupBy(*keys).count().where(size > ROWS_PER_PIECE).orderBy(size.desc(), *keys).limit(MAX_HOT_GROUPS)
     pieces = F.least(F.ceil(size / ROWS_PER_PIECE), F.lit(8 * shuffle_partitions(rows.sparkSession)))
     return largest.select(*keys, pieces.alias("pieces"))
@@ -57,13 +57,15 @@ def spread_join(
     spread_by: str,
     how: str = "inner",
     history: DataFrame | None = None,
+    partners: int = 1,
 ) -> DataFrame:
     """A `salted_join` that salts only the hot keys of `left`, each by its size.
 
-    A stream cannot be counted; its hot keys are taken from `history`, the rows that it has so far.
+    Where a row typically meets many `partners`, smaller groups count as hot. A stream cannot be counted;
+    its hot keys are taken from `history`, the rows that it has so far.
     """
-    hot = F.broadcast(checkpoint(hot_groups(history, keys)) if left.isStreaming else hot_groups(left, keys))
-    left, right = (side.join(hot, list(keys), "left") for side in (left, right))
+    hot = checkpoint(hot_groups(history, keys, partners)) if left.isStreaming else hot_groups(left, keys, partners)
+    left, right = (side.join(F.broadcast(hot), list(keys), "left") for side in (left, right))
     return salted_join(left, right, keys, spread_by, F.coalesce("pieces", F.lit(1)), how).drop("pieces")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import seconds_between
+from gridops.operators.ordering import with_rank
 from gridops.session import checkpoint, concurrently, output_folder
 from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP
 from gridops.sources.sinks import SnapshotTable
@@ -77,8 +78,9 @@ def meter_failure_risk(
     meters is saved as `failure_model`, and the held-out area under the ROC curve as `failure_model_quality`.
     """
     folder = output_folder(spark, output_dir, "failure-risk")
-    labels = {"fold": F.pmod(F.hash("meter_id"), F.lit(FOLDS)), "label": F.col("failed").cast("double")}
-    examples = checkpoint(meter_features(Tables(spark, data_dir), cutoff).withColumns(labels))
+    # Dealing the meters out in hash order makes the folds equal in size however few meters there are.
+    dealt = with_rank(meter_features(Tables(spark, data_dir), cutoff), "turn", [F.xxhash64("meter_id"), "meter_id"])
+    examples = checkpoint(dealt.selectExpr("*", f"int(turn % {FOLDS}) AS fold", "double(failed) AS label"))
     outcomes_by_fold = examples.select("fold", "label").distinct().collect()
 
     def fit_without(fold: int | None) -> LogisticRegressionModel | None:

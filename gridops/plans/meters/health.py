@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.timestamps import seconds_between
+from gridops.functions.timestamps import micros
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP, READING_FLAGS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DAY, DEFAULT_NOW, MINUTE
+from gridops.timeframe import DAY, DEFAULT_NOW, HOUR, MICROSECOND, MINUTE
 
 CRITICAL_BATTERY_VOLTS = 3.1
 # A battery that loses less than this is not taken to be draining.
@@ -114,7 +114,8 @@ def battery_depletion_forecast(
 
     `hours_left` is 0 for a battery that is critical already and null for one that is not draining.
     """
-    hours = seconds_between(now, "event_time") / 3600
+    # Whole microseconds from now are exact as doubles, which hours would not be.
+    offset = (micros("event_time") - micros(now)).alias("offset")
     slope, volts = F.col("volts_per_hour"), F.col("volts_now")
     hours_left = F.when(volts <= CRITICAL_BATTERY_VOLTS, 0.0).when(
         slope < -DRAINING_VOLTS_PER_HOUR, (CRITICAL_BATTERY_VOLTS - volts) / slope
@@ -123,14 +124,14 @@ def battery_depletion_forecast(
         Tables(spark, data_dir)
         .recent("meter_readings", span, now)
         .where(F.col("battery_voltage").isNotNull())
-        .select("reading_id", "meter_id", hours.alias("hours"), "battery_voltage")
+        .select("reading_id", "meter_id", offset, "battery_voltage")
         .distinct()
         .groupBy("meter_id")
         .agg(
             F.count("*").alias("sample_count"),
-            F.regr_slope("battery_voltage", "hours").alias("volts_per_hour"),
-            F.regr_intercept("battery_voltage", "hours").alias("volts_now"),
-            (F.min("hours") < F.max("hours")).alias("has_two_times"),
+            (F.regr_slope("battery_voltage", "offset") * (HOUR / MICROSECOND)).alias("volts_per_hour"),
+            F.regr_intercept("battery_voltage", "offset").alias("volts_now"),
+            (F.min("offset") < F.max("offset")).alias("has_two_times"),
         )
         .where("has_two_times")
         .select("meter_id", "sample_count", slope, volts, hours_left.alias("hours_left"))

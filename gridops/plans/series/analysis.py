@@ -28,17 +28,22 @@ def tag_series_aggregations(
     step: timedelta = 30 * MINUTE,
 ) -> DataFrame:
     """Each tag's series under all six aggregations, from its first to its last occupied bin without holes."""
-    choice, value = TagChoice(tags, metrics), F.col("tag_value")
+    choice, axis = TagChoice(tags, metrics), Axis.up_to(now, span, step)
+    values = choice.values(choice.readings(Tables(spark, data_dir), axis))
+    value, times = F.col("tag_value"), F.col("times")
     aggregates = {
-        "avg_value": F.avg(value),
-        "count_value": F.count(value),
-        "distinct_value": F.count_distinct(value),
+        "avg_value": F.sum(value * times) / F.sum(times),
+        "count_value": F.sum(times),
+        "distinct_value": F.count("*"),
         "min_value": F.min(value),
         "max_value": F.max(value),
-        "sum_value": F.sum(value),
+        "sum_value": F.sum(value * times),
     }
-    axis = Axis.up_to(now, span, step)
-    bins = binned(choice.values(choice.readings(Tables(spark, data_dir), axis)), ["tag"], axis, aggregates)
+    bins = (
+        binned(values, ["tag", "tag_value"], axis, {"times": F.count("*")})
+        .groupBy("tag", "bin")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    )
     return with_empty_bins(bins, ["tag"]).select(
         "tag",
         bin_time(F.col("bin"), step).alias("bin_start"),

@@ -52,7 +52,7 @@ def storm_affected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     The top of this ranking is also offered to SQL as ``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``.
     """
     tables = Tables(spark, data_dir)
-    ranked = with_rank(affected_assets(tables, latest_zones(tables)), "asset_rank", "asset_type", worst_first())
+    ranked = with_rank(affected_assets(tables, latest_zones(tables)), "asset_rank", worst_first(), ["asset_type"])
     ranked = ranked.withColumn("asset_rank", F.col("asset_rank").cast("int"))
     ranked.createOrReplaceTempView("storm_ranking")
     for kind, count in WORST_HIT.items():

@@ -27,6 +27,15 @@ from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.lateness import CLOCK_TOLERANCE, frontiers, timely
 from gridops.timeframe import DEFAULT_NOW, MINUTE, as_utc, up_to
 
+_SILENCES = struct(
+    meter_id=STRING,
+    first_seen=TIMESTAMP,
+    last_seen=TIMESTAMP,
+    enqueued_time=TIMESTAMP,
+    raised_time=TIMESTAMP,
+    resumed_time=TIMESTAMP,
+)
+
 
 def thd_sustained_alert_stream(
     spark: SparkSession,
@@ -123,8 +132,7 @@ def unresponsive_meter_stream(
     readings = timely(job.source("meter_readings")).where(F.col("interval_minutes") == 1)
     if now is not None:
         readings = readings.where(up_to(now))
-    times = dict.fromkeys(["first_seen", "last_seen", "enqueued_time", "raised_time", "resumed_time"], TIMESTAMP)
-    table = SettlingTable(spark, job.path("silences"), struct(meter_id=STRING, **times))
+    table = SettlingTable(spark, job.path("silences"), _SILENCES)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier = table.open_rows(batch_id - 1).select(batch.columns)
@@ -135,5 +143,11 @@ def unresponsive_meter_stream(
     time = F.col("event_time")
     instants = readings.select("meter_id", time.alias("first_seen"), time.alias("last_seen"), "enqueued_time")
     job.each_batch(instants, advance)
+    return read_silences(spark, job.folder, now)
+
+
+def read_silences(spark: SparkSession, output_dir: str, now: datetime | None = None) -> DataFrame:
+    """The silences raised by `now`, or by the wall clock. The stream may be running."""
     clock = F.current_timestamp() if now is None else F.lit(as_utc(now))
-    return table.read().where(F.col("raised_time") <= clock).drop("first_seen", "enqueued_time")
+    records = SettlingTable(spark, f"{output_dir}/silences", _SILENCES).read()
+    return records.where(F.col("raised_time") <= clock).drop("first_seen", "enqueued_time")

@@ -16,7 +16,7 @@ def test_held_out_risk_separates_failing_meters_and_the_model_can_be_reused(spar
     _, failed, fold, risk = map(np.array, zip(*tuples_of(result)))
     auc = (np.sign(risk[failed, None] - risk[~failed]).mean() + 1) / 2
     assert auc >= 0.75
-    assert np.bincount(fold) == pytest.approx([len(fold) / 5] * 5, rel=0.25)
+    assert np.bincount(fold) == pytest.approx([len(fold) / 5] * 5, abs=1)
     reported = SnapshotTable(spark, f"{output_dir}/failure_model_quality").read()
     assert tuples_of(reported) == [(pytest.approx(auc, abs=0.01),)]
 

@@ -65,7 +65,7 @@ def test_rank_runs_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(500).withColumn("kind", F.col("id") % 5 == 0)
-    ranks = dict(tuples_of(with_rank(rows, "rank", "kind", [F.desc("id")]), "id", "rank"))
+    ranks = dict(tuples_of(with_rank(rows, "rank", [F.desc("id")], within=["kind"]), "id", "rank"))
     for kind in (True, False):
         members = [number for number in reversed(range(500)) if (number % 5 == 0) == kind]
         assert [ranks[number] for number in members] == list(range(1, len(members) + 1))
