@@ -16,23 +16,18 @@ from gridops.sources.tables import Tables, read_text_files
 from gridops.timeframe import DEFAULT_NOW, up_to
 
 
-def service_area_cells(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, level: int = FINE_LEVEL
-) -> DataFrame:
-    """The number of healthy meters and of meters in outage per map cell, with the cell's outline.
+def power_reports(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The latest `event_time` at which each meter said that there was a `power_outage`, and that there was none."""
+    gasps = outage_gasps(alerts).select("meter_id", "event_time", F.lit(True))
+    said = readings.select("meter_id", "event_time", "power_outage").union(gasps).dropna()
+    return said.groupBy("meter_id", "power_outage").agg(F.max("event_time").alias("event_time"))
 
-    A meter is in outage from any outage signal until a strictly later reading denies it. Silent meters
-    count as healthy.
-    """
-    tables = Tables(spark, data_dir)
+
+def status_cells(reports: DataFrame, tables: Tables, level: int = FINE_LEVEL) -> DataFrame:
+    """The service-area cells from `power_reports`, or from a union of them."""
     dark, time = F.col("power_outage"), F.col("event_time")
-    gasps = outage_gasps(tables["meter_alerts"]).select("meter_id", time, F.lit(True))
     in_outage = (
-        tables["meter_readings"]
-        .select("meter_id", time, dark)
-        .union(gasps)
-        .where(up_to(now))
-        .groupBy("meter_id")
+        reports.groupBy("meter_id")
         .agg(F.max(F.when(dark, time)).alias("lost"), F.max(F.when(~dark, time)).alias("powered"))
         .where(F.col("lost") >= F.coalesce("powered", "lost"))
         .select("meter_id", F.lit("outage").alias("cell_status"))
@@ -49,6 +44,19 @@ def service_area_cells(
     )
 
 
+def service_area_cells(
+    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, level: int = FINE_LEVEL
+) -> DataFrame:
+    """The number of healthy meters and of meters in outage per map cell, with the cell's outline.
+
+    A meter is in outage from any outage signal until a strictly later reading denies it. Silent meters
+    count as healthy.
+    """
+    tables = Tables(spark, data_dir)
+    reports = power_reports(tables["meter_readings"].where(up_to(now)), tables["meter_alerts"].where(up_to(now)))
+    return status_cells(reports, tables, level)
+
+
 def measured_lines(parsed_files: DataFrame) -> DataFrame:
     """The line parts of parsed line files, each with its great-circle `length_m`."""
     return line_parts(parsed_files).withColumn("length_m", F.expr(path_length_m("points")))

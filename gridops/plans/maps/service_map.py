@@ -1,7 +1,6 @@
 """Publishing the service-area map as GeoJSON."""
 
 import math
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -10,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import record
 from gridops.plans.fleet.tracking import vehicle_positions, vehicle_tracks
-from gridops.plans.maps.layers import measured_lines, service_area_cells
+from gridops.plans.maps.layers import measured_lines, power_reports, status_cells
 from gridops.plans.weather.zones import latest_storm_zones
 from gridops.session import cached, concurrently, output_folder
 from gridops.sources.geo_files import parse_line_files
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, SECOND, ticks
+from gridops.timeframe import DAY, DEFAULT_NOW, SECOND, ticks, up_to
 
 LAYER_GEOMETRY = {
     "healthy": "Polygon",
@@ -29,6 +28,7 @@ LAYER_GEOMETRY = {
 # Seconds between the refreshes of a layer. Transmission lines are written once.
 REFRESH_SECONDS = {"healthy": 10, "outage": 10, "vehicles": 5, "tracks": 5, "weather": 5}
 
+_METER_TABLES = ("meter_readings", "meter_alerts")
 _NESTING = {"Point": 1, "LineString": 2, "Polygon": 3}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -43,7 +43,7 @@ def _features(rows: DataFrame, geometry: str, coordinates: Column, *geometry_col
     return rows.select(F.to_json(feature, _JSON_OPTIONS).alias("value"))
 
 
-def _refresh(tables: Tables, layers: dict[str, SnapshotTable], names: Sequence[str], now: datetime) -> None:
+def _refresh(layers: dict[str, SnapshotTable], cells: DataFrame, tables: Tables, now: datetime) -> None:
     spark, data_dir = tables.spark, tables.data_dir
 
     def write(name: str) -> None:
@@ -63,8 +63,8 @@ def _refresh(tables: Tables, layers: dict[str, SnapshotTable], names: Sequence[s
                 features = _features(lines, geometry, F.col("points"), "points")
         layers[name].replace(features, file_format="text")
 
-    with cached(service_area_cells(spark, data_dir, now=now)) as cells:
-        concurrently(spark, write, names)
+    with cached(cells):
+        concurrently(spark, write, layers)
 
 
 def _extent(name: str, layer: SnapshotTable) -> DataFrame:
@@ -101,12 +101,16 @@ def service_map_refresh(
     """Write every layer of the map as a folder of GeoJSON features, one per line, and summarise the layers.
 
     Each refresh replaces a layer whole. With `repeat_for`, the layers go on being refreshed for that long,
-    each at its own pace, while `now` moves on with the clock.
+    each at its own pace, while `now` moves on with the clock. Meter messages that are over a day old at
+    the start are read only once.
     """
     folder = output_folder(spark, output_dir, "map")
     layers = {name: SnapshotTable(spark, f"{folder}/{name}") for name in LAYER_GEOMETRY}
-    pace = math.gcd(*REFRESH_SECONDS.values())
-    for tick, elapsed in enumerate(ticks(pace * SECOND, repeat_for)):
-        due = [name for name, seconds in REFRESH_SECONDS.items() if tick * pace % seconds == 0]
-        _refresh(Tables(spark, data_dir), layers, due if tick else list(layers), now + elapsed)
+    tables, pace = Tables(spark, data_dir), math.gcd(*REFRESH_SECONDS.values())
+    with cached(power_reports(*(tables.before(name, now - DAY) for name in _METER_TABLES))) as older:
+        for tick, elapsed in enumerate(ticks(pace * SECOND, repeat_for)):
+            due = {name: layers[name] for name, seconds in REFRESH_SECONDS.items() if tick * pace % seconds == 0}
+            newer = [tables.since(name, now - DAY).where(up_to(now + elapsed)) for name in _METER_TABLES]
+            cells = status_cells(power_reports(*newer).union(older), tables)
+            _refresh(due if tick else layers, cells, tables, now + elapsed)
     return reduce(DataFrame.union, (_extent(name, layer) for name, layer in layers.items()))

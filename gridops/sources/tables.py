@@ -38,6 +38,10 @@ class Tables:
         """The rows whose `event_time` is at or after `start`."""
         return self._days(name, start, None).where(F.col("event_time") >= as_utc(start))
 
+    def before(self, name: str, end: datetime) -> DataFrame:
+        """The rows that `since` leaves out."""
+        return self._days(name, None, end).where(F.col("event_time") < as_utc(end))
+
     def during(self, name: str, time_range: TimeRange) -> DataFrame:
         """The rows whose `event_time` lies in `time_range`."""
         return self._days(name, time_range.start, time_range.end).where(time_range.covers())
@@ -70,12 +74,15 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def _days(self, name: str, first: datetime, last: datetime | None) -> DataFrame:
-        rows = self._read(name)
+    def _days(self, name: str, first: datetime | None, last: datetime | None) -> DataFrame:
+        rows, day = self._read(name), F.col(DATE_PARTITION)
         if DATE_PARTITION not in rows.columns:
             return rows
-        last_day = date.max if last is None else as_utc(last).date()
-        return rows.where(F.col(DATE_PARTITION).between(as_utc(first).date(), last_day)).drop(DATE_PARTITION)
+        if first:
+            rows = rows.where(day >= as_utc(first).date())
+        if last:
+            rows = rows.where(day <= as_utc(last).date())
+        return rows.drop(DATE_PARTITION)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:

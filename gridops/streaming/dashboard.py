@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridops.plans.meters.dashboard import (
     cell_status_tile,
@@ -19,15 +20,14 @@ from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, SECOND, TimeRange, ticks
 
 
-def _replace_tiles(target: SnapshotTable, readings: DataFrame, tables: Tables, now: datetime, span: timedelta) -> None:
-    """Publish all tiles as one version. `readings` has listed its files already, so every tile sees the same."""
-    recent = readings.where(TimeRange.last(span, now).covers())
+def _replace_tiles(target: SnapshotTable, recent: DataFrame, heard: DataFrame, tables: Tables, now: datetime) -> None:
+    """Publish all tiles as one version. The inputs have listed their files already, so every tile sees the same."""
     with cached(summarise_meters(recent, now)) as summary:
         tiles = {
             "class_feeder": class_feeder_tile(summary, tables),
             "totals": totals_tile(summary),
             "class_minute": class_minute_tile(recent, tables),
-            "cell_status": cell_status_tile(readings, tables, now),
+            "cell_status": cell_status_tile(heard, tables, now),
         }
 
         def write(folder: str) -> None:
@@ -54,13 +54,18 @@ def meter_dashboard_refresh(
     """Append new bus readings to `bus_readings`, then replace all tiles from those and the stored readings.
 
     With `repeat_for`, this goes on every `refresh_interval` for that long while `now` moves with the clock,
-    also when the bus is silent: that is just when meters turn unresponsive. Returns the main tile.
+    also when the bus is silent: that is just when meters turn unresponsive. Stored history from before the
+    first `span` is read only once. Returns the main tile.
     """
     job = StreamJob(spark, data_dir, "meter-dashboard", StreamOptions(output_dir))
     tiles = SnapshotTable(spark, job.path("tiles"))
     arriving = bus_readings(job.bus())
-    for elapsed in ticks(refresh_interval, repeat_for):
-        from_bus = job.append_to("bus_readings", arriving)
-        readings = job.tables["meter_readings"].unionByName(from_bus, allowMissingColumns=True)
-        _replace_tiles(tiles, readings, job.tables, now + elapsed, span)
+    older = job.tables.before("meter_readings", now - span).groupBy("meter_id").agg(F.max("event_time"))
+    with cached(older):
+        for elapsed in ticks(refresh_interval, repeat_for):
+            from_bus = job.append_to("bus_readings", arriving)
+            readings = job.tables.since("meter_readings", now - span).unionByName(from_bus, allowMissingColumns=True)
+            recent = readings.where(TimeRange.last(span, now + elapsed).covers())
+            heard = readings.select("meter_id", "event_time").union(older)
+            _replace_tiles(tiles, recent, heard, job.tables, now + elapsed)
     return read_tile(spark, job.folder, "class_feeder")

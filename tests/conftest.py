@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
+        # One test loses shuffle output every few seconds, far more often than Spark expects.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # No result may depend on the session's time zone, so the tests use an inconvenient one.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
