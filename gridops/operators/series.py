@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import record, sort_prefix
 from gridops.functions.timestamps import bin_index, bin_time
-from gridops.timeframe import MICROSECOND, TimeRange
+from gridops.timeframe import BIN_LIMITS, MICROSECOND, TimeRange
 
-MAX_AXIS_BINS = 20_000
+MAX_AXIS_BINS = max(BIN_LIMITS)
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Recording the call site of every column operation multiplies the time that building a plan takes.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One refresh or micro-batch can generate more classes than the default cache of 100 holds.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             **(settings or {}),
         }
     )

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tiny tables never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         # One test loses shuffle output every few seconds, far more often than Spark expects.
         "spark.stage.maxConsecutiveAttempts": "100",
