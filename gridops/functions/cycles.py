@@ -12,6 +12,7 @@ MIN_CYCLE_SCORE = 0.4
 FALSE_CYCLE_RISK = 0.001
 
 _FLAT_ENERGY = 1e-12
+_OVERTONE_MARGIN = 0.2
 
 
 def autocorrelation_peak(matrix: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,10 +30,13 @@ def dominant_period(matrix: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The length of the cycle in bins, or 0 for none.
 
     A fitted sine gives the exact period of a smooth cycle, even one seen only twice, where the
-    autocorrelation peaks early. The autocorrelation catches pulses and other shapes that no sine fits.
+    autocorrelation peaks early. The autocorrelation catches pulses that no sine fits, and cycles of which
+    the best sine is only an overtone.
     """
-    smooth, _ = _best_period(_sine_fits(matrix, lengths), lengths)
-    return np.where(smooth > 0, smooth, autocorrelation_peak(matrix, lengths)[0])
+    smooth, share = _best_period(_sine_fits(matrix, lengths), lengths)
+    any_shape, height = autocorrelation_peak(matrix, lengths)
+    is_overtone = (any_shape % np.maximum(smooth, 1) == 0) & (height > share + _OVERTONE_MARGIN)
+    return np.where((smooth == 0) | is_overtone, any_shape, smooth)
 
 
 def _best_period(scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,7 +39,9 @@ def variant_text(value: Column) -> Column:
 
 
 def _is_one_value(text: str, opening: str) -> str:
-    return rf"{text} RLIKE r'^\s*\{opening}(?!\s*\x27)' AND json_array_length('[' || {text} || ',0]') = 2"
+    """SQL that is true if `text` is exactly one value: as the first element of an array, nothing may follow it."""
+    pair = _from_json(f"'[' || {text} || ',null]'", "array<struct<_:int>>" if opening == "{" else "array<string>")
+    return rf"{text} RLIKE r'^\s*\{opening}' AND size({pair}) = 2"
 
 
 def _from_json(text: str, schema: str) -> str:

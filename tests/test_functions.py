@@ -69,7 +69,7 @@ def test_only_whole_text_that_fits_is_an_int(apply):
 def test_only_one_complete_object_is_parsed(apply):
     whole = [" {} ", '{"a": 1}\n']
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}"]
-    broken += ["null", "", None]
+    broken += ['{"a": \'x\'}', '{"a": NaN}', '{"a": 1,}', '{"a": "line\nbreak"}', '{"a": {"b": [1}', "null", "", None]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     assert apply(lambda _: parse_object("value", struct(a=INT)).isNotNull(), expected) == expected
 

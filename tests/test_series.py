@@ -92,6 +92,7 @@ def test_pulses_have_a_period_but_noise_and_lines_have_none(spark, data):
     shapes = {
         "pulses": (time % 20 == 3, 20),
         "square": (time % 14 < 7, 14),
+        "strong overtone": (np.sin(2 * math.pi * time / 12) + 1.2 * np.sin(2 * math.pi * time / 6), 12),
         "noisy sine": (np.sin(2 * math.pi * time / 15) + rng.normal(0, 0.3, 121), 15),
         "sine with a spike": (np.sin(2 * math.pi * time / 10) + 40 * (time == 50), 10),
         "noise": (rng.normal(size=121), 0),
