@@ -3,8 +3,10 @@
 Most jobs need none of this: they aggregate by the key first, which shrinks a hot key before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +97,19 @@ def lookup(
     return spread_join(facts, dimension, [key], spread_by, how, history)
 
 
+def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop most rows that repeat an id, where they are read. Use it before a streaming `dropDuplicates`.
+
+    Unlike the batch one, that has no map side and would send all copies of a row to one task.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each_id, stream.schema)
+
+
 def with_time_slice(rows: DataFrame, key: str) -> DataFrame:
     """Add `time_slice`, which cuts each key's event times into unbroken stretches.
 

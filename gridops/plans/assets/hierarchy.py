@@ -1,6 +1,7 @@
 """Following a meter up to its transformer, feeder and substation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridops.sources.tables import Tables
 
@@ -25,3 +26,21 @@ def meters_with(tables: Tables, *columns: str) -> DataFrame:
         upper = tables[parent]
         rows = rows.join(upper.select(link, *(name for name in upper.columns if name not in present)), link, "left")
     return rows.select("meter_id", *columns)
+
+
+def transformer_and_feeder() -> Column:
+    """Select a row twice, as `asset_type` and `asset_id`: for its transformer and for its feeder."""
+    return F.expr("stack(2, 'transformer', transformer_id, 'feeder', feeder_id) AS (asset_type, asset_id)")
+
+
+def meters_served(tables: Tables) -> DataFrame:
+    """The number of `served_meters` below each transformer and feeder that has any."""
+    return (
+        tables["meters"]
+        .groupBy("transformer_id")
+        .count()
+        .join(tables["transformers"], "transformer_id", "left")
+        .select(transformer_and_feeder(), "count")
+        .groupBy("asset_type", "asset_id")
+        .agg(F.sum("count").alias("served_meters"))
+    )

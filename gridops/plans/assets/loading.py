@@ -36,12 +36,14 @@ def _checked_input(tables: Tables, name: str) -> DataFrame:
 
 def _audit(store: dict[str, SnapshotTable], name: str) -> DataFrame:
     """Count a stored table's rows, and those whose parent is not in the store."""
-    rows, orphan = store[name].read(), F.lit(False)
-    if name in PARENTS:
-        parent, link = PARENTS[name]
-        rows = rows.join(store[parent].read().select(link, F.lit(True).alias("has_parent")), link, "left")
-        orphan = F.col("has_parent").isNull()
-    return rows.agg(F.count("*").alias("row_count"), F.count_if(orphan).alias("orphan_count"))
+    rows = store[name].read()
+    if name not in PARENTS:
+        return rows.selectExpr("count(*) AS row_count", "0L AS orphan_count")
+    parent, link = PARENTS[name]
+    by_parent = rows.groupBy(link).count().join(store[parent].read().selectExpr(link, "true AS found"), link, "left")
+    return by_parent.selectExpr(
+        "zeroifnull(sum(count)) AS row_count", "zeroifnull(sum(if(found, 0, count))) AS orphan_count"
+    )
 
 
 def load_reference_tables(

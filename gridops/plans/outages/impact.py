@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import record
-from gridops.plans.assets.hierarchy import meters_with
+from gridops.plans.assets.hierarchy import meters_served, meters_with
 from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.sources.tables import Tables
 from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE
@@ -62,13 +62,10 @@ def outage_gasp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     meters = meters_with(tables, "transformer_id", "feeder_id")
 
-    def component(kind: str, asset_id: Column) -> Column:
-        return record(component_type=F.lit(kind), component_id=asset_id)
-
     def shared(kind: str) -> Column:
         name, registered = f"{kind}_id", F.isnotnull("transformer_id")
         by_all = (F.min(name) == F.max(name)) & ~F.bool_or(registered & F.isnull(name))
-        return F.when(by_all, component(kind, F.min(name)))
+        return F.when(by_all, record(component_type=F.lit(kind), component_id=F.min(name)))
 
     traced = (
         outage_gasps(tables["meter_alerts"])
@@ -89,13 +86,13 @@ def outage_gasp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(shared("transformer"), shared("feeder")).alias("component"),
         )
     )
-    above = F.array(component("transformer", F.col("transformer_id")), component("feeder", F.col("feeder_id")))
-    served = meters.select(F.explode(above).alias("component")).groupBy("component").count()
+    asset = record(component_type=F.col("asset_type"), component_id=F.col("asset_id"))
+    served = meters_served(tables).select(asset.alias("component"), F.col("served_meters").alias("served"))
     return (
         tables["outage_events"]
         .drop("priority")
         .join(traced.join(served, "component", "left"), "outage_id", "full")
         .fillna({"gasp_count": 0, "meter_count": 0})
-        .select("*", "component.*", F.col("count").alias("served_meters"))
-        .drop("component", "count")
+        .select("*", "component.*", F.col("served").alias("served_meters"))
+        .drop("component", "served")
     )

@@ -1,22 +1,27 @@
-"""The messages by which a meter tells that it has lost power. Both functions take streams too."""
+"""The messages by which a meter tells that it has lost power. All functions take streams too."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridops.sources.schemas import OUTAGE_GASP
 
+_SIGNAL_COLUMNS = ("meter_id", "event_time", "enqueued_time")
+
 
 def outage_gasps(alerts: DataFrame) -> DataFrame:
     """The alerts that meters send with their last power when the supply fails."""
     return alerts.where(F.col("message_type") == OUTAGE_GASP).select("alert_id", "meter_id", "outage_id", "event_time")
 
 
-def outage_signals(readings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Gasps and readings that flag an outage. `is_gasp` and `signal_id` together identify a signal."""
+def reading_signals(readings: DataFrame) -> DataFrame:
+    return readings.where("power_outage").selectExpr("false AS is_gasp", "reading_id AS signal_id", *_SIGNAL_COLUMNS)
+
 
-    def signals(messages: DataFrame, id_column: str, is_gasp: bool) -> DataFrame:
-        identity = [F.lit(is_gasp).alias("is_gasp"), F.col(id_column).alias("signal_id")]
-        return messages.select(*identity, "meter_id", "event_time", "enqueued_time")
+def gasp_signals(alerts: DataFrame) -> DataFrame:
+    gasps = alerts.where(F.col("message_type") == OUTAGE_GASP)
+    return gasps.selectExpr("true AS is_gasp", "alert_id AS signal_id", *_SIGNAL_COLUMNS)
 
-    flagged = signals(readings.where("power_outage"), "reading_id", is_gasp=False)
-    return flagged.union(signals(alerts.where(F.col("message_type") == OUTAGE_GASP), "alert_id", is_gasp=True))
+
+def outage_signals(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Gasps and readings that flag an outage. `is_gasp` and `signal_id` together identify a signal."""
+    return reading_signals(readings).union(gasp_signals(alerts))

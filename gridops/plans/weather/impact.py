@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.common import record
 from gridops.operators.containment import lines_meeting_zones, points_in_zones
 from gridops.operators.ordering import with_rank
+from gridops.operators.skew import lookup
+from gridops.plans.assets.hierarchy import transformer_and_feeder
 from gridops.plans.weather.zones import latest_zones
 from gridops.session import checkpoint
 from gridops.sources.geo_files import line_parts, parse_line_files
@@ -37,10 +38,9 @@ def affected_transformers(tables: Tables, zones: DataFrame, *by: str) -> DataFra
 
 def affected_assets(tables: Tables, zones: DataFrame, *by: str) -> DataFrame:
     """The affected transformers and their feeders, as `asset_type` and `asset_id`."""
-    assets = F.array(*(record(asset_type=F.lit(kind), asset_id=F.col(f"{kind}_id")) for kind in WORST_HIT))
     return (
         affected_transformers(tables, zones, *by)
-        .select(*by, F.inline(assets), "rain_rate")
+        .select(*by, transformer_and_feeder(), "rain_rate")
         .groupBy(*by, "asset_type", "asset_id")
         .agg(F.max("rain_rate").alias("rain_rate"), F.count("*").alias("affected_transformers"))
     )
@@ -83,13 +83,12 @@ def storm_downstream_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     hit = checkpoint(affected_transformers(tables, latest_zones(tables)))
     reached = (
-        tables["transformers"]
-        .join(hit.select("feeder_id").distinct(), "feeder_id")
+        lookup(tables["transformers"], hit.select("feeder_id").distinct(), "feeder_id", "transformer_id", "inner")
         .join(hit.select("transformer_id", F.lit("transformer").alias("reached_by")), "transformer_id", "left")
         .select("transformer_id", "feeder_id", F.coalesce("reached_by", F.lit("feeder")).alias("reached_by"))
     )
     backed_up = F.col("communication_type").isin(*BATTERY_BACKED).alias("backup_power_available")
-    meters = tables["meters"].join(reached, "transformer_id")
+    meters = lookup(tables["meters"], checkpoint(reached), "transformer_id", spread_by="meter_id", how="inner")
     return meters.select("meter_id", "transformer_id", "feeder_id", "reached_by", backed_up)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from gridops.functions.common import Selection, is_selected
 from gridops.functions.timestamps import seconds_between
 from gridops.operators.containment import events_in_zones
-from gridops.operators.skew import salted_join
-from gridops.plans.outages.signals import outage_gasps, outage_signals
+from gridops.operators.skew import salted_join, thin_copies
+from gridops.plans.outages.signals import gasp_signals, outage_gasps, reading_signals
 from gridops.plans.weather.exposure import FRAME_LIFETIME, lasting_zones, located_gasps
 from gridops.sources.filesystem import FileSystem
 from gridops.streaming.job import StreamJob, StreamOptions
@@ -23,6 +23,10 @@ from gridops.streaming.lateness import watermarked
 from gridops.timeframe import MINUTE, SECOND, interval_text
 
 
+def _gasps(job: StreamJob) -> DataFrame:
+    return thin_copies(outage_gasps(job.source("meter_alerts")), "alert_id")
+
+
 def _expiring(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
     return stream if max_lateness is None else stream.withWatermark(time, interval_text(max_lateness))
 
@@ -43,7 +47,7 @@ def outage_gasp_stream_join(
 ) -> DataFrame:
     """Append to `matched_gasps` each gasp that was sent within `max_delay` of the start of its outage."""
     job = StreamJob(spark, data_dir, "gasp-matches", stream)
-    gasps = _expiring(outage_gasps(job.source("meter_alerts")), "event_time", max_lateness).distinct()
+    gasps = _expiring(_gasps(job), "event_time", max_lateness).distinct()
     outages = _expiring(job.source("outage_events"), "start_time", max_lateness)
     delay = seconds_between("start_time", "event_time").alias("delay_seconds")
     matches = (
@@ -66,9 +70,10 @@ def outage_weather_stream(
 ) -> DataFrame:
     """Append to `gasps_in_rain` each gasp with every heavy rain zone that lay over its meter just before."""
     job = StreamJob(spark, data_dir, "gasps-in-rain", stream)
-    located = located_gasps(outage_gasps(job.source("meter_alerts")), job.tables)
+    located = located_gasps(_gasps(job), job.tables)
     gasps = _expiring(located, "event_time", max_lateness).distinct()
-    heavy = lasting_zones(job.source("weather_frames"), lifetime).where(is_selected("intensity_level", levels))
+    frames = thin_copies(job.source("weather_frames"), "frame_id")
+    heavy = lasting_zones(frames, lifetime).where(is_selected("intensity_level", levels))
     zones = _expiring(heavy, "frame_time", max_lateness).dropDuplicates(["frame_id", "zone_index", "frame_time"])
     pairs = events_in_zones(gasps, "alert_id", zones, lifetime, salts).where(_event_follows("frame_time", lifetime))
     lag = seconds_between("frame_time", "event_time").alias("lag_seconds")
@@ -87,8 +92,10 @@ def outage_episodes_stream(
     are still open, which are read from Spark's state.
     """
     job = StreamJob(spark, data_dir, "outage-episodes", stream)
+    sources = reading_signals(job.source("meter_readings")), gasp_signals(job.source("meter_alerts"))
+    flagged, gasps = (watermarked(thin_copies(signals, "signal_id")) for signals in sources)
     episodes = (
-        outage_signals(watermarked(job.source("meter_readings")), watermarked(job.source("meter_alerts")))
+        flagged.union(gasps)
         .dropDuplicates(["is_gasp", "signal_id", "event_time"])
         .groupBy("meter_id", F.session_window("event_time", interval_text(gap)))
         .agg(

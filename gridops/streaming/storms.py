@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridops.functions.common import record
 from gridops.functions.timestamps import minute_start
-from gridops.plans.assets.hierarchy import meters_with
+from gridops.plans.assets.hierarchy import meters_served, meters_with, transformer_and_feeder
 from gridops.plans.weather.impact import WORST_HIT, affected_assets, worst_first
 from gridops.plans.weather.zones import rain_zones, timed_frames
 from gridops.session import cached
@@ -35,14 +34,7 @@ _SCHEMAS = {
 
 def _latest_of_each_minute(frames: DataFrame) -> DataFrame:
     latest = frames.groupBy("minute_start").agg(F.max("frame_time").alias("frame_time"))
-    return frames.join(latest, ["minute_start", "frame_time"], "left_semi").dropDuplicates(["frame_id"])
-
-
-def _meters_below(tables: Tables) -> DataFrame:
-    """Each meter once under its transformer and once under its feeder."""
-    above = F.array(*(record(asset_type=F.lit(kind), asset_id=F.col(f"{kind}_id")) for kind in WORST_HIT))
-    meters = meters_with(tables, "transformer_id", "feeder_id").select("meter_id", F.inline(above))
-    return meters.select("meter_id", *_as_component())
+    return frames.dropDuplicates(["frame_id"]).join(latest, ["minute_start", "frame_time"], "left_semi")
 
 
 def _as_component() -> list[Column]:
@@ -53,7 +45,7 @@ def storm_outages(frames: DataFrame, tables: Tables) -> DataFrame:
     """Outage records for the assets worst hit by the latest frames of each `minute_start`."""
     rank = F.row_number().over(Window.partitionBy("minute_start", "asset_type").orderBy(*worst_first()))
     limit = F.coalesce(*(F.when(F.col("asset_type") == kind, count) for kind, count in WORST_HIT.items()))
-    served = _meters_below(tables).groupBy(_COMPONENT).count()
+    served = meters_served(tables).select(*_as_component(), "served_meters")
     return (
         affected_assets(tables, rain_zones(_latest_of_each_minute(frames)), "minute_start")
         .withColumn("rank", rank)
@@ -66,14 +58,16 @@ def storm_outages(frames: DataFrame, tables: Tables) -> DataFrame:
             *_COMPONENT,
             "rain_rate",
             F.lit("high").alias("priority"),
-            F.zeroifnull("count").alias("meter_count"),
+            F.zeroifnull("served_meters").alias("meter_count"),
             F.concat_ws("/", F.unix_seconds("minute_start"), *_COMPONENT).alias("outage_id"),
         )
     )
 
 
 def _outage_meters(outages: DataFrame, tables: Tables) -> DataFrame:
-    return _meters_below(tables).join(outages, _COMPONENT).select("minute_start", "outage_id", "meter_id")
+    meters = meters_with(tables, "transformer_id", "feeder_id").select("meter_id", transformer_and_feeder())
+    affected = meters.select("meter_id", *_as_component()).join(outages, _COMPONENT)
+    return affected.select("minute_start", "outage_id", "meter_id")
 
 
 def read_storm_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -61,6 +61,12 @@ def test_spread_join_shares_a_hot_key_among_the_tasks(spark, monkeypatch):
     assert max(sizes) < 12_000 / 5
 
 
+def test_copies_are_thinned_where_they_are_read(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    kept = [number for (number,) in tuples_of(skew.thin_copies(rows, "id"))]
+    assert kept == [-1] * 3 + [number for number in range(9000) if number % 3]
+
+
 def test_rank_runs_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
