@@ -52,7 +52,11 @@ def vehicle_tracking_feed(
     events = Tables(spark, data_dir).during("vehicle_telemetry", time_range).where(is_selected("vehicle_id", vehicles))
     if look_back is not None:
         events = events.where(since(look_back, now))
-    return with_numbers(events.select(*_FEED_COLUMNS).orderBy(F.desc("enqueued_time"), F.desc("vehicle_id")))
+    # Breaking ties by where a row was read lets the sort share out a flood of equal keys.
+    ordered = events.select(*_FEED_COLUMNS, F.spark_partition_id().alias("tie")).orderBy(
+        F.desc("enqueued_time"), F.desc("vehicle_id"), "tie"
+    )
+    return with_numbers(ordered.drop("tie"))
 
 
 def vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
