@@ -30,6 +30,10 @@ class FileSystem:
         """`path` with its scheme and from the root."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def is_plain_uri(self, path: str) -> bool:
+        """Whether the qualified `path` is free of spaces and other characters that a URI must escape."""
+        return self._path(self.qualified(path)).toUri().toString() == self.qualified(path)
+
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

@@ -92,6 +92,9 @@ def outage_episodes_stream(
     are still open, which are read from Spark's state.
     """
     job = StreamJob(spark, data_dir, "outage-episodes", stream)
+    files = FileSystem(spark, job.folder)
+    if not files.is_plain_uri(job.folder):
+        raise ValueError(f"Spark cannot read state under {job.folder!r}; choose a path without spaces or the like")
     sources = reading_signals(job.source("meter_readings")), gasp_signals(job.source("meter_alerts"))
     flagged, gasps = (watermarked(thin_copies(signals, "signal_id")) for signals in sources)
     episodes = (
@@ -107,7 +110,7 @@ def outage_episodes_stream(
         .drop("session_window")
     )
     closed = job.append_to("outage_episodes", episodes)
-    if not FileSystem(spark, job.folder).exists(f"{job.checkpoint_folder}/state"):
+    if not files.exists(f"{job.checkpoint_folder}/state"):
         return closed
     # The state holds each aggregate's value so far under its function's name, so no function may occur twice.
     state = spark.read.format("statestore").load(job.checkpoint_folder).select("value.*")

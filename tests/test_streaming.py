@@ -5,6 +5,8 @@ import threading
 import time
 from datetime import timedelta
 
+import pytest
+
 from gridops import jobs
 from gridops.streaming.dashboard import read_tile
 from gridops.streaming.job import StreamOptions
@@ -88,6 +90,11 @@ def test_straggler_joins_two_outage_episodes(spark, data, output_dir):
     assert episodes() == [("M", at(0), at(4), 3, 2)]
 
 
+def test_episodes_refuse_a_folder_whose_state_spark_could_not_read_back(spark, empty_data, tmp_path):
+    with pytest.raises(ValueError, match="without spaces"):
+        jobs.outage_episodes_stream(spark, str(empty_data), stream=StreamOptions(str(tmp_path / "my output")))
+
+
 def test_joins_with_a_lateness_bound_forget_old_rows(spark, data, output_dir):
     def messages(outage_id, time):
         return {
