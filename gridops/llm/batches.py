@@ -46,8 +46,7 @@ def annotate(
         return pa.concat_batches(results).to_struct_array()
 
     # Behind a generator the function runs once, even if its columns are both filtered on and returned.
-    replaced = docs.drop(*added.names).columns
-    return docs.select(*map(quoted, replaced), F.inline(F.array(columns(*inputs))))
+    return docs.select(*columns_except(docs, *added.names), F.inline(F.array(columns(*inputs))))
 
 
 def map_batches(
@@ -59,8 +58,8 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (pa.record_batch(part, arrow_schema) for part in compute(batches)), schema)
 
 
-def quoted(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
+def columns_except(rows: DataFrame, *names: str) -> list[Column]:
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.drop(*names).columns]
 
 
 def text_key() -> Column:

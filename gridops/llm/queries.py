@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from gridops.llm.byte_bpe import with_decoded_bytes, with_token_ids
 from gridops.llm.decontamination import with_benchmark_matches
+from gridops.llm.identifier_rules import RULES
+from gridops.llm.jaccard_join import JaccardJoin
+from gridops.llm.language_id import train_profiles, with_language
+from gridops.llm.language_model import score_texts, train_language_model
+from gridops.llm.personal_data import with_personal_data
 from gridops.llm.token_counts import with_token_counts
 from gridops.llm.token_shards import read_token_shards, write_token_shards
 from gridops.llm.tokenizing import tokenizer_file
@@ -24,10 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Tables(spark, data_dir).path(name))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a hidden Markov model, and by a unigram model, of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(folds=10, fold=0), "text")
+    model = train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
-    found = with_benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -37,6 +51,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the fixed rules find, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count_of(kind: str) -> Column:
+        return _size(F.filter(by_rule, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: ~span["learned"])
+    return with_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(count_of(rule.kind) for rule in RULES),
+        _digest(listed(by_rule)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write all pages as a web archive, and list what reading it back finds for each."""
     folder = output_folder(spark, output_dir, "web-archive")
@@ -44,6 +76,18 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85 % of their four-word shingles, directly or through others."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).components()
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from profiles of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(folds=4, fold=2), "text", "lang")
+    profiles = train_profiles(docs.where(~F.col("held_out")))
+    return with_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, *, max_tokens: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +124,11 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training, by a checksum of its id. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def _size(values: Column) -> Column:
     return F.size(values).cast("long")
 
