@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridops.functions.common import let
 from gridops.llm.batches import annotate, as_lists, ranges, share
-from gridops.llm.spans import let, running
+from gridops.llm.spans import running
 from gridops.llm.suffix_array import NO_WORD, SuffixArray
 from gridops.llm.words import NOT_ALPHANUMERIC, split_words
 from gridops.session import checkpoint

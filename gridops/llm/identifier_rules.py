@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridops.llm.spans import let, regex_matches
+from gridops.functions.common import let
+from gridops.llm.spans import regex_matches
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,8 @@ def train_profiles(docs: DataFrame, *, size: int = PROFILE_SIZE) -> LanguageProf
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     counted = map_batches(labelled, count, "lang string, gram long, count long")
     totals = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
+    shorter_first = [F.col("gram") % 2**bits > 0 for bits in (_LETTER_BITS, 2 * _LETTER_BITS)]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), *shorter_first, "gram"))
     ranked = totals.select("lang", "gram", rank.alias("rank")).where(F.col("rank") <= size)
     most_rows = MAX_PROFILE_CELLS // 16
     entries = ranked.limit(most_rows + 1).toArrow()

@@ -50,7 +50,7 @@ def with_personal_data(
         return F.struct(*fields, (each["precedence"] == len(RULES)).alias("learned"))
 
     spans = F.concat(rule_spans(F.make_valid_utf8("row.text")), F.coalesce("learned", F.array()))
-    return found.select("row.*", F.transform(F.sort_array(spans), public).alias("spans"))
+    return found.withColumn("spans", F.transform(F.sort_array(spans), public)).select("row.*", "spans")
 
 
 def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
