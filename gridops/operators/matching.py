@@ -1,10 +1,16 @@
 """One-to-one matching of points with sites, closest pair first.
 
 The result is that of going through all pairs by distance, then point id, then site id, and taking each
-whose two ends are still free. But pairs are never listed. Two free ends that are each other's nearest
-would be taken whatever happens elsewhere, so the map is cut into tiles that find such ends on their own.
+whose two ends are still free. Two free ends that are each other's nearest would be taken whatever happens
+elsewhere, so the map is cut into tiles that find such ends on their own.
+
+No tile ever gets more than `MAX_TILE_WORK` combinations. Where crowds face each other, such as a depot and
+a storm, a search across all tasks gives each end the gap to its nearest partner. Up to some distance only
+the ends with a smaller gap can be matched, so a pass takes just that front, and the crowds wear down.
 """
 
+import itertools
+import math
 from functools import reduce
 
 import numpy as np
@@ -13,43 +19,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.geo import EARTH_RADIUS_M
-from gridops.operators.cubes import by_cube_of_each_side, chord, cube_of, in_cubes_near, with_xyz
-from gridops.session import checkpoint, ship_with_tasks, shuffle_partitions
+from gridops.operators.cubes import AXES, by_cube_of_each_side, chord, cube_of, in_cubes_near, with_xyz
+from gridops.operators.ordering import with_rank
+from gridops.operators.proximity import nearest_site
+from gridops.operators.skew import lookup
+from gridops.session import checkpoint, concurrently, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# Tiles start so small that none holds more than this many combinations of a point and a site.
-MAX_TILE_WORK = 10_000_000
+# The most combinations of a point and a site that one task looks at.
+MAX_TILE_WORK = 2**22
 # A tile is this many times as wide as the distance that it searches.
 TILE_WIDTH = 16
 
 _GROWTH = 4
 _SMALLER_STARTS = 8
+# One side of a front may have two to this power times as many ends as the other.
+_LOPSIDEDNESS = 14
+_PAIRS_AT_ONCE = 2**14
+_ROUNDING_M = 1e-7
+_END = ["is_site", "id"]
 _OUTCOME = {"point_id": "string", "site_id": "string", "distance_m": "double"}
 
 
 def match_closest_first(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
     """Match points (`point_id`, `lon`, `lat`) with sites (`site_id`, `lon`, `lat`) at most `metres` away.
 
-    The tiles grow from pass to pass. Small ones thin out crowds in parallel; once they search the full
-    distance, only the ends held up at tile borders are left for the next pass.
+    The tiles move and grow from pass to pass. Small ones thin out mixed crowds in parallel; once they search
+    the full distance, only the ends held up at tile borders or behind a front are left for the next pass.
     """
     if metres <= 0:
         raise ValueError("the matching distance must be positive")
     ends = points.selectExpr("false AS is_site", "point_id AS id", "lon", "lat")
-    free = checkpoint(with_xyz(ends.union(sites.selectExpr("true", "site_id", "lon", "lat"))))
+    free = checkpoint(ends.union(sites.selectExpr("true", "site_id", "lon", "lat")))
     search_m, matches = _first_search_m(free, metres), []
-    while True:
-        outcome = checkpoint(_settle_tiles(free, min(search_m, metres), _tile_side(search_m)))
+    for number in itertools.count():
+        reach, side = min(search_m, metres), _tile_side(search_m)
+        tiles = checkpoint(_tiled(free, reach, side, number))
+        if crowded := not tiles.where(F.col("work") > MAX_TILE_WORK).isEmpty():
+            mutual, others = _nearest_partners(free, metres)
+            matches.append(mutual)
+            free, tiles = others.drop("gap"), _fronts(_tiled(others.where(F.col("gap") <= reach), reach, side, number))
+        else:
+            tiles = tiles.withColumns({"gap": F.lit(0.0), "horizon": F.lit(math.inf)})
+        outcome = checkpoint(_settle_tiles(tiles, reach))
         matches.append(outcome.where(F.isnotnull("distance_m")))
-        if search_m < metres:
-            free = free.join(_ends_of(matches[-1]), ["is_site", "id"], "left_anti")
+        if crowded or search_m < metres:
+            free = checkpoint(free.join(_ends_of(matches[-1]), _END, "left_anti"))
+        elif (held_up := outcome.where(F.isnull("distance_m"))).isEmpty():
+            return reduce(DataFrame.union, matches)
         else:
-            held_up = outcome.where(F.isnull("distance_m"))
-            if held_up.isEmpty():
-                return reduce(DataFrame.union, matches)
-            free = free.join(_ends_of(held_up), ["is_site", "id"], "left_semi")
-        free, search_m = checkpoint(free), search_m * _GROWTH
+            free = checkpoint(free.join(_ends_of(held_up), _END, "left_semi"))
+        if search_m < metres or not crowded:
+            search_m *= _GROWTH
 
 
 def _tile_side(search_m: float) -> float:
@@ -67,58 +89,106 @@ def _work() -> Column:
 def _first_search_m(free: DataFrame, metres: float) -> float:
     """The longest search distance whose tiles are not crowded."""
     searches = {_tile_side(metres / _GROWTH**step): metres / _GROWTH**step for step in range(_SMALLER_STARTS)}
-    tiles = by_cube_of_each_side(free, list(searches)).agg(_work())
+    tiles = by_cube_of_each_side(with_xyz(free), list(searches)).agg(_work())
     crowded = {row.side for row in tiles.where(F.col("work") > MAX_TILE_WORK).select("side").distinct().collect()}
     return max((search for side, search in searches.items() if side not in crowded), default=min(searches.values()))
 
 
-def _settle_tiles(free: DataFrame, metres: float, side: float) -> DataFrame:
-    """Run `_settle` on every tile that has both kinds of end, together with a rim of `metres` around it."""
-    position = "struct(x, y, z)"
-    placed = in_cubes_near(free, position, position, chord(metres), side)
+def _tiled(ends: DataFrame, metres: float, side: float, pass_number: int) -> DataFrame:
+    """The ends of every tile (`cube`) that has both kinds, with those `on_rim` within `metres`, and its `work`."""
+    # Steps of the golden ratio never bring a border back to where it was.
+    shift = side * (pass_number * (math.sqrt(5) - 1) / 2 % 1)
+    shifted = with_xyz(ends).withColumns({axis: F.col(axis) + shift for axis in AXES})
+    placed = in_cubes_near(shifted, "struct(x, y, z)", "struct(x, y, z)", chord(metres), side)
     contested = placed.groupBy("cube").agg(_work()).where(F.col("work") > 0)
+    return placed.join(contested, "cube").withColumn("on_rim", F.col("cube") != cube_of(side)).drop(*AXES)
+
+
+def _nearest_partners(free: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
+    """The pairs that are each other's nearest, and the other ends that have a partner in range, with their `gap`."""
+
+    def search(is_site: bool) -> DataFrame:
+        own, other = free.where(F.col("is_site") == is_site), free.where(F.col("is_site") != is_site)
+        nearest = nearest_site(own, "id", other.withColumnRenamed("id", "partner"), "partner")
+        return checkpoint(own.join(nearest.where(F.col("distance_m") <= metres), "id"))
+
+    points, sites = concurrently(free.sparkSession, search, (False, True))
+    chosen = points.select("id", "partner", "distance_m").toDF(*_OUTCOME)
+    mutual = checkpoint(chosen.join(sites.selectExpr("partner AS point_id", "id AS site_id"), ["point_id", "site_id"]))
+    others = points.union(sites).join(_ends_of(mutual), _END, "left_anti")
+    return mutual, checkpoint(others.select(*free.columns, F.col("distance_m").alias("gap")))
+
+
+def _fronts(tiles: DataFrame) -> DataFrame:
+    """Of each crowded tile, the ends of least gap that keep to the work bound. `horizon` is the least gap left out.
+
+    The bound is shared between the two sides in powers of two, so that the horizon is farthest.
+    """
+    bits, is_site = MAX_TILE_WORK.bit_length() - 1, F.col("is_site")
+    ranked = with_rank(tiles, "rank", ["gap", "id"], within=["cube", "is_site"])
+    own_bits, point_bits = F.bit_count(F.col("rank") - 2), F.col("point_bits")
+    cuts = (
+        ranked.where((F.col("work") > MAX_TILE_WORK) & (F.bit_count(F.col("rank") - 1) == 1))
+        .where(F.abs(2 * own_bits - bits) <= min(bits, _LOPSIDEDNESS))
+        .groupBy("cube", F.when(is_site, bits - own_bits).otherwise(own_bits).alias("point_bits"))
+        .agg(F.min("gap").alias("horizon"))
+        .groupBy("cube")
+        .agg(F.max(F.struct("horizon", -F.abs(2 * point_bits - bits), point_bits)).alias("best"))
+        .select("cube", "best.horizon", "best.point_bits")
+    )
+    room = F.pow(F.lit(2), F.when(is_site, bits - point_bits).otherwise(point_bits))
+    cut = lookup(ranked, checkpoint(cuts), "cube", "id")
+    return cut.where(F.isnull("horizon") | (F.col("rank") <= room)).fillna({"horizon": math.inf})
+
+
+def _settle_tiles(tiles: DataFrame, metres: float) -> DataFrame:
     return (
-        placed.join(contested, "cube", "left_semi")
-        .select("cube", "is_site", "id", "lon", "lat", (F.col("cube") != cube_of(side)).alias("on_rim"))
-        .repartition(shuffle_partitions(free.sparkSession), "cube")
+        tiles.select("cube", *_END, "lon", "lat", "on_rim", "gap", "horizon")
+        .repartition(shuffle_partitions(tiles.sparkSession), "cube")
         .groupBy("cube")
         .applyInPandas(lambda tile: _settle(tile, metres), ", ".join(map(" ".join, _OUTCOME.items())))
     )
 
 
 def _settle(tile: pd.DataFrame, metres: float) -> pd.DataFrame:
-    """Match a tile's ends that are each other's nearest, by following chains of nearest neighbours.
+    """Take, many at a time, the pairs that come first for both of their ends.
 
-    An end on the rim may have a nearer partner that this tile cannot see, so a chain that reaches one is
-    held up. Returns the matches, and without a distance the ends that are held up.
+    An end on the rim, or a pair at the horizon, may have a rival that this tile cannot see, and holds up
+    the ends that it meets. Returns the matches, and without a distance the tile's own ends that are held up.
     """
-    tile = tile.sort_values(["is_site", "id"])
-    ids, lon, lat, is_site = (tile[name].to_numpy() for name in ("id", "lon", "lat", "is_site"))
-    cos_lat, first_site = np.cos(np.radians(lat)), len(tile) - is_site.sum()
-    done, blocked = np.zeros(len(tile), dtype=bool), tile["on_rim"].to_numpy().copy()
-
-    def nearest(end: int) -> tuple[int, float]:
-        others = slice(0, first_site) if is_site[end] else slice(first_site, None)
-        north, east = (np.sin(np.radians(degrees[others] - degrees[end]) / 2) ** 2 for degrees in (lat, lon))
-        haversines = np.where(done[others], np.inf, north + cos_lat[others] * cos_lat[end] * east)
-        other = others.start + haversines.argmin()
-        return other, np.inf if done[other] else 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(min(haversines.min(), 1)))
-
-    outcome = []
-    for start in range(len(tile)):
-        chain = [] if done[start] or blocked[start] else [start]
-        while chain:
-            other, distance = nearest(chain[-1])
-            if distance > metres:
-                done[chain.pop()] = True
-            elif blocked[other]:
-                blocked[chain] = True
-                outcome += [(None, ids[end], None) if is_site[end] else (ids[end], None, None) for end in chain]
-                chain = []
-            elif chain[-2:-1] == [other]:
-                point, site = sorted([chain.pop(), chain.pop()])
-                done[[point, site]] = True
-                outcome.append((ids[point], ids[site], distance))
-            else:
-                chain.append(other)
-    return pd.DataFrame(outcome, columns=list(_OUTCOME))
+    tile = tile.sort_values(_END)
+    ids, on_rim, horizon = tile["id"].to_numpy(), tile["on_rim"].to_numpy(), tile["horizon"].iloc[0]
+    ends, distances = _pairs_in_order(tile, min(metres, horizon + _ROUNDING_M))
+    # Ends whose gap is the horizon were let in by id, so they come before their unseen rivals.
+    comes_first = tile["gap"].to_numpy() >= horizon - _ROUNDING_M
+    contested = (distances >= horizon - _ROUNDING_M) & ~comes_first[ends].all(axis=0)
+
+    matched, held_up, taken = np.zeros(len(tile), bool), on_rim.copy(), np.zeros(len(distances), bool)
+    for pairs in np.array_split(np.arange(len(distances)), len(distances) // _PAIRS_AT_ONCE + 1):
+        while len(pairs := pairs[~matched[ends[:, pairs]].any(axis=0) & ~held_up[ends[:, pairs]].all(axis=0)]):
+            own, first_pair = ends[:, pairs], np.full(len(tile), len(distances))
+            np.minimum.at(first_pair, own.ravel(), np.tile(pairs, 2))
+            is_next = ((first_pair[own] == pairs) | held_up[own]).all(axis=0)
+            is_sure = is_next & ~held_up[own].any(axis=0) & ~contested[pairs]
+            held_up[own[:, is_next & ~is_sure]] = matched[own[:, is_sure]] = taken[pairs[is_sure]] = True
+
+    waiting = tile[held_up & ~on_rim]
+    return pd.DataFrame(
+        {
+            "point_id": np.append(ids[ends[0, taken]], np.where(waiting["is_site"], None, waiting["id"])),
+            "site_id": np.append(ids[ends[1, taken]], np.where(waiting["is_site"], waiting["id"], None)),
+            "distance_m": np.append(distances[taken], np.full(len(waiting), np.nan)),
+        }
+    )
+
+
+def _pairs_in_order(tile: pd.DataFrame, metres: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the point and the site of each pair within `metres`, and its distance, closest first."""
+    first_site = np.count_nonzero(~tile["is_site"])
+    lat, lon = (np.split(tile[name].to_numpy(), [first_site]) for name in ("lat", "lon"))
+    north, east = (np.sin(np.radians(np.subtract.outer(*degrees)) / 2) ** 2 for degrees in (lat, lon))
+    haversines = north + np.outer(*(np.cos(np.radians(degrees)) for degrees in lat)) * east
+    distances = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversines.clip(max=1)))
+    points, sites = np.nonzero(distances <= metres)
+    order = np.argsort(distances[points, sites], kind="stable")
+    return np.stack([points, first_site + sites])[:, order], distances[points, sites][order]

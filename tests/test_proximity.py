@@ -95,3 +95,20 @@ def test_matching_takes_the_closest_free_pair_each_time(spark, monkeypatch, max_
 
     found = matching.match_closest_first(frame_of(spark, "point_id", points), frame_of(spark, "site_id", sites), 12_000)
     assert tuples_of(found, "point_id", "site_id") == closest_first(distances(points, sites), 12_000)
+
+
+@pytest.mark.parametrize("spread", [0.01, 0])
+def test_depot_beside_a_storm_is_matched_in_tiles_of_bounded_work(spark, monkeypatch, spread):
+    settle, most = matching._settle, 2**10
+
+    def settle_within_bound(tile, metres):
+        if tile["is_site"].sum() * (~tile["is_site"]).sum() > most:
+            raise OverflowError("a tile has too many combinations")
+        return settle(tile, metres)
+
+    monkeypatch.setattr(matching, "MAX_TILE_WORK", most)
+    monkeypatch.setattr(matching, "_settle", settle_within_bound)
+    rng = np.random.default_rng(4)
+    points, sites = crowd(rng, -106, 41, spread, 45), crowd(rng, -106, 41.08, spread, 42)
+    found = matching.match_closest_first(frame_of(spark, "point_id", points), frame_of(spark, "site_id", sites), 16_000)
+    assert tuples_of(found, "point_id", "site_id") == closest_first(distances(points, sites), 16_000)
