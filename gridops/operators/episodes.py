@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridops.functions.common import sort_prefix
 from gridops.functions.timestamps import bin_index, shifted
 from gridops.operators.skew import fits_broadcast, with_time_slice
+from gridops.session import checkpoint
 from gridops.timeframe import MINUTE
 
 _SEARCH_SLOT = 10 * MINUTE
@@ -25,12 +26,13 @@ def threshold_episodes(samples: DataFrame, key: str, threshold: float) -> DataFr
 
     Runs are found inside time slices, in parallel. Only the first and last run of each slice are then
     brought together by key and stitched, so no task ever sorts all samples of a busy key. Keys that
-    never pass the threshold are skipped, provided that the list of the others can be broadcast.
+    never pass the threshold are skipped, provided that the list of the others can be broadcast. The
+    samples are read twice.
     """
-    ever_above = samples.where(F.col("value") > threshold).select(key).distinct()
+    ever_above = checkpoint(samples.where(F.col("value") > threshold).select(key).distinct())
     if fits_broadcast(ever_above):
         samples = samples.join(F.broadcast(ever_above), key, "left_semi")
-    runs = _runs_within_slices(samples, key, threshold)
+    runs = _runs_within_slices(checkpoint(samples), key, threshold)
     enclosed = F.col("previous_value").isNotNull() & F.col("cleared_time").isNotNull()
     above = F.col("peak") > threshold
     by_time = Window.partitionBy(key, "lane").orderBy("episode_start")

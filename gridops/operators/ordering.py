@@ -40,9 +40,10 @@ def with_next_time(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
     Both sides have `key` and `event_time`. They are merged and sorted within time slices, never paired.
     A probe that its own slice cannot answer takes the first event of the later slices.
     """
+    probes = checkpoint(probes)
     relevant = lookup(events.select(key, "event_time"), probes.select(key).distinct(), key, "event_time", "inner")
     marks = relevant.withColumn("answer", F.col("event_time")).unionByName(probes, allowMissingColumns=True)
-    marks = with_time_slice(marks, key)
+    marks = with_time_slice(checkpoint(marks), key)
 
     def earliest_after(backwards: WindowSpec) -> Column:
         return F.min("answer").over(backwards.rowsBetween(Window.unboundedPreceding, -1))

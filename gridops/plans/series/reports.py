@@ -205,8 +205,8 @@ def series_window_steps(
 
     power, totals = F.col("active_power_kw"), ["readings", "power_sum", "power_count"]
     requested = (
-        Tables(spark, data_dir)["meter_readings"]
-        .where(widest.covers())
+        Tables(spark, data_dir)
+        .during("meter_readings", widest)
         .withColumns({name: time_range.covers() for time_range, name in in_range.items()})
         .groupBy(bin_start("event_time", finest).alias("fine_bin"), *in_range.values())
         .agg(F.count("*").alias("readings"), F.sum(power).alias("power_sum"), F.count(power).alias("power_count"))
