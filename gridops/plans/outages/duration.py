@@ -2,14 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import bin_index, bin_time, seconds_between, shifted
 from gridops.operators.ordering import with_next_time
 from gridops.operators.series import Axis
 from gridops.plans.assets.hierarchy import meters_with
-from gridops.plans.outages.signals import outage_gasps
+from gridops.plans.outages.signals import outage_gasps, outage_signals
 from gridops.sources.tables import Tables
 from gridops.timeframe import DEFAULT_NOW, HOUR, MICROSECOND, MINUTE, TimeRange, as_utc, up_to
 
@@ -29,15 +29,27 @@ def outage_restoration(spark: SparkSession, data_dir: str, *, now: datetime = DE
         .groupBy("outage_id", "meter_id")
         .agg(F.min("event_time").alias("event_time"))
     )
+    restored = _with_restoration(losses, tables, now).withColumnRenamed("event_time", "lost_time")
+    return restored.select("outage_id", "meter_id", "lost_time", "restored_time", _minutes_out(now))
+
+
+def _with_restoration(losses: DataFrame, tables: Tables, now: datetime) -> DataFrame:
     powered = tables["meter_readings"].where(~F.col("power_outage") & up_to(now))
-    restored = with_next_time(losses, powered, "meter_id")
-    return restored.select(
-        "outage_id",
-        "meter_id",
-        F.col("event_time").alias("lost_time"),
-        F.col("next_time").alias("restored_time"),
-        (seconds_between("event_time", F.coalesce("next_time", F.lit(as_utc(now)))) / 60).alias("minutes_out"),
-    )
+    return with_next_time(losses, powered, "meter_id").withColumnRenamed("next_time", "restored_time")
+
+
+def _minutes_out(now: datetime) -> Column:
+    return (seconds_between("lost_time", F.coalesce("restored_time", F.lit(as_utc(now)))) / 60).alias("minutes_out")
+
+
+def dark_spells(tables: Tables, now: datetime) -> DataFrame:
+    """Each meter's spells without power, which never overlap: `lost_time`, and `restored_time` if power is back.
+
+    Any outage signal begins one, since gasps get lost and not all name their outage.
+    """
+    signals = outage_signals(tables["meter_readings"], tables["meter_alerts"]).where(up_to(now))
+    restored = _with_restoration(signals.select("meter_id", "event_time").distinct(), tables, now)
+    return restored.groupBy("meter_id", "restored_time").agg(F.min("event_time").alias("lost_time"))
 
 
 def outage_timeline(
@@ -50,13 +62,14 @@ def outage_timeline(
 ) -> DataFrame:
     """How many meters of each feeder were without power during each bin, to chart an outage's course.
 
-    A meter counts once in a bin, however many of its outages overlap. Bins without an outage have no row.
+    A meter is out from any gasp or flagged reading until a later reading denies it, and counts once in a
+    bin. Bins without an outage have no row.
     """
     first_bin, last_bin = Axis(TimeRange.last(span, now), step, common=True).ends
     dark_from = F.greatest(bin_index("lost_time", step), first_bin)
     dark_until = F.least(bin_index(shifted("restored_time", -MICROSECOND), step), last_bin)
     return (
-        outage_restoration(spark, data_dir, now=now)
+        dark_spells(Tables(spark, data_dir), now)
         .groupBy("meter_id", dark_from.alias("dark_from"))
         .agg(F.max(dark_until).alias("dark_until"))
         .where(F.col("dark_from") <= F.col("dark_until"))
@@ -71,12 +84,12 @@ def feeder_reliability(spark: SparkSession, data_dir: str, *, now: datetime = DE
     """The standard reliability indices of each feeder over the stored history.
 
     `saifi` is sustained interruptions per meter, `saidi_minutes` their minutes per meter, and
-    `caidi_minutes` their average length. A meter's outages that end together are one interruption.
+    `caidi_minutes` their average length. An interruption runs from any gasp or flagged reading until a
+    later reading denies it.
     """
     by_meter = (
-        outage_restoration(spark, data_dir, now=now)
-        .groupBy("meter_id", "restored_time")
-        .agg(F.max("minutes_out").alias("minutes"))
+        dark_spells(Tables(spark, data_dir), now)
+        .withColumn("minutes", _minutes_out(now))
         .where(F.col("minutes") > SUSTAINED_INTERRUPTION / MINUTE)
         .groupBy("meter_id")
         .agg(F.count("*").alias("interruptions"), F.sum("minutes").alias("minutes"))
