@@ -92,7 +92,7 @@ def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
         if dataclasses.is_dataclass(parameter.default):
             names = [field.name for field in dataclasses.fields(parameter.default)]
             return dataclasses.replace(parameter.default, **{name: getattr(options, name) for name in names})
-        return getattr(options, parameter.name)
+        return getattr(options, parameter.name, parameter.default)
 
     return {parameter.name: argument(parameter) for parameter in _keyword_parameters(job)}
 

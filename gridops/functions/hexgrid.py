@@ -24,6 +24,10 @@ def _spacing(level: int) -> tuple[str, str]:
 
 
 def cell_of(lon: str, lat: str, level: int) -> Column:
+    return F.expr(cell_of_sql(lon, lat, level))
+
+
+def cell_of_sql(lon: str, lat: str, level: int) -> str:
     """The cell with the nearest centre, which lies in the row just below or just above the point."""
     width, height = _spacing(level)
 
@@ -34,16 +38,16 @@ def cell_of(lon: str, lat: str, level: int) -> Column:
 
     below, to_below = nearest_in_row(f"floor({lat} / {height})")
     above, to_above = nearest_in_row(f"(floor({lat} / {height}) + 1)")
-    return F.expr(f"if({to_below} <= {to_above}, {below}, {above})")
+    return f"if({to_below} <= {to_above}, {below}, {above})"
 
 
-def _id(cell: str, level: int) -> str:
+def cell_id_sql(cell: str, level: int) -> str:
     return f"concat_ws(':', {level:d}, {cell}.q, {cell}.r)"
 
 
 def cell_id(cell: str, level: int) -> Column:
     """A cell as text, such as ``7:-12:340``."""
-    return F.expr(_id(cell, level))
+    return F.expr(cell_id_sql(cell, level))
 
 
 def _centre(cell: str, level: int) -> tuple[str, str]:
@@ -58,11 +62,15 @@ def cell_centre(cell: str, level: int) -> tuple[Column, Column]:
 
 
 def cell_outline(cell: str, level: int) -> Column:
+    return F.expr(cell_outline_sql(cell, level))
+
+
+def cell_outline_sql(cell: str, level: int) -> str:
     """A cell's closed, counter-clockwise ring of ``[lon, lat]`` corners."""
     lon, lat = _centre(cell, level)
     radius = f"{CELL_SPACING[level] / math.sqrt(3)}D"
     corner = f"array({lon} + {radius} * cos(radians(angle)), {lat} + {radius} * sin(radians(angle)))"
-    return F.expr(f"transform(array(30, 90, 150, 210, 270, 330, 30), angle -> {corner})")
+    return f"transform(array(30, 90, 150, 210, 270, 330, 30), angle -> {corner})"
 
 
 def cell_ids_inside(ring: str, level: int) -> Column:
@@ -80,4 +88,4 @@ def cell_ids_inside(ring: str, level: int) -> Column:
     in_row = f"transform(transform(array({cuts}), cuts -> {between})[0], q -> struct(q, r))"
     rows = f"sequence(floor(array_min(edges.y1) / {height}), ceil(array_max(edges.y1) / {height}))"
     cells = f"transform(array({segments(ring)}), edges -> flatten(transform({rows}, r -> {in_row})))[0]"
-    return F.expr(f"transform(sort_array({cells}), cell -> {_id('cell', level)})")
+    return F.expr(f"transform(sort_array({cells}), cell -> {cell_id_sql('cell', level)})")

@@ -9,6 +9,18 @@ ship_with_tasks(__name__)
 
 # Differences below this are rounding noise.
 TOLERANCE = 1e-9
+# Series are worked on in matrices of about this size, however long each is.
+CELLS_PER_BLOCK = 2**17
+
+
+def rows_per_block(rows: pa.StructArray) -> int:
+    """How many of these points or series make a matrix of `CELLS_PER_BLOCK`."""
+    if "bins" in rows.type.names:
+        ends = (rows.field("bins").flatten(), rows.field("first_bin").drop_null(), rows.field("last_bin").drop_null())
+        width = np.ptp(np.concatenate(ends)) + 1
+    else:
+        width = rows.field("values").value_lengths().to_numpy().max()
+    return max(CELLS_PER_BLOCK // max(int(width), 1), 1)
 
 
 def within(lengths: np.ndarray) -> np.ndarray:

@@ -1,24 +1,16 @@
 """Numbers that arrive as text. Whatever is no number becomes null, never an error."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A cast alone would also accept 'NaN', 'Infinity', '1f' and hexadecimal notation.
 _DECIMAL = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 
 
-def finite(number: Column) -> Column:
-    return F.when(F.abs(number) < math.inf, number)
-
-
-def lenient_double(text: Column) -> Column:
-    """The finite decimal number in `text`, white space aside."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def lenient_double(text: str) -> str:
+    """SQL for the finite decimal number in `text`, white space aside."""
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def lenient_int(text: Column) -> Column:
-    """The whole number in `text`, white space aside, if it fits an int."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def lenient_int(text: str) -> str:
+    """SQL for the whole number in `text`, white space aside, if it fits an int."""
+    return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS INT), NULL)"

@@ -22,6 +22,7 @@ from gridops.functions.matrices import (
     on_axis,
     percentiles,
     phase_means,
+    rows_per_block,
     to_lists,
     to_matrix,
     within,
@@ -33,16 +34,15 @@ FENCE_FACTOR = 1.5
 
 _SERIES = {"first_bin": "bigint", "values": "array<double>"}
 _PARTS = {"series_value": "double", "trend": "double", "baseline": "double", "anomaly_flag": "int"}
-_SERIES_PER_BLOCK = 512
 
 
 def _apply(function: Callable[[pa.StructArray], dict], argument: Column, fields: dict[str, str]) -> Column:
     """Run `function` on blocks of rows, which bounds the matrices, and return its `fields` as a struct."""
 
     def in_blocks(rows: pa.Array) -> pa.Array:
-        blocks = []
-        for start in range(0, len(rows), _SERIES_PER_BLOCK):
-            result = function(rows.slice(start, _SERIES_PER_BLOCK))
+        blocks, size = [], rows_per_block(rows)
+        for start in range(0, len(rows), size):
+            result = function(rows.slice(start, size))
             blocks.append(pa.StructArray.from_arrays([result[name] for name in fields], list(fields)))
         return pa.concat_arrays(blocks)
 

@@ -5,13 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridops.timeframe import MICROSECOND, MINUTE, as_utc
+from gridops.timeframe import DAY, MICROSECOND, MINUTE, as_utc
 
 # Bins count from a Monday at midnight, so days start at 00:00 and weeks on Monday.
 BIN_ORIGIN = datetime(2024, 1, 1, tzinfo=UTC)
-_ORIGIN_MICROS = int(BIN_ORIGIN.timestamp()) * 1_000_000
 
-_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)?\z"
+_ISO_EXTENDED = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?" + _ISO_OFFSET
+_ISO_BASIC = r"^\d{8}T\d{4}(\d\d([.,]\d+)?)?" + _ISO_OFFSET
 
 Time = Column | str | datetime
 
@@ -30,15 +31,20 @@ def seconds_between(start: Time, end: Time) -> Column:
     return (micros(end) - micros(start)) / 1e6
 
 
-def bin_index(time: Time, step: timedelta) -> Column:
+def has_sound_clock() -> Column:
+    """Whether a message's own time is believable: at most a day before it reached the bus, or ten minutes after."""
+    return F.col("event_time").between(shifted("enqueued_time", -DAY), shifted("enqueued_time", 10 * MINUTE))
+
+
+def bin_index(time: Time, step: timedelta, origin: datetime = BIN_ORIGIN) -> Column:
     """The number of the bin that holds `time`; it is negative before the origin."""
-    offset, width = micros(time) - _ORIGIN_MICROS, F.lit(step // MICROSECOND)
+    offset, width = micros(time) - micros(origin), F.lit(step // MICROSECOND)
     return F.call_function("div", offset - F.pmod(offset, width), width)
 
 
 def bin_time(index: Column, step: timedelta) -> Column:
     """The time at which bin number `index` starts."""
-    return F.timestamp_micros(index * (step // MICROSECOND) + _ORIGIN_MICROS)
+    return F.timestamp_micros(index * (step // MICROSECOND) + micros(BIN_ORIGIN))
 
 
 def bin_start(time: Time, step: timedelta) -> Column:
@@ -70,12 +76,20 @@ def season(clock: Column) -> Column:
     )
 
 
-def parse_iso_time(text: Column) -> Column:
-    """Read an ISO 8601 date and time, in UTC unless it has an offset. Anything else is null."""
-    date_and_minute, rest = F.substring(text, 1, 16), F.substr(text, F.lit(17))
-    seconds = F.when(rest.startswith(":"), "").otherwise(":00")
-    zone = F.when(rest.rlike("[Z+-]"), "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIME), F.concat(date_and_minute, seconds, rest, zone).try_cast("timestamp"))
+def time_literal(time: datetime) -> str:
+    return f"TIMESTAMP '{as_utc(time).isoformat()}'"
+
+
+def parse_iso_time(text: str) -> str:
+    """SQL that reads an ISO 8601 date and time, in UTC unless it has an offset. Anything else is null."""
+
+    def completed(minute: str, rest: str) -> str:
+        seconds, zone = f"if(left({rest}, 1) BETWEEN '0' AND '9', ':', ':00')", f"if({rest} RLIKE '[Z+-]', '', 'Z')"
+        return f"try_cast(concat({minute}, {seconds}, replace({rest}, ',', '.'), {zone}) AS TIMESTAMP)"
+
+    extended = completed(f"left({text}, 16)", f"trim(LEADING ':' FROM substr({text}, 17))")
+    basic = completed(f"regexp_replace(left({text}, 13), '^(.{{4}})(..)(.{{5}})', '$1-$2-$3:')", f"substr({text}, 14)")
+    return f"if({text} RLIKE r'{_ISO_EXTENDED}', {extended}, if({text} RLIKE r'{_ISO_BASIC}', {basic}, NULL))"
 
 
 def format_iso_time(time: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from gridops.plans.assets.context import meter_context_card, meter_context_refresh
 from gridops.plans.assets.loading import load_reference_tables, reference_tables_load
-from gridops.plans.catalog import named_query_catalog
+from gridops.plans.catalog import live_map_queries, named_query_catalog
 from gridops.plans.fleet.performance import journey_performance, tire_pressure_summary
 from gridops.plans.fleet.routes import route_densify, route_deviation, route_files_load
 from gridops.plans.fleet.tracking import vehicle_fleet_roster, vehicle_positions, vehicle_tracking_feed, vehicle_tracks
@@ -26,6 +26,7 @@ from gridops.plans.meters.exploration import (
     calendar_load_profile,
     energy_map_points,
     exploration_facets,
+    exploration_report_refresh,
     hierarchy_rollup,
     meter_type_shares,
     metric_trend_by_minute,
@@ -37,6 +38,7 @@ from gridops.plans.meters.health import (
     low_battery_meters,
     meter_condition_feed,
 )
+from gridops.plans.meters.ledger import hourly_energy_ledger
 from gridops.plans.meters.power_quality import (
     asset_peak_loading,
     electrical_consistency,
@@ -45,7 +47,12 @@ from gridops.plans.meters.power_quality import (
 )
 from gridops.plans.outages.duration import feeder_reliability, outage_restoration, outage_timeline
 from gridops.plans.outages.impact import meters_with_outage, most_impacted_transformer, outage_gasp_correlation
-from gridops.plans.outages.response import closest_vehicle_per_transformer, crew_dispatch, outage_areas
+from gridops.plans.outages.response import (
+    closest_vehicle_per_transformer,
+    crew_dispatch,
+    crew_response_times,
+    outage_areas,
+)
 from gridops.plans.series.analysis import (
     load_period_detection,
     seasonal_load_decomposition,
@@ -54,6 +61,7 @@ from gridops.plans.series.analysis import (
     tag_series_filled,
     tag_series_stats,
 )
+from gridops.plans.series.comparison import tag_comparison_report
 from gridops.plans.series.correlation import (
     metric_correlation_matrix,
     neighbour_voltage_correlation,
@@ -81,6 +89,7 @@ from gridops.plans.weather.impact import (
 )
 from gridops.plans.weather.zones import latest_storm_zones, storm_zone_cell_cover
 from gridops.streaming.alerts import thd_sustained_alert_stream, unresponsive_meter_stream
+from gridops.streaming.boards import feeder_balance_refresh, live_closest_truck, live_outage_board
 from gridops.streaming.dashboard import meter_dashboard_refresh
 from gridops.streaming.dedup import message_dedup_stream
 from gridops.streaming.ingest import meter_stream_ingest, vehicle_stream_ingest, weather_stream_ingest
@@ -88,6 +97,7 @@ from gridops.streaming.minutes import cycle_counters_stream, minute_energy_strea
 from gridops.streaming.outages import outage_episodes_stream, outage_gasp_stream_join, outage_weather_stream
 from gridops.streaming.publish import meter_message_publish
 from gridops.streaming.readings import late_reading_split, latest_reading_upsert, reading_enrichment_stream
+from gridops.streaming.store import telemetry_store_ingest
 from gridops.streaming.storms import storm_outage_stream
 
 __all__ = [
@@ -190,4 +200,13 @@ __all__ = [
     "reading_enrichment_stream",
     "late_reading_split",
     "storm_outage_stream",
+    "live_map_queries",
+    "exploration_report_refresh",
+    "hourly_energy_ledger",
+    "crew_response_times",
+    "tag_comparison_report",
+    "feeder_balance_refresh",
+    "live_closest_truck",
+    "live_outage_board",
+    "telemetry_store_ingest",
 ]

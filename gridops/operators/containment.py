@@ -8,11 +8,11 @@ Zones have a closed `ring` of ``[lon, lat]`` points; their other columns pass th
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.common import once
 from gridops.functions.geo import crosses, is_inside, segments, x_at
 from gridops.functions.timestamps import bin_index
 from gridops.operators.skew import salted_join, spread_join
@@ -30,24 +30,43 @@ def _square(degrees: str) -> str:
     return f"int(floor(least(greatest({degrees}, -181D), 181D) / {SQUARE_DEGREES}D))"
 
 
+def _squares_sql(from_degrees: str, to_degrees: str) -> str:
+    return f"explode(sequence({_square(from_degrees)}, {_square(to_degrees)}))"
+
+
 def _squares(from_degrees: str, to_degrees: str) -> Column:
-    return F.expr(f"explode(sequence({_square(from_degrees)}, {_square(to_degrees)}))")
+    return F.expr(_squares_sql(from_degrees, to_degrees))
+
+
+_REACHES_ROW = f"{_square('least(e.y1, e.y2)')} <= square_y AND square_y <= {_square('greatest(e.y1, e.y2)')}"
+# The projections that cut zones into a piece per square, in turn.
+_CUTS = (
+    ["*", f"explode(array({segments('ring')})) AS outline"],
+    ["* EXCEPT (ring)", "array_min(outline.y1) AS south", "array_max(outline.y1) AS north"],
+    ["*", f"{_squares_sql('south', 'north')} AS square_y"],
+    ["* EXCEPT (outline)", f"explode(array(filter(outline, e -> {_REACHES_ROW}))) AS edges"],
+    ["*", "array_min(edges.x1 || edges.x2) AS west", "array_max(edges.x1 || edges.x2) AS east"],
+    ["*", f"{_squares_sql('west', 'east')} AS square_x"],
+)
+_POINT_SQUARE = ["*", f"{_square('lon')} AS square_x", f"{_square('lat')} AS square_y"]
 
 
 def _zone_pieces(zones: DataFrame) -> DataFrame:
-    reaches_row = f"{_square('least(e.y1, e.y2)')} <= square_y AND square_y <= {_square('greatest(e.y1, e.y2)')}"
-    return (
-        zones.withColumn("edges", once(F.expr(segments("ring"))))
-        .selectExpr("* EXCEPT (ring)", "array_min(edges.y1) AS south", "array_max(edges.y1) AS north")
-        .withColumn("square_y", _squares("south", "north"))
-        .withColumn("edges", once(F.expr(f"filter(edges, e -> {reaches_row})")))
-        .selectExpr("*", "array_min(edges.x1 || edges.x2) AS west", "array_max(edges.x1 || edges.x2) AS east")
-        .withColumn("square_x", _squares("west", "east"))
-    )
+    return reduce(lambda rows, columns: rows.selectExpr(*columns), _CUTS, zones)
 
 
 def _with_square(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", f"{_square('lon')} AS square_x", f"{_square('lat')} AS square_y")
+    return points.selectExpr(*_POINT_SQUARE)
+
+
+def points_in_zones_sql(points: str, zones: str) -> str:
+    """`points_in_zones` for two SQL queries. Crowded squares are left to adaptive execution."""
+
+    def select(query: str, columns: list[str]) -> str:
+        return f"SELECT {', '.join(columns)} FROM ({query})"
+
+    placed, pieces = select(points, _POINT_SQUARE), reduce(select, _CUTS, zones)
+    return f"SELECT * FROM ({placed}) JOIN ({pieces}) USING ({', '.join(_SQUARE)}) WHERE {_HOLDS_POINT}"
 
 
 def points_in_zones(points: DataFrame, point_id: str, zones: DataFrame) -> DataFrame:

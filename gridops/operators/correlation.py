@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.matrices import TOLERANCE, on_axis
+from gridops.functions.matrices import TOLERANCE, on_axis, rows_per_block
 from gridops.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,8 +35,10 @@ def correlate_few(series: DataFrame, group: str, member: str) -> DataFrame:
     )
 
 
-def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: str) -> DataFrame:
-    """Correlate the series of each group over the bins in which both have a value.
+def correlate_overlaps(
+    series: DataFrame, group: str, member: str, group_size: str, empty_as: float = np.nan
+) -> DataFrame:
+    """Correlate the series of each group over the bins in which both have a value, or over all with `empty_as`.
 
     The result has `group`, the members `a` and `b`, `shared_bins` and `coefficient`, for pairs that share
     a bin. Pairs are never joined or shuffled. A group is hashed into blocks, using the upper bound on its
@@ -53,15 +55,15 @@ def correlate_overlaps(series: DataFrame, group: str, member: str, group_size: s
         .agg(F.sort_array(F.collect_list(F.struct(F.col(member).alias("name"), "side", "points"))).alias("tile"))
         .select("group", "tile")
         .where(has_pairs)
-        .mapInArrow(_correlate_tiles, ", ".join(f"{name} {kind}" for name, kind in _PAIR_FIELDS.items()))
+        .mapInArrow(lambda tiles: _correlate_tiles(tiles, empty_as), ", ".join(map(" ".join, _PAIR_FIELDS.items())))
         .where(F.col("shared_bins") > 0)
     )
 
 
-def _in_blocks(groups: pa.ListArray) -> Iterator[slice]:
-    """Cut a batch of groups into runs that hold about one block of series each."""
+def _in_blocks(groups: pa.ListArray, points: pa.StructArray) -> Iterator[slice]:
+    """Cut a batch of groups into runs that hold about one matrix of their `points` each."""
     sizes = groups.value_lengths().to_numpy()
-    _, starts = np.unique((sizes.cumsum() - sizes) // SERIES_PER_BLOCK, return_index=True)
+    _, starts = np.unique((sizes.cumsum() - sizes) // rows_per_block(points), return_index=True)
     return map(slice, starts, [*starts[1:], len(groups)])
 
 
@@ -70,7 +72,7 @@ def _upper_triangles(groups: pa.Array) -> pa.Array:
     sizes = groups.value_lengths().to_numpy()
     upper = {size: np.triu_indices(size) for size in set(sizes)}
     triangles = []
-    for block in _in_blocks(groups):
+    for block in _in_blocks(groups, groups.flatten()):
         matrix, lengths, _ = on_axis(groups[block].flatten())
         matrix = np.nan_to_num(matrix[:, : lengths.max()])
         centred = matrix - matrix.mean(axis=1, keepdims=True)
@@ -85,11 +87,15 @@ def _upper_triangles(groups: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), rows)
 
 
-def _correlate_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in (batch[block] for batch in batches for block in _in_blocks(batch["tile"])):
+def _correlate_tiles(batches: Iterator[pa.RecordBatch], empty_as: float) -> Iterator[pa.RecordBatch]:
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[slice]:
+        return _in_blocks(batch["tile"], batch["tile"].flatten().field("points"))
+
+    for tiles in (batch[block] for batch in batches for block in blocks_of(batch)):
         members, sizes = tiles["tile"].flatten(), tiles["tile"].value_lengths().to_numpy()
         groups = tiles["group"].take(np.repeat(np.arange(len(tiles)), sizes))
-        matrix, _, _ = on_axis(members.field("points"))
+        matrix, lengths, _ = on_axis(members.field("points"))
+        matrix = np.where(np.isnan(matrix), empty_as, matrix)[:, : lengths.max(initial=1)]
         pairs = np.hstack([end - size + np.array(np.triu_indices(size, 1)) for size, end in zip(sizes, sizes.cumsum())])
         # A tile pairs across its two blocks (sides -1 and 1), or within its only one (side 0).
         pairs = pairs[:, members.field("side").to_numpy()[pairs].sum(axis=0) == 0]

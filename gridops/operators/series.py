@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridops.functions.common import record, sort_prefix
-from gridops.functions.timestamps import bin_index, bin_time
-from gridops.timeframe import BIN_LIMITS, MICROSECOND, TimeRange
-
-MAX_AXIS_BINS = max(BIN_LIMITS)
+from gridops.functions.timestamps import BIN_ORIGIN, bin_index, bin_time
+from gridops.timeframe import MICROSECOND, TimeRange
 
 
 @dataclass(frozen=True)
 class Axis:
-    """The clock-aligned bins of `step` that a time range touches.
+    """The bins of `step` that a time range touches, aligned with the clock unless another `origin` is given.
 
     On a `common` axis every series has all of them; otherwise it runs from its own first value to its last.
     """
@@ -28,6 +26,7 @@ class Axis:
     time_range: TimeRange
     step: timedelta
     common: bool = False
+    origin: datetime = BIN_ORIGIN
 
     @classmethod
     def up_to(cls, now: datetime, span: timedelta, step: timedelta) -> "Axis":
@@ -38,8 +37,8 @@ class Axis:
         return cls(TimeRange.last(span, now, include_end=False), step, common=True)
 
     def __post_init__(self) -> None:
-        if self.step <= timedelta(0) or self.time_range.length > self.step * MAX_AXIS_BINS:
-            raise ValueError(f"the step must be positive and give at most {MAX_AXIS_BINS} bins")
+        if self.step <= timedelta(0):
+            raise ValueError("the step must be positive")
 
     @property
     def ends(self) -> tuple[Column, Column]:
@@ -48,14 +47,14 @@ class Axis:
             return F.lit(None).cast("long"), F.lit(None).cast("long")
         start, end = self.time_range.start, self.time_range.end
         last_moment = end if self.time_range.include_end else end - MICROSECOND
-        return bin_index(start, self.step), bin_index(last_moment, self.step)
+        return bin_index(start, self.step, self.origin), bin_index(last_moment, self.step, self.origin)
 
 
 def binned(events: DataFrame, keys: Sequence[str], axis: Axis, aggregates: Mapping[str, Column]) -> DataFrame:
     """The named `aggregates` per key and occupied `bin` of the axis."""
     return (
         events.where(axis.time_range.covers())
-        .groupBy(*keys, bin_index("event_time", axis.step).alias("bin"))
+        .groupBy(*keys, bin_index("event_time", axis.step, axis.origin).alias("bin"))
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
 

@@ -7,7 +7,7 @@ from gridops.functions.common import Selection, is_selected
 from gridops.functions.hexgrid import CELL_SPACING, cell_id, cell_of
 from gridops.plans.assets.hierarchy import PARENTS
 from gridops.session import output_folder
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
 
 PREFIXES = {"meters": "mtr_", "transformers": "trnsf_", "feeders": "fdr_", "substations": "sub_"}
@@ -38,12 +38,16 @@ def meter_context(tables: Tables) -> DataFrame:
     )
 
 
+def context_table(spark: SparkSession, output_dir: str) -> ReplacedTable:
+    return ReplacedTable(spark, f"{output_dir}/meter_context")
+
+
 def meter_context_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace the table `meter_context`, one wide row per meter with its map cells, and return it.
 
     Reporting tools read this table instead of joining four. If a refresh fails, the previous table stays current.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'context')}/meter_context")
+    table = context_table(spark, output_folder(spark, output_dir, "context"))
     table.replace(meter_context(Tables(spark, data_dir)))
     return table.read()
 

@@ -1,37 +1,35 @@
 """Shared queries under names that dashboards and other jobs can call from SQL."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridops.functions.timestamps import time_literal
 from gridops.plans.assets.context import meter_context
 from gridops.plans.fleet.tracking import vehicle_positions, vehicle_tracks
+from gridops.plans.live_queries import define_functions, layer_queries, storm_queries, worst_hit_queries
 from gridops.plans.maps.layers import service_area_cells
 from gridops.plans.meters.dashboard import meter_latest_reading, meter_summary
 from gridops.plans.series.reports import OPTION_LISTS, option_table
 from gridops.plans.series.tags import tag_metadata, tag_telemetry
 from gridops.plans.weather.zones import latest_storm_zones
+from gridops.session import checkpoint, concurrently
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, as_utc
-
-# SQL table functions, each after those that it calls. Tables are named by path, which Spark lists
-# anew at every call, so the functions always show the current rows.
-_TABLE_FUNCTIONS = {
-    "recent_meters(minutes INT)": """
-        SELECT meter_id, max(event_time) AS last_time FROM {meter_readings}
-        WHERE event_time BETWEEN timestampadd(SECOND, -60L * minutes, {now}) AND {now}
-        GROUP BY meter_id""",
-    "recent_vehicles(minutes INT)": """
-        SELECT vehicle_id, max(event_time) AS last_time FROM {vehicle_telemetry}
-        WHERE event_time BETWEEN timestampadd(SECOND, -60L * minutes, {now}) AND {now}
-        GROUP BY vehicle_id""",
-    "latest_reading()": """
-        SELECT meter_id, max(event_time) AS last_time FROM {meter_readings} GROUP BY meter_id""",
-    "silent_meters(minutes INT)": """
-        SELECT meter_id, CAST(NULL AS TIMESTAMP) AS last_time
-        FROM {meters} LEFT ANTI JOIN recent_meters(minutes) USING (meter_id)""",
-}
+from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.store import TelemetryStore
+from gridops.timeframe import DEFAULT_LIVE_NOW, DEFAULT_NOW
 
+# The id and the figure by which `live_map_queries` lists the rows of each query of the map.
+_MAP_ITEMS = {
+    "healthy_cells": ("cell_id", "meter_count"),
+    "outage_cells": ("cell_id", "meter_count"),
+    "vehicles": ("vehicle_id", "lat"),
+    "tracks": ("vehicle_id", "point_count"),
+    "weather": ("intensity_level", "rainfall_rate"),
+    "storm_transformers": ("asset_id", "rain_rate"),
+    "storm_feeders": ("asset_id", "rain_rate"),
+}
 _DASHBOARD_CALLS = (
     "recent_meters(5)",
     "recent_meters(60)",
@@ -44,22 +42,44 @@ _DASHBOARD_CALLS = (
 def register_named_queries(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> None:
     """Define `recent_meters`, `recent_vehicles`, `latest_reading` and `silent_meters` in the session.
 
-    Registering again replaces the earlier definitions.
+    They show the current rows at every call. Registering again replaces the earlier definitions.
     """
     tables = Tables(spark, data_dir)
-    sources = {
-        name: "parquet.`{}`".format(tables.path(name).replace("`", "``"))
-        for name in ("meters", "meter_readings", "vehicle_telemetry")
+    lately = f"timestampadd(SECOND, -60L * minutes, {time_literal(now)})", time_literal(now)
+
+    def last_times(key: str, events: str) -> str:
+        return f"SELECT {key}, max(event_time) AS last_time FROM {events} GROUP BY {key}"
+
+    queries = {
+        "recent_meters(minutes INT)": last_times("meter_id", tables.sql("meter_readings", lately)),
+        "recent_vehicles(minutes INT)": last_times("vehicle_id", tables.sql("vehicle_telemetry", lately)),
+        "latest_reading()": last_times("meter_id", tables.sql("meter_readings")),
+        "silent_meters(minutes INT)": f"""
+            SELECT meter_id, CAST(NULL AS TIMESTAMP) AS last_time
+            FROM {tables.sql("meters")} LEFT ANTI JOIN recent_meters(minutes) USING (meter_id)""",
     }
-    for signature, body in _TABLE_FUNCTIONS.items():
-        query = body.format(now=f"TIMESTAMP '{as_utc(now).isoformat()}'", **sources)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}")
+    define_functions(spark, queries)
+
+
+def register_map_queries(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, messages_dir: str | None = None
+) -> None:
+    """Define the map's layers and the storm's worst-hit assets as SQL table functions in the session.
+
+    They are `healthy_cells()`, `outage_cells()`, `vehicles()`, `tracks()`, `weather()`, `storm_transformers(n)`,
+    `storm_feeders(n)` and, with fewer columns, `worst_hit_transformers(n)` and `worst_hit_feeders(n)`. Every
+    call shows the current rows of `data_dir`, and of `messages_dir`, the output folder of a job that takes in
+    the bus. Registering again replaces the earlier definitions.
+    """
+    tables = Tables(spark, data_dir, messages_dir)
+    define_functions(spark, layer_queries(tables, now) | storm_queries(tables) | worst_hit_queries(tables))
 
 
 def register_views(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> list[str]:
     """Define the results that reports and maps share as temporary views, and return their names.
 
-    The views hold plans, not rows. They list the input files once; register again to take in new files.
+    The views hold plans, not rows. They list the input files once; register again to take in new files,
+    or use `register_map_queries`.
     """
     views = {
         "meter_context": meter_context(Tables(spark, data_dir)),
@@ -83,3 +103,24 @@ def named_query_catalog(spark: SparkSession, data_dir: str, *, now: datetime = D
     register_named_queries(spark, data_dir, now)
     calls = (f"SELECT '{call}' AS call_text, * FROM {call}" for call in _DASHBOARD_CALLS)
     return spark.sql(" UNION ALL ".join(calls)).toDF("call_text", "entity_id", "last_time")
+
+
+def live_map_queries(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_LIVE_NOW) -> DataFrame:
+    """What the bus changes on the map: every named query's items on the `stored` tables, and `live` with the messages.
+
+    The queries are registered once, and stay in the session.
+    """
+    job = StreamJob(spark, data_dir, "live-map", StreamOptions())
+    store = TelemetryStore(job)
+    register_map_queries(spark, data_dir, now, job.folder)
+
+    def items(stage: str) -> list[DataFrame]:
+        def call(name: str) -> DataFrame:
+            item_id, value = _MAP_ITEMS[name]
+            return checkpoint(spark.sql(f"SELECT '{stage}', '{name}', {item_id}, double({value}) FROM {name}()"))
+
+        return concurrently(spark, call, _MAP_ITEMS)
+
+    stored = items("stored")
+    store.take_in_messages()
+    return reduce(DataFrame.union, stored + items("live")).toDF("stage", "query_name", "item_id", "item_value")

@@ -16,21 +16,30 @@ def with_numbers(events: DataFrame, *only: str) -> DataFrame:
     """Turn the measures that are still text, or `only` the named ones, into numbers; null where they hold none."""
     return events.withColumns(
         {
-            name: (lenient_int if VEHICLE_TEXT_NUMBERS[name] == INT else lenient_double)(F.col(name))
+            name: F.expr((lenient_int if VEHICLE_TEXT_NUMBERS[name] == INT else lenient_double)(name))
             for name, kind in events.dtypes
             if name in VEHICLE_TEXT_NUMBERS and kind == "string" and (not only or name in only)
         }
     )
 
 
+def on_earth(lat: str, lon: str) -> str:
+    return f"abs({lat}) <= 90 AND abs({lon}) <= 180"
+
+
+def has_position() -> Column:
+    """Whether `positioned` keeps an event."""
+    return F.expr(on_earth(lenient_double("lat"), lenient_double("lon"))).eqNullSafe(True)
+
+
 def positioned(events: DataFrame) -> DataFrame:
     """The events whose `lat` and `lon` are a place on earth, with those two as numbers."""
-    place = record(lat=lenient_double(F.col("lat")), lon=lenient_double(F.col("lon")))
+    place = record(lat=F.expr(lenient_double("lat")), lon=F.expr(lenient_double("lon")))
     return (
         events.withColumn("place", once(place))
         .withColumns({"lat": F.col("place.lat"), "lon": F.col("place.lon")})
         .drop("place")
-        .where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+        .where(on_earth("lat", "lon"))
     )
 
 

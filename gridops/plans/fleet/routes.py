@@ -9,7 +9,7 @@ from gridops.operators.skew import lookup
 from gridops.plans.fleet.events import positioned
 from gridops.session import cached, checkpoint, output_folder
 from gridops.sources.geo_files import current_routes, parse_route_files, rejected_files
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables, read_text_files
 
 # The longest step of a dense route (about 20 m), and how far a truck may stray (about 100 m).
@@ -37,17 +37,17 @@ def route_files_load(
     """
     files = read_text_files(spark, files_dir) if files_dir else Tables(spark, data_dir).spread("route_files")
     folder = output_folder(spark, output_dir, "routes")
-    points = SnapshotTable(spark, f"{folder}/route_points")
+    points = ReplacedTable(spark, f"{folder}/route_points")
     with cached(parse_route_files(files)) as parsed:
         points.replace(_point_rows(current_routes(parsed), "file_name", F.size("points").alias("point_count")))
-        SnapshotTable(spark, f"{folder}/rejected_route_files").replace(rejected_files(parsed))
+        ReplacedTable(spark, f"{folder}/rejected_route_files").replace(rejected_files(parsed))
     return points.read()
 
 
 def route_densify(
     spark: SparkSession, data_dir: str, *, max_degrees: float = MAX_SEGMENT_DEGREES, output_dir: str | None = None
 ) -> DataFrame:
-    """Add points to every route so that it plays back smoothly, and save the routes as JSON lines.
+    """Add points to every route so that it plays back smoothly, and save the routes as JSON lines in `dense_routes`.
 
     Returns the saved points. A rerun replaces the earlier output.
     """
@@ -59,9 +59,9 @@ def route_densify(
         f"coalesce(centroid_coordinates, {mean_point('points')}) AS centroid_coordinates",
         f"{densify('points', max_degrees)} AS points",
     ).withColumn("total_points", F.size("points"))
-    table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'routes')}/dense_routes")
+    table = ReplacedTable(spark, f"{output_folder(spark, output_dir, 'routes')}/dense_routes")
     table.replace(dense, file_format="json")
-    return _point_rows(spark.read.schema(dense.schema).json(table.current_folder()), "total_points")
+    return _point_rows(spark.read.schema(dense.schema).json(table.path), "total_points")
 
 
 def _with_legs(routes: DataFrame) -> DataFrame:

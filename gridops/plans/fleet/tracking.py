@@ -59,11 +59,15 @@ def vehicle_tracking_feed(
     return with_numbers(ordered.drop("tie"))
 
 
+def last_positions(events: DataFrame) -> DataFrame:
+    placed = positioned(events).withColumn("driver_id", first_driver())
+    latest = latest_events(placed, "lat", "lon", "driver_id", "vehicle_speed", "fuel_level")
+    return with_numbers(latest.drop("telemetry_id"))
+
+
 def vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each truck's last valid position, with the driver, speed and fuel of that event."""
-    events = positioned(Tables(spark, data_dir)["vehicle_telemetry"]).withColumn("driver_id", first_driver())
-    latest = latest_events(events, "lat", "lon", "driver_id", "vehicle_speed", "fuel_level")
-    return with_numbers(latest.drop("telemetry_id"))
+    return last_positions(Tables(spark, data_dir)["vehicle_telemetry"])
 
 
 def vehicle_tracks(

@@ -10,19 +10,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.timestamps import seconds_between
+from gridops.functions.timestamps import has_sound_clock, seconds_between
 from gridops.operators.ordering import with_rank
 from gridops.session import checkpoint, concurrently, output_folder
 from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
-from gridops.timeframe import DAY, DEFAULT_NOW, HOUR, as_utc, since
+from gridops.timeframe import DEFAULT_NOW, HOUR, as_utc
 
 log = logging.getLogger(__name__)
 
 FOLDS = 5
-# Trends are fitted over this much history, which also keeps readings with wrong clocks out of them.
-TREND_HISTORY = 7 * DAY
 
 # The gauges whose level and trend are features, with the typical level that stands in for a missing one.
 _GAUGES = {"battery_voltage": 3.6, "signal_strength_dbm": -65.0, "internal_temperature_c": 30.0}
@@ -32,7 +30,7 @@ _ERROR_FLAGS = ("communication_error", "meter_error", "tamper_detected")
 def meter_features(tables: Tables, cutoff: datetime) -> DataFrame:
     """The meters that were working at `cutoff`, with `features` from before it and whether they `failed` later."""
     before = F.col("event_time") < as_utc(cutoff)
-    hours = F.when(since(TREND_HISTORY, cutoff), seconds_between(cutoff, "event_time") / 3600)
+    hours = F.when(has_sound_clock(), seconds_between(cutoff, "event_time") / 3600)
     history: list[Column] = [
         *(F.coalesce(F.avg(gauge), F.lit(typical)) for gauge, typical in _GAUGES.items()),
         *(F.coalesce(F.regr_slope(gauge, hours), F.lit(0.0)) for gauge in _GAUGES),

@@ -8,30 +8,17 @@ from pyspark.sql import functions as F
 from gridops.functions.geo import path_length_m
 from gridops.functions.hexgrid import FINE_LEVEL, cell_id, cell_of, cell_outline
 from gridops.plans.assets.hierarchy import meters_with
-from gridops.plans.outages.signals import outage_gasps
+from gridops.plans.outages.signals import dark_meters, power_statements
 from gridops.session import cached, output_folder
 from gridops.sources.geo_files import line_parts, parse_line_files, rejected_files
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables, read_text_files
 from gridops.timeframe import DEFAULT_NOW, up_to
 
 
-def power_reports(readings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The latest `event_time` at which each meter said that there was a `power_outage`, and that there was none."""
-    gasps = outage_gasps(alerts).select("meter_id", "event_time", F.lit(True))
-    said = readings.select("meter_id", "event_time", "power_outage").union(gasps).dropna()
-    return said.groupBy("meter_id", "power_outage").agg(F.max("event_time").alias("event_time"))
-
-
-def status_cells(reports: DataFrame, tables: Tables, level: int = FINE_LEVEL) -> DataFrame:
-    """The service-area cells from `power_reports`, or from a union of them."""
-    dark, time = F.col("power_outage"), F.col("event_time")
-    in_outage = (
-        reports.groupBy("meter_id")
-        .agg(F.max(F.when(dark, time)).alias("lost"), F.max(F.when(~dark, time)).alias("powered"))
-        .where(F.col("lost") >= F.coalesce("powered", "lost"))
-        .select("meter_id", F.lit("outage").alias("cell_status"))
-    )
+def status_cells(statements: DataFrame, tables: Tables, now: datetime, level: int = FINE_LEVEL) -> DataFrame:
+    """The service-area cells from the `power_statements` up to `now`."""
+    in_outage = dark_meters(statements.where(up_to(now))).select("meter_id", F.lit("outage").alias("cell_status"))
     return (
         meters_with(tables, "longitude", "latitude")
         .join(in_outage, "meter_id", "left")
@@ -53,8 +40,7 @@ def service_area_cells(
     count as healthy.
     """
     tables = Tables(spark, data_dir)
-    reports = power_reports(tables["meter_readings"].where(up_to(now)), tables["meter_alerts"].where(up_to(now)))
-    return status_cells(reports, tables, level)
+    return status_cells(power_statements(tables["meter_readings"], tables["meter_alerts"]), tables, now, level)
 
 
 def measured_lines(parsed_files: DataFrame) -> DataFrame:
@@ -71,8 +57,8 @@ def transmission_lines_load(
     """
     files = read_text_files(spark, files_dir) if files_dir else Tables(spark, data_dir).spread("line_files")
     folder = output_folder(spark, output_dir, "lines")
-    lines = SnapshotTable(spark, f"{folder}/transmission_lines")
+    lines = ReplacedTable(spark, f"{folder}/transmission_lines")
     with cached(parse_line_files(files)) as parsed:
         lines.replace(measured_lines(parsed))
-        SnapshotTable(spark, f"{folder}/rejected_line_files").replace(rejected_files(parsed))
+        ReplacedTable(spark, f"{folder}/rejected_line_files").replace(rejected_files(parsed))
     return lines.read()

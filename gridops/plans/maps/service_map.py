@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import record
-from gridops.plans.fleet.tracking import vehicle_positions, vehicle_tracks
-from gridops.plans.maps.layers import measured_lines, power_reports, status_cells
-from gridops.plans.weather.zones import latest_storm_zones
+from gridops.plans.fleet.tracking import last_positions, vehicle_tracks
+from gridops.plans.maps.layers import measured_lines, status_cells
+from gridops.plans.weather.zones import coloured, zones_of_latest
 from gridops.session import cached, concurrently, output_folder
 from gridops.sources.geo_files import parse_line_files
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
-from gridops.timeframe import DAY, DEFAULT_NOW, SECOND, ticks, up_to
+from gridops.streaming.digests import FRAMES, POWER, TRUCKS, Digests
+from gridops.timeframe import DEFAULT_NOW, SECOND, ticks
 
 LAYER_GEOMETRY = {
     "healthy": "Polygon",
@@ -28,7 +29,6 @@ LAYER_GEOMETRY = {
 # Seconds between the refreshes of a layer. Transmission lines are written once.
 REFRESH_SECONDS = {"healthy": 10, "outage": 10, "vehicles": 5, "tracks": 5, "weather": 5}
 
-_METER_TABLES = ("meter_readings", "meter_alerts")
 _NESTING = {"Point": 1, "LineString": 2, "Polygon": 3}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -43,8 +43,10 @@ def _features(rows: DataFrame, geometry: str, coordinates: Column, *geometry_col
     return rows.select(F.to_json(feature, _JSON_OPTIONS).alias("value"))
 
 
-def _refresh(layers: dict[str, SnapshotTable], cells: DataFrame, tables: Tables, now: datetime) -> None:
+def _refresh(layers: dict[str, ReplacedTable], digests: Digests, tables: Tables, now: datetime) -> None:
     spark, data_dir = tables.spark, tables.data_dir
+    power, trucks, frames = digests.as_of(now, POWER, TRUCKS, FRAMES)
+    cells = status_cells(power, tables, now)
 
     def write(name: str) -> None:
         geometry = LAYER_GEOMETRY[name]
@@ -52,12 +54,12 @@ def _refresh(layers: dict[str, SnapshotTable], cells: DataFrame, tables: Tables,
             case "healthy" | "outage":
                 features = _features(cells.where(F.col("cell_status") == name), geometry, F.array("polygon"), "polygon")
             case "vehicles":
-                features = _features(vehicle_positions(spark, data_dir), geometry, F.array("lon", "lat"), "lon", "lat")
+                features = _features(last_positions(trucks), geometry, F.array("lon", "lat"), "lon", "lat")
             case "tracks":
                 tracks = vehicle_tracks(spark, data_dir, now=now).where(F.col("point_count") >= 2)
                 features = _features(tracks, geometry, F.col("points"), "points")
             case "weather":
-                features = _features(latest_storm_zones(spark, data_dir), geometry, F.array("ring"), "ring")
+                features = _features(coloured(zones_of_latest(frames)), geometry, F.array("ring"), "ring")
             case "lines":
                 lines = measured_lines(parse_line_files(tables.spread("line_files")))
                 features = _features(lines, geometry, F.col("points"), "points")
@@ -67,7 +69,7 @@ def _refresh(layers: dict[str, SnapshotTable], cells: DataFrame, tables: Tables,
         concurrently(spark, write, layers)
 
 
-def _extent(name: str, layer: SnapshotTable) -> DataFrame:
+def _extent(name: str, layer: ReplacedTable) -> DataFrame:
     """Count and bound the features of a layer as they were written."""
     nesting = _NESTING[LAYER_GEOMETRY[name]]
     schema = f"geometry struct<coordinates: {'array<' * nesting}double{'>' * nesting}>"
@@ -76,7 +78,7 @@ def _extent(name: str, layer: SnapshotTable) -> DataFrame:
     lon, lat = F.col("point")[0], F.col("point")[1]
     return (
         layer.spark.read.schema(schema)
-        .json(layer.current_folder())
+        .json(layer.path)
         .select(F.posexplode(points).alias("position", "point"))
         .agg(
             F.lit(name).alias("layer"),
@@ -101,16 +103,14 @@ def service_map_refresh(
     """Write every layer of the map as a folder of GeoJSON features, one per line, and summarise the layers.
 
     Each refresh replaces a layer whole. With `repeat_for`, the layers go on being refreshed for that long,
-    each at its own pace, while `now` moves on with the clock. Meter messages that are over a day old at
-    the start are read only once.
+    each at its own pace, while `now` moves on with the clock. History is then read only once: later
+    refreshes read the files that are new, and the last hour of the tracks.
     """
     folder = output_folder(spark, output_dir, "map")
-    layers = {name: SnapshotTable(spark, f"{folder}/{name}") for name in LAYER_GEOMETRY}
+    layers = {name: ReplacedTable(spark, f"{folder}/{name}") for name in LAYER_GEOMETRY}
     tables, pace = Tables(spark, data_dir), math.gcd(*REFRESH_SECONDS.values())
-    with cached(power_reports(*(tables.before(name, now - DAY) for name in _METER_TABLES))) as older:
-        for tick, elapsed in enumerate(ticks(pace * SECOND, repeat_for)):
-            due = {name: layers[name] for name, seconds in REFRESH_SECONDS.items() if tick * pace % seconds == 0}
-            newer = [tables.since(name, now - DAY).where(up_to(now + elapsed)) for name in _METER_TABLES]
-            cells = status_cells(power_reports(*newer).union(older), tables)
-            _refresh(due if tick else layers, cells, tables, now + elapsed)
+    digests = Digests(tables, output_folder(spark, None, "map-digests") if repeat_for else None)
+    for tick, elapsed in enumerate(ticks(pace * SECOND, repeat_for)):
+        due = {name: layers[name] for name, seconds in REFRESH_SECONDS.items() if tick * pace % seconds == 0}
+        _refresh(due if tick else layers, digests, tables, now + elapsed)
     return reduce(DataFrame.union, (_extent(name, layer) for name, layer in layers.items()))

@@ -1,6 +1,7 @@
 """The exploration report: consumption by time, place, customer class and position in the grid."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
@@ -12,7 +13,9 @@ from gridops.functions.common import Selection, chosen, is_selected, record
 from gridops.functions.timestamps import minute_start, season, utc_clock
 from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
+from gridops.session import cached, concurrently, output_folder
 from gridops.sources.schemas import METRICS
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
 from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE
 
@@ -20,6 +23,43 @@ DEFAULT_LOOK_BACK = 12 * HOUR
 DRILL_PATH = ("substation_id", "feeder_id", "transformer_id", "meter_id")
 
 
+@dataclass(frozen=True)
+class MeterChoice:
+    """The report's filters. A meter must pass all that are set; a broken link passes those that hide."""
+
+    cities: Selection | None = None
+    feeder_names: Selection | None = None
+    service_classes: Selection | None = None
+    substation_ids: Selection | None = None
+    feeder_ids: Selection | None = None
+    transformer_ids: Selection | None = None
+    meter_ids: Selection | None = None
+    hidden_cities: Selection | None = None
+    hidden_feeder_names: Selection | None = None
+
+    def of(self, tables: Tables, *columns: str) -> DataFrame:
+        """The chosen registered meters, with `columns`."""
+        ids = (self.substation_ids, self.feeder_ids, self.transformer_ids, self.meter_ids)
+        facets = {"city": self.cities, "feeder_name": self.feeder_names, "service_class": self.service_classes}
+        shown, hidden = (
+            {name: selection for name, selection in filters.items() if selection is not None}
+            for filters in (
+                facets | dict(zip(DRILL_PATH, ids)),
+                {"city": self.hidden_cities, "feeder_name": self.hidden_feeder_names},
+            )
+        )
+        passes = [is_selected(*item) for item in shown.items()]
+        passes += [~is_selected(*item).eqNullSafe(True) for item in hidden.items()]
+        meters = meters_with(tables, *sorted({*columns, *shown, *hidden} - {"meter_id"}))
+        return reduce(DataFrame.where, passes, meters).select("meter_id", *columns)
+
+
+# The selection with which the report opens.
+REPORT_CHOICE = MeterChoice(
+    service_classes=("Residential", "Commercial"), hidden_cities=("",), hidden_feeder_names=("Circuit A",)
+)
+
+
 def _figures_by_meter(tables: Tables, now: datetime, look_back: timedelta) -> DataFrame:
     return (
         tables.since("meter_readings", now - look_back)
@@ -38,19 +78,22 @@ def metric_trend_by_minute(
     data_dir: str,
     *,
     metrics: Selection = METRICS,
+    meters: MeterChoice = MeterChoice(),
     now: datetime = DEFAULT_NOW,
     look_back: timedelta = DEFAULT_LOOK_BACK,
 ) -> DataFrame:
     """The average of each chosen metric per minute and service class. Unregistered meters have no class.
 
-    The metrics stay side by side until they are aggregated, so only the result is multiplied.
+    They drop out as soon as some `meters` are chosen. The metrics stay side by side until
+    they are aggregated, so only the result is multiplied.
     """
     names = chosen(metrics, METRICS, "metric")
     tables = Tables(spark, data_dir)
     readings = tables.since("meter_readings", now - look_back)
     figures = [record(metric=F.lit(name), avg_value=F.avg(name), value_count=F.count(name)) for name in names]
+    how = "left" if meters == MeterChoice() else "inner"
     return (
-        lookup(readings, meters_with(tables, "service_class"), "meter_id", spread_by="event_time")
+        lookup(readings, meters.of(tables, "service_class"), "meter_id", spread_by="event_time", how=how)
         .groupBy("service_class", minute_start())
         .agg(F.array(*figures).alias("figures"))
         .select("service_class", "minute_start", F.inline("figures"))
@@ -108,18 +151,70 @@ def exploration_facets(
 
 
 def energy_map_points(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, look_back: timedelta = DEFAULT_LOOK_BACK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    meters: MeterChoice = MeterChoice(),
+    now: datetime = DEFAULT_NOW,
+    look_back: timedelta = DEFAULT_LOOK_BACK,
 ) -> DataFrame:
-    """Net energy and the number of registered meters at each meter position."""
+    """Net energy and the number of registered meters, or of the chosen `meters`, at each meter position."""
     tables = Tables(spark, data_dir)
     return (
-        meters_with(tables, "longitude", "latitude")
+        meters.of(tables, "longitude", "latitude")
         .join(_figures_by_meter(tables, now, look_back), "meter_id", "left")
         .groupBy("longitude", "latitude")
         .agg(F.count("*").alias("meter_count"), F.sum("energy_net_kwh").alias("energy_net_kwh"))
     )
 
 
+def exploration_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    meters: MeterChoice = REPORT_CHOICE,
+    metrics: Selection = ("thd_voltage_percent", "thd_current_percent"),
+    now: datetime = DEFAULT_NOW,
+    look_back: timedelta = DEFAULT_LOOK_BACK,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replace the tables `card`, `trend` and `map` of `exploration_report`, all for the same meters and readings.
+
+    Each has meter counts, net energy, the frequency range and the average of every one of the `metrics`.
+    The readings are scanned once, into sums per meter and minute. Returns the three tables stacked.
+    """
+    names, tables = chosen(metrics, METRICS, "metric"), Tables(spark, data_dir)
+    minutes = (
+        tables.since("meter_readings", now - look_back)
+        .groupBy("meter_id", minute_start())
+        .agg(
+            F.sum("energy_net_kwh").alias("energy"),
+            F.min("frequency_hz").alias("lowest"),
+            F.max("frequency_hz").alias("highest"),
+            *(F.sum(name).alias(f"sum_{name}") for name in names),
+            *(F.count(name).alias(f"count_{name}") for name in names),
+        )
+    )
+    figures = [
+        F.count_distinct("meter_id").alias("meter_count"),
+        F.sum("energy").alias("energy_net_kwh"),
+        F.min("lowest").alias("min_frequency_hz"),
+        F.max("highest").alias("max_frequency_hz"),
+        *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in names),
+    ]
+    report = ReplacedTable(spark, f"{output_folder(spark, output_dir, 'exploration')}/exploration_report")
+    with cached(meters.of(tables, "longitude", "latitude").join(minutes, "meter_id", "left")) as selected:
+        visuals = {
+            "trend": selected.where(F.isnotnull("minute_start")).groupBy("minute_start").agg(*figures),
+            "map": selected.groupBy("longitude", "latitude").agg(*figures),
+            "card": selected.agg(*figures),
+        }
+        report.replace_with(lambda to: concurrently(spark, lambda v: visuals[v].write.parquet(f"{to}/{v}"), visuals))
+    written = (spark.read.parquet(f"{report.path}/{name}").withColumn("visual", F.lit(name)) for name in visuals)
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), written)
+    return stacked.select("visual", "minute_start", "longitude", "latitude", *visuals["card"].columns)
+
+
 def hierarchy_rollup(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, look_back: timedelta = DEFAULT_LOOK_BACK
 ) -> DataFrame:

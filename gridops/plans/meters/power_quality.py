@@ -76,7 +76,7 @@ def metric_samples(readings: DataFrame, metric: str) -> DataFrame:
     """One metric of the readings in the form that the episode operators take. A resend replaces its original."""
     chosen(metric, METRICS, "metric")
     return readings.where(F.col(metric).isNotNull()).select(
-        "meter_id", "event_time", "enqueued_time", F.col(metric).alias("value"), F.col("reading_id").alias("sequence")
+        "meter_id", "event_time", F.col(metric).alias("value"), F.col("reading_id").alias("sequence")
     )
 
 

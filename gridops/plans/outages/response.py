@@ -5,10 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.geo import METRES_PER_MILE
+from gridops.functions.common import Selection, is_selected
+from gridops.functions.geo import METRES_PER_MILE, distance_m
+from gridops.functions.timestamps import bin_index, seconds_between, shifted
+from gridops.operators.cubes import chord, cube_of, in_cubes_near, with_xyz
 from gridops.operators.matching import match_closest_first
 from gridops.operators.proximity import nearest_site, with_cluster
-from gridops.operators.skew import lookup
+from gridops.operators.skew import lookup, spread_join
 from gridops.plans.fleet.events import latest_events, positioned
 from gridops.plans.outages.impact import recent_signals
 from gridops.plans.outages.signals import outage_gasps
@@ -17,6 +20,7 @@ from gridops.sources.tables import Tables
 from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE
 
 _POSITION = {"longitude": "lon", "latitude": "lat"}
+_LOSSES_PER_CUBE = 10
 
 
 def outage_areas(
@@ -35,20 +39,27 @@ def outage_areas(
     return lookup(members, areas, "cluster", spread_by="meter_id").select("meter_id", "area_id", "area_size")
 
 
-def closest_vehicle_per_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest truck to each transformer that serves a meter, however far away it is.
+def with_closest_truck(transformers: DataFrame, truck_events: DataFrame) -> DataFrame:
+    """Add the `vehicle_id` and `distance_m` of the closest truck whose latest event has a valid position."""
+    trucks = positioned(latest_events(truck_events, "lat", "lon"))
+    closest = nearest_site(transformers.withColumnsRenamed(_POSITION), "transformer_id", trucks, "vehicle_id")
+    return transformers.join(closest, "transformer_id", "left")
+
+
+def closest_vehicle_per_transformer(
+    spark: SparkSession, data_dir: str, *, transformers: Selection | None = None
+) -> DataFrame:
+    """The closest truck to each transformer that serves a meter, or to the named ones, however far away it is.
 
     A truck counts only if its very latest event has a valid position; an older one may be stale.
     """
     tables = Tables(spark, data_dir)
-    trucks = positioned(latest_events(tables["vehicle_telemetry"], "lat", "lon"))
-    serving = tables["transformers"].join(tables["meters"].select("transformer_id").distinct(), "transformer_id")
-    closest = nearest_site(serving.withColumnsRenamed(_POSITION), "transformer_id", trucks, "vehicle_id")
-    return (
-        serving.select("transformer_id")
-        .join(closest, "transformer_id", "left")
-        .withColumn("distance_miles", F.col("distance_m") / METRES_PER_MILE)
-    )
+    asked = tables["transformers"].where(is_selected("transformer_id", transformers))
+    if transformers is None:
+        asked = asked.join(tables["meters"].select("transformer_id").distinct(), "transformer_id")
+    miles = (F.col("distance_m") / METRES_PER_MILE).alias("distance_miles")
+    closest = with_closest_truck(asked, tables["vehicle_telemetry"])
+    return closest.select("transformer_id", "vehicle_id", "distance_m", miles)
 
 
 def crew_dispatch(
@@ -79,3 +90,47 @@ def crew_dispatch(
     return waiting.join(matches, "point_id", "left").select(
         F.col("point_id").alias("transformer_id"), "meters_out", F.col("site_id").alias("vehicle_id"), "distance_m"
     )
+
+
+def crew_response_times(
+    spark: SparkSession, data_dir: str, *, near_m: float = 1000.0, within: timedelta = 2 * HOUR
+) -> DataFrame:
+    """How soon after each outage reached a transformer a truck came `near_m` to it, and how many came `within`.
+
+    Losses meet truck events by cube and stretch of time, so only what is close in both is measured.
+    """
+    tables, loss = Tables(spark, data_dir), ["outage_id", "transformer_id"]
+    losses = checkpoint(
+        outage_gasps(tables["meter_alerts"])
+        .where(F.isnotnull("outage_id"))
+        .groupBy("outage_id", "meter_id")
+        .agg(F.min("event_time").alias("lost_time"))
+        .join(tables["meters"], "meter_id")
+        .groupBy(loss)
+        .agg(F.count("*").alias("meter_count"), F.min("lost_time").alias("lost_time"))
+        .join(tables["transformers"].select("transformer_id", *_POSITION), "transformer_id")
+    )
+    reach, deadline, position = chord(near_m), shifted("lost_time", within), "struct(x, y, z)"
+    placed = with_xyz(losses.withColumns({short: F.col(name) for name, short in _POSITION.items()}))
+    slots = F.explode(F.sequence(bin_index("lost_time", within), bin_index(deadline, within))).alias("slot")
+    watched = in_cubes_near(placed, position, position, reach, reach).select(*losses.columns, "cube", slots)
+    fixes = positioned(tables["vehicle_telemetry"].select("vehicle_id", "event_time", "lat", "lon")).distinct()
+    fixes = with_xyz(fixes).withColumns({"cube": cube_of(reach), "slot": bin_index("event_time", within)})
+    visits = (
+        spread_join(fixes, watched, ["cube", "slot"], "event_time", partners=_LOSSES_PER_CUBE)
+        .where(F.col("event_time").between(F.col("lost_time"), deadline))
+        .where(F.expr(distance_m("lon", "lat", *_POSITION)) <= near_m)
+        .groupBy(*loss, "vehicle_id")
+        .agg(F.min("event_time").alias("arrival_time"))
+        .groupBy(loss)
+        .agg(F.count("*").alias("trucks"), F.min(F.struct("arrival_time", "vehicle_id")).alias("first"))
+    )
+    return losses.join(visits, loss, "left").select(
+        *loss,
+        "meter_count",
+        "lost_time",
+        F.zeroifnull("trucks").alias("truck_count"),
+        "first.vehicle_id",
+        "first.arrival_time",
+        (seconds_between("lost_time", "first.arrival_time") / 60).alias("response_minutes"),
+    )

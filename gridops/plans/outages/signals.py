@@ -1,4 +1,4 @@
-"""The messages by which a meter tells that it has lost power. All functions take streams too."""
+"""The messages by which a meter tells that it has lost power. The filters take streams too."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +25,16 @@ def gasp_signals(alerts: DataFrame) -> DataFrame:
 def outage_signals(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     """Gasps and readings that flag an outage. `is_gasp` and `signal_id` together identify a signal."""
     return reading_signals(readings).union(gasp_signals(alerts))
+
+
+def power_statements(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each time at which a meter said whether there was a `power_outage`."""
+    gasps = outage_gasps(alerts).select("meter_id", "event_time", F.lit(True))
+    return readings.select("meter_id", "event_time", "power_outage").union(gasps).dropna()
+
+
+def dark_meters(statements: DataFrame) -> DataFrame:
+    """The meters whose `last_signal` of an outage no strictly later one of the `power_statements` denies."""
+    last_signal = F.max(F.when(F.col("power_outage"), F.col("event_time"))).alias("last_signal")
+    latest = statements.groupBy("meter_id").agg(last_signal, F.max("event_time").alias("last_word"))
+    return latest.where("last_signal = last_word").drop("last_word")

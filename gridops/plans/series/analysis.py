@@ -12,7 +12,7 @@ from gridops.operators.series import Axis, binned, expanded, with_empty_bins
 from gridops.plans.series.tags import TagChoice
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DAY, DEFAULT_NOW, HOUR, MINUTE
+from gridops.timeframe import DAY, DEFAULT_NOW, HOUR, MINUTE, SeriesWindow
 
 DEFAULT_SPAN = 2 * HOUR
 
@@ -78,9 +78,14 @@ def tag_series_stats(
     span: timedelta = DEFAULT_SPAN,
     step: timedelta = MINUTE,
     aggregation: str = "avg",
+    window: SeriesWindow | None = None,
 ) -> DataFrame:
-    """Descriptive statistics of each tag's series. Empty bins between its first and last count as 0."""
-    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), Axis.up_to(now, span, step), aggregation)
+    """Descriptive statistics of each tag's series. Empty bins between its first and last count as 0.
+
+    A report's `window` takes the place of `now`, `span` and `step`.
+    """
+    axis = Axis(window.time_range, window.step) if window else Axis.up_to(now, span, step)
+    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation)
     return points.select("tag", fields_of(statistics(fill_constant(F.col("points"), 0.0))))
 
 

@@ -15,10 +15,12 @@ from gridops.operators.series import Axis, binned, points_by_metric
 from gridops.operators.skew import lookup, spread_join
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.plans.series.analysis import DEFAULT_SPAN
+from gridops.plans.series.comparison import correlation_axis
 from gridops.plans.series.tags import TagChoice
+from gridops.session import checkpoint
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
-from gridops.timeframe import DEFAULT_NOW, MINUTE
+from gridops.timeframe import DEFAULT_NOW, MINUTE, SeriesWindow
 
 
 def tag_correlation(
@@ -31,12 +33,15 @@ def tag_correlation(
     span: timedelta = DEFAULT_SPAN,
     step: timedelta = MINUTE,
     aggregation: str = "avg",
+    window: SeriesWindow | None = None,
 ) -> DataFrame:
     """Correlate each meter's tags with one another, or the named `tags` whatever their meters.
 
     Each pair comes once, and each tag with itself. Empty bins count as 0. A constant series gives null.
+    A report's `window` takes the place of `now`, `span` and `step`. Named tags meet in one task; for very
+    many, use `tag_comparison_report`.
     """
-    axis = Axis.common_before(now, span, step)
+    axis = correlation_axis(window) if window else Axis.common_before(now, span, step)
     series = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation)
     together = F.col("meter_id") if tags is None else F.lit("named tags")
     pairs = correlate_few(series.withColumn("together", together), "together", "tag")
@@ -103,7 +108,7 @@ def transformer_voltage_agreement(
     axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
     powered = tables.during("meter_readings", axis.time_range).where(F.col("voltage_volts") > 0)
     meters = meters_with(tables, "transformer_id", "voltage").where(F.col("voltage") > 0)
-    own = (
+    own = checkpoint(
         binned(powered, ["meter_id"], axis, {"volts": F.avg("voltage_volts")})
         .join(meters, "meter_id")
         .select("meter_id", "transformer_id", "bin", (F.col("volts") / F.col("voltage")).alias("own"))

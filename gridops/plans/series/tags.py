@@ -11,7 +11,7 @@ from gridops.operators.series import Axis, binned, points_by_metric
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.session import output_folder
 from gridops.sources.schemas import METRICS
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
 
 
@@ -80,7 +80,7 @@ def tag_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_assets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Refresh the table `tag_metadata`, and list the registered meters that own tags with their place in the grid."""
-    table = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'tags')}/tag_metadata")
+    table = ReplacedTable(spark, f"{output_folder(spark, output_dir, 'tags')}/tag_metadata")
     table.replace(tag_metadata(spark, data_dir))
     owned = (
         table.read()

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridops.functions.geo import is_inside, segments
 from gridops.functions.timestamps import bin_index, shifted
 from gridops.operators.containment import events_in_zones
 from gridops.operators.skew import lookup
@@ -24,12 +25,20 @@ def _exposure(time: str) -> list[Column]:
 
 
 def transformer_storm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In how many radar frames, when and how hard it rained on each transformer, per level of rain."""
+    """In how many radar frames, when and how hard it rained on each transformer, per level of rain.
+
+    Where a frame's zones of one level overlap, only the first counts the frame. So the frames need no
+    distinct count, and each task sums its hits before the shuffle.
+    """
     tables = Tables(spark, data_dir)
+    siblings = Window.partitionBy("frame_id", "intensity_level").orderBy("zone_index")
+    earlier = F.collect_list(F.expr(segments("ring"))).over(siblings.rowsBetween(Window.unboundedPreceding, -1))
+    zones = rain_zones(timed_frames(distinct_frames(tables))).withColumn("earlier", earlier)
+    is_first = F.expr(f"NOT exists(earlier, other -> {is_inside('lon', 'lat', 'other')})")
     return (
-        transformers_in_zones(tables, rain_zones(timed_frames(distinct_frames(tables))))
+        transformers_in_zones(tables, zones)
         .groupBy("transformer_id", "intensity_level")
-        .agg(F.count_distinct("frame_id").alias("frame_count"), *_exposure("frame_time"))
+        .agg(F.count_if(is_first).alias("frame_count"), *_exposure("frame_time"))
     )
 
 

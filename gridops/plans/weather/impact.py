@@ -7,13 +7,12 @@ from gridops.operators.containment import lines_meeting_zones, points_in_zones
 from gridops.operators.ordering import with_rank
 from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import transformer_and_feeder
-from gridops.plans.weather.zones import latest_zones
+from gridops.plans.live_queries import define_functions, worst_hit_queries
+from gridops.plans.weather.zones import WORST_HIT, latest_zones
 from gridops.session import checkpoint
 from gridops.sources.geo_files import line_parts, parse_line_files
 from gridops.sources.tables import Tables
 
-# How many of the worst-hit assets of each type are taken to fail.
-WORST_HIT = {"transformer": 10, "feeder": 5}
 # Meters that communicate in these ways have a battery and keep reporting in an outage.
 BATTERY_BACKED = ("RF Mesh", "Cellular")
 
@@ -49,18 +48,13 @@ def affected_assets(tables: Tables, zones: DataFrame, *by: str) -> DataFrame:
 def storm_affected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transformers and feeders under the latest storm, ranked within their type by rain rate.
 
-    The top of this ranking is also offered to SQL as ``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``.
+    The top of the ranking is offered to SQL as ``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``, which
+    follow the tables as new frames arrive. `register_map_queries` defines them without running this job.
     """
     tables = Tables(spark, data_dir)
+    define_functions(spark, worst_hit_queries(tables))
     ranked = with_rank(affected_assets(tables, latest_zones(tables)), "asset_rank", worst_first(), ["asset_type"])
-    ranked = ranked.withColumn("asset_rank", F.col("asset_rank").cast("int"))
-    ranked.createOrReplaceTempView("storm_ranking")
-    for kind, count in WORST_HIT.items():
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION worst_hit_{kind}s(n INT DEFAULT {count}) RETURNS TABLE RETURN
-            SELECT asset_id AS {kind}_id, rain_rate FROM storm_ranking WHERE asset_type = '{kind}' AND asset_rank <= n
-        """)
-    return ranked
+    return ranked.withColumn("asset_rank", F.col("asset_rank").cast("int"))
 
 
 def _worst_hit(tables: Tables, asset_type: str, count: int) -> DataFrame:

@@ -12,6 +12,21 @@ from gridops.sources.tables import Tables
 # The map colour of each level of rain, for zones that come without one.
 RAIN_COLOURS = {"light": "#32CD32", "moderate": "#FFD700", "heavy": "#FF8C00", "extra_heavy": "#FF0000"}
 UNKNOWN_RAIN_COLOUR = "#808080"
+# How many of the worst-hit assets of each type are taken to fail.
+WORST_HIT = {"transformer": 10, "feeder": 5}
+
+# SQL over a frame's `feature`, and over the zone that it becomes.
+_OUTLINE = "get(feature.geom.coordinates, 0)"
+HAS_OUTLINE = f"size({_OUTLINE}) >= 3"
+ZONE_FIELDS = (
+    "feature.props.intensity_level",
+    "feature.props.rainfall_rate_mm_per_hour AS rain_rate",
+    "feature.props.color",
+    f"{close_ring(_OUTLINE)} AS ring",
+)
+POLYGON_COLOUR = "coalesce(color, CASE intensity_level {} ELSE '{}' END)".format(
+    " ".join(f"WHEN '{level}' THEN '{colour}'" for level, colour in RAIN_COLOURS.items()), UNKNOWN_RAIN_COLOUR
+)
 
 
 def distinct_frames(tables: Tables) -> DataFrame:
@@ -21,7 +36,7 @@ def distinct_frames(tables: Tables) -> DataFrame:
 
 def timed_frames(frames: DataFrame) -> DataFrame:
     """`frame_id`, `frame_time` and `features` of the frames whose time can be read."""
-    timed = frames.select("frame_id", parse_iso_time(F.col("props.frame_time")).alias("frame_time"), "features")
+    timed = frames.select("frame_id", F.expr(parse_iso_time("props.frame_time")).alias("frame_time"), "features")
     return timed.where(F.col("frame_time").isNotNull())
 
 
@@ -30,45 +45,33 @@ def rain_zones(frames: DataFrame) -> DataFrame:
 
     It has `zone_index`, `intensity_level`, `rain_rate`, `color` and the closed `ring`.
     """
-    outline = "get(feature.geom.coordinates, 0)"
     others = [name for name in frames.columns if name != "features"]
-    return (
-        frames.select(*others, F.posexplode("features").alias("zone_index", "feature"))
-        .where(f"size({outline}) >= 3")
-        .selectExpr(
-            *others,
-            "zone_index",
-            "feature.props.intensity_level",
-            "feature.props.rainfall_rate_mm_per_hour AS rain_rate",
-            "feature.props.color",
-            f"{close_ring(outline)} AS ring",
-        )
-    )
+    features = frames.select(*others, F.posexplode("features").alias("zone_index", "feature"))
+    return features.where(HAS_OUTLINE).selectExpr(*others, "zone_index", *ZONE_FIELDS)
 
 
-def latest_zones(tables: Tables) -> DataFrame:
-    """The zones of the latest storm: of all frames with the greatest time, each frame once.
+def zones_of_latest(frames: DataFrame) -> DataFrame:
+    """The zones of the latest storm among `timed_frames`: of all frames with the greatest time, each frame once.
 
     The frames' storm ids are of no use here, as they change from frame to frame.
     """
-    frames = timed_frames(tables["weather_frames"])
     latest = frames.where(F.col("frame_time") == frames.agg(F.max("frame_time")).scalar())
     return rain_zones(latest.dropDuplicates(["frame_id"]))
 
 
+def latest_zones(tables: Tables) -> DataFrame:
+    return zones_of_latest(timed_frames(tables["weather_frames"]))
+
+
+def coloured(zones: DataFrame) -> DataFrame:
+    """Zones as the map shows them."""
+    shown = ["intensity_level", "rain_rate AS rainfall_rate", f"{POLYGON_COLOUR} AS polygon_color", "ring"]
+    return zones.selectExpr("frame_id", "zone_index", "frame_time", *shown)
+
+
 def latest_storm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain zones of the latest storm with their colour and rain rate."""
-    level = F.col("intensity_level")
-    by_level = [F.when(level == name, colour) for name, colour in RAIN_COLOURS.items()]
-    return latest_zones(Tables(spark, data_dir)).select(
-        "frame_id",
-        "zone_index",
-        "frame_time",
-        level,
-        F.col("rain_rate").alias("rainfall_rate"),
-        F.coalesce("color", *by_level, F.lit(UNKNOWN_RAIN_COLOUR)).alias("polygon_color"),
-        "ring",
-    )
+    return coloured(latest_zones(Tables(spark, data_dir)))
 
 
 def storm_zone_cell_cover(spark: SparkSession, data_dir: str, *, level: int = FINE_LEVEL) -> DataFrame:

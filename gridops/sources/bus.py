@@ -52,12 +52,18 @@ def _is_blank(name: str) -> Column:
     return F.coalesce(name, F.lit("")) == ""
 
 
+def as_type(field: str, kind: DataType) -> str:
+    """SQL for a parsed `field` in the type of its table. A fraction where a whole number belongs is null."""
+    cast = f"try_cast({field} AS {kind.simpleString()})"
+    return f"if({field} = {cast}, {cast}, NULL)" if kind == INT else cast
+
+
 def parse_meter_messages(bus: DataFrame, payload: Mapping[str, DataType] = ANY_PAYLOAD) -> DataFrame:
     """Flatten meter envelopes of all four types. A `payload` narrows the fields that are parsed."""
     telemetry = struct(meter_id=STRING, timestamp=STRING, message_type=STRING, **payload)
     return (
         _parsed(bus, "meter", struct(messageId=STRING, source=STRING, telemetry=telemetry))
-        .withColumn("event_time", once(parse_iso_time(F.col("message.telemetry.timestamp"))))
+        .withColumn("event_time", once(F.expr(parse_iso_time("message.telemetry.timestamp"))))
         .select(
             *bus.columns,
             _reject_reason(
@@ -96,7 +102,7 @@ def parse_vehicle_messages(bus: DataFrame) -> DataFrame:
     driver = F.col("message.DriverID")
     return (
         _parsed(bus, "vehicle", schema)
-        .withColumn("event_time", once(parse_iso_time(F.col("message.timestamp"))))
+        .withColumn("event_time", once(F.expr(parse_iso_time("message.timestamp"))))
         .select(
             *bus.columns,
             _reject_reason(no_vehicle=_is_blank("message.VehicleID"), bad_time=F.isnull("event_time")),
@@ -126,6 +132,6 @@ def parse_weather_messages(bus: DataFrame) -> DataFrame:
     return (
         _parsed(bus, "weather", _as_sent(stored))
         .withColumn("message", F.col("message").cast(stored))
-        .withColumn("frame_time", parse_iso_time(F.col("message.props.frame_time")))
+        .withColumn("frame_time", F.expr(parse_iso_time("message.props.frame_time")))
         .select(*bus.columns, _reject_reason(bad_time=F.isnull("frame_time")), "frame_time", "message.*")
     )

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on whatever storage Spark is set up for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,11 +32,16 @@ class FileSystem:
         """`path` with its scheme and from the root."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def is_plain_uri(self, path: str) -> bool:
-        """Whether the qualified `path` is free of spaces and other characters that a URI must escape."""
-        return self._path(self.qualified(path)).toUri().toString() == self.qualified(path)
+    def read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._files.create(self._path(path), False)) as sink:
+            sink.write(text.encode())
 
     def rename(self, source: str, target: str) -> None:
+        self._files.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 

@@ -1,23 +1,26 @@
 """Output tables that readers never see half written.
 
-A table is a folder of numbered subfolders. Spark writes each into a hidden staging folder, which is
-then renamed into place; a number that is already there is not written again. So a failed write
-changes nothing and a replayed batch adds nothing. As for streaming checkpoints, the file system must
-rename atomically, and a table has one writer at a time.
+Spark writes into a hidden staging folder, which is then renamed into place. Most tables are folders of
+numbered subfolders, and a number that is already there is not written again. So a failed write changes
+nothing and a replayed batch adds nothing. As for streaming checkpoints, the file system must rename
+atomically, and a table has one writer at a time.
 """
 
+import json
 import time
 import uuid
 from collections import deque
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridops.sources.filesystem import FileSystem
 from gridops.timeframe import HOUR
 
+_NOTE_FILE = "_note.json"
+
 
 class _NumberedFolders:
     label = "batch"
@@ -27,7 +30,7 @@ class _NumberedFolders:
     ) -> None:
         self.spark, self.path, self.schema, self.retention = spark, path.rstrip("/"), schema, retention
         self._files = FileSystem(spark, path)
-        self._replaceable: deque[tuple[float, str]] = deque()
+        self._replaceable: deque[tuple[float, list[str]]] = deque()
 
     def folder(self, number: int) -> str:
         return f"{self.path}/{self.label}={number}"
@@ -39,6 +42,11 @@ class _NumberedFolders:
         """The greatest number written, or None for a table that does not exist yet."""
         return max((int(path.rpartition("=")[2]) for path in self._glob(f"{self.label}=*")), default=None)
 
+    def note(self, number: int | None = None) -> dict | None:
+        """What the writer noted along with folder `number`, or with the latest; None if there is no folder."""
+        number = self.latest() if number is None else number
+        return None if number is None else json.loads(self._files.read_text(f"{self.folder(number)}/{_NOTE_FILE}"))
+
     def _required_latest(self) -> int:
         number = self.latest()
         if number is None:
@@ -48,13 +56,15 @@ class _NumberedFolders:
     def _glob(self, pattern: str) -> list[str]:
         return self._files.glob(f"{self.path}/{pattern}")
 
-    def _publish(self, number: int, write: Callable[[str], None]) -> bool:
+    def _publish(self, number: int, write: Callable[[str], None], note: dict | None = None) -> bool:
         """Write folder `number` unless it exists, and say whether it was written."""
         if self.has(number):
             return False
         staging = f"{self.path}/.staging-{uuid.uuid4().hex}"
         try:
             write(staging)
+            if note is not None:
+                self._files.write_text(f"{staging}/{_NOTE_FILE}", json.dumps(note))
             self._files.rename(staging, self.folder(number))
         except Exception:
             self._files.delete(staging)
@@ -63,10 +73,11 @@ class _NumberedFolders:
 
     def _supersede_with(self, folder: str) -> None:
         """Remove what this very object wrote and replaced more than `retention` ago."""
-        self._replaceable.append((time.monotonic(), folder))
+        self._replaceable.append((time.monotonic(), [folder]))
         expired = time.monotonic() - self.retention.total_seconds()
         while len(self._replaceable) > 2 and self._replaceable[1][0] <= expired:
-            self._files.delete(self._replaceable.popleft()[1])
+            for replaced in self._replaceable.popleft()[1]:
+                self._files.delete(replaced)
 
     def _read(self, *folders: str) -> DataFrame:
         if self.schema is None:
@@ -81,7 +92,11 @@ class AppendTable(_NumberedFolders):
     """A Parquet table, partitioned by batch, that takes each batch exactly once."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        self._publish(batch_id, rows.write.parquet)
+        self.append_with(batch_id, rows.write.parquet)
+
+    def append_with(self, batch_id: int, write: Callable[[str], None], note: dict | None = None) -> None:
+        """Publish as one batch whatever `write` puts into the folder that it is given."""
+        self._publish(batch_id, write, note)
 
     def read(self) -> DataFrame:
         return self._read(*([self.path] if self._files.exists(self.path) else [])).drop(self.label)
@@ -91,21 +106,21 @@ class AppendTable(_NumberedFolders):
 
 
 class SnapshotTable(_NumberedFolders):
-    """A table that is replaced whole. Its content is the version with the greatest number."""
+    """A table of whole versions, of which the greatest is current. A reader may stay with the one that it opened."""
 
     label = "version"
 
-    def replace(self, rows: DataFrame, version: int | None = None, file_format: str = "parquet") -> int:
+    def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Publish `rows` as the next version, or as `version` unless that exists. Returns the number."""
-        version = self.replace_with(rows.write.format(file_format).save, version)
+        version = self.replace_with(rows.write.parquet, version)
         self.schema = rows.schema
         return version
 
-    def replace_with(self, write: Callable[[str], None], version: int | None = None) -> int:
+    def replace_with(self, write: Callable[[str], None], version: int | None = None, note: dict | None = None) -> int:
         """Publish as one version whatever `write` puts into the folder that it is given."""
         if version is None:
             version = (self.latest() or 0) + 1
-        if self._publish(version, write):
+        if self._publish(version, write, note):
             self._supersede_with(self.folder(version))
         return version
 
@@ -119,27 +134,97 @@ class SnapshotTable(_NumberedFolders):
         return self._read(*([] if version is None else [self.folder(version)]))
 
 
-class SettlingTable(_NumberedFolders):
-    """A stream's result whose newest rows may still change.
+class FoldedTable(_NumberedFolders):
+    """The reduction of all batches so far, such as the latest row per key, at the cost of each batch alone.
 
-    Each batch appends the rows that have become final and replaces the open ones, in one step. The
-    table is all final rows plus the last open ones, so it holds each key once and a batch never
-    rewrites history.
+    A batch is reduced and stored by itself. Only every `BATCHES_PER_BASE`-th one takes in all before it, so
+    a reader has fewer parts than that to reduce. Batches must be numbered from 0 without gaps.
     """
 
-    def update(self, batch_id: int, rows: DataFrame, final: Column) -> None:
-        """Publish `rows` in place of the open ones. Those for which `final` is true stay for good."""
-        marked = rows.withColumn("final", final.eqNullSafe(True))
-        if self._publish(batch_id, marked.write.partitionBy("final").parquet):
-            self._supersede_with(f"{self.folder(batch_id)}/final=false")
+    BATCHES_PER_BASE = 30
 
-    def open_rows(self, batch_id: int) -> DataFrame:
-        """The rows that batch `batch_id` left open."""
-        return self._read(*self._glob(f"{self.label}={batch_id}/final=false"))
+    def merge(
+        self, number: int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], note: dict | None = None
+    ) -> None:
+        is_base = number % self.BATCHES_PER_BASE == 0
+        if self._publish(number, reduce(rows.union(self.parts()) if is_base and number else rows).write.parquet, note):
+            if is_base or not self._replaceable:
+                self._supersede_with(self.folder(number))
+            else:
+                self._replaceable[-1][1].append(self.folder(number))
+
+    def parts(self) -> DataFrame:
+        """The rows whose reduction is the table."""
+        last = self.latest()
+        numbers = [] if last is None else range(last - last % self.BATCHES_PER_BASE, last + 1)
+        return self._read(*map(self.folder, numbers))
+
+
+class ReplacedTable:
+    """A table that is replaced whole under one path, so that any tool pointed there sees just the current rows.
+
+    The former content is moved to ``_replaced/`` beside the table. As with any overwritten table, a read
+    that spans a replacement fails and must be repeated. Of the former contents, this object removes only
+    those that it wrote itself, after `retention`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, retention: timedelta = HOUR
+    ) -> None:
+        self._files = FileSystem(spark, path)
+        self.spark, self.path, self.schema, self.retention = spark, self._files.qualified(path), schema, retention
+        parent, _, name = self.path.rpartition("/")
+        self._attic, self._is_mine = f"{parent}/_replaced/{name}", False
+        self._expiring: deque[tuple[float, str]] = deque()
+
+    def exists(self) -> bool:
+        return self._current() is not None
 
     def read(self) -> DataFrame:
-        still_open = self._glob(f"{self.label}={self.latest()}/final=false")
-        return self._read(*self._glob(f"{self.label}=*/final=true"), *still_open)
+        """The table, if it is Parquet. One that was never written has no rows, provided that its schema is known."""
+        folder = self._current()
+        if folder is None and self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(folder)
+
+    def replace(self, rows: DataFrame, file_format: str = "parquet") -> None:
+        self.replace_with(rows.write.format(file_format).save)
+        self.schema = rows.schema
+
+    def replace_with(self, write: Callable[[str], None]) -> None:
+        """Replace the table by whatever `write` puts into the folder that it is given."""
+        staging = f"{self._attic}/.staging-{uuid.uuid4().hex}"
+        try:
+            write(staging)
+            self.adopt(staging)
+        except Exception:
+            self._files.delete(staging)
+            raise
+
+    def adopt(self, folder: str) -> None:
+        """Make a finished `folder` the table."""
+        former = f"{self._attic}/at={time.time_ns()}"
+        if existed := self._files.exists(self.path):
+            self._files.rename(self.path, former)
+        try:
+            self._files.rename(folder, self.path)
+        except Exception:
+            if existed:
+                self._files.rename(former, self.path)
+            raise
+        if existed and self._is_mine:
+            self._expiring.append((time.monotonic(), former))
+        self._is_mine = True
+        while self._expiring and self._expiring[0][0] <= time.monotonic() - self.retention.total_seconds():
+            self._files.delete(self._expiring.popleft()[1])
+
+    def _current(self) -> str | None:
+        """The table's folder or, if a writer died between its two renames, the content that it had moved aside."""
+        if self._files.exists(self.path):
+            return self.path
+        return max(self._files.glob(f"{self._attic}/at=*"), default=None)
 
 
 def register_external_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +23,21 @@ class Tables:
 
     ``tables["meters"]`` reads a table. Schemas are declared, so opening one runs no Spark job.
     A table of events may be partitioned by `event_date`, the UTC day of `event_time`. Reading a range of
-    time then opens only that range's days.
+    time then opens only that range's days. The tables of a second folder, `additions`, extend those of the first.
     """
 
     spark: SparkSession
     data_dir: str
+    additions: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
+    def exists(self, name: str) -> bool:
+        return FileSystem(self.spark, self.data_dir).exists(self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name).drop(DATE_PARTITION)
+        return self._days(name, None, None)
 
     def since(self, name: str, start: datetime) -> DataFrame:
         """The rows whose `event_time` is at or after `start`."""
@@ -69,20 +74,37 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self.path(f"{{{name}}}"))
+        return reduce(DataFrame.union, (reader.parquet(part.path(f"{{{name}}}")) for part in self._parts(name)))
+
+    def sql(self, name: str, between: tuple[str, str] | None = None) -> str:
+        """A subquery for the table, or its events `between` two SQL times, which lists the files whenever it runs."""
+
+        def select(part: Tables) -> str:
+            conditions = ["event_time BETWEEN {} AND {}".format(*between)] if between else ["true"]
+            if between and DATE_PARTITION in part._read(name).columns:
+                days = (f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))" for time in between)
+                conditions.append("{} BETWEEN {} AND {}".format(DATE_PARTITION, *days))
+            path = part.path(name).replace("`", "``")
+            return f"SELECT {', '.join(SCHEMAS[name].names)} FROM parquet.`{path}` WHERE {' AND '.join(conditions)}"
+
+        return f"({' UNION ALL '.join(map(select, self._parts(name)))})"
+
+    def _parts(self, name: str) -> list["Tables"]:
+        added = self.additions and Tables(self.spark, self.additions)
+        return [self, added] if added and added.exists(name) else [self]
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _days(self, name: str, first: datetime | None, last: datetime | None) -> DataFrame:
-        rows, day = self._read(name), F.col(DATE_PARTITION)
-        if DATE_PARTITION not in rows.columns:
-            return rows
-        if first:
-            rows = rows.where(day >= as_utc(first).date())
-        if last:
-            rows = rows.where(day <= as_utc(last).date())
-        return rows.drop(DATE_PARTITION)
+        def pruned(rows: DataFrame) -> DataFrame:
+            if first and DATE_PARTITION in rows.columns:
+                rows = rows.where(F.col(DATE_PARTITION) >= as_utc(first).date())
+            if last and DATE_PARTITION in rows.columns:
+                rows = rows.where(F.col(DATE_PARTITION) <= as_utc(last).date())
+            return rows.drop(*set(rows.columns).difference(SCHEMAS[name].names))
+
+        return reduce(DataFrame.union, (pruned(part._read(name)) for part in self._parts(name)))
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,7 @@
 """Alerts on the course of a meter's readings: a value that stays too high, and a meter that goes quiet.
 
-Both depend on the order of a meter's readings. A per-key state function would send every reading of a
-flooding meter through one task, so these jobs instead carry the unsettled rows from batch to batch in a
-table and run skew-proof batch operators over them.
-
-Readings must come in the order in which the bus received them, and untimely ones are ignored. Then no
-later reading can lie before the *frontier*, the newest arrival less the clock tolerance, and whatever
-happened before it is final. Newer records are visible at once, but a straggler may still correct them.
+Both depend on the order of a meter's readings; :mod:`gridops.streaming.ordered` tells how that is kept, and
+when a record is settled. Untimely readings are ignored.
 """
 
 from datetime import datetime, timedelta
@@ -14,27 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridops.functions.common import sort_prefix
+from gridops.functions.common import chosen, sort_prefix
 from gridops.functions.electrical import THD_ALERT_DURATION, THD_ALERT_THRESHOLD
 from gridops.functions.timestamps import bin_start, minute_start, shifted
 from gridops.operators.episodes import sustained_alerts, threshold_episodes
 from gridops.plans.meters.dashboard import QUIET_MINUTES
 from gridops.plans.meters.power_quality import metric_samples
-from gridops.session import cached
-from gridops.sources.schemas import DOUBLE, STRING, TIMESTAMP, struct
-from gridops.sources.sinks import SettlingTable
-from gridops.streaming.job import StreamJob, StreamOptions
-from gridops.streaming.lateness import CLOCK_TOLERANCE, frontiers, timely
-from gridops.timeframe import DEFAULT_NOW, MINUTE, as_utc, up_to
-
-_SILENCES = struct(
-    meter_id=STRING,
-    first_seen=TIMESTAMP,
-    last_seen=TIMESTAMP,
-    enqueued_time=TIMESTAMP,
-    raised_time=TIMESTAMP,
-    resumed_time=TIMESTAMP,
-)
+from gridops.sources.schemas import DOUBLE, METRICS, STRING, TIMESTAMP, struct
+from gridops.streaming.job import StreamOptions
+from gridops.streaming.ordered import OrderedJob, Outcome, Step, read_results
+from gridops.timeframe import DEFAULT_NOW, MINUTE, as_utc
+
+_SILENCES = struct(meter_id=STRING, last_seen=TIMESTAMP, raised_time=TIMESTAMP, resumed_time=TIMESTAMP)
 
 
 def thd_sustained_alert_stream(
@@ -48,30 +34,25 @@ def thd_sustained_alert_stream(
 ) -> DataFrame:
     """Alert once when a meter's `metric` rises above the threshold and stays there for `duration`.
 
-    The table `sustained_alerts` holds each alert once: the episode's start and the reading that fired it.
+    An alert has the episode's start and the reading that fired it. It shows in `open_sustained_alerts` at
+    once, and is appended to `sustained_alerts` when no straggler can undo it. Returns both.
     """
-    job = StreamJob(spark, data_dir, "sustained-alerts", stream)
-    samples = metric_samples(timely(job.source("meter_readings")), metric)
-    carried = SettlingTable(spark, job.path("unsettled_samples"), samples.schema)
-    alert_schema = struct(meter_id=STRING, episode_start=TIMESTAMP, alert_time=TIMESTAMP, **{metric: DOUBLE})
-    alerts = SettlingTable(spark, job.path("sustained_alerts"), alert_schema)
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        earlier = carried.open_rows(batch_id - 1)
-        old_frontier, new_frontier = frontiers(earlier, batch, "event_time", "enqueued_time", CLOCK_TOLERANCE)
-        rows = earlier.union(batch.where(F.col("event_time") >= old_frontier))
-        with (
-            cached(threshold_episodes(rows, "meter_id", threshold)) as episodes,
-            cached(sustained_alerts(rows.where(F.col("value") > threshold), episodes, "meter_id", duration)) as fired,
-        ):
-            unreported = fired.where(F.col("alert_time") >= old_frontier).withColumnRenamed("value", metric)
-            alerts.update(batch_id, unreported, final=F.col("alert_time") < new_frontier)
-            unsettled = rows.where(F.col("event_time") >= new_frontier)
-            reminders = _reminders(episodes, fired, new_frontier)
-            carried.update(batch_id, unsettled.unionByName(reminders, allowMissingColumns=True), final=F.lit(False))
-
-    job.each_batch(samples, advance)
-    return alerts.read()
+    chosen(metric, METRICS, "metric")
+    schema = struct(meter_id=STRING, episode_start=TIMESTAMP, alert_time=TIMESTAMP, **{metric: DOUBLE})
+    job = OrderedJob(spark, data_dir, "sustained_alerts", schema, stream)
+
+    def advance(step: Step) -> Outcome:
+        rows = step.keep(step.with_carried(metric_samples(step.arrived, metric)))
+        episodes = step.keep(threshold_episodes(rows, "meter_id", threshold))
+        fired = step.keep(sustained_alerts(rows.where(F.col("value") > threshold), episodes, "meter_id", duration))
+        return Outcome(
+            fired.where(F.col("alert_time") >= step.settled_until).withColumnRenamed("value", metric),
+            settled=F.col("alert_time") < step.frontier,
+            carried=rows.where(F.col("event_time") >= step.frontier).union(_reminders(episodes, fired, step.frontier)),
+        )
+
+    readings = job.source("meter_readings").select("reading_id", "meter_id", "event_time", "enqueued_time", metric)
+    return job.run(readings, F.isnotnull(metric), advance)
 
 
 def _reminders(episodes: DataFrame, fired: DataFrame, settled_until: Column) -> DataFrame:
@@ -98,11 +79,7 @@ def _merge_activity(spans: DataFrame) -> DataFrame:
     """Merge spans of steady reporting (`first_seen` to `last_seen`). Each merged span ends in a silence."""
     in_order = Window.partitionBy("meter_hash", "meter_id").orderBy("first_seen")
     heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    extent = [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("enqueued_time").alias("enqueued_time"),
-    ]
+    extent = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
         spans.groupBy("meter_id", minute_start("first_seen"))
         .agg(*extent)
@@ -120,34 +97,30 @@ def _merge_activity(spans: DataFrame) -> DataFrame:
 def unresponsive_meter_stream(
     spark: SparkSession, data_dir: str, *, now: datetime | None = DEFAULT_NOW, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Record in `silences` whenever a meter that reports every minute stays quiet for more than two.
+    """Record whenever a meter that reports every minute stays quiet for more than two.
 
-    A meter's newest reading always has an open record whose `raised_time` is its deadline. Another reading
-    in time moves the deadline on; otherwise the silence stands the moment the clock reaches it, with no
-    further message needed, and gets its `resumed_time` when the meter is back.
+    A meter's newest reading always has a record in `open_silences` whose `raised_time` is its deadline.
+    Another reading in time moves the deadline on; otherwise the silence stands the moment the clock reaches
+    it, with no further message needed. It gets its `resumed_time` when the meter is back, and is then
+    appended to `silences`.
 
-    Returns the silences raised by `now`, and ignores later readings. Without `now`, all readings count.
+    The tables take in all readings. Only the result is as of `now`, or of the wall clock.
     """
-    job = StreamJob(spark, data_dir, "silences", stream)
-    readings = timely(job.source("meter_readings")).where(F.col("interval_minutes") == 1)
-    if now is not None:
-        readings = readings.where(up_to(now))
-    table = SettlingTable(spark, job.path("silences"), _SILENCES)
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.open_rows(batch_id - 1).select(batch.columns)
-        old_frontier, new_frontier = frontiers(earlier, batch, "first_seen", "enqueued_time", CLOCK_TOLERANCE)
-        spans = earlier.union(batch.where(F.col("first_seen") >= old_frontier))
-        table.update(batch_id, _merge_activity(spans), final=F.col("resumed_time") <= new_frontier)
-
-    time = F.col("event_time")
-    instants = readings.select("meter_id", time.alias("first_seen"), time.alias("last_seen"), "enqueued_time")
-    job.each_batch(instants, advance)
+    job = OrderedJob(spark, data_dir, "silences", _SILENCES, stream)
+
+    def advance(step: Step) -> Outcome:
+        instants = step.arrived.selectExpr("meter_id", "event_time AS first_seen", "event_time AS last_seen")
+        spans = step.keep(_merge_activity(step.with_carried(instants)))
+        settled = (F.col("resumed_time") <= step.frontier).eqNullSafe(True)
+        return Outcome(spans, settled, carried=spans.where(~settled).select(instants.columns))
+
+    readings = job.source("meter_readings").select("meter_id", "event_time", "enqueued_time", "interval_minutes")
+    job.run(readings, F.col("interval_minutes") == 1, advance)
     return read_silences(spark, job.folder, now)
 
 
 def read_silences(spark: SparkSession, output_dir: str, now: datetime | None = None) -> DataFrame:
-    """The silences raised by `now`, or by the wall clock. The stream may be running."""
+    """The silences as they stood at `now`, or stand by the wall clock. The stream may be running."""
     clock = F.current_timestamp() if now is None else F.lit(as_utc(now))
-    records = SettlingTable(spark, f"{output_dir}/silences", _SILENCES).read()
-    return records.where(F.col("raised_time") <= clock).drop("first_seen", "enqueued_time")
+    raised = read_results(spark, output_dir, "silences", _SILENCES).where(F.col("raised_time") <= clock)
+    return raised.withColumn("resumed_time", F.when(F.col("resumed_time") <= clock, F.col("resumed_time")))

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridops.plans.meters.dashboard import (
     cell_status_tile,
@@ -13,14 +12,15 @@ from gridops.plans.meters.dashboard import (
     totals_tile,
 )
 from gridops.session import cached, concurrently
-from gridops.sources.bus import bus_readings
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
+from gridops.streaming.digests import HEARD, Digests
 from gridops.streaming.job import StreamJob, StreamOptions
-from gridops.timeframe import DEFAULT_NOW, HOUR, MINUTE, SECOND, TimeRange, ticks
+from gridops.streaming.store import TelemetryStore
+from gridops.timeframe import DEFAULT_LIVE_NOW, HOUR, SECOND, ticks
 
 
-def _replace_tiles(target: SnapshotTable, recent: DataFrame, heard: DataFrame, tables: Tables, now: datetime) -> None:
+def _replace_tiles(target: ReplacedTable, recent: DataFrame, heard: DataFrame, tables: Tables, now: datetime) -> None:
     """Publish all tiles as one version. The inputs have listed their files already, so every tile sees the same."""
     with cached(summarise_meters(recent, now)) as summary:
         tiles = {
@@ -38,34 +38,31 @@ def _replace_tiles(target: SnapshotTable, recent: DataFrame, heard: DataFrame, t
 
 def read_tile(spark: SparkSession, output_dir: str, tile: str) -> DataFrame:
     """The current `class_feeder`, `totals`, `class_minute` or `cell_status` tile."""
-    return spark.read.parquet(f"{SnapshotTable(spark, f'{output_dir}/tiles').current_folder()}/{tile}")
+    return spark.read.parquet(f"{output_dir}/tiles/{tile}")
 
 
 def meter_dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime = DEFAULT_NOW + 10 * MINUTE,
+    now: datetime = DEFAULT_LIVE_NOW,
     span: timedelta = HOUR,
     refresh_interval: timedelta = 10 * SECOND,
     repeat_for: timedelta = timedelta(0),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append new bus readings to `bus_readings`, then replace all tiles from those and the stored readings.
+    """Append new bus readings to the job's store, then replace all `tiles` from those and the stored readings.
 
     With `repeat_for`, this goes on every `refresh_interval` for that long while `now` moves with the clock,
-    also when the bus is silent: that is just when meters turn unresponsive. Stored history from before the
-    first `span` is read only once. Returns the main tile.
+    also when the bus is silent: that is just when meters turn unresponsive. After the first, a refresh reads
+    the new files and the last `span`, never the history. Returns the main tile.
     """
     job = StreamJob(spark, data_dir, "meter-dashboard", StreamOptions(output_dir))
-    tiles = SnapshotTable(spark, job.path("tiles"))
-    arriving = bus_readings(job.bus())
-    older = job.tables.before("meter_readings", now - span).groupBy("meter_id").agg(F.max("event_time"))
-    with cached(older):
-        for elapsed in ticks(refresh_interval, repeat_for):
-            from_bus = job.append_to("bus_readings", arriving)
-            readings = job.tables.since("meter_readings", now - span).unionByName(from_bus, allowMissingColumns=True)
-            recent = readings.where(TimeRange.last(span, now + elapsed).covers())
-            heard = readings.select("meter_id", "event_time").union(older)
-            _replace_tiles(tiles, recent, heard, job.tables, now + elapsed)
+    store, tiles = TelemetryStore(job, ["meter_readings"]), ReplacedTable(spark, job.path("tiles"))
+    digests = Digests(store.tables, job.path("digests") if output_dir or repeat_for else None)
+    for elapsed in ticks(refresh_interval, repeat_for):
+        store.take_in_messages()
+        (heard,) = digests.as_of(now + elapsed, HEARD)
+        recent = store.tables.recent("meter_readings", span, now + elapsed)
+        _replace_tiles(tiles, recent, heard, job.tables, now + elapsed)
     return read_tile(spark, job.folder, "class_feeder")

@@ -1,5 +1,7 @@
 """Letting each message through once, however often and however late the bus delivers it again."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,27 +15,30 @@ from gridops.streaming.job import StreamJob, StreamOptions
 MESSAGE_ID_FIELDS = {"meter": "messageId", "vehicle": "EventID"}
 
 
-def _new_ids(messages: DataFrame) -> DataFrame:
+def _new_ids(messages: DataFrame, tolerate_disorder: bool) -> DataFrame:
     """Each `message_id` with the `bus_offset` of its first delivery, in the batch in which it first occurs.
 
     Streaming `dropDuplicates` would keep an arbitrary copy, and shuffle all copies to one task. This is an
     aggregate instead, so copies are combined where they are read: an id is new if all batches that held it
-    are the same batch.
+    are the same batch. It is an error if a later batch holds an earlier delivery than the one let through.
     """
     ids = [
         F.when(F.col("topic") == topic, parse_object("body", struct(**{field: STRING}))[field])
         for topic, field in MESSAGE_ID_FIELDS.items()
     ]
+    overtaken = (F.col("first.batch_time") > F.col("first_batch")) & (not tolerate_disorder)
+    complaint = F.format_string("message %s came out of order; resume with set_aside_disorder to go on", "message_id")
     return (
         messages.withColumn("message_id", once(F.coalesce(*ids)))
         .where(F.col("message_id") != "")
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("message_id", "topic")
         .agg(
-            F.min(F.struct("enqueued_time", "bus_offset")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min(F.struct("enqueued_time", "bus_offset", "batch_time")).alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
         )
-        .where("is_new")
+        .where(F.when(overtaken, F.raise_error(complaint)).otherwise(F.col("first_batch") == F.col("last_batch")))
         .select("message_id", "first.bus_offset")
     )
 
@@ -41,13 +46,15 @@ def _new_ids(messages: DataFrame) -> DataFrame:
 def message_dedup_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Append the first delivery of each meter and truck message, with its body, to `first_deliveries`.
 
-    Spark's state holds the ids for good, but not the bodies. Messages without an id are dropped.
-    Returns the table without the bodies.
+    Spark's state holds the ids for good, but not the bodies. Messages without an id are dropped. Any new
+    file may hold a message's first delivery, so a batch takes them all, whatever `files_per_batch` says: the
+    state is on disk and as large either way. Returns the table without the bodies.
     """
-    job = StreamJob(spark, data_dir, "message-dedup", stream)
+    job = StreamJob(spark, data_dir, "message-dedup", replace(stream, files_per_batch=None))
     messages = job.bus().where(F.col("topic").isin(*MESSAGE_ID_FIELDS))
     columns = ["topic", "message_id", "bus_offset", "enqueued_time", "partition_key", "body"]
-    messages_and_ids = messages.unionByName(_new_ids(messages), allowMissingColumns=True).select(columns)
+    new_ids = _new_ids(messages, stream.set_aside_disorder)
+    messages_and_ids = messages.unionByName(new_ids, allowMissingColumns=True).select(columns)
     table = AppendTable(spark, job.path("first_deliveries"), messages_and_ids.schema)
 
     def append_firsts(batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import fields_of
-from gridops.sources.bus import parse_meter_messages, parse_vehicle_messages, parse_weather_messages
+from gridops.sources.bus import as_type, parse_meter_messages, parse_vehicle_messages, parse_weather_messages
 from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, PAYLOADS, struct
 from gridops.streaming.job import StreamJob, StreamOptions
 
@@ -56,7 +56,7 @@ def _typed_messages(accepted: DataFrame, message_type: str) -> DataFrame:
         "enqueued_time",
         "processed_time",
         # A few fields are decimal in readings and whole numbers in alerts.
-        *(f"try_cast({name} AS {kind.simpleString()}) AS {name}" for name, kind in own.items()),
+        *(f"{as_type(name, kind)} AS {name}" for name, kind in own.items()),
         f"if({' IS NULL AND '.join(stray)} IS NULL, NULL, to_json(struct({', '.join(stray)}))) AS stray_fields",
     )
 

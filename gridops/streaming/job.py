@@ -36,12 +36,17 @@ class StreamOptions:
 
     `output_dir` holds its tables and checkpoint; give the same one again to resume. Without an `interval`
     the job drains what is there and returns; with one it runs a batch that often until it is stopped.
-    `files_per_batch` cuts a backlog into batches, taking files in the order in which they were written.
+    `files_per_batch` cuts a backlog into batches of that many files or, where order matters, of as many rows.
+
+    Jobs that go by the order of arrival wait `max_disorder` longer before they settle a result, for files
+    that land late. A message that comes later still stops such a job, unless it may `set_aside_disorder`.
     """
 
     output_dir: str | None = None
     interval: timedelta | None = None
     files_per_batch: int | None = None
+    max_disorder: timedelta = timedelta(0)
+    set_aside_disorder: bool = False
 
 
 class StreamJob:

@@ -1,22 +1,15 @@
-"""Which messages are timely, and when a stream can be sure that no more will come for a time."""
+"""Which messages are timely."""
 
-import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import shifted
-from gridops.timeframe import MICROSECOND, MINUTE, interval_text
-
-log = logging.getLogger(__name__)
+from gridops.timeframe import MINUTE
 
 # A message is timely if its own clock and the bus's differ by no more than this.
 CLOCK_TOLERANCE = 10 * MINUTE
-# One timely message may run ahead by the tolerance and the next lag by as much; this delay drops neither.
-WATERMARK_DELAY = 2 * CLOCK_TOLERANCE + MINUTE
-
-_BEGINNING_OF_TIME = -(2**60)
 
 
 def arrival(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
@@ -30,30 +23,3 @@ def arrival(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
         .when(F.col("event_time") > shifted("enqueued_time", tolerance), "ahead")
         .otherwise("on_time")
     )
-
-
-def timely(messages: DataFrame) -> DataFrame:
-    return messages.where(arrival() == "on_time")
-
-
-def watermarked(messages: DataFrame) -> DataFrame:
-    """The timely messages of a stream that comes in order of arrival, with a watermark that loses none."""
-    return timely(messages).withWatermark("event_time", interval_text(WATERMARK_DELAY))
-
-
-def frontiers(carried: DataFrame, batch: DataFrame, time: str, clock: str, lag: timedelta) -> tuple[Column, Column]:
-    """The `time` before which everything is final: as it stood before `batch`, and with it.
-
-    That is the newest value of `clock` less `lag`. Rows of the batch behind the old frontier come too
-    late to count, which ordered input rules out; if there are any, their number is logged.
-    """
-
-    def behind(newest: int | None) -> Column:
-        return F.timestamp_micros(F.lit(_BEGINNING_OF_TIME if newest is None else newest - lag // MICROSECOND))
-
-    newest_clock = F.unix_micros(F.max(clock))
-    old = behind(carried.agg(newest_clock).first()[0])
-    newest, too_late = batch.agg(newest_clock, F.count_if(F.col(time) < old)).first()
-    if too_late:
-        log.warning("ignoring %d rows that did not come in order of arrival", too_late)
-    return old, F.greatest(old, behind(newest))

@@ -5,18 +5,23 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.timestamps import minute_start
-from gridops.operators.ordering import latest_per_key
+from gridops.functions.timestamps import minute_start, shifted
 from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
-from gridops.session import cached
-from gridops.sources.schemas import BATTERY_WARNING, LAST_GASP, OUTAGE_GASP
-from gridops.sources.sinks import AppendTable, SettlingTable, SnapshotTable
+from gridops.sources.schemas import BATTERY_WARNING, DOUBLE, LAST_GASP, LONG, OUTAGE_GASP, STRING, TIMESTAMP, struct
+from gridops.sources.sinks import AppendTable, SnapshotTable
 from gridops.streaming.job import StreamJob, StreamOptions
-from gridops.streaming.lateness import WATERMARK_DELAY, frontiers, watermarked
+from gridops.streaming.ordered import OrderedJob, Outcome, Step
+from gridops.timeframe import MINUTE
 
 log = logging.getLogger(__name__)
 
+_FEEDER_MINUTES = struct(
+    feeder_id=STRING,
+    minute_start=TIMESTAMP,
+    reading_count=LONG,
+    **dict.fromkeys(["energy_net_kwh", "avg_power_kw", "min_frequency_hz", "max_frequency_hz"], DOUBLE),
+)
 _ALERT_COUNTERS = {"failure_count": LAST_GASP, "warning_count": BATTERY_WARNING, "gasp_count": OUTAGE_GASP}
 _TALLY_KEY = ["minute_start", "is_reading", "message_type", "member"]
 
@@ -24,36 +29,32 @@ _TALLY_KEY = ["minute_start", "is_reading", "message_type", "member"]
 def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Keep each feeder's energy, power and frequency per minute in the table `feeder_minutes`.
 
-    Readings must come in the order in which the bus received them; untimely ones are ignored. A minute
-    is updated until no timely reading can fall into it any more, and is final from then on.
+    Untimely readings are ignored. A minute is updated in `open_feeder_minutes` until no timely reading can
+    fall into it any more, and is then appended for good. Returns both.
     """
-    job = StreamJob(spark, data_dir, "minute-energy", stream)
-    key = ["feeder_id", "minute_start"]
-    readings, history = watermarked(job.source("meter_readings")), job.tables["meter_readings"]
-    minutes = (
-        lookup(readings, meters_with(job.tables, "feeder_id"), "meter_id", spread_by="event_time", history=history)
-        .groupBy("feeder_id", F.window("event_time", "1 minute"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.sum("energy_net_kwh").alias("energy_net_kwh"),
-            F.avg("active_power_kw").alias("avg_power_kw"),
-            F.min("frequency_hz").alias("min_frequency_hz"),
-            F.max("frequency_hz").alias("max_frequency_hz"),
+    job = OrderedJob(spark, data_dir, "feeder_minutes", _FEEDER_MINUTES, stream)
+
+    def advance(step: Step) -> Outcome:
+        readings = lookup(step.arrived, meters_with(job.tables, "feeder_id"), "meter_id", spread_by="event_time")
+        parts = readings.select(
+            "feeder_id",
+            minute_start(),
+            F.lit(1).cast("long").alias("reading_count"),
+            "energy_net_kwh",
+            F.col("active_power_kw").alias("power_sum"),
+            F.isnotnull("active_power_kw").cast("long").alias("power_count"),
+            *(F.col("frequency_hz").alias(f"{end}_frequency_hz") for end in ("min", "max")),
         )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "minute_start")
-    )
-    table = SettlingTable(spark, job.path("feeder_minutes"), minutes.schema)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        earlier, minute = table.open_rows(batch_id - 1).withColumn("fresh", F.lit(False)), F.col("minute_start")
-        with cached(changed):
-            old_frontier, new_frontier = frontiers(earlier, changed, "minute_start", "minute_start", WATERMARK_DELAY)
-            rows = earlier.union(changed.where(minute >= old_frontier).withColumn("fresh", F.lit(True)))
-            table.update(batch_id, latest_per_key(rows, key, ["fresh"]).drop("fresh"), final=minute < new_frontier)
-
-    job.each_batch(minutes, upsert, mode="update")
-    return table.read()
+        merge = {"min_frequency_hz": F.min, "max_frequency_hz": F.max}
+        merged = (merge.get(name, F.sum)(name).alias(name) for name in parts.columns[2:])
+        minutes = step.keep(step.with_carried(parts).groupBy("feeder_id", "minute_start").agg(*merged))
+        settled = shifted("minute_start", MINUTE) <= step.frontier
+        averaged = minutes.withColumn("avg_power_kw", F.try_divide("power_sum", "power_count"))
+        return Outcome(averaged, settled, carried=minutes.where(~settled))
+
+    measures = ["energy_net_kwh", "active_power_kw", "frequency_hz"]
+    readings = job.source("meter_readings").select("meter_id", "event_time", "enqueued_time", *measures)
+    return job.run(readings, F.lit(True), advance)
 
 
 def run_totals(counters: DataFrame) -> DataFrame:

@@ -8,20 +8,22 @@ partition later. Raise `salts` with the size of the cluster, but keep it for the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, is_selected
-from gridops.functions.timestamps import seconds_between
+from gridops.functions.timestamps import bin_index, seconds_between, shifted
 from gridops.operators.containment import events_in_zones
 from gridops.operators.skew import salted_join, thin_copies
-from gridops.plans.outages.signals import gasp_signals, outage_gasps, reading_signals
+from gridops.plans.outages.signals import outage_gasps
 from gridops.plans.weather.exposure import FRAME_LIFETIME, lasting_zones, located_gasps
-from gridops.sources.filesystem import FileSystem
+from gridops.sources.schemas import LONG, OUTAGE_GASP, STRING, TIMESTAMP, struct
 from gridops.streaming.job import StreamJob, StreamOptions
-from gridops.streaming.lateness import watermarked
+from gridops.streaming.ordered import OrderedJob, Outcome, Step
 from gridops.timeframe import MINUTE, SECOND, interval_text
 
+_EPISODES = struct(meter_id=STRING, episode_start=TIMESTAMP, episode_end=TIMESTAMP, signal_count=LONG, gasp_count=LONG)
+
 
 def _gasps(job: StreamJob) -> DataFrame:
     return thin_copies(outage_gasps(job.source("meter_alerts")), "alert_id")
@@ -87,31 +89,45 @@ def outage_episodes_stream(
 ) -> DataFrame:
     """Group each meter's outage signals into episodes, which end after a pause longer than `gap`.
 
-    Messages must come in the order in which the bus received them; untimely ones are ignored. An episode
-    is appended to `outage_episodes` once no straggler can extend it. The result also has the episodes that
-    are still open, which are read from Spark's state.
+    Untimely signals are ignored. An episode is in `open_outage_episodes` until no straggler can extend it,
+    which any later message shows, and is then appended to `outage_episodes`. Returns both.
+    """
+    if gap <= timedelta(0):
+        raise ValueError("the gap must be positive")
+    job = OrderedJob(spark, data_dir, "outage_episodes", _EPISODES, stream)
+    times = ["meter_id", "event_time", "enqueued_time"]
+    readings = job.source("meter_readings").selectExpr(*times, "power_outage AS is_signal", "0L AS gasps", "reading_id")
+    alerts = job.source("meter_alerts").selectExpr(*times, f"message_type = '{OUTAGE_GASP}'", "1L", "alert_id")
+    messages = readings.withColumnRenamed("reading_id", "signal_id").union(alerts)
+    return job.run(messages, F.col("is_signal"), lambda step: _advance_episodes(step, gap))
+
+
+def _advance_episodes(step: Step, gap: timedelta) -> Outcome:
+    """Signals are merged within stretches of one `gap` first, so a meter's window is short however many it sends.
+
+    An open episode is carried as one row for its settled part, and its later signals as they are.
     """
-    job = StreamJob(spark, data_dir, "outage-episodes", stream)
-    files = FileSystem(spark, job.folder)
-    if not files.is_plain_uri(job.folder):
-        raise ValueError(f"Spark cannot read state under {job.folder!r}; choose a path without spaces or the like")
-    sources = reading_signals(job.source("meter_readings")), gasp_signals(job.source("meter_alerts"))
-    flagged, gasps = (watermarked(thin_copies(signals, "signal_id")) for signals in sources)
-    episodes = (
-        flagged.union(gasps)
-        .dropDuplicates(["is_gasp", "signal_id", "event_time"])
-        .groupBy("meter_id", F.session_window("event_time", interval_text(gap)))
-        .agg(
-            F.min("event_time").alias("episode_start"),
-            F.max("event_time").alias("episode_end"),
-            F.count("*").alias("signal_count"),
-            F.sum(F.col("is_gasp").cast("int")).alias("gasp_count"),
-        )
-        .drop("session_window")
+    extent = [
+        F.min("episode_start").alias("episode_start"),
+        F.max("episode_end").alias("episode_end"),
+        F.sum("signal_count").alias("signal_count"),
+        F.sum("gasp_count").alias("gasp_count"),
+    ]
+    arrived = step.arrived.selectExpr("meter_id", "event_time", "event_time", "1L", "gasps", "signal_id")
+    signals = step.keep(step.with_carried(arrived.toDF(*_EPISODES.names, "signal_id")).distinct())
+    is_past = F.col("episode_end") < step.frontier
+    in_order = Window.partitionBy("meter_id").orderBy("episode_start")
+    last_signal = F.max("episode_end").over(Window.partitionBy("meter_id", "episode"))
+    pieces = step.keep(
+        signals.groupBy("meter_id", bin_index("episode_start", gap).alias("stretch"), is_past.alias("is_past"))
+        .agg(*extent)
+        .withColumn("begins", F.col("episode_start") > shifted(F.lag("episode_end").over(in_order), gap))
+        .withColumn("episode", F.count_if("begins").over(in_order))
+        .withColumn("is_over", shifted(last_signal, gap) < step.frontier)
+    )
+    so_far = pieces.where("is_past AND NOT is_over").groupBy("meter_id", "episode").agg(*extent).drop("episode")
+    return Outcome(
+        pieces.groupBy("meter_id", "episode", "is_over").agg(*extent),
+        settled=F.col("is_over"),
+        carried=signals.where(~is_past).unionByName(so_far, allowMissingColumns=True),
     )
-    closed = job.append_to("outage_episodes", episodes)
-    if not files.exists(f"{job.checkpoint_folder}/state"):
-        return closed
-    # The state holds each aggregate's value so far under its function's name, so no function may occur twice.
-    state = spark.read.format("statestore").load(job.checkpoint_folder).select("value.*")
-    return closed.union(state.select("meter_id", "min", "max", "count", "sum"))

@@ -11,37 +11,54 @@ from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.bus import bus_readings
 from gridops.sources.schemas import READING_PAYLOAD
-from gridops.sources.sinks import SnapshotTable
+from gridops.sources.sinks import FoldedTable
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.lateness import CLOCK_TOLERANCE, arrival
 
 
-def latest_reading_upsert(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
-    """Keep the table `latest_readings` current: start it from the stored readings, then merge in the bus.
+def _candidates(readings: DataFrame, origin: str, id_column: str) -> DataFrame:
+    source = [F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id")]
+    return readings.select("meter_id", "event_time", *source, "enqueued_time", "source_system", *READING_PAYLOAD)
 
-    The greatest event time wins; on a tie the bus beats the store, and a later delivery an earlier one.
-    As that is a maximum, the order and repetition of batches do not matter. Returns the main columns.
-    """
-    job = StreamJob(spark, data_dir, "latest-readings", stream)
 
-    def candidates(readings: DataFrame, origin: str, id_column: str) -> DataFrame:
-        source = [F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id")]
-        return readings.select("meter_id", "event_time", *source, "enqueued_time", "source_system", *READING_PAYLOAD)
+def _latest(candidates: DataFrame) -> DataFrame:
+    return latest_per_key(candidates, "meter_id", ["event_time", F.col("origin") == "bus", "origin_id"])
 
-    stored = candidates(job.tables["meter_readings"], "stored", "reading_id")
-    table = SnapshotTable(spark, job.path("latest_readings"), stored.schema)
 
-    def publish(rows: DataFrame, version: int) -> None:
-        table.replace(latest_per_key(rows, "meter_id", ["event_time", F.col("origin") == "bus", "origin_id"]), version)
+class LatestReadings:
+    """The table `latest_readings` of a job's folder, filled from the stored readings if it is not there yet."""
 
-    if table.latest() is None:
-        publish(stored, 0)
-    job.each_batch(
-        candidates(bus_readings(job.bus()), "bus", "bus_offset"),
-        lambda batch, batch_id: publish(batch.union(table.read()), batch_id + 1),
-    )
+    def __init__(self, spark: SparkSession, data_dir: str, options: StreamOptions) -> None:
+        self._job = StreamJob(spark, data_dir, "latest-readings", options)
+        self.folder, stored = self._job.folder, _candidates(self._job.tables["meter_readings"], "stored", "reading_id")
+        self._table = FoldedTable(spark, self._job.path("latest_readings"), stored.schema)
+        if self._table.latest() is None:
+            self._table.merge(0, stored, _latest)
+
+    def merge_messages(self) -> None:
+        arriving = _candidates(bus_readings(self._job.bus()), "bus", "bus_offset")
+        self._job.each_batch(arriving, lambda batch, batch_id: self._table.merge(batch_id + 1, batch, _latest))
+
+    def read(self) -> DataFrame:
+        return _latest(self._table.parts())
+
+
+def read_latest_readings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each meter's latest reading with all its fields. The stream may be running."""
+    return _latest(FoldedTable(spark, f"{output_dir}/latest_readings").parts())
+
+
+def latest_reading_upsert(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
+    """Keep the table `latest_readings` current: start it from the stored readings, then merge in the bus.
+
+    The greatest event time wins; on a tie the bus beats the store, and a later delivery an earlier one.
+    As that is a maximum, the order and repetition of batches do not matter. A batch writes only its own
+    meters; read the table with `read_latest_readings`. Returns the main columns.
+    """
+    latest = LatestReadings(spark, data_dir, stream)
+    latest.merge_messages()
     shown = ["active_power_kw", "voltage_volts", "energy_net_kwh", "battery_voltage", "power_outage"]
-    return table.read().select("meter_id", "event_time", "origin", "origin_id", *shown)
+    return latest.read().select("meter_id", "event_time", "origin", "origin_id", *shown)
 
 
 def reading_enrichment_stream(

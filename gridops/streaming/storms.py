@@ -1,12 +1,16 @@
 """Turning the storm of each minute into outage records."""
 
+import math
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import minute_start
+from gridops.operators.skew import spread_join
 from gridops.plans.assets.hierarchy import meters_served, meters_with, transformer_and_feeder
-from gridops.plans.weather.impact import WORST_HIT, affected_assets, worst_first
-from gridops.plans.weather.zones import rain_zones, timed_frames
+from gridops.plans.weather.impact import affected_assets, worst_first
+from gridops.plans.weather.zones import WORST_HIT, rain_zones, timed_frames
 from gridops.session import cached
 from gridops.sources.schemas import DOUBLE, FRAME_CONTENT, LONG, STRING, TIMESTAMP, struct
 from gridops.sources.sinks import AppendTable
@@ -64,9 +68,11 @@ def storm_outages(frames: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _outage_meters(outages: DataFrame, tables: Tables) -> DataFrame:
+def _outage_meters(outages: DataFrame, tables: Tables, minutes: int) -> DataFrame:
+    """A component may be out in all of the `minutes`, so its meters are split by their number times that."""
     meters = meters_with(tables, "transformer_id", "feeder_id").select("meter_id", transformer_and_feeder())
-    affected = meters.select("meter_id", *_as_component()).join(outages, _COMPONENT)
+    below = meters.select("meter_id", *_as_component())
+    affected = spread_join(below, outages, _COMPONENT, "meter_id", partners=minutes)
     return affected.select("minute_start", "outage_id", "meter_id")
 
 
@@ -89,21 +95,27 @@ def storm_outage_stream(spark: SparkSession, data_dir: str, *, stream: StreamOpt
     """
     job = StreamJob(spark, data_dir, "storm-outages", stream)
     sinks = {name: AppendTable(spark, job.path(name), schema) for name, schema in _SCHEMAS.items()}
-    frame_log = sinks["storm_frames"]
+    frame_log, minute = sinks["storm_frames"], F.unix_seconds("minute_start")
+
+    def newest(batch_id: int) -> float:
+        return frame_log.note(batch_id)["newest"] if batch_id >= 0 else -math.inf
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        def append(name: str, rows: DataFrame) -> None:
-            sinks[name].append(batch_id, rows.withColumn("revision", F.lit(batch_id).cast("long")))
+        def append(name: str, rows: DataFrame, note: dict | None = None) -> None:
+            revised = rows.withColumn("revision", F.lit(batch_id).cast("long"))
+            sinks[name].append_with(batch_id, revised.write.parquet, note)
 
         with cached(_latest_of_each_minute(batch)) as arrived:
             touched = arrived.select("minute_start").distinct()
-            oldest = frame_log.read().join(touched, "minute_start").agg(F.min("revision")).first()[0]
-            involved = range(0) if oldest is None else range(oldest, batch_id)
+            minutes, first, last = touched.agg(F.count("*"), F.min(minute), F.max(minute)).first()
+            # Each batch notes the newest minute so far, so the search can stop at the first that is too old.
+            involved = takewhile(lambda number: minutes and newest(number) >= first, reversed(range(batch_id)))
             earlier = frame_log.read_batches(*involved).join(touched, "minute_start", "left_semi")
             append("storm_outages", storm_outages(earlier.drop("revision").unionByName(arrived), job.tables))
-            append("storm_outage_meters", _outage_meters(sinks["storm_outages"].read_batches(batch_id), job.tables))
+            outages = sinks["storm_outages"].read_batches(batch_id)
+            append("storm_outage_meters", _outage_meters(outages, job.tables, minutes))
             # The frames go last, as they are what makes a revision current.
-            append("storm_frames", arrived)
+            append("storm_frames", arrived, {"newest": max(newest(batch_id - 1), last if minutes else -math.inf)})
 
     frames = timed_frames(job.source("weather_frames"))
     job.each_batch(frames.select(minute_start("frame_time"), "*"), revise)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Jobs never read the wall clock, so that a run can be repeated: "now" is an argument, and this its default.
 DEFAULT_NOW = datetime(2024, 6, 1, 1, 0, tzinfo=UTC)
+# The default of the jobs that take in the bus as well, which runs ahead of the stored tables.
+DEFAULT_LIVE_NOW = DEFAULT_NOW + timedelta(minutes=10)
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from gridops import jobs
+from gridops.plans.meters.exploration import MeterChoice
+from gridops.timeframe import DAY, SeriesWindow
 from tests.support import alert, at, frame, reading, rows_of, square, truck_event, tuples_of, zone
 
 
@@ -96,3 +98,147 @@ def test_power_is_back_only_with_a_strictly_later_reading_that_says_so(spark, da
     )
     assert tuples_of(jobs.outage_restoration(spark, str(data)), "outage_id", "minutes_out") == [("O1", 6), ("O2", 5)]
     assert tuples_of(jobs.feeder_reliability(spark, str(data))) == [(None, 2, 1, 0.5, 3.0, 6.0)]
+
+
+@pytest.fixture
+def grid(data):
+    """Meters A and B on transformer T1 and C on T2, all on one feeder; D on a transformer that is not known."""
+    return data.add(
+        substations=[{"substation_id": "S", "capacity_mva": 0}],
+        feeders=[{"feeder_id": "F", "substation_id": "S", "max_load_kw": 8}],
+        transformers=[{"transformer_id": name, "feeder_id": "F", "kva_rating": 10} for name in ("T1", "T2")],
+        meters=[
+            {"meter_id": name, "transformer_id": transformer, "city": f"{name}ville"}
+            for name, transformer in zip("ABCD", ("T1", "T1", "T2", "T9"))
+        ],
+    )
+
+
+def test_outages_count_without_a_gasp_or_an_outage_id_and_overlaps_count_once(spark, grid):
+    grid.add(
+        meter_alerts=[alert("B", at(-20)), alert("C", at(-16), outage_id="one"), alert("C", at(-12), outage_id="two")],
+        meter_readings=[
+            *(reading("A", at(minute), power_outage=True) for minute in (-40, -30)),
+            *(reading(name, at(-10), power_outage=False) for name in "ABC"),
+        ],
+    )
+    meters_out = dict(tuples_of(jobs.outage_timeline(spark, str(grid)), "bin_start", "meters_out"))
+    assert meters_out == {at(minute): 1 + (minute >= -20) + (minute >= -16) for minute in range(-40, -10)}
+    reliability = jobs.feeder_reliability(spark, str(grid)).where("feeder_id = 'F'")
+    assert tuples_of(reliability, "saifi", "saidi_minutes") == [(1.0, pytest.approx((30 + 10 + 6) / 3))]
+
+
+def test_peak_loading_averages_a_meter_before_it_sums_an_asset(spark, grid):
+    loads = [("A", at(-2), 4.0), ("A", at(-2, 30), 8.0), ("B", at(-2), 6.0), ("A", at(-1), 10.0), ("D", at(-1), 99.0)]
+    grid.add(meter_readings=[reading(m, t, apparent_power_kva=kva, active_power_kw=kva / 2) for m, t, kva in loads])
+    assert tuples_of(jobs.asset_peak_loading(spark, str(grid))) == [
+        ("feeder", "F", 8, 6, 5.5, 0.75, 0),
+        ("substation", "S", 0, 12, 11, None, 2),
+        ("transformer", "T1", 10, 12, 11, 1.2, 1),
+    ]
+
+
+def test_outage_is_traced_to_the_lowest_asset_above_all_of_its_registered_meters(spark, grid):
+    gasps = {"one": ("A", "stranger"), "two": ("A", "C"), "three": ("C", "D")}
+    alerts = [alert(meter, at(), outage_id=outage) for outage, meters in gasps.items() for meter in meters]
+    grid.add(meter_alerts=alerts * 2, outage_events=[{"outage_id": "quiet", "start_time": at()}])
+    traced = jobs.outage_gasp_correlation(spark, str(grid))
+    assert tuples_of(traced, "outage_id", "gasp_count", "component_id", "served_meters") == [
+        ("one", 2, "T1", 2),
+        ("quiet", 0, None, None),
+        ("three", 2, None, None),
+        ("two", 2, "F", 3),
+    ]
+
+
+def test_truck_is_in_rain_until_a_newer_frame_or_for_five_minutes(spark, data):
+    overlapping = [zone(square(0, 0, 0.1), rate=2.0), zone(square(0, 0, 0.2), rate=5.0)]
+    times = (at(-30, -1), at(-30), at(-25), at(-25, 1), at(-10), at(-9))
+    data.add(
+        weather_frames=[frame(at(-30), overlapping), frame(at(-10), overlapping[:1]), frame(at(-9), [])],
+        vehicle_telemetry=[truck_event("V", time, lat="0", lon=" 0 ") for time in times],
+    )
+    assert tuples_of(jobs.vehicle_storm_exposure(spark, str(data))) == [("V", "heavy", 3, at(-30), at(-10), 5.0)]
+
+
+def test_deviation_is_measured_to_the_nearest_point_of_any_segment(spark, data):
+    route = {"route_id": "7", "points": [[0, 0], [0, 10], [10, 10]]}
+    places = [("0", "5"), ("1", "5"), ("-3", "-4"), ("999.0", "0")]
+    data.add(
+        route_files=[{"file_name": "a.json", "file_text": json.dumps([route])}],
+        vehicle_telemetry=[truck_event("Truck7", at(), lat=lat, lon=lon) for lat, lon in places],
+    )
+    assert tuples_of(jobs.route_deviation(spark, str(data))) == [("Truck7", "7", 3, 2.0, 5.0, 2)]
+
+
+def test_rollup_tells_a_subtotal_from_a_broken_link(spark, grid):
+    energies = [("A", 1.0), ("A", 2.0), ("D", 4.0), ("stranger", 8.0)]
+    grid.add(meter_readings=[reading(meter, at(), energy_net_kwh=energy) for meter, energy in energies])
+    top = jobs.hierarchy_rollup(spark, str(grid)).where("depth <= 1")
+    assert tuples_of(top, "depth", "substation_id", "meter_count", "reporting_meters", "energy_net_kwh") == [
+        (0, None, 4, 2, 7.0),
+        (1, None, 1, 1, 4.0),
+        (1, "S", 3, 1, 3.0),
+    ]
+
+
+def test_ledger_settles_resends_fills_holes_and_accounts_for_every_reading(spark, grid, output_dir):
+    def hourly(meter, minute, energy, interval=60.0, **fields):
+        return reading(meter, at(minute), energy_net_kwh=energy, interval_minutes=interval, **fields)
+
+    def ledger():
+        hours = jobs.hourly_energy_ledger(spark, str(grid), output_dir=output_dir)
+        return [row[1:] for row in tuples_of(hours, "hour_start", "energy_kwh", "quality")]
+
+    ahead = hourly("A", 11, 1.0, enqueued_time=at())
+    bad = [hourly("X", 0, 1.0), hourly("A", 0, None), hourly("A", 0, 1.0, 0.0), ahead]
+    grid.add(meter_readings=[hourly("A", -120, 9.0), hourly("A", -120, 2.0), hourly("A", 0, 3.0, 30.0), *bad])
+    assert ledger() == [(2.0, "measured"), (4.0, "estimated"), (6.0, "scaled")]
+    grid.add(meter_readings=[hourly("A", -60, 5.0, enqueued_time=at(30))])
+    assert ledger() == [(2.0, "measured"), (5.0, "measured"), (6.0, "scaled")]
+    assert tuples_of(spark.read.parquet(f"{output_dir}/energy_ledger/totals")) == [(3, 1, 4)]
+    reasons = tuples_of(spark.read.parquet(f"{output_dir}/energy_ledger/rejected_readings"), "reject_reason")
+    assert reasons == [("no_energy",), ("no_interval",), ("unregistered_meter",), ("wrong_clock",)]
+
+
+def test_response_is_the_first_truck_that_comes_near_after_the_loss(spark, grid):
+    visits = [("early", -1, "0"), ("far", 1, "0.0091"), ("Y", 3, "0.0089"), ("X", 3, "0"), ("late", 121, "0")]
+    grid.add(
+        meter_alerts=[alert("A", at(), outage_id="O"), alert("B", at(2), outage_id="O")],
+        vehicle_telemetry=[truck_event(truck, at(minute), lat=lat, lon="0") for truck, minute, lat in visits],
+    )
+    assert tuples_of(jobs.crew_response_times(spark, str(grid))) == [("O", "T1", 2, at(), 2, "X", at(3), 3.0)]
+    closest = jobs.closest_vehicle_per_transformer(spark, str(grid), transformers="T2")
+    assert tuples_of(closest, "transformer_id", "vehicle_id") == [("T2", "X")]
+
+
+def test_choice_of_meters_filters_report_trend_and_map_alike(spark, grid):
+    grid.add(meter_readings=[reading(meter, at(), energy_net_kwh=2.0**n) for n, meter in enumerate("ABCD")])
+    chosen = {"meters": MeterChoice(substation_ids="S", hidden_cities="Aville")}
+    report = jobs.exploration_report_refresh(spark, str(grid), metrics="energy_net_kwh", **chosen)
+    assert tuples_of(report, "meter_count", "energy_net_kwh", "avg_energy_net_kwh") == [(2, 6.0, 3.0)] * 3
+    assert tuples_of(jobs.energy_map_points(spark, str(grid), **chosen), "energy_net_kwh") == [(6.0,)]
+    trend = jobs.metric_trend_by_minute(spark, str(grid), metrics="energy_net_kwh", **chosen)
+    assert tuples_of(trend, "avg_value") == [(3.0,)]
+
+
+def test_long_range_widens_a_report_step_but_not_a_fixed_one(spark, grid):
+    powers = {"A": (1.0, 3.0), "C": (2.0, 6.0)}
+    grid.add(
+        meter_readings=[
+            reading(meter, at(minute), active_power_kw=power)
+            for meter in powers
+            for minute, power in zip((-2000, -1), powers[meter])
+        ]
+    )
+    a, c = (f"{meter}-active_power_kw" for meter in powers)
+    request = {"tags": [a, c], "window": SeriesWindow("30days", "1min", max_bins=100)}
+    report = jobs.tag_comparison_report(spark, str(grid), **request)
+    assert tuples_of(report, "tag", "tag1", "step_seconds", "correlation_coefficient", "avg_value") == [
+        (a, a, 43200, 1.0, 1.0),
+        (a, c, 43200, pytest.approx(1), None),
+        (c, c, 43200, 1.0, 2.0),
+    ]
+    assert tuples_of(jobs.tag_series_stats(spark, str(grid), **request), "bin_count") == [(4,), (4,)]
+    assert jobs.tag_correlation(spark, str(grid), **request).count() == 3
+    assert tuples_of(jobs.load_period_detection(spark, str(grid), span=2 * DAY), "bin_count") == [(2000,), (2000,)]

@@ -35,10 +35,13 @@ def test_iso_times_are_utc_unless_they_say_otherwise(apply):
         "2024-06-01T01:00:00.250000Z": at(seconds=0.25),
         "2024-05-31T19:00:00-06:00": at(),
         "2024-06-01T06:30:00+0530": at(),
+        "20240601T010203Z": at(2, 3),
+        "20240601T0300+02": at(),
+        "2024-06-01T01:02:03,5Z": at(2, 3.5),
         **dict.fromkeys(["", "now", "2024", "01:00:00", None]),
         **dict.fromkeys(["2024-02-30T00:00:00", "2024-06-01T25:00:00", "2024-6-1T1:0:0"]),
     }
-    assert apply(timestamps.parse_iso_time, expected) == expected
+    assert apply(lambda _: F.expr(timestamps.parse_iso_time("value")), expected) == expected
 
 
 def test_bins_count_from_a_monday_in_both_directions(apply):
@@ -58,12 +61,12 @@ def test_minutes_are_counted_as_boundaries(apply):
 def test_only_finite_decimal_text_is_a_number(apply):
     expected = {" 1.5\t": 1.5, "-.5": -0.5, "+7.": 7.0, "1e-05": 1e-5}
     expected |= dict.fromkeys(["", "NaN", "-Infinity", "1e999", "1d", "0x1p3", "1,5", "١", ".", None])
-    assert apply(lenient_double, expected) == expected
+    assert apply(lambda _: F.expr(lenient_double("value")), expected) == expected
 
 
 def test_only_whole_text_that_fits_is_an_int(apply):
     expected = {" +3 ": 3, "-007": -7, "3.0": None, "2147483648": None, "": None}
-    assert apply(lenient_int, expected) == expected
+    assert apply(lambda _: F.expr(lenient_int("value")), expected) == expected
 
 
 def test_only_one_complete_object_is_parsed(apply):

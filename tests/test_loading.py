@@ -12,7 +12,6 @@ from gridops import jobs
 from gridops.plans.assets.loading import SchemaViolation
 from gridops.plans.catalog import register_named_queries, register_views
 from gridops.plans.maps import service_map
-from gridops.sources.sinks import SnapshotTable
 from tests.support import assert_same_rows, at, reading, tuples_of
 
 
@@ -54,13 +53,13 @@ def test_failed_context_refresh_leaves_the_previous_table(spark, data, output_di
     (data.path / "meters.parquet" / "broken.parquet").write_text("made up for the test; not Parquet")
     with pytest.raises(Exception, match="broken.parquet"):
         jobs.meter_context_refresh(spark, str(data), output_dir=output_dir)
-    assert tuples_of(SnapshotTable(spark, f"{output_dir}/meter_context").read(), "mtr_meter_id") == [("M",)]
+    assert tuples_of(spark.read.parquet(f"{output_dir}/meter_context"), "mtr_meter_id") == [("M",)]
 
 
 def test_tag_metadata_table_includes_unregistered_meters(spark, data, output_dir):
     data.add(meter_readings=[reading("stranger", at(), power_factor=0.0)])
     assert jobs.tagged_assets(spark, str(data), output_dir=output_dir).count() == 0
-    written = SnapshotTable(spark, f"{output_dir}/tag_metadata").read()
+    written = spark.read.parquet(f"{output_dir}/tag_metadata")
     assert tuples_of(written) == [("stranger-power_factor", "stranger", "power_factor")]
 
 
@@ -82,7 +81,7 @@ def test_folder_of_files_loads_like_the_table(
 
     loaded = getattr(jobs, job)(spark, str(awkward_data), files_dir=str(folder), output_dir=output_dir)
     assert_same_rows(loaded, awkward_data.specified(job))
-    listed = SnapshotTable(spark, f"{output_dir}/{rejected_table}").read()
+    listed = spark.read.parquet(f"{output_dir}/{rejected_table}")
     assert [name for (name,) in tuples_of(listed)] == [*rejected, "z + é.json"]
 
 
@@ -91,21 +90,21 @@ def test_dense_routes_are_saved_as_json_and_replaced_on_a_rerun(spark, data, out
     data.add(route_files=[{"file_name": "a.json", "file_text": json.dumps(routes)}])
     jobs.route_densify(spark, str(data), max_degrees=0.1, output_dir=output_dir)
     assert jobs.route_densify(spark, str(data), max_degrees=0.5, output_dir=output_dir).count() == 4
-    assert json_lines(f"{output_dir}/dense_routes/version=2") == [
+    assert json_lines(f"{output_dir}/dense_routes") == [
         routes[0] | {"points": [[0, 0], [0, 0], [0, 0.5], [0, 1]], "total_points": 4}
     ]
 
 
 def test_map_layers_are_valid_geojson_and_refresh_at_their_own_pace(spark, awkward_data, output_dir, monkeypatch):
     monkeypatch.setattr(service_map, "ticks", lambda interval, duration: [timedelta(0)] * 2)
-    summary = jobs.service_map_refresh(spark, str(awkward_data), output_dir=output_dir)
+    summary = jobs.service_map_refresh(spark, str(awkward_data), repeat_for=timedelta(1), output_dir=output_dir)
     assert_same_rows(summary, awkward_data.specified("service_map_refresh"))
 
     refreshes = {"healthy": 1, "outage": 1, "vehicles": 2, "tracks": 2, "weather": 2, "lines": 1}
-    for layer, version in refreshes.items():
-        assert SnapshotTable(spark, f"{output_dir}/{layer}").latest() == version
-        features = json_lines(f"{output_dir}/{layer}/version={version}")
-        assert features
+    for layer, feature_count in tuples_of(summary, "layer", "feature_count"):
+        assert len(list(Path(output_dir).glob(f"_replaced/{layer}/at=*"))) == refreshes[layer] - 1
+        features = json_lines(f"{output_dir}/{layer}")
+        assert len(features) == spark.read.text(f"{output_dir}/{layer}").count() == feature_count > 0
         for feature in features:
             geometry = feature["geometry"]
             assert (feature["type"], geometry["type"]) == ("Feature", service_map.LAYER_GEOMETRY[layer])

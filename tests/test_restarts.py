@@ -22,6 +22,8 @@ STREAMS = {
     "message_dedup_stream": (["bus_messages"], True),
     "cycle_counters_stream": (["meter_readings", "meter_alerts"], False),
     "meter_dashboard_refresh": (["bus_messages"], False),
+    "feeder_balance_refresh": (["bus_messages"], False),
+    "telemetry_store_ingest": (["bus_messages"], False),
     "meter_stream_ingest": (["bus_messages"], False),
     "vehicle_stream_ingest": (["bus_messages"], False),
     "weather_stream_ingest": (["bus_messages"], False),
@@ -55,7 +57,7 @@ def outcomes(spark, request, tmp_path_factory):
         static = {table: rows for table, rows in tables.items() if table not in streamed}
         data = DataFolder.empty(root / name / "data").add(**static)
         resume = {"stream": StreamOptions(str(output_dir))}
-        if name == "meter_dashboard_refresh":
+        if name.endswith("_refresh"):
             resume = {"output_dir": str(output_dir)}
         for number, wave in enumerate(waves):
             result = getattr(jobs, name)(session, str(data.add(**wave)), **resume)
@@ -72,3 +74,24 @@ def test_result_survives_stops_and_a_replayed_batch(outcomes, name):
     result, expected = outcomes[name].result()
     assert expected
     assert_same_rows(result, expected)
+
+
+@pytest.fixture(scope="module")
+def backlog_outcomes(spark, request, tmp_path_factory):
+    tables, data = awkward_tables(seed=3), DataFolder(tmp_path_factory.mktemp("backlog"))
+    for rows in tables.values():
+        random.Random(3).shuffle(rows)
+    for part in range(2):
+        data.add(**{name: rows[part::2] for name, rows in tables.items()})
+
+    def run(session, name):
+        result = getattr(jobs, name)(session, str(data), stream=StreamOptions(files_per_batch=1))
+        return rows_of(result), data.specified(name)
+
+    cases = selected_cases(request, test_backlog_in_unordered_files_loses_nothing_in_bounded_batches)
+    return run_together(spark, run, [case["name"] for case in cases])
+
+
+@pytest.mark.parametrize("name", [name for name, (_, ordered) in STREAMS.items() if ordered])
+def test_backlog_in_unordered_files_loses_nothing_in_bounded_batches(backlog_outcomes, name):
+    assert_same_rows(*backlog_outcomes[name].result())

@@ -10,9 +10,10 @@ from gridops import jobs
 from gridops.functions.timestamps import utc_clock
 from gridops.operators import correlation, skew
 from gridops.operators.ordering import with_rank
+from gridops.plans.catalog import register_named_queries
 from gridops.session import shared_folder
 from gridops.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, run_together, selected_cases, tuples_of
+from tests.support import DataFolder, assert_same_rows, rows_of, run_together, selected_cases, tuples_of
 
 JOBS_THAT_SPLIT_HOT_KEYS = [
     "thd_sustained_alert_stream",
@@ -94,8 +95,11 @@ def test_table_partitioned_by_day_gives_the_same_results_from_fewer_files(spark,
     by_day.write.partitionBy("event_date").parquet(f"{tmp_path}/meter_readings.parquet")
     for name in ("load_period_detection", "meter_latest_reading", "late_reading_split"):
         assert_same_rows(getattr(jobs, name)(spark, str(tmp_path)), awkward_data.specified(name))
-    plan = plan_of(jobs.meter_summary(spark, str(tmp_path)), capsys)
-    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-06-01", plan)
+    session = spark.newSession()
+    register_named_queries(session, str(DataFolder(tmp_path).add(meters=[], vehicle_telemetry=[])))
+    steps = jobs.series_window_steps(spark, str(tmp_path), periods="1hour")
+    for last_hour in (jobs.meter_summary(spark, str(tmp_path)), steps, session.sql("SELECT * FROM recent_meters(60)")):
+        assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-06-01", plan_of(last_hour, capsys))
 
 
 def test_latest_row_is_chosen_before_the_shuffle(spark, sample_data, capsys):

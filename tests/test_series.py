@@ -150,7 +150,8 @@ def test_named_tags_are_correlated_across_meters(spark, data):
         ("meter_series_chart", {"split_by": "feeder"}),
         ("vehicle_series_report", {"metric1": "journey_id"}),
         ("metric_trend_by_minute", {"metrics": ["voltage_volts", "reading_id"]}),
-        ("tag_series_stats", {"span": timedelta(days=365)}),
+        ("tag_series_stats", {"step": timedelta(0)}),
+        ("exploration_report_refresh", {"metrics": "reading_id"}),
     ],
 )
 def test_unknown_options_are_refused(spark, empty_data, job, options):

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridops.sources.schemas import LONG, struct
-from gridops.sources.sinks import AppendTable, SettlingTable, SnapshotTable, register_external_table
+from gridops.sources.sinks import AppendTable, FoldedTable, ReplacedTable, SnapshotTable, register_external_table
 from tests.support import rows_of
 
 SCHEMA = struct(id=LONG)
@@ -59,13 +59,30 @@ def test_table_that_was_never_written_is_reported(spark, output_dir):
         SnapshotTable(spark, output_dir).read()
 
 
-def test_settling_table_keeps_final_rows_and_replaces_open_ones(spark, numbers, output_dir):
-    table = SettlingTable(spark, output_dir, SCHEMA, retention=timedelta(0))
-    for batch_id in range(3):
-        table.update(batch_id, numbers(10 * batch_id, 10 * batch_id + 2), final=F.col("id") % 10 == 0)
-    assert (ids(table.read()), ids(table.open_rows(1))) == ([0, 10, 20, 21], [11])
-    table.update(3, numbers(0, 0), final=F.lit(False))
-    assert ids(table.read()) == [0, 10, 20]
+def test_folded_table_reads_a_bounded_number_of_parts(spark, numbers, output_dir, monkeypatch):
+    monkeypatch.setattr(FoldedTable, "BATCHES_PER_BASE", 2)
+    table = FoldedTable(spark, output_dir, SCHEMA, retention=timedelta(0))
+    for batch_id, value in [(0, 9), (1, 1), (2, 2), (2, 2), (3, 3), (4, 4), (5, 5)]:
+        table.merge(batch_id, numbers(0, value + 1), lambda rows: rows.agg(F.max("id").alias("id")))
+    assert ids(table.parts()) == [5, 9]
+    assert sorted(path.name for path in Path(output_dir).iterdir()) == [f"batch={number}" for number in range(2, 6)]
+
+
+def test_replaced_table_shows_only_the_last_run_and_removes_only_its_own_writes(spark, numbers, tmp_path):
+    ReplacedTable(spark, f"{tmp_path}/table").replace(numbers(0, 1))
+    later_run = ReplacedTable(spark, f"{tmp_path}/table", retention=timedelta(0))
+    for start in (1, 2):
+        later_run.replace(numbers(start, start + 1))
+    with pytest.raises(PySparkException):
+        later_run.replace(numbers(0, 5).selectExpr("if(id < 4, id, raise_error('no')) AS id"))
+    assert ids(spark.read.parquet(f"{tmp_path}/table")) == [2]
+    assert ids(spark.read.parquet(f"{tmp_path}/_replaced/table")) == [0]
+
+
+def test_replaced_table_outlives_a_writer_that_died_between_its_renames(spark, numbers, tmp_path):
+    ReplacedTable(spark, f"{tmp_path}/table").replace(numbers(0, 1))
+    (tmp_path / "table").rename(tmp_path / "_replaced/table/at=1")
+    assert ids(ReplacedTable(spark, f"{tmp_path}/table").read()) == [0]
 
 
 def test_managed_table_is_never_replaced_by_an_external_one(spark, numbers, output_dir):

@@ -6,6 +6,7 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gridops import jobs
 from gridops.streaming.dashboard import read_tile
@@ -27,6 +28,7 @@ def distortion(minute, percent, arrives=None):
 def test_meter_ingest_fills_typed_tables_and_reports_each_batch(spark, data, output_dir):
     # The cut-off body is made up for the test.
     good = [meter_message("last_gasp", signal_strength_dbm=-80, retry_attempts=3), meter_message("interval_reading")]
+    good.append(meter_message("battery_warning", signal_strength_dbm=-80.7))
     data.add(bus_messages=[*good, bus_message("meter", '{"telemetry": {'), bus_message("vehicle", "{}")])
     jobs.meter_stream_ingest(spark, str(data), stream=StreamOptions(output_dir))
 
@@ -34,22 +36,27 @@ def test_meter_ingest_fills_typed_tables_and_reports_each_batch(spark, data, out
     assert tuples_of(gasps, "signal_strength_dbm", "retry_attempts", "enqueued_time") == [(-80, 3, at())]
     assert dict(gasps.dtypes)["signal_strength_dbm"] == "int"
     assert gasps.first().processed_time is not None
+    assert tuples_of(spark.read.parquet(f"{output_dir}/battery_warning"), "signal_strength_dbm") == [(None,)]
     quarantine = spark.read.parquet(f"{output_dir}/meter_quarantine")
     assert tuples_of(quarantine, "body", "reject_reason") == [('{"telemetry": {', "bad_json")]
     assert tuples_of(spark.read.parquet(f"{output_dir}/meter_batches"), "batch", "total", "accepted", "rejected") == [
-        (0, 3, 2, 1)
+        (0, 4, 3, 1)
     ]
 
 
-def test_sustained_alert_is_corrected_by_a_straggler_and_then_fires_only_once(spark, data, output_dir):
-    def alerts_after(*readings):
+def test_sustained_alert_is_appended_once_and_only_when_no_straggler_can_undo_it(spark, data, output_dir):
+    def settled_and_open_after(*readings):
         data.add(meter_readings=list(readings))
-        return tuples_of(jobs.thd_sustained_alert_stream(spark, str(data), stream=StreamOptions(output_dir)))
+        returned = tuples_of(jobs.thd_sustained_alert_stream(spark, str(data), stream=StreamOptions(output_dir)))
+        tables = [tuples_of(spark.read.parquet(f"{output_dir}/{state}sustained_alerts")) for state in ("", "open_")]
+        assert returned == tables[0] + tables[1]
+        return tables
 
-    assert alerts_after(distortion(0, 8.0), distortion(6, 8.5), distortion(10, 9.0)) == [("M", at(0), at(10), 9.0)]
-    assert alerts_after(distortion(3, 7.5, arrives=12), reading("other", at(50), thd_current_percent=1.0)) == []
-    assert alerts_after(distortion(60, 9.5), distortion(90, 11.0)) == [("M", at(6), at(60), 9.5)]
-    assert alerts_after(distortion(200, 12.0)) == [("M", at(6), at(60), 9.5)]
+    undone, lasting = ("M", at(0), at(10), 9.0), ("M", at(6), at(60), 9.5)
+    assert settled_and_open_after(distortion(0, 8.0), distortion(6, 8.5), distortion(10, 9.0)) == [[], [undone]]
+    assert settled_and_open_after(distortion(3, 7.5, arrives=12), reading("other", at(50))) == [[], []]
+    assert settled_and_open_after(distortion(60, 9.5), distortion(90, 11.0)) == [[lasting], []]
+    assert settled_and_open_after(distortion(200, 12.0)) == [[lasting], []]
 
 
 def test_sustained_alert_takes_another_metric_threshold_and_duration(spark, data):
@@ -71,16 +78,39 @@ def test_silence_is_recorded_before_the_meter_resumes_and_completed_after(spark,
     assert silences(at()) == [("M", at(-17), at(-14), at(-1))]
 
 
-def test_reading_that_breaks_the_order_of_arrival_is_reported_and_changes_nothing(spark, data, output_dir, caplog):
-    def silences_after(*minutes):
+def test_resuming_with_a_later_now_finds_no_silence_where_a_fresh_run_finds_none(spark, data, output_dir):
+    data.add(meter_readings=[reading("M", at(minute)) for minute in range(-5, 11)])
+    for now in (at(), at(10)):
+        assert jobs.unresponsive_meter_stream(spark, str(data), now=now, stream=StreamOptions(output_dir)).isEmpty()
+
+
+def test_file_that_lands_too_late_is_waited_for_refused_or_set_aside_but_never_lost(spark, data, output_dir):
+    def silences_after(*minutes, **options):
         data.add(meter_readings=[reading("M", at(minute)) for minute in minutes])
-        return tuples_of(jobs.unresponsive_meter_stream(spark, str(data), stream=StreamOptions(output_dir)))
+        stream = StreamOptions(output_dir, max_disorder=timedelta(minutes=30), **options)
+        return tuples_of(jobs.unresponsive_meter_stream(spark, str(data), stream=stream), "last_seen")
+
+    assert silences_after(-90, -1) == [(at(-90),)]
+    assert silences_after(-30) == [(at(-90),), (at(-30),)]
+    with pytest.raises(StreamingQueryException, match="1 new messages belong to a time"):
+        silences_after(-70)
+    assert silences_after(set_aside_disorder=True) == [(at(-90),), (at(-30),)]
+    assert tuples_of(spark.read.parquet(f"{output_dir}/set_aside_silences"), "event_time") == [(at(-70),)]
+
 
-    assert silences_after(-90, -60, -1) == silences_after(-70)
-    assert "ignoring 1 rows" in caplog.text
+def test_dedup_refuses_a_delivery_from_before_the_one_that_it_let_through(spark, data, output_dir):
+    def firsts_after(enqueued_time):
+        data.add(bus_messages=[bus_message("meter", '{"messageId": "m"}', enqueued_time)])
+        return tuples_of(jobs.message_dedup_stream(spark, str(data), stream=StreamOptions(output_dir)), "enqueued_time")
 
+    assert firsts_after(at(5)) == [(at(5),)]
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        firsts_after(at(4))
+
+
+def test_straggler_joins_two_outage_episodes_and_a_healthy_reading_closes_them(spark, data, tmp_path):
+    output_dir = str(tmp_path / "my output")
 
-def test_straggler_joins_two_outage_episodes(spark, data, output_dir):
     def episodes():
         return tuples_of(jobs.outage_episodes_stream(spark, str(data), stream=StreamOptions(output_dir)))
 
@@ -88,11 +118,9 @@ def test_straggler_joins_two_outage_episodes(spark, data, output_dir):
     assert len(episodes()) == 2
     data.add(meter_readings=[reading("M", at(2), power_outage=True, enqueued_time=at(9))])
     assert episodes() == [("M", at(0), at(4), 3, 2)]
-
-
-def test_episodes_refuse_a_folder_whose_state_spark_could_not_read_back(spark, empty_data, tmp_path):
-    with pytest.raises(ValueError, match="without spaces"):
-        jobs.outage_episodes_stream(spark, str(empty_data), stream=StreamOptions(str(tmp_path / "my output")))
+    assert spark.read.parquet(f"{output_dir}/outage_episodes").isEmpty()
+    data.add(meter_readings=[reading("M", at(17), power_outage=False)])
+    assert episodes() == tuples_of(spark.read.parquet(f"{output_dir}/outage_episodes")) == [("M", at(0), at(4), 3, 2)]
 
 
 def test_joins_with_a_lateness_bound_forget_old_rows(spark, data, output_dir):
