@@ -6,17 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridops.functions.common import let
+from gridops.functions.common import let, record
 from gridops.llm.spans import regex_matches
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of `pattern` that are `valid` are of this `kind`."""
+    """Matches of `pattern` that are `valid` are of this `kind`.
+
+    A number that stands next to another runs into it and fails, so such a match is searched for a valid `part`.
+    """
 
     kind: str
     pattern: str
     valid: Callable[[Column], Column]
+    part: str | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -45,25 +49,45 @@ RULES = (
         lambda value: F.lit(True),
     ),
     Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_byte_parts),
-    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", lambda value: let(_digits(value), _passes_luhn)),
-    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
+    Rule(
+        "card",
+        r"[0-9](?:[\x20-]?[0-9])++",
+        lambda value: let(_digits(value), _passes_luhn),
+        part=r"(?<![0-9-])(?:[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9-])",
+    ),
+    Rule(
+        "phone",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+        lambda value: F.length(_digits(value)).between(10, 15),
+        part=r"\+(?:[0-9][\x20().-]{0,2}){9,14}?[0-9](?=\.?\x20)",
+    ),
 )
 
 
-def span(kind: Column, start: Column, end: Column, precedence: int) -> Column:
-    """A stretch of personal data. Spans sort by start, then by the order of `RULES`, with learned ones last."""
-    return F.struct(start.alias("start"), F.lit(precedence).alias("precedence"), end.alias("end"), kind.alias("kind"))
+def span(kind: Column, start: Column, end: Column, found_by: str) -> Column:
+    """A stretch of personal data. Spans sort by start, then by their kind's place in `RULES`, with other kinds last."""
+    place = F.nullifzero(F.array_position(F.lit([rule.kind for rule in RULES]), kind))
+    return record(start=start, place=F.coalesce(place, F.lit(len(RULES) + 1)), end=end, kind=kind, by=F.lit(found_by))
 
 
 def rule_spans(text: Column) -> Column:
-    """The leftmost matches of each rule that do not overlap each other, less those that are not valid."""
+    """Of each rule's leftmost matches that do not overlap, the valid ones and the valid parts of the others."""
+
+    def spans_of(rule: Rule) -> Column:
+        def within(match: Column) -> Column:
+            def of_part(part: Column) -> Column:
+                return span(kind, start + part["start"], start + part["end"], "part")
+
+            kind, start = F.lit(rule.kind), match["start"]
+            whole = F.when(rule.valid(match["value"]), F.array(span(kind, start, match["end"], "rule")))
+            if rule.part is None:
+                return whole.otherwise(F.array())
+            parts = F.filter(regex_matches(match["value"], rule.part), lambda part: rule.valid(part["value"]))
+            return whole.otherwise(F.transform(parts, of_part))
 
-    def spans_of(precedence: int, rule: Rule) -> Column:
-        valid = F.filter(regex_matches(text, rule.pattern), lambda match: rule.valid(match["value"]))
-        return F.transform(valid, lambda match: span(F.lit(rule.kind), match["start"], match["end"], precedence))
+        return F.flatten(F.transform(regex_matches(text, rule.pattern), within))
 
-    every_kind = F.concat(*(spans_of(precedence, rule) for precedence, rule in enumerate(RULES)))
-    return F.when(text.rlike("[0-9@]"), every_kind).otherwise(F.array())
+    return F.when(text.rlike("[0-9@]"), F.concat(*map(spans_of, RULES))).otherwise(F.array())
 
 
 def rule_kind(value: Column) -> Column:

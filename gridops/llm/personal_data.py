@@ -10,8 +10,9 @@ and Gravano, 2000).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridops.functions.common import record
 from gridops.llm.batches import columns_except, text_key
-from gridops.llm.identifier_rules import RULES, rule_kind, rule_spans, span
+from gridops.llm.identifier_rules import rule_kind, rule_spans, span
 from gridops.llm.spans import regex_matches, replace_spans
 from gridops.operators.skew import lookup
 from gridops.session import checkpoint
@@ -32,12 +33,12 @@ _Z = 1.96
 def with_personal_data(
     docs: DataFrame, *, seeds: DataFrame | None = None, iterations: int = 4, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Add `spans`, the personal data in each whole `text`: `kind`, `start`, `end` and whether it is `learned`.
+    """Add `spans`, the personal data in each whole `text`: `kind`, `start`, `end` and what it was `found_by`.
 
-    Places count code points, and the end is exclusive. Spans are sorted by start, then by the order of the
-    rules, with learned ones last; those of different kinds may overlap. Null and empty texts have none.
-    Copies of a text or of an identifier lend a pattern no weight. `seeds` (`kind`, `value`) may name more
-    known identifiers, also of new kinds, which are then found wherever they stand.
+    That is a "rule", a rule applied to a "part" of adjoining numbers, or "learning". Places count code
+    points, and the end is exclusive. Spans are sorted by start, then by kind in the order of the rules, and
+    may overlap. Null and empty texts have none. Copies of a text or of an identifier lend a pattern no
+    weight. `seeds` (`kind`, `value`) may name more known identifiers, also of new kinds.
     """
     packed = docs.select(F.struct(*columns_except(docs, "spans")).alias("row"), text_key())
     mentions = find_mentions(docs)
@@ -46,8 +47,7 @@ def with_personal_data(
     found = lookup(packed, _learned_spans(mentions, known, patterns), "text_key", "text_key")
 
     def public(each: Column) -> Column:
-        fields = (each[name].alias(name) for name in ("kind", "start", "end"))
-        return F.struct(*fields, (each["precedence"] == len(RULES)).alias("learned"))
+        return record(kind=each["kind"], start=each["start"], end=each["end"], found_by=each["by"])
 
     spans = F.concat(rule_spans(F.make_valid_utf8("row.text")), F.coalesce("learned", F.array()))
     return found.withColumn("spans", F.transform(F.sort_array(spans), public)).select("row.*", "spans")
@@ -125,7 +125,7 @@ def _learned_spans(mentions: DataFrame, seeds: DataFrame, patterns: DataFrame) -
     by_pattern = lookup(contexts, patterns, "pattern", "text_key", "inner").drop("pattern")
     by_value = lookup(unexplained.select(*place, "value"), seeds, "value", "text_key", "inner").drop("value")
     learned = _most_confident(by_pattern.unionByName(by_value), *place)
-    spans = F.collect_list(span(F.col("kind"), F.col("start"), F.col("end"), len(RULES)))
+    spans = F.collect_list(span(F.col("kind"), F.col("start"), F.col("end"), "learning"))
     return checkpoint(learned.groupBy("text_key").agg(spans.alias("learned")))
 
 

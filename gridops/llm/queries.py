@@ -60,7 +60,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return _size(F.filter(by_rule, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
-    by_rule = F.filter("spans", lambda span: ~span["learned"])
+    by_rule = F.filter("spans", lambda span: span["found_by"] == "rule")
     return with_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         *(count_of(rule.kind) for rule in RULES),

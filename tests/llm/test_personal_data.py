@@ -42,19 +42,32 @@ def expected_row(doc):
 
 def learned(spark, texts, **options):
     rows = rows_of(with_personal_data(with_clashing_columns(frame(spark, numbered(texts)), "spans"), **options))
-    return {(s["kind"], row["text"][s["start"] : s["end"]]) for row in rows for s in row["spans"] if s["learned"]}
+    spans = ((row["text"], span) for row in rows for span in row["spans"] if span["found_by"] == "learning")
+    return {(span["kind"], text[span["start"] : span["end"]]) for text, span in spans}
+
+
+def assert_rules_agree(spark, data_dir):
+    """The rules' spans are exactly those of the plain expressions, and stand among all spans in the same order."""
+    found, expected = rows_of(personal_data_spans(spark, data_dir)), list(map(expected_row, read_rows(data_dir)))
+    by_rule = {row["base_sha256"]: row["spans"].split(",") for row in expected}
+    for row in found:
+        row["spans"] = ",".join(s for s in row["spans"].split(",") if s in by_rule.get(row["base_sha256"], ()))
+    assert_same_rows(found, expected)
 
 
 def test_rules_agree_with_plain_expressions(spark, corpus):
-    assert_same_rows(personal_data_spans(spark, corpus), list(map(expected_row, read_rows(corpus))))
+    assert_rules_agree(spark, corpus)
+
+
+def test_nothing_is_learned_where_contexts_are_random(spark, sample_data):
+    assert trusted_patterns(spark.read.parquet(f"{sample_data}/documents.parquet")).isEmpty()
 
 
 def test_rules_agree_on_jumbled_fragments(spark, tmp_path):
     rng = random.Random(4)
     fragments = [*"a@.- +(_😀\n", "x@y.example", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "+1 (202) 555-0100"]
     docs = numbered(["".join(rng.choices(fragments, k=rng.randint(1, 25))) for _ in range(400)])
-    found = personal_data_spans(spark, write_tables(tmp_path, documents=docs)).drop("spans")
-    assert_same_rows(found, [{k: v for k, v in expected_row(doc).items() if k != "spans"} for doc in docs])
+    assert_rules_agree(spark, write_tables(tmp_path, documents=docs))
 
 
 def test_long_runs_and_many_spans_take_no_stack_or_quadratic_time(spark):
@@ -91,6 +104,7 @@ def test_redaction_changes_nothing_but_the_spans(spark):
         "😀 jo@example.org\ufeff, 10.0.0.1": "😀 [EMAIL]\ufeff, [IP]",
         "root@10.0.0.1 or +4 111 1111 1111 14": "[EMAIL] or [PHONE]",
         "4111111111111112 and 1.2.3.256": "4111111111111112 and 1.2.3.256",
+        "+1 (202) 555-0100 4111111111111111 10.0.0.1": "[PHONE] [CARD] [IP]",
         "": "",
         None: None,
     }
