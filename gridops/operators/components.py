@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     edges = checkpoint(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     shares = math.ceil(edges.count() / EDGES_PER_TASK)
-    local = edges.repartitionByRange(max(shares, 1), "a", "b").mapInPandas(stars, edges.schema).toDF("node", "root")
+    shared_out = edges.repartitionByRange(shares, "a", "b") if shares > 1 else edges.coalesce(1)
+    local = shared_out.mapInPandas(stars, edges.schema).toDF("node", "root")
     if shares <= 1:
         return local.toDF("node", "component")
 
