@@ -11,7 +11,7 @@ nearly all of a crowd of near copies with linear work. A second sweep then check
 that is not yet connected, so no link between two groups is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import chain
 
@@ -24,7 +24,7 @@ from gridops.llm.batches import annotate, as_bytes, map_batches, run_starts, sha
 from gridops.llm.shingles import SKETCH_SLOTS, SUMMARY_SCHEMA, Similarity
 from gridops.llm.signature_tree import possible_pairs
 from gridops.operators.components import connected_components
-from gridops.operators.skew import lookup, spread_join
+from gridops.operators.skew import lookup
 from gridops.session import checkpoint, shuffle_partitions
 
 
@@ -114,8 +114,8 @@ class JaccardJoin:
         piece = self._piece(F.ceil(F.col("members") / self._tile_size))
         tiled = self._members.withColumns({"tile": F.xxhash64("token", piece), "label": F.col("set_id")})
         proposals = self._sweep(tiled, only_best=True).groupBy("a", F.col("a") < F.col("b"))
-        best = proposals.agg(F.max(F.struct("bound", "b"))["b"].alias("b"))
-        return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        best = proposals.agg(F.max(F.struct("bound", "b", "tile")).alias("best")).select("a", "best.*")
+        return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "tile")
 
     def _unconnected_pairs(self, members: DataFrame) -> DataFrame:
         """All possible pairs of different labels. A block's largest label fills pieces that never meet each other."""
@@ -131,42 +131,57 @@ class JaccardJoin:
         partners = F.sequence(F.lit(0), other_pieces + F.when(in_largest, 0).otherwise(own_pieces) - 1)
         paired = members.withColumn("piece", piece).withColumn("partner", F.explode(partners)).where("piece != partner")
         tile = F.xxhash64("token", F.least("piece", "partner"), F.greatest("piece", "partner"))
-        return self._sweep(paired.withColumn("tile", tile), only_best=False).select("a", "b")
+        return self._sweep(paired.withColumn("tile", tile), only_best=False)
 
     @staticmethod
     def _piece(pieces: Column) -> Column:
         return F.pmod(F.xxhash64("token", "set_id"), pieces)
 
     def _sweep(self, tiled: DataFrame, only_best: bool) -> DataFrame:
-        """The pairs (`a`, `b`) that the signature trees leave, with a `bound` on their similarity."""
+        """The pairs (`a`, `b`) that the signature tree of a `tile` leaves, with a `bound` on their similarity."""
         threshold = self._similarity.threshold
 
-        def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for tiles in _whole_tiles(batches):
-                ids, *keys = (tiles[n].to_numpy() for n in ("set_id", "n_shingles", "most_shared", "tile", "label"))
-                for a, b, bound in possible_pairs(as_bytes(tiles["bitmap"]), *keys, threshold):
-                    pairs = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), bound
-                    yield dict(zip(("a", "b", "bound"), _best_partners(*pairs) if only_best else pairs))
+        def traverse(rows: pa.RecordBatch) -> Iterator[dict]:
+            ids, tiles = rows["set_id"].to_numpy(), rows["tile"].to_numpy()
+            keys = (rows[name].to_numpy() for name in ("n_shingles", "most_shared", "tile", "label"))
+            for a, b, bound in possible_pairs(as_bytes(rows["bitmap"]), *keys, threshold):
+                pairs = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), bound, tiles[a]
+                yield dict(zip(("a", "b", "bound", "tile"), _best_partners(*pairs) if only_best else pairs))
 
         places = tiled.groupBy("set_id").agg(F.collect_list(F.struct("tile", "label", "most_shared")).alias("places"))
         signed = lookup(self._sets, checkpoint(places), "set_id", "set_id", "inner")
         signed = signed.select("set_id", "n_shingles", "bitmap", F.inline("places"))
-        # Few bytes can mean many pairs, so the partitions are fixed rather than merged by their size.
-        ordered = signed.repartition(shuffle_partitions(tiled.sparkSession), "tile").sortWithinPartitions("tile")
-        return map_batches(ordered, traverse, "a long, b long, bound double")
+        return _map_tiles(signed, traverse, "a long, b long, bound double, tile long")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        similarity, pairs = self._similarity, checkpoint(pairs.distinct())
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        wanted = checkpoint(self._sets.select("set_id", "text_key").join(involved, "set_id"))
-        texts = lookup(self._texts, wanted, "text_key", "doc_id", "inner").select("set_id", "text")
-        texts = checkpoint(texts.dropDuplicates(["set_id"]))
-        for side, other in ("ab", "ba"):
-            pairs = spread_join(pairs, texts.toDF(side, f"text_{side}"), [side], other)
-        measured = annotate(pairs, similarity.overlaps, "n_shared long, n_either long", ["text_a", "text_b"])
-        share_of, whole = similarity.threshold.as_integer_ratio()
-        similar = measured.where(F.col("n_shared") * whole >= F.col("n_either") * share_of)
-        return checkpoint(similar.select("a", "b", "n_shared", "n_either"))
+        """The `pairs` that are similar. They are checked in their tiles, so a text travels once for many partners."""
+        similarity = self._similarity
+
+        def measure(rows: pa.RecordBatch) -> Iterator[dict]:
+            ids, partners = rows["set_id"].to_numpy(), rows["partners"]
+            shingled = chain.from_iterable(similarity.sets(chunk["text"]) for chunk in text_chunks(rows))
+            sets = dict(zip(ids.tolist(), shingled))
+            a, b = np.repeat(ids, partners.value_lengths()).tolist(), partners.flatten().to_numpy().tolist()
+            shared = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a, b)]
+            either = [len(sets[x]) + len(sets[y]) - both for x, y, both in zip(a, b, shared)]
+            yield {"a": a, "b": b, "n_shared": shared, "n_either": either}
+
+        places = checkpoint(
+            pairs.groupBy("a", "b")
+            .agg(F.max("tile").alias("tile"))
+            .selectExpr("tile", "stack(2, a, b, b, NULL) AS (set_id, partner)")
+            .groupBy("set_id", "tile")
+            .agg(F.collect_list("partner").alias("partners"))
+            .groupBy("set_id")
+            .agg(F.collect_list(F.struct("tile", "partners")).alias("places"))
+            .join(self._sets.select("set_id", "text_key"), "set_id")
+        )
+        texts = lookup(self._texts, places.select("text_key"), "text_key", "doc_id", "inner")
+        placed = texts.dropDuplicates(["text_key"]).join(places, "text_key")
+        placed = placed.select("set_id", "text", F.inline("places"))
+        measured = _map_tiles(placed, measure, "a long, b long, n_shared long, n_either long")
+        part, whole = similarity.threshold.as_integer_ratio()
+        return checkpoint(measured.where(F.col("n_shared") * whole >= F.col("n_either") * part))
 
 
 def _count(name: str) -> Column:
@@ -181,22 +196,28 @@ def _labelled(rows: DataFrame, nodes: DataFrame, spread_by: str) -> DataFrame:
     return lookup(rows, nodes, "set_id", spread_by).withColumn("label", F.coalesce("label", "set_id"))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by tile, cut anew so that no tile is split."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        last_tile = int(run_starts(rows["tile"].to_numpy())[-1])
-        held = [rows[last_tile:]]
-        if last_tile:
-            yield rows[:last_tile]
-    yield from held
+def _map_tiles(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
+    """Apply `compute` to batches of many whole tiles; most are far too small for a call of their own."""
+
+    def in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        held = []
+        for batch in batches:
+            together = pa.concat_batches([*held, batch])
+            last_tile = int(run_starts(together["tile"].to_numpy())[-1])
+            held = [together[last_tile:]]
+            if last_tile:
+                yield from compute(together[:last_tile])
+        yield from chain.from_iterable(map(compute, held))
+
+    # Few bytes can mean many pairs, so the partitions are fixed rather than merged by their size.
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile")
+    return map_batches(ordered, in_whole_tiles, schema)
 
 
-def _best_partners(lesser: np.ndarray, greater: np.ndarray, bound: np.ndarray) -> Iterator[np.ndarray]:
-    """The columns set, partner and bound of each set's best greater and best lesser partner."""
+def _best_partners(lesser: np.ndarray, greater: np.ndarray, bound: np.ndarray, tile: np.ndarray) -> Iterator:
+    """The columns set, partner, bound and tile of each set's best greater and best lesser partner."""
     by_bound, sides = np.argsort(-bound), []
     for own, partner in ((lesser, greater), (greater, lesser)):
         best = by_bound[np.unique(own[by_bound], return_index=True)[1]]
-        sides.append((own[best], partner[best], bound[best]))
+        sides.append((own[best], partner[best], bound[best], tile[best]))
     return map(np.concatenate, zip(*sides))

@@ -71,12 +71,6 @@ class Similarity:
             "bitmap": list(map(bitmap_of, sets)),
         }
 
-    def overlaps(self, first: pa.Array, second: pa.Array) -> dict:
-        """The sizes of the intersection and of the union, for texts side by side."""
-        pairs = list(zip(self.sets(first), self.sets(second)))
-        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
-        return {"n_shared": shared, "n_either": [len(a) + len(b) for a, b in pairs] - shared}
-
 
 def _with_top_field(hashes: np.ndarray, field: np.ndarray) -> np.ndarray:
     return field.astype(np.uint64) << (64 - _FIELD_BITS) | hashes >> _FIELD_BITS
