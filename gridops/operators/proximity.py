@@ -14,6 +14,7 @@ from gridops.functions.common import once
 from gridops.functions.geo import distance_m, squared_gap
 from gridops.operators.components import connected_components
 from gridops.operators.cubes import AXES, SLACK, by_cube_of_each_side, chord, cube_of, in_cubes_near, with_xyz
+from gridops.operators.skew import spread_join
 from gridops.session import checkpoint, shuffle_partitions
 
 SITES_PER_CUBE = 64
@@ -60,8 +61,11 @@ def _cube_counts(sites: DataFrame, widest: float) -> dict[float, int]:
     return counts
 
 
-def _broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+def _in_same_cube(searches: DataFrame, rows: DataFrame, at_most: int) -> DataFrame:
+    """Join `rows`, of which there are `at_most` so many: by broadcast if few, else with crowded cubes salted."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return searches.join(F.broadcast(rows), "cube")
+    return spread_join(checkpoint(searches), rows, ["cube"], "x")
 
 
 def _descend(searches: DataFrame, keys: Sequence[str], sites: DataFrame, counts: dict[float, int]) -> DataFrame:
@@ -72,12 +76,12 @@ def _descend(searches: DataFrame, keys: Sequence[str], sites: DataFrame, counts:
     sides = list(counts)
     for side in sides[1:]:
         children = _boxes(sites, side).groupBy(F.col("parent").alias("cube")).agg(F.collect_list("box").alias("boxes"))
-        searches = searches.join(_broadcast_if_few(children, counts[side]), "cube")
+        searches = _in_same_cube(searches, children, counts[side])
         bound = F.min(F.expr(_TO_SOME_SITE)).over(Window.partitionBy(*keys))
         searches = _cubes_in_bound(searches.withColumn("bound", bound))
     leaves = sites.withColumn("cube", cube_of(sides[-1]))
     leaves = leaves.selectExpr("cube", "site_id", "lon AS site_lon", "lat AS site_lat")
-    candidates = searches.join(_broadcast_if_few(leaves, counts[sides[-1]] * SITES_PER_CUBE), "cube")
+    candidates = _in_same_cube(searches, leaves, counts[sides[-1]] * SITES_PER_CUBE)
     return candidates.withColumn("distance_m", F.expr(distance_m("lon", "lat", "site_lon", "site_lat")))
 
 
@@ -119,10 +123,9 @@ def with_cluster(points: DataFrame, point_id: str, metres: float) -> DataFrame:
     side = 0.999 * reach / math.sqrt(3)
     sites = _distinct_sites(points, point_id)
     neighbours = in_cubes_near(_boxes(sites, side).select("box"), "box.low", "box.high", reach, side * _SPLIT)
+    origins = sites.withColumns({"home": cube_of(side), "cube": cube_of(side * _SPLIT)})
     searches = (
-        sites.withColumnRenamed("site_id", "origin")
-        .withColumns({"home": cube_of(side), "cube": cube_of(side * _SPLIT)})
-        .join(neighbours, "cube")
+        spread_join(origins.withColumnRenamed("site_id", "origin"), neighbours, ["cube"], "origin")
         .where(f"home < box.cube AND {_TO_BOX} <= {reach + SLACK}D")
         .selectExpr("* EXCEPT (cube, box)", "box.cube", "box.cube AS neighbour")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import bin_start, micros
 from gridops.session import checkpoint, shuffle_partitions
-from gridops.timeframe import HOUR, MICROSECOND
+from gridops.timeframe import HOUR, MICROSECOND, SECOND
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_GROUPS = 50_000
@@ -113,13 +113,17 @@ def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
 def with_time_slice(rows: DataFrame, key: str) -> DataFrame:
     """Add `time_slice`, which cuts each key's event times into unbroken stretches.
 
-    A slice is an hour, or an equal part of one where the key has many rows in that hour.
+    A slice is an hour. Where a key has many rows in an hour it is a second, or an equal part of a second
+    that has many, so a short burst is split like a steady flood.
     """
-    hourly = rows.withColumn("hour", bin_start("event_time", HOUR))
-    width = F.ceil((HOUR // MICROSECOND) / F.coalesce("pieces", F.lit(1)))
-    into_hour = micros("event_time") - micros("hour")
+    timed = rows.withColumns({"hour": bin_start("event_time", HOUR), "second": bin_start("event_time", SECOND)})
+    busy_hours = F.broadcast(checkpoint(hot_groups(timed, [key, "hour"]).withColumnRenamed("pieces", "hour_pieces")))
+    busy_seconds = F.broadcast(hot_groups(timed.join(busy_hours, [key, "hour"]), [key, "second"]))
+    width = F.ceil((SECOND // MICROSECOND) / F.coalesce("pieces", F.lit(1)))
+    into_second = (micros("event_time") - micros("second")) % width
+    time_slice = F.when(F.isnull("hour_pieces"), micros("hour")).otherwise(micros("event_time") - into_second)
     return (
-        hourly.join(F.broadcast(hot_groups(hourly, [key, "hour"])), [key, "hour"], "left")
-        .withColumn("time_slice", micros("event_time") - into_hour % width)
-        .drop("hour", "pieces")
+        timed.join(busy_hours, [key, "hour"], "left")
+        .join(busy_seconds, [key, "second"], "left")
+        .select(*rows.columns, time_slice.alias("time_slice"))
     )

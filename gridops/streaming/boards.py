@@ -83,7 +83,8 @@ def live_closest_truck(
 ) -> DataFrame:
     """The truck that is closest right now, by the bus, to each of the named `transformers`, in outage or not.
 
-    Give the same `output_dir` each time, and only the messages since the last question are read.
+    Give the same `output_dir` each time, and only the messages since the last question are read. It may
+    be that of an outage board, but not of one that is running.
     """
     job = StreamJob(spark, data_dir, "outage-board", StreamOptions(output_dir))
     store, digests = _board_sources(job, lasting=bool(output_dir))

@@ -11,7 +11,7 @@ from gridops.functions.timestamps import parse_iso_time, utc_clock
 from gridops.session import cached, concurrently
 from gridops.sources.bus import as_type, parse_meter_messages, parse_vehicle_messages, parse_weather_messages
 from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, INTERVAL_READING, READING_PAYLOAD, SCHEMAS
-from gridops.sources.sinks import AppendTable
+from gridops.sources.sinks import AppendTable, ReplacedTable
 from gridops.sources.tables import DATE_PARTITION, Tables
 from gridops.streaming.job import StreamJob, StreamOptions
 
@@ -37,9 +37,17 @@ class TelemetryStore:
     def __init__(self, job: StreamJob, names: Collection[str] = tuple(EVENT_TOPICS), copy_history: bool = False):
         self._job, self._names, own = job, names, Tables(job.spark, job.folder)
         self.tables = own if copy_history else Tables(job.spark, job.tables.data_dir, additions=job.folder)
-        static = [name for name in SCHEMAS if name not in (*names, "bus_messages") and job.tables.exists(name)]
-        self._sinks = {name: AppendTable(job.spark, own.path(name)) for name in [*names, *static * copy_history]}
-        concurrently(job.spark, lambda name: self._create(name, copy_history), self._sinks)
+        self._sinks = {name: AppendTable(job.spark, own.path(name)) for name in names}
+
+        def create(name: str) -> None:
+            if name in names:
+                self._create(name, copy_history)
+            elif job.tables.exists(name) and not own.exists(name):
+                # The store's own bus stays empty, as the messages go into its tables.
+                rows = job.tables[name].limit(0) if name == "bus_messages" else job.tables[name]
+                ReplacedTable(job.spark, own.path(name)).replace(rows)
+
+        concurrently(job.spark, create, SCHEMAS if copy_history else names)
 
     def take_in_messages(self) -> None:
         """Drain the bus or, if the job has an interval, follow it until stopped."""
@@ -49,11 +57,9 @@ class TelemetryStore:
         sink, history = self._sinks[name], self._job.tables[name]
         if sink.has(0):
             return
-        note = None
-        if name in self._names:
-            last_number = F.coalesce(F.max(history.columns[0]), F.lit(0))
-            first_offset = self._job.tables["bus_messages"].agg(F.least(F.min("bus_offset"), F.lit(0))).scalar()
-            note = {"shift": history.agg(last_number - first_offset + _NUMBERING_GAP).first()[0]}
+        last_number = F.coalesce(F.max(history.columns[0]), F.lit(0))
+        first_offset = self._job.tables["bus_messages"].agg(F.least(F.min("bus_offset"), F.lit(0))).scalar()
+        note = {"shift": history.agg(last_number - first_offset + _NUMBERING_GAP).first()[0]}
 
         def write(folder: str) -> None:
             if copy_history:

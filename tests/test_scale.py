@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridops import jobs
 from gridops.functions.timestamps import utc_clock
-from gridops.operators import correlation, skew
+from gridops.operators import correlation, proximity, skew
 from gridops.operators.ordering import with_rank
 from gridops.plans.catalog import register_named_queries
 from gridops.session import shared_folder
@@ -28,6 +28,8 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "transformer_storm_exposure",
     "outage_weather_correlation",
     "lines_in_storm",
+    "crew_response_times",
+    "tag_comparison_report",
     "reading_enrichment_stream",
     "minute_energy_stream",
     "outage_weather_stream",
@@ -43,6 +45,7 @@ def outcomes_as_if_large(spark, request, awkward_data):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(skew, "ROWS_PER_PIECE", 2)
+        patch.setattr(proximity, "MAX_BROADCAST_ROWS", 0)
         patch.setattr(correlation, "SERIES_PER_BLOCK", 2)
         cases = selected_cases(request, test_result_is_the_same_when_keys_are_split_and_nothing_is_broadcast)
         return run_together(spark, run, [case["name"] for case in cases])
@@ -62,6 +65,14 @@ def test_spread_join_shares_a_hot_key_among_the_tasks(spark, monkeypatch):
     assert max(sizes) < 12_000 / 5
 
 
+def test_a_burst_within_one_second_is_cut_into_unbroken_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 100)
+    times = F.when(F.col("id") < 1000, 1_800_000_000 + F.col("id") * 1000).otherwise((F.col("id") - 1000) * 70_000_000)
+    rows = spark.range(1050).select(F.lit("M").alias("key"), F.timestamp_micros(times).alias("event_time"))
+    slices = [label for _, label in tuples_of(skew.with_time_slice(rows, "key"), "event_time", "time_slice")]
+    assert slices == sorted(slices) and max(map(slices.count, set(slices))) <= 100
+
+
 def test_copies_are_thinned_where_they_are_read(spark):
     rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id")
     kept = [number for (number,) in tuples_of(skew.thin_copies(rows, "id"))]

@@ -21,6 +21,11 @@ def meter_message(message_type, **telemetry):
     return bus_message("meter", json.dumps({"messageId": "id", "telemetry": fields}))
 
 
+def plain_rows(spark, folder):
+    """A table as any other tool would read it."""
+    return tuples_of(spark.read.parquet(folder).drop("batch"))
+
+
 def distortion(minute, percent, arrives=None):
     return reading("M", at(minute), thd_current_percent=percent, enqueued_time=at(arrives or minute))
 
@@ -48,7 +53,7 @@ def test_sustained_alert_is_appended_once_and_only_when_no_straggler_can_undo_it
     def settled_and_open_after(*readings):
         data.add(meter_readings=list(readings))
         returned = tuples_of(jobs.thd_sustained_alert_stream(spark, str(data), stream=StreamOptions(output_dir)))
-        tables = [tuples_of(spark.read.parquet(f"{output_dir}/{state}sustained_alerts")) for state in ("", "open_")]
+        tables = [plain_rows(spark, f"{output_dir}/{state}sustained_alerts") for state in ("", "open_")]
         assert returned == tables[0] + tables[1]
         return tables
 
@@ -118,9 +123,9 @@ def test_straggler_joins_two_outage_episodes_and_a_healthy_reading_closes_them(s
     assert len(episodes()) == 2
     data.add(meter_readings=[reading("M", at(2), power_outage=True, enqueued_time=at(9))])
     assert episodes() == [("M", at(0), at(4), 3, 2)]
-    assert spark.read.parquet(f"{output_dir}/outage_episodes").isEmpty()
+    assert plain_rows(spark, f"{output_dir}/outage_episodes") == []
     data.add(meter_readings=[reading("M", at(17), power_outage=False)])
-    assert episodes() == tuples_of(spark.read.parquet(f"{output_dir}/outage_episodes")) == [("M", at(0), at(4), 3, 2)]
+    assert episodes() == plain_rows(spark, f"{output_dir}/outage_episodes") == [("M", at(0), at(4), 3, 2)]
 
 
 def test_joins_with_a_lateness_bound_forget_old_rows(spark, data, output_dir):
