@@ -17,16 +17,28 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridops.llm.batches import annotate, as_bytes, map_batches, run_starts, share, text_chunks, text_key
+from gridops.llm.batches import (
+    CHUNK_BYTES,
+    annotate,
+    as_bytes,
+    chunk_slices,
+    map_batches,
+    run_starts,
+    share,
+    text_chunks,
+    text_key,
+)
 from gridops.llm.shingles import SKETCH_SLOTS, SUMMARY_SCHEMA, Similarity
 from gridops.llm.signature_tree import possible_pairs
 from gridops.operators.components import connected_components
-from gridops.operators.skew import lookup
+from gridops.operators.skew import lookup, spread_join
 from gridops.session import checkpoint, shuffle_partitions
 
+_BLOCKS_PER_FAMILY = 32
+
 
 class JaccardJoin:
     """The links among `docs` (`doc_id`, `text`). Creating it indexes the texts; its methods share that work.
@@ -87,15 +99,25 @@ class JaccardJoin:
         return sketch
 
     def _block_members(self) -> DataFrame:
-        """The sets of each `token` that several prefixes hold. Of tokens with the same sets, the first suffices."""
-        postings = self._sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "token"))
-        same_sets = (_count("members"), F.min("set_id").alias("least"), F.bit_xor(F.xxhash64("set_id")).alias("digest"))
-        shared = postings.groupBy("token").agg(*same_sets).where("members > 1")
-        blocks = shared.groupBy("members", "least", "digest").agg(F.min("token").alias("token"))
-        members = lookup(postings, checkpoint(blocks.select("token", "members")), "token", "set_id", "inner")
+        """The sets of each block. Most sets share a few tokens by chance, too few for a partner, and are left out.
+
+        Blocks with the same least set tend to share the others too, and form a `family` that travels together.
+        """
+        part, whole = self._similarity.threshold.as_integer_ratio()
+        postings = self._sets.select("set_id", "n_shingles", "needed", F.posexplode("prefix").alias("place", "token"))
+        weights = checkpoint(_blocks(postings).select("token", "tokens"))
         # A pair need only be found at its first common token, before which it shares nothing.
-        most_shared = (F.col("n_shingles") - F.col("place")).alias("most_shared")
-        return checkpoint(members.select("token", "members", "set_id", most_shared))
+        postings = checkpoint(
+            lookup(postings, weights, "token", "set_id", "inner")
+            .withColumn("in_common", F.sum("tokens").over(Window.partitionBy("set_id")))
+            .withColumn("most_shared", F.col("n_shingles") - F.col("place"))
+            .where(f"in_common >= needed AND most_shared * {whole} >= n_shingles * {part}")
+            .select("token", "set_id", "most_shared")
+        )
+        number = F.row_number().over(Window.partitionBy("least").orderBy("token"))
+        family = F.xxhash64("least", F.ceil(number / _BLOCKS_PER_FAMILY)).alias("family")
+        blocks = checkpoint(_blocks(postings).select("token", "members", family))
+        return lookup(postings, blocks, "token", "set_id", "inner")
 
     def _grouped(self) -> DataFrame:
         """Each row with the `group_size` and the `first` row of its component."""
@@ -112,10 +134,10 @@ class JaccardJoin:
     def _promising_pairs(self) -> DataFrame:
         """Each set with its best lesser and its best greater partner. Every token deals a crowd into other tiles."""
         piece = self._piece(F.ceil(F.col("members") / self._tile_size))
-        tiled = self._members.withColumns({"tile": F.xxhash64("token", piece), "label": F.col("set_id")})
+        tiled = self._members.withColumns({"pieces": F.array(piece), "label": F.col("set_id")})
         proposals = self._sweep(tiled, only_best=True).groupBy("a", F.col("a") < F.col("b"))
-        best = proposals.agg(F.max(F.struct("bound", "b", "tile")).alias("best")).select("a", "best.*")
-        return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "tile")
+        best = proposals.agg(F.max(F.struct("bound", "b", "bundle")).alias("best")).select("a", "best.*")
+        return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bundle")
 
     def _unconnected_pairs(self, members: DataFrame) -> DataFrame:
         """All possible pairs of different labels. A block's largest label fills pieces that never meet each other."""
@@ -130,56 +152,40 @@ class JaccardJoin:
         piece = F.when(in_largest, other_pieces + self._piece(own_pieces)).otherwise(self._piece(other_pieces))
         partners = F.sequence(F.lit(0), other_pieces + F.when(in_largest, 0).otherwise(own_pieces) - 1)
         paired = members.withColumn("piece", piece).withColumn("partner", F.explode(partners)).where("piece != partner")
-        tile = F.xxhash64("token", F.least("piece", "partner"), F.greatest("piece", "partner"))
-        return self._sweep(paired.withColumn("tile", tile), only_best=False)
+        return self._sweep(paired.withColumn("pieces", F.sort_array(F.array("piece", "partner"))), only_best=False)
 
     @staticmethod
     def _piece(pieces: Column) -> Column:
         return F.pmod(F.xxhash64("token", "set_id"), pieces)
 
     def _sweep(self, tiled: DataFrame, only_best: bool) -> DataFrame:
-        """The pairs (`a`, `b`) that the signature tree of a `tile` leaves, with a `bound` on their similarity."""
-        threshold = self._similarity.threshold
+        """The pairs (`a`, `b`) that the signature trees leave, with a `bound` on their similarity.
 
-        def traverse(rows: pa.RecordBatch) -> Iterator[dict]:
-            ids, tiles = rows["set_id"].to_numpy(), rows["tile"].to_numpy()
-            keys = (rows[name].to_numpy() for name in ("n_shingles", "most_shared", "tile", "label"))
-            for a, b, bound in possible_pairs(as_bytes(rows["bitmap"]), *keys, threshold):
-                pairs = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), bound, tiles[a]
-                yield dict(zip(("a", "b", "bound", "tile"), _best_partners(*pairs) if only_best else pairs))
-
-        places = tiled.groupBy("set_id").agg(F.collect_list(F.struct("tile", "label", "most_shared")).alias("places"))
-        signed = lookup(self._sets, checkpoint(places), "set_id", "set_id", "inner")
-        signed = signed.select("set_id", "n_shingles", "bitmap", F.inline("places"))
-        return _map_tiles(signed, traverse, "a long, b long, bound double, tile long")
+        A tile is some `pieces` of a block. The like tiles of a family are a `bundle`, to which a set is sent once.
+        """
+        threshold = self._similarity.threshold
+        place = F.struct(F.xxhash64("token", "pieces").alias("tile"), "most_shared")
+        by_bundle = tiled.groupBy(F.xxhash64("family", "pieces").alias("bundle"), "set_id", "label")
+        visits = checkpoint(by_bundle.agg(F.collect_list(place).alias("places")))
+        signatures = self._sets.select("set_id", "n_shingles", "bitmap")
+        signatures = lookup(signatures, visits.select("set_id").distinct(), "set_id", "set_id", "inner")
+        schema = "a long, b long, bound double, bundle long"
+        return _map_bundles(visits, signatures, lambda rows: _traverse(rows, threshold, only_best), schema)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The `pairs` that are similar. They are checked in their tiles, so a text travels once for many partners."""
+        """The `pairs` that are similar. They are checked by bundle, so a text travels once for many partners."""
         similarity = self._similarity
-
-        def measure(rows: pa.RecordBatch) -> Iterator[dict]:
-            ids, partners = rows["set_id"].to_numpy(), rows["partners"]
-            shingled = chain.from_iterable(similarity.sets(chunk["text"]) for chunk in text_chunks(rows))
-            sets = dict(zip(ids.tolist(), shingled))
-            a, b = np.repeat(ids, partners.value_lengths()).tolist(), partners.flatten().to_numpy().tolist()
-            shared = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a, b)]
-            either = [len(sets[x]) + len(sets[y]) - both for x, y, both in zip(a, b, shared)]
-            yield {"a": a, "b": b, "n_shared": shared, "n_either": either}
-
-        places = checkpoint(
+        visits = checkpoint(
             pairs.groupBy("a", "b")
-            .agg(F.max("tile").alias("tile"))
-            .selectExpr("tile", "stack(2, a, b, b, NULL) AS (set_id, partner)")
-            .groupBy("set_id", "tile")
+            .agg(F.max("bundle").alias("bundle"))
+            .selectExpr("bundle", "stack(2, a, b, b, NULL) AS (set_id, partner)")
+            .groupBy("bundle", "set_id")
             .agg(F.collect_list("partner").alias("partners"))
-            .groupBy("set_id")
-            .agg(F.collect_list(F.struct("tile", "partners")).alias("places"))
-            .join(self._sets.select("set_id", "text_key"), "set_id")
         )
-        texts = lookup(self._texts, places.select("text_key"), "text_key", "doc_id", "inner")
-        placed = texts.dropDuplicates(["text_key"]).join(places, "text_key")
-        placed = placed.select("set_id", "text", F.inline("places"))
-        measured = _map_tiles(placed, measure, "a long, b long, n_shared long, n_either long")
+        wanted = checkpoint(self._sets.select("set_id", "text_key").join(visits.select("set_id").distinct(), "set_id"))
+        texts = lookup(self._texts, wanted, "text_key", "doc_id", "inner").select("set_id", "text")
+        schema = "a long, b long, n_shared long, n_either long"
+        measured = _map_bundles(visits, texts.dropDuplicates(["set_id"]), lambda r: _overlaps(r, similarity), schema)
         part, whole = similarity.threshold.as_integer_ratio()
         return checkpoint(measured.where(F.col("n_shared") * whole >= F.col("n_either") * part))
 
@@ -188,6 +194,13 @@ def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
+def _blocks(postings: DataFrame) -> DataFrame:
+    """The tokens that several sets have. Of `tokens` with the same sets, the first stands for all."""
+    same_sets = _count("members"), F.min("set_id").alias("least"), F.bit_xor(F.xxhash64("set_id")).alias("digest")
+    shared = postings.groupBy("token").agg(*same_sets).where("members > 1")
+    return shared.groupBy("members", "least", "digest").agg(F.min("token").alias("token"), _count("tokens"))
+
+
 def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
 
@@ -196,28 +209,57 @@ def _labelled(rows: DataFrame, nodes: DataFrame, spread_by: str) -> DataFrame:
     return lookup(rows, nodes, "set_id", spread_by).withColumn("label", F.coalesce("label", "set_id"))
 
 
-def _map_tiles(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
-    """Apply `compute` to batches of many whole tiles; most are far too small for a call of their own."""
+def _map_bundles(
+    visits: DataFrame, sets: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Send `sets` to the bundles that they visit, and `compute` many whole bundles at a time, as most are tiny."""
 
-    def in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def in_whole_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held = []
         for batch in batches:
             together = pa.concat_batches([*held, batch])
-            last_tile = int(run_starts(together["tile"].to_numpy())[-1])
-            held = [together[last_tile:]]
-            if last_tile:
-                yield from compute(together[:last_tile])
+            last_bundle = int(run_starts(together["bundle"].to_numpy())[-1])
+            held = [together[last_bundle:]]
+            if last_bundle:
+                yield from compute(together[:last_bundle])
         yield from chain.from_iterable(map(compute, held))
 
+    rows = spread_join(visits, sets, ["set_id"], "bundle")
     # Few bytes can mean many pairs, so the partitions are fixed rather than merged by their size.
-    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile")
-    return map_batches(ordered, in_whole_tiles, schema)
-
-
-def _best_partners(lesser: np.ndarray, greater: np.ndarray, bound: np.ndarray, tile: np.ndarray) -> Iterator:
-    """The columns set, partner, bound and tile of each set's best greater and best lesser partner."""
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), "bundle").sortWithinPartitions("bundle")
+    return map_batches(ordered, in_whole_bundles, schema)
+
+
+def _traverse(rows: pa.RecordBatch, threshold: Fraction, only_best: bool) -> Iterator[dict]:
+    ids, sizes, labels, bundles = (rows[name].to_numpy() for name in ("set_id", "n_shingles", "label", "bundle"))
+    tiles, most_shared = (field.to_numpy() for field in rows["places"].flatten().flatten())
+    bitmaps, row_of = as_bytes(rows["bitmap"]), np.repeat(np.arange(len(rows)), rows["places"].value_lengths())
+    by_tile = np.argsort(tiles)
+    bounds = np.append(run_starts(tiles[by_tile]), len(tiles))
+    tile_bytes = np.add.reduceat(np.array(list(map(len, bitmaps)))[row_of[by_tile]], bounds[:-1])
+    for part in chunk_slices(tile_bytes, CHUNK_BYTES):
+        places = by_tile[bounds[part.start] : bounds[part.stop]]
+        own = row_of[places]
+        leaves = [bitmaps[row] for row in own.tolist()], sizes[own], most_shared[places], tiles[places], labels[own]
+        for a, b, bound in possible_pairs(*leaves, threshold):
+            pairs = *np.sort([ids[own[a]], ids[own[b]]], axis=0), bound, bundles[own[a]]
+            yield dict(zip(("a", "b", "bound", "bundle"), _best_partners(*pairs) if only_best else pairs))
+
+
+def _best_partners(lesser: np.ndarray, greater: np.ndarray, bound: np.ndarray, bundle: np.ndarray) -> Iterator:
+    """The columns set, partner, bound and bundle of each set's best greater and best lesser partner."""
     by_bound, sides = np.argsort(-bound), []
     for own, partner in ((lesser, greater), (greater, lesser)):
         best = by_bound[np.unique(own[by_bound], return_index=True)[1]]
-        sides.append((own[best], partner[best], bound[best], tile[best]))
+        sides.append((own[best], partner[best], bound[best], bundle[best]))
     return map(np.concatenate, zip(*sides))
+
+
+def _overlaps(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[dict]:
+    ids, partners = rows["set_id"].to_numpy(), rows["partners"]
+    shingled = chain.from_iterable(similarity.sets(chunk["text"]) for chunk in text_chunks(rows))
+    sets = dict(zip(ids.tolist(), shingled))
+    a, b = np.repeat(ids, partners.value_lengths()).tolist(), partners.flatten().to_numpy().tolist()
+    shared = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a, b)]
+    either = [len(sets[x]) + len(sets[y]) - both for x, y, both in zip(a, b, shared)]
+    yield {"a": a, "b": b, "n_shared": shared, "n_either": either}

@@ -12,7 +12,7 @@ from gridops.llm.signature_tree import bitmap_of
 from gridops.llm.words import hash_words, split_words
 
 SKETCH_SLOTS = 2**22
-SUMMARY_SCHEMA = "n_shingles long, set_key binary, prefix array<long>, bitmap binary"
+SUMMARY_SCHEMA = "n_shingles long, set_key binary, prefix array<long>, needed long, bitmap binary"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _FIELD_BITS, _FIELD_MAX = 6, 2**6 - 1
@@ -56,22 +56,31 @@ class Similarity:
     def summaries(self, texts: pa.Array, commonness: np.ndarray) -> dict:
         """Each set's size, identity, bitmap and prefix.
 
-        A prefix holds so many of a set's first tokens that a similar set cannot lack them all. That holds
-        in any fixed order; putting shingles of low `commonness` first only makes unrelated sets meet less.
+        A prefix holds so many of a set's first tokens that it has `needed` of them in common with the prefix
+        of any similar set (Wang, Li and Feng, 2012). That holds in any fixed order; putting shingles of low
+        `commonness` first only makes unrelated sets meet less.
         """
-        sets, prefixes = self.sets(texts), []
+        sets, prefixes, needed = self.sets(texts), [], []
         for shingles in sets:
             least_overlap = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)
+            length = len(shingles) - least_overlap + _witnesses(len(shingles))
             tokens = _with_top_field(shingles, commonness[shingles % SKETCH_SLOTS]) >> 1
-            prefixes.append(np.sort(tokens)[: len(shingles) - least_overlap + 1].view(np.int64))
+            prefixes.append(np.sort(tokens)[:length].view(np.int64))
+            needed.append(min(_witnesses(least_overlap), least_overlap))
         return {
             "n_shingles": list(map(len, sets)),
             "set_key": list(map(_set_key, sets)),
             "prefix": as_lists(np.concatenate(prefixes), offsets_of(list(map(len, prefixes)))),
+            "needed": needed,
             "bitmap": list(map(bitmap_of, sets)),
         }
 
 
+def _witnesses(size: int) -> int:
+    """How many of the tokens that a set has in common with a similar one its prefix is made to hold."""
+    return 2 + size // 32
+
+
 def _with_top_field(hashes: np.ndarray, field: np.ndarray) -> np.ndarray:
     return field.astype(np.uint64) << (64 - _FIELD_BITS) | hashes >> _FIELD_BITS
 

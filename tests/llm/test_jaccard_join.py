@@ -3,10 +3,12 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridops.llm.jaccard_join import JaccardJoin
 from gridops.llm.queries import near_duplicate_components
+from gridops.llm.shingles import SKETCH_SLOTS, Similarity
 from gridops.llm.signature_tree import bitmap_of, possible_pairs
 from tests.llm.corpus import frame, numbered, prose, specified, with_clashing_columns, write_tables
 from tests.support import assert_same_rows, rows_of, tuples_of
@@ -44,6 +46,18 @@ def test_trees_keep_every_similar_pair_and_prune_most_others():
     assert len(set(found)) == len(found) < 1.5 * len(similar)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_prefixes_of_similar_sets_share_the_needed_tokens_even_if_all_others_come_first(threshold):
+    similarity = Similarity(1, threshold)
+    for size, own_share in itertools.product([1, 2, 5, 31, 40, 64, 65, 330], [0, 0.5]):
+        spare, words = int(size / threshold) - size, [f"w{number}" for number in range(3 * size)]
+        texts = [words[: size + int(spare * own_share)], words[:size] + words[::-1][: spare - int(spare * own_share)]]
+        commonness = np.zeros(SKETCH_SLOTS, np.uint8)
+        commonness[similarity.sets(pa.array([" ".join(words[:size])]))[0] % SKETCH_SLOTS] = 9
+        found = similarity.summaries(pa.array(map(" ".join, texts)), commonness)
+        assert len(set.intersection(*map(set, found["prefix"].to_pylist()))) >= max(found["needed"]) >= 1
+
+
 def test_components_are_as_specified(spark, corpus):
     assert_same_rows(near_duplicate_components(spark, corpus), specified(corpus, "near_duplicate_components"))
 
