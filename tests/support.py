@@ -2,8 +2,10 @@
 
 import itertools
 import math
-from collections.abc import Callable, Hashable, Iterable
+import threading
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -116,6 +118,27 @@ def run_together(spark: SparkSession, run: Callable, cases: Iterable[Hashable])
         return {case: pool.submit(in_own_session, case) for case in cases}
 
 
+@contextmanager
+def losing_work(spark: SparkSession) -> Iterator[None]:
+    """Drop all shuffle output and cached blocks every few seconds, as the loss of an executor would."""
+    context, finished = spark.sparkContext._jsc, threading.Event()
+
+    def lose_everything_now_and_then():
+        environment = context.sc().env()
+        while not finished.wait(3):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_everything_now_and_then)
+        try:
+            yield
+        finally:
+            finished.set()
+            losses.result()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -3,12 +3,17 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridops import jobs
+from gridops.functions.timestamps import parse_iso_time
 from gridops.plans.catalog import register_map_queries
 from gridops.sources.tables import Tables
+from gridops.spec_sql import spec_sql
 from gridops.streaming.digests import HEARD, Digests
 from gridops.streaming.job import StreamOptions
+from gridops.streaming.store import EVENT_TOPICS
+from gridops.timeframe import up_to
 from tests.support import (
     alert,
     assert_same_rows,
@@ -16,6 +21,7 @@ from tests.support import (
     bus_message,
     frame,
     reading,
+    rows_of,
     square,
     truck_event,
     tuples_of,
@@ -118,6 +124,29 @@ def test_outage_board_follows_the_bus_and_the_clock(spark, grid, output_dir):
     assert board(at(10)) == []
 
 
+def test_outage_board_agrees_with_the_batch_specifications_on_the_store(spark, sample_data, data, output_dir):
+    jobs.telemetry_store_ingest(spark, str(sample_data), stream=StreamOptions(output_dir))
+    store = Tables(spark, output_dir)
+    so_far = {name: store[name] for name in ("meters", "transformers")}
+    so_far |= {name: store[name].where(up_to(at(10))) for name in EVENT_TOPICS if name != "weather_frames"}
+    so_far["weather_frames"] = store["weather_frames"].where(F.expr(parse_iso_time("props.frame_time")) <= at(10))
+    expected = data.add(**{name: rows_of(rows) for name, rows in so_far.items()}).query(f"""
+        WITH dark AS (
+            SELECT meter_id, max(event_time) AS last_signal FROM ({spec_sql("outage_signals")}) s
+            WHERE NOT EXISTS (FROM meter_readings r
+                              WHERE r.meter_id = s.meter_id AND NOT power_outage AND r.event_time > s.event_time)
+            GROUP BY meter_id
+        )
+        SELECT transformer_id, feeder_id, count(*) AS served_meters, count(last_signal) AS meters_out,
+               max(last_signal) AS last_signal, rain_rate, vehicle_id, distance_m
+        FROM transformers JOIN meters USING (transformer_id) LEFT JOIN dark USING (meter_id)
+        JOIN ({spec_sql("closest_vehicle_per_transformer")}) USING (transformer_id)
+        LEFT JOIN ({spec_sql("storm_affected_assets")}) ON asset_type = 'transformer' AND asset_id = transformer_id
+        GROUP BY ALL HAVING meters_out > 0""")
+    assert expected
+    assert_same_rows(jobs.live_outage_board(spark, str(sample_data)), expected)
+
+
 def test_digest_never_reads_a_file_twice(spark, data, output_dir):
     data.add(meter_readings=[reading("M", at(minute)) for minute in (-9, -8, -7, 30)])
     digests = Digests(Tables(spark, str(data)), output_dir)

@@ -1,13 +1,10 @@
 """Losing an executor loses its shuffle output and its cached blocks. Jobs must redo that work and end the same."""
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from gridops import jobs
 from gridops.operators import skew
-from tests.support import assert_same_rows, rows_of, run_together, selected_cases
+from tests.support import assert_same_rows, losing_work, rows_of, run_together, selected_cases
 
 JOBS_WITH_SALTS_RANKS_OR_CACHES = [
     "thd_sustained_alert_stream",
@@ -25,28 +22,14 @@ JOBS_WITH_SALTS_RANKS_OR_CACHES = [
 
 @pytest.fixture(scope="module")
 def outcomes_under_losses(spark, request, awkward_data):
-    context, finished = spark.sparkContext._jsc, threading.Event()
-
-    def lose_everything_now_and_then():
-        environment = context.sc().env()
-        while not finished.wait(3):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(context.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
     def run(session, name):
         return rows_of(getattr(jobs, name)(session, str(awkward_data)))
 
     names = [case["name"] for case in selected_cases(request, test_result_survives_lost_shuffles_and_caches)]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(1) as pool:
+    with pytest.MonkeyPatch.context() as patch, losing_work(spark):
         patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(skew, "ROWS_PER_PIECE", 2)
-        losses = pool.submit(lose_everything_now_and_then)
-        try:
-            return run_together(spark, run, names)
-        finally:
-            finished.set()
-            losses.result()
+        return run_together(spark, run, names)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SALTS_RANKS_OR_CACHES)
