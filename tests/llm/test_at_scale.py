@@ -1,12 +1,12 @@
-"""The paths that only large corpora take: nothing is broadcast by size, and hot keys are split."""
+"""The paths that only large corpora take: nothing is broadcast by size, hot keys are split, work is lost."""
 
 import pytest
 
 from gridops.llm.personal_data import redact_personal_data
-from gridops.llm.queries import archived_pages, near_duplicate_components
+from gridops.llm.queries import archived_pages, language_model_scores, near_duplicate_components, stored_token_ids
 from gridops.operators import components, skew
 from tests.llm.corpus import frame, numbered, prose, specified, write_tables
-from tests.support import assert_same_rows, tuples_of
+from tests.support import assert_same_rows, losing_work, rows_of, run_together, tuples_of
 
 
 @pytest.fixture
@@ -33,3 +33,15 @@ def test_learned_spans_reach_every_copy_of_a_text(session):
     # The numbers are made up.
     texts = [f"ring +44 20 7946 0{n:03}" for n in range(20)] + ["ring 555-0100"] * 20
     assert tuples_of(redact_personal_data(frame(session, numbered(texts))), "text") == [("ring [PHONE]",)] * 40
+
+
+def test_results_survive_lost_shuffles(spark, tmp_path):
+    texts = [f"{prose(n % 10, 60)} {n % 20}" for n in range(40)]
+    pages = [{"page_id": page_id, "html": text} for page_id, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, documents=numbered(texts), pages=pages)
+    jobs = [near_duplicate_components, archived_pages, language_model_scores, stored_token_ids]
+    with losing_work(spark):
+        results = run_together(spark, lambda session, job: rows_of(job(session, data_dir).drop("score")), jobs)
+    for job, name in zip(jobs, ["near_duplicate_components", "archived_pages", "unigram_scores"]):
+        assert_same_rows(results[job].result(), specified(data_dir, name))
+    assert_same_rows(results[stored_token_ids].result(), rows_of(stored_token_ids(spark, data_dir)))
