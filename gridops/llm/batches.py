@@ -1,5 +1,6 @@
 """Running vectorised code on the texts of a DataFrame, in batches of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -67,17 +68,27 @@ def text_key() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_key")
 
 
-class _WithItsCode:
-    def __init__(self, value: object) -> None:
-        self.value = value
+class _Call:
+    """Unpickles as the result of a call."""
+
+    def __init__(self, function: Callable[[bytes], object], argument: bytes) -> None:
+        self.function, self.argument = function, argument
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return self.function, (self.argument,)
+
+
+def _load_in_freed_memory(pickled: bytes) -> object:
+    # The caches of earlier jobs hang in reference cycles, which a worker would hardly ever collect.
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    return pickle.loads(pickled)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package. Each Python worker keeps its copy, caches included, between tasks."""
-    return spark.sparkContext.broadcast(_WithItsCode(value))
+    """Broadcast an object along with its code. Each Python worker keeps its copy, caches included, between tasks."""
+    loading = cloudpickle.dumps(_Call(_load_in_freed_memory, cloudpickle.dumps(value)))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, loading))
 
 
 def chunk_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -47,6 +47,10 @@ class TreeEncoder:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._matches.__getitem__, self._pattern.findall(text))), np.int32)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        ids = list(map(self.encode, as_strings(texts)))
+        return as_lists(np.concatenate(ids), offsets_of(list(map(len, ids))))
+
     def encode_bytes(self, data: bytes) -> Tokens:
         if len(data) <= self._leaf_bytes:
             return self._merged[data]
@@ -104,23 +108,30 @@ class TreeDecoder:
         half = len(ids) // 2
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
+    def decode_all(self, lists: pa.Array) -> list[bytes]:
+        return [self.decode(ids.values) if ids.is_valid else b"" for ids in lists]
+
 
 def with_token_ids(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add `ids`, the tokens of each whole `text`; none for a null or empty one. There are no special tokens."""
     encoder = share(docs.sparkSession, TreeEncoder(read_ranks(ranks_path), pattern))
-
-    def encode(texts: pa.Array) -> dict:
-        ids = list(map(encoder.value.encode, as_strings(texts)))
-        return {"ids": as_lists(np.concatenate(ids), offsets_of(list(map(len, ids))))}
-
-    return annotate(docs, encode, "ids array<int>")
+    return annotate(docs, lambda texts: {"ids": encoder.value.encode_all(texts)}, "ids array<int>")
 
 
 def with_decoded_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Add `decoded`, the bytes that `ids` spell. A null list or id spells nothing; an id out of range is an error."""
     decoder = share(rows.sparkSession, TreeDecoder(read_ranks(ranks_path)))
+    return annotate(rows, lambda ids: {"decoded": decoder.value.decode_all(ids)}, "decoded binary", ["ids"], None)
+
+
+def with_round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`with_token_ids` and then `with_decoded_bytes`, in one Python worker per task instead of two."""
+    ranks = read_ranks(ranks_path)
+    coders = share(docs.sparkSession, (TreeEncoder(ranks, pattern), TreeDecoder(ranks)))
 
-    def decode(lists: pa.Array) -> dict:
-        return {"decoded": [decoder.value.decode(ids.values) if ids.is_valid else b"" for ids in lists]}
+    def there_and_back(texts: pa.Array) -> dict:
+        encoder, decoder = coders.value
+        ids = encoder.encode_all(texts)
+        return {"ids": ids, "decoded": decoder.decode_all(ids)}
 
-    return annotate(rows, decode, "decoded binary", ["ids"], chunk_bytes=None)
+    return annotate(docs, there_and_back, "ids array<int>, decoded binary", chunk_bytes=2**20)

@@ -7,7 +7,7 @@ of bulky results, so that two runs or two corpora are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.llm.byte_bpe import with_decoded_bytes, with_token_ids
+from gridops.llm.byte_bpe import with_round_trip
 from gridops.llm.decontamination import with_benchmark_matches
 from gridops.llm.identifier_rules import RULES
 from gridops.llm.jaccard_join import JaccardJoin
@@ -99,8 +99,7 @@ def document_token_counts(
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; report digests of its ids and of the bytes that they spell."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    docs = with_decoded_bytes(with_token_ids(read_table(spark, data_dir, "documents"), ranks), ranks)
+    docs = with_round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizer_dir))
     return docs.select(
         "doc_id",
         _size(F.col("ids")).alias("n_tokens"),
