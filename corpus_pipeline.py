@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.llm.byte_bpe import with_decoded_bytes, with_token_ids
+from gridops.llm.byte_bpe import with_round_trip
 from gridops.llm.decontamination import without_contaminated
 from gridops.llm.jaccard_join import JaccardJoin
 from gridops.llm.language_id import in_known_languages, train_profiles
@@ -43,8 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, token `ids` and their number, and whether decoding them gives the text back."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    encoded = with_decoded_bytes(with_token_ids(docs.select("doc_id", "text"), ranks), ranks)
+    encoded = with_round_trip(docs.select("doc_id", "text"), tokenizer_file(BYTE_RANKS))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("ids").cast("long")
     return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
