@@ -7,7 +7,6 @@ from gridops.operators.containment import lines_meeting_zones, points_in_zones
 from gridops.operators.ordering import with_rank
 from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import transformer_and_feeder
-from gridops.plans.live_queries import define_functions, worst_hit_queries
 from gridops.plans.weather.zones import WORST_HIT, latest_zones
 from gridops.session import checkpoint
 from gridops.sources.geo_files import line_parts, parse_line_files
@@ -48,11 +47,10 @@ def affected_assets(tables: Tables, zones: DataFrame, *by: str) -> DataFrame:
 def storm_affected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transformers and feeders under the latest storm, ranked within their type by rain rate.
 
-    The top of the ranking is offered to SQL as ``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``, which
-    follow the tables as new frames arrive. `register_map_queries` defines them without running this job.
+    `gridops.plans.catalog.register_map_queries` offers the top of the ranking to SQL, over the current rows,
+    as ``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``.
     """
     tables = Tables(spark, data_dir)
-    define_functions(spark, worst_hit_queries(tables))
     ranked = with_rank(affected_assets(tables, latest_zones(tables)), "asset_rank", worst_first(), ["asset_type"])
     return ranked.withColumn("asset_rank", F.col("asset_rank").cast("int"))
 

@@ -10,7 +10,7 @@ import pytest
 
 from gridops import jobs
 from gridops.plans.assets.loading import SchemaViolation
-from gridops.plans.catalog import register_named_queries, register_views
+from gridops.plans.catalog import register_map_queries, register_named_queries, register_views
 from gridops.plans.maps import service_map
 from tests.support import assert_same_rows, at, reading, tuples_of
 
@@ -138,7 +138,7 @@ def test_shared_results_and_option_lists_are_views(spark, awkward_data):
 
 def test_worst_hit_assets_can_be_called_from_sql(spark, awkward_data):
     session = spark.newSession()
-    jobs.storm_affected_assets(session, str(awkward_data))
+    register_map_queries(session, str(awkward_data))
     for name in ("worst_hit_transformers", "worst_hit_feeders"):
         assert_same_rows(session.sql(f"SELECT * FROM {name}()"), awkward_data.specified(name))
     assert session.sql("SELECT * FROM worst_hit_feeders(2)").count() == 2
