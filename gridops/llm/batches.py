@@ -44,6 +44,7 @@ def annotate(
     def columns(*arrays: pa.Array) -> pa.Array:
         parts = chunk_slices(np.diff(flatten(arrays[0])[1]), chunk_bytes) if chunk_bytes else [slice(None)]
         results = [pa.record_batch(compute(*(array[part] for array in arrays)), arrow_schema) for part in parts]
+        _release_unused_memory()
         return pa.concat_batches(results).to_struct_array()
 
     # Behind a generator the function runs once, even if its columns are both filtered on and returned.
@@ -78,10 +79,16 @@ class _Call:
         return self.function, (self.argument,)
 
 
+def _release_unused_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that they ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _load_in_freed_memory(pickled: bytes) -> object:
     # The caches of earlier jobs hang in reference cycles, which a worker would hardly ever collect.
     gc.collect()
-    pa.default_memory_pool().release_unused()
+    _release_unused_memory()
     return pickle.loads(pickled)
 
 

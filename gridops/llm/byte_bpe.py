@@ -10,6 +10,7 @@ around it is known to be sound, and nothing outside can change.
 import base64
 import heapq
 from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from gridops.llm.batches import annotate, as_lists, as_strings, flatten, offsets_of, share
-from gridops.llm.caches import CACHE_ENTRIES, BoundedCache
+from gridops.llm.caches import CACHE_ENTRIES, BoundedCache, PackedCache
+from gridops.llm.words import Words
 
 # How the published rank files expect text to be split; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 8
 LEAF_IDS = 2048
 
+_CHUNK_BYTES = 2**20
+
 Tokens = tuple[int, ...]
 
 
@@ -42,14 +46,14 @@ class TreeEncoder:
         self._ranks, self._pattern, self._leaf_bytes = ranks, regex.compile(pattern), leaf_bytes
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._merged = BoundedCache(self._merge_each, CACHE_ENTRIES // 3)
-        self._matches = BoundedCache(self._encode_matches, CACHE_ENTRIES * 2 // 3)
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._matches.__getitem__, self._pattern.findall(text))), np.int32)
+        self._matches = PackedCache(self._encode_matches, CACHE_ENTRIES * 2 // 3)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
-        ids = list(map(self.encode, as_strings(texts)))
-        return as_lists(np.concatenate(ids), offsets_of(list(map(len, ids))))
+        found = list(map(self._pattern.findall, as_strings(texts)))
+        matches = Words.of(pa.array(list(chain(*found)), pa.large_binary()), offsets_of(list(map(len, found))))
+        packed, byte_offsets = flatten(self._matches.get_all(matches.vocabulary).take(matches.ids))
+        ids = packed.view(np.int32)
+        return as_lists(ids, byte_offsets[matches.offsets] // ids.itemsize)
 
     def encode_bytes(self, data: bytes) -> Tokens:
         if len(data) <= self._leaf_bytes:
@@ -71,9 +75,9 @@ class TreeEncoder:
                 return left[:-before] + again + right[after:]
             before, after = before if left_holds else 2 * before, after if right_holds else 2 * after
 
-    def _encode_matches(self, matches: list[str]) -> list[bytes]:
+    def _encode_matches(self, matches: list[bytes]) -> list[bytes]:
         # A match that is a token stands for itself, whether or not merges lead to it.
-        encoded = ((self._ranks[m],) if m in self._ranks else self.encode_bytes(m) for m in map(str.encode, matches))
+        encoded = ((self._ranks[m],) if m in self._ranks else self.encode_bytes(m) for m in matches)
         return [array("i", tokens).tobytes() for tokens in encoded]
 
     def _merge_each(self, pieces: list[bytes]) -> list[Tokens]:
@@ -115,7 +119,11 @@ class TreeDecoder:
 def with_token_ids(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add `ids`, the tokens of each whole `text`; none for a null or empty one. There are no special tokens."""
     encoder = share(docs.sparkSession, TreeEncoder(read_ranks(ranks_path), pattern))
-    return annotate(docs, lambda texts: {"ids": encoder.value.encode_all(texts)}, "ids array<int>")
+
+    def encode(texts: pa.Array) -> dict:
+        return {"ids": encoder.value.encode_all(texts)}
+
+    return annotate(docs, encode, "ids array<int>", chunk_bytes=_CHUNK_BYTES)
 
 
 def with_decoded_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -134,4 +142,4 @@ def with_round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
         ids = encoder.encode_all(texts)
         return {"ids": ids, "decoded": decoder.decode_all(ids)}
 
-    return annotate(docs, there_and_back, "ids array<int>, decoded binary", chunk_bytes=2**20)
+    return annotate(docs, there_and_back, "ids array<int>, decoded binary", chunk_bytes=_CHUNK_BYTES)

@@ -2,6 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+
+from gridops.llm.batches import as_bytes
+from gridops.llm.words import WordTable
+
 CACHE_ENTRIES = 600_000
 LONGEST_KEY = 48
 
@@ -35,3 +41,26 @@ class BoundedCache(dict):
                 self.popitem()
         if len(key) <= LONGEST_KEY:
             self[key] = value
+
+
+class PackedCache:
+    """A cache from bytes to bytes in a quarter of the memory, as its first `capacity` entries are no Python objects."""
+
+    def __init__(self, compute: Callable[[list[bytes]], Sequence[bytes]], capacity: int) -> None:
+        self._capacity, self._recent = capacity, BoundedCache(compute, capacity // 6)
+        self._keys, self._values = WordTable(_binaries([])), _binaries([])
+
+    def get_all(self, keys: pa.Array) -> pa.Array:
+        """The value of each of the distinct `keys`."""
+        if len(self._recent) > self._recent.capacity // 2 and len(self._values) < self._capacity:
+            self._keys = WordTable(pa.concat_arrays([self._keys.words, _binaries(list(self._recent))]))
+            self._values = pa.concat_arrays([self._values, _binaries(list(self._recent.values()))])
+            self._recent.clear()
+        places = self._keys.find(keys)
+        missing = places < 0
+        values = [self._values.take(places[~missing]), _binaries(self._recent.get_all(as_bytes(keys.filter(missing))))]
+        return pa.concat_arrays(values).take(np.argsort(np.argsort(missing, kind="stable")))
+
+
+def _binaries(values: Sequence[bytes]) -> pa.Array:
+    return pa.array(values, pa.large_binary())

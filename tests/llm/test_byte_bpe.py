@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -38,8 +39,9 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, corpus, rank
 def test_any_shape_of_tree_gives_the_same_ids(ranks, leaf_bytes):
     rng, encoder, encode = random.Random(9), TreeEncoder(ranks, leaf_bytes=leaf_bytes), library(ranks).encode_ordinary
     fragments = [*" \n\x1c\x85\u00a0'.-0aesé中😀", "the", "ing", "'ll", "a" * 37, "-" * 21, " " * 9]
-    for text in ("".join(rng.choices(fragments, k=rng.randint(0, 30))) for _ in range(1000)):
-        assert encoder.encode(text).tolist() == encode(text)
+    texts = ["".join(rng.choices(fragments, k=rng.randint(0, 30))) for _ in range(1000)]
+    assert encoder.encode_all(pa.array(texts)).to_pylist() == list(map(encode, texts))
+    assert encoder.encode_all(pa.array([None, ""])).to_pylist() == [[], []]
 
 
 @pytest.mark.parametrize("seed", range(10))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridops.llm.batches import as_bytes, chunk_slices
-from gridops.llm.caches import BoundedCache
+from gridops.llm.caches import BoundedCache, PackedCache
 from gridops.llm.words import WordTable, split_words
 
 quickly = settings(max_examples=100, deadline=None, database=None)
@@ -37,3 +37,10 @@ def test_cache_stays_within_its_capacity_and_keeps_early_keys():
     keys = ["x" * length for length in range(100)]
     assert cache.get_all(keys) == [cache[key] for key in keys] == list(range(100))
     assert len(cache) <= 10 and "x" in cache and keys[-1] not in cache
+
+
+def test_packed_cache_answers_alike_before_and_after_it_fills_up():
+    cache = PackedCache(lambda keys: [key * 2 for key in keys], capacity=60)
+    for start in range(0, 200, 7):
+        keys = [str(number).encode() for number in reversed(range(start // 2, start + 9))]
+        assert cache.get_all(pa.array(keys, pa.large_binary())).to_pylist() == [key * 2 for key in keys]
