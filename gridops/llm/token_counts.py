@@ -7,25 +7,20 @@ to a cache in each Python worker, and only what that misses reaches the tokenize
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridops.llm.batches import annotate, as_bytes, share
-from gridops.llm.caches import CACHE_ENTRIES, BoundedCache
+from gridops.llm.caches import CACHE_ENTRIES, LONGEST_KEY, BoundedCache
+from gridops.llm.frequent_words import frequent_words
 from gridops.llm.tokenizing import Tokenizer
 from gridops.llm.words import WordTable
 
-_PRIMING_BYTES_PER_TEXT = 4096
-
 
 class TwoTierCounter:
-    """Counts tokens, with the `table_entries` most frequent pre-tokens of `priming_texts` in the first tier."""
+    """Counts tokens, with the distinct, `frequent` pre-tokens in the first tier."""
 
-    def __init__(self, tokenizer: Tokenizer, priming_texts: pa.Array, table_entries: int, cache_entries: int) -> None:
-        seen = tokenizer.pre_tokens(priming_texts)
-        counts = seen.counts()
-        most_frequent = np.argsort(-counts, kind="stable")[: min(table_entries, np.count_nonzero(counts > 1))]
+    def __init__(self, tokenizer: Tokenizer, frequent: pa.Array, cache_entries: int) -> None:
         self.tokenizer = tokenizer
-        self.frequent = WordTable(seen.vocabulary.take(most_frequent))
+        self.frequent = WordTable(frequent)
         self.frequent_lengths = np.array(tokenizer.lengths(as_bytes(self.frequent.words)), np.uint16)
         self.cache = BoundedCache(tokenizer.lengths, cache_entries)
 
@@ -39,21 +34,15 @@ class TwoTierCounter:
 
 
 def with_token_counts(
-    docs: DataFrame,
-    tokenizer_path: str,
-    *,
-    table_entries: int = 50_000,
-    cache_entries: int = CACHE_ENTRIES,
-    priming_rows: int = 4000,
+    docs: DataFrame, tokenizer_path: str, *, table_entries: int = 50_000, cache_entries: int = CACHE_ENTRIES
 ) -> DataFrame:
     """Add `n_tokens`, the number of ids that the tokenizer's library gives for each whole `text`.
 
     No special tokens are added; their strings within a text count as the library treats them. Null and
-    empty texts have none. The broadcast table is filled from at most `priming_rows` short texts. That
-    choice, like the sizes of the tiers, decides only where a length is found: no count depends on it.
+    empty texts have none. A first pass over all texts finds the frequent pre-tokens for the broadcast table.
+    The sizes of the tiers decide only where a length is found: no count depends on them.
     """
-    short = docs.select("text").where(F.octet_length("text") <= _PRIMING_BYTES_PER_TEXT)
-    priming_texts = pa.array([row.text for row in short.take(priming_rows)], pa.string())
-    tiers = TwoTierCounter(Tokenizer(tokenizer_path), priming_texts, table_entries, cache_entries)
-    counter = share(docs.sparkSession, tiers)
+    tokenizer = Tokenizer(tokenizer_path)
+    frequent = frequent_words(docs, tokenizer.pre_tokens, entries=table_entries, longest=LONGEST_KEY)
+    counter = share(docs.sparkSession, TwoTierCounter(tokenizer, frequent, cache_entries))
     return annotate(docs, lambda texts: {"n_tokens": counter.value.count(texts)}, "n_tokens long")

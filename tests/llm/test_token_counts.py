@@ -5,10 +5,12 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from gridops.llm.frequent_words import frequent_words
 from gridops.llm.queries import WORD_TOKENIZER, document_token_counts
 from gridops.llm.token_counts import TwoTierCounter, with_token_counts
 from gridops.llm.tokenizing import Tokenizer, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, frame, numbered, read_rows, with_clashing_columns
+from gridops.llm.words import split_words
+from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, tuples_of
 
 
@@ -36,10 +38,18 @@ def test_counts_do_not_depend_on_the_sizes_of_the_tiers(name):
     texts = [*ODD_TEXTS, *("".join(rng.choices(fragments, k=rng.randint(1, 12))) for _ in range(3000))]
     tokenizer, expected = Tokenizer(tokenizer_file(name)), library_counts(name, texts)
     for table_entries, cache_entries in [(0, 2), (50, 50), (10**5, 10**5)]:
-        counter = TwoTierCounter(tokenizer, pa.array(texts[:500]), table_entries, cache_entries)
+        frequent = tokenizer.pre_tokens(pa.array(texts[:500])).vocabulary[:table_entries]
+        counter = TwoTierCounter(tokenizer, frequent, cache_entries)
         assert counter.count(pa.array(texts)).tolist() == counter.count(pa.array(texts)).tolist() == expected
 
 
+def test_frequent_words_are_found_wherever_they_stand(spark):
+    texts = [*(prose(seed, 200) + " everywhere" * 10 for seed in range(20)), None, "last " * 200, "overlonglast " * 900]
+    docs = frame(spark, numbered(texts)).repartitionByRange(7, "doc_id")
+    found = frequent_words(docs, split_words, entries=30, longest=10, fan_in=2).to_pylist()
+    assert {b"everywhere", b"last"} <= set(found) and b"overlonglast" not in found and len(found) <= 30
+
+
 def test_counting_shuffles_nothing_and_keeps_other_columns(spark, capsys):
     docs = with_clashing_columns(frame(spark, numbered(["two words"])), "n_tokens")
     counted = with_token_counts(docs, tokenizer_file(WORD_TOKENIZER))
