@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.common import let
-from gridops.llm.batches import annotate, as_lists, ranges, share
+from gridops.llm.batches import annotate, as_lists, ranges, run_starts, share
 from gridops.llm.spans import running
 from gridops.llm.suffix_array import NO_WORD, SuffixArray
 from gridops.llm.words import NOT_ALPHANUMERIC, split_words
@@ -110,7 +110,7 @@ def _search_shard(texts: pa.Array, block: _Block) -> dict:
     shard = SuffixArray(words)
     longest, source = np.zeros_like(shard.order), np.zeros_like(shard.order)
     sightings = [np.empty((0, 2), np.int64)]
-    for length, suffixes, low, high in shard.search(block.in_terms_of(words.vocabulary)):
+    for length, suffixes, low, high in shard.search(block.in_terms_of(words.vocabulary), block.windows.max(initial=0)):
         items = block.item_at[suffixes]
         counted = np.flatnonzero(block.windows[items] <= length)
         # Suffixes that match the same words have the same range, and other ranges do not overlap it.
@@ -122,8 +122,9 @@ def _search_shard(texts: pa.Array, block: _Block) -> dict:
             documents = shard.documents_at(shard.order[ranges(first, count)])
             sightings.append(np.unique(np.column_stack([documents, np.repeat(item, count)]), axis=0))
 
-    # A match that is one word shorter than the one before it is only that one's tail.
-    heads = np.flatnonzero((longest > 0) & (np.diff(longest, prepend=0) >= 0))
+    # A match that ends no later than an earlier one is only a part of that.
+    matched = np.flatnonzero(longest)
+    heads = matched[run_starts(np.maximum.accumulate(matched + longest[matched]))]
     documents, items, rows = shard.documents_at(heads), block.item_at[source[heads]], np.arange(len(texts) + 1)
     matches = {
         "start": heads - shard.starts[documents],
