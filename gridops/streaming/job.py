@@ -1,5 +1,6 @@
 """What all streaming jobs share: their options, their folders and the way they are run."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -64,6 +65,15 @@ class StreamJob:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def pinned(self, setting: str, value: int) -> int:
+        """A setting that the job's state depends on: `value` for a new checkpoint, and ever after what it was then."""
+        files, path = FileSystem(self.spark, self.folder), f"{self.checkpoint_folder}/{setting}"
+        if not files.exists(path):
+            draft = f"{path}.{uuid.uuid4().hex}"
+            files.write_text(draft, str(value))
+            files.rename(draft, path)
+        return int(files.read_text(path))
+
     def source(self, table: str) -> DataFrame:
         return self.tables.stream(table, self.options.files_per_batch)
 

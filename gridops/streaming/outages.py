@@ -3,9 +3,11 @@
 In the two joins either side may come any time after the other, so by default their state keeps every
 row. A `max_lateness` bounds the state instead, and drops rows that come later than that. The joins are
 salted, because one outage or one place can hold most gasps and a stateful join cannot split a skewed
-partition later. Raise `salts` with the size of the cluster, but keep it for the life of a checkpoint.
+partition later. By default their `salts` grow with the cluster. Waiting rows were salted by the number of
+the first run, so a job that resumes keeps that number.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +31,11 @@ def _gasps(job: StreamJob) -> DataFrame:
     return thin_copies(outage_gasps(job.source("meter_alerts")), "alert_id")
 
 
+def _salts(job: StreamJob, asked: int | None) -> int:
+    """Each salt splits a hot key further but repeats the other side, so the default is a root of the cores."""
+    return job.pinned("salts", asked or 2 * math.isqrt(job.spark.sparkContext.defaultParallelism))
+
+
 def _expiring(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
     return stream if max_lateness is None else stream.withWatermark(time, interval_text(max_lateness))
 
@@ -44,7 +51,7 @@ def outage_gasp_stream_join(
     *,
     max_delay: timedelta = 30 * SECOND,
     max_lateness: timedelta | None = None,
-    salts: int = 8,
+    salts: int | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to `matched_gasps` each gasp that was sent within `max_delay` of the start of its outage."""
@@ -53,7 +60,7 @@ def outage_gasp_stream_join(
     outages = _expiring(job.source("outage_events"), "start_time", max_lateness)
     delay = seconds_between("start_time", "event_time").alias("delay_seconds")
     matches = (
-        salted_join(gasps, outages, ["outage_id"], "alert_id", salts)
+        salted_join(gasps, outages, ["outage_id"], "alert_id", _salts(job, salts))
         .where(_event_follows("start_time", max_delay))
         .select("alert_id", "outage_id", "meter_id", "outage_type", "start_time", delay)
     )
@@ -67,7 +74,7 @@ def outage_weather_stream(
     levels: Selection = ("heavy", "extra_heavy"),
     lifetime: timedelta = FRAME_LIFETIME,
     max_lateness: timedelta | None = None,
-    salts: int = 4,
+    salts: int | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to `gasps_in_rain` each gasp with every heavy rain zone that lay over its meter just before."""
@@ -77,7 +84,8 @@ def outage_weather_stream(
     frames = thin_copies(job.source("weather_frames"), "frame_id")
     heavy = lasting_zones(frames, lifetime).where(is_selected("intensity_level", levels))
     zones = _expiring(heavy, "frame_time", max_lateness).dropDuplicates(["frame_id", "zone_index", "frame_time"])
-    pairs = events_in_zones(gasps, "alert_id", zones, lifetime, salts).where(_event_follows("frame_time", lifetime))
+    near = events_in_zones(gasps, "alert_id", zones, lifetime, _salts(job, salts))
+    pairs = near.where(_event_follows("frame_time", lifetime))
     lag = seconds_between("frame_time", "event_time").alias("lag_seconds")
     return job.append_to(
         "gasps_in_rain", pairs.select("alert_id", "frame_id", "zone_index", "meter_id", "intensity_level", lag)

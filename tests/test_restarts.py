@@ -31,6 +31,8 @@ STREAMS = {
     "reading_enrichment_stream": (["meter_readings"], False),
     "late_reading_split": (["meter_readings"], False),
 }
+# These are asked for another number of salts in every run, as happens on a cluster that is resized.
+SALTED = ("outage_weather_stream", "outage_gasp_stream_join")
 CUTS = (at(-61), at(-24))
 
 
@@ -60,6 +62,8 @@ def outcomes(spark, request, tmp_path_factory):
         if name.endswith("_refresh"):
             resume = {"output_dir": str(output_dir)}
         for number, wave in enumerate(waves):
+            if name in SALTED:
+                resume["salts"] = 2 + 3 * number
             result = getattr(jobs, name)(session, str(data.add(**wave)), **resume)
             if number == 1:
                 forget_last_commit(output_dir)
