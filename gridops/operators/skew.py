@@ -4,6 +4,8 @@ Most jobs need none of this: they aggregate by the key first, which shrinks a ho
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +39,12 @@ def salted_join(
     """An inner or left shuffle join that splits each key's rows of `left` into `salts` parts.
 
     Their partners in `right` are repeated per part. The salt hashes `spread_by` with the number of the
-    row's partition, which parts exact copies too and is the same when a task is run again.
+    row's partition, which parts exact copies too and is the same when a task is run again. Rows with a
+    null key have no partner, and are spread over all tasks.
     """
     salts = F.lit(salts).cast("long")
-    left = left.withColumn("salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
+    anywhere, keyless = F.xxhash64(spread_by, F.spark_partition_id()), reduce(or_, map(F.isnull, keys))
+    left = left.withColumn("salt", F.when(keyless, anywhere).otherwise(F.pmod(anywhere, salts)))
     right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted_keys = [*keys, "salt"]
     if not left.isStreaming:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, is_selected
 from gridops.functions.hexgrid import CELL_SPACING, cell_id, cell_of
-from gridops.plans.assets.hierarchy import PARENTS
+from gridops.plans.assets.hierarchy import PARENTS, with_parents
 from gridops.session import output_folder
 from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
@@ -21,11 +21,13 @@ def flatten_hierarchy(tables: Tables) -> DataFrame:
         return rows.toDF(*(PREFIXES[name] + column for column in rows.columns))
 
     context = prefixed("meters")
+    columns = list(context.columns)
     for child, (parent, link) in PARENTS.items():
-        parent_id = PREFIXES[parent] + link
-        context = context.join(prefixed(parent), F.col(PREFIXES[child] + link) == F.col(parent_id), "left")
-        context = context.drop(parent_id)
-    return context
+        key = PREFIXES[child] + link
+        upper = prefixed(parent).withColumnRenamed(PREFIXES[parent] + link, key)
+        context = with_parents(tables, context, "mtr_meter_id", upper, key)
+        columns += [name for name in upper.columns if name != key]
+    return context.select(columns)
 
 
 def meter_context(tables: Tables) -> DataFrame:

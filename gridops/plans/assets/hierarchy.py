@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridops.operators.skew import lookup
 from gridops.sources.tables import Tables
 
 # Each asset table's parent table and the column that links the two, from the bottom up.
@@ -13,18 +14,29 @@ PARENTS = {
 }
 
 
+def with_parents(tables: Tables, meters: DataFrame, meter_id: str, parents: DataFrame, link: str) -> DataFrame:
+    """Add to a row per meter the row of `parents` that its `link` names, or nulls.
+
+    One asset may serve a large share of all meters. Unless they all fit one task, its rows are split.
+    """
+    if tables.fits_one_task("meters"):
+        return meters.join(parents, link, "left")
+    return lookup(meters, parents, link, spread_by=meter_id)
+
+
 def meters_with(tables: Tables, *columns: str) -> DataFrame:
     """One row per registered meter: `meter_id` and `columns`, each from the lowest level that has it.
 
     Only the levels that the columns need are joined. Above a broken link they are null.
     """
-    rows = tables["meters"]
+    rows, needed = tables["meters"], {*columns, *(link for _, link in PARENTS.values())}
     for parent, link in PARENTS.values():
         present = set(rows.columns)
         if present.issuperset(columns):
             break
         upper = tables[parent]
-        rows = rows.join(upper.select(link, *(name for name in upper.columns if name not in present)), link, "left")
+        added = upper.select(link, *(name for name in upper.columns if name in needed - present))
+        rows = with_parents(tables, rows, "meter_id", added, link)
     return rows.select("meter_id", *columns)
 
 

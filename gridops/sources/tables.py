@@ -12,8 +12,8 @@ from gridops.sources.schemas import SCHEMAS
 from gridops.timeframe import TimeRange, as_utc
 
 DATE_PARTITION = "event_date"
+SPLIT_BYTES = 128 * 2**20
 
-_SPLIT_BYTES = 128 * 2**20
 _LEAST_TASK_BYTES = 32 * 2**10
 
 
@@ -36,6 +36,13 @@ class Tables:
     def exists(self, name: str) -> bool:
         return FileSystem(self.spark, self.data_dir).exists(self.path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of the table's files."""
+        return FileSystem(self.spark, self.data_dir).size(self.path(name))
+
+    def fits_one_task(self, name: str) -> bool:
+        return self.size(name) < SPLIT_BYTES
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._days(name, None, None)
 
@@ -63,8 +70,8 @@ class Tables:
         """
         rows = self[name] if rows is None else rows
         cores = self.spark.sparkContext.defaultParallelism
-        size = FileSystem(self.spark, self.data_dir).size(self.path(name))
-        if size >= cores * _SPLIT_BYTES:
+        size = self.size(name)
+        if size >= cores * SPLIT_BYTES:
             return rows
         return rows.repartition(min(cores, size // _LEAST_TASK_BYTES + 1), SCHEMAS[name].names[0])
 

@@ -12,6 +12,7 @@ from gridops.operators import correlation, proximity, skew
 from gridops.operators.ordering import with_rank
 from gridops.plans.catalog import register_named_queries
 from gridops.session import shared_folder
+from gridops.sources import tables
 from gridops.sources.tables import Tables
 from tests.support import DataFolder, assert_same_rows, rows_of, run_together, selected_cases, tuples_of
 
@@ -33,6 +34,8 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "reading_enrichment_stream",
     "minute_energy_stream",
     "outage_weather_stream",
+    "hierarchy_rollup",
+    "meter_context_card",
 ]
 
 
@@ -45,6 +48,7 @@ def outcomes_as_if_large(spark, request, awkward_data):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(skew, "ROWS_PER_PIECE", 2)
+        patch.setattr(tables, "SPLIT_BYTES", 0)
         patch.setattr(proximity, "MAX_BROADCAST_ROWS", 0)
         patch.setattr(correlation, "SERIES_PER_BLOCK", 2)
         cases = selected_cases(request, test_result_is_the_same_when_keys_are_split_and_nothing_is_broadcast)
@@ -56,9 +60,10 @@ def test_result_is_the_same_when_keys_are_split_and_nothing_is_broadcast(outcome
     assert_same_rows(outcomes_as_if_large[name].result(), awkward_data.specified(name))
 
 
-def test_spread_join_shares_a_hot_key_among_the_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("hot", [0, None])
+def test_spread_join_shares_a_hot_key_among_the_tasks(spark, monkeypatch, hot):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 100)
-    facts = spark.range(12_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000))
+    facts = spark.range(12_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id") % 1000))
     joined = skew.spread_join(facts, spark.range(900).toDF("key"), ["key"], "id", "left")
     sizes = [size for (size,) in tuples_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 12_000
