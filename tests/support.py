@@ -91,11 +91,10 @@ class DataFolder:
         return self
 
     def query(self, sql: str) -> list[dict]:
-        """Run DuckDB SQL over the tables."""
+        """Run DuckDB SQL over all tables of the folder."""
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                table = self.path / f"{name}.parquet"
-                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+            for table in self.path.glob("*.parquet"):
+                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
             return connection.sql(sql).to_arrow_table().to_pylist()
 
     def specified(self, job: str) -> list[dict]:
