@@ -101,6 +101,22 @@ def lookup(
     return spread_join(facts, dimension, [key], spread_by, how, history)
 
 
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], most_rows: int, spread_by: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most `most_rows`, which are safe to gather, and those of the others, if any.
+
+    Null is a key like any other.
+    """
+    keyed = rows.withColumn("group_key", F.struct(*keys))
+    sizes = keyed.groupBy(*keys).count().where(F.col("count") > most_rows)
+    large = checkpoint(sizes.select(F.struct(*keys).alias("group_key"), F.lit(True).alias("is_large")))
+    if large.isEmpty():
+        return rows, None
+    marked = lookup(keyed, large, "group_key", spread_by)
+    return marked.where(F.isnull("is_large")).select(rows.columns), marked.where("is_large").select(rows.columns)
+
+
 def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
     """Drop most rows that repeat an id, where they are read. Use it before a streaming `dropDuplicates`.
 
