@@ -13,6 +13,7 @@ from gridops.llm.identifier_rules import RULES
 from gridops.llm.jaccard_join import JaccardJoin
 from gridops.llm.language_id import train_profiles, with_language
 from gridops.llm.language_model import score_texts, train_language_model
+from gridops.llm.packing import CAPACITY, cut_into_pieces, with_places
 from gridops.llm.personal_data import with_personal_data
 from gridops.llm.token_counts import with_token_counts
 from gridops.llm.token_shards import read_token_shards, write_token_shards
@@ -123,6 +124,16 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_documents(
+    spark: SparkSession, data_dir: str, *, capacity: int = CAPACITY, end_id: int = 2, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of `capacity` tokens; report each piece's origin, checksum and place."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    pieces = cut_into_pieces(docs, tokenizer, end_id, max_tokens=capacity)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return with_places(summed, capacity=capacity)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is kept out of training, by a checksum of its id. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")

@@ -21,7 +21,7 @@ from gridops.llm.tokenizing import ID_TYPE, Tokenizer
 _IDS_PER_BATCH = 2**20
 
 
-class _DocumentEncoder:
+class DocumentEncoder:
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self._tokenizer, self._end_id, self._cache = tokenizer, end_id, BoundedCache(tokenizer.encode)
 
@@ -53,7 +53,7 @@ def write_token_shards(
     if planes not in PLANE_BITS or block_ids < 1:
         raise ValueError(f"planes must be one of {list(PLANE_BITS)}, and block_ids positive")
     folder = new_folder(docs.sparkSession, folder)
-    encoder = share(docs.sparkSession, _DocumentEncoder(Tokenizer(tokenizer_path), end_id))
+    encoder = share(docs.sparkSession, DocumentEncoder(Tokenizer(tokenizer_path), end_id))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if (first := next(batches, None)) is None:
