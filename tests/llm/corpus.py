@@ -18,6 +18,7 @@ SCHEMAS = {
     ),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
+    "conversations": pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"}),
 }
 
 ODD_TEXTS = [
