@@ -19,6 +19,7 @@ from gridops.timeframe import HOUR, MICROSECOND, SECOND
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_GROUPS = 50_000
 ROWS_PER_PIECE = 20_000
+SIEVE_WORDS = 2**21
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
@@ -67,10 +68,10 @@ def spread_join(
 ) -> DataFrame:
     """A `salted_join` that salts only the hot keys of `left`, each by its size.
 
-    Where a row typically meets many `partners`, smaller groups count as hot. A stream cannot be counted;
-    its hot keys are taken from `history`, the rows that it has so far.
+    Where a row typically meets many `partners`, smaller groups count as hot. Keys are counted in `history` if
+    there is one: the rows that a stream has so far, or a narrow copy that saves a second scan of `left`.
     """
-    hot = checkpoint(hot_groups(history, keys, partners)) if left.isStreaming else hot_groups(left, keys, partners)
+    hot = hot_groups(left, keys, partners) if history is None else checkpoint(hot_groups(history, keys, partners))
     left, right = (side.join(F.broadcast(hot), list(keys), "left") for side in (left, right))
     return salted_join(left, right, keys, spread_by, F.coalesce("pieces", F.lit(1)), how).drop("pieces")
 
@@ -101,6 +102,27 @@ def lookup(
     return spread_join(facts, dimension, [key], spread_by, how, history)
 
 
+def sparse_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str, history: DataFrame
+) -> DataFrame:
+    """A `lookup` for bulky facts of which few have a partner, given a narrow `history` of their keys.
+
+    Where the dimension is too large to broadcast, a Bloom filter of its keys still is not: it has at most
+    `SIEVE_WORDS` words, and a key sets three bits of one. Only the facts that pass it are shuffled. It lets
+    a tenth of the others through at twenty million keys, and ever more beyond.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS)).alias("sieve_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
+    sieve = F.broadcast(dimension.groupBy(word).agg(F.bit_or(bits).alias("sieve_bits")))
+    sifted = facts.select("*", word).join(sieve, "sieve_word", "left")
+    passes = F.zeroifnull("sieve_bits").bitwiseAND(bits) == bits
+    hopeful, hopeless = (sifted.where(side).drop("sieve_word", "sieve_bits") for side in (passes, ~passes))
+    joined = spread_join(hopeful, dimension, [key], spread_by, how, history)
+    return joined if how == "inner" else joined.unionByName(hopeless, allowMissingColumns=True)
+
+
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], most_rows: int, spread_by: str
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -70,6 +70,17 @@ def test_spread_join_shares_a_hot_key_among_the_tasks(spark, monkeypatch, hot):
     assert max(sizes) < 12_000 / 5
 
 
+@pytest.mark.parametrize("words", [1, 2**21])
+def test_sparse_lookup_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    facts = spark.range(300).selectExpr("id", "nullif(id % 100, 0) AS key")
+    dimension = spark.range(0, 200, 7).selectExpr("id AS key", "-id AS found")
+    for how in ("left", "inner"):
+        joined = skew.sparse_lookup(facts, dimension, "key", "id", how, history=facts)
+        assert tuples_of(joined) == tuples_of(facts.join(dimension, "key", how))
+
+
 def test_a_burst_within_one_second_is_cut_into_unbroken_slices(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 100)
     times = F.when(F.col("id") < 1000, 1_800_000_000 + F.col("id") * 1000).otherwise((F.col("id") - 1000) * 70_000_000)
