@@ -14,7 +14,7 @@ from gridops.llm.spans import regex_matches
 class Rule:
     """Matches of `pattern` that are `valid` are of this `kind`.
 
-    A number that stands next to another runs into it and fails, so such a match is searched for a valid `part`.
+    A number that stands next to another runs into it and fails, so such a match may be searched for a valid `part`.
     """
 
     kind: str
@@ -70,8 +70,8 @@ def span(kind: Column, start: Column, end: Column, found_by: str) -> Column:
     return record(start=start, place=F.coalesce(place, F.lit(len(RULES) + 1)), end=end, kind=kind, by=F.lit(found_by))
 
 
-def rule_spans(text: Column) -> Column:
-    """Of each rule's leftmost matches that do not overlap, the valid ones and the valid parts of the others."""
+def rule_spans(text: Column, with_parts: bool) -> Column:
+    """Of each rule's leftmost matches that do not overlap, the valid ones; `with_parts` of the others that are."""
 
     def spans_of(rule: Rule) -> Column:
         def within(match: Column) -> Column:
@@ -80,7 +80,7 @@ def rule_spans(text: Column) -> Column:
 
             kind, start = F.lit(rule.kind), match["start"]
             whole = F.when(rule.valid(match["value"]), F.array(span(kind, start, match["end"], "rule")))
-            if rule.part is None:
+            if rule.part is None or not with_parts:
                 return whole.otherwise(F.array())
             parts = F.filter(regex_matches(match["value"], rule.part), lambda part: rule.valid(part["value"]))
             return whole.otherwise(F.transform(parts, of_part))

@@ -1,19 +1,19 @@
 """Finding personal data by its form, and by the words around it, with DataFrame functions only.
 
-Fixed rules find seeds. The words before and after anything that could be an identifier form patterns,
-such as "call me on _", and patterns and identifiers form a bipartite graph. Confidence flows through it
-in turns: a pattern is trusted for a kind once most of the distinct identifiers that it frames are known
-to be of that kind, and the others that it frames then become known themselves (Brin, 1998; Agichtein
-and Gravano, 2000).
+Fixed rules find seeds. The words before and after anything that could be an identifier form patterns together
+with its shape, such as "call me on <number>", and patterns and identifiers form a bipartite graph. Confidence
+flows through it in turns: a pattern is trusted for a kind once most of the distinct identifiers that it frames
+are known to be of that kind, and the others that it frames then become known themselves (Brin, 1998; Agichtein
+and Gravano, 2000). A date or a code in a place where addresses stand is of another shape, and is left alone.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.common import record
+from gridops.functions.common import fields_of, let, record
 from gridops.llm.batches import columns_except, text_key
 from gridops.llm.identifier_rules import rule_kind, rule_spans, span
-from gridops.llm.spans import regex_matches, replace_spans
+from gridops.llm.spans import as_matches, regex_matches, replace_spans
 from gridops.operators.skew import lookup
 from gridops.session import checkpoint
 
@@ -24,24 +24,40 @@ _CANDIDATE = (
     rf"|(?=[\p{{L}}_%+./-]*+(?:[0-9@]|{_SPELLED_OUT}))"
     rf"[\p{{L}}0-9_@%+]++(?:(?:[.:/-]{{1,2}}|{_SPELLED_OUT})[\p{{L}}0-9_@%+]++)*+)"
 )
-_SHORTEST_CANDIDATE = 6
+# The shapes that look alike however they are written; the first that fits counts.
+_SHAPES = {
+    "address": r"@|[\[(]at[\])]",
+    "date": r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4})(?![0-9./-])",
+    "dotted": r"^[0-9]++(?:\.[0-9]++){3}\z",
+    "number": r"^(?:[+\x20().-]*+[0-9]){7}[0-9\x20().-]*+\z",
+}
+# A given seed is matched as a run of whole words and single other characters.
+_TOKEN = r"[\p{L}\p{M}\p{N}]++|\S"
 _CONTEXT_WORDS = (1, 2, 3)
-_CONTEXT_CHARACTERS = 60
+_LONGEST_READABLE_PATTERN = 200
 _Z = 1.96
 
 
 def with_personal_data(
-    docs: DataFrame, *, seeds: DataFrame | None = None, iterations: int = 4, min_confidence: float = 0.5
+    docs: DataFrame,
+    *,
+    seeds: DataFrame | None = None,
+    iterations: int = 4,
+    min_confidence: float = 0.5,
+    split_numbers: bool = False,
 ) -> DataFrame:
     """Add `spans`, the personal data in each whole `text`: `kind`, `start`, `end` and what it was `found_by`.
 
-    That is a "rule", a rule applied to a "part" of adjoining numbers, or "learning". Places count code
-    points, and the end is exclusive. Spans are sorted by start, then by kind in the order of the rules, and
-    may overlap. Null and empty texts have none. Copies of a text or of an identifier lend a pattern no
-    weight. `seeds` (`kind`, `value`) may name more known identifiers, also of new kinds.
+    That is a "rule", "learning" or, with `split_numbers`, a rule applied to a "part" of numbers that run into
+    each other. Places count code points, and the end is exclusive. Spans are sorted by start, then by kind in
+    the order of the rules, and may overlap. Of equally likely kinds, the last in the alphabet is named.
+
+    `seeds` (`kind`, `value`) may name more known identifiers of any kind, length and shape, such as names. They are
+    found wherever they stand as whole words. Null and empty texts have no spans, and a long one needs memory in
+    proportion to its length. Copies of a text or of an identifier lend a pattern no weight.
     """
     packed = docs.select(F.struct(*columns_except(docs, "spans")).alias("row"), text_key())
-    mentions = find_mentions(docs)
+    mentions = find_mentions(docs, seeds)
     known = _known_identifiers(mentions, seeds)
     patterns = _bootstrap(mentions, known, iterations, min_confidence)
     found = lookup(packed, _learned_spans(mentions, known, patterns), "text_key", "text_key")
@@ -49,13 +65,14 @@ def with_personal_data(
     def public(each: Column) -> Column:
         return record(kind=each["kind"], start=each["start"], end=each["end"], found_by=each["by"])
 
-    spans = F.concat(rule_spans(F.make_valid_utf8("row.text")), F.coalesce("learned", F.array()))
+    spans = F.concat(rule_spans(F.make_valid_utf8("row.text"), split_numbers), F.coalesce("learned", F.array()))
     return found.withColumn("spans", F.transform(F.sort_array(spans), public)).select("row.*", "spans")
 
 
-def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
+def redact_personal_data(docs: DataFrame, *, split_numbers: bool = True, **options) -> DataFrame:
     """`docs` with each span of `with_personal_data` replaced by its kind, as in "[EMAIL]". Nothing else changes."""
-    found = with_personal_data(docs.select(F.struct("*").alias("document"), "text"), **options)
+    packed = docs.select(F.struct("*").alias("document"), "text")
+    found = with_personal_data(packed, split_numbers=split_numbers, **options)
     redacted = replace_spans(
         F.make_valid_utf8("text"), F.col("spans"), lambda each: F.concat(F.lit("["), F.upper(each["kind"]), F.lit("]"))
     )
@@ -66,30 +83,73 @@ def trusted_patterns(
     docs: DataFrame, *, seeds: DataFrame | None = None, iterations: int = 4, min_confidence: float = 0.5
 ) -> DataFrame:
     """The `pattern`, `kind` and `confidence` of the contexts that `with_personal_data` learns, for review."""
-    mentions = find_mentions(docs)
+    mentions = find_mentions(docs, seeds)
     return _bootstrap(mentions, _known_identifiers(mentions, seeds), iterations, min_confidence)
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Each possible identifier of each distinct text: its place, `value`, `patterns`, and `rule_kind` if it has one."""
     text = F.make_valid_utf8("text")
-    suspect = docs.where(text.rlike("[0-9@]") | text.contains("at]") | text.contains("at)"))
+    suspect = docs.where(text.rlike(r"[0-9@]|[\[(](?:at|dot)[\])]"))
     found = suspect.select(text_key(), F.inline(regex_matches(text, _CANDIDATE)))
+    if seeds is not None:
+        found = found.union(_occurrences(docs, seeds))
 
-    def tidy(context: Column) -> Column:
+    def tidy(context: str) -> Column:
         return F.trim(F.regexp_replace(F.lower(context), r"\s+", " "))
 
-    before = tidy(F.right("before", F.lit(_CONTEXT_CHARACTERS)))
-    after = tidy(F.left("after", F.lit(_CONTEXT_CHARACTERS)))
+    def compact(pattern: Column) -> Column:
+        return F.when(F.length(pattern) > _LONGEST_READABLE_PATTERN, F.sha2(pattern, 256)).otherwise(pattern)
+
+    most = max(_CONTEXT_WORDS)
+    frame = record(
+        before=F.substring_index(tidy("before"), " ", -most),
+        slot=F.format_string("<%s>", _shape(F.col("value"))),
+        after=F.substring_index(tidy("after"), " ", most),
+    )
     patterns = F.array(
-        *(F.concat(F.substring_index(before, " ", -words), F.lit(" _")) for words in _CONTEXT_WORDS),
-        *(F.concat(F.lit("_ "), F.substring_index(after, " ", words)) for words in _CONTEXT_WORDS),
+        *(F.struct(F.substring_index("before", " ", -words), F.lit("")) for words in _CONTEXT_WORDS),
+        *(F.struct(F.lit(""), F.substring_index("after", " ", words)) for words in _CONTEXT_WORDS),
     )
-    worded = F.array_distinct(F.filter(patterns, lambda pattern: pattern.rlike(r"\p{L}"))).alias("patterns")
-    mentions = found.where(F.length("value") >= _SHORTEST_CANDIDATE).select("text_key", "start", "end", "value", worded)
+    worded = F.filter(F.array_distinct(patterns), lambda sides: F.concat(sides.col1, sides.col2).rlike(r"\p{L}"))
+    written = F.transform(worded, lambda sides: compact(F.trim(F.concat_ws(" ", sides.col1, "slot", sides.col2))))
+    place = ["text_key", "start", "end", "value"]
+    mentions = found.select(*place, fields_of(frame)).select(*place, written.alias("patterns"))
     return checkpoint(mentions.distinct().withColumn("rule_kind", rule_kind(F.col("value"))))
 
 
+def _shape(value: Column) -> Column:
+    """One of `_SHAPES`, or else the value with each run of capitals as A, other letters as a and digits as 9."""
+    outline = value
+    for run, mark in ((r"\p{Lu}++", "A"), (r"[\p{L}&&\P{Lu}]++", "a"), ("[0-9]++", "9")):
+        outline = F.regexp_replace(outline, run, mark)
+    return F.coalesce(*(F.when(value.rlike(pattern), name) for name, pattern in _SHAPES.items()), outline)
+
+
+def _occurrences(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The matches of the `seeds`: of each run of as many tokens as some seed has, those that spell one."""
+    values = checkpoint(seeds.select(F.trim("value").alias("value")).where("value != ''").distinct())
+    sizes = [size for (size,) in values.select(F.regexp_count("value", F.lit(_TOKEN))).distinct().collect() if size]
+    texts = docs.select(text_key(), F.make_valid_utf8("text").alias("text"))
+
+    def runs(tokens: Column) -> Column:
+        def of_size(size: Column) -> Column:
+            def from_token(token: Column, i: Column) -> Column:
+                rest = F.transform(F.slice(tokens, i + 2, size - 1), lambda later: F.concat(later.before, later.value))
+                value = F.concat(token["value"], F.array_join(rest, ""))
+                return record(start=token["start"], end=token["start"] + F.length(value), value=value)
+
+            return F.transform(tokens, from_token)
+
+        return F.flatten(F.transform(F.lit(sizes).cast("array<int>"), of_size))
+
+    candidates = texts.select("text_key", F.inline(let(regex_matches(F.col("text"), _TOKEN), runs)))
+    hits = lookup(candidates, values, "value", "text_key", "inner").groupBy("text_key")
+    spans = checkpoint(hits.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    found = lookup(texts, spans, "text_key", "text_key", "inner")
+    return found.select("text_key", F.inline(as_matches(F.col("text"), F.col("spans"))))
+
+
 def _known_identifiers(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
     known = mentions.select("value", F.col("rule_kind").alias("kind"))
     if seeds is not None:

@@ -4,12 +4,13 @@ Their cost stays close to linear in the text, however many stretches it has.
 """
 
 from collections.abc import Callable
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridops.functions.common import let
+from gridops.functions.common import let, record
 
 _UTF32_MARK = "\ufeff".encode("utf-32-be")
 
@@ -54,14 +55,33 @@ def regex_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
+def _between(points: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text in UTF-32, which unlike a string can be cut without walking it from its start."""
+    # The decoder drops a leading byte order mark, which must not be one of the text's own.
+    return F.decode(F.concat(F.lit(_UTF32_MARK), points.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+
+
+def as_matches(text: Column, spans: Column) -> Column:
+    """Sorted `spans` of `text` in the form that `regex_matches` gives."""
+
+    def described(points: Column) -> Column:
+        def match(span: Column, i: Column) -> Column:
+            start, end = span["start"], span["end"]
+            earlier = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+            later = F.coalesce(F.get(spans, i + 1)["start"], (F.length(points) / 4).cast("int"))
+            cuts = {"value": (start, end), "before": (earlier, start), "after": (end, later)}
+            return record(start=start, end=end, **{name: _between(points, *cut) for name, cut in cuts.items()})
+
+        return F.transform(spans, match)
+
+    return let(F.encode(text, "UTF-32"), described)
+
+
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """`text` with each of the `spans`, which are sorted by `start`, replaced. The first stands for all that overlap."""
 
     def rebuilt(points: Column, ordered: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # The decoder drops a leading byte order mark, which must not be one of the text's own.
-            marked = F.concat(F.lit(_UTF32_MARK), points.substr(4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
+        between = partial(_between, points)
 
         def up_to(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
@@ -71,7 +91,6 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
     def if_any(ordered: Column) -> Column:
         reach = running(F.transform(ordered, lambda span: span["end"]), F.greatest)
-        # Unlike a string, a fixed-width encoding can be cut without walking it from its start.
         changed = let(F.encode(text, "UTF-32"), lambda points: let(reach, lambda r: rebuilt(points, ordered, r)))
         return F.when(F.size(ordered) > 0, changed).otherwise(text)
 

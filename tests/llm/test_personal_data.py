@@ -1,8 +1,10 @@
 """Every address, number and name in these tests is made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from gridops.llm.personal_data import redact_personal_data, trusted_patterns, with_personal_data
 from gridops.llm.queries import personal_data_spans
@@ -47,12 +49,42 @@ def learned(spark, texts, **options):
 
 
 def assert_rules_agree(spark, data_dir):
-    """The rules' spans are exactly those of the plain expressions, and stand among all spans in the same order."""
-    found, expected = rows_of(personal_data_spans(spark, data_dir)), list(map(expected_row, read_rows(data_dir)))
-    by_rule = {row["base_sha256"]: row["spans"].split(",") for row in expected}
-    for row in found:
-        row["spans"] = ",".join(s for s in row["spans"].split(",") if s in by_rule.get(row["base_sha256"], ()))
-    assert_same_rows(found, expected)
+    """Where contexts teach nothing, the spans are exactly those of the plain expressions."""
+    assert_same_rows(personal_data_spans(spark, data_dir), list(map(expected_row, read_rows(data_dir))))
+
+
+def plain_bootstrap(mentions, iterations=4):
+    """The kind that each (before, value, shape, after) is learned to be, or None."""
+
+    def patterns_of(before, value, shape, after):
+        sides = [("before", *before.split()[-n:]) for n in (1, 2, 3)] + [("after", *after.split()[:n]) for n in (1, 2, 3)]
+        return {(shape, side) for side in sides}
+
+    def least_share(hits, trials, z=1.96):
+        share = hits / trials
+        margin = z * math.sqrt(share * (1 - share) / trials + z**2 / 4 / trials**2)
+        return (share + z**2 / 2 / trials - margin) / (1 + z**2 / trials)
+
+    framed, seeds = defaultdict(set), {}
+    for mention in mentions:
+        for pattern in patterns_of(*mention):
+            framed[pattern].add(value := mention[1])
+        for kind, (pattern, valid) in reversed(PLAIN_RULES.items()):
+            if re.fullmatch(pattern, value) and valid(value):
+                seeds[value] = (1.0, kind)
+    known = seeds
+    for _ in range(iterations):
+        trusted = defaultdict(list)
+        for pattern, values in framed.items():
+            for kind in PLAIN_RULES:
+                hits = sum(known[value][0] for value in values & known.keys() if known[value][1] == kind)
+                if (confidence := least_share(hits, len(values))) >= 0.5:
+                    trusted[pattern].append((confidence, kind))
+        known = dict(seeds)
+        for pattern, verdicts in trusted.items():
+            known |= {value: max(*verdicts, known.get(value, (0,))) for value in framed[pattern]}
+    verdicts = ([verdict for pattern in patterns_of(*mention) for verdict in trusted[pattern]] for mention in mentions)
+    return [max(found)[1] if found and mention[1] not in seeds else None for mention, found in zip(mentions, verdicts)]
 
 
 def test_rules_agree_with_plain_expressions(spark, corpus):
@@ -86,6 +118,58 @@ def test_trust_spreads_from_seeds_to_patterns_and_on_to_further_patterns(spark):
     assert learned(spark, texts) == first_hand | {("phone", "555-0199")}
 
 
+def test_all_spans_equal_a_plain_bootstrap_where_contexts_recur(spark, tmp_path):
+    rng = random.Random(7)
+    values = {
+        "email": lambda: (f"user{rng.randrange(500)}@example.org", "address"),
+        "spelled": lambda: (f"u{rng.randrange(9)} [at] example [dot] org", "address"),
+        "phone": lambda: (f"+44 20 7946 0{rng.randrange(999):03}", "number"),
+        "local": lambda: (f"555-01{rng.randrange(30):02}", "number"),
+        "unheard": lambda: (f"555-02{rng.randrange(3):02}", "number"),
+        "order": lambda: (str(rng.randrange(10**7, 10**8)), "number"),
+        "date": lambda: (f"2024-06-{rng.randrange(10, 30)}", "date"),
+        "code": lambda: (f"COVID-{rng.randrange(30)}", "code"),
+    }
+    usage = {
+        "please write to": {"email": 20, "spelled": 2, "code": 2, "date": 2},
+        "or ring": {"phone": 20, "local": 4, "date": 1},
+        "just ring": {"phone": 20, "local": 4},
+        "then dial": {"local": 20, "unheard": 1},
+        "we shipped": {"order": 9, "phone": 1, "local": 1},
+    }
+    mentions = [
+        (before, *values[rng.choices(list(kinds), kinds.values())[0]](), prose(rng.random(), 4))
+        for before, kinds in usage.items()
+        for _ in range(200)
+    ]
+    docs = numbered([f"{before} {value} {after}" for before, value, _, after in mentions])
+    expected, kinds = list(map(expected_row, docs)), plain_bootstrap(mentions)
+    for row, (before, value, *_), kind in zip(expected, mentions, kinds):
+        row["spans"] = f"{kind}:{len(before) + 1}:{len(before) + 1 + len(value)}" if kind else row["spans"]
+    assert kinds != plain_bootstrap(mentions, iterations=1)
+    assert {shape for (_, _, shape, _), kind in zip(mentions, kinds) if kind} == {"address", "number"}
+    assert_same_rows(personal_data_spans(spark, write_tables(tmp_path, documents=docs)), expected)
+
+
+def test_given_seeds_are_found_whatever_their_shape_and_the_last_of_two_kinds_wins(spark):
+    given = [("name", "Jo"), ("name", "Ana María O'Neil"), ("pin", "42"), ("room", "42"), ("handle", "#a_b")]
+    changes = {
+        "😀 Jo's friend (Ana María O'Neil), not Joanna": "😀 [NAME]'s friend ([NAME]), not Joanna",
+        "in 42 or 420, as #a_b": "in [ROOM] or 420, as [HANDLE]",
+        "Jo": "[NAME]",
+        None: None,
+    }
+    seeds = spark.createDataFrame([*given, ("name", ""), ("name", None)], "kind string, value string")
+    redacted = rows_of(redact_personal_data(frame(spark, numbered(list(changes))), seeds=seeds).orderBy("doc_id"))
+    assert [row["text"] for row in redacted] == list(changes.values())
+
+
+def test_contexts_are_whole_words_however_long(spark):
+    trusted, other = ("x" * 300 + ending + "y" * 300 for ending in "ab")
+    texts = [f"{trusted} +44 20 7946 0{number:03}" for number in range(30)]
+    assert learned(spark, [*texts, f"{trusted} 555-0100", f"{other} 555-0101"]) == {("phone", "555-0100")}
+
+
 def test_copies_of_one_seed_teach_nothing(spark):
     texts = [f"{prose(n % 20, 3)} ring +44 20 7946 0000" for n in range(60)]
     assert trusted_patterns(frame(spark, numbered([*texts, "ring 555-0100"]))).isEmpty()
