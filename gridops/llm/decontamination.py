@@ -1,57 +1,31 @@
 """Finding passages of a benchmark in training documents, with a suffix array per shard of documents.
 
 Each task indexes the documents that it reads, a few megabytes at a time, and searches every suffix of the
-benchmark there. No document is shuffled. The benchmark is broadcast in blocks of bounded size, each of
-which costs one pass over the documents.
+benchmark there, block after block. So the documents are read and indexed once and never shuffled, however
+large the benchmark. Suffixes whose first window has a word that the shard lacks cannot match, and are skipped.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.common import let
-from gridops.llm.batches import annotate, as_lists, ranges, run_starts, share
+from gridops.llm.batches import annotate, as_lists, ranges, run_starts
+from gridops.llm.benchmark_blocks import Block, block_source
 from gridops.llm.spans import running
-from gridops.llm.suffix_array import NO_WORD, SuffixArray
+from gridops.llm.suffix_array import SuffixArray
 from gridops.llm.words import NOT_ALPHANUMERIC, split_words
-from gridops.session import checkpoint
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 * 2**20
 
-_MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
-_ITEM_OVERHEAD_BYTES = 32
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Some items as one sequence of word `ids`, each item closed by `NO_WORD`."""
-
-    item_ids: pa.Array
-    vocabulary: pa.Array
-    ids: np.ndarray
-    item_starts: np.ndarray
-    item_at: np.ndarray
-    windows: np.ndarray
-
-    @classmethod
-    def of(cls, items: list[tuple[str, str]], window_words: int) -> "_Block":
-        item_ids, texts = (pa.array([item[field] for item in items], pa.string()) for field in range(2))
-        words, numbers = split_words(texts, NOT_ALPHANUMERIC), np.arange(len(items))
-        ids = np.insert(words.ids, words.offsets[1:], NO_WORD)
-        starts, item_at = words.offsets[:-1] + numbers, np.repeat(numbers, words.sizes + 1)
-        return cls(item_ids, words.vocabulary, ids, starts, item_at, np.minimum(words.sizes, window_words))
-
-    def in_terms_of(self, vocabulary: pa.Array) -> np.ndarray:
-        known = pc.index_in(vocabulary, self.vocabulary).fill_null(NO_WORD).to_numpy()
-        translation = np.full(len(self.vocabulary) + 1, NO_WORD)
-        translation[known[known != NO_WORD]] = np.flatnonzero(known != NO_WORD)
-        return translation[self.ids]
+_FOUND = (
+    "n_words long, matches array<struct<start: long, length: long, item_id: string, item_start: long>>, "
+    "item_ids array<string>"
+)
 
 
 def with_benchmark_matches(
@@ -65,16 +39,17 @@ def with_benchmark_matches(
     the words within them; and `item_ids`, as sorted strings, of all items that share a passage.
 
     Null and wordless texts match nothing, on either side. Items with one id count once; those without an
-    id match but are not listed. Where items tie for a longest passage, the first id is named.
+    id match but are not listed. Where items tie for a longest passage, the first id is named. A very long text
+    is indexed alone and whole, in memory that grows with its length. An item that repeats one phrase
+    throughout costs the square of its length in a shard that does so too.
     """
-    results = ("n_words", "matches", "item_ids", "n_hit")
-    nothing = {"matches": F.array().cast(_MATCHES), "item_ids": F.array().cast("array<string>")}
-    found = docs.drop(*results).select(F.struct("*").alias("row")).withColumns(nothing)
-    for number, block in enumerate(_blocks(benchmark, window_words, block_bytes)):
-        found = _add_block(checkpoint(found) if number else found, block)
-    found = found.withColumn("matches", _outermost(F.col("matches")))
-    item_ids, n_hit = F.sort_array("item_ids").alias("item_ids"), _words_within(F.col("matches")).alias("n_hit")
-    return found.select("row.*", "n_words", "matches", item_ids, n_hit)
+    blocks = block_source(benchmark, window_words, block_bytes)
+    packed = docs.drop("n_words", "matches", "item_ids", "n_hit").select(F.struct("*").alias("row"))
+    found = annotate(packed, lambda texts: _search_shard(texts, blocks()), _FOUND, ["row.text"])
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
+    return found.withColumn("matches", _outermost(F.col("matches"))).select(
+        "row.*", "n_words", "matches", item_ids, _words_within(F.col("matches")).alias("n_hit")
+    )
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -83,34 +58,25 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     return with_benchmark_matches(packed, benchmark, **options).where("n_hit = 0").select("document.*")
 
 
-def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Block]:
-    """At least one block, and none over `block_bytes` unless it is a single item."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text"))
-    held, size = [], 0
-    for item in items.where("text != ''").distinct().orderBy(F.asc_nulls_last("item_id"), "text").toLocalIterator():
-        cost = len(item.text.encode()) + _ITEM_OVERHEAD_BYTES
-        if held and size + cost > block_bytes:
-            yield _Block.of(held, window_words)
-            held, size = [], 0
-        held.append(item)
-        size += cost
-    yield _Block.of(held, window_words)
+def _search_shard(texts: pa.Array, blocks: Iterable[Block]) -> dict:
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    shard = SuffixArray(words)
 
+    def by_document(parts: Iterable[tuple[np.ndarray, pa.Array]]) -> pa.Array:
+        documents, values = zip(*parts)
+        order = np.argsort(documents := np.concatenate(documents), kind="stable")
+        return as_lists(pa.concat_arrays(values).take(order), np.searchsorted(documents[order], range(len(texts) + 1)))
 
-def _add_block(found: DataFrame, block: _Block) -> DataFrame:
-    shared = share(found.sparkSession, block)
-    schema = f"n_words long, new_matches {_MATCHES}, new_items array<string>"
-    searched = annotate(found, lambda texts: _search_shard(texts, shared.value), schema, ["row.text"])
-    matches, item_ids = F.concat("matches", "new_matches"), F.array_union("item_ids", F.array_compact("new_items"))
-    return searched.select("row", "n_words", matches.alias("matches"), item_ids.alias("item_ids"))
+    matches, item_ids = zip(*(_search_block(shard, words.vocabulary, block) for block in blocks))
+    return {"n_words": words.sizes, "matches": by_document(matches), "item_ids": by_document(item_ids)}
 
 
-def _search_shard(texts: pa.Array, block: _Block) -> dict:
-    words = split_words(texts, NOT_ALPHANUMERIC)
-    shard = SuffixArray(words)
+def _search_block(shard: SuffixArray, vocabulary: pa.Array, block: Block) -> tuple[tuple, tuple]:
+    """The longest matches, and the ids of the items that match, each with the documents that they are in."""
+    query, hopeful = block.query_for(vocabulary)
     longest, source = np.zeros_like(shard.order), np.zeros_like(shard.order)
     sightings = [np.empty((0, 2), np.int64)]
-    for length, suffixes, low, high in shard.search(block.in_terms_of(words.vocabulary), block.windows.max(initial=0)):
+    for length, suffixes, low, high in shard.search(query, block.windows.max(initial=0), hopeful):
         items = block.item_at[suffixes]
         counted = np.flatnonzero(block.windows[items] <= length)
         # Suffixes that match the same words have the same range, and other ranges do not overlap it.
@@ -125,7 +91,7 @@ def _search_shard(texts: pa.Array, block: _Block) -> dict:
     # A match that ends no later than an earlier one is only a part of that.
     matched = np.flatnonzero(longest)
     heads = matched[run_starts(np.maximum.accumulate(matched + longest[matched]))]
-    documents, items, rows = shard.documents_at(heads), block.item_at[source[heads]], np.arange(len(texts) + 1)
+    documents, items = shard.documents_at(heads), block.item_at[source[heads]]
     matches = {
         "start": heads - shard.starts[documents],
         "length": longest[heads],
@@ -133,11 +99,7 @@ def _search_shard(texts: pa.Array, block: _Block) -> dict:
         "item_start": source[heads] - block.item_starts[items],
     }
     seen_in, seen = np.unique(np.concatenate(sightings), axis=0).T
-    return {
-        "n_words": words.sizes,
-        "new_matches": as_lists(pa.record_batch(matches).to_struct_array(), np.searchsorted(documents, rows)),
-        "new_items": as_lists(block.item_ids.take(seen), np.searchsorted(seen_in, rows)),
-    }
+    return (documents, pa.record_batch(matches).to_struct_array()), (seen_in, block.item_ids.take(seen))
 
 
 def _end(match: Column) -> Column:

@@ -26,14 +26,16 @@ class SuffixArray:
     def documents_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, positions, "right") - 1
 
-    def search(self, query: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Binary-search all suffixes of `query`, which must end in `NO_WORD`, together and word by word.
+    def search(
+        self, query: np.ndarray, window: int, suffixes: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Binary-search all or some `suffixes` of `query`, which must end in `NO_WORD`, together and word by word.
 
         Yields, for each length, the suffixes that match that far and the range of `order` where they do.
         Beyond `window` words, a suffix is given up once all its matches are tails of those of the suffix
         before it. So a long passage is followed once, and not from each of its words.
         """
-        suffixes, length = np.flatnonzero(query != NO_WORD), 0
+        suffixes, length = np.flatnonzero(query != NO_WORD) if suffixes is None else suffixes, 0
         low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
         while len(suffixes):
             wanted, occurrences = query[suffixes + length], high - low

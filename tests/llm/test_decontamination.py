@@ -55,6 +55,13 @@ def test_longest_matches_and_their_places_equal_brute_force(spark, block_bytes):
         assert row["item_ids"] == sorted({passage[2] for passage in passages}) and row["new_items"] == "mine"
 
 
+def test_a_benchmark_of_many_blocks_costs_one_pass_over_the_documents(spark, odd_corpus, capsys):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    with_benchmark_matches(docs, items_of(spark, babble(2, 30, 14)), block_bytes=150).explain("formatted")
+    plan = capsys.readouterr().out
+    assert (plan.count(") Scan parquet"), plan.count(") ArrowEvalPython"), plan.count(") Exchange")) == (1, 1, 0)
+
+
 def test_only_documents_with_a_whole_window_are_removed(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = ["So: TWO three, four five six\nseven eight nine ten eleven!", item[:44], item[44:], None]
