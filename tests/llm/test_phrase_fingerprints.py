@@ -1,11 +1,40 @@
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from gridops.llm.neighbours import with_next_text
 from gridops.llm.phrase_fingerprints import SIGNATURE_SIZE, likeness, phrases, with_fingerprints
-from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, odd_documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
+def plain_fingerprint(text):
+    """Walk a trie of the phrases so far, and add a leaf wherever the walk ends."""
+    root, hashes, start = {}, set(), 0
+    node = root
+    for end, character in enumerate(text, 1):
+        if character in node:
+            node = node[character]
+        else:
+            hashes.add(int.from_bytes(xxhash.xxh32_digest(text[start:end].encode()), signed=True))
+            node[character], node, start = {}, root, end
+    return sorted(hashes)[:SIGNATURE_SIZE]
+
+
+@pytest.mark.parametrize("texts", [[], ["only one"], [*ODD_TEXTS, "same", "same", *(prose(n, 9 * n) for n in range(40))]])
+def test_likeness_to_the_next_document_equals_brute_force(spark, texts):
+    docs = [{"doc_id": (number - 3) ** 3, "text": text} for number, text in enumerate(texts)]
+    paired = with_next_text(with_clashing_columns(frame(spark, docs[::-1]), "next_text", "key"))
+    printed = with_fingerprints(paired, {"own": "text", "of_next": "next_text"})
+    rows = rows_of(printed.withColumn("near", likeness(F.col("own"), F.col("of_next"))).orderBy("doc_id"))
+    texts = [text or "" for text in texts]
+    for row, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
+        own, other = plain_fingerprint(text), plain_fingerprint(following)
+        least = sorted({*own, *other})[:SIGNATURE_SIZE]
+        near = sum(value in own and value in other for value in least) / len(least) if least else 1
+        assert (row["next_text"], row["own"], row["near"]) == (following, own, pytest.approx(near))
+
+
 def test_each_phrase_is_the_shortest_new_string():
     assert phrases("abababaé😀a") == {"a", "b", "ab", "aba", "é", "😀"}
 
