@@ -36,6 +36,11 @@ def is_selected(column: str, selection: Selection | None) -> Column:
     return F.lit(True) if selection is None else F.col(column).isin(as_list(selection))
 
 
+def text_literal(text: str) -> str:
+    """`text` as a constant of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def aggregate(name: str, value: Column) -> Column:
     """Apply the aggregation that a report chose by name. The result is a double, and null without values."""
     chosen(name, AGGREGATIONS, "aggregation")

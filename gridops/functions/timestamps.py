@@ -22,6 +22,11 @@ def micros(time: Time) -> Column:
     return F.unix_micros(F.lit(as_utc(time)) if isinstance(time, datetime) else time)
 
 
+def epoch_micros(time: datetime) -> int:
+    """`micros` of a constant, as a number."""
+    return (as_utc(time) - datetime.fromtimestamp(0, UTC)) // MICROSECOND
+
+
 def shifted(time: Time, span: timedelta) -> Column:
     return F.timestamp_micros(micros(time) + span // MICROSECOND)
 

@@ -47,3 +47,14 @@ class FileSystem:
 
     def delete(self, path: str) -> None:
         self._files.delete(self._path(path), True)
+
+
+def numbers_from(first: int) -> list[str]:
+    """File name patterns that together match each number from `first` on once, and no smaller one."""
+    digits = str(first)
+    greater = (
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return [digits, *greater, "?" * len(digits) + "?*"]

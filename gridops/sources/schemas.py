@@ -290,6 +290,16 @@ BUS_MESSAGES = struct(
     bus_offset=LONG, topic=STRING, bus_partition=LONG, partition_key=STRING, enqueued_time=TIMESTAMP, body=STRING
 )
 
+ASSET_CHANGES = struct(
+    change_id=LONG,
+    asset_table=STRING,
+    asset_id=STRING,
+    action=STRING,
+    effective_time=TIMESTAMP,
+    enqueued_time=TIMESTAMP,
+    fields=STRING,
+)
+
 TEXT_FILES = struct(file_name=STRING, file_text=STRING)
 
 SCHEMAS = {
@@ -303,6 +313,7 @@ SCHEMAS = {
     "vehicle_telemetry": VEHICLE_TELEMETRY,
     "weather_frames": WEATHER_FRAMES,
     "bus_messages": BUS_MESSAGES,
+    "asset_changes": ASSET_CHANGES,
     "route_files": TEXT_FILES,
     "line_files": TEXT_FILES,
 }

@@ -32,7 +32,7 @@ class _NumberedFolders:
         self._files = FileSystem(spark, path)
         self._replaceable: deque[tuple[float, list[str]]] = deque()
 
-    def folder(self, number: int) -> str:
+    def folder(self, number: int | str) -> str:
         return f"{self.path}/{self.label}={number}"
 
     def has(self, number: int) -> bool:
@@ -124,6 +124,10 @@ class SnapshotTable(_NumberedFolders):
             self._supersede_with(self.folder(version))
         return version
 
+    def replace_note(self, note: dict, version: int | None = None) -> None:
+        """Publish a version that is only a note."""
+        self.replace_with(lambda folder: None, version, note)
+
     def current_folder(self) -> str:
         """The fully qualified folder of the current version."""
         return self._files.qualified(self.folder(self._required_latest()))

@@ -1,17 +1,27 @@
 """The input tables of a data folder, as DataFrames or as streams."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridops.functions.common import text_literal
+from gridops.functions.timestamps import parse_iso_time
+from gridops.sources.days import BLANK_DAY, DATE_PARTITION, DayTable, Layout
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.schemas import SCHEMAS
 from gridops.timeframe import TimeRange, as_utc
 
-DATE_PARTITION = "event_date"
+# The tables of events, and the time that tells the day of each row.
+EVENT_TIMES = {
+    "meter_readings": "event_time",
+    "meter_alerts": "event_time",
+    "vehicle_telemetry": "event_time",
+    "weather_frames": parse_iso_time("props.frame_time"),
+}
 SPLIT_BYTES = 128 * 2**20
 
 _LEAST_TASK_BYTES = 32 * 2**10
@@ -24,6 +34,7 @@ class Tables:
     ``tables["meters"]`` reads a table. Schemas are declared, so opening one runs no Spark job.
     A table of events may be partitioned by `event_date`, the UTC day of `event_time`. Reading a range of
     time then opens only that range's days. The tables of a second folder, `additions`, extend those of the first.
+    Of a store that has been compacted, the merged days are read in place of the batches that went into them.
     """
 
     spark: SparkSession
@@ -43,6 +54,10 @@ class Tables:
     def fits_one_task(self, name: str) -> bool:
         return self.size(name) < SPLIT_BYTES
 
+    def day_table(self, name: str) -> DayTable:
+        """A table of events as a store appends and compacts it."""
+        return DayTable(self.spark, self.path(name), SCHEMAS[name], EVENT_TIMES[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._days(name, None, None)
 
@@ -75,43 +90,81 @@ class Tables:
             return rows
         return rows.repartition(min(cores, size // _LEAST_TASK_BYTES + 1), SCHEMAS[name].names[0])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they appear, oldest first."""
+    def stream(
+        self, name: str, files_per_batch: int | None = None, layout_of: Callable[[DayTable], Layout] | None = None
+    ) -> DataFrame:
+        """The table's files as they appear, oldest first. A store's are its batches: all, or from some layout on."""
+
+        def files(part: Tables) -> str:
+            layout = layout_of(part.day_table(name)) if layout_of and part._is_compacted(name) else Layout()
+            if layout == Layout():
+                # The file source refuses the path of a single file, but takes a pattern that matches it.
+                return part.path(f"{{{name}}}")
+            return part.day_table(name).pattern([*layout.day_folders.values(), *layout.later_batches])
+
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reduce(DataFrame.union, (reader.parquet(part.path(f"{{{name}}}")) for part in self._parts(name)))
+        return reduce(DataFrame.union, (reader.parquet(files(part)) for part in self._parts(name)))
 
     def sql(self, name: str, between: tuple[str, str] | None = None) -> str:
-        """A subquery for the table, or its events `between` two SQL times, which lists the files whenever it runs."""
+        """A subquery for the table, or its events `between` two SQL times, which lists the files whenever it runs.
+
+        It stays with the merged days that a store has now, and takes all later batches as they are.
+        """
 
-        def select(part: Tables) -> str:
-            conditions = ["event_time BETWEEN {} AND {}".format(*between)] if between else ["true"]
+        def select(part: Tables) -> list[str]:
+            conditions = ["event_time BETWEEN {} AND {}".format(*between)] if between else []
             if between and DATE_PARTITION in part._read(name).columns:
                 days = (f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))" for time in between)
                 conditions.append("{} BETWEEN {} AND {}".format(DATE_PARTITION, *days))
-            path = part.path(name).replace("`", "``")
-            return f"SELECT {', '.join(SCHEMAS[name].names)} FROM parquet.`{path}` WHERE {' AND '.join(conditions)}"
-
-        return f"({' UNION ALL '.join(map(select, self._parts(name)))})"
+            return [
+                f"SELECT {', '.join(SCHEMAS[name].names)} FROM {files} WHERE {' AND '.join([current, *conditions])}"
+                for files, current in part._sql_sources(name).items()
+            ]
+
+        return f"({' UNION ALL '.join(query for part in self._parts(name) for query in select(part))})"
+
+    def _sql_sources(self, name: str) -> dict[str, str]:
+        """Sets of files, each with the condition under which its rows count."""
+        layout = self.day_table(name).layout() if self._is_compacted(name) else Layout()
+        if not layout.days:
+            return {parquet_sql(self.path(name)): "true"}
+        table = self.day_table(name)
+        days = parquet_sql(table.pattern(layout.day_folders.values()), f"{table.path}/_days")
+        # SQL refuses a pattern that matches nothing, so the store's empty first file is listed too.
+        batches = parquet_sql(table.pattern([f"batch=0/{BLANK_DAY}", *layout.later_batches]), table.path)
+        return {days: "true", batches: f"batch > {layout.through}"}
+
+    def _is_compacted(self, name: str) -> bool:
+        return name in EVENT_TIMES and FileSystem(self.spark, self.data_dir).exists(f"{self.path(name)}/_days")
 
     def _parts(self, name: str) -> list["Tables"]:
         added = self.additions and Tables(self.spark, self.additions)
         return [self, added] if added and added.exists(name) else [self]
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        if self._is_compacted(name):
+            return self.day_table(name).read(first, last)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def _days(self, name: str, first: datetime | None, last: datetime | None) -> DataFrame:
+    def _days(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        first, last = (time and as_utc(time).date() for time in (start, end))
+
         def pruned(rows: DataFrame) -> DataFrame:
             if first and DATE_PARTITION in rows.columns:
-                rows = rows.where(F.col(DATE_PARTITION) >= as_utc(first).date())
+                rows = rows.where(F.col(DATE_PARTITION) >= first)
             if last and DATE_PARTITION in rows.columns:
-                rows = rows.where(F.col(DATE_PARTITION) <= as_utc(last).date())
+                rows = rows.where(F.col(DATE_PARTITION) <= last)
             return rows.drop(*set(rows.columns).difference(SCHEMAS[name].names))
 
-        return reduce(DataFrame.union, (pruned(part._read(name)) for part in self._parts(name)))
+        return reduce(DataFrame.union, (pruned(part._read(name, first, last)) for part in self._parts(name)))
+
+
+def parquet_sql(path: str, base: str | None = None) -> str:
+    """SQL for the Parquet files at `path`, with the partition columns below `base`."""
+    files = f"parquet.`{path.replace('`', '``')}`"
+    return f"{files} WITH (basePath = {text_literal(base)})" if base else files
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:

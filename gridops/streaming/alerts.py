@@ -52,7 +52,7 @@ def thd_sustained_alert_stream(
         )
 
     readings = job.source("meter_readings").select("reading_id", "meter_id", "event_time", "enqueued_time", metric)
-    return job.run(readings, F.isnotnull(metric), advance)
+    return job.run({"meter_readings": readings}, F.isnotnull(metric), advance)
 
 
 def _reminders(episodes: DataFrame, fired: DataFrame, settled_until: Column) -> DataFrame:
@@ -115,7 +115,7 @@ def unresponsive_meter_stream(
         return Outcome(spans, settled, carried=spans.where(~settled).select(instants.columns))
 
     readings = job.source("meter_readings").select("meter_id", "event_time", "enqueued_time", "interval_minutes")
-    job.run(readings, F.col("interval_minutes") == 1, advance)
+    job.run({"meter_readings": readings}, F.col("interval_minutes") == 1, advance)
     return read_silences(spark, job.folder, now)
 
 

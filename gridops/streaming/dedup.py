@@ -1,69 +1,115 @@
-"""Letting each message through once, however often and however late the bus delivers it again."""
+"""Letting each message through once, however often and however late the bus delivers it again.
 
-from dataclasses import replace
+Two streaming queries share the work. The first cuts the bus into steps by arrival, and hands each step's ids
+to the second, whose state remembers every id and which answers with the new ones. So a step costs its own size
+whatever the history, and the bodies are neither kept as state nor, unless repeats abound, shuffled.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from contextlib import AbstractContextManager
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridops.functions.common import once
 from gridops.functions.lenient_json import parse_object
-from gridops.sources.schemas import STRING, struct
-from gridops.sources.sinks import AppendTable
+from gridops.operators.skew import fits_broadcast
+from gridops.session import cached, checkpoint
+from gridops.sources.filesystem import numbers_from
+from gridops.sources.schemas import LONG, STRING, TIMESTAMP, struct
+from gridops.sources.sinks import AppendTable, SnapshotTable
 from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.steps import SteppedJob
+from gridops.timeframe import SECOND
 
 # The field of a message body that identifies it, by topic.
 MESSAGE_ID_FIELDS = {"meter": "messageId", "vehicle": "EventID"}
 
+_DELIVERY = dict(topic=STRING, message_id=STRING, bus_offset=LONG, enqueued_time=TIMESTAMP)
+_FIRST_DELIVERIES = struct(**_DELIVERY, partition_key=STRING, body=STRING)
 
-def _new_ids(messages: DataFrame, tolerate_disorder: bool) -> DataFrame:
-    """Each `message_id` with the `bus_offset` of its first delivery, in the batch in which it first occurs.
 
-    Streaming `dropDuplicates` would keep an arbitrary copy, and shuffle all copies to one task. This is an
-    aggregate instead, so copies are combined where they are read: an id is new if all batches that held it
-    are the same batch. It is an error if a later batch holds an earlier delivery than the one let through.
-    """
+def _identified(messages: DataFrame) -> DataFrame:
     ids = [
         F.when(F.col("topic") == topic, parse_object("body", struct(**{field: STRING}))[field])
         for topic, field in MESSAGE_ID_FIELDS.items()
     ]
-    overtaken = (F.col("first.batch_time") > F.col("first_batch")) & (not tolerate_disorder)
+    return messages.withColumn("message_id", once(F.coalesce(*ids))).where(F.col("message_id") != "")
+
+
+def _first_offsets(deliveries: DataFrame, tolerate_disorder: bool) -> DataFrame:
+    """The `bus_offset` of each id's first delivery, in the step in which the id first occurs.
+
+    Streaming `dropDuplicates` would keep an arbitrary copy, and shuffle all copies to one task. This is an
+    aggregate instead, so copies are combined where they are read: an id is new if all steps that held it
+    are the same step. It is an error if a later step holds an earlier delivery than the one let through.
+    """
+    overtaken = (F.col("first.step") > F.col("first_step")) & (not tolerate_disorder)
     complaint = F.format_string("message %s came out of order; resume with set_aside_disorder to go on", "message_id")
     return (
-        messages.withColumn("message_id", once(F.coalesce(*ids)))
-        .where(F.col("message_id") != "")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("message_id", "topic")
+        deliveries.groupBy("message_id", "topic")
         .agg(
-            F.min(F.struct("enqueued_time", "bus_offset", "batch_time")).alias("first"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("last_batch"),
+            F.min(F.struct("enqueued_time", "bus_offset", "step")).alias("first"),
+            F.min("step").alias("first_step"),
+            F.max("step").alias("last_step"),
         )
-        .where(F.when(overtaken, F.raise_error(complaint)).otherwise(F.col("first_batch") == F.col("last_batch")))
-        .select("message_id", "first.bus_offset")
+        .where(F.when(overtaken, F.raise_error(complaint)).otherwise(F.col("first_step") == F.col("last_step")))
+        .select("first.bus_offset")
     )
 
 
+class _KnownIds:
+    """The query that remembers the ids. It is asked through one table, and answers through another."""
+
+    def __init__(self, job: SteppedJob) -> None:
+        self._job = StreamJob(job.spark, job.tables.data_dir, "message-ids", StreamOptions(job.folder, SECOND / 10))
+        self._tolerate_disorder = job.options.set_aside_disorder
+        self._asked, self._answered = (
+            SnapshotTable(job.spark, job.path(f"steps/{name}"), struct(**fields), retention=timedelta(0))
+            for name, fields in (("deliveries", _DELIVERY | {"step": LONG}), ("first_offsets", {"bus_offset": LONG}))
+        )
+
+    def running(self) -> AbstractContextManager[StreamingQuery]:
+        unanswered = self._asked.folder(f"{{{','.join(numbers_from(self._asked.latest() or 0))}}}")
+        deliveries = self._job.spark.readStream.schema(self._asked.schema).parquet(unanswered, recursiveFileLookup=True)
+        return self._job.running(_first_offsets(deliveries, self._tolerate_disorder), self._answer, mode="update")
+
+    def repeats(self, query: StreamingQuery, messages: DataFrame, step: int) -> DataFrame:
+        """The `bus_offset` of each of a step's `messages` that is no first delivery."""
+        self._asked.replace(messages.select(*_DELIVERY, F.lit(step).cast(LONG).alias("step")), step)
+        while True:
+            query.processAllAvailable()
+            if self._answered.has(step):
+                return self._asked.read().select("bus_offset").join(self._answered.read(), "bus_offset", "left_anti")
+            if not query.isActive:
+                raise RuntimeError("the query that remembers the ids was stopped")
+
+    def _answer(self, offsets: DataFrame, step: int) -> None:
+        if self._answered.has(step):
+            # A replayed batch must still run, because Spark saves state only for batches that did.
+            offsets.write.format("noop").mode("append").save()
+        self._answered.replace(offsets, step)
+
+
 def message_dedup_stream(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Append the first delivery of each meter and truck message, with its body, to `first_deliveries`.
 
-    Spark's state holds the ids for good, but not the bodies. Messages without an id are dropped. Any new
-    file may hold a message's first delivery, so a batch takes them all, whatever `files_per_batch` says: the
-    state is on disk and as large either way. Returns the table without the bodies.
+    Spark's state holds the ids for good, but not the bodies. Messages without an id are dropped. A backlog
+    may be stored in any order, and is taken in steps of `files_per_batch`. Returns the table without the bodies.
     """
-    job = StreamJob(spark, data_dir, "message-dedup", replace(stream, files_per_batch=None))
-    messages = job.bus().where(F.col("topic").isin(*MESSAGE_ID_FIELDS))
-    columns = ["topic", "message_id", "bus_offset", "enqueued_time", "partition_key", "body"]
-    new_ids = _new_ids(messages, stream.set_aside_disorder)
-    messages_and_ids = messages.unionByName(new_ids, allowMissingColumns=True).select(columns)
-    table = AppendTable(spark, job.path("first_deliveries"), messages_and_ids.schema)
-
-    def append_firsts(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # A replayed batch must still run, because Spark saves state only for batches that did.
-            batch.write.format("noop").mode("append").save()
+    job = SteppedJob(spark, data_dir, "message-dedup", stream)
+    known, table = _KnownIds(job), AppendTable(spark, job.path("first_deliveries"), _FIRST_DELIVERIES)
+
+    def let_through(arrived: DataFrame, step: int, _: int) -> None:
+        if table.has(step):
             return
-        named = batch.withColumn("message_id", F.max("message_id").over(Window.partitionBy("bus_offset")))
-        table.append(batch_id, named.dropna(subset=["message_id", "topic"]))
+        arrived = arrived if stream.interval else job.tables.spread("bus_messages", arrived)
+        with cached(_identified(arrived)) as messages:
+            repeats = checkpoint(known.repeats(query, messages, step))
+            repeats = F.broadcast(repeats) if fits_broadcast(repeats) else repeats
+            table.append(step, messages.join(repeats, "bus_offset", "left_anti").select(_FIRST_DELIVERIES.names))
 
-    job.each_batch(messages_and_ids, append_firsts, mode="update")
+    with known.running() as query:
+        job.each_step(job.source("bus_messages").where(F.col("topic").isin(*MESSAGE_ID_FIELDS)), let_through)
     return table.read().drop("body")

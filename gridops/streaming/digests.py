@@ -83,5 +83,5 @@ class Digests:
             kept.merge(batch_id, batch, lambda rows: digest.reduce(rows, now), {"now": now.isoformat()})
 
         job = StreamJob(spark, self._tables.data_dir, digest.name, StreamOptions(self._folder))
-        job.each_batch(digest.rows(self._tables.stream), merge)
+        job.each_batch(digest.rows(lambda table: job.follow(self._tables, table)), merge)
         return kept.parts()

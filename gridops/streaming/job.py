@@ -1,8 +1,8 @@
 """What all streaming jobs share: their options, their folders and the way they are run."""
 
 import uuid
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +13,7 @@ from gridops.session import cached, concurrently, default_settings, is_local, ou
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.sinks import AppendTable
 from gridops.sources.tables import Tables
+from gridops.streaming.bookmarks import Bookmarks
 from gridops.timeframe import interval_text
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
@@ -37,10 +38,12 @@ class StreamOptions:
 
     `output_dir` holds its tables and checkpoint; give the same one again to resume. Without an `interval`
     the job drains what is there and returns; with one it runs a batch that often until it is stopped.
-    `files_per_batch` cuts a backlog into batches of that many files or, where order matters, of as many rows.
+    `files_per_batch` cuts a backlog into batches of that many files or, where order matters, of as many rows;
+    there `rows_per_step` may give the number itself.
 
     Jobs that go by the order of arrival wait `max_disorder` longer before they settle a result, for files
     that land late. A message that comes later still stops such a job, unless it may `set_aside_disorder`.
+    Of several sources they wait for the slowest: without end, or until it is `idle_after` behind the fastest.
     """
 
     output_dir: str | None = None
@@ -48,6 +51,8 @@ class StreamOptions:
     files_per_batch: int | None = None
     max_disorder: timedelta = timedelta(0)
     set_aside_disorder: bool = False
+    idle_after: timedelta | None = None
+    rows_per_step: int | None = None
 
 
 class StreamJob:
@@ -57,6 +62,7 @@ class StreamJob:
         self.spark, self.name, self.options = spark, name, options
         self.tables = Tables(spark, data_dir)
         self.folder = output_folder(spark, options.output_dir, name)
+        self._bookmarks = Bookmarks(spark, self.checkpoint_folder)
 
     @property
     def checkpoint_folder(self) -> str:
@@ -75,7 +81,11 @@ class StreamJob:
         return int(files.read_text(path))
 
     def source(self, table: str) -> DataFrame:
-        return self.tables.stream(table, self.options.files_per_batch)
+        return self.follow(self.tables, table, self.options.files_per_batch)
+
+    def follow(self, tables: Tables, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of any folder's table, on which compactions neither repeat nor hide a row."""
+        return tables.stream(table, files_per_batch, lambda days: self._bookmarks.open(days, not files_per_batch))
 
     def bus(self) -> DataFrame:
         """The stream of bus messages. A backlog is spread out for parsing; live batches are too small for that."""
@@ -84,13 +94,24 @@ class StreamJob:
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand every batch and its id to `handle`. After a failure the last batch comes again."""
+        with self.running(stream, handle, mode) as query:
+            self._await(query)
+
+    @contextmanager
+    def running(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> Iterator[StreamingQuery]:
+        """Like `each_batch`, but beside the caller's own work and only for the length of the block."""
         with default_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
             query = self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
-        _await(query)
+        try:
+            yield query
+        finally:
+            query.stop()
 
     def append_to(self, table: str, stream: DataFrame) -> DataFrame:
         """Append the stream to one table, exactly once, and return the table."""
-        _await(self._start(stream.writeStream.format("parquet").option("path", self.path(table))))
+        self._await(self._start(stream.writeStream.format("parquet").option("path", self.path(table))))
         return self.spark.read.schema(stream.schema).parquet(self.path(table))
 
     def fan_out(
@@ -124,9 +145,9 @@ class StreamJob:
         with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint_folder).start()
 
-
-def _await(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def _await(self, query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        self._bookmarks.move_on(query)

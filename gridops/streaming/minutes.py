@@ -54,7 +54,7 @@ def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
 
     measures = ["energy_net_kwh", "active_power_kw", "frequency_hz"]
     readings = job.source("meter_readings").select("meter_id", "event_time", "enqueued_time", *measures)
-    return job.run(readings, F.lit(True), advance)
+    return job.run({"meter_readings": readings}, F.lit(True), advance)
 
 
 def run_totals(counters: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streaming jobs whose results depend on the order in which messages reached the bus.
 
-Files are not stored in that order. So each trigger takes all new files, and cuts their rows into steps
-of bounded size by `enqueued_time`. A timely message cannot lie before the *frontier*, the newest arrival
-less the clock tolerance, so whatever happened before the frontier is settled.
+They take their sources in :mod:`gridops.streaming.steps`. No timely message can lie before the *frontier*, which
+follows the slowest source, so whatever happened before it is settled; see :mod:`gridops.streaming.frontiers`.
 
 A per-key state function would send every row of a flooding meter through one task. These jobs instead
 carry their unsettled rows from step to step in a table, and run skew-proof batch operators over them.
@@ -11,27 +10,22 @@ Settled results are appended to the job's table, once and for good. Those that a
 change are in ``open_<table>``, which every step replaces. Both are plain Parquet folders.
 """
 
-import math
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, closing
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridops.functions.timestamps import micros, minute_start
+from gridops.functions.timestamps import micros
 from gridops.session import cached, concurrently
-from gridops.sources.filesystem import FileSystem
 from gridops.sources.sinks import AppendTable, ReplacedTable, SnapshotTable
-from gridops.streaming.job import StreamJob, StreamOptions
-from gridops.streaming.lateness import CLOCK_TOLERANCE, arrival
-from gridops.timeframe import MICROSECOND
-
-ROWS_PER_STEP = 2_000_000_000
-
-_BEGINNING_OF_TIME = -(2**60)
+from gridops.streaming.frontiers import Frontiers
+from gridops.streaming.job import StreamOptions
+from gridops.streaming.lateness import arrival
+from gridops.streaming.steps import SteppedJob
 
 
 class OutOfOrderError(RuntimeError):
@@ -73,76 +67,68 @@ def read_results(spark: SparkSession, output_dir: str, table: str, schema: Struc
     return settled.union(ReplacedTable(spark, f"{output_dir}/open_{table}", schema).read())
 
 
-class OrderedJob(StreamJob):
+def read_frontiers(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """How far each source of `table` has come, to show which one keeps results open. The stream may be running."""
+    progress = SnapshotTable(spark, f"{output_dir}/steps/{table}").note()
+    return (Frontiers(**progress["frontiers"]) if progress else Frontiers({})).as_table(spark)
+
+
+class OrderedJob(SteppedJob):
     """One run of a job that fills `table`."""
 
     def __init__(
         self, spark: SparkSession, data_dir: str, table: str, schema: StructType, options: StreamOptions
     ) -> None:
         super().__init__(spark, data_dir, table.replace("_", "-"), options)
-        self._table, self._schema, self._rows_per_step = table, schema, 0
-        self._files = FileSystem(spark, self.folder)
+        self._table, self._schema = table, schema
         self._steps = SnapshotTable(spark, self.path(f"steps/{table}"))
         self._settled = AppendTable(spark, self.path(table))
         self._open = ReplacedTable(spark, self.path(f"open_{table}"))
 
-    def source(self, table: str) -> DataFrame:
-        if self.options.files_per_batch and (rows := self.tables[table].count()):
-            share = self.options.files_per_batch / len(self.tables[table].inputFiles())
-            self._rows_per_step += math.ceil(rows * share)
-        return self.tables.stream(table)
+    def run(self, sources: Mapping[str, DataFrame], relevant: Column, advance: Callable[[Step], Outcome]) -> DataFrame:
+        """Let `advance` work through the `relevant` messages of the named `sources`, which have like columns.
 
-    def run(self, messages: DataFrame, relevant: Column, advance: Callable[[Step], Outcome]) -> DataFrame:
-        """Let `advance` work through the `relevant` `messages`; all of them move time on. Returns the results."""
+        Every message moves its own source's time on. Returns the results.
+        """
         counts = relevant & (arrival() == "on_time")
+        messages = reduce(DataFrame.union, (rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
         self._release()
-        self.each_batch(messages, lambda batch, batch_id: self._work_through(batch, batch_id, counts, advance))
+        self.each_batch(messages, partial(self._work_through, list(sources), counts, advance))
         return read_results(self.spark, self.folder, self._table, self._schema)
 
-    def _work_through(self, batch: DataFrame, batch_id: int, counts: Column, advance: Callable) -> None:
-        progress = self._steps.note() or {"batch": None, "frontier": _BEGINNING_OF_TIME}
-        if progress["batch"] == batch_id:
+    def _work_through(
+        self, sources: Sequence[str], counts: Column, advance: Callable, batch: DataFrame, batch_id: int
+    ) -> None:
+        progress = self._steps.note()
+        frontiers = Frontiers(**progress["frontiers"]) if progress else Frontiers.at_start(sources)
+        if progress and progress["batch"] == batch_id:
             batch = batch.where(micros("enqueued_time") > progress["arrived_until"])
-        frontier, lag = progress["frontier"], (CLOCK_TOLERANCE + self.options.max_disorder) // MICROSECOND
-        behind = counts & (micros("event_time") < frontier)
-        figures = F.max(micros("enqueued_time")).alias("until"), F.count("*").alias("rows"), F.count_if(behind)
-        minutes = sorted(batch.groupBy(minute_start("enqueued_time")).agg(*figures).drop("minute_start").collect())
-        if too_late := sum(minute[-1] for minute in minutes):
+        behind = counts & (micros("event_time") < frontiers.settled)
+        lasts = (F.max(F.when(F.col("source") == name, micros("enqueued_time"))).alias(name) for name in sources)
+        minutes = self._minutes(batch, F.count_if(behind).alias("too_late"), *lasts)
+        if too_late := sum(minute.too_late for minute in minutes):
             self._set_aside(batch.where(behind), batch_id, too_late)
 
-        ends = _step_ends(minutes, self._rows_per_step or ROWS_PER_STEP)
-        with closing(self._cut(batch.where(counts & ~behind), ends)) as parts:
+        newest = {name: minute[name] for minute in minutes for name in sources if minute[name] is not None}
+        ends = self._step_ends(minutes)
+        with closing(self._cut(batch.where(counts & ~behind), ends, rebalance=True)) as parts:
             for end, arrived in zip(ends, parts):
-                settled_until, frontier = frontier, max(frontier, end - lag)
+                reached = {name: min(time, end) for name, time in newest.items()}
+                before, frontiers = frontiers, frontiers.advanced(reached, self.options)
                 with ExitStack() as caches:
                     carried = None if self._steps.latest() is None else f"{self._steps.current_folder()}/carried"
-                    times = (F.timestamp_micros(F.lit(time)) for time in (settled_until, frontier))
+                    times = (F.timestamp_micros(F.lit(time)) for time in (before.settled, frontiers.settled))
                     outcome = advance(Step(arrived, *times, lambda rows: caches.enter_context(cached(rows)), carried))
-                    self._commit(outcome, {"batch": batch_id, "arrived_until": end, "frontier": frontier})
+                    self._commit(outcome, {"batch": batch_id, "arrived_until": end, "frontiers": asdict(frontiers)})
 
     def _set_aside(self, messages: DataFrame, batch_id: int, count: int) -> None:
         if not self.options.set_aside_disorder:
             raise OutOfOrderError(
                 f"{count} new messages belong to a time for which {self._table} is settled. Start afresh with a "
-                "longer max_disorder, or resume with set_aside_disorder to go on without them."
+                "longer max_disorder or idle_after, or resume with set_aside_disorder to go on without them."
             )
         AppendTable(self.spark, self.path(f"set_aside_{self._table}")).append(batch_id, messages)
 
-    def _cut(self, rows: DataFrame, ends: Sequence[int]) -> Iterator[DataFrame]:
-        """The rows that arrived up to each of `ends`. For several steps they are sorted out once, on disk."""
-        if len(ends) == 1:
-            yield rows
-            return
-        scratch = self.path(f"steps/.arrivals-{uuid.uuid4().hex}")
-        step = F.size(F.filter(F.lit(list(ends)), lambda end: end < micros("enqueued_time")))
-        numbered = rows.withColumn("step", step)
-        try:
-            numbered.hint("rebalance", "step").write.partitionBy("step").parquet(scratch)
-            by_step = rows.sparkSession.read.schema(numbered.schema).parquet(scratch)
-            yield from (by_step.where(F.col("step") == number).drop("step") for number in range(len(ends)))
-        finally:
-            self._files.delete(scratch)
-
     def _commit(self, outcome: Outcome, progress: dict) -> None:
         """Save a step's state and results in one rename, so that a crash keeps all of them or none."""
         session, settled = outcome.results.sparkSession, outcome.settled.eqNullSafe(True)
@@ -163,14 +149,3 @@ class OrderedJob(StreamJob):
             self._open.adopt(folder)
         if self._files.exists(folder := f"{self._steps.folder(number)}/settled"):
             self._files.rename(folder, self._settled.folder(number))
-
-
-def _step_ends(minutes: Sequence[Row], most_rows: int) -> list[int]:
-    """The last arrival of each step. Steps take whole minutes, as many as keep to `most_rows`."""
-    ends, room = [], 0
-    for minute in minutes:
-        if minute.rows > room:
-            ends.append(minute.until)
-            room = most_rows
-        ends[-1], room = minute.until, room - minute.rows
-    return ends

@@ -98,7 +98,8 @@ def outage_episodes_stream(
     """Group each meter's outage signals into episodes, which end after a pause longer than `gap`.
 
     Untimely signals are ignored. An episode is in `open_outage_episodes` until no straggler can extend it,
-    which any later message shows, and is then appended to `outage_episodes`. Returns both.
+    which takes a later message of any kind in both tables, and is then appended to `outage_episodes`. Returns both,
+    and so the same however far one table lags. Where alerts are rare, give the stream an `idle_after`.
     """
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
@@ -106,8 +107,8 @@ def outage_episodes_stream(
     times = ["meter_id", "event_time", "enqueued_time"]
     readings = job.source("meter_readings").selectExpr(*times, "power_outage AS is_signal", "0L AS gasps", "reading_id")
     alerts = job.source("meter_alerts").selectExpr(*times, f"message_type = '{OUTAGE_GASP}'", "1L", "alert_id")
-    messages = readings.withColumnRenamed("reading_id", "signal_id").union(alerts)
-    return job.run(messages, F.col("is_signal"), lambda step: _advance_episodes(step, gap))
+    sources = {"meter_readings": readings.withColumnRenamed("reading_id", "signal_id"), "meter_alerts": alerts}
+    return job.run(sources, F.col("is_signal"), lambda step: _advance_episodes(step, gap))
 
 
 def _advance_episodes(step: Step, gap: timedelta) -> Outcome:

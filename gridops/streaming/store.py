@@ -4,15 +4,15 @@ from collections.abc import Collection
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.timestamps import parse_iso_time, utc_clock
+from gridops.functions.common import Selection, chosen
 from gridops.session import cached, concurrently
 from gridops.sources.bus import as_type, parse_meter_messages, parse_vehicle_messages, parse_weather_messages
 from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, INTERVAL_READING, READING_PAYLOAD, SCHEMAS
 from gridops.sources.sinks import AppendTable, ReplacedTable
-from gridops.sources.tables import DATE_PARTITION, Tables
+from gridops.sources.tables import EVENT_TIMES, Tables
 from gridops.streaming.job import StreamJob, StreamOptions
 
 # The topic that fills each event table.
@@ -22,6 +22,13 @@ EVENT_TOPICS = {
     "vehicle_telemetry": "vehicle",
     "weather_frames": "weather",
 }
+# What sends the rows of each event table, and the measure whose sum serves as its checksum.
+EVENT_MEASURES = {
+    "meter_readings": ("meter_id", "energy_net_kwh"),
+    "meter_alerts": ("meter_id", "battery_voltage"),
+    "vehicle_telemetry": ("vehicle_id", "odometer"),
+    "weather_frames": ("props.place", "props.overall_intensity"),
+}
 # Messages are numbered from this far above the stored deliveries, which may go on growing.
 _NUMBERING_GAP = 2**44
 
@@ -37,7 +44,7 @@ class TelemetryStore:
     def __init__(self, job: StreamJob, names: Collection[str] = tuple(EVENT_TOPICS), copy_history: bool = False):
         self._job, self._names, own = job, names, Tables(job.spark, job.folder)
         self.tables = own if copy_history else Tables(job.spark, job.tables.data_dir, additions=job.folder)
-        self._sinks = {name: AppendTable(job.spark, own.path(name)) for name in names}
+        self._sinks = {name: own.day_table(name) for name in names}
 
         def create(name: str) -> None:
             if name in names:
@@ -60,15 +67,7 @@ class TelemetryStore:
         last_number = F.coalesce(F.max(history.columns[0]), F.lit(0))
         first_offset = self._job.tables["bus_messages"].agg(F.least(F.min("bus_offset"), F.lit(0))).scalar()
         note = {"shift": history.agg(last_number - first_offset + _NUMBERING_GAP).first()[0]}
-
-        def write(folder: str) -> None:
-            if copy_history:
-                _write_by_day(history, folder)
-            # Without a single file, SQL could not tell the columns of the table.
-            partition = f"/{DATE_PARTITION}=1970-01-01" if "event_time" in history.columns else ""
-            history.limit(0).write.mode("append").parquet(folder + partition)
-
-        sink.append_with(0, write, note)
+        sink.create(history if copy_history else None, note)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         payload = ANY_PAYLOAD if "meter_alerts" in self._names else READING_PAYLOAD
@@ -86,8 +85,9 @@ class TelemetryStore:
 
             def write(name: str) -> None:
                 if name in self._names:
-                    rows = _as_stored(parsed[EVENT_TOPICS[name]], name, self._sinks[name].note(0)["shift"])
-                    self._sinks[name].append_with(batch_id + 1, lambda folder: _write_by_day(rows, folder))
+                    sink = self._sinks[name]
+                    rows = _as_stored(parsed[EVENT_TOPICS[name]], name, sink.note(0)["shift"])
+                    sink.append_with(batch_id + 1, lambda folder: sink.write(rows, folder, rebalance=True))
                     return
                 by_topic = (messages.select(*BUS_MESSAGES.names, "reject_reason") for messages in parsed.values())
                 rejected = reduce(DataFrame.union, by_topic).where(F.isnotnull("reject_reason"))
@@ -110,14 +110,6 @@ def _as_stored(messages: DataFrame, name: str, shift: int) -> DataFrame:
     return accepted.selectExpr(*values).toDF(*SCHEMAS[name].names)
 
 
-def _write_by_day(rows: DataFrame, folder: str) -> None:
-    if "event_time" not in rows.columns:
-        rows.write.parquet(folder)
-        return
-    day = utc_clock(F.col("event_time")).cast("date")
-    rows.withColumn(DATE_PARTITION, day).write.partitionBy(DATE_PARTITION).parquet(folder)
-
-
 def telemetry_store_ingest(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Keep a store of all stored events and all bus messages, whose folder any other job can take as its data folder.
 
@@ -127,7 +119,8 @@ def telemetry_store_ingest(spark: SparkSession, data_dir: str, *, stream: Stream
     store = TelemetryStore(StreamJob(spark, data_dir, "telemetry-store", stream), copy_history=True)
     store.take_in_messages()
 
-    def census(name: str, entity: str, value: str, time: Column = F.col("event_time")) -> DataFrame:
+    def census(name: str) -> DataFrame:
+        (entity, value), time = EVENT_MEASURES[name], F.expr(EVENT_TIMES[name])
         return (
             store.tables[name]
             .groupBy(F.lit(name).alias("table_name"), F.col(entity).alias("entity_id"))
@@ -140,10 +133,31 @@ def telemetry_store_ingest(spark: SparkSession, data_dir: str, *, stream: Stream
             )
         )
 
-    counted = [
-        census("meter_readings", "meter_id", "energy_net_kwh"),
-        census("meter_alerts", "meter_id", "battery_voltage"),
-        census("vehicle_telemetry", "vehicle_id", "odometer"),
-        census("weather_frames", "props.place", "props.overall_intensity", F.expr(parse_iso_time("props.frame_time"))),
-    ]
-    return reduce(DataFrame.union, counted)
+    return reduce(DataFrame.union, map(census, EVENT_TOPICS))
+
+
+def compact_store(
+    spark: SparkSession, data_dir: str, *, tables: Selection = tuple(EVENT_TOPICS), min_batches: int = 1
+) -> DataFrame:
+    """Merge the small files of a store into a few per table and day, while its ingest and its readers go on.
+
+    `data_dir` is the output folder of a job that takes in the bus. Only the days that have new rows, late ones
+    included, are rewritten, and only in tables with `min_batches` new batches. No row changes. Returns the
+    files, rows and bytes of those days before and after; `superseded_folders` lists what may then expire.
+    """
+
+    def compact(name: str) -> DataFrame:
+        report = Tables(spark, data_dir).day_table(name).compact(min_batches=min_batches)
+        return report.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, compact, chosen(tables, EVENT_TOPICS, "table")))
+
+
+def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders of a store whose rows a compaction has copied. This library never deletes them.
+
+    They may go once every stream on the store has caught up, and every session has registered its SQL anew.
+    """
+    store = Tables(spark, data_dir)
+    folders = [(name, folder) for name in EVENT_TOPICS for folder in store.day_table(name).superseded()]
+    return spark.createDataFrame(folders, "table_name string, folder string")

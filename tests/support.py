@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import itertools
+import json
 import math
 import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -64,6 +65,11 @@ def bus_message(topic: str, body: str | None, enqueued_time: datetime = DEFAULT_
     return {"bus_offset": next(_ids), "topic": topic, "bus_partition": 0, "enqueued_time": enqueued_time, "body": body}
 
 
+def from_meter(meter_id, time, message_type, **fields):
+    telemetry = {"meter_id": meter_id, "timestamp": time.isoformat(), "message_type": message_type, **fields}
+    return bus_message("meter", json.dumps({"telemetry": telemetry}))
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder of input tables."""
@@ -138,6 +144,14 @@ def losing_work(spark: SparkSession) -> Iterator[None]:
             losses.result()
 
 
+def forget_last_commit(output_dir: Path | str) -> None:
+    """Leave each checkpoint as a crash would after the last batch's output but before its commit."""
+    for commits in Path(output_dir).glob("checkpoints/*/commits"):
+        if last := max(commits.glob("[0-9]*"), key=lambda path: int(path.name), default=None):
+            last.unlink()
+            last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

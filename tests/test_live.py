@@ -20,6 +20,7 @@ from tests.support import (
     at,
     bus_message,
     frame,
+    from_meter,
     reading,
     rows_of,
     square,
@@ -29,11 +30,6 @@ from tests.support import (
 )
 
 
-def from_meter(meter_id, time, message_type, **fields):
-    telemetry = {"meter_id": meter_id, "timestamp": time.isoformat(), "message_type": message_type, **fields}
-    return bus_message("meter", json.dumps({"telemetry": telemetry}))
-
-
 def from_truck(time, lon):
     event = {"VehicleID": "V", "DriverID": "D", "timestamp": time.isoformat(), "lat": 0.0, "lon": lon}
     return bus_message("vehicle", json.dumps(event))

@@ -1,14 +1,13 @@
 """Batch boundaries, stops and crashes must not change what a streaming job produces."""
 
 import random
-from pathlib import Path
 
 import pytest
 
 from gridops import jobs
 from gridops.streaming.job import StreamOptions
 from tests.awkward_grid import awkward_tables
-from tests.support import DataFolder, assert_same_rows, at, rows_of, run_together, selected_cases
+from tests.support import DataFolder, assert_same_rows, at, forget_last_commit, rows_of, run_together, selected_cases
 
 # Each job, the tables that it streams, and whether it needs them in order of arrival.
 STREAMS = {
@@ -34,13 +33,8 @@ STREAMS = {
 # These are asked for another number of salts in every run, as happens on a cluster that is resized.
 SALTED = ("outage_weather_stream", "outage_gasp_stream_join")
 CUTS = (at(-61), at(-24))
-
-
-def forget_last_commit(output_dir: Path) -> None:
-    """Leave the checkpoint as a crash would after the last batch's output but before its commit."""
-    last = max(output_dir.glob("checkpoints/*/commits/[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+# The alerts first lag far behind the readings, and then run ahead of them.
+ALERT_CUTS = (at(-200), at(-3))
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +46,9 @@ def outcomes(spark, request, tmp_path_factory):
         rng, output_dir = random.Random(name), root / name / "output"
         waves = [{table: [] for table in streamed} for _ in range(len(CUTS) + 1)]
         for table in streamed:
+            cuts = ALERT_CUTS if table == "meter_alerts" else CUTS
             for row in tables[table]:
-                wave = sum(row["enqueued_time"] > cut for cut in CUTS) if ordered else rng.randrange(len(waves))
+                wave = sum(row["enqueued_time"] > cut for cut in cuts) if ordered else rng.randrange(len(waves))
                 waves[wave][table].append(row)
 
         static = {table: rows for table, rows in tables.items() if table not in streamed}

@@ -113,7 +113,7 @@ def test_dedup_refuses_a_delivery_from_before_the_one_that_it_let_through(spark,
         firsts_after(at(4))
 
 
-def test_straggler_joins_two_outage_episodes_and_a_healthy_reading_closes_them(spark, data, tmp_path):
+def test_straggler_joins_two_outage_episodes_and_later_messages_of_both_tables_close_them(spark, data, tmp_path):
     output_dir = str(tmp_path / "my output")
 
     def episodes():
@@ -125,6 +125,8 @@ def test_straggler_joins_two_outage_episodes_and_a_healthy_reading_closes_them(s
     assert episodes() == [("M", at(0), at(4), 3, 2)]
     assert plain_rows(spark, f"{output_dir}/outage_episodes") == []
     data.add(meter_readings=[reading("M", at(17), power_outage=False)])
+    assert episodes() and plain_rows(spark, f"{output_dir}/outage_episodes") == []
+    data.add(meter_alerts=[alert("other", at(17), "battery_warning")])
     assert episodes() == plain_rows(spark, f"{output_dir}/outage_episodes") == [("M", at(0), at(4), 3, 2)]
 
 
