@@ -90,6 +90,7 @@ from gridops.plans.weather.impact import (
 from gridops.plans.weather.zones import latest_storm_zones, storm_zone_cell_cover
 from gridops.streaming.alerts import thd_sustained_alert_stream, unresponsive_meter_stream
 from gridops.streaming.boards import feeder_balance_refresh, live_closest_truck, live_outage_board
+from gridops.streaming.credits import asset_change_stream
 from gridops.streaming.dashboard import meter_dashboard_refresh
 from gridops.streaming.dedup import message_dedup_stream
 from gridops.streaming.ingest import meter_stream_ingest, vehicle_stream_ingest, weather_stream_ingest
@@ -97,7 +98,9 @@ from gridops.streaming.minutes import cycle_counters_stream, minute_energy_strea
 from gridops.streaming.outages import outage_episodes_stream, outage_gasp_stream_join, outage_weather_stream
 from gridops.streaming.publish import meter_message_publish
 from gridops.streaming.readings import late_reading_split, latest_reading_upsert, reading_enrichment_stream
-from gridops.streaming.store import telemetry_store_ingest
+from gridops.streaming.register import apply_asset_changes
+from gridops.streaming.rollups import long_range_rollups, long_range_series_report
+from gridops.streaming.store import compact_store, superseded_folders, telemetry_store_ingest
 from gridops.streaming.storms import storm_outage_stream
 
 __all__ = [
@@ -209,4 +212,10 @@ __all__ = [
     "live_closest_truck",
     "live_outage_board",
     "telemetry_store_ingest",
+    "compact_store",
+    "superseded_folders",
+    "long_range_rollups",
+    "long_range_series_report",
+    "apply_asset_changes",
+    "asset_change_stream",
 ]

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,10 +69,14 @@ def meter_series_report(
     lies far from what its series' trend and cycle explain.
     """
     axis = Axis(window.time_range, window.step)
-    points = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation)
+    return marked_series(TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation), axis.step)
+
+
+def marked_series(points: DataFrame, step: timedelta) -> DataFrame:
+    """The rows of the meter series report, from each tag's `points`."""
     marked = points.select("tag", "meter_id", "metric", fields_of(_marked(F.col("points"))))
     anomalous = F.col("anomaly_flag") != 0
-    return expanded(marked, ["series_value", "anomaly_flag"], axis.step).select(
+    return expanded(marked, ["series_value", "anomaly_flag"], step).select(
         "tag",
         "bin_start",
         "meter_id",

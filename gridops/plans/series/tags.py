@@ -35,11 +35,15 @@ class TagChoice:
         named = self.default_metrics if self.tags is None else [tag.rpartition("-")[2] for tag in as_list(self.tags)]
         return chosen(named, METRICS, "metric")
 
+    def has_meter(self) -> Column:
+        """Whether a row's `meter_id` is that of a chosen tag."""
+        meters = None if self.tags is None else [tag.rpartition("-")[0] for tag in as_list(self.tags)]
+        return is_selected("meter_id", meters)
+
     def readings(self, tables: Tables, axis: Axis | None = None) -> DataFrame:
         """The readings of the chosen meters, over all history or on an axis."""
-        meters = None if self.tags is None else [tag.rpartition("-")[0] for tag in as_list(self.tags)]
         rows = tables["meter_readings"] if axis is None else tables.during("meter_readings", axis.time_range)
-        return rows.where(is_selected("meter_id", meters))
+        return rows.where(self.has_meter())
 
     def tagged(self, rows: DataFrame) -> DataFrame:
         """Add `tag` to rows of `meter_id` and `metric`, and keep the chosen ones."""

@@ -14,6 +14,13 @@ SELECT *, document -> 'telemetry' AS telemetry, telemetry ->> 'meter_id' AS mete
        TRY_CAST((telemetry -> 'energy_delivered_kwh')::VARCHAR AS DOUBLE) AS energy_delivered_kwh,
        TRY_CAST((telemetry -> 'energy_net_kwh')::VARCHAR AS DOUBLE) AS energy_net_kwh,
        TRY_CAST((telemetry -> 'battery_voltage')::VARCHAR AS DOUBLE) AS battery_voltage,
+       TRY_CAST((telemetry -> 'reactive_power_kvar')::VARCHAR AS DOUBLE) AS reactive_power_kvar,
+       TRY_CAST((telemetry -> 'apparent_power_kva')::VARCHAR AS DOUBLE) AS apparent_power_kva,
+       TRY_CAST((telemetry -> 'current_amps')::VARCHAR AS DOUBLE) AS current_amps,
+       TRY_CAST((telemetry -> 'power_factor')::VARCHAR AS DOUBLE) AS power_factor,
+       TRY_CAST((telemetry -> 'thd_voltage_percent')::VARCHAR AS DOUBLE) AS thd_voltage_percent,
+       TRY_CAST((telemetry -> 'energy_received_kwh')::VARCHAR AS DOUBLE) AS energy_received_kwh,
+       TRY_CAST((telemetry -> 'internal_temperature_c')::VARCHAR AS DOUBLE) AS internal_temperature_c,
        CASE (telemetry -> 'power_outage')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS power_outage
 FROM bus_documents
 WHERE topic = 'meter'
