@@ -34,10 +34,13 @@ from gridops.llm.batches import (
 from gridops.llm.shingles import SKETCH_SLOTS, SUMMARY_SCHEMA, Similarity
 from gridops.llm.signature_tree import possible_pairs
 from gridops.operators.components import connected_components
-from gridops.operators.skew import lookup, spread_join
+from gridops.operators.skew import lookup, sparse_lookup, spread_join
 from gridops.session import checkpoint, shuffle_partitions
 
 _BLOCKS_PER_FAMILY = 32
+# The kinds of piece of a large block: hosts and guests outside its largest label, then hosts and guests within it.
+# For each, the kinds from its own on that it has to meet.
+_KINDS_MET = ([0, 1, 2, 3], [2], [], [])
 
 
 class JaccardJoin:
@@ -53,7 +56,8 @@ class JaccardJoin:
         self._docs, self._tile_size = docs, tile_size
         self._similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
         self._texts = docs.select("doc_id", "text", text_key())
-        self._rows = self._summarise()
+        self._summaries = self._summarise()
+        self._rows = _with_set_ids(self._summaries)
         self._sets = self._rows.where((F.col("set_id") == F.col("number")) & (F.col("n_shingles") > 0))
         self._members = self._block_members()
 
@@ -65,7 +69,7 @@ class JaccardJoin:
         """The rows of `docs`, unchanged, less all but one of each component: one with the least id, nulls last."""
         grouped = self._grouped().where("group_size > 1").select("text_key", "first").distinct()
         packed = self._docs.select(F.struct("*").alias("row"), "doc_id", text_key())
-        marked = lookup(packed, checkpoint(grouped), "text_key", "doc_id")
+        marked = sparse_lookup(packed, checkpoint(grouped), "text_key", "doc_id", "left", self._summaries)
         firsts = marked.where(F.col("first") == _seniority()).dropDuplicates(["text_key"])
         return marked.where(F.col("first").isNull()).unionByName(firsts).select("row.*")
 
@@ -80,10 +84,7 @@ class JaccardJoin:
     def _summarise(self) -> DataFrame:
         similarity, commonness = self._similarity, share(self._docs.sparkSession, self._commonness())
         rows = annotate(self._texts, lambda texts: similarity.summaries(texts, commonness.value), SUMMARY_SCHEMA)
-        rows = checkpoint(rows.drop("text").withColumn("number", F.monotonically_increasing_id()))
-        sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("number").alias("set_id"), _count("copies"))
-        copied = checkpoint(sets.where("copies > 1").drop("copies"))
-        return lookup(rows, copied, "set_key", "number").withColumn("set_id", F.coalesce("set_id", "number"))
+        return checkpoint(rows.drop("text").withColumn("number", F.monotonically_increasing_id()))
 
     def _commonness(self) -> np.ndarray:
         """A sketch of fixed size of how often each shingle recurs within batches of texts, as a power of two."""
@@ -112,7 +113,7 @@ class JaccardJoin:
             .withColumn("in_common", F.sum("tokens").over(Window.partitionBy("set_id")))
             .withColumn("most_shared", F.col("n_shingles") - F.col("place"))
             .where(f"in_common >= needed AND most_shared * {whole} >= n_shingles * {part}")
-            .select("token", "set_id", "most_shared")
+            .select("token", "set_id", "n_shingles", "most_shared")
         )
         number = F.row_number().over(Window.partitionBy("least").orderBy("token"))
         family = F.xxhash64("least", F.ceil(number / _BLOCKS_PER_FAMILY)).alias("family")
@@ -140,19 +141,53 @@ class JaccardJoin:
         return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bundle")
 
     def _unconnected_pairs(self, members: DataFrame) -> DataFrame:
-        """All possible pairs of different labels. A block's largest label fills pieces that never meet each other."""
-        labels = members.groupBy("token", "label").agg(_count("size"))
-        largest = F.max(F.struct("size", "label")).alias("largest")
-        mixed = labels.groupBy("token").agg(largest, _count("labels")).where("labels > 1").drop("labels")
-        members = lookup(members, checkpoint(mixed), "token", "set_id", "inner")
-
-        in_largest = F.col("label") == F.col("largest.label")
-        other_pieces = F.ceil((F.col("members") - F.col("largest.size")) / self._tile_size)
-        own_pieces = F.ceil(F.col("largest.size") / self._tile_size)
-        piece = F.when(in_largest, other_pieces + self._piece(own_pieces)).otherwise(self._piece(other_pieces))
-        partners = F.sequence(F.lit(0), other_pieces + F.when(in_largest, 0).otherwise(own_pieces) - 1)
-        paired = members.withColumn("piece", piece).withColumn("partner", F.explode(partners)).where("piece != partner")
-        return self._sweep(paired.withColumn("pieces", F.sort_array(F.array("piece", "partner"))), only_best=False)
+        """All possible pairs of different labels. Sets are sent only to the tiles that their pieces' roots allow.
+
+        A set is a *host* in a block if it could be similar there to one of its own size, as the smaller of two
+        similar sets always is. So the others, its *guests*, need not meet each other; nor need the sets of the
+        block's largest label. A large block is cut into pieces that each hold one kind.
+        """
+        is_host = self._may_be_similar(F.col("most_shared"), F.col("n_shingles"), F.col("n_shingles"))
+        labels = members.groupBy("token", "label").agg(_count("size"), F.count_if(is_host).alias("hosts"))
+        largest = F.max(F.struct("size", "label", "hosts")).alias("largest")
+        mixed = labels.groupBy("token").agg(largest, F.sum("hosts").alias("hosts"), _count("labels"))
+        members = lookup(members, checkpoint(mixed.where("labels > 1 AND hosts > 0")), "token", "set_id", "inner")
+
+        is_large = F.col("members") > 2 * self._tile_size
+        kind = 2 * (F.col("label") == F.col("largest.label")).cast("int") + (~is_host).cast("int")
+        sizes = F.expr("""array(
+            hosts - largest.hosts, members - largest.size - hosts + largest.hosts,
+            largest.hosts, largest.size - largest.hosts)""")
+        piece = kind + len(_KINDS_MET) * self._piece(F.ceil(sizes[kind] / self._tile_size))
+        members = members.withColumn("piece", F.when(is_large, piece).otherwise(0))
+        routes = checkpoint(self._tiles_of_pieces(members.where(is_large)))
+        tiled = members.where(~is_large).withColumn("pieces", F.array("piece"))
+        if not routes.isEmpty():
+            large = members.where(is_large)
+            routed = spread_join(large, routes, ["token", "piece"], "set_id", partners=self._tile_size)
+            tiled = tiled.unionByName(routed.withColumnRenamed("pair", "pieces"))
+        return self._sweep(tiled, only_best=False)
+
+    def _tiles_of_pieces(self, members: DataFrame) -> DataFrame:
+        """The top of the trees: per `token` and `piece`, each `pair` of pieces whose roots leave room for a link."""
+        root = F.struct("piece", F.max("most_shared").alias("most_shared"), F.min("n_shingles").alias("least_size"))
+        kind = (F.col("piece") % len(_KINDS_MET)).cast("int")
+        roots = members.groupBy("token", "piece").agg(root.alias("a")).withColumn("kind", kind)
+        kinds_met = F.array(*(F.lit(kinds).cast("array<int>") for kinds in _KINDS_MET))
+        asking = roots.withColumn("kind", F.explode(kinds_met[F.col("kind")]))
+        asked = roots.select("token", "kind", F.col("a").alias("b"))
+        overlap = F.least("a.most_shared", "b.most_shared")
+        return (
+            spread_join(asking, asked, ["token", "kind"], "piece", partners=self._tile_size)
+            .where((kind != F.col("kind")) | (F.col("a.piece") <= F.col("b.piece")))
+            .where(self._may_be_similar(overlap, F.col("a.least_size"), F.col("b.least_size")))
+            .select("token", F.array("a.piece", "b.piece").alias("pair"))
+            .withColumn("piece", F.explode(F.array_distinct("pair")))
+        )
+
+    def _may_be_similar(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        part, whole = self._similarity.threshold.as_integer_ratio()
+        return overlap * whole >= (size + other_size - overlap) * part
 
     @staticmethod
     def _piece(pieces: Column) -> Column:
@@ -183,9 +218,10 @@ class JaccardJoin:
             .agg(F.collect_list("partner").alias("partners"))
         )
         wanted = checkpoint(self._sets.select("set_id", "text_key").join(visits.select("set_id").distinct(), "set_id"))
-        texts = lookup(self._texts, wanted, "text_key", "doc_id", "inner").select("set_id", "text")
+        texts = sparse_lookup(self._texts, wanted, "text_key", "doc_id", "inner", self._summaries)
+        texts = texts.select("set_id", "text").dropDuplicates(["set_id"])
         schema = "a long, b long, n_shared long, n_either long"
-        measured = _map_bundles(visits, texts.dropDuplicates(["set_id"]), lambda r: _overlaps(r, similarity), schema)
+        measured = _map_bundles(visits, texts, lambda rows: _overlaps(rows, similarity), schema)
         part, whole = similarity.threshold.as_integer_ratio()
         return checkpoint(measured.where(F.col("n_shared") * whole >= F.col("n_either") * part))
 
@@ -194,6 +230,12 @@ def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
+def _with_set_ids(rows: DataFrame) -> DataFrame:
+    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("number").alias("set_id"), _count("copies"))
+    copied = checkpoint(sets.where("copies > 1").drop("copies"))
+    return lookup(rows, copied, "set_key", "number").withColumn("set_id", F.coalesce("set_id", "number"))
+
+
 def _blocks(postings: DataFrame) -> DataFrame:
     """The tokens that several sets have. Of `tokens` with the same sets, the first stands for all."""
     same_sets = _count("members"), F.min("set_id").alias("least"), F.bit_xor(F.xxhash64("set_id")).alias("digest")

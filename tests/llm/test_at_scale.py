@@ -2,6 +2,7 @@
 
 import pytest
 
+from gridops.llm.jaccard_join import JaccardJoin
 from gridops.llm.personal_data import redact_personal_data
 from gridops.llm.queries import archived_pages, language_model_scores, near_duplicate_components, stored_token_ids
 from gridops.operators import components, skew
@@ -29,6 +30,12 @@ def test_a_third_of_the_rows_are_copies_and_a_third_near_copies(session, tmp_pat
     assert_same_rows(job(session, data_dir), specified(data_dir, job.__name__))
 
 
+def test_one_text_of_each_group_stays_when_only_a_filter_of_keys_is_broadcast(session):
+    texts = [text for n in range(12) for text in (prose(100, 60), f"{prose(101, 60)} {n}", prose(n, 60))]
+    kept = JaccardJoin(frame(session, numbered(texts))).one_per_component()
+    assert tuples_of(kept, "doc_id") == [(doc_id,) for doc_id in (0, 1, *range(2, 36, 3))]
+
+
 def test_learned_spans_reach_every_copy_of_a_text(session):
     # The numbers are made up.
     texts = [f"ring +44 20 7946 0{n:03}" for n in range(20)] + ["ring 555-0100"] * 20

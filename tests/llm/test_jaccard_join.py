@@ -73,6 +73,19 @@ def test_crowds_cut_into_many_tiles_lose_no_link(spark, tmp_path):
     assert tuples_of(join.links()) == [pair for pair in pairs if 100 * pair[2] >= 85 * pair[3]]
 
 
+def test_a_crowd_on_one_template_is_not_sent_to_every_tile(spark, monkeypatch):
+    template, sent, sweep = prose(1, 100), [], JaccardJoin._sweep
+    texts = [f"{template} " + " ".join(f"own{number}x{word}" for word in range(14)) for number in range(400)]
+
+    def counting_sweep(join, tiled, only_best):
+        sent.append(tiled.count())
+        return sweep(join, tiled, only_best)
+
+    monkeypatch.setattr(JaccardJoin, "_sweep", counting_sweep)
+    assert JaccardJoin(frame(spark, numbered([*texts, template])), tile_size=4).links().count() == 400
+    assert sent[0] <= 3 * 400
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
     stay = [(1, text + " tail"), (1, other), (None, third), (5, ""), (5, ""), (6, None), (7, text[:600] + third[:600])]
