@@ -1,7 +1,8 @@
 """From raw documents to token ids for training.
 
 Each of the `STAGES` takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and
-works on all that the one before it kept. All but the last return the columns that they were given.
+works on all that the one before it kept. All but the last return the columns that they were given, whatever
+their names, and an empty table gives an empty one. Texts of any length are taken whole.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -19,30 +20,48 @@ from gridops.llm.personal_data import redact_personal_data
 from gridops.llm.queries import BYTE_RANKS, read_table
 from gridops.llm.tokenizing import tokenizer_file
 from gridops.session import build_session, output_folder
+from gridops.sources.sinks import ReplacedTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that `docs` are labelled with."""
+    """Drop texts that are null, have no letter, or share hardly an n-gram with any language that labels `docs`.
+
+    That rejects other scripts and noise. Another language in the same script is usually near enough to stay.
+    Repeated rows fare alike.
+    """
     return in_known_languages(docs, train_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group linked by sharing 80 % of their five-word shingles."""
+    """Keep one row, with the least id, of each group linked by sharing 80 % of their five-word shingles.
+
+    Of repeated rows one stays. Null ids count as the greatest, and texts without words are all kept.
+    """
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).one_per_component()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item, or all of a shorter item."""
+    """Drop documents that repeat ten words in a row of a benchmark item, or all of a shorter item.
+
+    Texts without words stay, and repeated rows fare alike.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and set `n_chars` to the new length. No row is dropped."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders. No row is dropped, and null texts stay null.
+
+    A whole-number column `n_chars` is set to the new length; any other of that name is left alone.
+    """
+    redacted, kind = redact_personal_data(docs), dict(docs.dtypes).get("n_chars")
+    return redacted.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, token `ids` and their number, and whether decoding them gives the text back."""
+    """Each row's `doc_id`, token `ids` and their number, and whether decoding them gives the text back.
+
+    A null or empty text has no ids, repeated rows stay, and other columns are left out.
+    """
     encoded = with_round_trip(docs.select("doc_id", "text"), tokenizer_file(BYTE_RANKS))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("ids").cast("long")
@@ -59,11 +78,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written to a Parquet folder of its name and read back."""
+    """Apply the stages to the table `documents`. Each is written to a Parquet folder of its name and read back.
+
+    A folder appears only when its stage is finished. Give the same `output_dir` again to go on after the last one.
+    """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_table(spark, sf_dir, "documents")
+    resuming = True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = ReplacedTable(spark, f"{folder}/{name}")
+        if not (resuming := resuming and table.exists()):
+            table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 

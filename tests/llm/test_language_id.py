@@ -1,4 +1,5 @@
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -41,6 +42,13 @@ def test_held_out_documents_get_their_language(spark, sample_data):
     assert len(held_out) > 200 and sum(languages[doc_id] == lang for doc_id, lang in held_out) >= 0.98 * len(held_out)
 
 
+def test_a_checksum_of_the_id_holds_documents_out_also_among_odd_ones(spark, odd_corpus):
+    rows = rows_of(predicted_languages(spark, odd_corpus))
+    assert len(rows) == len(read_rows(odd_corpus)) and {row["lang_pred"] for row in rows} == {"xx", "und"}
+    for row in rows:
+        assert row["held_out"] == (row["doc_id"] is not None and zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2)
+
+
 def test_only_texts_unlike_every_language_are_rejected(spark):
     texts = ["Kate.", prose(99, 300, SYLLABLES["cc"]), "中文没有空格", "12345", None]
     docs = with_clashing_columns(frame(spark, numbered(texts)), "score")

@@ -1,11 +1,12 @@
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from gridops.llm.byte_bpe import TreeDecoder, read_ranks
 from gridops.llm.queries import BYTE_RANKS
 from gridops.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import SCHEMAS, numbered, prose, write_tables
-from tests.support import rows_of, tuples_of
+from tests.llm.corpus import SCHEMAS, frame, numbered, prose, with_clashing_columns, write_tables
+from tests.support import rows_of, run_together, tuples_of
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, output_dir):
@@ -34,3 +35,32 @@ def test_odd_documents_get_through(spark, odd_corpus):
 
 def test_no_documents_give_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_stages_keep_columns_that_are_named_like_their_own(spark, odd_corpus):
+    names = ["n_chars", "score", "lang_pred", "set_id", "n_hit", "matches", "spans", "ids", "decoded"]
+
+    def run(session, stage):
+        docs = frame(session, [{"doc_id": 1, "lang": "xx", "text": prose(9, 40)}]).drop("n_chars")
+        docs = with_clashing_columns(docs, *names)
+        return rows_of(stage(session, docs, odd_corpus)), rows_of(docs)
+
+    outcomes = run_together(spark, run, [stage for _, stage in corpus_pipeline.STAGES])
+    *filters, last = (outcome.result() for outcome in outcomes.values())
+    assert all(kept == given for kept, given in filters)
+    assert [row["round_trips"] for row in last[0]] == [True]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, odd_corpus, output_dir, monkeypatch):
+    calls = []
+
+    def stage(name, condition):
+        return name, lambda session, docs, data_dir: calls.append(name) or docs.where(condition)
+
+    stages = [stage("first", "doc_id < 5"), stage("second", "raise_error('stopped') IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, odd_corpus, output_dir=output_dir)
+    stages[1] = stage("second", "doc_id > 2")
+    assert tuples_of(corpus_pipeline.run(spark, odd_corpus, output_dir=output_dir), "doc_id") == [(3,), (4,)]
+    assert calls == ["first", "second", "second"]
