@@ -20,16 +20,18 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_GROUPS = 50_000
 ROWS_PER_PIECE = 20_000
 SIEVE_WORDS = 2**21
+TALLY = "rows_tallied"
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
     """The largest groups, each with the number of `pieces` to split it into. A row counts `row_weight` times.
 
     The list is short enough to broadcast. A group that misses it is handled whole, and holds less
-    than one in `MAX_HOT_GROUPS` of the rows.
+    than one in `MAX_HOT_GROUPS` of the rows. Rows that are already counts say so in the column `TALLY`.
     """
+    counted = rows.groupBy(*keys).agg((F.sum(TALLY) if TALLY in rows.columns else F.count("*")).alias("count"))
     size = F.col("count") * row_weight
-    largest = rows.groupBy(*keys).count().where(size > ROWS_PER_PIECE).orderBy(size.desc(), *keys).limit(MAX_HOT_GROUPS)
+    largest = counted.where(size > ROWS_PER_PIECE).orderBy(size.desc(), *keys).limit(MAX_HOT_GROUPS)
     pieces = F.least(F.ceil(size / ROWS_PER_PIECE), F.lit(8 * shuffle_partitions(rows.sparkSession)))
     return largest.select(*keys, pieces.alias("pieces"))
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, chosen, is_selected, record
 from gridops.functions.timestamps import minute_start, season, utc_clock
-from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
+from gridops.plans.assets.model import readings_with
 from gridops.session import cached, concurrently, output_folder
 from gridops.sources.schemas import METRICS
 from gridops.sources.sinks import ReplacedTable
@@ -39,6 +39,11 @@ class MeterChoice:
 
     def of(self, tables: Tables, *columns: str) -> DataFrame:
         """The chosen registered meters, with `columns`."""
+        needed, passes = self.conditions(*columns)
+        return reduce(DataFrame.where, passes, meters_with(tables, *needed)).select("meter_id", *columns)
+
+    def conditions(self, *columns: str) -> tuple[list[str], list[Column]]:
+        """The asset columns that are needed along with `columns`, and what a chosen meter must pass."""
         ids = (self.substation_ids, self.feeder_ids, self.transformer_ids, self.meter_ids)
         facets = {"city": self.cities, "feeder_name": self.feeder_names, "service_class": self.service_classes}
         shown, hidden = (
@@ -50,11 +55,11 @@ class MeterChoice:
         )
         passes = [is_selected(*item) for item in shown.items()]
         passes += [~is_selected(*item).eqNullSafe(True) for item in hidden.items()]
-        meters = meters_with(tables, *sorted({*columns, *shown, *hidden} - {"meter_id"}))
-        return reduce(DataFrame.where, passes, meters).select("meter_id", *columns)
+        return sorted({*columns, *shown, *hidden} - {"meter_id"}), passes
 
 
-# The selection with which the report opens.
+# The metrics and the selection with which the report opens.
+REPORT_METRICS = ("thd_voltage_percent", "thd_current_percent")
 REPORT_CHOICE = MeterChoice(
     service_classes=("Residential", "Commercial"), hidden_cities=("",), hidden_feeder_names=("Circuit A",)
 )
@@ -87,13 +92,11 @@ def metric_trend_by_minute(
     They drop out as soon as some `meters` are chosen. The metrics stay side by side until
     they are aggregated, so only the result is multiplied.
     """
-    names = chosen(metrics, METRICS, "metric")
-    tables = Tables(spark, data_dir)
-    readings = tables.since("meter_readings", now - look_back)
+    names, (needed, passes) = chosen(metrics, METRICS, "metric"), meters.conditions("service_class")
     figures = [record(metric=F.lit(name), avg_value=F.avg(name), value_count=F.count(name)) for name in names]
     how = "left" if meters == MeterChoice() else "inner"
     return (
-        lookup(readings, meters.of(tables, "service_class"), "meter_id", spread_by="event_time", how=how)
+        readings_with(Tables(spark, data_dir), *needed, period=now - look_back, meters=passes, how=how)
         .groupBy("service_class", minute_start())
         .agg(F.array(*figures).alias("figures"))
         .select("service_class", "minute_start", F.inline("figures"))
@@ -173,7 +176,7 @@ def exploration_report_refresh(
     data_dir: str,
     *,
     meters: MeterChoice = REPORT_CHOICE,
-    metrics: Selection = ("thd_voltage_percent", "thd_current_percent"),
+    metrics: Selection = REPORT_METRICS,
     now: datetime = DEFAULT_NOW,
     look_back: timedelta = DEFAULT_LOOK_BACK,
     output_dir: str | None = None,
@@ -183,9 +186,17 @@ def exploration_report_refresh(
     Each has meter counts, net energy, the frequency range and the average of every one of the `metrics`.
     The readings are scanned once, into sums per meter and minute. Returns the three tables stacked.
     """
-    names, tables = chosen(metrics, METRICS, "metric"), Tables(spark, data_dir)
+    report = ReplacedTable(spark, f"{output_folder(spark, output_dir, 'exploration')}/exploration_report")
+    return replace_exploration_report(report, Tables(spark, data_dir), meters, metrics, now - look_back)
+
+
+def replace_exploration_report(
+    report: ReplacedTable, tables: Tables, meters: MeterChoice, metrics: Selection, start: datetime
+) -> DataFrame:
+    """Publish the three visuals for the readings since `start` as one version, and return them stacked."""
+    spark, names = tables.spark, chosen(metrics, METRICS, "metric")
     minutes = (
-        tables.since("meter_readings", now - look_back)
+        tables.since("meter_readings", start)
         .groupBy("meter_id", minute_start())
         .agg(
             F.sum("energy_net_kwh").alias("energy"),
@@ -202,7 +213,6 @@ def exploration_report_refresh(
         F.max("highest").alias("max_frequency_hz"),
         *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in names),
     ]
-    report = ReplacedTable(spark, f"{output_folder(spark, output_dir, 'exploration')}/exploration_report")
     with cached(meters.of(tables, "longitude", "latitude").join(minutes, "meter_id", "left")) as selected:
         visuals = {
             "trend": selected.where(F.isnotnull("minute_start")).groupBy("minute_start").agg(*figures),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import sort_prefix
 from gridops.functions.timestamps import bin_index, bin_time, has_sound_clock
-from gridops.operators.skew import lookup
+from gridops.operators.skew import TALLY, lookup
 from gridops.session import checkpoint, concurrently, output_folder
 from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
@@ -18,19 +18,18 @@ log = logging.getLogger(__name__)
 _FULL_HOUR_TOLERANCE = 1e-6
 
 
-def _reject_reason() -> Column:
+def _own_fault() -> Column:
     return (
-        F.when(F.isnull("registered"), "unregistered_meter")
-        .when(F.isnull("energy_net_kwh"), "no_energy")
+        F.when(F.isnull("energy_net_kwh"), "no_energy")
         .when(F.zeroifnull("interval_minutes") <= 0, "no_interval")
         .when(~has_sound_clock(), "wrong_clock")
     )
 
 
-def _occupied_hours(accepted: DataFrame) -> DataFrame:
-    """Sums per meter and `hour`. Of the `deliveries` for one moment, the last counts."""
+def _occupied_hours(readings: DataFrame) -> DataFrame:
+    """Sums per meter and `hour`, which is null for faulty readings. Of the `deliveries` for one moment, the last counts."""
     return (
-        accepted.groupBy("meter_id", "event_time")
+        readings.groupBy("meter_id", F.when(_own_fault().isNull(), F.col("event_time")).alias("event_time"))
         .agg(
             F.max_by("energy_net_kwh", "reading_id").alias("energy"),
             F.max_by("interval_minutes", "reading_id").alias("minutes"),
@@ -74,13 +73,17 @@ def hourly_energy_ledger(spark: SparkSession, data_dir: str, *, output_dir: str
     An hour is `measured` if its readings cover it, `scaled` to a full hour if they cover more or less, and
     `estimated` from its neighbours if it has none. The folder `energy_ledger` is replaced whole. It holds
     `hours`, `rejected_readings` with their reasons, and `totals`, which account for every input row.
+
+    The readings are scanned twice: into hours, which then meet the meters, and for the rejected ones.
     """
     tables = Tables(spark, data_dir)
-    registered = tables["meters"].select("meter_id", F.lit(True).alias("registered"))
-    readings = lookup(tables["meter_readings"], registered, "meter_id", spread_by="reading_id")
-    checked = readings.withColumn("reject_reason", _reject_reason()).drop("registered")
-    hours = checkpoint(_occupied_hours(checked.where(F.isnull("reject_reason"))))
-    parts = {"hours": _gapless(hours), "rejected_readings": checked.where(F.isnotnull("reject_reason"))}
+    readings, registered = tables["meter_readings"], tables["meters"].selectExpr("meter_id", "true AS registered")
+    all_hours = checkpoint(_occupied_hours(readings).join(registered, "meter_id", "left"))
+    hours, tallies = all_hours.where("registered AND hour IS NOT NULL"), all_hours.withColumnRenamed("deliveries", TALLY)
+    strangers = all_hours.where(F.isnull("registered")).selectExpr("meter_id", "'unregistered_meter' AS reject_reason")
+    checked = lookup(readings, strangers.distinct(), "meter_id", spread_by="reading_id", history=tallies)
+    rejected = checked.withColumn("reject_reason", F.coalesce("reject_reason", _own_fault())).dropna(subset="reject_reason")
+    parts = {"hours": _gapless(hours), "rejected_readings": rejected}
 
     def write(folder: str) -> None:
         concurrently(spark, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)

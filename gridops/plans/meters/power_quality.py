@@ -9,8 +9,8 @@ from gridops.functions import electrical
 from gridops.functions.common import chosen, record
 from gridops.functions.timestamps import minute_start, shifted
 from gridops.operators.episodes import threshold_episodes
-from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
+from gridops.plans.assets.model import readings_with
 from gridops.sources.schemas import METRICS
 from gridops.sources.tables import Tables
 from gridops.timeframe import DEFAULT_NOW, HOUR
@@ -31,9 +31,8 @@ def electrical_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     net = electrical.net_energy_kwh(F.col("energy_delivered_kwh"), F.col("energy_received_kwh"))
     reactive = electrical.reactive_power_kvar(active, apparent)
     current = electrical.line_current_amps(apparent, F.col("voltage"), F.col("phases"))
-    meters = meters_with(tables, "voltage", "phases")
     return (
-        lookup(tables["meter_readings"], meters, "meter_id", spread_by="reading_id", how="inner")
+        readings_with(tables, "voltage", "phases")
         .select(
             "reading_id",
             "meter_id",
@@ -47,6 +46,31 @@ def electrical_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _per_unit() -> Column:
+    """The measured voltage as a share of the nominal one, while power is on."""
+    measured, nominal = F.col("voltage_volts"), F.col("voltage")
+    return F.when((measured > 0) & (nominal > 0), measured / nominal)
+
+
+def meter_supply_quality(spark: SparkSession, data_dir: str, *, tolerance: float = 0.05) -> DataFrame:
+    """Per registered meter, the readings whose voltage is off nominal by over `tolerance`, or whose current is too high.
+
+    The limits are each meter's own nameplate values, so this shows which customers are badly served.
+    """
+    return (
+        readings_with(Tables(spark, data_dir), "transformer_id", "feeder_id", "voltage", "max_amps")
+        .groupBy("meter_id", "transformer_id", "feeder_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(_per_unit() < 1 - tolerance).alias("low_voltage_count"),
+            F.count_if(_per_unit() > 1 + tolerance).alias("high_voltage_count"),
+            F.count_if(F.abs("current_amps") > F.col("max_amps")).alias("overcurrent_count"),
+            F.min(_per_unit()).alias("min_per_unit"),
+            F.max(_per_unit()).alias("max_per_unit"),
+        )
+    )
+
+
 def feeder_power_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feeder, the readings over the distortion limits and the spread of voltage around nominal.
 
@@ -54,12 +78,9 @@ def feeder_power_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     flags = electrical.distortion_flags()
-    measured, nominal = F.col("voltage_volts"), F.col("voltage")
-    per_unit = F.when((measured > 0) & (nominal > 0), measured / nominal)
-    spread = F.percentile_approx(per_unit, [0.05, 0.5, 0.95], _VOLTAGE_ACCURACY)
-    meters = meters_with(tables, "voltage", "feeder_id")
+    spread = F.percentile_approx(_per_unit(), [0.05, 0.5, 0.95], _VOLTAGE_ACCURACY)
     return (
-        lookup(tables["meter_readings"], meters, "meter_id", spread_by="reading_id", how="inner")
+        readings_with(tables, "voltage", "feeder_id")
         .groupBy("feeder_id")
         .agg(
             F.count("*").alias("reading_count"),

@@ -1,6 +1,6 @@
 """The input tables of a data folder, as DataFrames or as streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -23,6 +23,7 @@ EVENT_TIMES = {
     "weather_frames": parse_iso_time("props.frame_time"),
 }
 SPLIT_BYTES = 128 * 2**20
+MOST_NAMED_FILES = 10_000
 
 _LEAST_TASK_BYTES = 32 * 2**10
 
@@ -59,19 +60,25 @@ class Tables:
         return DayTable(self.spark, self.path(name), SCHEMAS[name], EVENT_TIMES[name])
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._days(name, None, None)
+        return self.on_days(name, None, None)
+
+    def on_days(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The table less such days before `start` and after `end` as can be skipped without opening their files."""
+        days = [time and as_utc(time).date() for time in (start, end)]
+        parts = (on_days(part._read(name, *days), start, end) for part in self._parts(name))
+        return reduce(DataFrame.union, (rows.drop(*set(rows.columns) - {*SCHEMAS[name].names}) for rows in parts))
 
     def since(self, name: str, start: datetime) -> DataFrame:
         """The rows whose `event_time` is at or after `start`."""
-        return self._days(name, start, None).where(F.col("event_time") >= as_utc(start))
+        return self.on_days(name, start, None).where(F.col("event_time") >= as_utc(start))
 
     def before(self, name: str, end: datetime) -> DataFrame:
         """The rows that `since` leaves out."""
-        return self._days(name, None, end).where(F.col("event_time") < as_utc(end))
+        return self.on_days(name, None, end).where(F.col("event_time") < as_utc(end))
 
     def during(self, name: str, time_range: TimeRange) -> DataFrame:
         """The rows whose `event_time` lies in `time_range`."""
-        return self._days(name, time_range.start, time_range.end).where(time_range.covers())
+        return self.on_days(name, time_range.start, time_range.end).where(time_range.covers())
 
     def recent(self, name: str, span: timedelta, now: datetime) -> DataFrame:
         """The rows of the `span` up to `now`, both ends included."""
@@ -107,23 +114,38 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reduce(DataFrame.union, (reader.parquet(files(part)) for part in self._parts(name)))
 
-    def sql(self, name: str, between: tuple[str, str] | None = None) -> str:
+    def sql(self, name: str, between: tuple[str, str | None] | None = None) -> str:
         """A subquery for the table, or its events `between` two SQL times, which lists the files whenever it runs.
 
         It stays with the merged days that a store has now, and takes all later batches as they are.
         """
+        ends = {sign: time for sign, time in zip((">=", "<="), between or ()) if time}
+
+        def sources(part: Tables) -> dict[str, str]:
+            conditions = [f"event_time {sign} {time}" for sign, time in ends.items()]
+            if ends and DATE_PARTITION in part._read(name).columns:
+                day = "date_from_unix_date(int(floor(unix_seconds({}) / 86400)))"
+                conditions += [f"{DATE_PARTITION} {sign} {day.format(time)}" for sign, time in ends.items()]
+            return {files: " AND ".join([counts, *conditions]) for files, counts in part._sql_sources(name).items()}
+
+        return _stacked_sql(name, map(sources, self._parts(name)))
 
-        def select(part: Tables) -> list[str]:
-            conditions = ["event_time BETWEEN {} AND {}".format(*between)] if between else []
-            if between and DATE_PARTITION in part._read(name).columns:
-                days = (f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))" for time in between)
-                conditions.append("{} BETWEEN {} AND {}".format(DATE_PARTITION, *days))
-            return [
-                f"SELECT {', '.join(SCHEMAS[name].names)} FROM {files} WHERE {' AND '.join([current, *conditions])}"
-                for files, current in part._sql_sources(name).items()
-            ]
+    def sql_from_now_on(self, name: str) -> str:
+        """Like `sql`, but it opens none of the files that the table has now.
+
+        A store tells them by the number of their batch. Any other table has to name them, and is read whole if it
+        has more than `MOST_NAMED_FILES`.
+        """
 
-        return f"({' UNION ALL '.join(query for part in self._parts(name) for query in select(part))})"
+        def sources(part: Tables) -> dict[str, str]:
+            table = part.day_table(name)
+            if table.has(f"0/{BLANK_DAY}"):
+                return _batches_sql(table, Layout(max(table.latest(), table.layout().through)))
+            known = part._read(name).select("_metadata.file_path").distinct().limit(MOST_NAMED_FILES + 1).collect()
+            names = [text_literal(path) for (path,) in known] if len(known) <= MOST_NAMED_FILES else []
+            return {parquet_sql(table.path): f"_metadata.file_path NOT IN ({', '.join(names)})" if names else "true"}
+
+        return _stacked_sql(name, map(sources, self._parts(name)))
 
     def _sql_sources(self, name: str) -> dict[str, str]:
         """Sets of files, each with the condition under which its rows count."""
@@ -132,9 +154,7 @@ class Tables:
             return {parquet_sql(self.path(name)): "true"}
         table = self.day_table(name)
         days = parquet_sql(table.pattern(layout.day_folders.values()), f"{table.path}/_days")
-        # SQL refuses a pattern that matches nothing, so the store's empty first file is listed too.
-        batches = parquet_sql(table.pattern([f"batch=0/{BLANK_DAY}", *layout.later_batches]), table.path)
-        return {days: "true", batches: f"batch > {layout.through}"}
+        return {days: "true"} | _batches_sql(table, layout)
 
     def _is_compacted(self, name: str) -> bool:
         return name in EVENT_TIMES and FileSystem(self.spark, self.data_dir).exists(f"{self.path(name)}/_days")
@@ -148,17 +168,26 @@ class Tables:
             return self.day_table(name).read(first, last)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def _days(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
-        first, last = (time and as_utc(time).date() for time in (start, end))
 
-        def pruned(rows: DataFrame) -> DataFrame:
-            if first and DATE_PARTITION in rows.columns:
-                rows = rows.where(F.col(DATE_PARTITION) >= first)
-            if last and DATE_PARTITION in rows.columns:
-                rows = rows.where(F.col(DATE_PARTITION) <= last)
-            return rows.drop(*set(rows.columns).difference(SCHEMAS[name].names))
+def on_days(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Of `rows` that are partitioned by day, those of the days from `start` to `end`. Any others stay."""
+    if start and DATE_PARTITION in rows.columns:
+        rows = rows.where(F.col(DATE_PARTITION) >= as_utc(start).date())
+    if end and DATE_PARTITION in rows.columns:
+        rows = rows.where(F.col(DATE_PARTITION) <= as_utc(end).date())
+    return rows
+
+
+def _batches_sql(table: DayTable, layout: Layout) -> dict[str, str]:
+    # SQL refuses a pattern that matches nothing, so the store's empty first file is listed too.
+    batches = table.pattern([f"batch=0/{BLANK_DAY}", *layout.later_batches])
+    return {parquet_sql(batches, table.path): f"batch > {layout.through}"}
+
 
-        return reduce(DataFrame.union, (pruned(part._read(name, first, last)) for part in self._parts(name)))
+def _stacked_sql(name: str, parts: Iterable[Mapping[str, str]]) -> str:
+    columns = ", ".join(SCHEMAS[name].names)
+    selects = (f"SELECT {columns} FROM {files} WHERE {counts}" for part in parts for files, counts in part.items())
+    return f"({' UNION ALL '.join(selects)})"
 
 
 def parquet_sql(path: str, base: str | None = None) -> str:
