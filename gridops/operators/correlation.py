@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.matrices import TOLERANCE, on_axis, rows_per_block
@@ -60,6 +60,13 @@ def correlate_overlaps(
     )
 
 
+def self_correlation(points: Column) -> Column:
+    """1 for a series that varies, taking its empty bins as 0, and null for a constant one."""
+    values = F.array_compact(points["values"])
+    empty = F.when(F.size(values) <= points["last_bin"] - points["first_bin"], 0.0)
+    return F.when(F.greatest(F.array_max(values), empty) - F.least(F.array_min(values), empty) > TOLERANCE, 1.0)
+
+
 def _in_blocks(groups: pa.ListArray, points: pa.StructArray) -> Iterator[slice]:
     """Cut a batch of groups into runs that hold about one matrix of their `points` each."""
     sizes = groups.value_lengths().to_numpy()

@@ -3,13 +3,12 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, record
-from gridops.functions.matrices import TOLERANCE
 from gridops.functions.series import fill_constant, statistics
-from gridops.operators.correlation import correlate_overlaps
+from gridops.operators.correlation import correlate_overlaps, self_correlation
 from gridops.operators.series import Axis
 from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
@@ -31,13 +30,6 @@ def correlation_axis(window: SeriesWindow) -> Axis:
     return Axis(time_range, window.step, common=True, origin=time_range.start)
 
 
-def _varies(points: Column) -> Column:
-    """Whether a series is not constant, taking its empty bins as 0."""
-    values = F.array_compact(points["values"])
-    empty = F.when(F.size(values) <= points["last_bin"] - points["first_bin"], 0.0)
-    return F.greatest(F.array_max(values), empty) - F.least(F.array_min(values), empty) > TOLERANCE
-
-
 def tag_comparison_report(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +63,7 @@ def tag_comparison_report(
     alone = series.select(
         F.col("customer_id").alias("group"),
         *(F.col("tag").alias(side) for side in "ab"),
-        F.when(_varies(F.col("points")), 1.0).alias("coefficient"),
+        self_correlation(F.col("points")).alias("coefficient"),
         *(f"statistics.{name}" for name in _STATISTICS),
     )
     return alone.unionByName(pairs, allowMissingColumns=True).select(

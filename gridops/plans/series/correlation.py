@@ -5,15 +5,17 @@ All series of one job lie on a common axis that ends just before `now`.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.common import Selection, chosen
+from gridops.functions.common import Selection, as_list, chosen
 from gridops.functions.matrices import TOLERANCE
-from gridops.operators.correlation import correlate_few, correlate_overlaps
+from gridops.operators.correlation import correlate_few, correlate_overlaps, self_correlation
 from gridops.operators.series import Axis, binned, points_by_metric
+from gridops.operators.similar_series import correlated_pairs
 from gridops.operators.skew import lookup, spread_join
 from gridops.plans.assets.hierarchy import meters_with
+from gridops.plans.assets.model import readings_with
 from gridops.plans.series.analysis import DEFAULT_SPAN
 from gridops.plans.series.comparison import correlation_axis
 from gridops.plans.series.tags import TagChoice
@@ -38,14 +40,41 @@ def tag_correlation(
     """Correlate each meter's tags with one another, or the named `tags` whatever their meters.
 
     Each pair comes once, and each tag with itself. Empty bins count as 0. A constant series gives null.
-    A report's `window` takes the place of `now`, `span` and `step`. Named tags meet in one task; for very
-    many, use `tag_comparison_report`.
+    A report's `window` takes the place of `now`, `span` and `step`. Named tags meet in tiles, so they may be many.
     """
     axis = correlation_axis(window) if window else Axis.common_before(now, span, step)
     series = TagChoice(tags, metrics).points(Tables(spark, data_dir), axis, aggregation)
-    together = F.col("meter_id") if tags is None else F.lit("named tags")
-    pairs = correlate_few(series.withColumn("together", together), "together", "tag")
-    return pairs.drop("together").toDF("tag", "tag1", "correlation_coefficient")
+    if tags is None:
+        pairs = correlate_few(series, "meter_id", "tag").drop("meter_id")
+    else:
+        named = checkpoint(series.withColumns({"together": F.lit(""), "tags": F.lit(len(as_list(tags)))}))
+        others = correlate_overlaps(named, "together", "tag", group_size="tags", empty_as=0.0)
+        pairs = others.select("a", "b", "coefficient").union(named.select("tag", "tag", self_correlation(named.points)))
+    return pairs.toDF("tag", "tag1", "correlation_coefficient")
+
+
+def correlated_tag_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.95,
+    metrics: Selection = ("active_power_kw", "voltage_volts"),
+    now: datetime = DEFAULT_NOW,
+    span: timedelta = DEFAULT_SPAN,
+    step: timedelta = MINUTE,
+) -> DataFrame:
+    """Find all pairs of tags in the whole grid that move together, or against each other, by `threshold` or more.
+
+    The two may be of any meters and any of the `metrics`, so this finds meters that share a supply or a fault
+    whatever the records say. Empty bins count as 0, and constant series are left out. No pair is missed.
+    """
+
+    def meter_of(tag: str) -> Column:
+        return F.regexp_replace(tag, r"-\w+\z", "")
+
+    series = TagChoice(None, metrics).points(Tables(spark, data_dir), Axis.common_before(now, span, step))
+    pairs = correlated_pairs(series, "tag", threshold).select("a", "b", meter_of("a"), meter_of("b"), "coefficient")
+    return pairs.toDF("tag", "tag1", "meter_id", "meter_id1", "correlation_coefficient")
 
 
 def metric_correlation_matrix(
@@ -60,10 +89,9 @@ def metric_correlation_matrix(
     """Per feeder, the upper triangle of the correlations between its metrics' averages. Empty bins count as 0."""
     names = sorted(chosen(metrics, METRICS, "metric"))
     axis, tables = Axis.common_before(now, span, step), Tables(spark, data_dir)
-    feeders = meters_with(tables, "feeder_id").where(F.col("feeder_id").isNotNull())
-    readings = tables.during("meter_readings", axis.time_range)
+    readings = readings_with(tables, "feeder_id", period=axis.time_range, meters=[F.isnotnull("feeder_id")])
     averages = {name: F.coalesce(F.avg(name), F.lit(0.0)) for name in names}
-    bins = binned(lookup(readings, feeders, "meter_id", "event_time", "inner"), ["feeder_id"], axis, averages)
+    bins = binned(readings, ["feeder_id"], axis, averages)
     series = points_by_metric(bins, "feeder_id", names, axis)
     cells = [F.max(F.when(F.col("other") == name, F.col("coefficient"))).alias(name) for name in names]
     return correlate_few(series, "feeder_id", "metric").groupBy("feeder_id", "metric").agg(*cells)

@@ -29,6 +29,7 @@ from gridops.timeframe import (
 )
 
 ANOMALY_MARK = "●"
+MARKED_PARTS = ("series_value", "anomaly_flag")
 NO_METRIC = "*none*"
 # The truck measures that can be charted.
 VEHICLE_METRICS = (
@@ -51,7 +52,7 @@ OPTION_LISTS = {"look_backs": LOOK_BACKS, "periods": [CUSTOM_PERIOD, *PERIODS],
 
 
 def _marked(points: Column) -> Column:
-    return decompose(fill_linear(points), period=None, parts=["series_value", "anomaly_flag"])
+    return decompose(fill_linear(points), period=None, parts=MARKED_PARTS)
 
 
 def meter_series_report(
@@ -76,7 +77,7 @@ def marked_series(points: DataFrame, step: timedelta) -> DataFrame:
     """The rows of the meter series report, from each tag's `points`."""
     marked = points.select("tag", "meter_id", "metric", fields_of(_marked(F.col("points"))))
     anomalous = F.col("anomaly_flag") != 0
-    return expanded(marked, ["series_value", "anomaly_flag"], step).select(
+    return expanded(marked, MARKED_PARTS, step).select(
         "tag",
         "bin_start",
         "meter_id",
