@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, is_selected
 from gridops.functions.geo import path_length_m
+from gridops.functions.timestamps import bin_start
+from gridops.operators.simplification import simplify_lines
 from gridops.operators.skew import with_time_slice
 from gridops.plans.fleet.events import EVENT_ORDER, first_driver, latest_events, positioned, with_numbers
 from gridops.sources.tables import Tables
@@ -76,7 +78,7 @@ def vehicle_tracks(
     """Each journey's recent positions as an ordered line with its length, for the map and for playback.
 
     A track is sorted in time slices, side by side; one task only joins the finished pieces.
-    It ends up in one row, so `span` should be short enough for that.
+    It ends up in one row, so `span` should be short enough for that; `track_simplification` has no such limit.
     """
     journey = ["vehicle_id", "journey_id"]
     events = with_time_slice(Tables(spark, data_dir).recent("vehicle_telemetry", span, now), "vehicle_id")
@@ -102,6 +104,35 @@ def vehicle_tracks(
     )
 
 
+def track_simplification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: float = 0.0002,
+    piece: timedelta = 10 * MINUTE,
+    vehicles: Selection | None = None,
+    start: datetime | None = None,
+) -> DataFrame:
+    """Each journey's route for the map, in pieces of time, thinned to the fewest points that keep its shape.
+
+    Every recorded position lies within `tolerance` degrees of the line that is drawn. A piece keeps its first and last
+    event, and names all that it keeps in `kept_ids`. Without a `start` this covers all history.
+    """
+    tables = Tables(spark, data_dir)
+    events = tables.since("vehicle_telemetry", start) if start else tables["vehicle_telemetry"]
+    placed = positioned(events.where(is_selected("vehicle_id", vehicles)))
+    keys = ["vehicle_id", "journey_id", "slice_start"]
+    lines = simplify_lines(placed.withColumn("slice_start", bin_start("event_time", piece)), keys, EVENT_ORDER, tolerance)
+    return lines.select(
+        *keys,
+        F.col("point_count").alias("event_count"),
+        F.array_min("kept.event_time").alias("start_time"),
+        F.array_max("kept.event_time").alias("end_time"),
+        F.col("kept.telemetry_id").alias("kept_ids"),
+        F.transform("kept", lambda fix: F.array(fix.lon, fix.lat)).alias("points"),
+    )
+
+
 def vehicle_fleet_roster(
     spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, recent: timedelta = 10 * MINUTE
 ) -> DataFrame:
