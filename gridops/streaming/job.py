@@ -92,18 +92,19 @@ class StreamJob:
         messages = self.source("bus_messages")
         return messages if self.options.interval else self.tables.spread("bus_messages", messages)
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str | None = None) -> None:
         """Hand every batch and its id to `handle`. After a failure the last batch comes again."""
-        with self.running(stream, handle, mode) as query:
+        with self.running(stream, handle, name=name) as query:
             self._await(query)
 
     @contextmanager
     def running(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", name: str | None = None
     ) -> Iterator[StreamingQuery]:
         """Like `each_batch`, but beside the caller's own work and only for the length of the block."""
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         with default_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            query = self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+            query = self._start(writer.queryName(name) if name else writer)
         try:
             yield query
         finally:

@@ -1,18 +1,27 @@
 """From the stored tables back onto the bus, for replays and for feeding other systems."""
 
+import itertools
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import record
 from gridops.functions.timestamps import format_iso_time
-from gridops.session import output_folder
-from gridops.sources.schemas import ALERT_PAYLOAD, INTERVAL_READING, READING_PAYLOAD
+from gridops.session import output_folder, ship_with_tasks
+from gridops.sources.schemas import ALERT_PAYLOAD, INTERVAL_READING, PAYLOADS, READING_PAYLOAD
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
+from gridops.streaming.counters import BatchReport, CountedTable, reported, write_counted
+from gridops.streaming.job import StreamJob, StreamOptions
+
+ship_with_tasks(__name__)
+
+log = logging.getLogger(__name__)
 
 # The envelope format that consumers expect, and the most messages that the bus takes at once.
 ENVELOPE_VERSION = "1.1"
@@ -26,11 +35,13 @@ _RECEIPT_FIELDS = """
     telemetry struct<timestamp: string, battery_voltage: double>"""
 
 
-def _envelopes(rows: DataFrame, origin: str, payload: Iterable[str], batch_size: int, **routing: Column) -> DataFrame:
-    """Wrap each distinct row, giving `batch_id` and the JSON text `value`.
+def _envelopes(
+    rows: DataFrame, origin: str, payload: Iterable[str], batch_size: int | None, **routing: Column
+) -> DataFrame:
+    """Wrap each row, giving `batch_id`, the JSON text `value`, `message_type` and `enqueued_time`.
 
     A batch is a range of `batch_size` ids. That bounds it without counting or sorting anything, and a
-    retried task forms the same batches.
+    retried task forms the same batches. Without a size, envelopes name no batch.
     """
     number, time = F.col(f"{origin}_id"), F.col("timestamp")
     envelope = record(
@@ -44,18 +55,18 @@ def _envelopes(rows: DataFrame, origin: str, payload: Iterable[str], batch_size:
         batchId=F.col("batch_id"),
         **routing,
     )
+    first_of_batch = number - F.pmod(number, F.lit(batch_size).cast("int"))
     return (
-        rows.distinct()
-        .withColumn("timestamp", format_iso_time(F.col("event_time")))
-        .withColumn("batch_id", F.concat_ws("-", F.lit(origin), number - F.pmod(number, F.lit(batch_size))))
-        .select("batch_id", F.to_json(envelope).alias("value"))
+        rows.withColumn("timestamp", format_iso_time(F.col("event_time")))
+        .withColumn("batch_id", F.concat(F.lit(f"{origin}-"), first_of_batch))
+        .select("batch_id", F.to_json(envelope).alias("value"), "message_type", "enqueued_time")
     )
 
 
-def meter_envelopes(readings: DataFrame, alerts: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Readings and alerts as the envelopes that the meter ingest reads. Null fields are left out."""
+def meter_envelopes(readings: DataFrame, alerts: DataFrame, batch_size: int | None = BATCH_SIZE) -> DataFrame:
+    """Readings and alerts, or streams of them, as the envelopes that the meter ingest reads. Nulls are left out."""
     normal = F.lit("normal")
-    readings = readings.drop("enqueued_time", "processed_time").withColumn("message_type", F.lit(INTERVAL_READING))
+    readings = readings.withColumn("message_type", F.lit(INTERVAL_READING))
     wrapped_readings = _envelopes(
         readings, "reading", READING_PAYLOAD, batch_size, source=F.col("source_system"), priority=normal
     )
@@ -70,28 +81,45 @@ def meter_envelopes(readings: DataFrame, alerts: DataFrame, batch_size: int = BA
     return wrapped_readings.union(wrapped_alerts)
 
 
-def _send_batches(envelopes: DataFrame, transport: Transport) -> DataFrame:
-    def send(batch: pd.DataFrame) -> pd.DataFrame:
-        batch_id = batch["batch_id"].iat[0]
-        try:
-            transport(batch_id, batch["value"].tolist())
-        except Exception:
-            logging.getLogger(__name__).exception("batch %s was not delivered", batch_id)
-            return batch.assign(delivered=False)
-        return batch.assign(delivered=True)
+def _delivers(transport: Transport, batch_id: str, envelopes: pa.Array) -> bool:
+    try:
+        transport(batch_id, envelopes.to_pylist())
+    except Exception:
+        log.exception("batch %s was not delivered", batch_id)
+        return False
+    return True
 
-    return envelopes.groupBy("batch_id").applyInPandas(send, "batch_id string, value string, delivered boolean")
 
+def _send_by_id(envelopes: DataFrame, transport: Transport) -> DataFrame:
+    """Gather the batches in one shuffle, in which copies vanish on the way, and send them."""
+
+    def send(ids: pa.Array, batches: pa.Array) -> pa.Array:
+        return pa.array([_delivers(transport, name.as_py(), batch.values) for name, batch in zip(ids, batches)], pa.bool_())
+
+    batches = envelopes.groupBy("batch_id").agg(F.sort_array(F.collect_set("value")).alias("values"))
+    delivered = F.arrow_udf(send, "boolean").asNondeterministic()("batch_id", "values")
+    return batches.withColumn("delivered", delivered).select(F.explode("values").alias("value"), "delivered")
+
+
+def _send_in_place(envelopes: DataFrame, transport: Transport, batch_size: int, prefix: str) -> DataFrame:
+    """Let each task send its own rows, in batches as they come, without a shuffle."""
+
+    def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (f"{prefix}-{TaskContext.get().partitionId()}-{number}" for number in itertools.count())
+        batches = (part.slice(start, batch_size) for part in rows for start in range(0, len(part), batch_size))
+        for name, batch in zip(names, batches):
+            yield batch.append_column("delivered", pa.array(np.full(len(batch), _delivers(transport, name, batch["value"]))))
+
+    return envelopes.select("value", "message_type").mapInArrow(send, "value string, message_type string, delivered boolean")
+
+
+def _write_outbox(sent: DataFrame, folder: str) -> None:
+    sent.select("value", "delivered").write.partitionBy("delivered").text(folder)
 
-def delivery_totals(messages: DataFrame) -> DataFrame:
-    """Total, successful and failed messages by their `delivered` flag. The rate is 1.0 without any."""
-    total, successful = F.count("*"), F.count_if("delivered")
-    return messages.agg(
-        total.alias("total"),
-        successful.alias("successful"),
-        (total - successful).alias("failed"),
-        F.coalesce(F.try_divide(successful, total), F.lit(1.0)).alias("success_rate"),
-    )
+
+def _with_rate(totals: DataFrame) -> DataFrame:
+    """Add what follows from `total` and `successful`. The rate is 1.0 without messages."""
+    return totals.selectExpr("*", "total - successful AS failed", "coalesce(try_divide(successful, total), 1) AS success_rate")
 
 
 def meter_message_publish(
@@ -109,15 +137,20 @@ def meter_message_publish(
     ``delivered=false`` and does not stop the others. The table `delivery_totals` sums up the run.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "publish")
-    envelopes = meter_envelopes(tables["meter_readings"], tables["meter_alerts"], batch_size)
-    sent = _send_batches(envelopes, transport) if transport else envelopes.withColumn("delivered", F.lit(True))
-    outbox = SnapshotTable(spark, f"{folder}/outbox")
-    outbox.replace_with(sent.drop("batch_id").write.partitionBy("delivered").text)
+    sources = tables["meter_readings"], tables["meter_alerts"]
+    if transport:
+        sent = _send_by_id(meter_envelopes(*sources, batch_size), transport)
+    else:
+        sent = meter_envelopes(*(rows.distinct() for rows in sources), batch_size).withColumn("delivered", F.lit(True))
+    outbox, counts = SnapshotTable(spark, f"{folder}/outbox"), {}
+
+    def write(to: str) -> None:
+        counted = {"total": F.lit(True), "successful": F.col("delivered")}
+        counts.update(write_counted(sent, lambda rows: _write_outbox(rows, to), counted))
 
-    # An empty outbox has no partition column, so the flag is taken from the path.
-    delivered = F.col("_metadata.file_path").rlike("/delivered=true/[^/]*$").alias("delivered")
-    lines = spark.read.text(outbox.current_folder()).select(delivered)
-    SnapshotTable(spark, f"{folder}/delivery_totals").replace(delivery_totals(lines))
+    outbox.replace_with(write, note=counts)
+    totals = spark.range(0, 1, numPartitions=1).select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+    SnapshotTable(spark, f"{folder}/delivery_totals").replace(_with_rate(totals))
 
     identity = F.split("messageId", "-", 2)
     written = spark.read.schema(_RECEIPT_FIELDS).json(outbox.current_folder())
@@ -133,3 +166,39 @@ def meter_message_publish(
         "telemetry.battery_voltage",
         F.col("batchId").alias("batch_id"),
     )
+
+
+def message_relay_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_size: int = BATCH_SIZE,
+    transport: Transport | None = None,
+    report: Callable[[BatchReport], None] = log.info,
+    stream: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Pass readings and alerts on as envelopes while they arrive, and keep the delivery totals by message type.
+
+    Every row is sent, and a repeated one under the same message id. The executors hand the `transport` each batch at
+    least once, and append what it took and what it refused to `outbox`. Its totals come from those writes, and count
+    each row once across crashes and restarts; `report` gets them as the stream goes. Returns the totals so far.
+    """
+    job = StreamJob(spark, data_dir, "message-relay", stream)
+    outbox, kind = CountedTable(spark, job.path("outbox")), F.col("message_type")
+    kinds = {name: kind == name for name in PAYLOADS} | {"other": ~kind.isin(*PAYLOADS).eqNullSafe(True)}
+    kinds["all"] = F.lit(True)
+    counted = kinds | {f"{name}_delivered": applies & F.col("delivered") for name, applies in kinds.items()}
+
+    def relay(envelopes: DataFrame, batch_id: int) -> None:
+        if transport:
+            sent = _send_in_place(envelopes, transport, batch_size, f"relay-{batch_id}")
+        else:
+            sent = envelopes.withColumn("delivered", F.lit(True))
+        outbox.append_counted(batch_id, sent, _write_outbox, counted)
+
+    envelopes = meter_envelopes(job.source("meter_readings"), job.source("meter_alerts"), batch_size=None)
+    with reported(spark, envelopes, outbox, report) as (observed, name):
+        job.each_batch(observed, relay, name)
+    totals = outbox.totals()
+    rows = [(name, totals.get(name, 0), totals.get(f"{name}_delivered", 0)) for name in kinds]
+    return _with_rate(spark.createDataFrame(rows, "message_type string, total long, successful long"))

@@ -8,8 +8,10 @@ from gridops.sources.bus import parse_meter_messages
 from gridops.sources.schemas import ALERT_PAYLOAD, READING_PAYLOAD
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
+from gridops.streaming.counters import write_counted
+from gridops.streaming.job import StreamOptions
 from gridops.streaming.publish import meter_envelopes
-from tests.support import assert_same_rows, at, reading, rows_of, tuples_of
+from tests.support import alert, assert_same_rows, at, forget_last_commit, reading, rows_of, tuples_of
 
 
 def totals(spark, output_dir):
@@ -28,7 +30,7 @@ def test_every_distinct_row_is_published_once_in_batches_of_at_most_500(spark, a
 @pytest.mark.parametrize(("origin", "payload"), [("reading", READING_PAYLOAD), ("alert", ALERT_PAYLOAD)])
 def test_the_bus_parser_reads_envelopes_back_unchanged(spark, awkward_data, origin, payload):
     tables = Tables(spark, str(awkward_data))
-    envelopes = meter_envelopes(tables["meter_readings"], tables["meter_alerts"])
+    envelopes = meter_envelopes(tables["meter_readings"].distinct(), tables["meter_alerts"].distinct())
     parsed = parse_meter_messages(envelopes.select(F.lit("meter").alias("topic"), F.col("value").alias("body")))
     columns = ["meter_id", "event_time", *payload]
     expected = f"SELECT DISTINCT '{origin}-' || {origin}_id AS message_id, {', '.join(columns)} FROM meter_{origin}s"
@@ -53,3 +55,43 @@ def test_failed_batch_is_counted_and_kept_apart(spark, data, output_dir):
 def test_success_rate_is_one_without_messages(spark, empty_data, output_dir):
     assert rows_of(jobs.meter_message_publish(spark, str(empty_data), output_dir=output_dir)) == []
     assert totals(spark, output_dir) == [(0, 0, 0, 1.0)]
+
+
+def test_counting_takes_no_second_pass(spark, output_dir):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(0, 10, numPartitions=1).mapInArrow(counted_pass, "id long")
+    counts = write_counted(rows, lambda observed: observed.write.parquet(output_dir), {"odd": F.col("id") % 2 == 1})
+    assert (counts, passes.value) == ({"odd": 5}, 1)
+
+
+def test_relay_counts_what_it_wrote_once_across_a_replay_and_reports_each_batch(spark, data, output_dir):
+    reports = []
+
+    def refuse_gasps(batch_id, envelopes):
+        if len(envelopes) > 4 or any("outage_last_gasp" in envelope for envelope in envelopes):
+            raise ConnectionError("the bus is busy")
+
+    def totals_after(**tables):
+        options = {"batch_size": 4, "transport": refuse_gasps, "report": reports.append}
+        result = jobs.message_relay_stream(spark, str(data.add(**tables)), stream=StreamOptions(output_dir), **options)
+        return tuples_of(result.where("total > 0"))
+
+    totals_after(meter_readings=[reading("M", at(minute)) for minute in range(9)], meter_alerts=[alert("M", at())])
+    forget_last_commit(output_dir)
+    assert totals_after(meter_alerts=[alert("M", at(20), None)] * 10) == [
+        ("all", 20, 19, 1, 0.95),
+        ("interval_reading", 9, 9, 0, 1.0),
+        ("other", 10, 10, 0, 1.0),
+        ("outage_last_gasp", 1, 0, 1, 0.0),
+    ]
+    assert tuples_of(spark.read.text(f"{output_dir}/outbox").groupBy("delivered").count()) == [("false", 1), ("true", 19)]
+    assert [(r.batch_id, r.newest_arrival, r.counts["all"], r.totals["all"]) for r in reports] == [
+        (0, at(8), 10, 10),
+        (0, None, 10, 10),
+        (1, at(20), 10, 20),
+    ]
