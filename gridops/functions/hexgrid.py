@@ -50,14 +50,14 @@ def cell_id(cell: str, level: int) -> Column:
     return F.expr(cell_id_sql(cell, level))
 
 
-def _centre(cell: str, level: int) -> tuple[str, str]:
+def cell_centre_sql(cell: str, level: int) -> tuple[str, str]:
     width, height = _spacing(level)
     return f"{width} * ({cell}.q + {cell}.r / 2)", f"{height} * {cell}.r"
 
 
 def cell_centre(cell: str, level: int) -> tuple[Column, Column]:
     """The longitude and latitude of a cell's centre."""
-    lon, lat = _centre(cell, level)
+    lon, lat = cell_centre_sql(cell, level)
     return F.expr(lon), F.expr(lat)
 
 
@@ -67,7 +67,7 @@ def cell_outline(cell: str, level: int) -> Column:
 
 def cell_outline_sql(cell: str, level: int) -> str:
     """A cell's closed, counter-clockwise ring of ``[lon, lat]`` corners."""
-    lon, lat = _centre(cell, level)
+    lon, lat = cell_centre_sql(cell, level)
     radius = f"{CELL_SPACING[level] / math.sqrt(3)}D"
     corner = f"array({lon} + {radius} * cos(radians(angle)), {lat} + {radius} * sin(radians(angle)))"
     return f"transform(array(30, 90, 150, 210, 270, 330, 30), angle -> {corner})"

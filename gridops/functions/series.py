@@ -36,8 +36,8 @@ _SERIES = {"first_bin": "bigint", "values": "array<double>"}
 _PARTS = {"series_value": "double", "trend": "double", "baseline": "double", "anomaly_flag": "int"}
 
 
-def _apply(function: Callable[[pa.StructArray], dict], argument: Column, fields: dict[str, str]) -> Column:
-    """Run `function` on blocks of rows, which bounds the matrices, and return its `fields` as a struct."""
+def _udf(function: Callable[[pa.StructArray], dict], fields: dict[str, str]) -> Callable[[Column], Column]:
+    """A function that runs `function` on blocks of rows, which bounds the matrices, and gives a struct of `fields`."""
 
     def in_blocks(rows: pa.Array) -> pa.Array:
         blocks, size = [], rows_per_block(rows)
@@ -47,7 +47,7 @@ def _apply(function: Callable[[pa.StructArray], dict], argument: Column, fields:
         return pa.concat_arrays(blocks)
 
     in_blocks.__name__ = function.__name__
-    return F.arrow_udf(in_blocks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))(argument)
+    return F.arrow_udf(in_blocks, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
 
 def fill_constant(points: Column, constant: float) -> Column:
@@ -57,7 +57,7 @@ def fill_constant(points: Column, constant: float) -> Column:
         matrix, lengths, first = on_axis(rows)
         return {"first_bin": first, "values": to_lists(np.where(np.isnan(matrix), constant, matrix), lengths)}
 
-    return _apply(fill, points, _SERIES)
+    return _udf(fill, _SERIES)(points)
 
 
 def fill_linear(points: Column) -> Column:
@@ -65,6 +65,11 @@ def fill_linear(points: Column) -> Column:
 
     The array `is_filled` tells those bins from the known ones. A series without any value stays null.
     """
+    return linear_filler()(points)
+
+
+def linear_filler() -> Callable[[Column], Column]:
+    """The function behind `fill_linear`, which can be registered for SQL."""
 
     def interpolate(rows: pa.StructArray) -> dict:
         matrix, lengths, first = on_axis(rows)
@@ -75,7 +80,7 @@ def fill_linear(points: Column) -> Column:
             matrix[row, column] = np.interp(cell[row, column].clip(start[row], end[row]), cell[~empty], matrix[~empty])
         return {"first_bin": first, "values": to_lists(matrix, lengths), "is_filled": to_lists(empty, lengths)}
 
-    return _apply(interpolate, points, _SERIES | {"is_filled": "array<boolean>"})
+    return _udf(interpolate, _SERIES | {"is_filled": "array<boolean>"})
 
 
 def statistics(series: Column) -> Column:
@@ -100,7 +105,7 @@ def statistics(series: Column) -> Column:
         return result
 
     names = ["bin_count", "min_value", "min_idx", "max_value", "max_idx", "avg_value", "stdev_value", "variance_value"]
-    return _apply(describe, series, {name: "double" if name.endswith("value") else "int" for name in names})
+    return _udf(describe, {name: "double" if name.endswith("value") else "int" for name in names})(series)
 
 
 def autocorrelation_cycle(series: Column) -> Column:
@@ -115,7 +120,7 @@ def autocorrelation_cycle(series: Column) -> Column:
         counts = {"bin_count": lengths[:, 0].astype(np.int32), "period": period.astype(np.int32)}
         return counts | {"score": pa.array(score, mask=period == 0)}
 
-    return _apply(find_peak, series, {"bin_count": "int", "period": "int", "score": "double"})
+    return _udf(find_peak, {"bin_count": "int", "period": "int", "score": "double"})(series)
 
 
 def decompose(series: Column, period: int | None, parts: Sequence[str] = tuple(_PARTS)) -> Column:
@@ -125,6 +130,11 @@ def decompose(series: Column, period: int | None, parts: Sequence[str] = tuple(_
     `period` bins: 0 for no cycle, None to detect it. `anomaly_flag` is 1 or -1 where `series_value` is
     far above or below the baseline, by Tukey's fences on the residuals' outer deciles, and else 0.
     """
+    return decomposer(period, parts)(series)
+
+
+def decomposer(period: int | None, parts: Sequence[str]) -> Callable[[Column], Column]:
+    """The function behind `decompose`, which can be registered for SQL."""
 
     def split(rows: pa.StructArray) -> dict:
         matrix, lengths = to_matrix(rows.field("values"))
@@ -146,4 +156,4 @@ def decompose(series: Column, period: int | None, parts: Sequence[str] = tuple(_
         return header | {name: to_lists(arrays[name], lengths) for name in parts}
 
     fields = {"first_bin": "bigint", "period": "int"} | {name: f"array<{_PARTS[name]}>" for name in parts}
-    return _apply(split, series, fields)
+    return _udf(split, fields)

@@ -5,7 +5,13 @@ from gridops.plans.assets.loading import load_reference_tables, reference_tables
 from gridops.plans.catalog import live_map_queries, named_query_catalog
 from gridops.plans.fleet.performance import journey_performance, tire_pressure_summary
 from gridops.plans.fleet.routes import route_densify, route_deviation, route_files_load
-from gridops.plans.fleet.tracking import vehicle_fleet_roster, vehicle_positions, vehicle_tracking_feed, vehicle_tracks
+from gridops.plans.fleet.tracking import (
+    track_simplification,
+    vehicle_fleet_roster,
+    vehicle_positions,
+    vehicle_tracking_feed,
+    vehicle_tracks,
+)
 from gridops.plans.learning.failure_risk import meter_failure_risk, score_failure_risk
 from gridops.plans.learning.load_shapes import load_shape_clusters
 from gridops.plans.maps.layers import service_area_cells, transmission_lines_load
@@ -43,6 +49,7 @@ from gridops.plans.meters.power_quality import (
     asset_peak_loading,
     electrical_consistency,
     feeder_power_quality,
+    meter_supply_quality,
     thd_episodes,
 )
 from gridops.plans.outages.duration import feeder_reliability, outage_restoration, outage_timeline
@@ -63,6 +70,7 @@ from gridops.plans.series.analysis import (
 )
 from gridops.plans.series.comparison import tag_comparison_report
 from gridops.plans.series.correlation import (
+    correlated_tag_search,
     metric_correlation_matrix,
     neighbour_voltage_correlation,
     tag_correlation,
@@ -95,10 +103,12 @@ from gridops.streaming.dashboard import meter_dashboard_refresh
 from gridops.streaming.dedup import message_dedup_stream
 from gridops.streaming.ingest import meter_stream_ingest, vehicle_stream_ingest, weather_stream_ingest
 from gridops.streaming.minutes import cycle_counters_stream, minute_energy_stream
+from gridops.streaming.model import meter_model_refresh
 from gridops.streaming.outages import outage_episodes_stream, outage_gasp_stream_join, outage_weather_stream
-from gridops.streaming.publish import meter_message_publish
+from gridops.streaming.publish import message_relay_stream, meter_message_publish
 from gridops.streaming.readings import late_reading_split, latest_reading_upsert, reading_enrichment_stream
 from gridops.streaming.register import apply_asset_changes
+from gridops.streaming.reports import live_exploration_report, live_report_queries
 from gridops.streaming.rollups import long_range_rollups, long_range_series_report
 from gridops.streaming.store import compact_store, superseded_folders, telemetry_store_ingest
 from gridops.streaming.storms import storm_outage_stream
@@ -218,4 +228,11 @@ __all__ = [
     "long_range_series_report",
     "apply_asset_changes",
     "asset_change_stream",
+    "meter_supply_quality",
+    "meter_model_refresh",
+    "correlated_tag_search",
+    "track_simplification",
+    "message_relay_stream",
+    "live_report_queries",
+    "live_exploration_report",
 ]

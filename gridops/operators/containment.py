@@ -20,6 +20,7 @@ from gridops.operators.skew import salted_join, spread_join
 SQUARE_DEGREES = 0.0625
 
 _ZONES_PER_SQUARE = 50
+_SQL_SALTS = 32
 _SQUARE = ["square_x", "square_y"]
 _ZONE_PIECE = [*_SQUARE, "edges", "west", "east", "south", "north"]
 _HOLDS_POINT = f"lon >= west AND lon <= east AND lat >= south AND lat <= north AND {is_inside('lon', 'lat', 'edges')}"
@@ -60,13 +61,14 @@ def _with_square(points: DataFrame) -> DataFrame:
 
 
 def points_in_zones_sql(points: str, zones: str) -> str:
-    """`points_in_zones` for two SQL queries. Crowded squares are left to adaptive execution."""
+    """`points_in_zones` for two SQL queries. Every square is split alike, so it suits the zones of one moment."""
 
     def select(query: str, columns: list[str]) -> str:
         return f"SELECT {', '.join(columns)} FROM ({query})"
 
-    placed, pieces = select(points, _POINT_SQUARE), reduce(select, _CUTS, zones)
-    return f"SELECT * FROM ({placed}) JOIN ({pieces}) USING ({', '.join(_SQUARE)}) WHERE {_HOLDS_POINT}"
+    placed = select(points, [*_POINT_SQUARE, f"pmod(hash(*), {_SQL_SALTS}) AS salt"])
+    pieces = reduce(select, [*_CUTS, ["*", f"explode(sequence(0, {_SQL_SALTS - 1})) AS salt"]], zones)
+    return f"SELECT * FROM ({placed}) JOIN ({pieces}) USING ({', '.join(_SQUARE)}, salt) WHERE {_HOLDS_POINT}"
 
 
 def points_in_zones(points: DataFrame, point_id: str, zones: DataFrame) -> DataFrame:

@@ -6,16 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gridops.functions.timestamps import time_literal
-from gridops.plans.assets.context import meter_context
+from gridops.plans.assets.context import context_table, meter_context
 from gridops.plans.fleet.tracking import vehicle_positions, vehicle_tracks
 from gridops.plans.live_queries import define_functions, layer_queries, storm_queries, worst_hit_queries
 from gridops.plans.maps.layers import service_area_cells
 from gridops.plans.meters.dashboard import meter_latest_reading, meter_summary
+from gridops.plans.report_queries import define_report_functions
 from gridops.plans.series.reports import OPTION_LISTS, option_table
 from gridops.plans.series.tags import tag_metadata, tag_telemetry
 from gridops.plans.weather.zones import latest_storm_zones
 from gridops.session import checkpoint, concurrently
 from gridops.sources.tables import Tables
+from gridops.streaming.digest_views import DigestViews
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.store import TelemetryStore
 from gridops.timeframe import DEFAULT_LIVE_NOW, DEFAULT_NOW
@@ -63,23 +65,47 @@ def register_named_queries(spark: SparkSession, data_dir: str, now: datetime = D
 
 def register_map_queries(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, messages_dir: str | None = None
-) -> None:
+) -> DigestViews:
     """Define the map's layers and the storm's worst-hit assets as SQL table functions in the session.
 
     They are `healthy_cells()`, `outage_cells()`, `vehicles()`, `tracks()`, `weather()`, `storm_transformers(n)`,
     `storm_feeders(n)` and, with fewer columns, `worst_hit_transformers(n)` and `worst_hit_feeders(n)`. Every
     call shows the current rows of `data_dir`, and of `messages_dir`, the output folder of a job that takes in
     the bus. Registering again replaces the earlier definitions.
+
+    The history is read once, now. A call reads a digest of it and the files added since; let the returned object
+    `catch_up` now and then to keep those few.
+    """
+    views = DigestViews(Tables(spark, data_dir, messages_dir), now)
+    define_functions(spark, layer_queries(views.sql, now) | storm_queries(views.sql) | worst_hit_queries(views.sql))
+    return views
+
+
+def register_report_queries(spark: SparkSession, data_dir: str, output_dir: str, now: datetime = DEFAULT_NOW) -> None:
+    """Define the dashboard, series and exploration reports as SQL table functions in the session.
+
+    - ``meter_summary(now, minutes)``, ``meter_latest_reading()`` and ``meter_context()``
+    - ``meter_status(now, level)``: each registered meter's latest reading, the minutes since, and its map cell
+    - ``tag_telemetry(tags, metrics)`` and ``tag_metadata()``
+    - ``bin_step(now, look_back, preferred_step, max_bins, range_start, range_end)``
+    - ``meter_series_report(...)``: the same arguments, then `tags`, `metrics` and `aggregation`
+    - ``exploration_report(now, look_back, cities, feeder_names, service_classes, hidden_cities, hidden_feeder_names)``
+
+    All arguments are optional and can be given by name. Every call shows the current readings of `data_dir` and of
+    `output_dir`, the folder of a job that takes in the bus, and that folder's current `meter_context`, which is made
+    if it is not there. Registering again replaces the earlier definitions.
     """
-    tables = Tables(spark, data_dir, messages_dir)
-    define_functions(spark, layer_queries(tables, now) | storm_queries(tables) | worst_hit_queries(tables))
+    tables = Tables(spark, data_dir, None if output_dir == data_dir else output_dir)
+    if not (context := context_table(spark, output_dir)).exists():
+        context.replace(meter_context(tables))
+    define_report_functions(spark, tables, context.path, now)
 
 
 def register_views(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> list[str]:
     """Define the results that reports and maps share as temporary views, and return their names.
 
     The views hold plans, not rows. They list the input files once; register again to take in new files,
-    or use `register_map_queries`.
+    or use `register_map_queries` and `register_report_queries`.
     """
     views = {
         "meter_context": meter_context(Tables(spark, data_dir)),

@@ -4,7 +4,7 @@ A view of a DataFrame keeps the files that it first found. These are SQL text ov
 Spark lists anew at every call. They share their expressions with the jobs of the same results.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -17,9 +17,11 @@ from gridops.operators.containment import points_in_zones_sql
 from gridops.plans.fleet.events import on_earth
 from gridops.plans.weather.zones import HAS_OUTLINE, POLYGON_COLOUR, WORST_HIT, ZONE_FIELDS
 from gridops.sources.schemas import OUTAGE_GASP
-from gridops.sources.tables import Tables
 from gridops.timeframe import HOUR
 
+# Gives SQL for a table by its name, or for its events `between` two times.
+TableSql = Callable[..., str]
+
 # The top of a ranking is first taken within this many shares, so that no task ranks all assets.
 _RANKING_SHARES = 256
 
@@ -30,49 +32,49 @@ def define_functions(spark: SparkSession, queries: Mapping[str, str]) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {query}")
 
 
-def layer_queries(tables: Tables, now: datetime) -> dict[str, str]:
+def layer_queries(table: TableSql, now: datetime) -> dict[str, str]:
     """The rows of `service_area_cells` by status, `vehicle_positions`, `vehicle_tracks` and `latest_storm_zones`."""
     weather = f"""
         SELECT frame_id, zone_index, frame_time, intensity_level, rain_rate AS rainfall_rate,
                {POLYGON_COLOUR} AS polygon_color, ring
-        FROM ({_latest_zones(tables)})"""
+        FROM ({_latest_zones(table)})"""
     return {
-        "healthy_cells()": _cells(tables, now, "healthy", "ANTI"),
-        "outage_cells()": _cells(tables, now, "outage", "SEMI"),
-        "vehicles()": _vehicles(tables),
-        "tracks()": _tracks(tables, now),
+        "healthy_cells()": _cells(table, now, "healthy", "ANTI"),
+        "outage_cells()": _cells(table, now, "outage", "SEMI"),
+        "vehicles()": _vehicles(table),
+        "tracks()": _tracks(table, now),
         "weather()": weather,
     }
 
 
-def storm_queries(tables: Tables) -> dict[str, str]:
+def storm_queries(table: TableSql) -> dict[str, str]:
     """``storm_transformers(n)`` and ``storm_feeders(n)``: the top of `storm_affected_assets`."""
-    return {f"storm_{kind}s(n INT DEFAULT {count})": _worst_hit(tables, kind) for kind, count in WORST_HIT.items()}
+    return {f"storm_{kind}s(n INT DEFAULT {count})": _worst_hit(table, kind) for kind, count in WORST_HIT.items()}
 
 
-def worst_hit_queries(tables: Tables) -> dict[str, str]:
+def worst_hit_queries(table: TableSql) -> dict[str, str]:
     """``worst_hit_transformers(n)`` and ``worst_hit_feeders(n)``: the same assets, with just their id and rain rate."""
     return {
         f"worst_hit_{kind}s(n INT DEFAULT {count})": (
-            f"SELECT asset_id AS {kind}_id, rain_rate FROM ({_worst_hit(tables, kind)})"
+            f"SELECT asset_id AS {kind}_id, rain_rate FROM ({_worst_hit(table, kind)})"
         )
         for kind, count in WORST_HIT.items()
     }
 
 
-def _cells(tables: Tables, now: datetime, status: str, join: str) -> str:
+def _cells(table: TableSql, now: datetime, status: str, join: str) -> str:
     dark = f"""
         SELECT meter_id FROM (
-            SELECT meter_id, event_time, power_outage FROM {tables.sql("meter_readings")}
+            SELECT meter_id, event_time, power_outage FROM {table("meter_readings")}
             UNION ALL
-            SELECT meter_id, event_time, true FROM {tables.sql("meter_alerts")} WHERE message_type = '{OUTAGE_GASP}')
+            SELECT meter_id, event_time, true FROM {table("meter_alerts")} WHERE message_type = '{OUTAGE_GASP}')
         WHERE power_outage IS NOT NULL AND event_time <= {time_literal(now)}
         GROUP BY meter_id HAVING max(if(power_outage, event_time, NULL)) = max(event_time)"""
     return f"""
         SELECT {cell_id_sql("cell", FINE_LEVEL)} AS cell_id, '{status}' AS cell_status, count(*) AS meter_count,
                {cell_outline_sql("cell", FINE_LEVEL)} AS polygon
         FROM (SELECT {cell_of_sql("longitude", "latitude", FINE_LEVEL)} AS cell
-              FROM {tables.sql("meters")} LEFT {join} JOIN ({dark}) USING (meter_id))
+              FROM {table("meters")} LEFT {join} JOIN ({dark}) USING (meter_id))
         GROUP BY cell"""
 
 
@@ -81,17 +83,17 @@ def _positioned(events: str) -> str:
     return f"(SELECT * FROM (SELECT * EXCEPT (lat, lon), {numbers} FROM {events}) WHERE {on_earth('lat', 'lon')})"
 
 
-def _vehicles(tables: Tables) -> str:
+def _vehicles(table: TableSql) -> str:
     return f"""
         SELECT vehicle_id, event_time, lat, lon, get(driver_id, 0) AS driver_id,
                {lenient_double("vehicle_speed")} AS vehicle_speed, {lenient_double("fuel_level")} AS fuel_level
         FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time DESC, telemetry_id DESC) AS age
-              FROM {_positioned(tables.sql("vehicle_telemetry"))})
+              FROM {_positioned(table("vehicle_telemetry"))})
         WHERE age = 1"""
 
 
-def _tracks(tables: Tables, now: datetime) -> str:
-    recent = tables.sql("vehicle_telemetry", between=(time_literal(now - HOUR), time_literal(now)))
+def _tracks(table: TableSql, now: datetime) -> str:
+    recent = table("vehicle_telemetry", between=(time_literal(now - HOUR), time_literal(now)))
     fixes = "sort_array(collect_set(struct(event_time, telemetry_id, lon, lat)))"
     return f"""
         SELECT *, {path_length_m("points")} AS length_m FROM (
@@ -100,13 +102,13 @@ def _tracks(tables: Tables, now: datetime) -> str:
                    flatten(sort_array(collect_list(struct(first_time, piece))).piece) AS points
             FROM (SELECT vehicle_id, journey_id, min(event_time) AS first_time, max(event_time) AS last_time,
                          transform({fixes}, fix -> array(fix.lon, fix.lat)) AS piece
-                  FROM {_positioned(recent)} GROUP BY vehicle_id, journey_id, unix_seconds(event_time) DIV 60)
+                  FROM {_positioned(recent)} GROUP BY vehicle_id, journey_id, unix_millis(event_time) DIV 100)
             GROUP BY vehicle_id, journey_id)"""
 
 
-def _latest_zones(tables: Tables) -> str:
+def _latest_zones(table: TableSql) -> str:
     time = parse_iso_time("props.frame_time")
-    frames = f"(SELECT frame_id, {time} AS frame_time, features FROM {tables.sql('weather_frames')})"
+    frames = f"(SELECT frame_id, {time} AS frame_time, features FROM {table('weather_frames')})"
     return f"""
         SELECT frame_id, frame_time, zone_index, {", ".join(ZONE_FIELDS)}
         FROM (SELECT frame_id, frame_time, any_value(features) AS features FROM {frames}
@@ -115,12 +117,12 @@ def _latest_zones(tables: Tables) -> str:
         WHERE {HAS_OUTLINE}"""
 
 
-def _worst_hit(tables: Tables, kind: str) -> str:
-    places = f"SELECT transformer_id, feeder_id, longitude AS lon, latitude AS lat FROM {tables.sql('transformers')}"
+def _worst_hit(table: TableSql, kind: str) -> str:
+    places = f"SELECT transformer_id, feeder_id, longitude AS lon, latitude AS lat FROM {table('transformers')}"
     assets = f"""
         SELECT '{kind}' AS asset_type, {kind}_id AS asset_id, max(rain_rate) AS rain_rate,
                count(DISTINCT transformer_id) AS affected_transformers
-        FROM ({points_in_zones_sql(places, _latest_zones(tables))}) GROUP BY {kind}_id"""
+        FROM ({points_in_zones_sql(places, _latest_zones(table))}) GROUP BY {kind}_id"""
     worst_first = "ORDER BY rain_rate DESC NULLS LAST, asset_id"
     in_share = f"row_number() OVER (PARTITION BY pmod(hash(asset_id), {_RANKING_SHARES}) {worst_first})"
     return f"""

@@ -52,11 +52,11 @@ def _latest_frames(frames: DataFrame, now: datetime) -> DataFrame:
     return frames.where(F.col("frame_time") >= F.coalesce(latest, F.lit(now))).dropDuplicates(["frame_id"])
 
 
-_TRUCK_COLUMNS = ("vehicle_id", *EVENT_ORDER, "lat", "lon", "driver_id", "vehicle_speed", "fuel_level")
+TRUCK_COLUMNS = ("vehicle_id", *EVENT_ORDER, "lat", "lon", "driver_id", "vehicle_speed", "fuel_level")
 
 HEARD = Digest("heard", lambda read: read("meter_readings").select("meter_id", "event_time"), _latest_times)
 POWER = Digest("power", lambda read: power_statements(read("meter_readings"), read("meter_alerts")), _latest_times)
-TRUCKS = Digest("trucks", lambda read: read("vehicle_telemetry").select(*_TRUCK_COLUMNS), _latest_truck_events)
+TRUCKS = Digest("trucks", lambda read: read("vehicle_telemetry").select(*TRUCK_COLUMNS), _latest_truck_events)
 FRAMES = Digest("frames", lambda read: timed_frames(read("weather_frames")), _latest_frames)
 
 

@@ -30,6 +30,8 @@ STEPS = (
 ).split()
 BIN_LIMITS = (100, 200, 500, 1000, 1500)
 DEFAULT_BIN_LIMIT = 1000
+# What a slicer may put before a label to order its choices.
+SORTING_PREFIX = r"^[a-z]\s*-\s*"
 
 _UNITS = {"sec": SECOND, "min": MINUTE, "hr": HOUR, "hour": HOUR, "day": DAY}
 
@@ -41,7 +43,7 @@ def as_utc(moment: datetime) -> datetime:
 
 def plain_label(label: str) -> str:
     """An option label in lower case, without a sorting prefix such as ``"f - "``."""
-    return re.sub(r"^[a-z]\s*-\s*", "", label.strip().lower())
+    return re.sub(SORTING_PREFIX, "", label.strip().lower())
 
 
 def parse_span(label: str) -> timedelta:

@@ -1,6 +1,7 @@
 """From the bus to the jobs, the named queries and the boards."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from gridops.streaming.job import StreamOptions
 from gridops.streaming.store import EVENT_TOPICS
 from gridops.timeframe import up_to
 from tests.support import (
+    DataFolder,
     alert,
     assert_same_rows,
     at,
@@ -107,6 +109,30 @@ def test_named_queries_follow_the_bus_without_being_registered_again(spark, grid
     ]
 
 
+def test_map_queries_read_only_the_files_since_they_last_caught_up(spark, grid, output_dir):
+    session, store = spark.newSession(), DataFolder(Path(output_dir))
+
+    def spoil_files_and_get_outages(folder):
+        for table in ("meter_readings", "meter_alerts"):
+            # The first file stays, because SQL takes the columns from it.
+            for file in sorted(folder.path.glob(f"{table}.parquet/**/*.parquet"))[1:]:
+                file.write_bytes(b"spoilt")
+        return tuples_of(session.sql("FROM outage_cells()"), "cell_id")
+
+    jobs.telemetry_store_ingest(spark, str(grid), stream=StreamOptions(output_dir))
+    views = register_map_queries(session, output_dir, now=at(10))
+    assert spoil_files_and_get_outages(store) == [("7:50:0",)]
+    grid.add(bus_messages=[from_meter("M0", at(5), "outage_last_gasp")])
+    jobs.telemetry_store_ingest(spark, str(grid), stream=StreamOptions(output_dir))
+    views.catch_up()
+    assert spoil_files_and_get_outages(store) == [("7:0:0",), ("7:50:0",)]
+
+    register_map_queries(session, str(grid))
+    assert spoil_files_and_get_outages(grid) == [("7:0:0",)]
+    grid.add(meter_readings=[reading("M0", at(-1), power_outage=False)])
+    assert session.sql("FROM outage_cells()").isEmpty()
+
+
 def test_outage_board_follows_the_bus_and_the_clock(spark, grid, output_dir):
     def board(now):
         jobs.live_outage_board(spark, str(grid), now=now, output_dir=output_dir)

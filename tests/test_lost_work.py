@@ -17,6 +17,8 @@ JOBS_WITH_SALTS_RANKS_OR_CACHES = [
     "storm_affected_assets",
     "electrical_consistency",
     "vehicle_storm_exposure",
+    "meter_model_refresh",
+    "correlated_tag_search",
 ]
 
 

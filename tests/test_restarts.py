@@ -29,6 +29,8 @@ STREAMS = {
     "latest_reading_upsert": (["bus_messages"], False),
     "reading_enrichment_stream": (["meter_readings"], False),
     "late_reading_split": (["meter_readings"], False),
+    "long_range_rollups": (["meter_readings", "bus_messages"], False),
+    "message_relay_stream": (["meter_readings", "meter_alerts"], False),
 }
 # These are asked for another number of salts in every run, as happens on a cluster that is resized.
 SALTED = ("outage_weather_stream", "outage_gasp_stream_join")

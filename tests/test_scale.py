@@ -36,6 +36,9 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "outage_weather_stream",
     "hierarchy_rollup",
     "meter_context_card",
+    "hourly_energy_ledger",
+    "message_dedup_stream",
+    "correlated_tag_search",
 ]
 
 
