@@ -28,7 +28,7 @@ _STARTS_AT_ONCE = 64
 def fewest_points(points: Column, tolerance: float, cast_shadows: bool) -> Column:
     """The `place` of each point that stays, first and last included, and its new `shadow` if those are cast.
 
-    Each of the `points` is an array of x and y, followed by those of its shadow. The work is the square of their number.
+    Each of the `points` is an array of x and y, and then those of its shadow. The work is their number squared.
     """
     kept_type = to_arrow_type(DataType.fromDDL(_KEPT))
 
@@ -83,7 +83,7 @@ def _shortest_path(allowed: np.ndarray) -> list[int]:
 
 
 def _shadow(dropped: np.ndarray) -> np.ndarray:
-    """At most four places whose hull holds the `dropped`: those themselves, or a rectangle along their longest extent."""
+    """At most four places whose hull holds the `dropped`: those themselves, or a rectangle that lies along them."""
     if len(dropped) <= 4:
         return dropped.view(float)
     origin = dropped[np.abs(dropped - dropped[0]).argmax()]

@@ -55,7 +55,9 @@ def figure(name: str, measure: str) -> Column:
     return F.expr(FIGURES[name].format(measure))
 
 
-def cover(time_range: TimeRange, step: timedelta, levels: Sequence[timedelta]) -> dict[timedelta | None, list[TimeRange]]:
+def cover(
+    time_range: TimeRange, step: timedelta, levels: Sequence[timedelta]
+) -> dict[timedelta | None, list[TimeRange]]:
     """Cut a range into pieces without their ends, each made of whole stretches of one of the `levels`.
 
     Every level must divide the longer ones. The longest that fits into `step` and the range is taken first, so each

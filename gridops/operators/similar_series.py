@@ -11,25 +11,23 @@ Only blocks whose boxes come near enough are brought together, and only their pa
 The result is exact for any series. The saving is not: noise has no strong coefficients, so its boxes all overlap.
 """
 
-import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.matrices import CELLS_PER_BLOCK, TOLERANCE, on_axis, rows_per_block
+from gridops.functions.matrices import TOLERANCE
+from gridops.functions.spectra import PAIRS_SCHEMA, SPECTRA_SCHEMA, pairs_in_tiles, unit_spectra
 from gridops.operators.ordering import with_rank
-from gridops.session import checkpoint, ship_with_tasks, shuffle_partitions
-
-ship_with_tasks(__name__)
+from gridops.session import checkpoint, shuffle_partitions
 
 FAN_OUT = 16
 
 _BOX_COEFFICIENTS = 16
 _CURVE_BITS = 40
+# The curve runs through this many spreads on either side of 0. Whatever lies beyond shares its outermost cells.
+_CURVE_REACH = 2.5
 _MOST_CELLS_PER_BLOCK = 2**19
 
 
@@ -41,108 +39,89 @@ def correlated_pairs(series: DataFrame, member: str, threshold: float, block_siz
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    spectra = series.select(F.col(member).alias("name"), "points").mapInArrow(_spectra, "name string, spectrum array<double>")
-    blocks, count = spectral_blocks(checkpoint(spectra), block_size)
-
-    def side(name: str) -> DataFrame:
-        return blocks.selectExpr(f"block AS {name}", f"members AS members_{name}").hint("merge")
-
-    # Few rows mean much work here, so the partitions are fixed rather than merged by their size.
-    tasks = shuffle_partitions(series.sparkSession)
-    tiles = near_blocks(blocks, count, threshold).repartition(tasks, "a").join(side("a"), "a")
-    tiles = tiles.repartition(tasks, "b").join(side("b"), "b")
-    pairs = tiles.mapInArrow(lambda batches: _pairs(batches, threshold), "a string, b string, coefficient double")
+    spectra = checkpoint(series.select(F.col(member).alias("name"), "points").mapInArrow(unit_spectra, SPECTRA_SCHEMA))
+    spreads, total = _spreads(spectra)
+    if not total:
+        return series.sparkSession.createDataFrame([], PAIRS_SCHEMA)
+    size = block_size or min(4 * math.isqrt(total), _MOST_CELLS_PER_BLOCK // len(spreads) + 1)
+    blocks = checkpoint(_blocks(spectra, spreads, size))
+
+    tiles = near_blocks(blocks, math.ceil(total / size), threshold)
+    for side in "ab":
+        members = blocks.selectExpr(f"block AS {side}", f"members AS members_{side}").hint("merge")
+        # Few rows mean much work here, so the partitions are fixed rather than merged by their size.
+        tiles = tiles.repartition(shuffle_partitions(series.sparkSession), side).join(members, side)
+    pairs = tiles.mapInArrow(lambda batches: pairs_in_tiles(batches, threshold), PAIRS_SCHEMA)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "coefficient")
 
 
-def spectral_blocks(spectra: DataFrame, block_size: int | None) -> tuple[DataFrame, int]:
-    """The rows `block`, `members` and `box`, and their number. Coefficients now come strongest first."""
-    coefficients = spectra.select(F.posexplode("spectrum")).groupBy("pos")
-    strengths = coefficients.agg(F.sqrt(F.avg(F.col("col") ** 2)).alias("spread"), F.count("*").alias("series")).collect()
-    places, spreads, (total, *_) = zip(*sorted(strengths, key=lambda row: (-row.spread, row.pos)) or [(0, 1.0, 0)])
-    size = block_size or max(min(4 * math.isqrt(total), _MOST_CELLS_PER_BLOCK // len(places)), 1)
-
-    # Mirror images are alike, so each series is turned to have its strongest coefficient positive.
-    turned = spectra.withColumn("sign", F.expr(f"if(spectrum[{places[0]}] < 0, -1, 1)")).withColumn(
-        "spectrum", F.transform(F.expr(f"array({', '.join(map(str, places))})"), lambda at: F.col("spectrum")[at] * F.col("sign"))
-    )
-    ranked = with_rank(turned.withColumn("curve", _place_on_curve(spreads[:_BOX_COEFFICIENTS])), "rank", ["curve", "name"])
-    extents = (f"(min(spectrum[{n}]) AS low, max(spectrum[{n}]) AS high)" for n in range(len(places[:_BOX_COEFFICIENTS])))
-    blocks = ranked.groupBy(F.expr(f"(rank - 1) DIV {size:d} AS block")).agg(
-        F.collect_list(F.struct("name", "sign", "spectrum")).alias("members"), F.expr(f"array({', '.join(extents)}) AS box")
-    )
-    return checkpoint(blocks), math.ceil(total / size)
-
-
 def near_blocks(blocks: DataFrame, count: int, threshold: float) -> DataFrame:
-    """The blocks `a` <= `b` whose boxes leave room for a pair. Node `n` of a level has the next level's from 16 `n`."""
-    levels = [checkpoint(blocks.select("block", "box"))]
+    """The blocks `a` <= `b` whose boxes leave room for a pair. Each `FAN_OUT` nodes in a row have one parent."""
+    spark, levels = blocks.sparkSession, [checkpoint(blocks.select("block", "box"))]
     while FAN_OUT ** len(levels) < count:
-        boxes = levels[-1].groupBy(F.expr(f"block DIV {FAN_OUT} AS block")).agg(F.collect_list("box").alias("boxes"))
-        widened = "zip_with(p, q, (x, y) -> (least(x.low, y.low) AS low, greatest(x.high, y.high) AS high))"
-        levels.append(checkpoint(boxes.selectExpr("block", f"aggregate(boxes, boxes[0], (p, q) -> {widened}) AS box")))
-
-    def squared_gap(low: str, high: str) -> str:
-        gaps = f"zip_with(box_a, box_b, (x, y) -> pow(greatest(x.low - ({high}), {low} - x.high, 0), 2))"
-        return f"aggregate({gaps}, 0D, (total, gap) -> total + gap)"
-
-    least_gap = F.expr(f"least({squared_gap('y.low', 'y.high')}, {squared_gap('-y.high', '-y.low')})")
-    pairs = blocks.sparkSession.sql("SELECT 0L AS a, 0L AS b")
-    for level in reversed(levels):
+        levels.append(checkpoint(_parents(levels[-1])))
+    pairs = spark.sql("SELECT 0L AS a, 0L AS b")
+    while levels:
+        nodes = levels.pop()
         for side in "ab":
             children = F.explode(F.sequence(FAN_OUT * F.col(side), FAN_OUT * F.col(side) + FAN_OUT - 1))
-            pairs = pairs.withColumn(side, children).join(level.toDF(side, f"box_{side}"), side)
-        near = pairs.where("a <= b").where(least_gap <= 2 - 2 * threshold + TOLERANCE).select("a", "b")
-        pairs = near if level is levels[0] else checkpoint(near.repartition(shuffle_partitions(near.sparkSession), "a", "b"))
+            pairs = pairs.withColumn(side, children).join(nodes.toDF(side, f"box_{side}"), side)
+        pairs = pairs.where("a <= b").where(_least_squared_distance() <= 2 - 2 * threshold + TOLERANCE).select("a", "b")
+        if levels:
+            pairs = checkpoint(pairs.repartition(shuffle_partitions(spark), "a", "b"))
     return pairs
 
 
-def _place_on_curve(spreads: tuple[float, ...]) -> Column:
-    """A Z-order number of the `spectrum`, in which each bit halves the coefficient whose cells are widest."""
-    cells = [(-(2.5 if number == 0 else 5) * max(spread, TOLERANCE), number, 1) for number, spread in enumerate(spreads)]
-    extents, bits = [-width for width, _, _ in cells], []
-    heapq.heapify(cells)
+def _spreads(spectra: DataFrame) -> tuple[dict[int, float], int]:
+    """The root mean square of each coefficient by its place, greatest first, and the number of series."""
+    by_place = spectra.select(F.posexplode("spectrum").alias("place", "value")).groupBy("place")
+    rows = by_place.agg(F.expr("sqrt(avg(value * value)) AS spread"), F.count("*").alias("series")).collect()
+    rows.sort(key=lambda row: (-row.spread, row.place))
+    return {row.place: row.spread for row in rows}, rows[0].series if rows else 0
+
+
+def _blocks(spectra: DataFrame, spreads: dict[int, float], size: int) -> DataFrame:
+    """The `members` and `box` of each `block`. A member's coefficients now come strongest first.
+
+    Mirror images are alike, so each series is multiplied by the `sign` that makes its strongest coefficient positive.
+    """
+    places, boxed = list(spreads), list(spreads.values())[:_BOX_COEFFICIENTS]
+    reordered = f"transform(array({', '.join(map(str, places))}), place -> sign * spectrum[place])"
+    placed = (
+        spectra.withColumn("sign", F.expr(f"if(spectrum[{places[0]}] < 0, -1, 1)"))
+        .withColumn("spectrum", F.expr(reordered))
+        .withColumn("curve", _place_on_curve(boxed))
+    )
+    extents = (f"(min(spectrum[{number}]) AS low, max(spectrum[{number}]) AS high)" for number in range(len(boxed)))
+    members, box = F.collect_list(F.struct("name", "sign", "spectrum")), F.expr(f"array({', '.join(extents)})")
+    ranked = with_rank(placed, "rank", ["curve", "name"])
+    return ranked.groupBy(F.expr(f"(rank - 1) DIV {size:d} AS block")).agg(members.alias("members"), box.alias("box"))
+
+
+def _place_on_curve(spreads: Sequence[float]) -> Column:
+    """A Z-order number of the `spectrum`, in which each bit halves the cells of the coefficient with the widest."""
+    highs = [_CURVE_REACH * max(spread, TOLERANCE) for spread in spreads]
+    lows, cells, bits = [0.0, *(-high for high in highs[1:])], [1] * len(spreads), []
     for weight in reversed(range(_CURVE_BITS)):
-        width, number, parts = heapq.heapreplace(cells, (cells[0][0] / 2, cells[0][1], 2 * cells[0][2]))
-        share = f"least(greatest(spectrum[{number}] / {extents[number]}D + {0 if number == 0 else 0.5}D, 0), 0.999999D)"
-        bits.append(f"shiftleft(bigint({share} * {2 * parts}) & 1, {weight})")
+        widest = max(range(len(cells)), key=lambda number: (highs[number] - lows[number]) / cells[number])
+        cells[widest] *= 2
+        share = f"(spectrum[{widest}] - ({lows[widest]}D)) / {highs[widest] - lows[widest]}D"
+        cell = f"least(greatest(floor({share} * {cells[widest]}), 0), {cells[widest] - 1})"
+        bits.append(f"shiftleft({cell} & 1, {weight})")
     return F.expr(" + ".join(bits))
 
 
-def _spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each varying series as its real Fourier coefficients, without the mean and scaled to unit length."""
-    for batch in filter(len, batches):
-        for start in range(0, len(batch), size := rows_per_block(batch["points"])):
-            rows = batch.slice(start, size)
-            matrix, lengths, _ = on_axis(rows["points"])
-            matrix = np.nan_to_num(matrix[:, : lengths.max()])
-            if (varies := np.ptp(matrix, axis=1) > TOLERANCE).any():
-                waves = np.fft.rfft(matrix[varies] - matrix[varies, :1])[:, 1:]
-                # Every wave but the fastest of an even series stands for its conjugate too.
-                paired = np.sqrt(2) * waves[:, : (matrix.shape[1] - 1) // 2]
-                spectra = np.hstack([paired.real, paired.imag, waves[:, paired.shape[1] :].real])
-                unit = (spectra / np.linalg.norm(spectra, axis=1, keepdims=True)).ravel()
-                lists = pa.ListArray.from_arrays(np.arange(0, len(unit) + 1, spectra.shape[1], dtype=np.int32), unit)
-                yield pa.record_batch({"name": rows["name"].filter(varies), "spectrum": lists})
-
-
-def _pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b, *sides in zip(*(batch[name] for name in ("a", "b", "members_a", "members_b"))):
-            names, signs, spectra = zip(*(side.values.flatten() for side in sides))
-            x, y = (lists.flatten().to_numpy().reshape(len(lists), -1) for lists in spectra)
-            for i, j in _candidates(x, y, threshold, within_block=a == b):
-                products = np.vecdot(x[i], y[j]) * signs[0].to_numpy()[i] * signs[1].to_numpy()[j]
-                i, j, products = (column[np.abs(products) >= threshold - TOLERANCE] for column in (i, j, products))
-                yield pa.record_batch({"a": names[0].take(i), "b": names[1].take(j), "coefficient": products.clip(-1, 1)})
-
-
-def _candidates(x: np.ndarray, y: np.ndarray, threshold: float, within_block: bool) -> Iterator[np.ndarray]:
-    """In portions, the rows that reach the threshold by the strongest quarter and the mere lengths of the rest."""
-    head = x.shape[1] // 4 + 1
-    rest_x, rest_y = (np.linalg.norm(side[:, head:], axis=1) for side in (x, y))
-    for start in range(0, len(x), size := CELLS_PER_BLOCK // len(y) + 1):
-        rows = slice(start, start + size)
-        possible = np.abs(x[rows, :head] @ y[:, :head].T) + np.outer(rest_x[rows], rest_y) >= threshold - 2 * TOLERANCE
-        found = np.argwhere(np.triu(possible, start + 1) if within_block else possible) + (start, 0)
-        yield from (found[at : at + size * 16].T for at in range(0, len(found), size * 16))
+def _parents(nodes: DataFrame) -> DataFrame:
+    boxes = nodes.groupBy(F.expr(f"block DIV {FAN_OUT} AS block")).agg(F.collect_list("box").alias("boxes"))
+    widened = "zip_with(so_far, box, (x, y) -> (least(x.low, y.low) AS low, greatest(x.high, y.high) AS high))"
+    return boxes.selectExpr("block", f"aggregate(boxes, boxes[0], (so_far, box) -> {widened}) AS box")
+
+
+def _least_squared_distance() -> Column:
+    """From anything in `box_a` to anything in `box_b` or in its mirror image."""
+
+    def to_box(low: str, high: str) -> str:
+        gaps = f"zip_with(box_a, box_b, (x, y) -> greatest(x.low - ({high}), {low} - x.high, 0))"
+        return f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"
+
+    return F.expr(f"least({to_box('y.low', 'y.high')}, {to_box('-y.high', '-y.low')})")

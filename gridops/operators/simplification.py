@@ -50,7 +50,8 @@ def _thinned(points: DataFrame, piece: Sequence[str], tolerance: float, cast_sha
         .groupBy(*piece)
         .agg(F.sort_array(F.collect_set("point")).alias("points"))
         .withColumn("choices", once(fewest_points(places, tolerance, cast_shadows)))
-        .select(*piece, F.size("points").cast("long").alias("point_count"), F.transform("choices", with_shadow).alias("kept"))
+        .withColumns({"point_count": F.size("points").cast("long"), "kept": F.transform("choices", with_shadow)})
+        .drop("points", "choices")
     )
 
 
@@ -63,7 +64,8 @@ def _settled_pieces(points: DataFrame, order: Sequence[str], tolerance: float) -
         goes_on = (F.count("*") > 1) & (2 * F.sum(F.size("kept")) <= F.sum("point_count"))
         unfinished = checkpoint(pieces.groupBy("line").agg(goes_on.alias("goes_on")).where("goes_on"))
         pieces = lookup(pieces, unfinished, "line", spread_by="piece")
-        yield pieces.selectExpr("line", "piece", "point_count - size(kept) AS dropped", "if(goes_on, array(), kept) AS kept")
+        outcome = "point_count - size(kept) AS dropped", "if(goes_on, array(), kept) AS kept"
+        yield pieces.selectExpr("line", "piece", *outcome)
         if unfinished.isEmpty():
             return
         points = pieces.where("goes_on").select("line", F.explode("kept").alias("point"))

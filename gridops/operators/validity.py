@@ -36,10 +36,10 @@ def coalesced(periods: DataFrame, key: str) -> DataFrame:
     """Join each key's periods that follow one another without a break or a difference."""
     columns, in_order = periods.drop(key, *PERIOD).columns, _by_time(key)
     unchanged = F.lag(F.struct(columns)).over(in_order) == F.struct(columns)
-    continues = unchanged & (F.lag("valid_to").over(in_order) == F.col("valid_from"))
+    end_before = F.lag("valid_to").over(in_order)
     last_end = F.last("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    marks = {"begins": ~continues.eqNullSafe(True), "end_before": F.lag("valid_to").over(in_order), "last_end": last_end}
-    firsts = periods.withColumns(marks).where("begins")
+    continues = (unchanged & (end_before == F.col("valid_from"))).eqNullSafe(True)
+    firsts = periods.withColumns({"begins": ~continues, "end_before": end_before, "last_end": last_end}).where("begins")
     until = F.coalesce(F.lead("end_before").over(in_order), "last_end")
     return firsts.withColumn("valid_to", until).select(periods.columns)
 
@@ -51,7 +51,8 @@ def with_gaps(periods: DataFrame, key: str) -> DataFrame:
     stretches = """inline(array_compact(array(
         (valid_from AS since, valid_to AS until, true AS is_known),
         if(end_before <=> valid_from, NULL, (end_before AS since, valid_from AS until, false AS is_known)),
-        if(is_last AND valid_to IS NOT NULL, (valid_to AS since, timestamp(NULL) AS until, false AS is_known), NULL))))"""
+        if(is_last AND valid_to IS NOT NULL, (valid_to AS since, timestamp(NULL) AS until, false AS is_known), NULL)
+    )))"""
     return (
         periods.withColumns(ends)
         .selectExpr(key, *columns, stretches)

@@ -6,6 +6,7 @@ long before or after they take effect. Of two for one moment, the later arrival
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from gridops.functions.common import once
 from gridops.functions.lenient_json import parse_object
 from gridops.operators.validity import PERIOD, coalesced, periods_of, with_parent_periods
+from gridops.plans.assets.hierarchy import PARENTS
 from gridops.sources.schemas import BOOLEAN, LONG, SCHEMAS, STRING, TIMESTAMP, struct
 
 ADD, CHANGE, REMOVE = ACTIONS = ("add", "change", "remove")
@@ -56,6 +58,7 @@ def parse_changes(changes: DataFrame, name: str) -> DataFrame:
         "bad_json": f"action != '{REMOVE}' AND parsed IS NULL",
         "bad_field": f"size(json_object_keys(fields)) > {readable} OR parsed.{key} != asset_id",
     }
+    first_fault = " ".join(f"WHEN {applies} THEN '{reason}'" for reason, applies in faults.items())
     values = [f"asset_id AS {key}", *(f"parsed.{column}" for column in columns)]
     presence = f"if(action = '{CHANGE}', NULL, action = '{ADD}') AS is_present"
     return (
@@ -63,7 +66,7 @@ def parse_changes(changes: DataFrame, name: str) -> DataFrame:
         .withColumn("parsed", once(parse_object("fields", struct(**_fields(name)))))
         .selectExpr(
             *changes.columns,
-            f"CASE {' '.join(f'WHEN {applies} THEN {reason!r}' for reason, applies in faults.items())} END reject_reason",
+            f"CASE {first_fault} END AS reject_reason",
             f"struct({', '.join(values)}, {presence}, effective_time AS valid_from, enqueued_time, change_id) AS entry",
         )
     )
@@ -78,6 +81,7 @@ def history_of(entries: DataFrame, name: str) -> DataFrame:
 def meter_paths(history: Callable[[str], DataFrame]) -> DataFrame:
     """Each meter's longest periods under one transformer, feeder and substation; null above a missing asset."""
     paths = history("meters").select("meter_id", "transformer_id", *PERIOD)
-    for parent, link, above in (("transformers", "transformer_id", "feeder_id"), ("feeders", "feeder_id", "substation_id")):
-        paths = with_parent_periods(paths, coalesced(history(parent).select(link, above, *PERIOD), link), link, "meter_id")
+    for (parent, link), (_, link_above) in pairwise(PARENTS.values()):
+        wiring = coalesced(history(parent).select(link, link_above, *PERIOD), link)
+        paths = with_parent_periods(paths, wiring, link, spread_by="meter_id")
     return coalesced(paths.select(METER_PATHS.names), "meter_id")

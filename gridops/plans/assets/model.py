@@ -75,7 +75,7 @@ class MeterModel:
         self._readings.append_with(number, lambda folder: self._buckets.write(dated, folder, [DATE_PARTITION]))
 
     def readings(self) -> DataFrame:
-        """All readings with their `shard` and `event_date`. Open them before the context, which then has every shard."""
+        """All readings with `shard` and `event_date`. Open them before the context, which then has all their shards."""
         partitions = struct(batch=LONG, **{DATE_PARTITION: DateType()})
         schema, last = StructType([*METER_READINGS, *struct(shard=INT), *partitions]), self._readings.latest()
         rows = self._buckets.read(self._tables.spark, self._readings.path, schema, partitions.names)
@@ -85,8 +85,11 @@ class MeterModel:
         """A row per meter and `shard`, with `columns` as `meters_with` names them."""
         schema = StructType.fromJson(self._context.note()["schema"]).toNullable()
         rows = self._buckets.read(self._tables.spark, self._context.current_folder(), schema)
-        stored = (next(prefix + name for prefix in PREFIXES.values() if prefix + name in schema.names) for name in columns)
-        return rows.select(*_KEYS, *stored).toDF(*_KEYS, *columns)
+
+        def of_lowest_level(name: str) -> str:
+            return next(prefix + name for prefix in PREFIXES.values() if prefix + name in schema.names)
+
+        return rows.select(*_KEYS, *map(of_lowest_level, columns)).toDF(*_KEYS, *columns)
 
     @cached_property
     def _buckets(self) -> Buckets:

@@ -1,14 +1,14 @@
 """Shared queries under names that dashboards and other jobs can call from SQL."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridops.functions.timestamps import time_literal
 from gridops.plans.assets.context import context_table, meter_context
 from gridops.plans.fleet.tracking import vehicle_positions, vehicle_tracks
-from gridops.plans.live_queries import define_functions, layer_queries, storm_queries, worst_hit_queries
+from gridops.plans.live_queries import TableSql, define_functions, layer_queries, storm_queries, worst_hit_queries
 from gridops.plans.maps.layers import service_area_cells
 from gridops.plans.meters.dashboard import meter_latest_reading, meter_summary
 from gridops.plans.report_queries import define_report_functions
@@ -17,7 +17,7 @@ from gridops.plans.series.tags import tag_metadata, tag_telemetry
 from gridops.plans.weather.zones import latest_storm_zones
 from gridops.session import checkpoint, concurrently
 from gridops.sources.tables import Tables
-from gridops.streaming.digest_views import DigestViews
+from gridops.streaming.digest_views import MAP_DIGESTS, REPORT_DIGESTS, DigestViews
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.store import TelemetryStore
 from gridops.timeframe import DEFAULT_LIVE_NOW, DEFAULT_NOW
@@ -74,14 +74,18 @@ def register_map_queries(
     the bus. Registering again replaces the earlier definitions.
 
     The history is read once, now. A call reads a digest of it and the files added since; let the returned object
-    `catch_up` now and then to keep those few.
+    `catch_up` now and then, to keep those few and to move `now` on.
     """
-    views = DigestViews(Tables(spark, data_dir, messages_dir), now)
-    define_functions(spark, layer_queries(views.sql, now) | storm_queries(views.sql) | worst_hit_queries(views.sql))
-    return views
 
+    def define(table: TableSql, time: datetime) -> None:
+        define_functions(spark, layer_queries(table, time) | storm_queries(table) | worst_hit_queries(table))
 
-def register_report_queries(spark: SparkSession, data_dir: str, output_dir: str, now: datetime = DEFAULT_NOW) -> None:
+    return DigestViews(Tables(spark, data_dir, messages_dir), MAP_DIGESTS, define, now)
+
+
+def register_report_queries(
+    spark: SparkSession, data_dir: str, output_dir: str, now: datetime = DEFAULT_NOW
+) -> DigestViews:
     """Define the dashboard, series and exploration reports as SQL table functions in the session.
 
     - ``meter_summary(now, minutes)``, ``meter_latest_reading()`` and ``meter_context()``
@@ -93,12 +97,13 @@ def register_report_queries(spark: SparkSession, data_dir: str, output_dir: str,
 
     All arguments are optional and can be given by name. Every call shows the current readings of `data_dir` and of
     `output_dir`, the folder of a job that takes in the bus, and that folder's current `meter_context`, which is made
-    if it is not there. Registering again replaces the earlier definitions.
+    if it is not there. Registering again replaces the earlier definitions. Latest readings and tag metadata come
+    from digests, as in `register_map_queries`.
     """
     tables = Tables(spark, data_dir, None if output_dir == data_dir else output_dir)
     if not (context := context_table(spark, output_dir)).exists():
         context.replace(meter_context(tables))
-    define_report_functions(spark, tables, context.path, now)
+    return DigestViews(tables, REPORT_DIGESTS, partial(define_report_functions, spark, context.path), now)
 
 
 def register_views(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> list[str]:

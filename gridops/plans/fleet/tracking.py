@@ -120,9 +120,9 @@ def track_simplification(
     """
     tables = Tables(spark, data_dir)
     events = tables.since("vehicle_telemetry", start) if start else tables["vehicle_telemetry"]
-    placed = positioned(events.where(is_selected("vehicle_id", vehicles)))
+    sliced = events.where(is_selected("vehicle_id", vehicles)).withColumn("slice_start", bin_start("event_time", piece))
     keys = ["vehicle_id", "journey_id", "slice_start"]
-    lines = simplify_lines(placed.withColumn("slice_start", bin_start("event_time", piece)), keys, EVENT_ORDER, tolerance)
+    lines = simplify_lines(positioned(sliced), keys, EVENT_ORDER, tolerance)
     return lines.select(
         *keys,
         F.col("point_count").alias("event_count"),

@@ -27,7 +27,7 @@ def _own_fault() -> Column:
 
 
 def _occupied_hours(readings: DataFrame) -> DataFrame:
-    """Sums per meter and `hour`, which is null for faulty readings. Of the `deliveries` for one moment, the last counts."""
+    """Sums per meter and `hour`, null for faulty readings. Of the `deliveries` for one moment, the last counts."""
     return (
         readings.groupBy("meter_id", F.when(_own_fault().isNull(), F.col("event_time")).alias("event_time"))
         .agg(
@@ -79,11 +79,12 @@ def hourly_energy_ledger(spark: SparkSession, data_dir: str, *, output_dir: str
     tables = Tables(spark, data_dir)
     readings, registered = tables["meter_readings"], tables["meters"].selectExpr("meter_id", "true AS registered")
     all_hours = checkpoint(_occupied_hours(readings).join(registered, "meter_id", "left"))
-    hours, tallies = all_hours.where("registered AND hour IS NOT NULL"), all_hours.withColumnRenamed("deliveries", TALLY)
+    hours = all_hours.where("registered AND hour IS NOT NULL")
     strangers = all_hours.where(F.isnull("registered")).selectExpr("meter_id", "'unregistered_meter' AS reject_reason")
+    tallies = all_hours.withColumnRenamed("deliveries", TALLY)
     checked = lookup(readings, strangers.distinct(), "meter_id", spread_by="reading_id", history=tallies)
-    rejected = checked.withColumn("reject_reason", F.coalesce("reject_reason", _own_fault())).dropna(subset="reject_reason")
-    parts = {"hours": _gapless(hours), "rejected_readings": rejected}
+    checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", _own_fault()))
+    parts = {"hours": _gapless(hours), "rejected_readings": checked.where(F.isnotnull("reject_reason"))}
 
     def write(folder: str) -> None:
         concurrently(spark, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)

@@ -53,7 +53,7 @@ def _per_unit() -> Column:
 
 
 def meter_supply_quality(spark: SparkSession, data_dir: str, *, tolerance: float = 0.05) -> DataFrame:
-    """Per registered meter, the readings whose voltage is off nominal by over `tolerance`, or whose current is too high.
+    """Per registered meter, the readings with a voltage over `tolerance` off nominal, or too high a current.
 
     The limits are each meter's own nameplate values, so this shows which customers are badly served.
     """

@@ -14,12 +14,12 @@ from gridops.functions.common import AGGREGATIONS, as_list, text_literal
 from gridops.functions.hexgrid import CELL_SPACING, COARSE_LEVEL, cell_centre_sql, cell_id_sql, cell_of_sql
 from gridops.functions.series import decomposer, linear_filler
 from gridops.functions.timestamps import BIN_ORIGIN, epoch_micros, time_literal
-from gridops.plans.live_queries import define_functions
+from gridops.plans.live_queries import TableSql, define_functions
 from gridops.plans.meters.dashboard import QUIET_MINUTES
 from gridops.plans.meters.exploration import REPORT_CHOICE, REPORT_METRICS
 from gridops.plans.series.reports import ANOMALY_MARK, MARKED_PARTS
 from gridops.sources.schemas import METRICS
-from gridops.sources.tables import Tables, parquet_sql
+from gridops.sources.tables import parquet_sql
 from gridops.timeframe import (
     AUTO_STEP,
     BIN_LIMITS,
@@ -37,30 +37,38 @@ _SHOWN = {"cities": "mtr_city", "feeder_names": "fdr_feeder_name", "service_clas
 _HIDDEN = {"hidden_cities": "mtr_city", "hidden_feeder_names": "fdr_feeder_name"}
 
 
-def define_report_functions(spark: SparkSession, tables: Tables, context_path: str, now: datetime) -> None:
-    """Define the functions over `tables` and the stored meter context, with `now` as the default of that argument."""
+def define_report_functions(spark: SparkSession, context_path: str, table: TableSql, now: datetime) -> None:
+    """Define the functions over the stored meter context and the readings, with `now` as that argument's default.
+
+    `table` also knows `latest_readings` and `known_metrics`: as few readings as give the same latest ones from `now`
+    on, and the same tags.
+    """
     spark.udf.register("series_filled", linear_filler())
     spark.udf.register("series_marked", decomposer(period=None, parts=MARKED_PARTS))
     clock, context = f"now TIMESTAMP DEFAULT {time_literal(now)}", parquet_sql(context_path)
-    window = f"""{clock}, look_back STRING DEFAULT '1hour', preferred_step STRING DEFAULT '{AUTO_STEP}',
-        max_bins INT DEFAULT {DEFAULT_BIN_LIMIT}, range_start TIMESTAMP DEFAULT NULL, range_end TIMESTAMP DEFAULT NULL"""
+    window = f"""{clock}, look_back STRING DEFAULT '1hour',
+        preferred_step STRING DEFAULT '{AUTO_STEP}', max_bins INT DEFAULT {DEFAULT_BIN_LIMIT},
+        range_start TIMESTAMP DEFAULT NULL, range_end TIMESTAMP DEFAULT NULL"""
     facets = ", ".join(_list_parameter(name, getattr(REPORT_CHOICE, name)) for name in _SHOWN | _HIDDEN)
 
     def tags(default_metrics: Sequence[str]) -> str:
         return f"{_list_parameter('tags', None)}, {_list_parameter('metrics', default_metrics)}"
 
     series = f"{window}, {tags(('active_power_kw', 'voltage_volts'))}, aggregation STRING DEFAULT 'avg'"
-    readings = tables.sql("meter_readings")
+    readings, latest = table("meter_readings"), table("latest_readings")
+    heard = f"""(
+        SELECT * FROM {latest} WHERE event_time <= now AND now >= {time_literal(now)} UNION ALL
+        SELECT * FROM {readings} WHERE event_time <= now AND now < {time_literal(now)})"""
     queries = {
         "meter_context()": f"SELECT * FROM {context}",
-        "meter_latest_reading()": _latest(readings),
-        f"meter_status({clock}, level INT DEFAULT {COARSE_LEVEL})": _status(readings, context),
-        f"meter_summary({clock}, minutes INT DEFAULT 60)": _summary(tables),
+        "meter_latest_reading()": _latest(latest),
+        f"meter_status({clock}, level INT DEFAULT {COARSE_LEVEL})": _status(heard, context),
+        f"meter_summary({clock}, minutes INT DEFAULT 60)": _summary(table),
         f"tag_telemetry({tags(METRICS)})": f"SELECT tag, event_time, tag_value FROM ({_tag_values(readings)})",
-        "tag_metadata()": _tag_metadata(readings),
+        "tag_metadata()": _tag_metadata(table("known_metrics")),
         f"bin_step({window})": _bin_step(),
-        f"meter_series_report({series})": _series_report(tables),
-        f"exploration_report({clock}, look_back STRING DEFAULT '12hr', {facets})": _exploration(tables, context),
+        f"meter_series_report({series})": _series_report(table),
+        f"exploration_report({clock}, look_back STRING DEFAULT '12hr', {facets})": _exploration(table, context),
     }
     define_functions(spark, queries)
 
@@ -106,7 +114,8 @@ def _with_step(rows: str) -> str:
     """Add `step_seconds`: the smallest listed step that keeps to the bin limit and is not below the preferred one."""
     start, end = _range()
     least = f"greatest({_preferred()}, (unix_micros({end}) - unix_micros({start})) / 1000000 / max_bins)"
-    fitting = " ".join(f"WHEN least_step <= {seconds} THEN {seconds}L" for seconds in (parse_span(s) // SECOND for s in STEPS))
+    listed = [parse_span(label) // SECOND for label in STEPS]
+    fitting = " ".join(f"WHEN least_step <= {seconds} THEN {seconds}L" for seconds in listed)
     return f"""
         SELECT * EXCEPT (least_step), CASE
             WHEN max_bins NOT BETWEEN 1 AND {max(BIN_LIMITS)} THEN raise_error('max_bins is out of range')
@@ -116,7 +125,8 @@ def _with_step(rows: str) -> str:
 
 def _bin_step() -> str:
     def text(time: str) -> str:
-        return f"""date_format(timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970'), "yyyy-MM-dd'T'HH:mm:ss")"""
+        utc_clock = f"timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01')"
+        return f"replace(string({utc_clock}), ' ', 'T')"
 
     return f"""
         SELECT *, {_preferred()} NOT IN (0, step_seconds) AS widened,
@@ -126,7 +136,8 @@ def _bin_step() -> str:
 
 def _latest(readings: str) -> str:
     newest_first = "PARTITION BY xxhash64(meter_id), meter_id ORDER BY event_time DESC, reading_id DESC"
-    return f"SELECT * EXCEPT (age) FROM (SELECT *, row_number() OVER ({newest_first}) AS age FROM {readings}) WHERE age = 1"
+    aged = f"SELECT *, row_number() OVER ({newest_first}) AS age FROM {readings}"
+    return f"SELECT * EXCEPT (age) FROM ({aged}) WHERE age = 1"
 
 
 def _status(readings: str, context: str) -> str:
@@ -142,17 +153,17 @@ def _status(readings: str, context: str) -> str:
                {by_level(partial(cell_id_sql, "cell"))} AS cell_id,
                {by_level(lambda level: cell_centre_sql("cell", level)[0])} AS cell_longitude,
                {by_level(lambda level: cell_centre_sql("cell", level)[1])} AS cell_latitude
-        FROM ({_latest(f"(SELECT * FROM {readings} WHERE event_time <= now)")}) JOIN ({cells}) USING (meter_id)"""
+        FROM ({_latest(readings)}) JOIN ({cells}) USING (meter_id)"""
 
 
-def _summary(tables: Tables) -> str:
+def _summary(table: TableSql) -> str:
     return f"""
         SELECT *, minutes_since_last > {QUIET_MINUTES} AS is_unresponsive FROM (
             SELECT * EXCEPT (last_time), {_minutes_since("last_time")} AS minutes_since_last FROM (
                 SELECT meter_id, sum(energy_delivered_kwh) AS energy_delivered_kwh,
                        sum(energy_net_kwh) AS energy_net_kwh, min(frequency_hz) AS min_frequency_hz,
                        max(frequency_hz) AS max_frequency_hz, max(event_time) AS last_time
-                FROM {tables.sql("meter_readings", (_before_now("60L * minutes"), "now"))} GROUP BY meter_id))"""
+                FROM {table("meter_readings", (_before_now("60L * minutes"), "now"))} GROUP BY meter_id))"""
 
 
 def _tag_values(readings: str) -> str:
@@ -179,8 +190,8 @@ def _tag_metadata(readings: str) -> str:
         FROM (SELECT meter_id, explode(array_compact(array({present}))) AS metric FROM {readings} GROUP BY meter_id)"""
 
 
-def _series_report(tables: Tables) -> str:
-    origin, values = epoch_micros(BIN_ORIGIN) // 10**6, _with_step(_tag_values(tables.sql("meter_readings", _range())))
+def _series_report(table: TableSql) -> str:
+    origin, values = epoch_micros(BIN_ORIGIN) // 10**6, _with_step(_tag_values(table("meter_readings", _range())))
     calls = {name: f"{name}(tag_value)" for name in AGGREGATIONS} | {"count_distinct": "count(DISTINCT tag_value)"}
     chosen = " ".join(f"WHEN '{name}' THEN by_{name}" for name in calls)
     bins = f"""
@@ -200,13 +211,13 @@ def _series_report(tables: Tables) -> str:
         FROM ({marked}) LATERAL VIEW posexplode(arrays_zip(series_value, anomaly_flag)) AS place, point"""
 
 
-def _exploration(tables: Tables, context: str) -> str:
+def _exploration(table: TableSql, context: str) -> str:
     passes = [f"({name} IS NULL OR array_contains({name}, {column}))" for name, column in _SHOWN.items()]
     passes += [f"array_contains({name}, {column}) IS NOT TRUE" for name, column in _HIDDEN.items()]
     chosen = f"""
         SELECT mtr_meter_id AS meter_id, mtr_longitude AS longitude, mtr_latitude AS latitude
         FROM {context} WHERE {" AND ".join(passes)}"""
-    recent = tables.sql("meter_readings", (_before_now(_seconds("look_back", LOOK_BACKS)), None))
+    recent = table("meter_readings", (_before_now(_seconds("look_back", LOOK_BACKS)), None))
     minutes = f"""
         SELECT meter_id, timestamp_seconds(60 * floor(unix_seconds(event_time) / 60)) AS minute_start,
                sum(energy_net_kwh) AS energy, min(frequency_hz) AS lowest, max(frequency_hz) AS highest,

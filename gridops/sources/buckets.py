@@ -27,7 +27,7 @@ class Buckets:
         """Write a new `folder`. Each task gets just one bucket, so there is a file per bucket and partition."""
         spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
         writer = rows.repartition(self.count, *self.keys).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
-        writer.saveAsTable(name, "parquet", partitionBy=list(partitions), path=FileSystem(spark, folder).qualified(folder))
+        writer.partitionBy(*partitions).saveAsTable(name, "parquet", path=FileSystem(spark, folder).qualified(folder))
         # The table is external, so its files stay.
         spark.sql(f"DROP TABLE {name}")
 

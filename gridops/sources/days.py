@@ -1,16 +1,17 @@
 """Tables that grow by small batches, and the few files per day into which a Spark job merges those.
 
     <table>/batch=N/event_date=D             what batch N brought for day D
-    <table>/_days/through=N/event_date=D     all of day D up to batch N, if that compaction had rows to add to it
+    <table>/_days/through=N/event_date=D     all of day D up to batch N, if that compaction had to rewrite it
 
 A compaction only adds one folder, by one rename, which notes where every day now is. Nothing is moved or
 deleted, so it can run beside the table's writer and its readers, and a stopped one changes nothing.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,12 @@ from gridops.sources.filesystem import numbers_from
 from gridops.sources.sinks import AppendTable
 
 DATE_PARTITION = "event_date"
+MERGED_DAYS = "_days"
 # Where the first batch holds a file without rows, from which SQL can always tell the columns.
-BLANK_DAY = f"{DATE_PARTITION}=1970-01-01"
+BLANK_DAY = f"batch=0/{DATE_PARTITION}=1970-01-01"
 FILE_BYTES = 128 * 2**20
+# How often a job compacts the tables that only it writes: hourly, at a batch every ten seconds.
+BATCHES_PER_COMPACTION = 360
 
 # The value under which Spark files rows without a day.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -35,26 +39,31 @@ _REPORT = """
 
 @dataclass(frozen=True)
 class Layout:
-    """The rows of the batches up to `through` are in `days`, each by the compaction that wrote it last."""
+    """The rows of the batches up to `through` are in `days`, each below the folder that is given for it."""
 
     through: int = -1
-    days: Mapping[str, int] = field(default_factory=dict)
+    days: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def day_folders(self) -> dict[str, str]:
-        return {day: f"_days/through={number}/{DATE_PARTITION}={day}" for day, number in self.days.items()}
+    def day_folders(self, only: Collection[str] | None = None) -> list[str]:
+        return [f"{above}/{DATE_PARTITION}={day}" for day, above in self.days.items() if only is None or day in only]
 
-    @property
     def later_batches(self) -> list[str]:
         """Patterns that match just the folders of the later batches, so that the others are never opened."""
         return [f"batch={number}" for number in numbers_from(self.through + 1)]
 
 
 @dataclass(frozen=True)
-class _Size:
+class _Day:
+    """How much a day holds, and the `batch` in which all of that lies, if there is one."""
+
     files: int
     rows: int
     bytes: int
+    batch: str | None
+
+    @property
+    def has_few_files(self) -> bool:
+        return self.files <= 1 + 4 * self.bytes / FILE_BYTES
 
 
 class _Compactions(AppendTable):
@@ -72,26 +81,25 @@ class DayTable(AppendTable):
         self, spark: SparkSession, path: str, schema: StructType, time: str = "event_time", sort_by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path, schema)
-        self._time, self._sort_by, self._compactions = time, sort_by, _Compactions(spark, f"{self.path}/_days")
+        self._time, self._sort_by = time, sort_by
+        self._compactions = _Compactions(spark, f"{self.path}/{MERGED_DAYS}")
 
     def create(self, rows: DataFrame | None = None, note: dict | None = None) -> None:
         """Publish batch 0, with `rows` if there are any to start from."""
 
         def write(folder: str) -> None:
             if rows is not None:
-                self.write(rows, folder)
-            self._read().write.mode("append").parquet(f"{folder}/{BLANK_DAY}")
+                self._write_batch(rows, folder, rebalance=False)
+            self._read().write.mode("append").parquet(f"{folder}/{BLANK_DAY.partition('/')[2]}")
 
         self.append_with(0, write, note)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        self.append_with(batch_id, lambda folder: self.write(rows, folder))
+    def is_created(self) -> bool:
+        return self._files.exists(f"{self.path}/{BLANK_DAY}")
 
-    def write(self, rows: DataFrame, folder: str, rebalance: bool = False) -> None:
-        """Write one batch. If it is small and scattered over many tasks, `rebalance` it into a file a day."""
-        dated = self.with_day(rows.select(self.schema.names))
-        dated = dated.hint("rebalance", DATE_PARTITION) if rebalance else dated
-        dated.sortWithinPartitions(DATE_PARTITION, *self._sort_by).write.parquet(folder, partitionBy=DATE_PARTITION)
+    def append(self, batch_id: int, rows: DataFrame, rebalance: bool = False) -> None:
+        """Add one batch, once. If it is small and scattered over many tasks, `rebalance` it into a file a day."""
+        self.append_with(batch_id, lambda folder: self._write_batch(rows, folder, rebalance))
 
     def with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DATE_PARTITION, utc_clock(F.expr(self._time)).cast("date"))
@@ -102,58 +110,79 @@ class DayTable(AppendTable):
     def pattern(self, folders: Iterable[str]) -> str:
         return f"{self.path}/{{{','.join(folders)}}}"
 
+    def by_base(self, folders: Iterable[str]) -> dict[str, list[str]]:
+        """Folders of the table by the path below which their partitions begin. Spark reads each such group apart."""
+        groups = {}
+        for folder in folders:
+            base = self._compactions.path if folder.startswith(MERGED_DAYS) else self.path
+            groups.setdefault(base, []).append(folder)
+        return groups
+
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows with their `event_date`, all or from the `first` to the `last` day. Other days are not listed."""
         layout, day = self.layout(), F.col(DATE_PARTITION)
-        days = [name for name in layout.days if (not first or name >= str(first)) and (not last or name <= str(last))]
-        rows = self._rows(layout, days, self._fresh_batches(layout)).drop("file")
+        days = {name for name in layout.days if (not first or name >= str(first)) and (not last or name <= str(last))}
+        rows = self._open([*layout.day_folders(days), *self._fresh_batches(layout)]).drop("file")
         return rows.where((day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True)))
 
     def files(self) -> DataFrame:
         """The files that readers now take rows from: `event_date`, `file_path`, `file_size` and `row_count`."""
         layout = self.layout()
-        return _by_file(self._rows(layout, layout.days, self._fresh_batches(layout)))
+        return _by_file(self._open([*layout.day_folders(), *self._fresh_batches(layout)]))
 
     def superseded(self) -> list[str]:
-        """The folders that only readers from before the last compaction need."""
-        layout = self.layout()
-        found = self._glob(f"{{batch=*,_days/through=*}}/{DATE_PARTITION}=*")
-        needed = set(self._files.glob(self.pattern([f"batch=0/{BLANK_DAY}", *layout.day_folders.values()])))
-        return [day for day in found if _number(day.rpartition("/")[0]) <= layout.through and day not in needed]
+        """The folders that only readers from before the last compaction need.
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None, min_batches: int = 1) -> DataFrame:
+        The first batch has the table's note, and the last merged one tells its writer that it is written. Of those,
+        and of folders that still have a current day, only single days are listed.
+        """
+        layout = self.layout()
+        needed, last = {BLANK_DAY, *layout.day_folders()}, layout.through
+        staying = {"batch=0", f"batch={last}", f"{MERGED_DAYS}/through={last}", *layout.days.values()}
+        superseded = []
+        for folder in self._folders(["batch=*", f"{MERGED_DAYS}/through=*"]):
+            if _number(folder) <= last:
+                superseded += self._folders([f"{folder}/{DATE_PARTITION}=*"]) if folder in staying else [folder]
+        return [f"{self.path}/{folder}" for folder in superseded if folder not in needed]
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] | None = None, min_batches: int = 1) -> DataFrame:
         """Merge the batches since the last compaction, if there are `min_batches`, into the days that they touch.
 
-        A table of partial results may `reduce` the rows on the way; any other must come out with as many as
-        went in. Returns the files, rows and bytes of each rewritten day, before and after.
+        A day that came in one batch and in few files, as history does, stays where it is. A table of partial results
+        may `merge` its rows on the way; any other must come out with as many as went in. Returns the files, rows and
+        bytes of each touched day, before and after.
         """
-        layout, before, after = self.layout(), {}, {}
-        if len(batches := self._fresh_batches(layout)) >= max(min_batches, 1):
-            through = max(map(_number, batches))
-            touched = [day for (day,) in self._open(self.path, batches).select(_day_name()).distinct().collect()]
-            rows = self._rows(layout, layout.days.keys() & touched, batches)
-            before = _sizes(rows)
-
-            def write(folder: str) -> None:
-                merged = rows.select(self.schema.names)
-                after.update(self._write_days(reduce(merged) if reduce else merged, before, folder))
-                if not reduce and _row_counts(before) != _row_counts(after):
-                    raise RuntimeError(f"the merged days of {self.path} do not have the rows of their batches")
-
-            following = Layout(through, {**layout.days, **dict.fromkeys(touched, through)})
-            self._compactions.append_with(through, write, asdict(following))
-        report = [(day, *asdict(before[day]).values(), *asdict(size).values()) for day, size in after.items()]
-        day = F.col("day").try_cast("date").alias(DATE_PARTITION)
-        return self.spark.createDataFrame(report, _REPORT).select(day, "*").drop("day")
-
-    def _write_days(self, rows: DataFrame, expected: Mapping[str, _Size], folder: str) -> dict[str, _Size]:
+        layout = self.layout()
+        if len(batches := self._fresh_batches(layout)) < max(min_batches, 1):
+            return self._report({}, {})
+        touched = {day for (day,) in self._open(batches).select(_day_name()).distinct().collect()}
+        rows, through = self._open([*layout.day_folders(touched), *batches]), max(map(_number, batches))
+        before = _measured(rows)
+        staying = {name: day.batch for name, day in before.items() if day.batch and day.has_few_files}
+        scattered, after = {name: day for name, day in before.items() if name not in staying}, dict(before)
+
+        def write(folder: str) -> None:
+            if scattered:
+                moving = rows.where(_day_name().isin(*scattered)).select(self.schema.names)
+                after.update(self._write_days(merge(moving) if merge else moving, scattered, folder))
+            if not merge and any(after[name].rows != day.rows for name, day in before.items()):
+                raise RuntimeError(f"the merged days of {self.path} do not have the rows of their batches")
+
+        days = {**layout.days, **staying, **dict.fromkeys(scattered, f"{MERGED_DAYS}/through={through}")}
+        self._compactions.append_with(through, write, asdict(Layout(through, days)))
+        return self._report(before, after)
+
+    def _write_batch(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
+        dated = self.with_day(rows.select(self.schema.names))
+        dated = dated.hint("rebalance", DATE_PARTITION) if rebalance else dated
+        dated.sortWithinPartitions(DATE_PARTITION, *self._sort_by).write.parquet(folder, partitionBy=DATE_PARTITION)
+
+    def _write_days(self, rows: DataFrame, expected: Mapping[str, _Day], folder: str) -> dict[str, _Day]:
         """Give each day as many tasks as its `expected` size needs files, and deal its rows out among them.
 
         Tiny files are mostly overhead and so overstate a day. If they did so by far, the days are written once more.
         """
-        if not expected:
-            return {}
-        counts = [math.ceil(size.bytes / FILE_BYTES) for size in expected.values()]
+        counts = [math.ceil(day.bytes / FILE_BYTES) for day in expected.values()]
 
         def of_day(numbers: Iterable[int]) -> Column:
             return F.map_from_arrays(F.lit(list(expected)), F.lit(list(numbers)))[_day_name()]
@@ -163,32 +192,42 @@ class DayTable(AppendTable):
         dealt = self.with_day(rows).select("*", task).repartitionById(sum(counts), "task").drop("task")
         in_order = dealt.sortWithinPartitions(DATE_PARTITION, *self._sort_by, F.expr(self._time))
         in_order.write.parquet(folder, partitionBy=DATE_PARTITION)
-        written = _sizes(self._open(folder, self._files.glob(f"{folder}/{DATE_PARTITION}=*")))
-        if all(size.files <= 1 + 4 * size.bytes / FILE_BYTES for size in written.values()):
+        written = dict.fromkeys(expected, _Day(0, 0, 0, None)) | _measured(self._scan(folder, [folder]))
+        if all(day.has_few_files for day in written.values()):
             return written
         self._files.delete(folder)
         return self._write_days(rows, written, folder)
 
+    def _report(self, before: Mapping[str, _Day], after: Mapping[str, _Day]) -> DataFrame:
+        def figures(day: _Day) -> tuple[int, int, int]:
+            return day.files, day.rows, day.bytes
+
+        days = [(name, *figures(day), *figures(after[name])) for name, day in before.items()]
+        report = self.spark.createDataFrame(days, _REPORT)
+        return report.select(F.col("day").try_cast("date").alias(DATE_PARTITION), "*").drop("day")
+
+    def _folders(self, patterns: Iterable[str]) -> list[str]:
+        """The folders that match, from the table's own on."""
+        root = self._files.qualified(self.path)
+        return [path.removeprefix(f"{root}/") for path in self._files.glob(self.pattern(patterns))]
+
     def _fresh_batches(self, layout: Layout) -> list[str]:
-        """A listing that spans an append might show a batch without the one before it, so only a second one counts."""
+        """A listing that spans appends might skip a batch, so it counts only up to the last that an earlier one saw."""
         last = self.latest()
-        folders = [] if last is None else self._files.glob(self.pattern(layout.later_batches))
-        return [folder for folder in folders if _number(folder) <= last]
-
-    def _rows(self, layout: Layout, days: Iterable[str], batches: list[str]) -> DataFrame:
-        folders = layout.day_folders
-        merged = [f"{self.path}/{folders[day]}" for day in days]
-        if not merged:
-            return self._open(self.path, batches)
-        rows = self._open(self._compactions.path, merged)
-        return rows.union(self._open(self.path, batches)) if batches else rows
-
-    def _open(self, base: str, folders: list[str]) -> DataFrame:
+        return [] if last is None else [name for name in self._folders(layout.later_batches()) if _number(name) <= last]
+
+    def _open(self, folders: Iterable[str]) -> DataFrame:
+        groups = self.by_base(folders) or {self.path: []}
+        scans = (self._scan(base, [f"{self.path}/{folder}" for folder in group]) for base, group in groups.items())
+        return reduce(DataFrame.union, scans)
+
+    def _scan(self, base: str, paths: list[str]) -> DataFrame:
+        """The rows with their day and their `file`."""
         dated = StructType([*self.schema, StructField(DATE_PARTITION, DateType())])
-        if not folders:
+        if not paths:
             nothing = self.spark.createDataFrame([], dated).limit(0)
             return nothing.withColumn("file", F.lit(None).cast("struct<file_path: string, file_size: long>"))
-        rows = self.spark.read.schema(dated).option("basePath", base).parquet(*folders)
+        rows = self.spark.read.schema(dated).option("basePath", base).parquet(*paths)
         return rows.select(*dated.names, F.struct("_metadata.file_path", "_metadata.file_size").alias("file"))
 
 
@@ -204,10 +243,8 @@ def _by_file(rows: DataFrame) -> DataFrame:
     return rows.groupBy(DATE_PARTITION, "file.file_path", "file.file_size").agg(F.count("*").alias("row_count"))
 
 
-def _sizes(rows: DataFrame) -> dict[str, _Size]:
-    days = _by_file(rows).groupBy(_day_name()).agg(F.count("*"), F.sum("row_count"), F.sum("file_size"))
-    return {day: _Size(*figures) for day, *figures in days.collect()}
-
-
-def _row_counts(sizes: Mapping[str, _Size]) -> dict[str, int]:
-    return {day: size.rows for day, size in sizes.items()}
+def _measured(rows: DataFrame) -> dict[str, _Day]:
+    batch = F.regexp_extract("file_path", r"/(batch=\d+)/[^/]+/[^/]+$", 1)
+    only_batch = F.when(F.min(batch) == F.max(batch), F.nullif(F.min(batch), F.lit("")))
+    days = _by_file(rows).groupBy(_day_name()).agg(F.count("*"), F.sum("row_count"), F.sum("file_size"), only_batch)
+    return {name: _Day(*figures) for name, *figures in days.collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import text_literal
 from gridops.functions.timestamps import parse_iso_time
-from gridops.sources.days import BLANK_DAY, DATE_PARTITION, DayTable, Layout
+from gridops.sources.days import BLANK_DAY, DATE_PARTITION, MERGED_DAYS, DayTable, Layout
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.schemas import SCHEMAS
 from gridops.timeframe import TimeRange, as_utc
@@ -107,7 +107,7 @@ class Tables:
             if layout == Layout():
                 # The file source refuses the path of a single file, but takes a pattern that matches it.
                 return part.path(f"{{{name}}}")
-            return part.day_table(name).pattern([*layout.day_folders.values(), *layout.later_batches])
+            return part.day_table(name).pattern([*layout.day_folders(), *layout.later_batches()])
 
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_batch:
@@ -139,7 +139,7 @@ class Tables:
 
         def sources(part: Tables) -> dict[str, str]:
             table = part.day_table(name)
-            if table.has(f"0/{BLANK_DAY}"):
+            if table.is_created():
                 return _batches_sql(table, Layout(max(table.latest(), table.layout().through)))
             known = part._read(name).select("_metadata.file_path").distinct().limit(MOST_NAMED_FILES + 1).collect()
             names = [text_literal(path) for (path,) in known] if len(known) <= MOST_NAMED_FILES else []
@@ -153,11 +153,11 @@ class Tables:
         if not layout.days:
             return {parquet_sql(self.path(name)): "true"}
         table = self.day_table(name)
-        days = parquet_sql(table.pattern(layout.day_folders.values()), f"{table.path}/_days")
-        return {days: "true"} | _batches_sql(table, layout)
+        days = (parquet_sql(table.pattern(group), base) for base, group in table.by_base(layout.day_folders()).items())
+        return dict.fromkeys(days, "true") | _batches_sql(table, layout)
 
     def _is_compacted(self, name: str) -> bool:
-        return name in EVENT_TIMES and FileSystem(self.spark, self.data_dir).exists(f"{self.path(name)}/_days")
+        return name in EVENT_TIMES and FileSystem(self.spark, self.data_dir).exists(f"{self.path(name)}/{MERGED_DAYS}")
 
     def _parts(self, name: str) -> list["Tables"]:
         added = self.additions and Tables(self.spark, self.additions)
@@ -180,7 +180,7 @@ def on_days(rows: DataFrame, start: datetime | None, end: datetime | None) -> Da
 
 def _batches_sql(table: DayTable, layout: Layout) -> dict[str, str]:
     # SQL refuses a pattern that matches nothing, so the store's empty first file is listed too.
-    batches = table.pattern([f"batch=0/{BLANK_DAY}", *layout.later_batches])
+    batches = table.pattern([BLANK_DAY, *layout.later_batches()])
     return {parquet_sql(batches, table.path): f"batch > {layout.through}"}
 
 

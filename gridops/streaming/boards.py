@@ -16,16 +16,15 @@ from gridops.plans.weather.zones import zones_of_latest
 from gridops.session import checkpoint
 from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
-from gridops.streaming.digests import FRAMES, POWER, TRUCKS, Digests
+from gridops.streaming.digests import FRAMES, POWER, TRUCKS, LiveDigests
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.readings import LatestReadings
 from gridops.streaming.store import TelemetryStore
 from gridops.timeframe import DEFAULT_LIVE_NOW, SECOND, as_utc, ticks, up_to
 
 
-def _board_sources(job: StreamJob, lasting: bool) -> tuple[TelemetryStore, Digests]:
-    store = TelemetryStore(job)
-    return store, Digests(store.tables, job.path("digests") if lasting else None)
+def _board_sources(job: StreamJob, lasting: bool) -> LiveDigests:
+    return LiveDigests(job, TelemetryStore(job), (POWER, TRUCKS, FRAMES), lasting)
 
 
 def _outage_board(tables: Tables, power: DataFrame, trucks: DataFrame, frames: DataFrame, now: datetime) -> DataFrame:
@@ -65,11 +64,10 @@ def live_outage_board(
     tables, as of one `now`. With `repeat_for` it goes on for that long while `now` moves with the clock.
     """
     job = StreamJob(spark, data_dir, "outage-board", StreamOptions(output_dir))
-    store, digests = _board_sources(job, lasting=bool(output_dir or repeat_for))
+    digests = _board_sources(job, lasting=bool(output_dir or repeat_for))
     board = ReplacedTable(spark, job.path("outage_board"))
     for elapsed in ticks(refresh_interval, repeat_for):
-        store.take_in_messages()
-        board.replace(_outage_board(store.tables, *digests.as_of(now + elapsed, POWER, TRUCKS, FRAMES), now + elapsed))
+        board.replace(_outage_board(job.tables, *digests.refresh(now + elapsed), now + elapsed))
     return board.read()
 
 
@@ -87,10 +85,8 @@ def live_closest_truck(
     be that of an outage board, but not of one that is running.
     """
     job = StreamJob(spark, data_dir, "outage-board", StreamOptions(output_dir))
-    store, digests = _board_sources(job, lasting=bool(output_dir))
-    store.take_in_messages()
-    (trucks,) = digests.as_of(now, TRUCKS)
-    named = store.tables["transformers"].where(is_selected("transformer_id", transformers))
+    _, trucks, _ = _board_sources(job, lasting=bool(output_dir)).refresh(now)
+    named = job.tables["transformers"].where(is_selected("transformer_id", transformers))
     return with_closest_truck(named, trucks.where(up_to(now))).select("transformer_id", "vehicle_id", "distance_m")
 
 

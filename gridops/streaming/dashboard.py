@@ -14,7 +14,7 @@ from gridops.plans.meters.dashboard import (
 from gridops.session import cached, concurrently
 from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import Tables
-from gridops.streaming.digests import HEARD, Digests
+from gridops.streaming.digests import HEARD, LiveDigests
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.store import TelemetryStore
 from gridops.timeframe import DEFAULT_LIVE_NOW, HOUR, SECOND, ticks
@@ -59,10 +59,9 @@ def meter_dashboard_refresh(
     """
     job = StreamJob(spark, data_dir, "meter-dashboard", StreamOptions(output_dir))
     store, tiles = TelemetryStore(job, ["meter_readings"]), ReplacedTable(spark, job.path("tiles"))
-    digests = Digests(store.tables, job.path("digests") if output_dir or repeat_for else None)
+    digests = LiveDigests(job, store, [HEARD], lasting=bool(output_dir or repeat_for))
     for elapsed in ticks(refresh_interval, repeat_for):
-        store.take_in_messages()
-        (heard,) = digests.as_of(now + elapsed, HEARD)
+        (heard,) = digests.refresh(now + elapsed)
         recent = store.tables.recent("meter_readings", span, now + elapsed)
         _replace_tiles(tiles, recent, heard, job.tables, now + elapsed)
     return read_tile(spark, job.folder, "class_feeder")

@@ -1,54 +1,98 @@
-"""The event tables as the map's SQL sees them: a digest of the history, and then the files that have come since.
+"""Event tables as named queries see them: a digest of the history, and then the files that have come since.
 
-Each digest keeps the latest of something, so a row that is both in the digest and among the new files changes no
-answer. That is why a table's files can first be noted, and its digest be made afterwards.
+Each digest keeps the latest or greatest of something, so a row that is both in the digest and among the new files
+changes no answer. That is why a table's files can first be noted, and its digest be made afterwards.
 """
 
 import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridops.operators.ordering import latest_per_key
+from gridops.plans.live_queries import TableSql
 from gridops.session import checkpoint, concurrently
+from gridops.sources.schemas import METER_READINGS, METRICS
 from gridops.sources.tables import EVENT_TIMES, Tables
-from gridops.streaming.digests import FRAMES, HEARD, TRUCK_COLUMNS, TRUCKS
+from gridops.streaming.digests import FRAMES, HEARD, TRUCK_COLUMNS, TRUCKS, ahead_of
 from gridops.timeframe import as_utc
 
 
+@dataclass(frozen=True)
+class TableDigest:
+    """Some `columns` of a `table`, and how to `reduce` them to the rows that matter from some time on."""
+
+    table: str
+    columns: Sequence[str]
+    reduce: Callable[[DataFrame, datetime], DataFrame]
+
+
 def _latest_frames(frames: DataFrame, now: datetime) -> DataFrame:
     return FRAMES.reduce(frames.withColumn("frame_time", F.expr(EVENT_TIMES["weather_frames"])), now).drop("frame_time")
 
 
-# The columns that the map needs of each table, and how they are reduced.
-_DIGESTS = {
-    "meter_readings": (("meter_id", "event_time", "power_outage"), HEARD.reduce),
-    "meter_alerts": (("meter_id", "event_time", "message_type"), HEARD.reduce),
-    "vehicle_telemetry": (TRUCK_COLUMNS, TRUCKS.reduce),
-    "weather_frames": (("frame_id", "props", "features"), _latest_frames),
+def _latest_readings(readings: DataFrame, now: datetime) -> DataFrame:
+    keyed = readings.select("*", ahead_of(now))
+    return latest_per_key(keyed, ["meter_id", "ahead"], ["event_time", "reading_id"]).drop("ahead")
+
+
+def _greatest_values(readings: DataFrame, now: datetime) -> DataFrame:
+    return readings.groupBy("meter_id").agg(*(F.max(name).alias(name) for name in METRICS))
+
+
+MAP_DIGESTS = {
+    digest.table: digest
+    for digest in (
+        TableDigest("meter_readings", ("meter_id", "event_time", "power_outage"), HEARD.reduce),
+        TableDigest("meter_alerts", ("meter_id", "event_time", "message_type"), HEARD.reduce),
+        TableDigest("vehicle_telemetry", TRUCK_COLUMNS, TRUCKS.reduce),
+        TableDigest("weather_frames", ("frame_id", "props", "features"), _latest_frames),
+    )
+}
+REPORT_DIGESTS = {
+    "latest_readings": TableDigest("meter_readings", METER_READINGS.names, _latest_readings),
+    "known_metrics": TableDigest("meter_readings", ("meter_id", *METRICS), _greatest_values),
 }
 
 
 class DigestViews:
-    """Temporary views that answer for the state at `now` and after as `tables` would, from far fewer rows."""
+    """Temporary views of the named `digests`, which answer for `now` and after as all of `tables` would.
+
+    `define` makes the SQL functions on top, from `sql` and that time.
+    """
 
-    def __init__(self, tables: Tables, now: datetime) -> None:
-        self._tables, self._now, self._prefix = tables, as_utc(now), f"digest_{uuid.uuid4().hex}"
-        self._sources = {name: tables.sql(name) for name in _DIGESTS}
+    def __init__(
+        self,
+        tables: Tables,
+        digests: Mapping[str, TableDigest],
+        define: Callable[[TableSql, datetime], None],
+        now: datetime,
+    ) -> None:
+        self._tables, self._digests, self._define, self._now = tables, digests, define, as_utc(now)
+        self._prefix = f"digest_{uuid.uuid4().hex}"
+        self._sources = {name: tables.sql(digest.table) for name, digest in digests.items()}
         self.catch_up()
 
-    def sql(self, name: str, between: tuple[str, str] | None = None) -> str:
-        """As `Tables.sql`. A range of time, or a table of assets, is read as it is."""
-        return self._tables.sql(name, between) if between or name not in _DIGESTS else f"{self._prefix}_{name}"
+    def sql(self, name: str, between: tuple[str, str | None] | None = None) -> str:
+        """The view of the digest `name`. Anything else, and any range of time, is as `Tables.sql` gives it."""
+        return self._tables.sql(name, between) if between or name not in self._digests else self._sources[name]
 
-    def catch_up(self) -> None:
-        """Take the new files into the digests, at the cost of reading those. No answer changes."""
-        concurrently(self._tables.spark, self._catch_up, _DIGESTS)
+    def catch_up(self, now: datetime | None = None) -> None:
+        """Take the new files into the digests, at the cost of reading those, and move the functions on to `now`."""
+        if now and as_utc(now) < self._now:
+            raise ValueError("digests cannot go back in time; register the queries anew")
+        self._now = as_utc(now or self._now)
+        concurrently(self._tables.spark, self._catch_up, self._digests)
+        self._define(self.sql, self._now)
 
     def _catch_up(self, name: str) -> None:
-        spark, (columns, reduce), view = self._tables.spark, _DIGESTS[name], f"{self._prefix}_{name}"
-        later = f"SELECT {', '.join(columns)} FROM {self._tables.sql_from_now_on(name)}"
-        so_far = spark.sql(f"SELECT {', '.join(columns)} FROM {self._sources[name]}")
-        checkpoint(reduce(so_far, self._now)).createOrReplaceTempView(f"{view}_so_far")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM {view}_so_far UNION ALL {later}")
+        spark, digest, view = self._tables.spark, self._digests[name], f"{self._prefix}_{name}"
+        select = f"SELECT {', '.join(digest.columns)} FROM"
+        later = f"{select} {self._tables.sql_from_now_on(digest.table)}"
+        so_far = checkpoint(digest.reduce(spark.sql(f"{select} {self._sources[name]}"), self._now))
+        so_far.createOrReplaceTempView(f"{view}_so_far")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {select} {view}_so_far UNION ALL {later}")
         self._sources[name] = view

@@ -5,11 +5,12 @@ instead brought up to date from the files that are new, so a refresh costs the s
 tables are. It keeps the rows that lie ahead of now as they are, until their time has come.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.operators.ordering import latest_per_key
@@ -20,30 +21,37 @@ from gridops.session import concurrently
 from gridops.sources.sinks import FoldedTable
 from gridops.sources.tables import Tables
 from gridops.streaming.job import StreamJob, StreamOptions
+from gridops.streaming.store import TelemetryStore
 from gridops.timeframe import as_utc
 
 
 @dataclass(frozen=True)
 class Digest:
-    """The `rows` to take from tables or streams, opened by name, and how to `reduce` them as of some time."""
+    """What to `select` from some `tables`, and how to `reduce` that as of some time."""
 
     name: str
-    rows: Callable[[Callable[[str], DataFrame]], DataFrame]
+    tables: tuple[str, ...]
+    select: Callable[..., DataFrame]
     reduce: Callable[[DataFrame, datetime], DataFrame]
 
+    def rows(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        """The selection from tables, batches or streams that are opened by name."""
+        return self.select(*map(read, self.tables))
 
-def _ahead_of(now: datetime) -> Column:
+
+def ahead_of(now: datetime) -> Column:
+    """A key that is the same for all rows up to `now`, and keeps later times apart."""
     return F.when(F.col("event_time") > now, F.col("event_time")).alias("ahead")
 
 
 def _latest_times(rows: DataFrame, now: datetime) -> DataFrame:
     keys = rows.drop("event_time").columns
-    return rows.groupBy(*keys, _ahead_of(now)).agg(F.max("event_time").alias("event_time")).select(rows.columns)
+    return rows.groupBy(*keys, ahead_of(now)).agg(F.max("event_time").alias("event_time")).select(rows.columns)
 
 
 def _latest_truck_events(events: DataFrame, now: datetime) -> DataFrame:
     """Each truck's latest event with a position, and its latest without one."""
-    keyed = events.select("*", has_position().alias("placed"), _ahead_of(now))
+    keyed = events.select("*", has_position().alias("placed"), ahead_of(now))
     return latest_per_key(keyed, ["vehicle_id", "placed", "ahead"], EVENT_ORDER).select(events.columns)
 
 
@@ -54,34 +62,76 @@ def _latest_frames(frames: DataFrame, now: datetime) -> DataFrame:
 
 TRUCK_COLUMNS = ("vehicle_id", *EVENT_ORDER, "lat", "lon", "driver_id", "vehicle_speed", "fuel_level")
 
-HEARD = Digest("heard", lambda read: read("meter_readings").select("meter_id", "event_time"), _latest_times)
-POWER = Digest("power", lambda read: power_statements(read("meter_readings"), read("meter_alerts")), _latest_times)
-TRUCKS = Digest("trucks", lambda read: read("vehicle_telemetry").select(*TRUCK_COLUMNS), _latest_truck_events)
-FRAMES = Digest("frames", lambda read: timed_frames(read("weather_frames")), _latest_frames)
+HEARD = Digest("heard", ("meter_readings",), lambda readings: readings.select("meter_id", "event_time"), _latest_times)
+POWER = Digest("power", ("meter_readings", "meter_alerts"), power_statements, _latest_times)
+TRUCKS = Digest("trucks", ("vehicle_telemetry",), lambda events: events.select(*TRUCK_COLUMNS), _latest_truck_events)
+FRAMES = Digest("frames", ("weather_frames",), timed_frames, _latest_frames)
+
+
+class _KeptDigests:
+    """Digests that are merged batch by batch into tables of `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._table = cache(lambda digest: FoldedTable(spark, f"{folder}/{digest.name}"))
+
+    def merge(self, digest: Digest, now: datetime, batch: DataFrame, batch_id: int) -> None:
+        table = self._table(digest)
+        table.schema, now = batch.schema, max(now, self._time(digest) or now)
+        table.merge(batch_id, batch, lambda rows: digest.reduce(rows, now), {"now": now.isoformat()})
+
+    def as_of(self, digest: Digest, now: datetime, tables: Tables) -> DataFrame:
+        """The digest; or all rows of `tables` if there is none, or it has let go of some that so early a time needs."""
+        time = self._time(digest)
+        return self._table(digest).parts() if time and time <= now else digest.rows(tables.__getitem__)
+
+    def _time(self, digest: Digest) -> datetime | None:
+        note = self._table(digest).note()
+        return note and datetime.fromisoformat(note["now"])
 
 
 class Digests:
-    """Keeps digests of `tables` in `folder`. A single refresh has no use for that, and gives no folder."""
+    """Keeps digests of `tables` in `folder`, from their new files. Tables that have not grown are not looked at."""
 
-    def __init__(self, tables: Tables, folder: str | None) -> None:
-        self._tables, self._folder, self._kept = tables, folder, {}
+    def __init__(self, tables: Tables, folder: str) -> None:
+        self._tables, self._folder, self._kept, self._sizes = tables, folder, _KeptDigests(tables.spark, folder), {}
 
     def as_of(self, now: datetime, *digests: Digest) -> list[DataFrame]:
         """For each digest, rows that give the same answers about `now` as the whole history."""
         return concurrently(self._tables.spark, lambda digest: self._caught_up(digest, as_utc(now)), digests)
 
     def _caught_up(self, digest: Digest, now: datetime) -> DataFrame:
-        spark, history = self._tables.spark, digest.rows(self._tables.__getitem__)
-        if self._folder is None:
-            return history
-        kept = self._kept.setdefault(digest.name, FoldedTable(spark, f"{self._folder}/{digest.name}", history.schema))
-        if (note := kept.note()) and datetime.fromisoformat(note["now"]) > now:
-            # The digest has let go of rows that an earlier time needs.
-            return history
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            kept.merge(batch_id, batch, lambda rows: digest.reduce(rows, now), {"now": now.isoformat()})
-
-        job = StreamJob(spark, self._tables.data_dir, digest.name, StreamOptions(self._folder))
-        job.each_batch(digest.rows(lambda table: job.follow(self._tables, table)), merge)
-        return kept.parts()
+        if (sizes := list(map(self._tables.size, digest.tables))) != self._sizes.get(digest):
+            job = StreamJob(self._tables.spark, self._tables.data_dir, digest.name, StreamOptions(self._folder))
+            job.each_batch(digest.rows(job.source), partial(self._kept.merge, digest, now))
+            self._sizes[digest] = sizes
+        return self._kept.as_of(digest, now, self._tables)
+
+
+class LiveDigests:
+    """The `digests` of a job's data folder together with the messages that its `store` takes in.
+
+    The messages go into their digests in the very batch that parses them, so the store is neither listed nor read
+    again. Unless the job is `lasting`, it refreshes just once and has no use for digests.
+    """
+
+    def __init__(self, job: StreamJob, store: TelemetryStore, digests: Sequence[Digest], lasting: bool) -> None:
+        self._store, self._digests, self._lasting = store, digests, lasting
+        self._messages = Tables(job.spark, job.folder)
+        self._of_history = Digests(job.tables, job.path("digests/stored"))
+        self._of_messages = _KeptDigests(job.spark, job.path("digests/messages"))
+
+    def refresh(self, now: datetime) -> list[DataFrame]:
+        """Take in the bus. Returns, for each digest, rows that give the same answers about `now` as all there are."""
+        if not self._lasting:
+            self._store.take_in_messages()
+            return [digest.rows(self._store.tables.__getitem__) for digest in self._digests]
+
+        def merge_all(appended: Callable[[str], DataFrame], batch_id: int) -> None:
+            def merge(digest: Digest) -> None:
+                self._of_messages.merge(digest, as_utc(now), digest.rows(appended), batch_id)
+
+            concurrently(self._messages.spark, merge, self._digests)
+
+        self._store.take_in_messages(then=merge_all)
+        live = (self._of_messages.as_of(digest, as_utc(now), self._messages) for digest in self._digests)
+        return list(map(DataFrame.union, self._of_history.as_of(now, *self._digests), live))

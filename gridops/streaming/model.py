@@ -27,7 +27,8 @@ def meter_model_refresh(
     """
     job = StreamJob(spark, data_dir, "meter-model", stream)
     model, own = MeterModel(spark, job.folder), Tables(spark, job.folder)
-    by_meters = math.ceil(job.tables.size("meters") / METER_BYTES_PER_BUCKET)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    by_meters = min(math.ceil(job.tables.size("meters") / METER_BYTES_PER_BUCKET), most)
     model.create(buckets or max(spark.sparkContext.defaultParallelism, by_meters))
     concurrently(spark, lambda name: ReplacedTable(spark, own.path(name)).replace(job.tables[name]), ASSET_TABLES)
     model.refresh_context()

@@ -4,7 +4,6 @@ import itertools
 import logging
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +93,8 @@ def _send_by_id(envelopes: DataFrame, transport: Transport) -> DataFrame:
     """Gather the batches in one shuffle, in which copies vanish on the way, and send them."""
 
     def send(ids: pa.Array, batches: pa.Array) -> pa.Array:
-        return pa.array([_delivers(transport, name.as_py(), batch.values) for name, batch in zip(ids, batches)], pa.bool_())
+        outcomes = [_delivers(transport, name.as_py(), batch.values) for name, batch in zip(ids, batches)]
+        return pa.array(outcomes, pa.bool_())
 
     batches = envelopes.groupBy("batch_id").agg(F.sort_array(F.collect_set("value")).alias("values"))
     delivered = F.arrow_udf(send, "boolean").asNondeterministic()("batch_id", "values")
@@ -108,9 +108,10 @@ def _send_in_place(envelopes: DataFrame, transport: Transport, batch_size: int,
         names = (f"{prefix}-{TaskContext.get().partitionId()}-{number}" for number in itertools.count())
         batches = (part.slice(start, batch_size) for part in rows for start in range(0, len(part), batch_size))
         for name, batch in zip(names, batches):
-            yield batch.append_column("delivered", pa.array(np.full(len(batch), _delivers(transport, name, batch["value"]))))
+            yield batch.append_column("delivered", pa.repeat(_delivers(transport, name, batch["value"]), len(batch)))
 
-    return envelopes.select("value", "message_type").mapInArrow(send, "value string, message_type string, delivered boolean")
+    rows = envelopes.select("value", "message_type")
+    return rows.mapInArrow(send, "value string, message_type string, delivered boolean")
 
 
 def _write_outbox(sent: DataFrame, folder: str) -> None:
@@ -119,7 +120,8 @@ def _write_outbox(sent: DataFrame, folder: str) -> None:
 
 def _with_rate(totals: DataFrame) -> DataFrame:
     """Add what follows from `total` and `successful`. The rate is 1.0 without messages."""
-    return totals.selectExpr("*", "total - successful AS failed", "coalesce(try_divide(successful, total), 1) AS success_rate")
+    rate = "coalesce(try_divide(successful, total), 1) AS success_rate"
+    return totals.selectExpr("*", "total - successful AS failed", rate)
 
 
 def meter_message_publish(
@@ -149,7 +151,7 @@ def meter_message_publish(
         counts.update(write_counted(sent, lambda rows: _write_outbox(rows, to), counted))
 
     outbox.replace_with(write, note=counts)
-    totals = spark.range(0, 1, numPartitions=1).select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+    totals = spark.sql("SELECT bigint(:total) AS total, bigint(:successful) AS successful", counts)
     SnapshotTable(spark, f"{folder}/delivery_totals").replace(_with_rate(totals))
 
     identity = F.split("messageId", "-", 2)

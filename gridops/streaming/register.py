@@ -123,8 +123,9 @@ def apply_asset_changes(
     """Keep the asset tables, their history and the `meter_context` of a store current from `asset_changes`.
 
     The store is the stream's `output_dir`, for example that of a running `telemetry_store_ingest`. A change that is
-    announced ahead takes effect once a later one arrives after its time, or a run is given such a `now`. Returns
-    each meter's periods under one transformer, feeder and substation.
+    announced ahead takes effect once a later one arrives after its time, or a run is given such a `now`. A batch
+    with changes rewrites their tables and the context, so an interval should be minutes rather than seconds.
+    Returns each meter's periods under one transformer, feeder and substation.
     """
     job = SteppedJob(spark, data_dir, "asset-register", stream)
     register = AssetRegister(spark, job.folder, job.tables.__getitem__)

@@ -45,7 +45,8 @@ def live_report_queries(
 
     def items(stage: str, now: datetime) -> list[DataFrame]:
         def call(name: str) -> DataFrame:
-            return checkpoint(spark.sql(f"SELECT '{stage}', '{name}', {_REPORT_ITEMS[name].format(now=time_literal(now))}"))
+            listed = _REPORT_ITEMS[name].format(now=time_literal(now))
+            return checkpoint(spark.sql(f"SELECT '{stage}', '{name}', {listed}"))
 
         return concurrently(spark, call, _REPORT_ITEMS)
 

@@ -19,7 +19,7 @@ from gridops.plans.series.reports import marked_series
 from gridops.plans.series.tags import TagChoice
 from gridops.session import cached, concurrently
 from gridops.sources.bus import bus_readings
-from gridops.sources.days import DayTable
+from gridops.sources.days import BATCHES_PER_COMPACTION, DayTable
 from gridops.sources.schemas import DOUBLE, METRICS, STRING, TIMESTAMP, struct
 from gridops.sources.tables import Tables
 from gridops.streaming.job import StreamJob, StreamOptions
@@ -37,8 +37,6 @@ from gridops.timeframe import (
 )
 
 ROLLUP_TABLES = {MINUTE: "minute_rollups", HOUR: "hour_rollups", DAY: "day_rollups"}
-# An hour's worth, at a batch every ten seconds.
-BATCHES_PER_COMPACTION = 360
 
 _VALUES = struct(meter_id=STRING, event_time=TIMESTAMP, **dict.fromkeys(METRICS, DOUBLE))
 _FIGURES = {"value_count": "count", **{f"{name}_value": name for name in ("sum", "avg", "min", "max")}}
@@ -131,7 +129,7 @@ def long_range_rollups(
     end: datetime | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Bring `minute_rollups`, `hour_rollups` and `day_rollups` up to date, and bin the tags over long periods from them.
+    """Bring `minute_rollups`, `hour_rollups` and `day_rollups` up to date, and answer long periods from them.
 
     Each period resolves to a range and a step as in the series reports; `start` and `end` replace the periods by
     a custom one. Readings themselves are read only for the cut minutes at the ends, or for steps below a minute.

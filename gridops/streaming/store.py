@@ -1,6 +1,6 @@
 """The telemetry store: bus messages appended to the four event tables, where every job finds them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from functools import reduce
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, chosen
+from gridops.plans.assets.model import MeterModel
 from gridops.session import cached, concurrently
 from gridops.sources.bus import as_type, parse_meter_messages, parse_vehicle_messages, parse_weather_messages
-from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, INTERVAL_READING, READING_PAYLOAD, SCHEMAS
+from gridops.sources.days import BATCHES_PER_COMPACTION, MERGED_DAYS, DayTable
+from gridops.sources.filesystem import FileSystem
+from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, INTERVAL_READING, READING_PAYLOAD, SCHEMAS, struct
 from gridops.sources.sinks import AppendTable, ReplacedTable
 from gridops.sources.tables import EVENT_TIMES, Tables
 from gridops.streaming.job import StreamJob, StreamOptions
@@ -37,8 +40,8 @@ class TelemetryStore:
     """Appends accepted messages to the event tables `names`, and rejected ones to `rejected_messages`.
 
     With `copy_history` its folder starts as a copy of the data folder and can take that one's place.
-    Otherwise it holds only the messages. Either way, `tables` shows the history with the messages so far.
-    A message's delivery number is above all stored ones and follows its offset.
+    Otherwise it holds only the messages, and compacts them itself. Either way, `tables` shows the history with the
+    messages so far. A message's delivery number is above all stored ones and follows its offset.
     """
 
     def __init__(self, job: StreamJob, names: Collection[str] = tuple(EVENT_TOPICS), copy_history: bool = False):
@@ -56,9 +59,20 @@ class TelemetryStore:
 
         concurrently(job.spark, create, SCHEMAS if copy_history else names)
 
-    def take_in_messages(self) -> None:
-        """Drain the bus or, if the job has an interval, follow it until stopped."""
-        self._job.each_batch(self._job.bus(), self._append)
+    def take_in_messages(self, then: Callable[[Callable[[str], DataFrame], int], None] | None = None) -> None:
+        """Drain the bus or, if the job has an interval, follow it until stopped.
+
+        After each batch, `then` gets its id and a function that reads what it appended to a table.
+        """
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self._append(batch, batch_id)
+            if then:
+                then(lambda name: self._sinks[name].read_batches(batch_id + 1), batch_id)
+            if self.tables.additions and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                concurrently(self._job.spark, DayTable.compact, self._sinks.values())
+
+        self._job.each_batch(self._job.bus(), take_in)
 
     def _create(self, name: str, copy_history: bool) -> None:
         sink, history = self._sinks[name], self._job.tables[name]
@@ -85,9 +99,8 @@ class TelemetryStore:
 
             def write(name: str) -> None:
                 if name in self._names:
-                    sink = self._sinks[name]
-                    rows = _as_stored(parsed[EVENT_TOPICS[name]], name, sink.note(0)["shift"])
-                    sink.append_with(batch_id + 1, lambda folder: sink.write(rows, folder, rebalance=True))
+                    rows = _as_stored(parsed[EVENT_TOPICS[name]], name, self._sinks[name].note(0)["shift"])
+                    self._sinks[name].append(batch_id + 1, rows, rebalance=True)
                     return
                 by_topic = (messages.select(*BUS_MESSAGES.names, "reject_reason") for messages in parsed.values())
                 rejected = reduce(DataFrame.union, by_topic).where(F.isnotnull("reject_reason"))
@@ -113,8 +126,9 @@ def _as_stored(messages: DataFrame, name: str, shift: int) -> DataFrame:
 def telemetry_store_ingest(spark: SparkSession, data_dir: str, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Keep a store of all stored events and all bus messages, whose folder any other job can take as its data folder.
 
-    The history and the asset tables are copied once, when the store is made. Returns the rows, deliveries,
-    times and a checksum of each meter, truck and radar site, as read back from the store.
+    The history and the asset tables are copied once, when the store is made. Beside this job, `apply_asset_changes`
+    keeps the assets current and `compact_store` the files few. Returns the rows, deliveries, times and a checksum
+    of each meter, truck and radar site, as read back from the store.
     """
     store = TelemetryStore(StreamJob(spark, data_dir, "telemetry-store", stream), copy_history=True)
     store.take_in_messages()
@@ -145,6 +159,8 @@ def compact_store(
     included, are rewritten, and only in tables with `min_batches` new batches. No row changes. Returns the
     files, rows and bytes of those days before and after; `superseded_folders` lists what may then expire.
     """
+    if MeterModel(spark, data_dir).exists():
+        raise ValueError(f"{data_dir} is a meter model, whose files must stay in their buckets")
 
     def compact(name: str) -> DataFrame:
         report = Tables(spark, data_dir).day_table(name).compact(min_batches=min_batches)
@@ -154,10 +170,11 @@ def compact_store(
 
 
 def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of a store whose rows a compaction has copied. This library never deletes them.
+    """List the folders of a store, or of rollups, whose rows a compaction has copied. This library never deletes them.
 
     They may go once every stream on the store has caught up, and every session has registered its SQL anew.
     """
-    store = Tables(spark, data_dir)
-    folders = [(name, folder) for name in EVENT_TOPICS for folder in store.day_table(name).superseded()]
+    compacted = (days.rpartition("/")[0] for days in FileSystem(spark, data_dir).glob(f"{data_dir}/*/{MERGED_DAYS}"))
+    tables = {path.rpartition("/")[2].removesuffix(".parquet"): DayTable(spark, path, struct()) for path in compacted}
+    folders = [(name, folder) for name, table in tables.items() for folder in table.superseded()]
     return spark.createDataFrame(folders, "table_name string, folder string")

@@ -67,7 +67,7 @@ def plain_credits(changes, readings, meter_ids):
 
 
 def test_credits_equal_a_plain_replay_whatever_the_order_of_arrival(spark, grid, output_dir, monkeypatch):
-    monkeypatch.setattr(credits, "STEPS_PER_COMPACTION", 2)
+    monkeypatch.setattr(credits, "BATCHES_PER_COMPACTION", 2)
     rng, meter_ids = random.Random(5), [f"M{number}" for number in range(6)]
 
     def any_change():

@@ -90,8 +90,19 @@ def test_two_hundred_batches_become_a_file_a_day_and_late_rows_rewrite_only_thei
     assert len(store.tables.since("meter_readings", at(-30)).inputFiles()) == 1
 
 
+def test_a_day_that_came_whole_is_not_copied_until_it_gets_more_rows(store):
+    store.append(at(-100), at(), at(1))
+    store.compact()
+    store.expire()
+    assert sorted("batch=1/" in path for path in store.files()) == [False, True]
+    store.append(at(-101))
+    assert store.stored_ids() == store.streamed_ids("consumer") == store.ids
+    assert tuples_of(store.spark.sql(f"SELECT reading_id FROM {store.tables.sql('meter_readings')}")) == store.ids
+    assert store.compact() == [(YESTERDAY, 2, 2, 1, 2)] and store.stored_ids() == store.ids
+
+
 def test_streams_get_every_row_once_whenever_they_start_stop_or_crash(store):
-    store.append(at(-100), at())
+    store.append(at(-100), at(), at())
     assert store.streamed_ids("early") == store.ids
     store.compact()
     store.append(at(-101))

@@ -33,7 +33,8 @@ def test_first_alert_file_may_come_long_after_the_readings(spark, data, output_d
     joined = [("M", at(-47), at(-43), 3, 1)]
     alerts = [alert("M", at(-45)), alert("other", at(-20), "battery_warning")]
     assert episodes_after(spark, data, options, meter_alerts=alerts) == (joined, joined)
-    assert tuples_of(read_frontiers(spark, output_dir, "outage_episodes"))[0] == ("meter_alerts", at(-20), 1200, at(-30))
+    slowest, _ = tuples_of(read_frontiers(spark, output_dir, "outage_episodes"))
+    assert slowest == ("meter_alerts", at(-20), 1200, at(-30))
 
 
 def test_idle_source_holds_results_back_only_for_so_long(spark, data, output_dir):
@@ -61,11 +62,12 @@ def test_dedup_takes_a_backlog_in_bounded_steps_in_order_of_arrival(spark, data,
     for minute in (3, 1, 2):
         ids = ("everywhere", f"only {minute}", f"only {minute}")
         data.add(bus_messages=[bus_message("meter", f'{{"messageId": "{name}"}}', at(minute)) for name in ids])
+    data.add(bus_messages=[bus_message("meter", "{}", at()) for _ in range(3)])
     firsts = jobs.message_dedup_stream(spark, str(data), stream=StreamOptions(output_dir, files_per_batch=1))
     assert_same_rows(firsts, data.specified("message_dedup_stream"))
     assert tuples_of(spark.read.parquet(f"{output_dir}/first_deliveries"), "batch", "message_id") == [
-        (0, "everywhere"),
-        (0, "only 1"),
-        (1, "only 2"),
-        (2, "only 3"),
+        (1, "everywhere"),
+        (1, "only 1"),
+        (2, "only 2"),
+        (3, "only 3"),
     ]

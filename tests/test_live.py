@@ -120,11 +120,11 @@ def test_map_queries_read_only_the_files_since_they_last_caught_up(spark, grid,
         return tuples_of(session.sql("FROM outage_cells()"), "cell_id")
 
     jobs.telemetry_store_ingest(spark, str(grid), stream=StreamOptions(output_dir))
-    views = register_map_queries(session, output_dir, now=at(10))
+    views = register_map_queries(session, output_dir, now=at(4))
     assert spoil_files_and_get_outages(store) == [("7:50:0",)]
     grid.add(bus_messages=[from_meter("M0", at(5), "outage_last_gasp")])
     jobs.telemetry_store_ingest(spark, str(grid), stream=StreamOptions(output_dir))
-    views.catch_up()
+    views.catch_up(at(10))
     assert spoil_files_and_get_outages(store) == [("7:0:0",), ("7:50:0",)]
 
     register_map_queries(session, str(grid))
@@ -180,6 +180,15 @@ def test_digest_never_reads_a_file_twice(spark, data, output_dir):
     assert tuples_of(*digests.as_of(at(1), HEARD)) == [("M", at(-7)), ("M", at(30)), ("N", at(1))]
 
 
+def test_outage_board_reads_no_message_twice(spark, grid, output_dir):
+    jobs.live_outage_board(spark, str(grid), output_dir=output_dir)
+    for file in Path(output_dir).glob("*.parquet/batch=1/**/*.parquet"):
+        file.write_bytes(b"spoilt")
+    grid.add(bus_messages=[from_meter("M0", at(6), "outage_last_gasp")])
+    board = jobs.live_outage_board(spark, str(grid), output_dir=output_dir)
+    assert tuples_of(board, "transformer_id", "last_signal", "rain_rate") == [("T0", at(6), None), ("T1", at(2), 9.0)]
+
+
 def test_feeder_balance_compares_rated_feeders_with_their_substation(spark, data):
     ratings, loads = {"A": 100, "B": 300, "C": 0}, {"A": 50.0, "B": 30.0, "C": 7.0}
     data.add(

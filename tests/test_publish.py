@@ -89,7 +89,8 @@ def test_relay_counts_what_it_wrote_once_across_a_replay_and_reports_each_batch(
         ("other", 10, 10, 0, 1.0),
         ("outage_last_gasp", 1, 0, 1, 0.0),
     ]
-    assert tuples_of(spark.read.text(f"{output_dir}/outbox").groupBy("delivered").count()) == [("false", 1), ("true", 19)]
+    written = spark.read.text(f"{output_dir}/outbox").groupBy("delivered").count()
+    assert tuples_of(written) == [("false", 1), ("true", 19)]
     assert [(r.batch_id, r.newest_arrival, r.counts["all"], r.totals["all"]) for r in reports] == [
         (0, at(8), 10, 10),
         (0, None, 10, 10),

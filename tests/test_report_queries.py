@@ -10,6 +10,7 @@ from gridops.timeframe import CUSTOM_PERIOD, HOUR, MINUTE, SECOND, SeriesWindow
 from tests.support import assert_same_rows, at, from_meter, reading, rows_of, run_together, selected_cases, tuples_of
 
 EARLIER = time_literal(at(-9, 30))
+AS_LAST_HEARD = "|> SELECT meter_id, event_time last_seen, minutes_since_last, cell_id, cell_longitude, cell_latitude"
 # Each call, and the job and options that must give the same.
 CALLS = {
     "meter_context()": ("meter_context_refresh", {}),
@@ -31,16 +32,14 @@ CALLS = {
         },
     ),
     "exploration_report()": ("exploration_report_refresh", {}),
-    "exploration_report(cities => array('nowhere'))": ("exploration_report_refresh", {"meters": MeterChoice("nowhere")}),
+    "exploration_report(cities => array('Oz'))": ("exploration_report_refresh", {"meters": MeterChoice("Oz")}),
     f"exploration_report({EARLIER}, '1hr', array('Ås'), service_classes => NULL, hidden_feeder_names => NULL)": (
         "exploration_report_refresh",
         {"now": at(-9, 30), "look_back": HOUR, "meters": MeterChoice("Ås")},
     ),
-    """meter_status(level => 6)
-       |> SELECT meter_id, event_time AS last_seen, minutes_since_last, cell_id, cell_longitude, cell_latitude""": (
-        "meter_last_heard",
-        {"level": 6},
-    ),
+    f"meter_status(level => 6) {AS_LAST_HEARD}": ("meter_last_heard", {"level": 6}),
+    f"meter_status({EARLIER}) {AS_LAST_HEARD}": ("meter_last_heard", {"now": at(-9, 30)}),
+    f"meter_status({time_literal(at(3))}) {AS_LAST_HEARD}": ("meter_last_heard", {"now": at(3)}),
 }
 
 
@@ -57,7 +56,8 @@ def outcomes(spark, session, request, awkward_data):
         name, options = CALLS[call]
         return rows_of(session.sql(f"FROM {call}")), rows_of(getattr(jobs, name)(own, str(awkward_data), **options))
 
-    return run_together(spark, run, [case["call"] for case in selected_cases(request, test_call_gives_what_its_job_gives)])
+    cases = selected_cases(request, test_call_gives_what_its_job_gives)
+    return run_together(spark, run, [case["call"] for case in cases])
 
 
 @pytest.mark.parametrize("call", CALLS, ids=[name for name, _ in CALLS.values()])
@@ -93,7 +93,8 @@ def test_calls_show_new_readings_and_a_replaced_context(spark, data, output_dir)
     register_report_queries(session, str(data), output_dir)
 
     def card():
-        return tuples_of(session.sql("FROM exploration_report()").where("visual = 'card'"), "meter_count", "energy_net_kwh")
+        visuals = session.sql("FROM exploration_report()")
+        return tuples_of(visuals.where("visual = 'card'"), "meter_count", "energy_net_kwh")
 
     assert card() == [(0, None)]
     data.add(meters=[{"meter_id": "M", "service_class": "Commercial"}])

@@ -89,7 +89,8 @@ def test_late_reading_corrects_its_minute_hour_and_day_and_compaction_merges_the
     def bins_after(**tables):
         kept = Rollups.kept_current(spark, str(data.add(**tables)), StreamOptions(output_dir))
         whole_day = {"start": long_ago, "end": long_ago + DAY - MICROSECOND}
-        answers = [kept.tag_bins(POWER, SeriesWindow(CUSTOM_PERIOD, s, 1500, **whole_day)) for s in ("1min", "1hour", "1day")]
+        windows = (SeriesWindow(CUSTOM_PERIOD, step, 1500, **whole_day) for step in ("1min", "1hour", "1day"))
+        answers = [kept.tag_bins(POWER, window) for window in windows]
         assert not any("meter_readings" in path for answer in answers for path in answer.inputFiles())
         return {(len(answer.inputFiles()), *tuples_of(answer.drop("tag", "step_seconds"))) for answer in answers}
 

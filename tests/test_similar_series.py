@@ -5,16 +5,16 @@ import pyarrow as pa
 import pytest
 
 from gridops import jobs
+from gridops.functions.spectra import candidates
 from gridops.operators import correlation, similar_series
 from gridops.operators.similar_series import correlated_pairs
 from tests.support import assert_same_rows
 
 
 def series_of(spark, matrix):
-    width = matrix.shape[1]
-    points = [{"bins": range(width), "values": row, "first_bin": 0, "last_bin": width - 1} for row in matrix]
-    table = pa.table({"name": [f"{n:04}" for n in range(len(matrix))], "points": [p | {"bins": [*p["bins"]]} for p in points]})
-    return spark.createDataFrame(table)
+    axis = {"bins": np.arange(matrix.shape[1]), "first_bin": 0, "last_bin": matrix.shape[1] - 1}
+    rows = [{"name": f"{number:04}", "points": axis | {"values": values}} for number, values in enumerate(matrix)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def all_pairs(matrix, threshold):
@@ -37,7 +37,8 @@ def families(rng, count, width):
 )
 def test_pairs_equal_brute_force(spark, width, threshold, block_size):
     matrix = families(np.random.default_rng(width), 350, width)
-    assert_same_rows(correlated_pairs(series_of(spark, matrix), "name", threshold, block_size), all_pairs(matrix, threshold))
+    found = correlated_pairs(series_of(spark, matrix), "name", threshold, block_size)
+    assert_same_rows(found, all_pairs(matrix, threshold))
 
 
 def test_most_blocks_of_smooth_series_never_meet(spark, monkeypatch):
@@ -57,7 +58,7 @@ def test_most_blocks_of_smooth_series_never_meet(spark, monkeypatch):
 def test_the_bound_spares_nearly_all_pairs_of_noise_their_correlation():
     noise = np.random.default_rng(2).normal(size=(1000, 119))
     noise /= np.linalg.norm(noise, axis=1, keepdims=True)
-    assert sum(len(i) for i, _ in similar_series._candidates(noise, noise, 0.95, within_block=True)) < 500
+    assert sum(len(i) for i, _ in candidates(noise, noise, 0.95, within_block=True)) < 500
 
 
 def test_named_tags_are_correlated_in_tiles_as_a_meter_s_own_are(spark, awkward_data, monkeypatch):

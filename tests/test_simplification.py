@@ -41,7 +41,8 @@ def simplified(spark, lines):
         for name, line in lines.items()
         for place, point in enumerate(line)
     ]
-    result = rows_of(simplify_lines(spark.createDataFrame(pa.Table.from_pylist(rows[::-1] * 2)), ["name"], ["place"], TOLERANCE))
+    points = spark.createDataFrame(pa.Table.from_pylist(rows[::-1] * 2))
+    result = rows_of(simplify_lines(points, ["name"], ["place"], TOLERANCE))
     assert {row["name"]: row["point_count"] for row in result} == {name: len(line) for name, line in lines.items()}
     kept = {row["name"]: [point["place"] for point in row["kept"]] for row in result}
     for name, line in lines.items():
