@@ -7,6 +7,7 @@ piece's rank names its place in the plan.
 """
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -24,8 +25,6 @@ from gridops.session import checkpoint
 
 CAPACITY = 4096
 
-_SLOT_COLUMNS = ("length", "first_rank", "last_rank", "first_sequence", "first_offset", "repeats")
-
 
 class Pattern(NamedTuple):
     """So many `sequences` of `tokens` ids, each made of the same `contents`: pairs of a length and its repeats."""
@@ -40,6 +39,24 @@ class Pattern(NamedTuple):
         return Pattern(self.tokens + length * repeats, tuple(contents.items()), sequences)
 
 
+class _Slot(NamedTuple):
+    """One length of one pattern: the ranks of the pieces that fill it, and where the first of them goes."""
+
+    first_rank: int
+    last_rank: int
+    first_sequence: int
+    first_offset: int
+    repeats: int
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, *, end_id: int, pad_id: int, capacity: int = CAPACITY
+) -> DataFrame:
+    """The padded training sequences of all `docs`: `cut_into_pieces`, `with_places` and `as_sequences` in turn."""
+    pieces = cut_into_pieces(docs, tokenizer_path, end_id, max_tokens=capacity)
+    return as_sequences(with_places(pieces, capacity=capacity), pad_id, capacity=capacity)
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, *, max_tokens: int = CAPACITY) -> DataFrame:
     """Encode each whole `text`, append `end_id`, and cut the ids after every `max_tokens`.
 
@@ -85,15 +102,17 @@ def with_places(pieces: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have from 1 to {capacity} tokens")
 
-    slots = pieces.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, capacity)))
+    slots, section_sizes = _sections(_slots(shortest_pack_first(histogram, capacity)))
+    sizes = F.from_json(F.lit(str([section_sizes.get(length, 1) for length in range(capacity + 1)])), "array<long>")
     ranked = with_rank(numbered.drop("row"), "rank", ["doc_id", "start", "number"], within=["length"])
+    ranked = ranked.withColumn("section", F.call_function("div", F.col("rank"), sizes[F.col("length").cast("int")]))
     places = (
-        lookup(ranked, slots, "length", spread_by="number", how="inner")
+        lookup(*map(_keyed_by_section, (ranked, pieces.sparkSession.createDataFrame(slots))), "key", "number", "inner")
         .where("rank BETWEEN first_rank AND last_rank")
         .selectExpr(
             "number",
             "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
-            "first_offset + (rank - first_rank) % repeats * length AS offset",
+            "first_offset + (rank - first_rank) % repeats * key.length AS offset",
         )
     )
     return numbered.join(places.hint("merge"), "number").select("row.*", "sequence_id", "offset")
@@ -138,15 +157,34 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
-def _slots(patterns: list[Pattern]) -> pa.Table:
-    """For each length of each pattern, the ranks of the pieces that fill it and where the first of them goes."""
-    slots, ranks_used, first_sequence = [], {}, 0
+def _slots(patterns: list[Pattern]) -> dict[int, list[_Slot]]:
+    """The slots of each length, in order of their ranks."""
+    slots, first_sequence = defaultdict(list), 0
     for pattern in patterns:
         offset = 0
         for length, repeats in pattern.contents:
-            used = ranks_used.get(length, 0)
-            ranks_used[length] = used + repeats * pattern.sequences
-            slots.append((length, used + 1, ranks_used[length], first_sequence, offset, repeats))
+            used = slots[length][-1].last_rank if slots[length] else 0
+            slots[length].append(_Slot(used + 1, used + repeats * pattern.sequences, first_sequence, offset, repeats))
             offset += length * repeats
         first_sequence += pattern.sequences
-    return pa.table(dict(zip(_SLOT_COLUMNS, np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T)))
+    return slots
+
+
+def _sections(slots: Mapping[int, list[_Slot]]) -> tuple[pa.Table, dict[int, int]]:
+    """The slots by `length` and `section` of the ranks, and how many ranks a section of each length has.
+
+    A common length fills thousands of slots. With as many sections, a piece meets about two of them instead of all.
+    """
+    sizes = {length: -(-own[-1].last_rank // len(own)) for length, own in slots.items()}
+    rows = [
+        (length, section, *slot)
+        for length, size in sizes.items()
+        for slot in slots[length]
+        for section in range(slot.first_rank // size, slot.last_rank // size + 1)
+    ]
+    columns = ("length", "section", *_Slot._fields)
+    return pa.table(dict(zip(columns, np.array(rows, np.int64).reshape(-1, len(columns)).T))), sizes
+
+
+def _keyed_by_section(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.expr("(bigint(length) AS length, section)")).drop("length", "section")

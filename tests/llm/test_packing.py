@@ -8,7 +8,8 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridops.llm.packing import as_sequences, cut_into_pieces, shortest_pack_first, with_places
+from gridops.llm import packing
+from gridops.llm.packing import as_sequences, cut_into_pieces, pack_documents, shortest_pack_first, with_places
 from gridops.llm.queries import WORD_TOKENIZER, packed_documents
 from gridops.llm.tokenizing import tokenizer_file
 from gridops.operators import skew
@@ -55,6 +56,14 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert sum(p.tokens * p.sequences for p in patterns) > 0.99 * 4096 * sum(p.sequences for p in patterns)
 
 
+def test_pieces_of_a_hot_length_meet_few_of_its_many_slots():
+    histogram = {length: 1000 + length for length in range(2100, 4090)} | {1: 10**9}
+    slots = packing._slots(shortest_pack_first(histogram, 4096))
+    table, sizes = packing._sections(slots)
+    assert len(slots[1]) > 500
+    assert table["length"].to_pylist().count(1) * sizes[1] < 2.1 * histogram[1]
+
+
 def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, corpus):
     placed, docs = rows_of(packed_documents(spark, corpus)), read_rows(corpus)
     expected = [
@@ -86,8 +95,9 @@ def test_sequences_spell_their_documents_and_are_padded(spark):
 
 
 def test_a_text_larger_than_a_batch_is_cut_into_full_pieces_and_a_power_of_two_needs_no_padding(spark):
-    pieces = cut_into_pieces(frame(spark, numbered(["again " * (4096 * 400 + 7)])), tokenizer_file(WORD_TOKENIZER), 2)
-    sizes = as_sequences(with_places(pieces), pad_id=0).selectExpr("n_tokens", "length(ids) DIV 4")
+    docs = frame(spark, numbered(["again " * (4096 * 400 + 7)]))
+    sequences = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), end_id=2, pad_id=0)
+    sizes = sequences.selectExpr("n_tokens", "length(ids) DIV 4")
     assert tuples_of(sizes) == [(8, 8)] + [(4096, 4096)] * 400
 
 

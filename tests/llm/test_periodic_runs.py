@@ -68,7 +68,8 @@ def test_runs_and_collapsed_texts_equal_brute_force(spark, limits):
         words = words_of(row["text"])
         runs = plain_runs(words, **limits)
         assert [tuple(run.values()) for run in row["runs"]] == runs
-        assert (row["n_words"], row["collapsed"], row["dotted.name"]) == (len(words), plain_collapse(words, runs), "mine")
+        assert (row["n_words"], row["collapsed"]) == (len(words), plain_collapse(words, runs))
+        assert row["dotted.name"] == "mine"
 
 
 def test_texts_larger_than_a_shard_take_no_quadratic_time(spark):

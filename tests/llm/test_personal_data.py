@@ -57,8 +57,7 @@ def plain_bootstrap(mentions, iterations=4):
     """The kind that each (before, value, shape, after) is learned to be, or None."""
 
     def patterns_of(before, value, shape, after):
-        sides = [("before", *before.split()[-n:]) for n in (1, 2, 3)] + [("after", *after.split()[:n]) for n in (1, 2, 3)]
-        return {(shape, side) for side in sides}
+        return {side for n in (1, 2, 3) for side in ((*before.split()[-n:], (shape,)), ((shape,), *after.split()[:n]))}
 
     def least_share(hits, trials, z=1.96):
         share = hits / trials

@@ -21,7 +21,7 @@ def plain_fingerprint(text):
     return sorted(hashes)[:SIGNATURE_SIZE]
 
 
-@pytest.mark.parametrize("texts", [[], ["only one"], [*ODD_TEXTS, "same", "same", *(prose(n, 9 * n) for n in range(40))]])
+@pytest.mark.parametrize("texts", [[], ["one"], [*ODD_TEXTS, "same", "same", *(prose(n, 9 * n) for n in range(40))]])
 def test_likeness_to_the_next_document_equals_brute_force(spark, texts):
     docs = [{"doc_id": (number - 3) ** 3, "text": text} for number, text in enumerate(texts)]
     paired = with_next_text(with_clashing_columns(frame(spark, docs[::-1]), "next_text", "key"))
