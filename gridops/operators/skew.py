@@ -84,6 +84,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows` computed once, and marked for broadcasting if they are measured to fit."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

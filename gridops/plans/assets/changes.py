@@ -5,7 +5,8 @@ a JSON object of the columns that it sets; the others keep their last values. Ch
 long before or after they take effect. Of two for one moment, the later arrival and then the greater id wins.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from gridops.functions.common import once
 from gridops.functions.lenient_json import parse_object
+from gridops.operators.skew import broadcast_if_small, lookup
 from gridops.operators.validity import PERIOD, coalesced, periods_of, with_parent_periods
 from gridops.plans.assets.hierarchy import PARENTS
 from gridops.sources.schemas import BOOLEAN, LONG, SCHEMAS, STRING, TIMESTAMP, struct
@@ -78,9 +80,30 @@ def history_of(entries: DataFrame, name: str) -> DataFrame:
     return periods_of(entries, key, columns, ties=["enqueued_time", "change_id"])
 
 
-def meter_paths(history: Callable[[str], DataFrame]) -> DataFrame:
-    """Each meter's longest periods under one transformer, feeder and substation; null above a missing asset."""
-    paths = history("meters").select("meter_id", "transformer_id", *PERIOD)
+def patched(
+    table: DataFrame, keys: DataFrame, source: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`table` with the rows of some `keys` derived anew from theirs in `source`. The others are only copied."""
+    keys = broadcast_if_small(keys.distinct())
+    renewed = derive(source.join(keys, keys.columns, "left_semi"))
+    return table.join(keys, keys.columns, "left_anti").unionByName(renewed)
+
+
+def meters_touched(paths: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
+    """The `meter_id` of each meter that is among the `changed` ids, by table, or has one of them in its `paths`."""
+    touched = [changed.get("meters", paths.limit(0))]
+    for name in changed.keys() & {"transformers", "feeders"}:
+        (link,) = changed[name].columns
+        touched.append(lookup(paths, changed[name].distinct(), link, spread_by="meter_id", how="inner"))
+    return reduce(DataFrame.union, (rows.select("meter_id") for rows in touched))
+
+
+def meter_paths(meters: DataFrame, history: Callable[[str], DataFrame]) -> DataFrame:
+    """For the history of some `meters`, their longest periods under one transformer, feeder and substation.
+
+    Ids above an asset that is missing at the time are null.
+    """
+    paths = meters.select("meter_id", "transformer_id", *PERIOD)
     for (parent, link), (_, link_above) in pairwise(PARENTS.values()):
         wiring = coalesced(history(parent).select(link, link_above, *PERIOD), link)
         paths = with_parent_periods(paths, wiring, link, spread_by="meter_id")

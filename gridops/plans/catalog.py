@@ -73,8 +73,8 @@ def register_map_queries(
     call shows the current rows of `data_dir`, and of `messages_dir`, the output folder of a job that takes in
     the bus. Registering again replaces the earlier definitions.
 
-    The history is read once, now. A call reads a digest of it and the files added since; let the returned object
-    `catch_up` now and then, to keep those few and to move `now` on.
+    The events so far are read once, here, and are taken to stay. A call reads a digest of them and the files added
+    since; let the returned object `catch_up` now and then, to keep those few and to move `now` on.
     """
 
     def define(table: TableSql, time: datetime) -> None:
@@ -100,7 +100,7 @@ def register_report_queries(
     if it is not there. Registering again replaces the earlier definitions. Latest readings and tag metadata come
     from digests, as in `register_map_queries`.
     """
-    tables = Tables(spark, data_dir, None if output_dir == data_dir else output_dir)
+    tables = Tables(spark, data_dir, output_dir)
     if not (context := context_table(spark, output_dir)).exists():
         context.replace(meter_context(tables))
     return DigestViews(tables, REPORT_DIGESTS, partial(define_report_functions, spark, context.path), now)

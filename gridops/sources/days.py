@@ -73,15 +73,15 @@ class _Compactions(AppendTable):
 class DayTable(AppendTable):
     """An appended table whose rows are filed under the UTC day of their `time`, or under none.
 
-    Merged files are ordered by `sort_by` and then by time, so that Parquet's statistics let a reader of one key,
-    or of the last hour, skip the rest of the day.
+    Merged files are ordered by the expressions `sort_by` and then by time, so that Parquet's statistics let a reader
+    of one key, or of the last hour, skip the rest of the day.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, time: str = "event_time", sort_by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path, schema)
-        self._time, self._sort_by = time, sort_by
+        self._time, self._sort_by = time, list(map(F.expr, sort_by))
         self._compactions = _Compactions(spark, f"{self.path}/{MERGED_DAYS}")
 
     def create(self, rows: DataFrame | None = None, note: dict | None = None) -> None:

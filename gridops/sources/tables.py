@@ -26,6 +26,7 @@ SPLIT_BYTES = 128 * 2**20
 MOST_NAMED_FILES = 10_000
 
 _LEAST_TASK_BYTES = 32 * 2**10
+_FILE_IDENTITY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,11 @@ class Tables:
         """The bytes of the table's files."""
         return FileSystem(self.spark, self.data_dir).size(self.path(name))
 
+    def extent(self, name: str) -> int:
+        """A number that grows whenever a table of events does: a store's last batch, or else the size."""
+        table = self.day_table(name)
+        return table.latest() if table.is_created() else self.size(name)
+
     def fits_one_task(self, name: str) -> bool:
         return self.size(name) < SPLIT_BYTES
 
@@ -141,9 +147,9 @@ class Tables:
             table = part.day_table(name)
             if table.is_created():
                 return _batches_sql(table, Layout(max(table.latest(), table.layout().through)))
-            known = part._read(name).select("_metadata.file_path").distinct().limit(MOST_NAMED_FILES + 1).collect()
-            names = [text_literal(path) for (path,) in known] if len(known) <= MOST_NAMED_FILES else []
-            return {parquet_sql(table.path): f"_metadata.file_path NOT IN ({', '.join(names)})" if names else "true"}
+            known = part._read(name).selectExpr(_FILE_IDENTITY).distinct().limit(MOST_NAMED_FILES + 1).collect()
+            is_new = f"{_FILE_IDENTITY} NOT IN ({', '.join(f'{identity}L' for (identity,) in known)})"
+            return {parquet_sql(table.path): is_new if 0 < len(known) <= MOST_NAMED_FILES else "true"}
 
         return _stacked_sql(name, map(sources, self._parts(name)))
 
@@ -161,7 +167,10 @@ class Tables:
 
     def _parts(self, name: str) -> list["Tables"]:
         added = self.additions and Tables(self.spark, self.additions)
-        return [self, added] if added and added.exists(name) else [self]
+        return [self, added] if added and added.exists(name) and added._location() != self._location() else [self]
+
+    def _location(self) -> str:
+        return FileSystem(self.spark, self.data_dir).qualified(self.data_dir)
 
     def _read(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
         if self._is_compacted(name):

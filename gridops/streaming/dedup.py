@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridops.functions.common import once
 from gridops.functions.lenient_json import parse_object
-from gridops.operators.skew import fits_broadcast
-from gridops.session import cached, checkpoint
+from gridops.operators.skew import broadcast_if_small
+from gridops.session import cached
 from gridops.sources.filesystem import numbers_from
 from gridops.sources.schemas import LONG, STRING, TIMESTAMP, struct
 from gridops.sources.sinks import AppendTable, SnapshotTable
@@ -106,8 +106,7 @@ def message_dedup_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
             return
         arrived = arrived if stream.interval else job.tables.spread("bus_messages", arrived)
         with cached(_identified(arrived)) as messages:
-            repeats = checkpoint(known.repeats(query, messages, step))
-            repeats = F.broadcast(repeats) if fits_broadcast(repeats) else repeats
+            repeats = broadcast_if_small(known.repeats(query, messages, step))
             table.append(step, messages.join(repeats, "bus_offset", "left_anti").select(_FIRST_DELIVERIES.names))
 
     with known.running() as query:

@@ -93,17 +93,17 @@ class Digests:
     """Keeps digests of `tables` in `folder`, from their new files. Tables that have not grown are not looked at."""
 
     def __init__(self, tables: Tables, folder: str) -> None:
-        self._tables, self._folder, self._kept, self._sizes = tables, folder, _KeptDigests(tables.spark, folder), {}
+        self._tables, self._folder, self._kept, self._extents = tables, folder, _KeptDigests(tables.spark, folder), {}
 
     def as_of(self, now: datetime, *digests: Digest) -> list[DataFrame]:
         """For each digest, rows that give the same answers about `now` as the whole history."""
         return concurrently(self._tables.spark, lambda digest: self._caught_up(digest, as_utc(now)), digests)
 
     def _caught_up(self, digest: Digest, now: datetime) -> DataFrame:
-        if (sizes := list(map(self._tables.size, digest.tables))) != self._sizes.get(digest):
+        if (extents := list(map(self._tables.extent, digest.tables))) != self._extents.get(digest):
             job = StreamJob(self._tables.spark, self._tables.data_dir, digest.name, StreamOptions(self._folder))
             job.each_batch(digest.rows(job.source), partial(self._kept.merge, digest, now))
-            self._sizes[digest] = sizes
+            self._extents[digest] = extents
         return self._kept.as_of(digest, now, self._tables)
 
 

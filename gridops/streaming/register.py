@@ -1,15 +1,25 @@
 """The asset register: changes of meters, transformers, feeders and substations, brought into a running store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.timestamps import epoch_micros, micros
 from gridops.operators.validity import PERIOD, valid_at
-from gridops.plans.assets import changes as asset_changes
+from gridops.plans.assets.changes import (
+    METER_PATHS,
+    entry_schema,
+    history_of,
+    history_schema,
+    meter_paths,
+    meters_touched,
+    opening_entries,
+    parse_changes,
+    patched,
+)
 from gridops.plans.assets.context import context_table, meter_context
 from gridops.plans.assets.loading import ASSET_TABLES
 from gridops.session import cached, concurrently
@@ -36,12 +46,11 @@ class AssetRegister:
         self._context = context_table(spark, folder)
         self._logs, self._histories, self._current = {}, {}, {}
         for name in ASSET_TABLES:
-            self._logs[name] = AppendTable(spark, f"{folder}/asset_log/{name}", asset_changes.entry_schema(name))
+            self._logs[name] = AppendTable(spark, f"{folder}/asset_log/{name}", entry_schema(name))
             self._histories[name] = _history_table(spark, folder, name)
             self._current[name] = ReplacedTable(spark, self._store.path(name))
         if self._progress.latest() is None:
-            self._record({name: asset_changes.opening_entries(opening(name), name) for name in ASSET_TABLES}, 0)
-            self._publish(ASSET_TABLES, {"step": -1, "clock": 0, "due": {}})
+            self._open(opening)
 
     def history(self, name: str) -> DataFrame:
         return self._histories[name].read()
@@ -60,7 +69,7 @@ class AssetRegister:
         is_known = F.col("asset_table").isin(*ASSET_TABLES).eqNullSafe(True)
         with cached(changes.distinct()) as changes:
             named = [name for (name,) in changes.select(F.when(is_known, F.col("asset_table"))).distinct().collect()]
-            parsed = {name: asset_changes.parse_changes(changes, name) for name in named if name}
+            parsed = {name: parse_changes(changes, name) for name in named if name}
             if named:
                 rejected = [changes.where(~is_known).withColumn("reject_reason", F.lit("unknown_table"))]
                 rejected += [rows.where(F.isnotnull("reject_reason")).drop("entry") for rows in parsed.values()]
@@ -68,22 +77,38 @@ class AssetRegister:
             if parsed:
                 accepted = {name: rows.where(F.isnull("reject_reason")) for name, rows in parsed.items()}
                 self._record({name: rows.select("entry.*") for name, rows in accepted.items()}, step + 1)
-        self._publish(list(parsed), progress | {"step": step, "clock": max(progress["clock"], arrived_until)})
+        self._publish(parsed, progress | {"step": step, "clock": max(progress["clock"], arrived_until)})
 
     def advance_to(self, now: datetime) -> None:
         """Let changes that were announced ahead take effect, although nothing has arrived since."""
         progress = self._progress.note()
         self._publish([], progress | {"clock": max(progress["clock"], epoch_micros(now))})
 
-    def _record(self, entries: dict[str, DataFrame], number: int) -> None:
-        def record(name: str) -> None:
-            self._logs[name].append(number, entries[name])
-            self._histories[name].replace(asset_changes.history_of(self._logs[name].read(), name), number)
+    def _open(self, opening: Callable[[str], DataFrame]) -> None:
+        def open_table(name: str) -> None:
+            self._logs[name].append(0, opening_entries(opening(name), name))
+            always = self._logs[name].read_batches(0).withColumn("valid_to", F.col("valid_from"))
+            self._histories[name].replace(always.select(history_schema(name).names), 0)
 
-        concurrently(self._spark, record, entries)
-        self._paths.replace(asset_changes.meter_paths(self.history), number)
+        concurrently(self._spark, open_table, ASSET_TABLES)
+        self._paths.replace(meter_paths(self.history("meters"), self.history), 0)
+        self._publish(ASSET_TABLES, {"step": -1, "clock": 0, "due": {}})
 
-    def _publish(self, changed: list[str], progress: dict) -> None:
+    def _record(self, entries: Mapping[str, DataFrame], number: int) -> None:
+        """Log the `entries`, and work out anew the periods of just the assets and meters that they touch."""
+
+        def record(name: str) -> DataFrame:
+            log = self._logs[name]
+            log.append(number, entries[name])
+            ids, derive = log.read_batches(number).select(SCHEMAS[name].names[0]), partial(history_of, name=name)
+            self._histories[name].replace(patched(self.history(name), ids, log.read(), derive), number)
+            return ids
+
+        paths, changed = self.meter_paths(), dict(zip(entries, concurrently(self._spark, record, entries)))
+        derive = partial(meter_paths, history=self.history)
+        self._paths.replace(patched(paths, meters_touched(paths, changed), self.history("meters"), derive), number)
+
+    def _publish(self, changed: Collection[str], progress: dict) -> None:
         """Replace the tables that `changed` or have a change due, and note when each has its next."""
         now, due = F.timestamp_micros(F.lit(progress["clock"])), progress["due"]
 
@@ -99,11 +124,11 @@ class AssetRegister:
 
 
 def _history_table(spark: SparkSession, output_dir: str, name: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output_dir}/asset_history/{name}", asset_changes.history_schema(name))
+    return SnapshotTable(spark, f"{output_dir}/asset_history/{name}", history_schema(name))
 
 
 def meter_paths_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output_dir}/asset_history/meter_paths", asset_changes.METER_PATHS)
+    return SnapshotTable(spark, f"{output_dir}/asset_history/meter_paths", METER_PATHS)
 
 
 def read_asset_history(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

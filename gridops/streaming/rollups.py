@@ -38,6 +38,7 @@ from gridops.timeframe import (
 
 ROLLUP_TABLES = {MINUTE: "minute_rollups", HOUR: "hour_rollups", DAY: "day_rollups"}
 
+_BY_HOUR_AND_METER = ("unix_seconds(event_time) DIV 3600", "meter_id")
 _VALUES = struct(meter_id=STRING, event_time=TIMESTAMP, **dict.fromkeys(METRICS, DOUBLE))
 _FIGURES = {"value_count": "count", **{f"{name}_value": name for name in ("sum", "avg", "min", "max")}}
 
@@ -50,7 +51,7 @@ class Rollups:
         self._stored = Tables(spark, data_dir)
         self._messages = DayTable(spark, f"{folder}/rolled_up_messages", _VALUES)
         self._levels = {
-            level: DayTable(spark, f"{folder}/{name}", schema, sort_by=["meter_id"])
+            level: DayTable(spark, f"{folder}/{name}", schema, sort_by=_BY_HOUR_AND_METER)
             for level, name in ROLLUP_TABLES.items()
         }
 

@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import os
 import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -152,6 +153,14 @@ def forget_last_commit(output_dir: Path | str) -> None:
             last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Make reading the files fail, without a change that a listing would show."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -25,6 +25,7 @@ from tests.support import (
     from_meter,
     reading,
     rows_of,
+    spoil,
     square,
     truck_event,
     tuples_of,
@@ -115,8 +116,7 @@ def test_map_queries_read_only_the_files_since_they_last_caught_up(spark, grid,
     def spoil_files_and_get_outages(folder):
         for table in ("meter_readings", "meter_alerts"):
             # The first file stays, because SQL takes the columns from it.
-            for file in sorted(folder.path.glob(f"{table}.parquet/**/*.parquet"))[1:]:
-                file.write_bytes(b"spoilt")
+            spoil(sorted(folder.path.glob(f"{table}.parquet/**/*.parquet"))[1:])
         return tuples_of(session.sql("FROM outage_cells()"), "cell_id")
 
     jobs.telemetry_store_ingest(spark, str(grid), stream=StreamOptions(output_dir))
@@ -173,17 +173,14 @@ def test_digest_never_reads_a_file_twice(spark, data, output_dir):
     data.add(meter_readings=[reading("M", at(minute)) for minute in (-9, -8, -7, 30)])
     digests = Digests(Tables(spark, str(data)), output_dir)
     assert tuples_of(*digests.as_of(at(), HEARD)) == [("M", at(-7)), ("M", at(30))]
-    # Spoil the files that were read, so that reading them again would fail.
-    for file in data.path.glob("meter_readings.parquet/*"):
-        file.write_bytes(b"spoilt")
+    spoil(data.path.glob("meter_readings.parquet/*"))
     data.add(meter_readings=[reading("N", at(1))])
     assert tuples_of(*digests.as_of(at(1), HEARD)) == [("M", at(-7)), ("M", at(30)), ("N", at(1))]
 
 
 def test_outage_board_reads_no_message_twice(spark, grid, output_dir):
     jobs.live_outage_board(spark, str(grid), output_dir=output_dir)
-    for file in Path(output_dir).glob("*.parquet/batch=1/**/*.parquet"):
-        file.write_bytes(b"spoilt")
+    spoil(Path(output_dir).glob("*.parquet/batch=1/**/*.parquet"))
     grid.add(bus_messages=[from_meter("M0", at(6), "outage_last_gasp")])
     board = jobs.live_outage_board(spark, str(grid), output_dir=output_dir)
     assert tuples_of(board, "transformer_id", "last_signal", "rain_rate") == [("T0", at(6), None), ("T1", at(2), 9.0)]
