@@ -117,7 +117,10 @@ class TreeDecoder:
 
 
 def with_token_ids(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add `ids`, the tokens of each whole `text`; none for a null or empty one. There are no special tokens."""
+    """Add `ids`, the tokens of each whole `text`; none for a null or empty one. There are no special tokens.
+
+    A very long text is encoded alone, in about 20 times its size of memory.
+    """
     encoder = share(docs.sparkSession, TreeEncoder(read_ranks(ranks_path), pattern))
 
     def encode(texts: pa.Array) -> dict:

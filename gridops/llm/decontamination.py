@@ -40,7 +40,7 @@ def with_benchmark_matches(
 
     Null and wordless texts match nothing, on either side. Items with one id count once; those without an
     id match but are not listed. Where items tie for a longest passage, the first id is named. A very long text
-    is indexed alone and whole, in memory that grows with its length. An item that repeats one phrase
+    is indexed alone and whole, in about 20 times its size of memory. An item that repeats one phrase
     throughout costs the square of its length in a shard that does so too.
     """
     blocks = block_source(benchmark, window_words, block_bytes)

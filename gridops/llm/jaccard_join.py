@@ -47,7 +47,8 @@ class JaccardJoin:
     """The links among `docs` (`doc_id`, `text`). Creating it indexes the texts; its methods share that work.
 
     Rows are told apart by their place, not by their ids, so repeated rows are copies like any others, and
-    rows that share an id, or have none, are linked only if their texts are.
+    rows that share an id, or have none, are linked only if their texts are. A very long text is shingled whole,
+    in about 15 times its size of memory.
     """
 
     def __init__(self, docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tile_size: int = 256):

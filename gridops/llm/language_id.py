@@ -89,7 +89,8 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add `lang_pred`, the nearest language to the whole `text`, and `score`: 1 for equal profiles, 0 for disjoint.
 
     A text that is null or has no letter is "und" with score 0, as is every text if no language was
-    learned. Of equally near languages the first in alphabetical order wins.
+    learned. Of equally near languages the first in alphabetical order wins. A very long text is counted alone
+    and whole, in about 40 times its size of memory.
     """
     shared = share(docs.sparkSession, profiles)
     schema = "lang_pred string, score double"

@@ -63,7 +63,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, *, max_to
     A piece has `doc_id`, its `start` in the document, `length`, the document's `doc_tokens`, and its `ids` as
     little-endian unsigned 32-bit integers. Other columns are left out. A null or empty text is the end id
     alone, and rows that repeat or lack an id are documents like any others. A very long text is encoded
-    alone, in about 30 times its size.
+    alone, in about 15 times its size of memory.
     """
     if max_tokens < 1:
         raise ValueError("a piece holds a token or more")

@@ -28,7 +28,7 @@ def with_periodic_runs(docs: DataFrame, *, min_words: int = 6, min_repeats: int
 
     A null or wordless text has no runs and collapses to the empty text. Repeated rows stay, an empty table
     gives none, and columns named like the results are replaced. A text of over a megabyte is indexed alone
-    and whole, in about 200 bytes of memory a word.
+    and whole, in about 20 times its size of memory.
     """
     if min_repeats < 2:
         raise ValueError("a run has two periods or more")

@@ -35,7 +35,8 @@ def with_fingerprints(
     """Add `fingerprint`, the `size` least phrase hashes of the whole `text`, ascending.
 
     `columns` may instead map several new columns to text columns; a text that they have in common within
-    a batch is parsed once. Null and empty texts have the empty fingerprint.
+    a batch is parsed once. Null and empty texts have the empty fingerprint. A very long one is parsed whole, in
+    about 20 times its size of memory.
     """
     columns = dict(columns or {"fingerprint": "text"})
 

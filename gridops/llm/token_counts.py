@@ -40,7 +40,8 @@ def with_token_counts(
 
     No special tokens are added; their strings within a text count as the library treats them. Null and
     empty texts have none. A first pass over all texts finds the frequent pre-tokens for the broadcast table.
-    The sizes of the tiers decide only where a length is found: no count depends on them.
+    The sizes of the tiers decide only where a length is found: no count depends on them. A very long text is
+    counted alone and whole, in about 15 times its size of memory.
     """
     tokenizer = Tokenizer(tokenizer_path)
     frequent = frequent_words(docs, tokenizer.pre_tokens, entries=table_entries, longest=LONGEST_KEY)

@@ -48,7 +48,8 @@ def write_token_shards(
 
     Blocks of `block_ids` are transposed into "bit" or "byte" `planes`. A null or empty text is the end id
     alone. Every row is written: those that share a `doc_id` in the order of a hash of their texts, and
-    those without one last. An empty table gives an empty manifest.
+    those without one last. An empty table gives an empty manifest. A very long text is encoded alone and
+    whole, in about 15 times its size of memory.
     """
     if planes not in PLANE_BITS or block_ids < 1:
         raise ValueError(f"planes must be one of {list(PLANE_BITS)}, and block_ids positive")

@@ -41,7 +41,8 @@ def write_archive(
     the least `page_id` is the response and the others revisit it. A null id counts as the greatest, and
     rows that tie for the least are all responses. Rows with equal id and payload share a record id.
     Characters that a URI cannot hold are percent-encoded, and an empty URL reads back as null. Other
-    columns are ignored, and an empty table gives an empty index.
+    columns are ignored, and an empty table gives an empty index. A page larger than `frame_bytes` stays in one
+    frame, and is held in memory a few times over.
     """
     folder = new_folder(pages.sparkSession, folder)
     date = f"{as_utc(captured or datetime.now(UTC)):%Y-%m-%dT%H:%M:%SZ}"
