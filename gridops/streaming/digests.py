@@ -90,9 +90,9 @@ class _KeptDigests:
 
 
 class Digests:
-    """Keeps digests of `tables` in `folder`, from their new files. Tables that have not grown are not looked at."""
+    """Keeps digests of `tables` in `folder`. A single refresh has no use for that, and gives no folder."""
 
-    def __init__(self, tables: Tables, folder: str) -> None:
+    def __init__(self, tables: Tables, folder: str | None) -> None:
         self._tables, self._folder, self._kept, self._extents = tables, folder, _KeptDigests(tables.spark, folder), {}
 
     def as_of(self, now: datetime, *digests: Digest) -> list[DataFrame]:
@@ -100,6 +100,8 @@ class Digests:
         return concurrently(self._tables.spark, lambda digest: self._caught_up(digest, as_utc(now)), digests)
 
     def _caught_up(self, digest: Digest, now: datetime) -> DataFrame:
+        if self._folder is None:
+            return digest.rows(self._tables.__getitem__)
         if (extents := list(map(self._tables.extent, digest.tables))) != self._extents.get(digest):
             job = StreamJob(self._tables.spark, self._tables.data_dir, digest.name, StreamOptions(self._folder))
             job.each_batch(digest.rows(job.source), partial(self._kept.merge, digest, now))
