@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridops.llm.batches import columns_except, map_batches, offsets_of, ranges, share, text_chunks, unflatten
-from gridops.llm.token_shards import DocumentEncoder
-from gridops.llm.tokenizing import ID_TYPE, Tokenizer
+from gridops.llm.tokenizing import ID_TYPE
+from gridops.llm.word_encoding import WordEncoder
 from gridops.operators.ordering import with_rank
 from gridops.operators.skew import lookup
 from gridops.session import checkpoint
@@ -67,7 +67,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, *, max_to
     """
     if max_tokens < 1:
         raise ValueError("a piece holds a token or more")
-    encoder = share(docs.sparkSession, DocumentEncoder(Tokenizer(tokenizer_path), end_id))
+    encoder = share(docs.sparkSession, WordEncoder(tokenizer_path, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for chunk in (chunk for batch in batches for chunk in text_chunks(batch)):

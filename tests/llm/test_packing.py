@@ -1,19 +1,22 @@
 import heapq
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridops.llm import packing
+from gridops.llm import packing, word_encoding
 from gridops.llm.packing import as_sequences, cut_into_pieces, pack_documents, shortest_pack_first, with_places
 from gridops.llm.queries import WORD_TOKENIZER, packed_documents
-from gridops.llm.tokenizing import tokenizer_file
+from gridops.llm.token_shards import DocumentEncoder
+from gridops.llm.tokenizing import Tokenizer, tokenizer_file
 from gridops.operators import skew
-from tests.llm.corpus import frame, numbered, odd_documents, read_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, numbered, odd_documents, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, losing_work, rows_of, tuples_of
 
 
@@ -64,6 +67,17 @@ def test_pieces_of_a_hot_length_meet_few_of_its_many_slots():
     assert table["length"].to_pylist().count(1) * sizes[1] < 2.1 * histogram[1]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_the_shortcut_for_plain_words_changes_no_id_whether_or_not_the_cache_is_full(name, monkeypatch):
+    monkeypatch.setattr(word_encoding, "CACHE_ENTRIES", 200)
+    rng, path = random.Random(1), tokenizer_file(name)
+    fragments = [*"aBe.,!?'s1é\u0301  \n", "the", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = pa.array([*ODD_TEXTS, *("".join(rng.choices(fragments, k=40)) for _ in range(300))])
+    quick, plain = word_encoding.WordEncoder(path, 2), DocumentEncoder(Tokenizer(path), 2)
+    for part in (texts[:20], texts[:1], texts, texts):
+        assert all(map(np.array_equal, quick.encode(part), plain.encode(part)))
+
+
 def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, corpus):
     placed, docs = rows_of(packed_documents(spark, corpus)), read_rows(corpus)
     expected = [
