@@ -80,10 +80,10 @@ def plain_bootstrap(mentions, iterations=4):
                 if (confidence := least_share(hits, len(values))) >= 0.5:
                     trusted[pattern].append((confidence, kind))
         known = dict(seeds)
-        for pattern, verdicts in trusted.items():
-            known |= {value: max(*verdicts, known.get(value, (0,))) for value in framed[pattern]}
-    verdicts = ([verdict for pattern in patterns_of(*mention) for verdict in trusted[pattern]] for mention in mentions)
-    return [max(found)[1] if found and mention[1] not in seeds else None for mention, found in zip(mentions, verdicts)]
+        for pattern, guesses in trusted.items():
+            known |= {value: max(*guesses, known.get(value, (0,))) for value in framed[pattern]}
+    guesses = ([guess for pattern in patterns_of(*mention) for guess in trusted[pattern]] for mention in mentions)
+    return [max(found)[1] if found and mention[1] not in seeds else None for mention, found in zip(mentions, guesses)]
 
 
 def test_rules_agree_with_plain_expressions(spark, corpus):
