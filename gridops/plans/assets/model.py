@@ -12,17 +12,17 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from gridops.operators.skew import lookup
 from gridops.plans.assets.context import PREFIXES, meter_context
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.session import checkpoint
 from gridops.sources.buckets import Buckets
-from gridops.sources.days import DATE_PARTITION
-from gridops.sources.schemas import INT, LONG, METER_READINGS, STRING, struct
+from gridops.sources.days import DATE_PARTITION, BucketedDayTable
+from gridops.sources.schemas import INT, METER_READINGS, STRING, struct
 from gridops.sources.sinks import SnapshotTable
-from gridops.sources.tables import Tables, on_days
+from gridops.sources.tables import Tables
 from gridops.timeframe import TimeRange, as_utc
 
 LEAST_ROWS_PER_SHARD = 64
@@ -37,7 +37,7 @@ class MeterModel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._tables = Tables(spark, folder)
-        self._readings = self._tables.day_table("meter_readings")
+        self._batches = self._tables.day_table("meter_readings")
         self._context = SnapshotTable(spark, f"{folder}/bucketed_context")
         self._split_meters = SnapshotTable(spark, f"{folder}/split_meters", struct(meter_id=STRING, shards=INT))
 
@@ -46,8 +46,8 @@ class MeterModel:
 
     def create(self, buckets: int) -> None:
         """Fix the number of `buckets`, unless that has happened."""
-        self._readings.append_with(0, lambda folder: None, {"buckets": buckets})
-        if "buckets" not in self._readings.note(0):
+        self._batches.create(note={"buckets": buckets})
+        if "buckets" not in self._batches.note(0):
             raise ValueError(f"{self._tables.data_dir} holds another job's readings")
 
     def refresh_context(self) -> None:
@@ -71,15 +71,18 @@ class MeterModel:
 
         shard = F.pmod(F.xxhash64("reading_id", F.spark_partition_id()), F.coalesce("shards", F.lit(1))).cast(INT)
         sharded = readings.join(F.broadcast(needed), "meter_id", "left").select(*readings.columns, shard.alias("shard"))
-        dated = self._readings.with_day(sharded)
-        self._readings.append_with(number, lambda folder: self._buckets.write(dated, folder, [DATE_PARTITION]))
+        self._readings.append(number, sharded)
 
-    def readings(self) -> DataFrame:
-        """All readings with `shard` and `event_date`. Open them before the context, which then has all their shards."""
-        partitions = struct(batch=LONG, **{DATE_PARTITION: DateType()})
-        schema, last = StructType([*METER_READINGS, *struct(shard=INT), *partitions]), self._readings.latest()
-        rows = self._buckets.read(self._tables.spark, self._readings.path, schema, partitions.names)
-        return rows.where(F.col("batch") <= last).drop("batch")
+    def compact(self, min_batches: int = 1) -> DataFrame:
+        """Merge the batches into a file per bucket and day, if there are `min_batches`. Readings keep their shards."""
+        return self._readings.compact(min_batches=min_batches)
+
+    def readings(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The readings of the days from `start` to `end`, with their `shard`.
+
+        Open them before the context, which then has all their shards.
+        """
+        return self._readings.read(*(time and as_utc(time).date() for time in (start, end))).drop(DATE_PARTITION)
 
     def context(self, *columns: str) -> DataFrame:
         """A row per meter and `shard`, with `columns` as `meters_with` names them."""
@@ -93,7 +96,12 @@ class MeterModel:
 
     @cached_property
     def _buckets(self) -> Buckets:
-        return Buckets(_KEYS, self._readings.note(0)["buckets"])
+        return Buckets(_KEYS, self._batches.note(0)["buckets"])
+
+    @cached_property
+    def _readings(self) -> BucketedDayTable:
+        schema = StructType([*METER_READINGS, *struct(shard=INT)])
+        return BucketedDayTable(self._tables.spark, self._batches.path, schema, self._buckets)
 
     def _flooding_meters(self, readings: DataFrame) -> DataFrame:
         """The meters that need several `shards`. They are fewer than `_SHARDS_PER_BUCKET` times the buckets."""
@@ -120,7 +128,7 @@ def readings_with(
     if tables.additions or not model.exists():
         readings, known = tables.on_days("meter_readings", start, end), meters_with(tables, *columns)
     else:
-        readings, known = on_days(model.readings(), start, end).drop(DATE_PARTITION), model.context(*columns)
+        readings, known = model.readings(start, end), model.context(*columns)
     if period:
         readings = readings.where(period.covers() if end else F.col("event_time") >= as_utc(start))
     chosen = reduce(DataFrame.where, meters, known)

@@ -6,15 +6,19 @@ reads it, and no metastore has to outlive a session.
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridops.functions.common import text_literal
+from gridops.session import default_settings
 from gridops.sources.filesystem import FileSystem
 
+# Left to itself, Spark reads bucket by bucket only for a join or a grouping.
+_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -25,20 +29,47 @@ class Buckets:
 
     def write(self, rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> None:
         """Write a new `folder`. Each task gets just one bucket, so there is a file per bucket and partition."""
+        self._save(rows.repartition(self.count, *self.keys), folder, partitions)
+
+    def rewrite(self, rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> None:
+        """`write` without its shuffle, for `rows` that are read from like buckets."""
+        with default_settings(rows.sparkSession, _TASK_PER_BUCKET):
+            self._save(rows, folder, partitions)
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        """The rows of a `folder` without partitions."""
+        return spark.table(self._table(spark, FileSystem(spark, folder).qualified(folder), schema))
+
+    def read_parts(
+        self, spark: SparkSession, folder: str, schema: StructType, column: StructField, parts: Mapping[str, str | None]
+    ) -> DataFrame:
+        """The rows of just these `parts`: paths below `folder`, each with its value of a partition `column`."""
+        root = FileSystem(spark, folder).qualified(folder)
+        name = self._table(spark, root, schema, [column, StructField("part", StringType())])
+        if not parts:
+            return spark.table(name).where("false")
+
+        def partition(part: str) -> str:
+            value = "NULL" if parts[part] is None else text_literal(parts[part])
+            location = text_literal(f"{root}/{part}")
+            return f"PARTITION ({column.name} = {value}, part = {text_literal(part)}) LOCATION {location}"
+
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(partition, parts))}")
+        return spark.table(name).where(f"part IN ({', '.join(map(text_literal, parts))})")
+
+    def _save(self, rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
         spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
-        writer = rows.repartition(self.count, *self.keys).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+        writer = rows.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
         writer.partitionBy(*partitions).saveAsTable(name, "parquet", path=FileSystem(spark, folder).qualified(folder))
         # The table is external, so its files stay.
         spark.sql(f"DROP TABLE {name}")
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType, partitions: Sequence[str] = ()) -> DataFrame:
-        """The rows that are in `folder` now. The `schema` includes the `partitions`."""
-        location = FileSystem(spark, folder).qualified(folder)
-        keys, partitioned = ", ".join(self.keys), f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        definition = f"""({schema.toDDL()}) USING parquet {partitioned}
-            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count:d} BUCKETS LOCATION {text_literal(location)}"""
+    def _table(self, spark: SparkSession, root: str, schema: StructType, partitions: Sequence[StructField] = ()) -> str:
+        """The name under which the catalog knows the folder `root`."""
+        keys, names = ", ".join(self.keys), ", ".join(column.name for column in partitions)
+        partitioned = f"PARTITIONED BY ({names})" if partitions else ""
+        definition = f"""({StructType([*schema, *partitions]).toDDL()}) USING parquet {partitioned}
+            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count:d} BUCKETS LOCATION {text_literal(root)}"""
         name = f"buckets_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        if partitions:
-            spark.catalog.recoverPartitions(name)
-        return spark.table(name)
+        return name

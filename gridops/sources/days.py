@@ -1,10 +1,13 @@
 """Tables that grow by small batches, and the few files per day into which a Spark job merges those.
 
     <table>/batch=N/event_date=D             what batch N brought for day D
-    <table>/_days/through=N/event_date=D     all of day D up to batch N, if that compaction had to rewrite it
+    <table>/_days/through=N/event_date=D     the last part of day D up to batch N, if that compaction had to rewrite it
 
 A compaction only adds one folder, by one rename, which notes where every day now is. Nothing is moved or
 deleted, so it can run beside the table's writer and its readers, and a stopped one changes nothing.
+
+A part that has grown to full-sized files is sealed, and the day's later rows begin a new one. So a compaction costs
+what is new, however large the day: one late row never has a terabyte copied.
 """
 
 import math
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridops.functions.timestamps import utc_clock
+from gridops.sources.buckets import Buckets
 from gridops.sources.filesystem import numbers_from
 from gridops.sources.sinks import AppendTable
 
@@ -39,12 +43,19 @@ _REPORT = """
 
 @dataclass(frozen=True)
 class Layout:
-    """The rows of the batches up to `through` are in `days`, each below the folder that is given for it."""
+    """The rows of the batches up to `through` are in `days`, each below the folder that is given for it.
+
+    That is only the last part of a large day. The folders of its earlier parts are `sealed`.
+    """
 
     through: int = -1
     days: Mapping[str, str] = field(default_factory=dict)
+    sealed: list[str] = field(default_factory=list)
 
     def day_folders(self, only: Collection[str] | None = None) -> list[str]:
+        return [folder for folder in self.sealed if only is None or _value(folder) in only] + self.last_parts(only)
+
+    def last_parts(self, only: Collection[str] | None = None) -> list[str]:
         return [f"{above}/{DATE_PARTITION}={day}" for day, above in self.days.items() if only is None or day in only]
 
     def later_batches(self) -> list[str]:
@@ -61,10 +72,6 @@ class _Day:
     bytes: int
     batch: str | None
 
-    @property
-    def has_few_files(self) -> bool:
-        return self.files <= 1 + 4 * self.bytes / FILE_BYTES
-
 
 class _Compactions(AppendTable):
     label = "through"
@@ -138,7 +145,7 @@ class DayTable(AppendTable):
         """
         layout = self.layout()
         needed, last = {BLANK_DAY, *layout.day_folders()}, layout.through
-        staying = {"batch=0", f"batch={last}", f"{MERGED_DAYS}/through={last}", *layout.days.values()}
+        staying = {f"batch={last}", f"{MERGED_DAYS}/through={last}", *(day.rpartition("/")[0] for day in needed)}
         superseded = []
         for folder in self._folders(["batch=*", f"{MERGED_DAYS}/through=*"]):
             if _number(folder) <= last:
@@ -149,16 +156,18 @@ class DayTable(AppendTable):
         """Merge the batches since the last compaction, if there are `min_batches`, into the days that they touch.
 
         A day that came in one batch and in few files, as history does, stays where it is. A table of partial results
-        may `merge` its rows on the way; any other must come out with as many as went in. Returns the files, rows and
-        bytes of each touched day, before and after.
+        may `merge` its rows on the way, and is never sealed; any other must come out with as many as went in. Returns
+        the files, rows and bytes of each touched day, less its sealed parts, before and after.
         """
         layout = self.layout()
         if len(batches := self._fresh_batches(layout)) < max(min_batches, 1):
             return self._report({}, {})
         touched = {day for (day,) in self._open(batches).select(_day_name()).distinct().collect()}
-        rows, through = self._open([*layout.day_folders(touched), *batches]), max(map(_number, batches))
+        parts, through = layout.last_parts(touched), max(map(_number, batches))
+        full = [part for part in parts if not merge and self._is_full(self._files.size(f"{self.path}/{part}"))]
+        rows = self._open([*(part for part in parts if part not in full), *batches])
         before = _measured(rows)
-        staying = {name: day.batch for name, day in before.items() if day.batch and day.has_few_files}
+        staying = {name: day.batch for name, day in before.items() if day.batch and self._has_few_files(day)}
         scattered, after = {name: day for name, day in before.items() if name not in staying}, dict(before)
 
         def write(folder: str) -> None:
@@ -169,9 +178,15 @@ class DayTable(AppendTable):
                 raise RuntimeError(f"the merged days of {self.path} do not have the rows of their batches")
 
         days = {**layout.days, **staying, **dict.fromkeys(scattered, f"{MERGED_DAYS}/through={through}")}
-        self._compactions.append_with(through, write, asdict(Layout(through, days)))
+        self._compactions.append_with(through, write, asdict(Layout(through, days, layout.sealed + full)))
         return self._report(before, after)
 
+    def _is_full(self, part_bytes: int) -> bool:
+        return part_bytes >= FILE_BYTES
+
+    def _has_few_files(self, day: _Day) -> bool:
+        return day.files <= 1 + 4 * day.bytes / FILE_BYTES
+
     def _write_batch(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
         dated = self.with_day(rows.select(self.schema.names))
         dated = dated.hint("rebalance", DATE_PARTITION) if rebalance else dated
@@ -192,12 +207,15 @@ class DayTable(AppendTable):
         dealt = self.with_day(rows).select("*", task).repartitionById(sum(counts), "task").drop("task")
         in_order = dealt.sortWithinPartitions(DATE_PARTITION, *self._sort_by, F.expr(self._time))
         in_order.write.parquet(folder, partitionBy=DATE_PARTITION)
-        written = dict.fromkeys(expected, _Day(0, 0, 0, None)) | _measured(self._scan(folder, [folder]))
-        if all(day.has_few_files for day in written.values()):
+        written = self._written(folder, expected)
+        if all(map(self._has_few_files, written.values())):
             return written
         self._files.delete(folder)
         return self._write_days(rows, written, folder)
 
+    def _written(self, folder: str, days: Iterable[str]) -> dict[str, _Day]:
+        return dict.fromkeys(days, _Day(0, 0, 0, None)) | _measured(self._scan(folder, [folder]))
+
     def _report(self, before: Mapping[str, _Day], after: Mapping[str, _Day]) -> DataFrame:
         def figures(day: _Day) -> tuple[int, int, int]:
             return day.files, day.rows, day.bytes
@@ -228,11 +246,51 @@ class DayTable(AppendTable):
             nothing = self.spark.createDataFrame([], dated).limit(0)
             return nothing.withColumn("file", F.lit(None).cast("struct<file_path: string, file_size: long>"))
         rows = self.spark.read.schema(dated).option("basePath", base).parquet(*paths)
-        return rows.select(*dated.names, F.struct("_metadata.file_path", "_metadata.file_size").alias("file"))
+        return rows.select(*dated.names, _file())
+
+
+class BucketedDayTable(DayTable):
+    """A day table whose batches and merged days all lie in `buckets`, and are read as one bucketed scan.
+
+    A compaction merges each bucket's files in a task of its own. No row changes its bucket, so none is shuffled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: Buckets) -> None:
+        super().__init__(spark, path, schema)
+        self._buckets = buckets
+
+    def _is_full(self, part_bytes: int) -> bool:
+        return part_bytes >= FILE_BYTES * self._buckets.count
+
+    def _has_few_files(self, day: _Day) -> bool:
+        return day.files <= self._buckets.count
+
+    def _write_batch(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
+        self._buckets.write(self.with_day(rows.select(self.schema.names)), folder, [DATE_PARTITION])
+
+    def _write_days(self, rows: DataFrame, expected: Mapping[str, _Day], folder: str) -> dict[str, _Day]:
+        self._buckets.rewrite(self.with_day(rows), folder, [DATE_PARTITION])
+        return self._written(folder, expected)
+
+    def _open(self, folders: Iterable[str]) -> DataFrame:
+        patterns = [folder if "/" in folder else f"{folder}/{DATE_PARTITION}=*" for folder in folders]
+        parts = [part for part in self._folders(patterns) if part != BLANK_DAY] if patterns else []
+        days = {part: None if _value(part) == _NO_DAY else _value(part) for part in parts}
+        day = StructField(DATE_PARTITION, DateType())
+        rows = self._buckets.read_parts(self.spark, self.path, self.schema, day, days)
+        return rows.select(*self.schema.names, DATE_PARTITION, _file())
+
+
+def _value(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(_value(folder))
+
+
+def _file() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_size").alias("file")
 
 
 def _day_name() -> Column:

@@ -16,21 +16,38 @@ from gridops.streaming.job import StreamJob, StreamOptions
 METER_BYTES_PER_BUCKET = 2**20
 
 
+def open_meter_model(source: Tables, folder: str, buckets: int | None = None) -> MeterModel:
+    """The model in `folder`, made if need be, with the assets that `source` has now."""
+    spark = source.spark
+    model, own = MeterModel(spark, folder), Tables(spark, folder)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    by_meters = min(math.ceil(source.size("meters") / METER_BYTES_PER_BUCKET), most)
+    model.create(buckets or max(spark.sparkContext.defaultParallelism, by_meters))
+    concurrently(spark, lambda name: ReplacedTable(spark, own.path(name)).replace(source[name]), ASSET_TABLES)
+    model.refresh_context()
+    return model
+
+
 def meter_model_refresh(
-    spark: SparkSession, data_dir: str, *, buckets: int | None = None, stream: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buckets: int | None = None,
+    compact_every: int = 24,
+    stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Add the new readings to a meter model: a data folder in which readings join their meters without a shuffle.
 
     The asset tables are copied at the start of each run. The first run fixes the number of `buckets`: by default
-    one per core, or more for many meters. A batch writes a file per bucket and day, so refresh hourly or daily rather
-    than every few seconds. Returns `meter_supply_quality` as the model answers it.
+    one per core, or more for many meters. A batch writes a file per bucket and day, and those of `compact_every`
+    batches are merged within their buckets. Returns `meter_supply_quality` as the model answers it.
     """
     job = StreamJob(spark, data_dir, "meter-model", stream)
-    model, own = MeterModel(spark, job.folder), Tables(spark, job.folder)
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    by_meters = min(math.ceil(job.tables.size("meters") / METER_BYTES_PER_BUCKET), most)
-    model.create(buckets or max(spark.sparkContext.defaultParallelism, by_meters))
-    concurrently(spark, lambda name: ReplacedTable(spark, own.path(name)).replace(job.tables[name]), ASSET_TABLES)
-    model.refresh_context()
-    job.each_batch(job.source("meter_readings"), lambda readings, batch_id: model.append(batch_id + 1, readings))
+    model = open_meter_model(job.tables, job.folder, buckets)
+
+    def take_in(readings: DataFrame, batch_id: int) -> None:
+        model.append(batch_id + 1, readings)
+        model.compact(compact_every)
+
+    job.each_batch(job.source("meter_readings"), take_in)
     return meter_supply_quality(spark, job.folder)

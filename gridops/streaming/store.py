@@ -155,16 +155,16 @@ def compact_store(
 ) -> DataFrame:
     """Merge the small files of a store into a few per table and day, while its ingest and its readers go on.
 
-    `data_dir` is the output folder of a job that takes in the bus. Only the days that have new rows, late ones
-    included, are rewritten, and only in tables with `min_batches` new batches. No row changes. Returns the
-    files, rows and bytes of those days before and after; `superseded_folders` lists what may then expire.
+    `data_dir` is the output folder of a job that takes in the bus, or a meter model, which keeps its buckets. Only the
+    days that have new rows, late ones included, are rewritten, less their full-sized files, and only in tables with
+    `min_batches` new batches. No row changes. Returns the files, rows and bytes of what was merged, before and after;
+    `superseded_folders` lists what may then expire.
     """
-    if MeterModel(spark, data_dir).exists():
-        raise ValueError(f"{data_dir} is a meter model, whose files must stay in their buckets")
+    model = MeterModel(spark, data_dir)
 
     def compact(name: str) -> DataFrame:
-        report = Tables(spark, data_dir).day_table(name).compact(min_batches=min_batches)
-        return report.select(F.lit(name).alias("table_name"), "*")
+        table = model if name == "meter_readings" and model.exists() else Tables(spark, data_dir).day_table(name)
+        return table.compact(min_batches=min_batches).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, compact, chosen(tables, EVENT_TOPICS, "table")))
 

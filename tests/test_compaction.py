@@ -155,6 +155,28 @@ def test_a_large_day_is_shared_among_files_but_tiny_batches_do_not_make_a_day_la
     assert max(rows for (rows,) in tuples_of(table.files(), "row_count")) < 1.2 * 30_000 / large_files
 
 
+def test_full_parts_of_a_day_are_never_copied_again_and_every_reader_finds_them(spark, store, monkeypatch):
+    monkeypatch.setattr(days, "FILE_BYTES", 100_000)
+    table = store.tables.day_table("meter_readings")
+    flood = spark.range(-30_000, 0).selectExpr("id AS reading_id", "timestamp_seconds(1717200000 + id) AS event_time")
+    table.append(1, flood.unionByName(table.read_batches(), allowMissingColumns=True).repartition(40))
+    store.ids += [(number,) for number in range(-30_000, 0)]
+    store.compact()
+    full = store.files()
+    assert store.streamed_ids("early") == store.ids
+
+    store.append(at(-100), at(-101))
+    assert store.compact() == [(YESTERDAY, 2, 2, 1, 2)]
+    store.append(at(-102))
+    assert store.compact() == [(YESTERDAY, 2, 3, 1, 3)]
+    assert store.streamed_ids("early") == store.ids
+    store.expire()
+    assert full < store.files() and len(store.files()) == len(full) + 1
+    assert store.stored_ids() == store.streamed_ids("newcomer") == store.ids
+    assert tuples_of(spark.sql(f"SELECT reading_id FROM {store.tables.sql('meter_readings')}")) == store.ids
+    assert store.tables.since("meter_readings", at()).inputFiles() == []
+
+
 def test_ingest_jobs_and_named_queries_go_on_unchanged(spark, awkward_data, tmp_path, output_dir):
     data = DataFolder(Path(shutil.copytree(awkward_data.path, tmp_path / "data")))
     jobs.telemetry_store_ingest(spark, str(data), stream=StreamOptions(output_dir))

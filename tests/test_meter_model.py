@@ -1,6 +1,7 @@
 """Readings and meters in like buckets."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gridops import jobs
 from gridops.operators import skew
 from gridops.plans.assets.model import readings_with
+from gridops.sources.buckets import Buckets
 from gridops.sources.tables import Tables
 from gridops.streaming.job import StreamOptions
 from tests.support import assert_same_rows, at, forget_last_commit, reading, tuples_of
@@ -58,3 +60,38 @@ def test_a_meter_that_starts_to_flood_is_split_and_a_new_one_appears(session, da
     joined = readings_with(Tables(session, output_dir), "voltage")
     sizes = [size for (size,) in tuples_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
     assert (len(sizes), sum(sizes)) == (8, 6000) and max(sizes) < 6000 / 5
+
+
+def test_compaction_merges_within_buckets_and_the_join_still_needs_no_exchange(session, data, output_dir, monkeypatch):
+    def refresh(*times, **options):
+        for time in times:
+            data.add(meter_readings=[reading(name, time, voltage_volts=200.0) for name in names + ["M0"] * 200])
+        stream = StreamOptions(output_dir, files_per_batch=1)
+        result = jobs.meter_model_refresh(session, str(data), buckets=4, stream=stream, **options)
+        assert_same_rows(result, data.specified("meter_supply_quality"))
+
+    def rewrite_in_job_group(*arguments, rewrite=Buckets.rewrite):
+        session.sparkContext.setJobGroup(output_dir, "rewrite")
+        rewrite(*arguments)
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    names, model = [f"M{number}" for number in range(100)], Tables(session, output_dir)
+    data.add(meters=[{"meter_id": name, "voltage": 240} for name in names])
+    refresh(at(-100), at(-101), at())
+    opened_before = readings_with(model, "voltage")
+    with monkeypatch.context() as patch:
+        patch.setattr(Buckets, "rewrite", rewrite_in_job_group)
+        report = jobs.compact_store(session, output_dir)
+    assert tuples_of(report, "files_before", "files_after", "rows_after") == [(4, 4, 300), (8, 4, 600)]
+    tracker = session.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(output_dir)] == [1]
+
+    refresh(at(-102), compact_every=1)
+    assert opened_before.count() == 900
+    for _, folder in tuples_of(jobs.superseded_folders(session, output_dir)):
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(model["meter_readings"].inputFiles()) == 8
+    assert session.sql(f"FROM {model.sql('meter_readings')}").count() == 1200
+    assert_same_rows(jobs.meter_supply_quality(session, output_dir), data.specified("meter_supply_quality"))
+    plan = readings_with(model, "voltage")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("Bucketed: true") == 2
