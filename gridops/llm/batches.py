@@ -51,6 +51,24 @@ def annotate(
     return docs.select(*columns_except(docs, *added.names), F.inline(F.array(columns(*inputs))))
 
 
+def annotate_in_parts(
+    docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str, chunk_bytes: int
+) -> DataFrame:
+    """`annotate` for results that are larger than the `text`: they leave the worker chunk by chunk."""
+    limit_batches(docs.sparkSession)
+    added = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(added)
+
+    @F.arrow_udf(added)
+    def columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in chunk_slices(np.diff(flatten(texts)[1]), chunk_bytes):
+                yield pa.record_batch(compute(texts[part]), arrow_schema).to_struct_array()
+            _release_unused_memory()
+
+    return docs.select(*columns_except(docs, *added.names), F.inline(F.array(columns("text"))))
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping]], schema: str
 ) -> DataFrame:

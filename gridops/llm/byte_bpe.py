@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from gridops.llm.batches import annotate, as_lists, as_strings, flatten, offsets_of, share
+from gridops.llm.batches import annotate, annotate_in_parts, as_lists, as_strings, flatten, offsets_of, share
 from gridops.llm.caches import CACHE_ENTRIES, BoundedCache, PackedCache
 from gridops.llm.words import Words
 
@@ -28,7 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 8
 LEAF_IDS = 2048
 
-_CHUNK_BYTES = 2**20
+_CHUNK_BYTES = 2**19
+# Leaves and windows are remembered as Python objects, at about 200 bytes each.
+_MERGES_REMEMBERED = 80_000
 
 Tokens = tuple[int, ...]
 
@@ -45,7 +47,7 @@ class TreeEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = LEAF_BYTES) -> None:
         self._ranks, self._pattern, self._leaf_bytes = ranks, regex.compile(pattern), leaf_bytes
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._merged = BoundedCache(self._merge_each, CACHE_ENTRIES // 3)
+        self._merged = BoundedCache(self._merge_each, _MERGES_REMEMBERED)
         self._matches = PackedCache(self._encode_matches, CACHE_ENTRIES * 2 // 3)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
@@ -126,7 +128,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTER
     def encode(texts: pa.Array) -> dict:
         return {"ids": encoder.value.encode_all(texts)}
 
-    return annotate(docs, encode, "ids array<int>", chunk_bytes=_CHUNK_BYTES)
+    return annotate_in_parts(docs, encode, "ids array<int>", _CHUNK_BYTES)
 
 
 def with_decoded_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -145,4 +147,4 @@ def with_round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
         ids = encoder.encode_all(texts)
         return {"ids": ids, "decoded": decoder.decode_all(ids)}
 
-    return annotate(docs, there_and_back, "ids array<int>, decoded binary", chunk_bytes=_CHUNK_BYTES)
+    return annotate_in_parts(docs, there_and_back, "ids array<int>, decoded binary", _CHUNK_BYTES)

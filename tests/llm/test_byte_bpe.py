@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+from gridops.llm import byte_bpe
 from gridops.llm.byte_bpe import SPLIT_PATTERN, TreeEncoder, read_ranks, with_decoded_bytes, with_token_ids
 from gridops.llm.queries import BYTE_RANKS, byte_bpe_round_trip
 from gridops.llm.tokenizing import tokenizer_file
@@ -64,3 +65,12 @@ def test_other_columns_pass_and_missing_ids_spell_nothing(spark, ranks):
     assert tuples_of(decoded, "decoded", "row") == [("héllo".encode(), "mine")]
     gaps = spark.createDataFrame([(None,), ([None, ranks[b"x"]],)], "ids array<int>").coalesce(1)
     assert tuples_of(with_decoded_bytes(gaps, path), "decoded") == [(b"",), (b"x",)]
+
+
+def test_ids_stay_with_their_rows_when_a_batch_is_returned_in_many_parts(spark, ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CHUNK_BYTES", 64)
+    rows = numbered([None if number % 7 == 0 else f"text {number} " * (number % 20) for number in range(300)])
+    encoded = with_token_ids(frame(spark, rows).coalesce(1), tokenizer_file(BYTE_RANKS))
+    encode = library(ranks).encode_ordinary
+    expected = [{"doc_id": row["doc_id"], "ids": encode(row["text"] or "")} for row in rows]
+    assert_same_rows(encoded.select("doc_id", "ids"), expected)
