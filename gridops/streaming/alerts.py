@@ -4,6 +4,7 @@ Both depend on the order of a meter's readings; :mod:`gridops.streaming.ordered`
 when a record is settled. Untimely readings are ignored.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from gridops.operators.episodes import sustained_alerts, threshold_episodes
 from gridops.plans.meters.dashboard import QUIET_MINUTES
 from gridops.plans.meters.power_quality import metric_samples
 from gridops.sources.schemas import DOUBLE, METRICS, STRING, TIMESTAMP, struct
+from gridops.streaming.amendments import Reach
 from gridops.streaming.job import StreamOptions
 from gridops.streaming.ordered import OrderedJob, Outcome, Step, read_results
 from gridops.timeframe import DEFAULT_NOW, MINUTE, as_utc
@@ -114,8 +116,12 @@ def unresponsive_meter_stream(
         settled = (F.col("resumed_time") <= step.frontier).eqNullSafe(True)
         return Outcome(spans, settled, carried=spans.where(~settled).select(instants.columns))
 
-    readings = job.source("meter_readings").select("meter_id", "event_time", "enqueued_time", "interval_minutes")
-    job.run({"meter_readings": readings}, F.col("interval_minutes") == 1, advance)
+    def sources(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        readings = table("meter_readings").select("meter_id", "event_time", "enqueued_time", "interval_minutes")
+        return {"meter_readings": readings}
+
+    reach = Reach("meter_id", F.col("last_seen"), F.col("resumed_time"), sources)
+    job.run(sources(job.source), F.col("interval_minutes") == 1, advance, reach)
     return read_silences(spark, job.folder, now)
 
 

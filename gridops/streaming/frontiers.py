@@ -10,7 +10,7 @@ from gridops.streaming.job import StreamOptions
 from gridops.streaming.lateness import CLOCK_TOLERANCE
 from gridops.timeframe import MICROSECOND
 
-_BEGINNING_OF_TIME = -(2**60)
+BEGINNING_OF_TIME = -(2**60)
 
 
 @dataclass(frozen=True)
@@ -24,11 +24,11 @@ class Frontiers:
     """
 
     arrived: Mapping[str, int]
-    settled: int = _BEGINNING_OF_TIME
+    settled: int = BEGINNING_OF_TIME
 
     @classmethod
     def at_start(cls, sources: Iterable[str]) -> "Frontiers":
-        return cls(dict.fromkeys(sources, _BEGINNING_OF_TIME))
+        return cls(dict.fromkeys(sources, BEGINNING_OF_TIME))
 
     def advanced(self, reached: Mapping[str, int], options: StreamOptions) -> "Frontiers":
         """The frontiers after some of the sources have `reached` further arrival times."""
@@ -42,7 +42,7 @@ class Frontiers:
         """Per `source`, `arrived_until` and its `lag_seconds` behind the fastest; null while it has sent nothing."""
 
         def known(time: int) -> int | None:
-            return None if time == _BEGINNING_OF_TIME else time
+            return None if time == BEGINNING_OF_TIME else time
 
         rows = [(source, known(time), known(self.settled)) for source, time in self.arrived.items()]
         return spark.createDataFrame(rows, "source string, arrived long, settled long").select(

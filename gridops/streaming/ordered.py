@@ -7,7 +7,8 @@ A per-key state function would send every row of a flooding meter through one ta
 carry their unsettled rows from step to step in a table, and run skew-proof batch operators over them.
 
 Settled results are appended to the job's table, once and for good. Those that a straggler may still
-change are in ``open_<table>``, which every step replaces. Both are plain Parquet folders.
+change are in ``open_<table>``, which every step replaces. Both are plain Parquet folders. Only a job that may
+`amend_disorder` ever withdraws a settled row, by appending it to ``retracted_<table>``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,7 +23,8 @@ from pyspark.sql.types import StructType
 from gridops.functions.timestamps import micros
 from gridops.session import cached, concurrently
 from gridops.sources.sinks import AppendTable, ReplacedTable, SnapshotTable
-from gridops.streaming.frontiers import Frontiers
+from gridops.streaming.amendments import Reach, Rewind
+from gridops.streaming.frontiers import BEGINNING_OF_TIME, Frontiers
 from gridops.streaming.job import StreamOptions
 from gridops.streaming.lateness import arrival
 from gridops.streaming.steps import SteppedJob
@@ -61,9 +63,16 @@ class Outcome:
     carried: DataFrame
 
 
+def read_settled(spark: SparkSession, output_dir: str, table: str, schema: StructType) -> DataFrame:
+    """The settled rows of `table`. A row that was retracted counts only if it has been appended again since."""
+    retracted = AppendTable(spark, f"{output_dir}/retracted_{table}", schema)
+    settled = AppendTable(spark, f"{output_dir}/{table}", schema).read()
+    return settled if retracted.latest() is None else settled.exceptAll(retracted.read())
+
+
 def read_results(spark: SparkSession, output_dir: str, table: str, schema: StructType) -> DataFrame:
     """The settled rows of `table` and the open ones."""
-    settled = AppendTable(spark, f"{output_dir}/{table}", schema).read()
+    settled = read_settled(spark, output_dir, table, schema)
     return settled.union(ReplacedTable(spark, f"{output_dir}/open_{table}", schema).read())
 
 
@@ -83,31 +92,48 @@ class OrderedJob(SteppedJob):
         self._table, self._schema = table, schema
         self._steps = SnapshotTable(spark, self.path(f"steps/{table}"))
         self._settled = AppendTable(spark, self.path(table))
-        self._open = ReplacedTable(spark, self.path(f"open_{table}"))
-
-    def run(self, sources: Mapping[str, DataFrame], relevant: Column, advance: Callable[[Step], Outcome]) -> DataFrame:
+        self._retracted = AppendTable(spark, self.path(f"retracted_{table}"))
+        self._open = ReplacedTable(spark, self.path(f"open_{table}"), schema)
+
+    def run(
+        self,
+        sources: Mapping[str, DataFrame],
+        relevant: Column,
+        advance: Callable[[Step], Outcome],
+        reach: Reach | None = None,
+    ) -> DataFrame:
         """Let `advance` work through the `relevant` messages of the named `sources`, which have like columns.
 
-        Every message moves its own source's time on. Returns the results.
+        Every message moves its own source's time on. Returns the results, which can be amended if they have a `reach`.
         """
         counts = relevant & (arrival() == "on_time")
         messages = reduce(DataFrame.union, (rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
         self._release()
-        self.each_batch(messages, partial(self._work_through, list(sources), counts, advance))
+        self.each_batch(messages, partial(self._work_through, list(sources), counts, advance, reach))
         return read_results(self.spark, self.folder, self._table, self._schema)
 
     def _work_through(
-        self, sources: Sequence[str], counts: Column, advance: Callable, batch: DataFrame, batch_id: int
+        self,
+        sources: Sequence[str],
+        counts: Column,
+        advance: Callable,
+        reach: Reach | None,
+        batch: DataFrame,
+        batch_id: int,
     ) -> None:
         progress = self._steps.note()
         frontiers = Frontiers(**progress["frontiers"]) if progress else Frontiers.at_start(sources)
-        if progress and progress["batch"] == batch_id:
-            batch = batch.where(micros("enqueued_time") > progress["arrived_until"])
+        done_until = progress["arrived_until"] if progress and progress["batch"] == batch_id else BEGINNING_OF_TIME
+        batch = batch.where(micros("enqueued_time") > done_until)
         behind = counts & (micros("event_time") < frontiers.settled)
         lasts = (F.max(F.when(F.col("source") == name, micros("enqueued_time"))).alias(name) for name in sources)
         minutes = self._minutes(batch, F.count_if(behind).alias("too_late"), *lasts)
-        if too_late := sum(minute.too_late for minute in minutes):
-            self._set_aside(batch.where(behind), batch_id, too_late)
+        too_late = sum(minute.too_late for minute in minutes)
+        if too_late and reach and self.options.amend_disorder:
+            unchanged = progress | {"batch": batch_id, "arrived_until": done_until}
+            self._amend(batch.where(behind), reach, counts, advance, unchanged)
+        elif too_late:
+            self._set_aside(batch.where(behind), batch_id, too_late, can_amend=reach is not None)
 
         newest = {name: minute[name] for minute in minutes for name in sources if minute[name] is not None}
         ends = self._step_ends(minutes)
@@ -116,24 +142,53 @@ class OrderedJob(SteppedJob):
                 reached = {name: min(time, end) for name, time in newest.items()}
                 before, frontiers = frontiers, frontiers.advanced(reached, self.options)
                 with ExitStack() as caches:
-                    carried = None if self._steps.latest() is None else f"{self._steps.current_folder()}/carried"
-                    times = (F.timestamp_micros(F.lit(time)) for time in (before.settled, frontiers.settled))
-                    outcome = advance(Step(arrived, *times, lambda rows: caches.enter_context(cached(rows)), carried))
+                    outcome = advance(_step(arrived, before.settled, frontiers.settled, caches, self._carried_folder()))
                     self._commit(outcome, {"batch": batch_id, "arrived_until": end, "frontiers": asdict(frontiers)})
 
-    def _set_aside(self, messages: DataFrame, batch_id: int, count: int) -> None:
+    def _carried_folder(self) -> str | None:
+        return None if self._steps.latest() is None else f"{self._steps.current_folder()}/carried"
+
+    def _amend(self, late: DataFrame, reach: Reach, counts: Column, advance: Callable, progress: dict) -> None:
+        """A step that leaves the frontiers where they are, and puts the keys of `late` messages right up to there.
+
+        Repeating it changes nothing, so it needs no record of its own to survive a replay.
+        """
+        session, frontiers = late.sparkSession, Frontiers(**progress["frontiers"])
+        settled, still_open = read_settled(session, self.folder, self._table, self._schema), self._open.read()
+        rewind = Rewind(reach, late, settled.union(still_open))
+        messages = rewind.messages(self.tables, counts, max(frontiers.arrived.values()))
+        with ExitStack() as caches:
+            anew = self._parts(advance(_step(messages, BEGINNING_OF_TIME, frontiers.settled, caches, None)))
+            outdated = caches.enter_context(cached(rewind.outdated(settled)))
+            carried = session.read.schema(anew["carried"].schema).parquet(self._carried_folder())
+            parts = {
+                "settled": anew["settled"].exceptAll(outdated),
+                "retracted": outdated.exceptAll(anew["settled"]),
+                "open": anew["open"].union(rewind.of_other_keys(still_open)),
+                "carried": anew["carried"].union(rewind.of_other_keys(carried)),
+            }
+            self._save(parts, progress)
+
+    def _set_aside(self, messages: DataFrame, batch_id: int, count: int, can_amend: bool) -> None:
         if not self.options.set_aside_disorder:
             raise OutOfOrderError(
                 f"{count} new messages belong to a time for which {self._table} is settled. Start afresh with a "
                 "longer max_disorder or idle_after, or resume with set_aside_disorder to go on without them."
+                + (" Resume with amend_disorder to correct the results." if can_amend else "")
             )
         AppendTable(self.spark, self.path(f"set_aside_{self._table}")).append(batch_id, messages)
 
     def _commit(self, outcome: Outcome, progress: dict) -> None:
-        """Save a step's state and results in one rename, so that a crash keeps all of them or none."""
-        session, settled = outcome.results.sparkSession, outcome.settled.eqNullSafe(True)
+        self._save(self._parts(outcome), progress)
+
+    def _parts(self, outcome: Outcome) -> dict[str, DataFrame]:
+        settled = outcome.settled.eqNullSafe(True)
         results = {"settled": outcome.results.where(settled), "open": outcome.results.where(~settled)}
-        parts = {name: rows.select(self._schema.names) for name, rows in results.items()} | {"carried": outcome.carried}
+        return {name: rows.select(self._schema.names) for name, rows in results.items()} | {"carried": outcome.carried}
+
+    def _save(self, parts: Mapping[str, DataFrame], progress: dict) -> None:
+        """Save a step's state and results in one rename, so that a crash keeps all of them or none."""
+        session = parts["settled"].sparkSession
 
         def write(folder: str) -> None:
             concurrently(session, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)
@@ -147,5 +202,11 @@ class OrderedJob(SteppedJob):
             return
         if self._files.exists(folder := f"{self._steps.folder(number)}/open"):
             self._open.adopt(folder)
-        if self._files.exists(folder := f"{self._steps.folder(number)}/settled"):
-            self._files.rename(folder, self._settled.folder(number))
+        for part, table in (("settled", self._settled), ("retracted", self._retracted)):
+            if self._files.exists(folder := f"{self._steps.folder(number)}/{part}"):
+                self._files.rename(folder, table.folder(number))
+
+
+def _step(arrived: DataFrame, settled_until: int, frontier: int, caches: ExitStack, carried: str | None) -> Step:
+    times = (F.timestamp_micros(F.lit(time)) for time in (settled_until, frontier))
+    return Step(arrived, *times, lambda rows: caches.enter_context(cached(rows)), carried)

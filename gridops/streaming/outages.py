@@ -8,6 +8,7 @@ the first run, so a job that resumes keeps that number.
 """
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from gridops.operators.skew import salted_join, thin_copies
 from gridops.plans.outages.signals import outage_gasps
 from gridops.plans.weather.exposure import FRAME_LIFETIME, lasting_zones, located_gasps
 from gridops.sources.schemas import LONG, OUTAGE_GASP, STRING, TIMESTAMP, struct
+from gridops.streaming.amendments import Reach
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.ordered import OrderedJob, Outcome, Step
 from gridops.timeframe import MINUTE, SECOND, interval_text
@@ -99,16 +101,21 @@ def outage_episodes_stream(
 
     Untimely signals are ignored. An episode is in `open_outage_episodes` until no straggler can extend it,
     which takes a later message of any kind in both tables, and is then appended to `outage_episodes`. Returns both,
-    and so the same however far one table lags. Where alerts are rare, give the stream an `idle_after`.
+    and so the same however far one table lags. Where alerts are rare, give the stream an `idle_after`, and let it
+    `amend_disorder`: signals from a table that only seemed idle then still extend and join the settled episodes.
     """
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
     job = OrderedJob(spark, data_dir, "outage_episodes", _EPISODES, stream)
+    reach = Reach("meter_id", F.col("episode_start"), shifted("episode_end", gap), _possible_signals)
+    return job.run(_possible_signals(job.source), F.col("is_signal"), lambda step: _advance_episodes(step, gap), reach)
+
+
+def _possible_signals(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     times = ["meter_id", "event_time", "enqueued_time"]
-    readings = job.source("meter_readings").selectExpr(*times, "power_outage AS is_signal", "0L AS gasps", "reading_id")
-    alerts = job.source("meter_alerts").selectExpr(*times, f"message_type = '{OUTAGE_GASP}'", "1L", "alert_id")
-    sources = {"meter_readings": readings.withColumnRenamed("reading_id", "signal_id"), "meter_alerts": alerts}
-    return job.run(sources, F.col("is_signal"), lambda step: _advance_episodes(step, gap))
+    readings = table("meter_readings").selectExpr(*times, "power_outage AS is_signal", "0L AS gasps", "reading_id")
+    alerts = table("meter_alerts").selectExpr(*times, f"message_type = '{OUTAGE_GASP}'", "1L", "alert_id")
+    return {"meter_readings": readings.withColumnRenamed("reading_id", "signal_id"), "meter_alerts": alerts}
 
 
 def _advance_episodes(step: Step, gap: timedelta) -> Outcome:
