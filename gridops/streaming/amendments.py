@@ -25,14 +25,16 @@ from gridops.timeframe import MICROSECOND, TimeRange
 class Reach:
     """Which messages a result hangs on: those of its `key` with an event time from `first` to `last`, or on, if null.
 
-    Working from any result's `first` on must give that result and all later ones, and a message that comes twice must
-    count once. `sources` gives the job's messages, by table, from a function that opens a table.
+    `sources` gives the job's messages, by table, from a function that opens a table. A message is late once the
+    frontier has passed its `deadline`. Working from any result's `first` on must give that result and all later ones.
+    A message that comes twice must count once, unless all messages of a key have the same deadline.
     """
 
     key: str
     first: Column
     last: Column
     sources: Callable[[Callable[[str], DataFrame]], Mapping[str, DataFrame]]
+    deadline: Column | str = "event_time"
 
 
 class Rewind:
@@ -68,5 +70,11 @@ class Rewind:
         return lookup(rows, self._restarts, self._reach.key, spread_by, how)
 
 
+def changed(results: DataFrame, others: DataFrame) -> DataFrame:
+    """The `results` that are not among the `others`. Doubles play no part, as sums differ by the order of adding."""
+    exact = F.struct(*(name for name, kind in results.dtypes if kind != "double")).alias("exact")
+    return results.select("*", exact).join(others.select(exact), "exact", "left_anti").drop("exact")
+
+
 def _moment(microseconds: int) -> datetime:
     return datetime.fromtimestamp(0, UTC) + microseconds * MICROSECOND

@@ -44,7 +44,7 @@ class StreamOptions:
     Jobs that go by the order of arrival wait `max_disorder` longer before they settle a result, for files
     that land late. A message that comes later still stops such a job, unless it may `set_aside_disorder`.
     Of several sources they wait for the slowest: without end, or until it is `idle_after` behind the fastest.
-    With `amend_disorder`, the jobs for outage episodes and silences correct what they have settled instead.
+    With `amend_disorder`, those for outage episodes, silences and feeder minutes correct what they have settled.
     """
 
     output_dir: str | None = None

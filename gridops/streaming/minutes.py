@@ -1,6 +1,7 @@
 """Per-minute figures kept up to date as messages arrive."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from gridops.operators.skew import lookup
 from gridops.plans.assets.hierarchy import meters_with
 from gridops.sources.schemas import BATTERY_WARNING, DOUBLE, LAST_GASP, LONG, OUTAGE_GASP, STRING, TIMESTAMP, struct
 from gridops.sources.sinks import AppendTable, SnapshotTable
+from gridops.streaming.amendments import Reach
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.ordered import OrderedJob, Outcome, Step
-from gridops.timeframe import MINUTE
+from gridops.timeframe import MICROSECOND, MINUTE
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +54,14 @@ def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
         averaged = minutes.withColumn("avg_power_kw", F.try_divide("power_sum", "power_count"))
         return Outcome(averaged, settled, carried=minutes.where(~settled))
 
-    measures = ["energy_net_kwh", "active_power_kw", "frequency_hz"]
-    readings = job.source("meter_readings").select("meter_id", "event_time", "enqueued_time", *measures)
-    return job.run({"meter_readings": readings}, F.lit(True), advance)
+    def sources(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        measures = ["energy_net_kwh", "active_power_kw", "frequency_hz"]
+        readings = table("meter_readings").select("meter_id", "event_time", "enqueued_time", minute_start(), *measures)
+        return {"meter_readings": readings}
+
+    minute_end = shifted("minute_start", MINUTE - MICROSECOND)
+    reach = Reach("minute_start", F.col("minute_start"), minute_end, sources, deadline=minute_end)
+    return job.run(sources(job.source), F.lit(True), advance, reach)
 
 
 def run_totals(counters: DataFrame) -> DataFrame:

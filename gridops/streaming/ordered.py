@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from gridops.functions.timestamps import micros
 from gridops.session import cached, concurrently
 from gridops.sources.sinks import AppendTable, ReplacedTable, SnapshotTable
-from gridops.streaming.amendments import Reach, Rewind
+from gridops.streaming.amendments import Reach, Rewind, changed
 from gridops.streaming.frontiers import BEGINNING_OF_TIME, Frontiers
 from gridops.streaming.job import StreamOptions
 from gridops.streaming.lateness import arrival
@@ -125,11 +125,12 @@ class OrderedJob(SteppedJob):
         frontiers = Frontiers(**progress["frontiers"]) if progress else Frontiers.at_start(sources)
         done_until = progress["arrived_until"] if progress and progress["batch"] == batch_id else BEGINNING_OF_TIME
         batch = batch.where(micros("enqueued_time") > done_until)
-        behind = counts & (micros("event_time") < frontiers.settled)
+        amends = reach is not None and self.options.amend_disorder
+        behind = counts & (micros(reach.deadline if amends else "event_time") < frontiers.settled)
         lasts = (F.max(F.when(F.col("source") == name, micros("enqueued_time"))).alias(name) for name in sources)
         minutes = self._minutes(batch, F.count_if(behind).alias("too_late"), *lasts)
         too_late = sum(minute.too_late for minute in minutes)
-        if too_late and reach and self.options.amend_disorder:
+        if too_late and amends:
             unchanged = progress | {"batch": batch_id, "arrived_until": done_until}
             self._amend(batch.where(behind), reach, counts, advance, unchanged)
         elif too_late:
@@ -162,8 +163,8 @@ class OrderedJob(SteppedJob):
             outdated = caches.enter_context(cached(rewind.outdated(settled)))
             carried = session.read.schema(anew["carried"].schema).parquet(self._carried_folder())
             parts = {
-                "settled": anew["settled"].exceptAll(outdated),
-                "retracted": outdated.exceptAll(anew["settled"]),
+                "settled": changed(anew["settled"], outdated),
+                "retracted": changed(outdated, anew["settled"]),
                 "open": anew["open"].union(rewind.of_other_keys(still_open)),
                 "carried": anew["carried"].union(rewind.of_other_keys(carried)),
             }

@@ -25,7 +25,7 @@ from tests.support import (
     tuples_of,
 )
 
-AMENDING_JOBS = ("outage_episodes_stream", "unresponsive_meter_stream")
+AMENDING_JOBS = ("outage_episodes_stream", "unresponsive_meter_stream", "minute_energy_stream")
 
 
 def dark(meter_id, *minutes):
@@ -77,13 +77,23 @@ def test_late_readings_end_a_silence_without_earlier_days_being_read(spark, data
     assert silences_after(1, (-48, -46)) == [(at(-5000), at(-50)), (at(-44), at())]
 
 
+def test_readings_count_once_on_both_sides_of_a_frontier_that_cuts_their_minute(spark, data, output_dir):
+    options = StreamOptions(output_dir, amend_disorder=True)
+    for times in ([at(-11), at(-10), at(0, 30)], [at(-11, 59), at(-10, 20), at(-10, 40)]):
+        data.add(meter_readings=[reading("M", time, energy_net_kwh=1.0) for time in times])
+        minutes = jobs.minute_energy_stream(spark, str(data), stream=options)
+    assert tuples_of(minutes, "minute_start", "energy_net_kwh") == [(at(-11), 2), (at(-10), 3), (at(), 1)]
+    assert [row[1:3] for row in appended(spark, output_dir, "retracted_feeder_minutes")] == [(at(-11), 1)]
+
+
 def test_files_in_any_order_give_the_result_of_one_batch(spark, tmp_path):
-    tables = awkward_tables(seed=4)
+    static = awkward_tables(seed=4)
+    streamed = {table: static.pop(table) for table in ("meter_readings", "meter_alerts")}
 
     def run(session, name):
-        rng, data = random.Random(name), DataFolder.empty(tmp_path / name / "data")
+        rng, data = random.Random(name), DataFolder.empty(tmp_path / name / "data").add(**static)
         options = StreamOptions(str(tmp_path / name / "output"), amend_disorder=True)
-        shuffled = {table: rng.sample(tables[table], len(tables[table])) for table in ("meter_readings", "meter_alerts")}
+        shuffled = {table: rng.sample(rows, len(rows)) for table, rows in streamed.items()}
         for wave in range(3):
             data.add(**{table: rows[wave::3] for table, rows in shuffled.items()})
             assert_same_rows(rows_of(getattr(jobs, name)(session, str(data), stream=options)), data.specified(name))
