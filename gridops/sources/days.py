@@ -19,7 +19,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from gridops.functions.timestamps import utc_clock
 from gridops.sources.buckets import Buckets
@@ -281,6 +281,45 @@ class BucketedDayTable(DayTable):
         return rows.select(*self.schema.names, DATE_PARTITION, _file())
 
 
+class OutputTable(DayTable):
+    """What a streaming job appends to, and compacts itself `every` so many batches, or never.
+
+    A batch stays a plain folder of files, which costs the job nothing extra to write. Rows are filed under days
+    only as they are merged: by their `event_time`, or else by their first time, or else all under none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, every: int | None = None) -> None:
+        times = [column.name for column in schema if column.dataType == TimestampType()] or ["timestamp(NULL)"]
+        super().__init__(spark, path, schema, "event_time" if "event_time" in times else times[0])
+        self._every = every
+
+    def append(self, batch_id: int, rows: DataFrame, rebalance: bool = False) -> None:
+        super().append(batch_id, rows, rebalance)
+        self.compact_if_due(batch_id)
+
+    def compact_if_due(self, batch_id: int) -> None:
+        if compaction_is_due(batch_id, self._every):
+            self.compact()
+
+    def rows(self) -> DataFrame:
+        """All rows, in the table's own columns."""
+        is_merged = self._files.exists(self._compactions.path)
+        return self.read().drop(DATE_PARTITION) if is_merged else AppendTable.read(self)
+
+    def _write_batch(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
+        (rows.hint("rebalance") if rebalance else rows).write.parquet(folder)
+
+    def _scan(self, base: str, paths: list[str]) -> DataFrame:
+        if base != self.path or not paths:
+            return super()._scan(base, paths)
+        return self.with_day(self._read(*paths).select("*", _file())).select(*self.schema.names, DATE_PARTITION, "file")
+
+
+def compaction_is_due(batch_id: int, every: int | None) -> bool:
+    """This goes by the number alone, so a batch that is replayed makes up for a compaction that failed."""
+    return every is not None and (batch_id + 1) % every == 0
+
+
 def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
 

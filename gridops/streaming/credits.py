@@ -14,7 +14,7 @@ from gridops.functions.common import sort_prefix
 from gridops.functions.timestamps import bin_start, micros
 from gridops.operators.skew import lookup
 from gridops.operators.validity import PERIOD, as_of_events, valid_at
-from gridops.sources.days import BATCHES_PER_COMPACTION, DATE_PARTITION, DayTable
+from gridops.sources.days import DATE_PARTITION, DayTable, compaction_is_due
 from gridops.sources.schemas import BOOLEAN, DOUBLE, LONG, METER_READINGS, STRING, TIMESTAMP, struct
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
@@ -70,7 +70,7 @@ class CreditStore:
         if changed and step and (recounted := self._in_newly_cut_hours(step)) is not None:
             stretches = stretches.union(self._summed(recounted, 2 * step + 1, restates=True))
         self._stretches.append(number, stretches)
-        if number % BATCHES_PER_COMPACTION == 0:
+        if compaction_is_due(step, self._job.options.batches_per_merge):
             self._stretches.compact(_standing)
 
     def _dated_cuts(self, step: int) -> DataFrame:

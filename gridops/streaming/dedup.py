@@ -18,7 +18,7 @@ from gridops.operators.skew import broadcast_if_small
 from gridops.session import cached
 from gridops.sources.filesystem import numbers_from
 from gridops.sources.schemas import LONG, STRING, TIMESTAMP, struct
-from gridops.sources.sinks import AppendTable, SnapshotTable
+from gridops.sources.sinks import SnapshotTable
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.steps import SteppedJob
 from gridops.timeframe import SECOND
@@ -99,7 +99,7 @@ def message_dedup_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
     may be stored in any order, and is taken in steps of `files_per_batch`. Returns the table without the bodies.
     """
     job = SteppedJob(spark, data_dir, "message-dedup", stream)
-    known, table = _KnownIds(job), AppendTable(spark, job.path("first_deliveries"), _FIRST_DELIVERIES)
+    known, table = _KnownIds(job), job.output("first_deliveries", _FIRST_DELIVERIES)
 
     def let_through(arrived: DataFrame, step: int, _: int) -> None:
         if table.has(step):
@@ -111,4 +111,4 @@ def message_dedup_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
 
     with known.running() as query:
         job.each_step(job.source("bus_messages").where(F.col("topic").isin(*MESSAGE_ID_FIELDS)), let_through)
-    return table.read().drop("body")
+    return table.rows().drop("body")

@@ -8,8 +8,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridops.session import cached, concurrently, default_settings, is_local, output_folder
+from gridops.sources.days import BATCHES_PER_COMPACTION, OutputTable
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.sinks import AppendTable
 from gridops.sources.tables import Tables
@@ -39,7 +41,8 @@ class StreamOptions:
     `output_dir` holds its tables and checkpoint; give the same one again to resume. Without an `interval`
     the job drains what is there and returns; with one it runs a batch that often until it is stopped.
     `files_per_batch` cuts a backlog into batches of that many files or, where order matters, of as many rows;
-    there `rows_per_step` may give the number itself.
+    there `rows_per_step` may give the number itself. After `batches_per_merge` batches, or never, a job merges the
+    small files of its own tables.
 
     Jobs that go by the order of arrival wait `max_disorder` longer before they settle a result, for files
     that land late. A message that comes later still stops such a job, unless it may `set_aside_disorder`.
@@ -55,6 +58,17 @@ class StreamOptions:
     idle_after: timedelta | None = None
     rows_per_step: int | None = None
     amend_disorder: bool = False
+    batches_per_merge: int | None = BATCHES_PER_COMPACTION
+
+    def __post_init__(self) -> None:
+        if self.batches_per_merge is not None and self.batches_per_merge < 1:
+            raise ValueError("batches_per_merge must be 1 or more, or None")
+
+
+def read_output(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """A table that a job appends to, from its merged days and the batches since. The job may be running."""
+    batches = AppendTable(spark, f"{output_dir}/{table}")
+    return OutputTable(spark, batches.path, batches.read_batches(batches.latest()).schema).rows()
 
 
 class StreamJob:
@@ -73,6 +87,9 @@ class StreamJob:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def output(self, table: str, schema: StructType) -> OutputTable:
+        return OutputTable(self.spark, self.path(table), schema, self.options.batches_per_merge)
+
     def pinned(self, setting: str, value: int) -> int:
         """A setting that the job's state depends on: `value` for a new checkpoint, and ever after what it was then."""
         files, path = FileSystem(self.spark, self.folder), f"{self.checkpoint_folder}/{setting}"
@@ -124,7 +141,7 @@ class StreamJob:
 
         Turn `cache` off where a batch is cheaper to read again than to keep.
         """
-        sinks = {name: AppendTable(self.spark, self.path(name), part.schema) for name, part in split(stream).items()}
+        sinks = {name: self.output(name, part.schema) for name, part in split(stream).items()}
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if cache else nullcontext():
@@ -132,7 +149,7 @@ class StreamJob:
                 concurrently(batch.sparkSession, lambda name: sinks[name].append(batch_id, parts[name]), sinks)
 
         self.each_batch(stream, write)
-        return {name: sink.read() for name, sink in sinks.items()}
+        return {name: sink.rows() for name, sink in sinks.items()}
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.options.interval is None:

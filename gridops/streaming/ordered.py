@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from gridops.functions.timestamps import micros
 from gridops.session import cached, concurrently
+from gridops.sources.days import OutputTable
 from gridops.sources.sinks import AppendTable, ReplacedTable, SnapshotTable
 from gridops.streaming.amendments import Reach, Rewind, changed
 from gridops.streaming.frontiers import BEGINNING_OF_TIME, Frontiers
@@ -65,9 +66,9 @@ class Outcome:
 
 def read_settled(spark: SparkSession, output_dir: str, table: str, schema: StructType) -> DataFrame:
     """The settled rows of `table`. A row that was retracted counts only if it has been appended again since."""
-    retracted = AppendTable(spark, f"{output_dir}/retracted_{table}", schema)
-    settled = AppendTable(spark, f"{output_dir}/{table}", schema).read()
-    return settled if retracted.latest() is None else settled.exceptAll(retracted.read())
+    retracted = OutputTable(spark, f"{output_dir}/retracted_{table}", schema)
+    settled = OutputTable(spark, f"{output_dir}/{table}", schema).rows()
+    return settled if retracted.latest() is None else settled.exceptAll(retracted.rows())
 
 
 def read_results(spark: SparkSession, output_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -91,8 +92,7 @@ class OrderedJob(SteppedJob):
         super().__init__(spark, data_dir, table.replace("_", "-"), options)
         self._table, self._schema = table, schema
         self._steps = SnapshotTable(spark, self.path(f"steps/{table}"))
-        self._settled = AppendTable(spark, self.path(table))
-        self._retracted = AppendTable(spark, self.path(f"retracted_{table}"))
+        self._settled, self._retracted = self.output(table, schema), self.output(f"retracted_{table}", schema)
         self._open = ReplacedTable(spark, self.path(f"open_{table}"), schema)
 
     def run(
@@ -203,9 +203,12 @@ class OrderedJob(SteppedJob):
             return
         if self._files.exists(folder := f"{self._steps.folder(number)}/open"):
             self._open.adopt(folder)
-        for part, table in (("settled", self._settled), ("retracted", self._retracted)):
+        tables = {"settled": self._settled, "retracted": self._retracted}
+        for part, table in tables.items():
             if self._files.exists(folder := f"{self._steps.folder(number)}/{part}"):
                 self._files.rename(folder, table.folder(number))
+        for table in tables.values():
+            table.compact_if_due(number)
 
 
 def _step(arrived: DataFrame, settled_until: int, frontier: int, caches: ExitStack, carried: str | None) -> Step:

@@ -19,7 +19,7 @@ from gridops.plans.series.reports import marked_series
 from gridops.plans.series.tags import TagChoice
 from gridops.session import cached, concurrently
 from gridops.sources.bus import bus_readings
-from gridops.sources.days import BATCHES_PER_COMPACTION, DayTable
+from gridops.sources.days import DayTable, compaction_is_due
 from gridops.sources.schemas import DOUBLE, METRICS, STRING, TIMESTAMP, struct
 from gridops.sources.tables import Tables
 from gridops.streaming.job import StreamJob, StreamOptions
@@ -62,7 +62,7 @@ class Rollups:
         sources = {False: job.source("meter_readings"), True: bus_readings(job.bus())}
         values = (rows.select(*_VALUES.names, F.lit(is_bus).alias("is_message")) for is_bus, rows in sources.items())
         rollups = cls(spark, data_dir, job.folder)
-        job.each_batch(reduce(DataFrame.union, values), rollups._append)
+        job.each_batch(reduce(DataFrame.union, values), partial(rollups._append, options.batches_per_merge))
         return rollups
 
     def bins(self, choice: TagChoice, axis: Axis) -> DataFrame:
@@ -97,14 +97,14 @@ class Rollups:
         tables = {table: partial(_merged, step=level) for level, table in self._levels.items()} | {self._messages: None}
         concurrently(self._stored.spark, lambda table: table.compact(tables[table]), tables)
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
+    def _append(self, batches_per_merge: int | None, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self._messages.append(batch_id, batch.where("is_message"))
             finer = as_summaries(batch, "meter_id", METRICS)
             for level, table in self._levels.items():
                 table.append(batch_id, _merged(finer, level))
                 finer = table.read_batches(batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        if compaction_is_due(batch_id, batches_per_merge):
             self.compact()
 
 

@@ -11,10 +11,10 @@ from gridops.functions.common import Selection, chosen
 from gridops.plans.assets.model import MeterModel
 from gridops.session import cached, concurrently
 from gridops.sources.bus import as_type, parse_meter_messages, parse_vehicle_messages, parse_weather_messages
-from gridops.sources.days import BATCHES_PER_COMPACTION, MERGED_DAYS, DayTable
+from gridops.sources.days import MERGED_DAYS, DayTable, compaction_is_due
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.schemas import ANY_PAYLOAD, BUS_MESSAGES, INTERVAL_READING, READING_PAYLOAD, SCHEMAS, struct
-from gridops.sources.sinks import AppendTable, ReplacedTable
+from gridops.sources.sinks import ReplacedTable
 from gridops.sources.tables import EVENT_TIMES, Tables
 from gridops.streaming.job import StreamJob, StreamOptions
 
@@ -69,7 +69,7 @@ class TelemetryStore:
             self._append(batch, batch_id)
             if then:
                 then(lambda name: self._sinks[name].read_batches(batch_id + 1), batch_id)
-            if self.tables.additions and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            if self.tables.additions and compaction_is_due(batch_id, self._job.options.batches_per_merge):
                 concurrently(self._job.spark, DayTable.compact, self._sinks.values())
 
         self._job.each_batch(self._job.bus(), take_in)
@@ -104,7 +104,7 @@ class TelemetryStore:
                     return
                 by_topic = (messages.select(*BUS_MESSAGES.names, "reject_reason") for messages in parsed.values())
                 rejected = reduce(DataFrame.union, by_topic).where(F.isnotnull("reject_reason"))
-                AppendTable(batch.sparkSession, self._job.path(name)).append(batch_id + 1, rejected)
+                self._job.output(name, rejected.schema).append(batch_id + 1, rejected)
 
             concurrently(batch.sparkSession, write, [*self._names, "rejected_messages"])
 
@@ -170,7 +170,7 @@ def compact_store(
 
 
 def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of a store, or of rollups, whose rows a compaction has copied. This library never deletes them.
+    """List the folders of a store or another output whose rows a compaction has copied. This library deletes none.
 
     They may go once every stream on the store has caught up, and every session has registered its SQL anew.
     """

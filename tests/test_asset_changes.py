@@ -66,8 +66,7 @@ def plain_credits(changes, readings, meter_ids):
                 yield {"meter_id": meter_id, "valid_from": start, "valid_to": end, **path, **totals}
 
 
-def test_credits_equal_a_plain_replay_whatever_the_order_of_arrival(spark, grid, output_dir, monkeypatch):
-    monkeypatch.setattr(credits, "BATCHES_PER_COMPACTION", 2)
+def test_credits_equal_a_plain_replay_whatever_the_order_of_arrival(spark, grid, output_dir):
     rng, meter_ids = random.Random(5), [f"M{number}" for number in range(6)]
 
     def any_change():
@@ -83,7 +82,7 @@ def test_credits_equal_a_plain_replay_whatever_the_order_of_arrival(spark, grid,
     ]
     for wave in range(3):
         grid.add(asset_changes=changes[wave::3] + changes[:2], meter_readings=readings[wave::3])
-        result = jobs.asset_change_stream(spark, str(grid), stream=StreamOptions(output_dir))
+        result = jobs.asset_change_stream(spark, str(grid), stream=StreamOptions(output_dir, batches_per_merge=2))
         forget_last_commit(output_dir)
     assert_same_rows(result, list(plain_credits(changes, readings, meter_ids)))
 

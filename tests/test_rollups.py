@@ -11,7 +11,6 @@ from gridops import jobs
 from gridops.functions.timestamps import BIN_ORIGIN
 from gridops.operators.rollups import cover
 from gridops.plans.series.tags import TagChoice
-from gridops.streaming import rollups
 from gridops.streaming.job import StreamOptions
 from gridops.streaming.rollups import Rollups
 from gridops.timeframe import CUSTOM_PERIOD, DAY, HOUR, MICROSECOND, MINUTE, STEPS, SeriesWindow, TimeRange, parse_span
@@ -82,12 +81,11 @@ def test_report_of_a_year_equals_that_from_the_readings(spark, year, aggregation
     assert_same_rows(jobs.long_range_series_report(spark, str(data), stream=options, **request), expected)
 
 
-def test_late_reading_corrects_its_minute_hour_and_day_and_compaction_merges_them(spark, data, output_dir, monkeypatch):
-    monkeypatch.setattr(rollups, "BATCHES_PER_COMPACTION", 3)
+def test_late_reading_corrects_its_minute_hour_and_day_and_compaction_merges_them(spark, data, output_dir):
     long_ago = at(-60) - 100 * DAY
 
     def bins_after(**tables):
-        kept = Rollups.kept_current(spark, str(data.add(**tables)), StreamOptions(output_dir))
+        kept = Rollups.kept_current(spark, str(data.add(**tables)), StreamOptions(output_dir, batches_per_merge=3))
         whole_day = {"start": long_ago, "end": long_ago + DAY - MICROSECOND}
         windows = (SeriesWindow(CUSTOM_PERIOD, step, 1500, **whole_day) for step in ("1min", "1hour", "1day"))
         answers = [kept.tag_bins(POWER, window) for window in windows]
