@@ -18,7 +18,7 @@ from gridops.timeframe import MINUTE
 _SEARCH_SLOT = 10 * MINUTE
 
 
-def threshold_episodes(samples: DataFrame, key: str, threshold: float) -> DataFrame:
+def threshold_episodes(samples: DataFrame, key: str, threshold: float, few: bool = False) -> DataFrame:
     """One row per maximal run of consecutive samples above `threshold`.
 
     Columns: the key, `episode_start`, `episode_end`, `sample_count`, `peak`, `previous_value` (of the
@@ -27,12 +27,9 @@ def threshold_episodes(samples: DataFrame, key: str, threshold: float) -> DataFr
     Runs are found inside time slices, in parallel. Only the first and last run of each slice are then
     brought together by key and stitched, so no task ever sorts all samples of a busy key. Keys that
     never pass the threshold are skipped, provided that the list of the others can be broadcast. The
-    samples are read twice.
+    samples are read twice. Say so if they are `few`, as skipping keys then costs more than it saves.
     """
-    ever_above = checkpoint(samples.where(F.col("value") > threshold).select(key).distinct())
-    if fits_broadcast(ever_above):
-        samples = samples.join(F.broadcast(ever_above), key, "left_semi")
-    runs = _runs_within_slices(checkpoint(samples), key, threshold)
+    runs = _runs_within_slices(samples if few else _without_calm_keys(samples, key, threshold), key, threshold)
     enclosed = F.col("previous_value").isNotNull() & F.col("cleared_time").isNotNull()
     above = F.col("peak") > threshold
     by_time = Window.partitionBy(key, "lane").orderBy("episode_start")
@@ -61,6 +58,13 @@ def threshold_episodes(samples: DataFrame, key: str, threshold: float) -> DataFr
     )
 
 
+def _without_calm_keys(samples: DataFrame, key: str, threshold: float) -> DataFrame:
+    ever_above = checkpoint(samples.where(F.col("value") > threshold).select(key).distinct())
+    if fits_broadcast(ever_above):
+        samples = samples.join(F.broadcast(ever_above), key, "left_semi")
+    return checkpoint(samples)
+
+
 def _runs_within_slices(samples: DataFrame, key: str, threshold: float) -> DataFrame:
     """Each slice's runs above the threshold, and its first and last sample where those are not above."""
     slice_key = ["slice_hash", key, "time_slice"]

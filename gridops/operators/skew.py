@@ -168,6 +168,8 @@ def with_time_slice(rows: DataFrame, key: str) -> DataFrame:
     """
     timed = rows.withColumns({"hour": bin_start("event_time", HOUR), "second": bin_start("event_time", SECOND)})
     busy_hours = F.broadcast(checkpoint(hot_groups(timed, [key, "hour"]).withColumnRenamed("pieces", "hour_pieces")))
+    if busy_hours.isEmpty():
+        return timed.select(*rows.columns, micros("hour").alias("time_slice"))
     busy_seconds = F.broadcast(hot_groups(timed.join(busy_hours, [key, "hour"]), [key, "second"]))
     width = F.ceil((SECOND // MICROSECOND) / F.coalesce("pieces", F.lit(1)))
     into_second = (micros("event_time") - micros("second")) % width

@@ -112,8 +112,9 @@ def thd_episodes(
 
     Only a reading at or below the threshold ends an episode; silence does not.
     """
-    samples = metric_samples(Tables(spark, data_dir)["meter_readings"], "thd_current_percent")
-    return threshold_episodes(samples, "meter_id", threshold).select(
+    tables = Tables(spark, data_dir)
+    samples = metric_samples(tables["meter_readings"], "thd_current_percent")
+    return threshold_episodes(samples, "meter_id", threshold, few=tables.fits_one_task("meter_readings")).select(
         "meter_id",
         "episode_start",
         "episode_end",

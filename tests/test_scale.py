@@ -92,6 +92,18 @@ def test_a_burst_within_one_second_is_cut_into_unbroken_slices(spark, monkeypatc
     assert slices == sorted(slices) and max(map(slices.count, set(slices))) <= 100
 
 
+def test_rows_without_a_busy_hour_are_sliced_without_a_join(spark):
+    rows = spark.range(3).select(F.lit("M").alias("key"), F.timestamp_seconds(F.col("id") * 2000).alias("event_time"))
+    sliced = skew.with_time_slice(rows, "key")
+    assert tuples_of(sliced, "time_slice") == [(0,), (0,), (3_600_000_000,)]
+    assert "Join" not in sliced._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_skipping_calm_meters_of_a_large_table_changes_no_episode(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(tables, "SPLIT_BYTES", 0)
+    assert_same_rows(jobs.thd_episodes(spark, str(awkward_data)), awkward_data.specified("thd_episodes"))
+
+
 def test_copies_are_thinned_where_they_are_read(spark):
     rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id")
     kept = [number for (number,) in tuples_of(skew.thin_copies(rows, "id"))]
