@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ FILE_BYTES = 128 * 2**20
 # How often a job compacts the tables that only it writes: hourly, at a batch every ten seconds.
 BATCHES_PER_COMPACTION = 360
 
+# The days from a first to a last one. None leaves that end open.
+Days = tuple[date | None, date | None]
+
 # The value under which Spark files rows without a day.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _REPORT = """
@@ -127,10 +131,17 @@ class DayTable(AppendTable):
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows with their `event_date`, all or from the `first` to the `last` day. Other days are not listed."""
-        layout, day = self.layout(), F.col(DATE_PARTITION)
-        days = {name for name in layout.days if (not first or name >= str(first)) and (not last or name <= str(last))}
-        rows = self._open([*layout.day_folders(days), *self._fresh_batches(layout)]).drop("file")
-        return rows.where((day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True)))
+        return self.read_days([(first, last)])
+
+    def read_days(self, stretches: Sequence[Days]) -> DataFrame:
+        """Like `read`, for several `stretches` in one scan. The days between them are not listed either."""
+
+        def is_wanted(day: str) -> bool:
+            return any((not first or day >= str(first)) and (not last or day <= str(last)) for first, last in stretches)
+
+        layout = self.layout()
+        folders = layout.day_folders(set(filter(is_wanted, layout.days)))
+        return self._open([*folders, *self._fresh_batches(layout)]).drop("file").where(is_on(stretches))
 
     def files(self) -> DataFrame:
         """The files that readers now take rows from: `event_date`, `file_path`, `file_size` and `row_count`."""
@@ -315,6 +326,13 @@ class OutputTable(DayTable):
         return self.with_day(self._read(*paths).select("*", _file())).select(*self.schema.names, DATE_PARTITION, "file")
 
 
+def is_on(stretches: Sequence[Days]) -> Column:
+    """Whether a row is filed under a day of any of the `stretches`."""
+    day, always = F.col(DATE_PARTITION), F.lit(True)
+    within = ((day >= first if first else always) & (day <= last if last else always) for first, last in stretches)
+    return reduce(or_, within)
+
+
 def compaction_is_due(batch_id: int, every: int | None) -> bool:
     """This goes by the number alone, so a batch that is replayed makes up for a compaction that failed."""
     return every is not None and (batch_id + 1) % every == 0

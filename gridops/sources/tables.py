@@ -1,8 +1,8 @@
 """The input tables of a data folder, as DataFrames or as streams."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import text_literal
 from gridops.functions.timestamps import parse_iso_time
-from gridops.sources.days import BLANK_DAY, DATE_PARTITION, MERGED_DAYS, DayTable, Layout
+from gridops.sources.days import BLANK_DAY, DATE_PARTITION, MERGED_DAYS, Days, DayTable, Layout, is_on
 from gridops.sources.filesystem import FileSystem
 from gridops.sources.schemas import SCHEMAS
-from gridops.timeframe import TimeRange, as_utc
+from gridops.timeframe import TimeRange, as_utc, in_any
 
 # The tables of events, and the time that tells the day of each row.
 EVENT_TIMES = {
@@ -70,9 +70,7 @@ class Tables:
 
     def on_days(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
         """The table less such days before `start` and after `end` as can be skipped without opening their files."""
-        days = [time and as_utc(time).date() for time in (start, end)]
-        parts = (on_days(part._read(name, *days), start, end) for part in self._parts(name))
-        return reduce(DataFrame.union, (rows.drop(*set(rows.columns) - {*SCHEMAS[name].names}) for rows in parts))
+        return self._on_any_days(name, [days_of(start, end)])
 
     def since(self, name: str, start: datetime) -> DataFrame:
         """The rows whose `event_time` is at or after `start`."""
@@ -82,9 +80,9 @@ class Tables:
         """The rows that `since` leaves out."""
         return self.on_days(name, None, end).where(F.col("event_time") < as_utc(end))
 
-    def during(self, name: str, time_range: TimeRange) -> DataFrame:
-        """The rows whose `event_time` lies in `time_range`."""
-        return self.on_days(name, time_range.start, time_range.end).where(time_range.covers())
+    def during(self, name: str, *ranges: TimeRange) -> DataFrame:
+        """The rows whose `event_time` lies in any of the `ranges`, in one scan."""
+        return self._on_any_days(name, [days_of(part.start, part.end) for part in ranges]).where(in_any(ranges))
 
     def recent(self, name: str, span: timedelta, now: datetime) -> DataFrame:
         """The rows of the `span` up to `now`, both ends included."""
@@ -172,19 +170,19 @@ class Tables:
     def _location(self) -> str:
         return FileSystem(self.spark, self.data_dir).qualified(self.data_dir)
 
-    def _read(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    def _on_any_days(self, name: str, stretches: Sequence[Days]) -> DataFrame:
+        parts = (part._read(name, stretches) for part in self._parts(name))
+        return reduce(DataFrame.union, (rows.drop(*set(rows.columns) - {*SCHEMAS[name].names}) for rows in parts))
+
+    def _read(self, name: str, stretches: Sequence[Days] = ((None, None),)) -> DataFrame:
         if self._is_compacted(name):
-            return self.day_table(name).read(first, last)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            return self.day_table(name).read_days(stretches)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return rows.where(is_on(stretches)) if DATE_PARTITION in rows.columns else rows
 
 
-def on_days(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Of `rows` that are partitioned by day, those of the days from `start` to `end`. Any others stay."""
-    if start and DATE_PARTITION in rows.columns:
-        rows = rows.where(F.col(DATE_PARTITION) >= as_utc(start).date())
-    if end and DATE_PARTITION in rows.columns:
-        rows = rows.where(F.col(DATE_PARTITION) <= as_utc(end).date())
-    return rows
+def days_of(start: datetime | None, end: datetime | None) -> Days:
+    return start and as_utc(start).date(), end and as_utc(end).date()
 
 
 def _batches_sql(table: DayTable, layout: Layout) -> dict[str, str]:

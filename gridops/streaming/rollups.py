@@ -5,6 +5,7 @@ its minute, hour and day without any of them being looked up or rewritten, and a
 Now and then the batches are merged for good, day by day.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -21,7 +22,7 @@ from gridops.session import cached, concurrently
 from gridops.sources.bus import bus_readings
 from gridops.sources.days import DayTable, compaction_is_due
 from gridops.sources.schemas import DOUBLE, METRICS, STRING, TIMESTAMP, struct
-from gridops.sources.tables import Tables
+from gridops.sources.tables import Tables, days_of
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.timeframe import (
     AUTO_STEP,
@@ -34,6 +35,7 @@ from gridops.timeframe import (
     SECOND,
     SeriesWindow,
     TimeRange,
+    in_any,
 )
 
 ROLLUP_TABLES = {MINUTE: "minute_rollups", HOUR: "hour_rollups", DAY: "day_rollups"}
@@ -66,19 +68,20 @@ class Rollups:
         return rollups
 
     def bins(self, choice: TagChoice, axis: Axis) -> DataFrame:
-        """One summary per chosen meter and occupied bin, just as the readings within the axis's range would give."""
+        """One summary per chosen meter and occupied bin, just as the readings within the axis's range would give.
 
-        def summarised(readings: DataFrame) -> DataFrame:
-            return as_summaries(readings, "meter_id", choice.metrics)
+        Each table is scanned once, for both ends of the range.
+        """
 
-        def piece(level: timedelta | None, time_range: TimeRange) -> DataFrame:
+        def summaries(level: timedelta | None, parts: Sequence[TimeRange]) -> DataFrame:
             if level is not None:
-                return _during(self._levels[level], time_range).select(summary_schema("meter_id", choice.metrics).names)
-            stored = summarised(self._stored.during("meter_readings", time_range))
-            return stored.union(summarised(_during(self._messages, time_range)))
+                return _during(self._levels[level], parts).selectExpr(summary_schema("meter_id", choice.metrics).names)
+            stored = self._stored.during("meter_readings", *parts).selectExpr(_VALUES.names)
+            messages = _during(self._messages, parts).selectExpr(_VALUES.names)
+            return as_summaries(stored.union(messages), "meter_id", choice.metrics)
 
         covered = cover(axis.time_range, axis.step, list(self._levels)) or {None: [axis.time_range]}
-        pieces = reduce(DataFrame.union, (piece(level, part) for level, parts in covered.items() for part in parts))
+        pieces = reduce(DataFrame.union, (summaries(level, parts) for level, parts in covered.items()))
         return merged(pieces.where(choice.has_meter()), "meter_id", choice.metrics, axis.step)
 
     def tag_bins(self, choice: TagChoice, window: SeriesWindow) -> DataFrame:
@@ -112,8 +115,8 @@ def _merged(summaries: DataFrame, step: timedelta) -> DataFrame:
     return merged(summaries, "meter_id", METRICS, step)
 
 
-def _during(table: DayTable, time_range: TimeRange) -> DataFrame:
-    return table.read(time_range.start.date(), time_range.end.date()).where(time_range.covers())
+def _during(table: DayTable, ranges: Sequence[TimeRange]) -> DataFrame:
+    return table.read_days([days_of(part.start, part.end) for part in ranges]).where(in_any(ranges))
 
 
 def long_range_rollups(

@@ -2,9 +2,11 @@
 
 import re
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,6 +100,10 @@ class TimeRange:
         return (moment >= self.start) & (moment <= self.end if self.include_end else moment < self.end)
 
 
+def in_any(ranges: Iterable[TimeRange]) -> Column:
+    return reduce(or_, (time_range.covers() for time_range in ranges))
+
+
 def since(span: timedelta, now: datetime) -> Column:
     """Whether a row's event time is at most `span` before `now`. Times in the future pass too."""
     return F.col("event_time") >= as_utc(now) - span

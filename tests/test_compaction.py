@@ -17,6 +17,7 @@ from gridops.sources.filesystem import FileSystem, numbers_from
 from gridops.sources.tables import Tables
 from gridops.streaming.job import StreamJob, StreamOptions
 from gridops.streaming.store import EVENT_TOPICS
+from gridops.timeframe import DAY, MINUTE, TimeRange
 from tests.support import (
     DataFolder,
     assert_same_rows,
@@ -25,6 +26,7 @@ from tests.support import (
     from_meter,
     reading,
     rows_of,
+    spoil,
     tuples_of,
 )
 
@@ -198,3 +200,14 @@ def test_ingest_jobs_and_named_queries_go_on_unchanged(spark, awkward_data, tmp_
     jobs.compact_store(spark, output_dir)
     for session in sessions:
         assert ("latecomer", at(-5)) in tuples_of(session.sql("FROM recent_meters(60)"))
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_days_between_two_ranges_are_not_read(store, is_compacted):
+    times = [at() - days_ago * DAY for days_ago in (300, 100, 0)]
+    store.append(*times, at(-30))
+    if is_compacted:
+        store.compact()
+    spoil(store.folder.glob(f"**/event_date={times[1].date()}/*.parquet"))
+    ends = store.tables.during("meter_readings", *(TimeRange.last(MINUTE, time) for time in times[::2]))
+    assert tuples_of(ends, "reading_id") == store.ids[::2]
