@@ -120,7 +120,7 @@ def unresponsive_meter_stream(
         readings = table("meter_readings").select("meter_id", "event_time", "enqueued_time", "interval_minutes")
         return {"meter_readings": readings}
 
-    reach = Reach("meter_id", F.col("last_seen"), F.col("resumed_time"), sources)
+    reach = Reach("meter_id", "last_seen", "resumed_time", sources)
     job.run(sources(job.source), F.col("interval_minutes") == 1, advance, reach)
     return read_silences(spark, job.folder, now)
 

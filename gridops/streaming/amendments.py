@@ -7,13 +7,13 @@ no longer holds is retracted and what is new is added, so a result that stays th
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridops.functions.timestamps import micros
+from gridops.functions.timestamps import micros, shifted
 from gridops.operators.skew import lookup
 from gridops.session import checkpoint
 from gridops.sources.tables import Tables
@@ -23,7 +23,9 @@ from gridops.timeframe import MICROSECOND, TimeRange
 
 @dataclass(frozen=True)
 class Reach:
-    """Which messages a result hangs on: those of its `key` with an event time from `first` to `last`, or on, if null.
+    """Which messages a result hangs on: those of its `key` from its time `first` until `slack` after its time `last`.
+
+    A result whose `last` is null hangs on all later messages too.
 
     `sources` gives the job's messages, by table, from a function that opens a table. A message is late once the
     frontier has passed its `deadline`. Working from any result's `first` on must give that result and all later ones.
@@ -31,43 +33,53 @@ class Reach:
     """
 
     key: str
-    first: Column
-    last: Column
+    first: str
+    last: str
     sources: Callable[[Callable[[str], DataFrame]], Mapping[str, DataFrame]]
+    slack: timedelta = timedelta(0)
     deadline: Column | str = "event_time"
 
 
 class Rewind:
-    """The time from which each key of some `late` messages has to be worked out again, given the `results` so far."""
+    """The time from which each key of some `late` messages has to be worked out again, given the `results` so far.
+
+    Every scan also gets the earliest such time of all as a plain filter, by which Parquet skips the older history.
+    """
 
     def __init__(self, reach: Reach, late: DataFrame, results: DataFrame) -> None:
         self._reach, key = reach, reach.key
         earliest = checkpoint(late.groupBy(key).agg(F.min("event_time").alias("restart")))
-        spans = results.select(key, reach.first.alias("first"), reach.last.alias("last"))
-        touched = lookup(spans, earliest, key, "first", "inner").where("last IS NULL OR last >= restart")
-        starts = earliest.union(touched.select(key, "first"))
+
+        def reaches(time: Column) -> Column:
+            return F.isnull(reach.last) | (F.col(reach.last) >= shifted(time, -reach.slack))
+
+        recent = results.where(reaches(F.lit(_first_restart(earliest))))
+        touched = self._joined(recent, earliest, "inner").where(reaches(F.col("restart")))
+        starts = earliest.union(touched.select(key, reach.first))
         self._restarts = checkpoint(starts.groupBy(key).agg(F.min("restart").alias("restart")))
+        self._start = _first_restart(self._restarts)
 
     def messages(self, tables: Tables, counts: Column, arrived_until: int) -> DataFrame:
         """What `counts` of each key from its restart on, and had arrived. Days outside that stretch are not opened."""
-        start, end = map(_moment, (self._restarts.agg(F.min(micros("restart"))).first()[0], arrived_until))
-        sources = self._reach.sources(lambda name: tables.during(name, TimeRange(start, end + CLOCK_TOLERANCE)))
+        end = _moment(arrived_until)
+        sources = self._reach.sources(lambda name: tables.during(name, TimeRange(self._start, end + CLOCK_TOLERANCE)))
         arrived = reduce(DataFrame.union, sources.values()).where(counts & (F.col("enqueued_time") <= end))
-        return self._from_restart(arrived, F.col("event_time"))
+        return self._from_restart(arrived, "event_time")
 
     def outdated(self, results: DataFrame) -> DataFrame:
         """The `results` that working through `messages` replaces."""
         return self._from_restart(results, self._reach.first)
 
     def of_other_keys(self, rows: DataFrame) -> DataFrame:
-        return self._with_restart(rows, "left").where(F.isnull("restart")).select(rows.columns)
+        return self._joined(rows, self._restarts, "left").where(F.isnull("restart")).select(rows.columns)
 
-    def _from_restart(self, rows: DataFrame, time: Column) -> DataFrame:
-        return self._with_restart(rows, "inner").where(time >= F.col("restart")).select(rows.columns)
+    def _from_restart(self, rows: DataFrame, time: str) -> DataFrame:
+        recent = rows.where(F.col(time) >= self._start)
+        return self._joined(recent, self._restarts, "inner").where(F.col(time) >= F.col("restart")).select(rows.columns)
 
-    def _with_restart(self, rows: DataFrame, how: str) -> DataFrame:
-        spread_by = next(name for name, kind in rows.dtypes if kind == "timestamp")
-        return lookup(rows, self._restarts, self._reach.key, spread_by, how)
+    def _joined(self, rows: DataFrame, restarts: DataFrame, how: str) -> DataFrame:
+        spread_by = next(name for name in rows.columns if name != self._reach.key)
+        return lookup(rows, restarts, self._reach.key, spread_by, how)
 
 
 def changed(results: DataFrame, others: DataFrame) -> DataFrame:
@@ -76,5 +88,9 @@ def changed(results: DataFrame, others: DataFrame) -> DataFrame:
     return results.select("*", exact).join(others.select(exact), "exact", "left_anti").drop("exact")
 
 
+def _first_restart(restarts: DataFrame) -> datetime:
+    return _moment(restarts.agg(F.min(micros("restart"))).first()[0])
+
+
 def _moment(microseconds: int) -> datetime:
     return datetime.fromtimestamp(0, UTC) + microseconds * MICROSECOND

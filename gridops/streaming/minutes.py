@@ -59,8 +59,8 @@ def minute_energy_stream(spark: SparkSession, data_dir: str, *, stream: StreamOp
         readings = table("meter_readings").select("meter_id", "event_time", "enqueued_time", minute_start(), *measures)
         return {"meter_readings": readings}
 
-    minute_end = shifted("minute_start", MINUTE - MICROSECOND)
-    reach = Reach("minute_start", F.col("minute_start"), minute_end, sources, deadline=minute_end)
+    minute, rest = "minute_start", MINUTE - MICROSECOND
+    reach = Reach(key=minute, first=minute, last=minute, sources=sources, slack=rest, deadline=shifted(minute, rest))
     return job.run(sources(job.source), F.lit(True), advance, reach)
 
 

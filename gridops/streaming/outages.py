@@ -107,7 +107,7 @@ def outage_episodes_stream(
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
     job = OrderedJob(spark, data_dir, "outage_episodes", _EPISODES, stream)
-    reach = Reach("meter_id", F.col("episode_start"), shifted("episode_end", gap), _possible_signals)
+    reach = Reach("meter_id", "episode_start", "episode_end", _possible_signals, slack=gap)
     return job.run(_possible_signals(job.source), F.col("is_signal"), lambda step: _advance_episodes(step, gap), reach)
 
 

@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from gridops import jobs
 from gridops.operators import skew
+from gridops.sources.sinks import AppendTable
 from gridops.sources.tables import Tables
+from gridops.streaming.amendments import Reach, Rewind
 from gridops.streaming.job import StreamOptions
+from gridops.streaming.ordered import read_settled
 from gridops.timeframe import MINUTE
 from tests.awkward_grid import awkward_tables
 from tests.support import (
@@ -86,6 +89,19 @@ def test_readings_count_once_on_both_sides_of_a_frontier_that_cuts_their_minute(
     assert [row[1:3] for row in appended(spark, output_dir, "retracted_feeder_minutes")] == [(at(-11), 1)]
 
 
+def test_old_results_are_filtered_in_the_scan_of_both_the_settled_and_the_retracted(spark, output_dir, capsys):
+    spans = [("M", at(minute), at(minute + 5)) for minute in (-90, -60, -30)]
+    results = spark.createDataFrame(spans, "meter_id string, since timestamp, until timestamp")
+    AppendTable(spark, f"{output_dir}/spans").append(1, results)
+    AppendTable(spark, f"{output_dir}/retracted_spans").append(1, results.where(results.since == at(-30)))
+    settled = read_settled(spark, output_dir, "spans", results.schema)
+    late = spark.createDataFrame([("M", at(-54))], "meter_id string, event_time timestamp")
+    outdated = Rewind(Reach("meter_id", "since", "until", dict, slack=MINUTE), late, settled).outdated(settled)
+    outdated.explain("formatted")
+    assert capsys.readouterr().out.count("GreaterThanOrEqual(since,") == 2
+    assert tuples_of(outdated) == spans[1:2]
+
+
 def test_files_in_any_order_give_the_result_of_one_batch(spark, tmp_path):
     static = awkward_tables(seed=4)
     streamed = {table: static.pop(table) for table in ("meter_readings", "meter_alerts")}
