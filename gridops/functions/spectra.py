@@ -36,19 +36,26 @@ def _transformed(matrix: np.ndarray) -> np.ndarray:
     return spectra / np.linalg.norm(spectra, axis=1, keepdims=True)
 
 
-def pairs_in_tiles(tiles: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """The pairs that reach `threshold` between the blocks `a` and `b` of each tile, or within its only block.
+def pairs_in_tile(tile: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The pairs that reach `threshold` between each `block` and its `partners`, none of which may come after it.
 
-    Each of `members_a` and `members_b` has a `name`, and a `spectrum` that was multiplied by its `sign`.
+    Each of its `members` has a `name`, and a `spectrum` that was multiplied by its `sign`. Only a block that
+    `is_partner` is held on to.
     """
-    for batch in tiles:
-        for a, b, *sides in zip(batch["a"], batch["b"], batch["members_a"], batch["members_b"]):
-            (names_x, x), (names_y, y) = (_unpacked(side.values) for side in sides)
-            for i, j in candidates(x, y, threshold, within_block=a == b):
-                coefficients = np.vecdot(x[i], y[j]).clip(-1, 1)
-                found = np.abs(coefficients) >= threshold - TOLERANCE
-                names = {"a": names_x.take(i[found]), "b": names_y.take(j[found])}
-                yield pa.record_batch(names | {"coefficient": coefficients[found]})
+    held = {}
+    for batch in tile:
+        for visit, members in zip(batch.drop_columns("members").to_pylist(), batch["members"]):
+            names_y, y = _unpacked(members.values)
+            if visit["is_partner"]:
+                # The names are copied, or they would keep their whole batch in memory.
+                held[visit["block"]] = pa.concat_arrays([names_y]), y
+            for partner in visit["partners"]:
+                names_x, x = held[partner]
+                for i, j in candidates(x, y, threshold, within_block=partner == visit["block"]):
+                    coefficients = np.vecdot(x[i], y[j]).clip(-1, 1)
+                    found = np.abs(coefficients) >= threshold - TOLERANCE
+                    names = {"a": names_x.take(i[found]), "b": names_y.take(j[found])}
+                    yield pa.record_batch(names | {"coefficient": coefficients[found]})
 
 
 def _unpacked(members: pa.StructArray) -> tuple[pa.Array, np.ndarray]:

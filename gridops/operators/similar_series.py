@@ -7,6 +7,7 @@ coefficients bounds the whole from below (Agrawal, Faloutsos and Swami, 1993; Zh
 The series are sorted along a space-filling curve through their strongest coefficients and cut into blocks of one size,
 however many are alike. The blocks' bounding boxes form a tree, which Spark walks against itself a level at a time.
 Only blocks whose boxes come near enough are brought together, and only their pairs that pass the bound are correlated.
+Blocks in a row form a band, and one task takes the meetings of two bands. So a block travels once per band at most.
 
 The result is exact for any series. The saving is not: noise has no strong coefficients, so its boxes all overlap.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.functions.matrices import TOLERANCE
-from gridops.functions.spectra import PAIRS_SCHEMA, SPECTRA_SCHEMA, pairs_in_tiles, unit_spectra
+from gridops.functions.spectra import PAIRS_SCHEMA, SPECTRA_SCHEMA, pairs_in_tile, unit_spectra
 from gridops.operators.ordering import with_rank
 from gridops.session import checkpoint, shuffle_partitions
 
@@ -29,13 +30,14 @@ _CURVE_BITS = 40
 # The curve runs through this many spreads on either side of 0. Whatever lies beyond shares its outermost cells.
 _CURVE_REACH = 2.5
 _MOST_CELLS_PER_BLOCK = 2**19
+_MOST_CELLS_PER_BAND = 2**24
 
 
 def correlated_pairs(series: DataFrame, member: str, threshold: float, block_size: int | None = None) -> DataFrame:
     """The members `a` < `b` whose Pearson `coefficient` is `threshold` or more in absolute value.
 
-    The `points` of all series must share one axis, and empty bins count as 0. Constant series match nothing. A block
-    travels once for each that it meets, so by default blocks grow with the root of the series, up to 4 MB.
+    The `points` of all series must share one axis, and empty bins count as 0. Constant series match nothing. By
+    default blocks grow with the root of the series, up to 4 MB. A task reads two bands of up to 128 MB, and holds one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -46,12 +48,12 @@ def correlated_pairs(series: DataFrame, member: str, threshold: float, block_siz
     size = block_size or min(4 * math.isqrt(total), _MOST_CELLS_PER_BLOCK // len(spreads) + 1)
     blocks = checkpoint(_blocks(spectra, spreads, size))
 
-    tiles = near_blocks(blocks, math.ceil(total / size), threshold)
-    for side in "ab":
-        members = blocks.selectExpr(f"block AS {side}", f"members AS members_{side}").hint("merge")
-        # Few rows mean much work here, so the partitions are fixed rather than merged by their size.
-        tiles = tiles.repartition(shuffle_partitions(series.sparkSession), side).join(members, side)
-    pairs = tiles.mapInArrow(lambda batches: pairs_in_tiles(batches, threshold), PAIRS_SCHEMA)
+    count = math.ceil(total / size)
+    # So many bands make two tiles per core.
+    least_bands = math.isqrt(4 * series.sparkSession.sparkContext.defaultParallelism)
+    per_band = max(min(math.ceil(count / least_bands), _MOST_CELLS_PER_BAND // (size * len(spreads))), 1)
+    tiles = _tiles(blocks, near_blocks(blocks, count, threshold), count, per_band)
+    pairs = tiles.mapInArrow(lambda batches: pairs_in_tile(batches, threshold), PAIRS_SCHEMA)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "coefficient")
 
 
@@ -72,6 +74,22 @@ def near_blocks(blocks: DataFrame, count: int, threshold: float) -> DataFrame:
     return pairs
 
 
+def _tiles(blocks: DataFrame, meetings: DataFrame, count: int, per_band: int) -> DataFrame:
+    """One partition per `tile`, a pair of bands, in which the blocks that meet there come once each and in order.
+
+    A block names its `partners` up to itself, and says whether it `is_partner` of any.
+    """
+    bands, band_a, band_b = math.ceil(count / per_band), *(f"({side} DIV {per_band:d})" for side in "ab")
+    tile = f"int({band_b} * ({band_b} + 1) DIV 2 + {band_a}) AS tile"
+    visits = (
+        meetings.selectExpr(tile, "explode(array(a, b)) AS block", "a", "b")
+        .groupBy("tile", "block")
+        .agg(F.expr("collect_set(if(block = b, a, NULL)) AS partners"), F.expr("any(block = a) AS is_partner"))
+    )
+    filled = visits.join(blocks.select("block", "members").hint("merge"), "block")
+    return filled.repartitionById(bands * (bands + 1) // 2, "tile").sortWithinPartitions("block")
+
+
 def _spreads(spectra: DataFrame) -> tuple[dict[int, float], int]:
     """The root mean square of each coefficient by its place, greatest first, and the number of series."""
     by_place = spectra.select(F.posexplode("spectrum").alias("place", "value")).groupBy("place")

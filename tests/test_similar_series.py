@@ -55,6 +55,22 @@ def test_most_blocks_of_smooth_series_never_meet(spark, monkeypatch):
     assert met[0] < 0.2
 
 
+def test_a_task_reads_two_bands_at_most_however_many_blocks_meet(spark, monkeypatch):
+    matrix, pairs_in_tile = families(np.random.default_rng(3), 350, 31), similar_series.pairs_in_tile
+    series_per_band = 40
+
+    def checking(tile, threshold):
+        batches = list(tile)
+        names = [name for batch in batches for name in batch["members"].flatten().field("name").to_pylist()]
+        if not len(set(names)) == len(names) <= 2 * series_per_band:
+            raise ValueError(f"a task read {len(names)} series")
+        return pairs_in_tile(batches, threshold)
+
+    monkeypatch.setattr(similar_series, "_MOST_CELLS_PER_BAND", series_per_band * 30)
+    monkeypatch.setattr(similar_series, "pairs_in_tile", checking)
+    assert_same_rows(correlated_pairs(series_of(spark, matrix), "name", 0.3, 4), all_pairs(matrix, 0.3))
+
+
 def test_the_bound_spares_nearly_all_pairs_of_noise_their_correlation():
     noise = np.random.default_rng(2).normal(size=(1000, 119))
     noise /= np.linalg.norm(noise, axis=1, keepdims=True)
