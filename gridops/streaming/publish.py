@@ -3,6 +3,7 @@
 import itertools
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -29,6 +30,8 @@ BATCH_SIZE = 500
 # Takes a batch's id and its envelopes as JSON text, and raises if it cannot deliver them.
 Transport = Callable[[str, list[str]], None]
 
+# Envelopes are mostly field names, which the fastest level already removes.
+_OUTBOX_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _RECEIPT_FIELDS = """
     messageId string, messageType string, partitionKey string, priority string, correlationId string, batchId string,
     telemetry struct<timestamp: string, battery_voltage: double>"""
@@ -114,8 +117,12 @@ def _send_in_place(envelopes: DataFrame, transport: Transport, batch_size: int,
     return rows.mapInArrow(send, "value string, message_type string, delivered boolean")
 
 
-def _write_outbox(sent: DataFrame, folder: str) -> None:
-    sent.select("value", "delivered").write.partitionBy("delivered").text(folder)
+def _write_outbox(sent: DataFrame, folder: str, all_delivered: bool) -> None:
+    """Write gzipped JSON lines, filed by `delivered`. Spark sorts rows to file them, even by a constant."""
+    if all_delivered:
+        sent.select("value").write.options(**_OUTBOX_OPTIONS).text(f"{folder}/delivered=true")
+    else:
+        sent.select("value", "delivered").write.options(**_OUTBOX_OPTIONS).partitionBy("delivered").text(folder)
 
 
 def _with_rate(totals: DataFrame) -> DataFrame:
@@ -148,7 +155,7 @@ def meter_message_publish(
 
     def write(to: str) -> None:
         counted = {"total": F.lit(True), "successful": F.col("delivered")}
-        counts.update(write_counted(sent, lambda rows: _write_outbox(rows, to), counted))
+        counts.update(write_counted(sent, lambda rows: _write_outbox(rows, to, all_delivered=not transport), counted))
 
     outbox.replace_with(write, note=counts)
     totals = spark.sql("SELECT bigint(:total) AS total, bigint(:successful) AS successful", counts)
@@ -196,7 +203,7 @@ def message_relay_stream(
             sent = _send_in_place(envelopes, transport, batch_size, f"relay-{batch_id}")
         else:
             sent = envelopes.withColumn("delivered", F.lit(True))
-        outbox.append_counted(batch_id, sent, _write_outbox, counted)
+        outbox.append_counted(batch_id, sent, partial(_write_outbox, all_delivered=not transport), counted)
 
     envelopes = meter_envelopes(job.source("meter_readings"), job.source("meter_alerts"), batch_size=None)
     with reported(spark, envelopes, outbox, report) as (observed, name):

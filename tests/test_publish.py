@@ -1,4 +1,7 @@
+import gzip
+import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +99,13 @@ def test_relay_counts_what_it_wrote_once_across_a_replay_and_reports_each_batch(
         (0, None, 10, 10),
         (1, at(20), 10, 20),
     ]
+
+
+def test_relayed_envelopes_take_a_fraction_of_their_text_on_disk(spark, data, output_dir):
+    data.add(meter_readings=[reading("M", at(number), reading_id=number) for number in range(300)])
+    jobs.message_relay_stream(spark, str(data), stream=StreamOptions(output_dir))
+    stored = b"".join(file.read_bytes() for file in Path(output_dir).glob("outbox/batch=0/delivered=true/part-*"))
+    text = gzip.decompress(stored)
+    relayed = [json.loads(line)["messageId"] for line in text.splitlines()]
+    assert sorted(relayed) == sorted(f"reading-{number}" for number in range(300))
+    assert len(stored) < len(text) / 5
