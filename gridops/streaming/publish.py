@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 # The envelope format that consumers expect, and the most messages that the bus takes at once.
 ENVELOPE_VERSION = "1.1"
 BATCH_SIZE = 500
+# A gzipped file cannot be split among its readers.
+ENVELOPES_PER_FILE = 250_000
 
 # Takes a batch's id and its envelopes as JSON text, and raises if it cannot deliver them.
 Transport = Callable[[str, list[str]], None]
@@ -119,10 +121,11 @@ def _send_in_place(envelopes: DataFrame, transport: Transport, batch_size: int,
 
 def _write_outbox(sent: DataFrame, folder: str, all_delivered: bool) -> None:
     """Write gzipped JSON lines, filed by `delivered`. Spark sorts rows to file them, even by a constant."""
+    options = _OUTBOX_OPTIONS | {"maxRecordsPerFile": ENVELOPES_PER_FILE}
     if all_delivered:
-        sent.select("value").write.options(**_OUTBOX_OPTIONS).text(f"{folder}/delivered=true")
+        sent.select("value").write.options(**options).text(f"{folder}/delivered=true")
     else:
-        sent.select("value", "delivered").write.options(**_OUTBOX_OPTIONS).partitionBy("delivered").text(folder)
+        sent.select("value", "delivered").write.options(**options).partitionBy("delivered").text(folder)
 
 
 def _with_rate(totals: DataFrame) -> DataFrame:
@@ -141,8 +144,8 @@ def meter_message_publish(
 ) -> DataFrame:
     """Publish all readings and alerts as JSON envelopes, in batches, and return a receipt for each.
 
-    The envelopes are written to the folder `outbox`, which stands in for the bus. With a `transport`, the
-    executors first hand it each batch, at least once; a batch that it refuses is kept apart under
+    The envelopes are written as gzipped lines to the folder `outbox`, which stands in for the bus. With a `transport`,
+    the executors first hand it each batch, at least once; a batch that it refuses is kept apart under
     ``delivered=false`` and does not stop the others. The table `delivery_totals` sums up the run.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "publish")

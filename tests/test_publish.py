@@ -11,6 +11,7 @@ from gridops.sources.bus import parse_meter_messages
 from gridops.sources.schemas import ALERT_PAYLOAD, READING_PAYLOAD
 from gridops.sources.sinks import SnapshotTable
 from gridops.sources.tables import Tables
+from gridops.streaming import publish
 from gridops.streaming.counters import write_counted
 from gridops.streaming.job import StreamOptions
 from gridops.streaming.publish import meter_envelopes
@@ -55,6 +56,17 @@ def test_failed_batch_is_counted_and_kept_apart(spark, data, output_dir):
     assert tuples_of(kept, "messageId") == [(f"reading-{number}",) for number in range(4, 8)]
 
 
+@pytest.mark.parametrize("transport", [None, lambda batch_id, envelopes: None], ids=["folder", "transport"])
+def test_published_envelopes_lie_in_compressed_files_of_bounded_size(spark, data, output_dir, monkeypatch, transport):
+    monkeypatch.setattr(publish, "ENVELOPES_PER_FILE", 4)
+    data.add(meter_readings=[reading("M", at(), reading_id=number) for number in range(50)])
+    receipts = jobs.meter_message_publish(spark, str(data), transport=transport, output_dir=output_dir)
+    files = Path(output_dir).glob("outbox/version=1/delivered=true/part-*")
+    sizes = [len(gzip.decompress(file.read_bytes()).splitlines()) for file in files]
+    assert (sum(sizes), max(sizes)) == (50, 4)
+    assert tuples_of(receipts, "origin_id") == [(number,) for number in range(50)]
+
+
 def test_success_rate_is_one_without_messages(spark, empty_data, output_dir):
     assert rows_of(jobs.meter_message_publish(spark, str(empty_data), output_dir=output_dir)) == []
     assert totals(spark, output_dir) == [(0, 0, 0, 1.0)]
