@@ -5,7 +5,10 @@ and `max_`. The extremes of a single value are left null, so a summary of one ev
 the event.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +17,12 @@ from pyspark.sql.types import StructType
 
 from gridops.functions.common import chosen
 from gridops.functions.timestamps import BIN_ORIGIN, bin_start
+from gridops.session import cached
 from gridops.timeframe import MICROSECOND, TimeRange
 
+# Few enough for a task to summarise and sort them in memory.
+EVENTS_PER_TASK = 160_000
+
 # What can be told from a summary. The number of distinct values cannot, as it does not add up.
 FIGURES = {
     "count": "nullif(count_{0}, 0)",
@@ -25,6 +32,7 @@ FIGURES = {
     "max": "coalesce(max_{0}, sum_{0})",
 }
 
+_LEAST_EVENTS_PER_TASK = 20_000
 _OF_EVENT = {"count": "bigint({0} IS NOT NULL)", "sum": "{0}", "min": "double(NULL)", "max": "double(NULL)"}
 _MERGED = {
     "count": "sum(count_{0})",
@@ -33,6 +41,43 @@ _MERGED = {
 }
 
 
+@dataclass(frozen=True)
+class DealtEvents:
+    """Events that one shuffle has brought together by `key` and stretch, ready to be summarised at every level.
+
+    Summaries are much wider than events, and at short steps hardly fewer, so they are formed where the `rows` lie.
+    Only a stretch with too many events for that `is_split` into pieces, whose few summaries are then merged.
+    """
+
+    rows: DataFrame
+    key: str
+    is_split: bool
+
+    def summaries(self, measures: Sequence[str], step: timedelta) -> DataFrame:
+        """One summary per key and bin of `step`, which must divide the stretches."""
+        singles = self.rows.selectExpr("stretch", "piece", self.key, "event_time", *_for_each(measures, _OF_EVENT))
+        parts = merged(singles, self.key, measures, step, within=["stretch", "piece"]).drop("stretch")
+        whole, pieces = parts.where(F.isnull("piece")).drop("piece"), parts.where(F.isnotnull("piece"))
+        return whole.union(merged(pieces, self.key, measures, step)) if self.is_split else whole
+
+
+@contextmanager
+def dealt(events: DataFrame, key: str, stretch: timedelta) -> Iterator[DealtEvents]:
+    """Share the `events` among as many tasks as their number needs, and keep them there for the length of the block."""
+    dated, group = events.withColumn("stretch", bin_start("event_time", stretch)), F.xxhash64(key, "stretch")
+    too_large = F.when(F.col("count") > EVENTS_PER_TASK // 2, F.col("group"))
+    sizes = dated.groupBy(group.alias("group")).count()
+    total, busy = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.collect_list(too_large)).first()
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / EVENTS_PER_TASK), min(cores, total // _LEAST_EVENTS_PER_TASK + 1))
+    piece = F.when(group.isin(busy), F.pmod(F.xxhash64("event_time", F.spark_partition_id()), F.lit(tasks)))
+    # Spark relies on the partitioning of a cache only if it names no constant, and once the cache is filled.
+    order = ["stretch", key, "piece"] if busy else ["stretch", key]
+    with cached(dated.withColumn("piece", piece).repartitionByRange(tasks, *order)) as rows:
+        rows.count()
+        yield DealtEvents(rows, key, is_split=bool(busy))
+
+
 def summary_schema(key: str, measures: Sequence[str]) -> StructType:
     parts = (f"{part}_{name} {'long' if part == 'count' else 'double'}" for name in measures for part in _MERGED)
     return StructType.fromDDL(f"{key} string, event_time timestamp, {', '.join(parts)}")
@@ -43,9 +88,11 @@ def as_summaries(events: DataFrame, key: str, measures: Sequence[str]) -> DataFr
     return events.selectExpr(key, "event_time", *_for_each(measures, _OF_EVENT))
 
 
-def merged(summaries: DataFrame, key: str, measures: Sequence[str], step: timedelta) -> DataFrame:
-    """One summary per key and bin of `step`. No stretch of the `summaries` may reach across bins."""
-    bins = summaries.groupBy(key, bin_start("event_time", step).alias("event_time"))
+def merged(
+    summaries: DataFrame, key: str, measures: Sequence[str], step: timedelta, within: Sequence[str] = ()
+) -> DataFrame:
+    """One summary per key and bin of `step`, overall or `within` groups. No summary may reach across bins."""
+    bins = summaries.groupBy(*within, key, bin_start("event_time", step).alias("event_time"))
     return bins.agg(*map(F.expr, _for_each(measures, _MERGED)))
 
 

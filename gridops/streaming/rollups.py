@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from gridops.functions.common import Selection, as_list, record
 from gridops.functions.timestamps import bin_index
-from gridops.operators.rollups import as_summaries, cover, figure, merged, summary_schema
+from gridops.operators.rollups import as_summaries, cover, dealt, figure, merged, summary_schema
 from gridops.operators.series import Axis, points_by_metric
 from gridops.plans.series.reports import marked_series
 from gridops.plans.series.tags import TagChoice
-from gridops.session import cached, concurrently
+from gridops.session import concurrently
 from gridops.sources.bus import bus_readings
 from gridops.sources.days import DayTable, compaction_is_due
 from gridops.sources.schemas import DOUBLE, METRICS, STRING, TIMESTAMP, struct
@@ -101,12 +101,10 @@ class Rollups:
         concurrently(self._stored.spark, lambda table: table.compact(tables[table]), tables)
 
     def _append(self, batches_per_merge: int | None, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._messages.append(batch_id, batch.where("is_message"))
-            finer = as_summaries(batch, "meter_id", METRICS)
+        with dealt(batch, "meter_id", max(self._levels)) as readings:
+            self._messages.append(batch_id, readings.rows.where("is_message"))
             for level, table in self._levels.items():
-                table.append(batch_id, _merged(finer, level))
-                finer = table.read_batches(batch_id)
+                table.append(batch_id, readings.summaries(METRICS, level))
         if compaction_is_due(batch_id, batches_per_merge):
             self.compact()
 

@@ -6,9 +6,11 @@ from datetime import timedelta
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridops import jobs
 from gridops.functions.timestamps import BIN_ORIGIN
+from gridops.operators import rollups
 from gridops.operators.rollups import cover
 from gridops.plans.series.tags import TagChoice
 from gridops.streaming.job import StreamOptions
@@ -101,6 +103,32 @@ def test_late_reading_corrects_its_minute_hour_and_day_and_compaction_merges_the
     assert bins_after(bus_messages=late(7.0)) == {(1, (long_ago, 3, 12.0, 4.0, 1.0, 7.0))}
 
 
+def events_of(spark, key):
+    time = "timestamp_seconds(nullif(id % 1000, 0) * 200) AS event_time"
+    return spark.range(0, 3000, numPartitions=4).selectExpr(f"{key} AS key", time, "nullif(id % 7, 0) / 4 AS value")
+
+
+def test_no_level_shuffles_its_summaries(spark, monkeypatch):
+    monkeypatch.setattr(rollups, "EVENTS_PER_TASK", 300)
+    place = "key", F.expr("unix_seconds(event_time) DIV 86400"), F.spark_partition_id()
+    with rollups.dealt(events_of(spark, "id % 40"), "key", DAY) as events:
+        places = set(tuples_of(events.rows, *place))
+        assert len({task for *_, task in places}) == 10
+        for level in (MINUTE, HOUR, DAY):
+            assert set(tuples_of(events.summaries(["value"], level), *place)) == places
+
+
+@pytest.mark.parametrize("busy", ["0", "NULL"])
+def test_a_busy_key_is_shared_among_tasks_and_still_gets_one_summary_per_bin(spark, monkeypatch, busy):
+    monkeypatch.setattr(rollups, "EVENTS_PER_TASK", 300)
+    rows = events_of(spark, f"if(id % 3 > 0, {busy}, id % 40)")
+    with rollups.dealt(rows, "key", DAY) as events:
+        assert max(tuples_of(events.rows.groupBy(F.spark_partition_id()).count(), "count")) < (500,)
+        for level in (MINUTE, DAY):
+            plain = rollups.merged(rollups.as_summaries(rows, "key", ["value"]), "key", ["value"], level)
+            assert_same_rows(events.summaries(["value"], level), rows_of(plain))
+
+
 def test_distinct_counts_are_refused_as_they_do_not_add_up(spark, empty_data):
     with pytest.raises(ValueError, match="unknown aggregation"):
         jobs.long_range_series_report(spark, str(empty_data), aggregation="count_distinct")
