@@ -129,6 +129,15 @@ def test_a_busy_key_is_shared_among_tasks_and_still_gets_one_summary_per_bin(spa
             assert_same_rows(events.summaries(["value"], level), rows_of(plain))
 
 
+def test_report_of_a_meter_that_is_shared_among_tasks_equals_that_from_the_readings(spark, data, monkeypatch):
+    monkeypatch.setattr(rollups, "EVENTS_PER_TASK", 40)
+    rows = [reading("A" if number % 9 else "B", at(-7 * number), active_power_kw=number / 4) for number in range(150)]
+    folder, window = str(data.add(meter_readings=rows)), SeriesWindow("30days", now=NOW)
+    expected = rows_of(jobs.meter_series_report(spark, folder, metrics="active_power_kw", window=window))
+    assert {row["meter_id"] for row in expected} == {"A", "B"}
+    assert_same_rows(jobs.long_range_series_report(spark, folder, metrics="active_power_kw", window=window), expected)
+
+
 def test_distinct_counts_are_refused_as_they_do_not_add_up(spark, empty_data):
     with pytest.raises(ValueError, match="unknown aggregation"):
         jobs.long_range_series_report(spark, str(empty_data), aggregation="count_distinct")
