@@ -17,11 +17,14 @@ from gridops.llm.caches import BoundedCache
 from gridops.llm.files import create_file, new_folder, open_seekable, partition_file, qualified
 from gridops.llm.plane_files import PLANE_BITS, PlaneReader, PlaneWriter
 from gridops.llm.tokenizing import ID_TYPE, Tokenizer
+from gridops.llm.word_encoding import WordEncoder
 
 _IDS_PER_BATCH = 2**20
 
 
 class DocumentEncoder:
+    """Sends every new pre-token through the whole tokenizer. `WordEncoder` gives the same ids for less."""
+
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self._tokenizer, self._end_id, self._cache = tokenizer, end_id, BoundedCache(tokenizer.encode)
 
@@ -54,7 +57,7 @@ def write_token_shards(
     if planes not in PLANE_BITS or block_ids < 1:
         raise ValueError(f"planes must be one of {list(PLANE_BITS)}, and block_ids positive")
     folder = new_folder(docs.sparkSession, folder)
-    encoder = share(docs.sparkSession, DocumentEncoder(Tokenizer(tokenizer_path), end_id))
+    encoder = share(docs.sparkSession, WordEncoder(tokenizer_path, end_id))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if (first := next(batches, None)) is None:

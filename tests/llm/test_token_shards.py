@@ -8,7 +8,7 @@ import tokenizers
 from gridops.llm.plane_files import PlaneReader, PlaneWriter
 from gridops.llm.queries import WORD_TOKENIZER, stored_token_ids
 from gridops.llm.token_shards import read_token_shards, write_token_shards
-from gridops.llm.tokenizing import tokenizer_file
+from gridops.llm.tokenizing import Tokenizer, tokenizer_file
 from tests.llm.corpus import frame, numbered, prose, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -39,6 +39,20 @@ def test_bit_planes_in_small_blocks_give_the_ids_back(spark, output_dir):
         write_token_shards(rows, output_dir, tokenizer_file(WORD_TOKENIZER), 2)
 
 
+def test_plain_words_do_not_pass_through_the_whole_tokenizer(spark, output_dir, monkeypatch):
+    docs, encode = numbered(["Transformers hum, and feeders trip.", "Transformers: 3 x 50 kVA"]), Tokenizer.encode
+
+    def refusing(tokenizer, pieces):
+        if any(b"transformers" in piece.lower() for piece in pieces):
+            raise ValueError("a plain word took the slow way")
+        return encode(tokenizer, pieces)
+
+    monkeypatch.setattr(Tokenizer, "encode", refusing)
+    write_token_shards(frame(spark, docs), output_dir, tokenizer_file(WORD_TOKENIZER), 2)
+    stored = rows_of(read_token_shards(spark, output_dir).orderBy("start"))
+    assert [(row["doc_id"], row["ids"]) for row in stored] == encoded(docs)
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_any_stretch_of_a_file_can_be_read(plane_bits):
     ids = np.concatenate([np.zeros(20), np.arange(35) ** 3, [2**32 - 1]]).astype("<u4")
